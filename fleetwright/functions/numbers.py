@@ -21,7 +21,8 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
 
     ``xxhash64`` skips nulls, so on its own it gives ('a', null) and (null, 'a') the same hash.
     """
-    return F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return F.expr(f"xxhash64({seed}, {values})")
 
 
 def distinct_sketch(value: Column) -> Column:

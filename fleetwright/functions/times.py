@@ -40,6 +40,16 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, F.lit(MICROSECOND))
 
 
+def epoch_micros(moment: Column) -> Column:
+    """The microseconds from the beginning of 1970 to ``moment``."""
+    return micros_between(timestamp(EPOCH), moment)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The reverse of :func:`epoch_micros`."""
+    return timestamp(EPOCH) + F.lit(MICROSECOND) * micros
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, rounded down."""
     return floor_div(micros_between(start, end), SECOND // MICROSECOND)
@@ -47,7 +57,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def period_no(moment: Column, length: timedelta) -> Column:
     """The number of the clock-aligned period of this length that holds ``moment``."""
-    return floor_div(micros_between(timestamp(EPOCH), moment), length // MICROSECOND)
+    return floor_div(epoch_micros(moment), length // MICROSECOND)
 
 
 def period_start(moment: Column, length: timedelta) -> Column:
@@ -133,24 +143,20 @@ def duration_text(seconds: Column) -> Column:
     return F.when(days == 0, clock).otherwise(F.concat(days.cast("string"), unit, clock))
 
 
-# Groups: date, time of day, sign of the offset, its hours, its minutes.
+# Groups: time of day, offset.
 _TIMESTAMP_TEXT = (
-    r"\A(?!0000)(\d{4}-\d\d-\d\d)(?:T| |, )((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
-    r"(?:([+-])(\d\d):([0-5]\d))?\z"
+    r"\A(?!0000)\d{4}-\d\d-\d\d(?:T| |, )((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
+    r"([+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
 )
-_GREATEST_OFFSET_MINUTES = 18 * 60
 
 
 def parse_utc(text: Column) -> Column:
     """Read an ISO-like timestamp as UTC, or give null if it is malformed or does not exist.
 
     Date and time may be separated by ``T``, a space, or a comma and a space. Fractions and a
-    ``+HH:MM`` offset are optional; without an offset the text is taken to be UTC.
+    ``+HH:MM`` offset of up to 18 hours are optional; without one the text is taken to be UTC.
     """
-    day, clock, sign, hours, minutes = (
-        F.regexp_extract(text, _TIMESTAMP_TEXT, group) for group in range(1, 6)
-    )
-    offset = F.coalesce(hours.try_cast("int") * 60 + minutes.try_cast("int"), F.lit(0))
-    ahead = F.lit(MINUTE) * F.when(sign == "-", -offset).otherwise(offset)
-    written = F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz")
-    return F.when(offset <= _GREATEST_OFFSET_MINUTES, written - ahead)
+    clock, offset = (F.regexp_extract(text, _TIMESTAMP_TEXT, group) for group in (1, 2))
+    written = F.concat_ws(" ", F.left(text, F.lit(10)), clock).try_cast("timestamp_ntz")
+    in_utc = F.convert_timezone(F.concat(F.lit("UTC"), offset), F.lit("UTC"), written)
+    return F.when(clock != "", in_utc)

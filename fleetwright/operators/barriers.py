@@ -26,45 +26,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetwright.functions.times import EPOCH, HOUR, MICROSECOND, micros_between, period_no, timestamp
+from fleetwright.functions.times import HOUR, epoch_micros, from_epoch_micros, period_no
 from fleetwright.sources.staging import stage
 
 # The walks travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A row with ``fired_at`` is a firing after an entry; one without is the entry's summary.
+# A row with ``fired_at`` is a firing after an entry; one without is the entry itself, summarised.
 _REPLAYED = """
     barrier string, block bigint, inputs int, entry bigint, step bigint, opened_at bigint,
     fired_at bigint, new_at_entry array<int>, arrived_at_exit array<int>
 """
-_CHOSEN = "barrier string, entry bigint, firing_no bigint, opened_at bigint"
+_CHOSEN = "barrier string, entry bigint, firing_no bigint, entry_opened_at bigint"
 
 
-def barrier_firings(arrivals: DataFrame, block: timedelta = 6 * HOUR) -> DataFrame:
-    """Each firing's ``barrier``, ``firing_no``, ``fired_at`` and first arrival ``opened_at``.
+def barrier_firings(
+    arrivals: DataFrame, listeners: DataFrame, block: timedelta = 6 * HOUR
+) -> DataFrame:
+    """Each row of ``listeners`` for every firing of its ``barrier``.
 
     ``arrivals`` has the columns ``barrier``, ``inputs`` (how many it has), ``input`` (an integer
-    that tells which arrived) and the time ``at``. Extra arrivals are not saved up.
+    that tells which arrived) and the time ``at``. Extra arrivals are not saved up. A firing has a
+    ``firing_no`` from 1, its time ``fired_at``, and ``opened_at``, the time of its first arrival.
     """
     moments = arrivals.groupBy(
         "barrier",
         period_no(F.col("at"), block).alias("block"),
         "inputs",
-        micros_between(timestamp(EPOCH), F.col("at")).alias("at"),
+        epoch_micros(F.col("at")).alias("at"),
     ).agg(F.collect_set("input"))
     replayed = stage(_walk(moments, ["barrier", "block"], "at", _replay_blocks, _REPLAYED)).rows
     summaries = replayed.where(F.isnull("fired_at")).drop("fired_at")
-    entries = stage(_walk(summaries, ["barrier"], "entry", _choose_entries, _CHOSEN)).rows
-
-    following = (
-        replayed.where(F.isnotnull("fired_at"))
-        .join(entries.drop("opened_at"), ["barrier", "entry"])
-        .select("barrier", "fired_at", F.col("firing_no") + F.col("step"), "opened_at")
-    )
-    firings = entries.withColumnRenamed("entry", "fired_at").union(following)
-    times = ("fired_at", "opened_at")
-    return firings.withColumns(
-        {name: timestamp(EPOCH) + F.lit(MICROSECOND) * F.col(name) for name in times}
+    entries = _walk(summaries, ["barrier"], "entry", _choose_entries, _CHOSEN)
+
+    is_entry = F.isnull("fired_at")
+    opened_at = F.when(is_entry, F.col("entry_opened_at")).otherwise(F.col("opened_at"))
+    return replayed.join(entries.join(listeners, "barrier"), ["barrier", "entry"]).select(
+        *listeners.columns,
+        (F.col("firing_no") + F.when(is_entry, 0).otherwise(F.col("step"))).alias("firing_no"),
+        from_epoch_micros(F.coalesce("fired_at", "entry")).alias("fired_at"),
+        from_epoch_micros(opened_at).alias("opened_at"),
     )
 
 

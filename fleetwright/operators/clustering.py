@@ -1,87 +1,95 @@
-"""Repeatable k-means for a few numeric columns.
+"""Repeatable k-means for a few columns of shares between 0 and 1.
 
 Spark ML's k-means depends on how the rows are partitioned and may leave clusters empty. Here the
-random choices are hashes of the points and the means are exact decimal sums, so the same rows always
-give the same clusters. Each step is one aggregate that returns a row per cluster.
+first guess comes from a coarse grid of fixed size, and the means are exact decimal sums, so the
+same rows always give the same clusters. From that guess a few passes over the points are enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.concurrency import run_together
-
 Point = tuple[float, ...]
 
+_GRID_CELLS = 2**15
+_GUESSES = 8
 _MOST_STEPS = 100
 
 
-def fit_centres(points: DataFrame, features: Sequence[str], k: int, tries: int = 4) -> list[Point]:
+def fit_centres(points: DataFrame, features: Sequence[str], k: int) -> list[Point]:
     """The sorted centres of ``k`` non-empty clusters, or fewer if there are fewer distinct points.
 
-    The tightest of several tries is kept. ``points`` is read many times, so stage it first.
+    ``points`` is read several times, so stage it first.
     """
-    attempts = [partial(_fit, points, features, k, seed) for seed in range(tries)]
-    _, centres = min(run_together(points.sparkSession, attempts))
-    return centres
-
-
-def nearest_centre(features: Sequence[str], centres: Sequence[Point]) -> Column:
-    """The position of the centre nearest to the row; the first one in a tie."""
-    return _nearest(features, centres)["position"]
-
-
-def _fit(
-    points: DataFrame, features: Sequence[str], k: int, seed: int
-) -> tuple[float, list[Point]]:
-    centres: list[Point] = []
+    per_axis = int(_GRID_CELLS ** (1 / len(features)))
+    cells = _means(points, features, [F.floor(F.col(name) * per_axis) for name in features])
+    centres = _guess(cells, k)
     for step in count():
-        while len(centres) < k and (drawn := _draw(points, features, centres, seed)):
-            centres = sorted([*centres, drawn])
-        nearest = _nearest(features, centres)
-        clusters = (
-            points.groupBy(nearest["position"])
-            .agg(
-                F.count("*").alias("size"),
-                _exact_sum(nearest["distance"]).alias("cost"),
-                F.array(*[_exact_sum(F.col(name)) for name in features]).alias("sums"),
-            )
-            .collect()
-        )
-        means = sorted(tuple(float(each / row["size"]) for each in row["sums"]) for row in clusters)
+        while len(centres) < k and (outlier := _farthest(points, features, centres)):
+            centres = sorted([*centres, outlier])
+        means = sorted(_means(points, features, [nearest_centre(features, centres)]))
         if means == centres or (step >= _MOST_STEPS and len(means) == len(centres)):
-            return float(sum(row["cost"] for row in clusters)), centres
+            return centres
         centres = means
 
 
-def _draw(
-    points: DataFrame, features: Sequence[str], centres: Sequence[Point], seed: int
-) -> Point | None:
-    """A k-means++ draw: a point, with odds in proportion to its squared distance from a centre."""
-    weight = _nearest(features, centres)["distance"]
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(len(centres)), *features), 11)
-    waiting_time = -F.log((bits + 1) / 2.0**53) / weight
-    first = points.where(weight > 0).orderBy(waiting_time, *features).select(*features).first()
+def nearest_centre(features: Sequence[str], centres: Sequence[Point]) -> Column:
+    """The position of the centre nearest to the row; the first one in a tie."""
+    distances = _squared_distances(features, centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _means(points: DataFrame, features: Sequence[str], groups: list[Column]) -> dict[Point, int]:
+    """The mean point of each group, with the group's size."""
+    sums = F.array(*[F.sum(F.col(name).cast("decimal(28,18)")) for name in features])
+    rows = points.groupBy(*groups).agg(F.count("*").alias("size"), sums.alias("sums")).collect()
+    return {tuple(float(each / row["size"]) for each in row["sums"]): row["size"] for row in rows}
+
+
+def _guess(cells: dict[Point, int], k: int) -> list[Point]:
+    """The tightest of several weighted k-means++ runs over the grid cells."""
+    if len(cells) <= k:
+        return sorted(cells)
+    places, sizes = map(np.array, zip(*sorted(cells.items()), strict=True))
+    random = np.random.default_rng(0)
+
+    def distances(centres: list[np.ndarray]) -> np.ndarray:
+        return ((places[:, None, :] - np.array(centres)) ** 2).sum(axis=2)
+
+    def run() -> list[np.ndarray]:
+        centres, odds = [], sizes
+        while len(centres) < k:
+            centres.append(random.choice(places, p=odds / odds.sum()))
+            odds = sizes * distances(centres).min(axis=1)
+        for _ in range(_MOST_STEPS):
+            nearest = distances(centres).argmin(axis=1)
+            clusters = [nearest == position for position in np.unique(nearest)]
+            means = [np.average(places[each], axis=0, weights=sizes[each]) for each in clusters]
+            if np.array_equal(means, centres):
+                break
+            centres = means
+        return centres
+
+    runs = [run() for _ in range(_GUESSES)]
+    best = min(runs, key=lambda centres: sizes @ distances(centres).min(axis=1))
+    return sorted(tuple(centre.tolist()) for centre in best)
+
+
+def _farthest(points: DataFrame, features: Sequence[str], centres: Sequence[Point]) -> Point | None:
+    distance = F.array_min(_squared_distances(features, centres))
+    apart = points.where(distance > 0).orderBy(distance.desc(), *features)
+    first = apart.select(*features).first()
     return first and tuple(first)
 
 
-def _nearest(features: Sequence[str], centres: Sequence[Point]) -> Column:
+def _squared_distances(features: Sequence[str], centres: Sequence[Point]) -> Column:
     def squared_distance(centre: Point) -> Column:
         gaps = [F.col(name) - value for name, value in zip(features, centre, strict=True)]
         return sum(gap * gap for gap in gaps)
 
-    distances = [squared_distance(centre) for centre in centres] or [F.lit(1.0)]
-    options = [
-        F.struct(distance.alias("distance"), F.lit(position).alias("position"))
-        for position, distance in enumerate(distances)
-    ]
-    return F.array_min(F.array(*options))
-
-
-def _exact_sum(value: Column) -> Column:
-    return F.sum(value.cast("decimal(28,15)"))
+    return F.array(*map(squared_distance, centres)).cast("array<double>")

@@ -17,33 +17,39 @@ from pyspark.sql import functions as F
 from fleetwright.operators.keyed import union_all
 from fleetwright.sources.staging import Staged, stage
 
+# How many edges a value travels in one pass, between two stagings.
+_STEPS_PER_PASS = 3
+
 # Walks around a cycle double in length with every pass; no real path is this long.
 _ENDLESS = 1 << 48
 
+Carry = Callable[[Column, Column], Column]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the edges a ``label`` shared by just those it is connected to.
+    """Give each ``node`` that has a neighbour a ``label``: one node of its connected component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the least hash, which shrinks the graph by a constant factor per pass.
+    nearby node with the least hash, which shrinks the graph by a constant factor per pass.
     """
     merges = []
-    graph = stage(_undirected(edges))
-    while graph.count:
-        merge = _least_neighbours(graph.rows, seed=len(merges))
-        merges.append(merge)
-        graph = stage(_undirected(_labels_at_both_ends(graph.rows, merge), "src_label", "dst_label"))
-
-    labels = _nodes(edges).withColumn("label", F.col("node"))
-    merges.insert(0, labels)
-    while len(merges) > 1:
-        later = merges.pop().select(F.col("node").alias("label"), F.col("label").alias("later"))
-        merges[-1] = (
-            merges[-1]
-            .join(later, "label", "left")
-            .select("node", F.coalesce("later", "label").alias("label"))
+    graph = stage(_undirected(edges.select("src", "dst")))
+    while graph.count or not merges:
+        ranks = _nodes(graph.rows).withColumn("value", _rank(F.col("node"), seed=len(merges)))
+        least = _pass_on(ranks, graph.rows.withColumn("length", F.lit(1)), _unchanged)
+        merges.append(stage(least.select("node", F.col("value.node").alias("label"))).rows)
+        merged = _labels_at_both_ends(graph.rows, merges[-1]).select("src_label", "dst_label")
+        graph = _next_pass(graph, _undirected(merged.toDF("src", "dst")))
+    graph.discard()
+
+    labels = merges.pop()
+    while merges:
+        labels = (
+            merges.pop()
+            .join(labels.toDF("label", "final"), "label", "left")
+            .select("node", F.coalesce("final", "label").alias("label"))
         )
-    return merges[0]
+    return labels
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -110,27 +116,23 @@ def _longest_paths(edges: DataFrame) -> DataFrame:
     A row without ``src`` holds the longest path to ``dst`` found so far. Each pass bypasses the
     nodes that wait for at most one other node, so chains halve while finished nodes drop away.
     """
-    origins = _nodes(edges).select(F.col("node").alias("dst"), F.lit(0).cast("long").alias("length"))
+    origins = _nodes(edges).toDF("dst").withColumn("length", F.lit(0).cast("long"))
     graph = stage(edges.unionByName(origins, allowMissingColumns=True))
-    waits = F.col("src").isNotNull()
+    waits, finished = F.isnotnull("src"), F.col("waits_for") == 0
+    inputs_of_node = [
+        F.count("src").alias("waits_for"),
+        F.max(F.when(~waits, F.col("length"))).alias("so_far"),
+        F.max(F.when(waits, F.struct("src", "length"))).alias("parent"),
+    ]
+    onward = F.when(F.col("waits_for") > 1, _edge(F.col("src"), F.col("length"))).otherwise(
+        _edge(F.col("parent.src"), F.zeroifnull("parent.length") + F.col("length"))
+    )
+    replacements = F.inline(F.array(_edge(F.lit(None), F.col("so_far") + F.col("length")), onward))
+
     progress = graph.count
     while progress:
-        inputs = graph.rows.groupBy(F.col("dst").alias("node")).agg(
-            F.count("src").alias("waits_for"),
-            F.max(F.when(~waits, F.col("length"))).alias("so_far"),
-            F.max(F.when(waits, F.struct("src", "length"))).alias("parent"),
-        )
-        pending = graph.rows.where(waits).join(inputs, F.col("src") == F.col("node"))
-        finished = F.col("waits_for") == 0
-        replacements = F.array(
-            _edge(F.lit(None), F.col("so_far") + F.col("length")),
-            F.when(F.col("waits_for") > 1, _edge(F.col("src"), F.col("length"))).when(
-                ~finished, _edge(F.col("parent.src"), F.col("parent.length") + F.col("length"))
-            ),
-        )
-        bypassed = pending.select(
-            "dst", finished.alias("freed"), F.inline(F.array_compact(replacements))
-        )
+        inputs = graph.rows.groupBy("dst").agg(*inputs_of_node).withColumnRenamed("dst", "src")
+        bypassed = graph.rows.join(inputs, "src").select("dst", finished.alias("freed"), replacements)
         graph = _next_pass(
             graph,
             bypassed.unionByName(graph.rows.where(~waits).drop("freed"), allowMissingColumns=True)
@@ -157,7 +159,7 @@ def _cycle_members(edges: DataFrame) -> DataFrame:
     while open_count:
         both = _both_directions(open_edges)
         ranks = _nodes(both).withColumn("value", _rank(F.col("node.id"), seed=len(proven)))
-        least = _spread_least(ranks, both, lambda value, length: value)
+        least = _spread_least(ranks, both, _unchanged)
         forward = F.col("node.forward")
         labels = least.groupBy(F.col("node.id").alias("node")).agg(
             F.struct(
@@ -178,63 +180,70 @@ def _cycle_members(edges: DataFrame) -> DataFrame:
     return _nodes(union_all(proven))
 
 
-def _spread_least(
-    values: DataFrame, edges: DataFrame, carry: Callable[[Column, Column], Column]
-) -> DataFrame:
+def _spread_least(values: DataFrame, edges: DataFrame, carry: Carry) -> DataFrame:
     """Pass each node's ``value`` along the edges until every node holds the least it can get.
 
     ``carry`` gives a value after a path of some length. Columns other than ``node`` and ``value``
     keep separate computations apart.
     """
-    scope = [name for name in values.columns if name not in ("node", "value")]
-    state = stage(values)
-    improved = state.count
-    with stage(_without_loops(edges).distinct().withColumn("length", F.lit(1).cast("long"))) as steps:
-        with closing(_shortcuts(steps)) as shortcuts:
-            while improved:
-                links = steps.rows.unionByName(next(shortcuts))
-                offers = state.rows.join(links, F.col("node") == F.col("src")).select(
-                    *scope,
-                    F.col("dst").alias("node"),
-                    carry(F.col("value"), F.col("length")).alias("value"),
-                )
-                state = _next_pass(
-                    state,
-                    state.rows.withColumn("held", F.col("value"))
-                    .unionByName(offers, allowMissingColumns=True)
-                    .groupBy(*scope, "node")
-                    .agg(F.min("value").alias("value"), F.min("held").alias("held")),
-                    improved=F.count_if(~F.col("value").eqNullSafe(F.col("held"))),
-                )
-                improved = state.measures["improved"]
-    return state.rows.drop("held")
+    improved = F.count_if("improved")
+    single = _without_loops(edges).distinct().withColumn("length", F.lit(1).cast("long"))
+    with stage(single) as steps, closing(_shortcuts(steps)) as shortcuts:
+        state = stage(_pass_on(values, steps.rows, carry), improved=improved)
+        while state.measures["improved"]:
+            links = steps.rows.unionByName(next(shortcuts))
+            state = _next_pass(state, _pass_on(state.rows, links, carry), improved=improved)
+    return state.rows.drop("improved")
+
+
+def _pass_on(values: DataFrame, links: DataFrame, carry: Carry) -> DataFrame:
+    """The least values after a few steps along the links, and if the last step ``improved`` them."""
+    scope = [name for name in values.columns if name not in ("node", "value", "improved")]
+    kept = F.struct("node", "value", F.lit(False).alias("improved"))
+    offered = F.struct(
+        F.col("dst").alias("node"),
+        carry(F.col("value"), F.col("length")).alias("value"),
+        F.lit(True).alias("improved"),
+    )
+    for _ in range(_STEPS_PER_PASS):
+        values = (
+            values.join(links.withColumnRenamed("src", "node"), "node", "left")
+            .select(*scope, F.inline(F.array(kept, offered)))
+            .where(F.isnotnull("node"))
+            .groupBy(*scope, "node")
+            .agg(F.min(F.struct("value", "improved")).alias("least"))
+            .select(*scope, "node", "least.*")
+        )
+    return values
 
 
 def _shortcuts(steps: Staged) -> Iterator[DataFrame]:
-    """Tables of paths with 1, 2, 4, ... edges, at most one path into each node.
+    """Tables of paths with 4, 16, 64, ... edges, at most one path into each node.
 
     When they run out, or can only be circling, the series starts again with other paths.
     """
+
+    def doubled(paths: DataFrame) -> DataFrame:
+        first_half = paths.select("src", F.col("dst").alias("via"))
+        joined = first_half.join(paths.withColumnRenamed("src", "via"), "via")
+        return joined.select("src", "dst", (F.col("length") * 2).alias("length"))
+
     for seed in count():
-        paths = steps.rows.groupBy("dst").agg(
-            F.min(_rank(F.col("src"), seed))["node"].alias("src"), F.min("length").alias("length")
+        parents = steps.rows.groupBy("dst", "length").agg(
+            F.min(_rank(F.col("src"), seed))["node"].alias("src")
         )
-        yield paths
-        doubled: list[Staged] = []
+        paths, length = stage(doubled(doubled(parents))), 4
         try:
-            for _ in range(steps.count.bit_length()):
-                first_half = paths.select("src", F.col("dst").alias("via"))
-                joined = first_half.join(paths.withColumnRenamed("src", "via"), "via")
-                doubled.append(
-                    stage(joined.select("src", "dst", (F.col("length") * 2).alias("length")))
-                )
-                if not doubled[-1].count:
-                    break
-                paths = doubled[-1].rows
-                yield paths
+            yield paths.rows
+            while paths.count and length < steps.count:
+                paths, length = _next_pass(paths, doubled(doubled(paths.rows))), length * 4
+                yield paths.rows
         finally:
-            for table in doubled:
-                table.discard()
+            paths.discard()
+
+
+def _unchanged(value: Column, length: Column) -> Column:
+    return value
 
 
 def _next_pass(previous: Staged, rows: DataFrame, **measures: Column) -> Staged:
@@ -242,12 +251,6 @@ def _next_pass(previous: Staged, rows: DataFrame, **measures: Column) -> Staged:
         return stage(rows, **measures)
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    pairs = edges.select("src", "dst").union(edges.select("dst", "src"))
-    least = F.least(F.min(_rank(F.col("dst"), seed)), _rank(F.col("src"), seed))
-    return pairs.groupBy("src").agg(least["node"].alias("label")).withColumnRenamed("src", "node")
-
-
 def _labels_at_both_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         at_end = labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
@@ -268,9 +271,10 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return directed(True, "src", "dst").union(directed(False, "dst", "src"))
 
 
-def _undirected(edges: DataFrame, one: str = "src", other: str = "dst") -> DataFrame:
-    ordered = edges.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst"))
-    return _without_loops(ordered).distinct()
+def _undirected(edges: DataFrame) -> DataFrame:
+    backwards = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = _without_loops(edges).select(F.inline(F.array(F.struct("src", "dst"), backwards)))
+    return both.distinct()
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:

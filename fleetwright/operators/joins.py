@@ -40,7 +40,7 @@ def salted_join(
 
     pieces_by_bucket = F.create_map(*map(F.lit, chain.from_iterable(crowded.items())))
     pieces = F.coalesce(pieces_by_bucket[bucket], F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), pieces))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -23,14 +23,14 @@ from fleetwright.sources.tables import AppendTable, append_by_day
 
 MOUNT = ["conn_id", "mount"]
 
-# Four tokens and a percentage; in a full reading, a mount follows.
-_UP_TO_USE = r"\A\s*(?:\S+\s+){4}\d{1,3}%"
-_READING = _UP_TO_USE + r"\s+\S"
+# Groups: the device, its use in percent after three sizes and, in a full reading, the mount.
+_UP_TO_USE = r"(?s)\A\s*(\S+)\s+(?:\S+\s+){3}(\d{1,3})%(?!\S)"
+_READING = _UP_TO_USE + r"\s++(.*\S)"
 _HEADER = r"\A\s*Filesystem\s"
 
 # Each unit is 1024 times the one before.
 _SIZE_UNITS = "KMGTP"
-_SIZE = rf"\A(\d+(?:\.\d+)?)([{_SIZE_UNITS}]?)\z"
+_SIZE = rf"\A\d+(?:\.\d+)?[{_SIZE_UNITS}]?\z"
 
 # A forecast's limits, in percent per day and in percent.
 _FLAT_SLOPE = 1e-6
@@ -109,17 +109,17 @@ CURRENT_RULE = RULE_HISTORY[-1]
 
 def parse_readings(collector_lines: DataFrame) -> DataFrame:
     """One typed row per readable ``df`` line; headers and broken lines give none."""
-    token = F.col("tokens")
+    line, token = F.col("line"), F.col("tokens")
     return (
         lines_of(collector_lines, "df")
-        .where(F.col("line").rlike(_READING))
-        .withColumn("tokens", tokens(F.col("line")))
+        .where(line.rlike(_READING))
+        .withColumn("tokens", tokens(line))
         .select(
             *LINE,
             "address",
-            F.get(token, 0).alias("device"),
-            F.array_join(F.slice(token, 6, F.size(token)), " ").alias("mount"),
-            _percent(F.get(token, 4)).alias("use_pct"),
+            F.regexp_extract(line, _READING, 1).alias("device"),
+            F.regexp_replace(F.regexp_extract(line, _READING, 3), r"\s+", " ").alias("mount"),
+            F.regexp_extract(line, _READING, 2).try_cast("int").alias("use_pct"),
             _bytes(F.get(token, 1)).alias("size_bytes"),
             _bytes(F.get(token, 2)).alias("used_bytes"),
             _bytes(F.get(token, 3)).alias("avail_bytes"),
@@ -188,14 +188,13 @@ def check_encoded(collector_lines: DataFrame, limit: int = RULE_HISTORY[0].thres
     Unreadable results keep their row, without a device and without an alert.
     """
     text = decode_base64(F.col("line"))
-    token = F.col("tokens")
-    use_pct = _percent(F.get(token, 4))
+    use_pct = F.regexp_extract("text", _UP_TO_USE, 2).try_cast("int")
     return (
         lines_of(collector_lines, "df_base64")
-        .withColumn("tokens", F.when(text.rlike(_UP_TO_USE + r"(?!\S)"), tokens(text)))
+        .withColumn("text", F.when(text.rlike(_UP_TO_USE), text))
         .select(
             *LINE,
-            F.get(token, 0).alias("device"),
+            F.regexp_extract("text", _UP_TO_USE, 1).alias("device"),
             use_pct.alias("use_pct"),
             F.coalesce(use_pct > limit, F.lit(False)).alias("alert"),
         )
@@ -287,11 +286,7 @@ def _append_lines(rows: DataFrame, path: str) -> AppendTable:
     return append_by_day(rows, path, "captured_at", ["conn_id", "line_no"])
 
 
-def _percent(token: Column) -> Column:
-    return F.replace(token, F.lit("%")).try_cast("int")
-
-
 def _bytes(token: Column) -> Column:
-    number, unit = (F.regexp_extract(token, _SIZE, group) for group in (1, 2))
-    power = F.array_position(F.lit(list(_SIZE_UNITS)), unit)
-    return number.try_cast("double") * F.pow(1024, power)
+    number = F.btrim(token, F.lit(_SIZE_UNITS)).try_cast("double")
+    power = F.instr(F.lit(_SIZE_UNITS), F.right(token, F.lit(1)))
+    return F.when(token.rlike(_SIZE), number * F.pow(1024, power))

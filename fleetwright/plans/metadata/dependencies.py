@@ -30,14 +30,13 @@ def independent_groups(job_defs: DataFrame) -> DataFrame:
     stars = linking.select(
         F.get("writes", 0).alias("src"), F.explode(F.array_union("reads", "writes")).alias("dst")
     )
-    alone = dataset_uses(job_defs).select(F.col("urn").alias("src"), F.col("urn").alias("dst"))
-    labelled = stage(connected_components(stars.union(alone))).rows
+    linked = connected_components(stars).withColumnRenamed("node", "urn")
+    datasets = dataset_uses(job_defs).select("urn").distinct().join(linked, "urn", "left")
+    labelled = stage(datasets.withColumn("label", F.coalesce("label", "urn"))).rows
     groups = labelled.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return salted_join(labelled, groups, ["label"]).select(
-        F.col("node").alias("urn"), "component", "component_size"
+        F.min("urn").alias("component"), F.count("*").alias("component_size")
     )
+    return salted_join(labelled, groups, ["label"]).drop("label")
 
 
 def possibly_stale(job_defs: DataFrame, job_runs: DataFrame) -> DataFrame:
@@ -49,7 +48,9 @@ def possibly_stale(job_defs: DataFrame, job_runs: DataFrame) -> DataFrame:
         .groupBy(F.array_sort("writes").alias("writes"))
         .agg(F.min("job_id").alias("origin"), F.count("*").alias("jobs"))
     ).rows
-    starts = origins.select(F.struct("origin", "jobs").alias("origin"), F.explode("writes").alias("node"))
+    starts = origins.select(
+        F.struct("origin", "jobs").alias("origin"), F.explode("writes").alias("node")
+    )
     nearest = F.min(F.struct("hops", "origin.origin"))
     return (
         distances_from(starts, _dataset_edges(job_defs))

@@ -19,7 +19,7 @@ from fleetwright.functions.times import (
 )
 from fleetwright.sources.formats import JSON_LINES, delimited
 from fleetwright.sources.tables import (
-    KEYS_PER_PARTITION,
+    KEYS_PER_RANGE,
     AppendTable,
     Partitioning,
     SnapshotTable,
@@ -58,9 +58,8 @@ def export_hours(
         .withColumn("interval", name)
     )
 
-    exports = SnapshotTable(
-        rows.sparkSession, export_path, Partitioning("interval", "`interval`"), delimited(",")
-    )
+    by_interval = Partitioning("interval", "`interval`", writers=1)
+    exports = SnapshotTable(rows.sparkSession, export_path, by_interval, delimited(","))
     own = [name for name in exports.partitions() if _opens_within(name, start, end)]
     exports.replace_partitions(placed, own)
     return exports
@@ -89,7 +88,7 @@ def load_documents(
         table = table.where(F.col(key) >= lowest)
     if highest is not None:
         table = table.where(F.col(key) <= highest)
-    folders = by_key_range("_id", step * max(KEYS_PER_PARTITION // step, 1))
+    folders = by_key_range("_id", step * max(KEYS_PER_RANGE // step, 1))
     collection = AppendTable(table.sparkSession, collection_path, folders, JSON_LINES)
     collection.append_new(table.withColumnRenamed(key, "_id"), ["_id"])
     return collection

@@ -45,8 +45,7 @@ def replay_triggers(job_runs: DataFrame, job_defs: DataFrame) -> DataFrame:
         )
     )
     arrivals = raises(job_runs, emitters(job_defs).join(inputs, "signal"))
-    firings = barrier_firings(arrivals.withColumnRenamed("raised_at", "at"))
-    return salted_join(firings, waiting.drop("awaited"), ["barrier"]).select(
+    return barrier_firings(arrivals.withColumnRenamed("raised_at", "at"), waiting).select(
         "job_id",
         F.col("firing_no").cast("int"),
         "fired_at",

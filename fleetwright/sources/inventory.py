@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.functions.paths import parent
-from fleetwright.functions.times import EPOCH, MICROSECOND, timestamp
+from fleetwright.functions.times import from_epoch_micros
 from fleetwright.sources.tables import SnapshotTable
 
 
@@ -17,7 +17,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     listed, so this listing cannot tell whether a directory is empty.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    mtime = timestamp(EPOCH) + F.lit(MICROSECOND) * F.unix_micros("modificationTime")
+    mtime = from_epoch_micros(F.unix_micros("modificationTime"))
     return files.select("path", F.col("length").alias("size_bytes"), mtime.alias("mtime"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +14,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = self._hadoop("fs.Path")(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -27,7 +28,10 @@ class Location:
         """The sorted names directly inside this folder; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
+        # Joined in the JVM, so that a large folder takes one call instead of several per entry.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._handle))
+        listing = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -48,6 +52,9 @@ class Location:
         if self.exists() or not self._files.rename(draft._handle, self._handle):
             raise FileExistsError(f"{self.path} was created by another writer")
 
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
+
 
 class PrivateFolder(Location):
     """A folder under a new, unique name. Nobody else knows it, so its owner may remove it."""

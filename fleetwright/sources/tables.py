@@ -21,9 +21,11 @@ from pyspark.sql.types import StructField, StructType
 
 from fleetwright.operators.keyed import without_keys
 from fleetwright.sources.formats import PARQUET, FileFormat
+from fleetwright.sources.landing import literal_table
 from fleetwright.sources.locations import Location
 
-KEYS_PER_PARTITION = 100_000_000
+KEYS_PER_RANGE = 10_000_000
+KEY_FOLDERS = 4_096
 
 _ONLY_PARTITION = "all"
 
@@ -32,11 +34,13 @@ _ONLY_PARTITION = "all"
 class Partitioning:
     """Puts each row in the folder ``name=VALUE``, where VALUE comes from a SQL expression.
 
-    A column called ``name`` is kept only in the folder's name, not in its files.
+    A column called ``name`` is kept only in the folder's name, not in its files. Up to ``writers``
+    tasks share the writing of a folder, and more if that still leaves them too much.
     """
 
     name: str
     expression: str
+    writers: int = 4
 
     @property
     def value(self) -> Column:
@@ -50,9 +54,14 @@ def by_day(column: str) -> Partitioning:
     return Partitioning("day", f"CAST(`{column}` AS DATE)")
 
 
-def by_key_range(column: str, keys: int = KEYS_PER_PARTITION) -> Partitioning:
-    """One folder per range of an integer key; where keys rise, changes touch few folders."""
-    return Partitioning("key_range", f"`{column}` DIV {keys}")
+def by_key_range(
+    column: str, keys: int = KEYS_PER_RANGE, folders: int = KEY_FOLDERS
+) -> Partitioning:
+    """Ranges of an integer key, dealt in turn to a fixed number of folders.
+
+    Where keys rise, recent changes touch few folders; however sparse the keys, there are no more.
+    """
+    return Partitioning("key_range", f"pmod(`{column}` DIV {keys}, {folders})", writers=16)
 
 
 def partition_of_file() -> Column:
@@ -126,13 +135,26 @@ class _Table(ABC):
         """Whether the table was ever written, even without rows."""
         return self._stored() is not None
 
+    def schema(self) -> StructType:
+        """The columns of the stored table."""
+        return self._existing().schema
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the column order and types of the table, if it exists; names must match."""
+        contents = self._stored()
+        if contents is None:
+            return rows
+        unmatched = set(contents.schema.names) ^ set(rows.columns)
+        if unmatched:
+            raise ValueError(f"the rows and the table at {self.path} differ in {sorted(unmatched)}")
+        return rows.to(contents.schema)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or only those of some partitions."""
         contents = self._existing()
         paths = self._paths(contents, partitions)
         if not paths:
-            nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in contents.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return literal_table(self.spark, [], contents.schema)
         return contents.file_format.read(self.spark, paths, contents.schema)
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
@@ -157,11 +179,11 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name."""
-        contents = self._stored()
+        rows, contents = self.conform(rows), self._stored()
         if contents is None:
             contents = self._blank.with_columns_of(rows)
             contents.save(self._root / "_contents.json")
-        _write(rows.select(*contents.schema.names).to(contents.schema), self._root, contents)
+        _write(rows, self._root, contents)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not in their partition yet, so that reruns double nothing."""
@@ -224,7 +246,7 @@ class SnapshotTable(_Table):
         touched = self.partitions_of(outgoing)
         if touched:
             kept = without_keys(self.read(touched), outgoing, keys)
-            self.replace_partitions(kept.unionByName(rows).to(kept.schema), touched)
+            self.replace_partitions(kept.union(self.conform(rows)), touched)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses, for housekeeping to remove between runs."""
@@ -264,9 +286,14 @@ def _write(rows: DataFrame, folder: Location, contents: _Contents) -> None:
     if partitioning is None:
         contents.file_format.writer(rows).mode("append").save(folder.path)
         return
-    # Rebalancing gathers each small partition into one file and splits large ones over many tasks.
+    # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
     name = partitioning.name
-    placed = rows.withColumn(name, partitioning.value).hint("rebalance", name)
+    writer = F.pmod(F.xxhash64("*"), F.lit(partitioning.writers))
+    placed = (
+        rows.withColumns({name: partitioning.value, "_writer": writer})
+        .hint("rebalance", name, "_writer")
+        .drop("_writer")
+    )
     contents.file_format.writer(placed).partitionBy(name).mode("append").save(folder.path)
 
 

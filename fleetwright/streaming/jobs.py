@@ -37,7 +37,7 @@ def batchwise(
 
     def result() -> DataFrame:
         if not table.exists():
-            absorb(literal_table(stream.sparkSession, [], stream.schema.toDDL()))
+            absorb(literal_table(stream.sparkSession, [], stream.schema))
         return table.read()
 
     writer = stream.writeStream.foreachBatch(lambda batch, _: absorb(batch))

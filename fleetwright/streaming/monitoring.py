@@ -87,24 +87,26 @@ def unstable_servers(
     """Flag each sliding window in which a server failed several probes."""
     if length % slide:
         raise ValueError("the window length must be a multiple of the slide")
-    latest = period_start(F.col("probe_ts"), slide)
-    starts = F.array(*[latest - F.lit(step * slide) for step in range(length // slide)])
+    slot = period_start(F.col("probe_ts"), slide)
+    starts = F.array(*[F.col("slot") - F.lit(step * slide) for step in range(length // slide)])
 
     def facts_of(batch: DataFrame) -> DataFrame:
         # A probe shortly after midnight is also kept under the day before, whose windows hold it.
-        days = F.array_distinct(F.transform(starts, lambda start: F.to_date(start)))
+        days = F.sequence(F.to_date(F.col("probe_ts") - F.lit(length)), F.to_date("probe_ts"))
         return batch.select(*_PROBE, F.explode(days).alias("period"))
 
     def summarise(facts: DataFrame) -> DataFrame:
         return (
             facts.distinct()
+            .groupBy("server", "period", slot.alias("slot"), "errno")
+            .count()
             .withColumn("window_start", F.explode(starts))
             .where(F.to_date("window_start") == F.col("period"))
             .groupBy("server", "window_start", "period")
             .agg(
-                F.count("*").alias("probes"),
-                F.count("errno").alias("failures"),
-                F.count_distinct("errno").cast("int").alias("error_kinds"),
+                F.sum("count").alias("probes"),
+                F.sum(F.when(has_failed(), F.col("count")).otherwise(0)).alias("failures"),
+                F.size(F.collect_set("errno")).alias("error_kinds"),
             )
             .where(F.col("failures") >= least_failures)
         )
@@ -168,6 +170,7 @@ def _status_per_period(facts: DataFrame) -> DataFrame:
     single_probes = facts.distinct().select(
         "server",
         "period",
+        F.hour(at).alias("hour"),
         F.lit(1).alias("probes"),
         has_failed().cast("int").alias("failures"),
         at.alias("last_probe_ts"),
@@ -175,7 +178,8 @@ def _status_per_period(facts: DataFrame) -> DataFrame:
         F.when(~has_failed(), at).alias("last_success_ts"),
         F.when(has_failed(), at).alias("down_since"),
     )
-    return _fold_status(single_probes, ["server", "period"])
+    hours = _fold_status(single_probes, ["server", "period", "hour"])
+    return _fold_status(hours, ["server", "period"])
 
 
 def _fold_status(parts: DataFrame, keys: list[str]) -> DataFrame:

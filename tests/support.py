@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from importlib import import_module
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,18 +54,44 @@ def values_of(table: DataFrame, column: str) -> list:
     return [row[0] for row in rows_of(table, column)]
 
 
+def plan_of(table: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def stopping(owner: object, method: str, after_calls: int = 0) -> Iterator[None]:
+    """Expect a job to be cut off when it calls ``method`` once more than ``after_calls`` times."""
+    original, calls = getattr(owner, method), count()
+
+    def interrupted(*arguments, **options):
+        if next(calls) >= after_calls:
+            raise InterruptedError("stopped on purpose")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
+def sql_beside(query: Callable) -> str | None:
+    """The SQL that the query's package states for it, if any."""
+    package = query.__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.sql"), query.__name__.upper(), None)
+
+
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each landed table."""
+    """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in schemas.TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Check column names, plain column types and all rows; a free ``message`` is left out."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Check names, plain types and rows, but not a free ``message``; return the number of rows."""
     with open_duckdb(data_dir) as connection:
         relation = connection.sql(sql)
         columns, types, expected = relation.columns, relation.types, relation.fetchall()
@@ -74,6 +106,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected, strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
+    return len(actual)
 
 
 def _plain(value):
