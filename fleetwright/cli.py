@@ -35,7 +35,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder of the landed tables")
-        command.add_argument("--output", help="a new folder for the result; else a few rows are shown")
+        command.add_argument(
+            "--output", help="a new folder for the result; else a few rows are shown"
+        )
         _add_options(command, query)
     return parser
 
@@ -66,6 +68,9 @@ def _add_options(command: argparse.ArgumentParser, query: Callable) -> None:
             flag,
             type=_PARSERS.get(kind, kind),
             nargs="*" if get_origin(hint) is Sequence else None,
-            default=default,
-            help=f"default: {default}",
+            **({"required": True} if name == "run_time" else _optional(default)),
         )
+
+
+def _optional(default: object) -> dict[str, object]:
+    return {"default": default, "help": None if default in (None, ()) else f"default: {default}"}

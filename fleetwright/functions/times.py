@@ -83,7 +83,7 @@ def within(
     end: datetime | None,
     closed: Literal["left", "both"] = "left",
 ) -> Column:
-    """Whether ``moment`` lies in the interval; ``None`` leaves that side open, nulls lie outside."""
+    """Whether ``moment`` lies in the interval; ``None`` leaves a side open, nulls lie outside."""
     inside = moment.isNotNull()
     if start is not None:
         inside &= moment >= timestamp(start)

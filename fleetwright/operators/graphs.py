@@ -132,7 +132,9 @@ def _longest_paths(edges: DataFrame) -> DataFrame:
     progress = graph.count
     while progress:
         inputs = graph.rows.groupBy("dst").agg(*inputs_of_node).withColumnRenamed("dst", "src")
-        bypassed = graph.rows.join(inputs, "src").select("dst", finished.alias("freed"), replacements)
+        bypassed = graph.rows.join(inputs, "src").select(
+            "dst", finished.alias("freed"), replacements
+        )
         graph = _next_pass(
             graph,
             bypassed.unionByName(graph.rows.where(~waits).drop("freed"), allowMissingColumns=True)
@@ -197,7 +199,7 @@ def _spread_least(values: DataFrame, edges: DataFrame, carry: Carry) -> DataFram
 
 
 def _pass_on(values: DataFrame, links: DataFrame, carry: Carry) -> DataFrame:
-    """The least values after a few steps along the links, and if the last step ``improved`` them."""
+    """The least values after a few steps along the links, and if the last ``improved`` them."""
     scope = [name for name in values.columns if name not in ("node", "value", "improved")]
     kept = F.struct("node", "value", F.lit(False).alias("improved"))
     offered = F.struct(

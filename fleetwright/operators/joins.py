@@ -52,12 +52,12 @@ def with_nearest_time(
     event_time: str,
     keys: Sequence[str],
     side: Literal["before", "after"],
-    tolerance: timedelta,
+    tolerance: timedelta | None = None,
 ) -> DataFrame:
     """An as-of join: add the time of the nearest event strictly before or after each row.
 
-    The added column ``event_time`` is null if no event with the same keys lies within
-    ``tolerance``. Both sides are merged into one timeline, so no pairs are formed.
+    The added column ``event_time`` is null if there is no such event with the same keys, or none
+    within ``tolerance``. Both sides are merged into one timeline, so no pairs are formed.
     """
     asked = rows.select(*keys, F.col(time).alias("_at"), F.struct(*rows.columns).alias("_row"))
     offered = events.select(*keys, F.col(event_time).alias("_at")).distinct()
@@ -70,7 +70,8 @@ def with_nearest_time(
     if side == "after":
         order, nearest = order.backwards(), least
     scanned = over_preceding(timeline, keys, order, _found=nearest(F.when(is_event, F.col("_at"))))
-    close = F.abs(F.col("_found") - F.col("_at")) <= F.lit(tolerance)
+    distance = F.abs(F.col("_found") - F.col("_at"))
+    close = F.lit(True) if tolerance is None else distance <= F.lit(tolerance)
     return scanned.where(~is_event).select(
         "_row.*", F.when(close, F.col("_found")).alias(event_time)
     )

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -19,6 +20,14 @@ def union_with_origin(parts: Mapping[str, DataFrame], origin: str) -> DataFrame:
     return union_all(rows.withColumn(origin, F.lit(name)) for name, rows in parts.items())
 
 
+def conformed(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
+    """``rows`` in the column order and types of a table, which must have the same column names."""
+    unmatched = set(schema.names) ^ set(rows.columns)
+    if unmatched:
+        raise ValueError(f"the rows and the table {table} differ in {sorted(unmatched)}")
+    return rows.to(schema)
+
+
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``; null is a key value like any other."""
     return _filter_by_keys(rows, others, keys, "left_semi")

@@ -19,7 +19,7 @@ from fleetwright.functions.times import HOUR, period_no
 
 @dataclass(frozen=True)
 class Order:
-    """Sort columns without nulls or ties, and nested blocks of that order, the coarsest first."""
+    """Sort columns without nulls or ties, and numbers of nested blocks, the coarsest first."""
 
     columns: tuple[str, ...]
     blocks: tuple[Column, ...]
@@ -76,7 +76,11 @@ def over_preceding(
 
     The group columns must not be null.
     """
-    blocks = {f"_block_{level}": block for level, block in enumerate(order.blocks)}
+    # With blocks that cannot be null, the optimiser adds no filters that would make the window's
+    # input differ from the summary's, and a shuffle beneath both is run only once.
+    blocks = {
+        f"_block_{level}": F.coalesce(block, F.lit(0)) for level, block in enumerate(order.blocks)
+    }
     scanned = _scan(rows.withColumns(blocks), list(groups), list(blocks), order, aggregates)
     return scanned.select(*rows.columns, *aggregates)
 
@@ -154,7 +158,7 @@ def _scan(
         f"_carried_{name}": replace(each, value=F.col(name)) for name, each in aggregates.items()
     }
     carried = _scan(summaries, groups, blocks[:-1], replace(order, columns=(blocks[-1],)), carries)
-    return inside.join(carried.select(*keys, *carries), keys, "left").withColumns(
+    return inside.join(carried.select(*keys, *carries), keys).withColumns(
         {
             name: each.combine(F.col(name), F.col(f"_carried_{name}"))
             for name, each in aggregates.items()

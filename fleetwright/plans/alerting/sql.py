@@ -6,7 +6,8 @@ from fleetwright.plans.hosts.sql import DEGRADED_CLUSTERS, MEMORY_ALERTS
 FLEET_ALERT_TABLE = f"""
 SELECT * FROM ({OUTAGE_ALERTS})
 UNION ALL SELECT * FROM ({MEMORY_ALERTS})
-UNION ALL SELECT 'cluster', cluster_name, captured_at, member_count, false FROM ({DEGRADED_CLUSTERS})
+UNION ALL SELECT 'cluster', cluster_name, captured_at, member_count, false
+          FROM ({DEGRADED_CLUSTERS})
 """
 
 ALERT_MESSAGES = f"SELECT kind, subject, alert_ts FROM ({FLEET_ALERT_TABLE})"

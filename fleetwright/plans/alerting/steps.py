@@ -10,7 +10,9 @@ from fleetwright.plans.alerting import fleet
 from fleetwright.sources.landing import read_table
 
 
-def alert_messages(spark: SparkSession, data_dir: str, *, mentions: Sequence[str] = ()) -> DataFrame:
+def alert_messages(
+    spark: SparkSession, data_dir: str, *, mentions: Sequence[str] = ()
+) -> DataFrame:
     """Preview the messages of all outage, cluster and memory alerts, without storing them."""
     alerts = fleet.fleet_alerts(
         read_table(spark, data_dir, "db_probes"),

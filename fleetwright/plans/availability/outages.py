@@ -52,9 +52,8 @@ def daily_availability(probes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("probes"), F.count("errno").alias("failures"))
     )
     # The window sees one row per server and day, however many probes there are.
-    week = (
-        Window.partitionBy("server").orderBy(F.unix_date("local_date")).rangeBetween(1 - WEEK.days, 0)
-    )
+    by_date = Window.partitionBy("server").orderBy(F.unix_date("local_date"))
+    week = by_date.rangeBetween(1 - WEEK.days, 0)
     successes = F.col("probes") - F.col("failures")
     return days.withColumns(
         {
@@ -88,7 +87,9 @@ def context_before_outages(
     probes: DataFrame, sessions: DataFrame, look_back: timedelta = 30 * MINUTE
 ) -> DataFrame:
     """Each outage with the load and the busiest user of its server's last snapshot before it."""
-    starts = find_outages(probes).select("server", "started_at", F.col("first_errno").alias("errno"))
+    starts = find_outages(probes).select(
+        "server", "started_at", F.col("first_errno").alias("errno")
+    )
     with stage(starts) as found:
         outages = stage(
             with_nearest_time(

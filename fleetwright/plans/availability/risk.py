@@ -66,7 +66,9 @@ class RiskModel:
         return cls(*SnapshotTable(spark, path).read().first())
 
 
-def label_snapshots(sessions: DataFrame, probes: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+def label_snapshots(
+    sessions: DataFrame, probes: DataFrame, horizon: timedelta = HORIZON
+) -> DataFrame:
     """Each snapshot's load, and whether its server ``went_down`` within the horizon after it."""
     failures = probes.where(has_failed())
     followed = with_nearest_time(

@@ -61,7 +61,9 @@ FROM dated d GROUP BY server, local_date
 
 PROBE_GAPS = f"""
 WITH {PROBES},
-pairs AS (SELECT *, lead(probe_ts) OVER (PARTITION BY server ORDER BY probe_ts) AS next_ts FROM probes)
+pairs AS (
+    SELECT *, lead(probe_ts) OVER (PARTITION BY server ORDER BY probe_ts) AS next_ts FROM probes
+)
 SELECT server, probe_ts AS gap_start, coalesce(next_ts, TIMESTAMP '2023-08-20') AS gap_end,
        len(range(time_bucket(INTERVAL 5 MINUTE, probe_ts) + INTERVAL 5 MINUTE, gap_end,
                  INTERVAL 5 MINUTE)) AS missed_polls,

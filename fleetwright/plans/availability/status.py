@@ -13,7 +13,7 @@ from fleetwright.functions.times import clock_text, to_local
 from fleetwright.plans.alerting.alerts import as_alerts, write_alerts
 from fleetwright.sources.tables import AppendTable, append_by_day
 
-# The status of a probe that succeeded, of the well-known error numbers, and of an error without text.
+# The status of a successful probe, of the well-known error numbers, and of an error without text.
 CONNECTED = "Connected"
 KNOWN_ERRORS = {
     1045: "Something is wrong with your user name or password",

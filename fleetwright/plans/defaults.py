@@ -13,5 +13,5 @@ RUN_TIME = datetime(2023, 8, 20)
 
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
-    """Where a query keeps its tables: ``work_dir`` to carry on from earlier runs, else a new one."""
+    """Where a query keeps its tables: ``work_dir`` to carry on from before, else a new one."""
     return work_dir or new_folder(spark, "work").path

@@ -183,7 +183,7 @@ def monitor_disks(
 
 
 def check_encoded(collector_lines: DataFrame, limit: int = RULE_HISTORY[0].threshold) -> DataFrame:
-    """The first device of each base64-encoded result, and an ``alert`` if its use is over ``limit``.
+    """The first device of each base64-encoded result, and an ``alert`` if it is over ``limit``.
 
     Unreadable results keep their row, without a device and without an alert.
     """

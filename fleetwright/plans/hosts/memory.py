@@ -50,9 +50,8 @@ def parse_processes(collector_lines: DataFrame) -> DataFrame:
 def largest_processes(processes: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` processes by memory in each capture; Spark applies the limit before shuffling."""
     by_memory = Window.partitionBy(*CAPTURE).orderBy(F.desc("mem_pct"), "pid", "line_no")
-    return processes.select(*CAPTURE, F.row_number().over(by_memory).alias("place"), *_DETAILS).where(
-        F.col("place") <= top
-    )
+    ranked = processes.select(*CAPTURE, F.row_number().over(by_memory).alias("place"), *_DETAILS)
+    return ranked.where(F.col("place") <= top)
 
 
 def strained_captures(processes: DataFrame, rule: MemoryRule = MemoryRule()) -> DataFrame:
@@ -70,7 +69,9 @@ def strained_captures(processes: DataFrame, rule: MemoryRule = MemoryRule()) ->
 def memory_alerts(strained: DataFrame) -> DataFrame:
     """One row of the alert table per strained capture, listing its processes."""
     shown = map(F.col, ("mem_pct", "pid", "user_name", "command"))
-    entry = F.struct("place", html("\n%s%%: process %s of %s, <code>%s</code>", *shown).alias("text"))
+    entry = F.struct(
+        "place", html("\n%s%%: process %s of %s, <code>%s</code>", *shown).alias("text")
+    )
     captures = strained.groupBy(*CAPTURE, "local_ts").agg(
         F.max("mem_pct").alias("largest"), F.sort_array(F.collect_list(entry)).alias("entries")
     )

@@ -33,7 +33,9 @@ WITH {_READINGS} SELECT conn_id, captured_at, line_no, device, mount, use_pct FR
 
 WATCHED_MOUNTS = f"{PARSE_DISK_USAGE} WHERE watched"
 
-HOST_LABELS = f"SELECT DISTINCT conn_id, address, {_HOST_LABEL} FROM collector_lines WHERE kind = 'df'"
+HOST_LABELS = f"""
+SELECT DISTINCT conn_id, address, {_HOST_LABEL} FROM collector_lines WHERE kind = 'df'
+"""
 
 DISK_READINGS = f"""
 WITH {_READINGS}
@@ -77,7 +79,8 @@ FROM judged
 DISK_RULE_COMPARISON = f"""
 WITH {_READINGS},
 older AS (
-    SELECT * FROM readings WHERE CASE WHEN vault THEN mount = '/backup' ELSE device = '/dev/sda1' END
+    SELECT * FROM readings
+    WHERE CASE WHEN vault THEN mount = '/backup' ELSE device = '/dev/sda1' END
 ),
 verdicts AS (
     SELECT 1 AS rule_no, use_pct > 70 AS fired, * FROM readings WHERE device = '/dev/sda1'
@@ -113,7 +116,9 @@ points AS (
            max(use_pct) AS pct
     FROM readings GROUP BY conn_id, mount, captured_at
 ),
-falls AS (SELECT *, lag(pct) OVER (PARTITION BY conn_id, mount ORDER BY day) - pct AS fall FROM points),
+falls AS (
+    SELECT *, lag(pct) OVER (PARTITION BY conn_id, mount ORDER BY day) - pct AS fall FROM points
+),
 kept AS (
     SELECT * FROM falls
     QUALIFY (day < max(day) FILTER (fall >= 10) OVER (PARTITION BY conn_id, mount)) IS NOT TRUE
@@ -134,7 +139,8 @@ SELECT conn_id, captured_at, line_no, TRY_CAST(t[2] AS BIGINT) AS pid, t[3] AS u
        TRY_CAST(t[-1] AS DOUBLE) AS cpu_pct
 FROM lines
 WHERE kind = 'ps' AND len(t) >= 7 AND regexp_full_match(t[2], '[0-9]{{1,18}}')
-  AND regexp_full_match(t[-2], '[0-9]+(\.[0-9]+)?') AND regexp_full_match(t[-1], '[0-9]+(\.[0-9]+)?')
+  AND regexp_full_match(t[-2], '[0-9]+(\.[0-9]+)?')
+  AND regexp_full_match(t[-1], '[0-9]+(\.[0-9]+)?')
 """
 
 TOP_MEMORY_PROCESSES = f"""
@@ -217,7 +223,8 @@ SELECT conn_id, captured_at, name AS archive, age_minutes,
        CASE WHEN name IS NULL THEN 'no_archive' WHEN processes <> 2 THEN 'busy'
             WHEN (age_minutes > 10) IS NOT TRUE THEN 'too_fresh'
             WHEN stored THEN 'delete_source' ELSE 'copy_failed' END AS action,
-       CASE WHEN action = 'delete_source' THEN strftime(captured_at, 'base/%Y-%m-%d') END AS base_dir
+       CASE WHEN action = 'delete_source' THEN strftime(captured_at, 'base/%Y-%m-%d') END
+           AS base_dir
 FROM checks LEFT JOIN archives USING (conn_id, captured_at)
 """
 

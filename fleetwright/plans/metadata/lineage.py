@@ -92,7 +92,7 @@ def emit_lineage(job_defs: DataFrame, edges_path: str) -> EmitReport:
 def record_job_lineage(
     spark: SparkSession, job_id: str, inputs: Sequence[str], output: str, edges_path: str
 ) -> None:
-    """Record that a job made the fleet table ``output`` from ``inputs``, all as ``schema.table``."""
+    """Record that a job made the table ``output`` from ``inputs``, all as ``schema.table``."""
     names = literal_table(
         spark,
         [(job_id, name, output) for name in inputs],

@@ -142,7 +142,8 @@ cyclic AS (SELECT first FROM chains WHERE first = next),
 statuses AS (
     SELECT job_id,
            CASE WHEN job_id IN (SELECT first FROM cyclic) THEN 'in_cycle'
-                WHEN job_id IN (SELECT next FROM chains JOIN cyclic USING (first)) THEN 'behind_cycle'
+                WHEN job_id IN (SELECT next FROM chains JOIN cyclic USING (first))
+                    THEN 'behind_cycle'
                 ELSE 'ordered' END AS status
     FROM job_defs
 ),
@@ -152,7 +153,8 @@ levels AS (
     SELECT next, level + 1 FROM levels JOIN precedes ON first = levels.job_id
     JOIN statuses ON statuses.job_id = next WHERE status = 'ordered'
 )
-SELECT job_id, status, max(level) AS level FROM statuses LEFT JOIN levels USING (job_id) GROUP BY ALL
+SELECT job_id, status, max(level) AS level
+FROM statuses LEFT JOIN levels USING (job_id) GROUP BY ALL
 """
 
 STALE_DATASETS = f"""

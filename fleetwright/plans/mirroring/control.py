@@ -93,7 +93,9 @@ def sync_entries(state: DataFrame, key_column: str | None = None) -> list[SyncEn
     return sorted((SyncEntry(**row.asDict()) for row in plan.collect()), key=lambda each: each.id)
 
 
-def find_entry(state: DataFrame, table_name: str, key_column: str | None = None) -> SyncEntry | None:
+def find_entry(
+    state: DataFrame, table_name: str, key_column: str | None = None
+) -> SyncEntry | None:
     """The first enabled entry for a target table, if there is one."""
     entries = sync_entries(state.where(F.col("table_name") == table_name), key_column)
     return entries[0] if entries else None

@@ -38,7 +38,9 @@ def beyond_marks(source: DataFrame, entry: SyncEntry, overlap: timedelta = timed
     return _has_new_key(entry) | (change_time(source, entry) > timestamp(since))
 
 
-def extract_delta(source: DataFrame, entry: SyncEntry, overlap: timedelta = timedelta()) -> DataFrame:
+def extract_delta(
+    source: DataFrame, entry: SyncEntry, overlap: timedelta = timedelta()
+) -> DataFrame:
     """The source rows that the next sync of this entry would copy."""
     return source.where(beyond_marks(source, entry, overlap))
 

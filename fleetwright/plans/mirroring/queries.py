@@ -150,7 +150,7 @@ def mirror_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mirror_range_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare ledger and mirror by digests of key ranges, to find the ranges worth copying again."""
+    """Compare ledger and mirror by digests of key ranges, to find those worth copying again."""
     return audit.compare_ranges(
         read_table(spark, data_dir, "ledger"), read_table(spark, data_dir, "ledger_mirror"), "id"
     )

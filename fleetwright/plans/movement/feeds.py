@@ -77,7 +77,9 @@ class Feeds:
         """Append the sentences of all responses that no complete delivery covers yet."""
         responses = first_items(collector_lines)
         if complete := self._complete():
-            delivered = PARQUET.read(self.spark, self._paths("responses", complete), responses.schema)
+            delivered = PARQUET.read(
+                self.spark, self._paths("responses", complete), responses.schema
+            )
             responses = responses.join(delivered, RESPONSE_KEY, "left_anti")
 
         begun = (self._root / "responses").names()
@@ -107,7 +109,7 @@ class Feeds:
     def consume(self) -> DataFrame:
         """Both feeds as one list, with ``position`` counting the lines in the order written."""
         lines = union_all(self._placed_lines(feed) for feed in SENTENCES)
-        order = Order(("line",), (F.col("delivery"), F.col("split")))
+        order = Order(("line",), (F.col("output"), F.col("file"), F.col("split")))
         return over_preceding(lines, [], order, earlier=total(F.lit(1))).select(
             (F.col("earlier") + 1).alias("position"), "feed", "sentence"
         )
@@ -116,18 +118,18 @@ class Feeds:
         def number_in_path(pattern: str) -> Column:
             return F.regexp_extract("_metadata.file_path", pattern, 1).cast("long")
 
+        def then_by(major: Column, minor: Column) -> Column:
+            return F.shiftleft(major.cast("long"), 32) + minor
+
+        delivery = number_in_path(r"/(\d+)/[^/]+\z")
+        task, piece = number_in_path(r"/part-(\d+)[^/]+\z"), number_in_path(r"-c(\d+)\.[^/]+\z")
         # One task reads a split from its start to its end, so the rising id gives its line order.
         return self._text(feed).select(
             F.lit(feed).alias("feed"),
             "sentence",
-            F.array(F.lit(list(SENTENCES).index(feed)), number_in_path(r"/(\d+)/[^/]+\z")).alias(
-                "delivery"
-            ),
-            F.array(
-                number_in_path(r"/part-(\d+)[^/]+\z"),
-                number_in_path(r"-c(\d+)\.[^/]+\z"),
-                "_metadata.file_block_start",
-            ).alias("split"),
+            then_by(F.lit(list(SENTENCES).index(feed)), delivery).alias("output"),
+            then_by(task, piece).alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line"),
         )
 

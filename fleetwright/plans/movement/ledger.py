@@ -20,7 +20,7 @@ REVENUE_DAY_OFFSET = -5
 
 @dataclass(frozen=True)
 class PaymentTableLineage:
-    """The job and the ``schema.table`` names under which the derived table's lineage is recorded."""
+    """The job and the ``schema.table`` names under which the table's lineage is recorded."""
 
     job_id: str = "ledger_payment_table"
     inputs: Sequence[str] = ("billing.ledger", "shop.payments")

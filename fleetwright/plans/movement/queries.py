@@ -76,7 +76,9 @@ def ledger_lagged_copy(
     """Append week-old ten-minute slices of changed ledger rows to a second table, and return it."""
     path = f"{work_folder(spark, work_dir)}/ledger_lagged"
     rows = read_table(spark, data_dir, "ledger")
-    return copies.copy_lagged(rows, rows.columns, "date_modified", start, run_time, path, lag).read()
+    return copies.copy_lagged(
+        rows, rows.columns, "date_modified", start, run_time, path, lag
+    ).read()
 
 
 def ledger_document_load(
@@ -165,7 +167,7 @@ def feed_produce(
     run_time: datetime = RUN_TIME,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Append a sentence per landed JSON response to each of two text feeds, and return the lines."""
+    """Append a sentence per landed JSON response to each of two text feeds; return the lines."""
     return _produced_feeds(spark, data_dir, run_time, work_dir).lines()
 
 

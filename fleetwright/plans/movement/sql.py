@@ -102,7 +102,8 @@ items AS (
     )
 ),
 sentences AS (
-    SELECT captured_at, conn_id, line_no, feed, regexp_replace(text, '[\r\n]+', ' ', 'g') AS sentence
+    SELECT captured_at, conn_id, line_no, feed,
+           regexp_replace(text, '[\r\n]+', ' ', 'g') AS sentence
     FROM (
         SELECT *, 'info' AS feed,
                name || ' is a(n) ' || kind || ' cocktail from category ' || category || '.' AS text

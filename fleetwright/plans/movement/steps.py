@@ -46,7 +46,11 @@ def relative_date_extract(
 
 
 def ledger_payment_join(
-    spark: SparkSession, data_dir: str, *, start: datetime | None = None, end: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Pair the dated bookings with their payments, without storing the result."""
     payments = read_table(spark, data_dir, "payments")

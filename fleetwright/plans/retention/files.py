@@ -173,7 +173,7 @@ def orphaned_logs(inventory: DataFrame, job_runs: DataFrame, job_defs: DataFrame
             F.max("mtime").alias("newest_mtime"),
             (F.count("job_known") > 0).alias("job_known"),
         )
-        .join(job_runs, ["job_id", "run_id"], "left_anti")
+        .join(job_runs.select("job_id", "run_id").distinct(), ["job_id", "run_id"], "left_anti")
     )
 
 

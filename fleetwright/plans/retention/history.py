@@ -67,7 +67,7 @@ def purge_history(
     max_age_days: int | None = None,
     dry_run: bool = False,
 ) -> PurgeReport:
-    """Purge history of the greatest age or more; the last scheduled times protect all their runs."""
+    """Purge history of the greatest age or more; a last scheduled time protects all its runs."""
     return purge(tables, PURGE_POLICIES, Cutoff.days_before(run_time, max_age_days), dry_run)
 
 

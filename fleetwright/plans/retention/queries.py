@@ -54,7 +54,9 @@ def metadata_clean_per_job(
     return (
         union_with_origin(outcomes, "table_name")
         .groupBy("table_name", "job_id")
-        .agg(F.count_if("kept").alias("kept_rows"), F.count_if(~F.col("kept")).alias("deleted_rows"))
+        .agg(
+            F.count_if("kept").alias("kept_rows"), F.count_if(~F.col("kept")).alias("deleted_rows")
+        )
     )
 
 

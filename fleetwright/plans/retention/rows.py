@@ -1,4 +1,4 @@
-"""Row retention: policies that say what ages, what is always kept, and what goes with its parent."""
+"""Row retention: policies say what ages, what is always kept and what goes with its parent."""
 
 from __future__ import annotations
 
@@ -101,7 +101,8 @@ def with_expiry(
             rows, parent = _with_own_age(tables[name], policies[name]), policies[name].parent
             if parent is not None and parent.table in aged:
                 parents = aged[parent.table].select(
-                    F.col(parent.key).alias(parent.foreign_key), F.col("aged_since").alias("_parent")
+                    F.col(parent.key).alias(parent.foreign_key),
+                    F.col("aged_since").alias("_parent"),
                 )
                 rows = salted_join(rows, parents, [parent.foreign_key], "left").withColumn(
                     "aged_since", F.least("aged_since", "_parent")
@@ -141,7 +142,9 @@ def purge(
     Children are purged before their parents, so a run that stops midway leaves no orphans and the
     next run finishes it.
     """
-    present = {name: policies[name] for name in policies if name in tables and tables[name].exists()}
+    present = {
+        name: policies[name] for name in policies if name in tables and tables[name].exists()
+    }
     for name in policies.keys() - present.keys():
         log.warning("skipping the missing table %s", name)
     if not present:

@@ -81,7 +81,8 @@ aged AS (
 )
 SELECT t.target, max_age_days, count(aged.target) AS total_rows,
        count(*) FILTER (since <= TIMESTAMP '2023-08-20' - to_days(max_age_days)) AS expired_rows
-FROM unnest([2, 7, 30]) a(max_age_days), unnest(['runs', 'tasks', 'jobs', 'tags', 'files']) t(target)
+FROM unnest([2, 7, 30]) a(max_age_days),
+     unnest(['runs', 'tasks', 'jobs', 'tags', 'files']) t(target)
 LEFT JOIN aged ON aged.target = t.target
 GROUP BY ALL
 """
@@ -100,7 +101,8 @@ GROUP BY table_name, total_rows
 _ENTRIES = """
 entries AS (
     SELECT *, CASE WHEN contains(path, '/') THEN regexp_replace(path, '/[^/]*$', '') END AS parent,
-           (NOT is_dir AND contains(path, '/') AND mtime <= TIMESTAMP '2023-08-17') IS TRUE AS expired
+           (NOT is_dir AND contains(path, '/') AND mtime <= TIMESTAMP '2023-08-17') IS TRUE
+               AS expired
     FROM log_files
 )"""
 
@@ -113,7 +115,8 @@ second AS (
 ),
 after_second AS (SELECT * FROM after_first EXCEPT SELECT * FROM second),
 third AS (
-    SELECT * FROM after_second d ANTI JOIN after_second c ON c.worker = d.worker AND c.parent = d.path
+    SELECT * FROM after_second d
+    ANTI JOIN after_second c ON c.worker = d.worker AND c.parent = d.path
     WHERE is_dir
 )
 SELECT worker, path, is_dir, size_bytes, pass_no FROM (

@@ -55,7 +55,9 @@ def retention_multi_table(
     return rows.count_expired(aged, rows.Cutoff(run_time - history.CLEAN_AGE, inclusive=False))
 
 
-def expired_files(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+def expired_files(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """List the log files that the next cleanup would remove."""
     return files.expired_files(read_table(spark, data_dir, "log_files"), run_time)
 

@@ -94,7 +94,7 @@ def run_id_times(job_runs: DataFrame, lag: timedelta = WEEK) -> DataFrame:
 
 
 def reliability(job_runs: DataFrame) -> DataFrame:
-    """Per job: its failures, its longest and its current failure streak, and its median duration."""
+    """Per job: its failures, its longest and current failure streak, and its median duration."""
     failed = F.col("failed")
     runs = finished(job_runs).withColumn("failed", F.col("state") == "failed")
     totals = runs.groupBy("job_id").agg(

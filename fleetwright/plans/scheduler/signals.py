@@ -1,12 +1,18 @@
-"""Signals: successful runs raise them, and a consumer starts once all of its own have been raised."""
+"""Signals: successful runs raise them, and a consumer starts once all of its own are raised."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwright.functions.times import MICROSECOND
 from fleetwright.operators.barriers import barrier_firings
-from fleetwright.operators.joins import salted_join
+from fleetwright.operators.joins import salted_join, with_nearest_time
+from fleetwright.operators.keyed import union_all
+from fleetwright.sources.staging import stage
+
+# Raises are looked up instead of replayed in full where that saves at least this many rows.
+_WORTH_LOOKING_UP = 2_000
 
 
 def emitters(job_defs: DataFrame) -> DataFrame:
@@ -23,7 +29,7 @@ def consumers(job_defs: DataFrame) -> DataFrame:
 
 
 def raises(job_runs: DataFrame, emitted: DataFrame) -> DataFrame:
-    """The rows of ``emitted`` for every successful run of their job, with the time ``raised_at``."""
+    """The rows of ``emitted`` for every successful run of their job, with its ``raised_at``."""
     successes = job_runs.where((F.col("state") == "success") & F.isnotnull("end_date"))
     ends = successes.select("id", "job_id", F.col("end_date").alias("raised_at"))
     return salted_join(ends, emitted, ["job_id"]).drop("id", "job_id")
@@ -35,19 +41,58 @@ def replay_triggers(job_runs: DataFrame, job_defs: DataFrame) -> DataFrame:
     Consumers that wait for the same signals fire together, so each such set is replayed once.
     """
     waiting = consumers(job_defs).withColumn("barrier", F.sha2(F.to_json("awaited"), 256))
-    inputs = (
-        waiting.select("barrier", "awaited")
-        .distinct()
-        .select(
-            "barrier",
-            F.size("awaited").alias("inputs"),
-            F.posexplode("awaited").alias("input", "signal"),
-        )
-    )
-    arrivals = raises(job_runs, emitters(job_defs).join(inputs, "signal"))
-    return barrier_firings(arrivals.withColumnRenamed("raised_at", "at"), waiting).select(
+    raised = stage(raises(job_runs, emitters(job_defs)).withColumnRenamed("raised_at", "at")).rows
+    inputs = stage(_barrier_inputs(waiting, raised), lopsided=F.count_if("lopsided"))
+
+    balanced = inputs.rows.where(~F.col("lopsided"))
+    arrivals = salted_join(raised, balanced, ["signal"])
+    if inputs.measures["lopsided"]:
+        arrivals = arrivals.unionByName(_deciding_raises(inputs.rows.where("lopsided"), raised))
+    return barrier_firings(arrivals, waiting).select(
         "job_id",
         F.col("firing_no").cast("int"),
         "fired_at",
         F.col("opened_at").alias("first_signal_at"),
     )
+
+
+def _barrier_inputs(waiting: DataFrame, raised: DataFrame) -> DataFrame:
+    """The signals of each set that can fire at all, and whether their frequencies are lopsided."""
+    frequencies = raised.groupBy("signal").agg(
+        F.count("*").alias("raises"), F.min("at").alias("first_at")
+    )
+    of_set, size = Window.partitionBy("barrier"), F.col("inputs")
+    saving = F.sum("raises").over(of_set) - F.min("raises").over(of_set) * size * (size + 1)
+    rarest = F.min(F.struct("raises", "input")).over(of_set)["input"]
+    return (
+        waiting.select("barrier", F.size("awaited").alias("inputs"), F.posexplode("awaited"))
+        .withColumnsRenamed({"pos": "input", "col": "signal"})
+        .distinct()
+        .join(frequencies, "signal")
+        .withColumns(
+            {
+                "can_fire": F.count("*").over(of_set) == size,
+                "lopsided": saving >= _WORTH_LOOKING_UP,
+                "rarest": F.col("input") == rarest,
+            }
+        )
+        .where("can_fire")
+    )
+
+
+def _deciding_raises(inputs: DataFrame, raised: DataFrame) -> DataFrame:
+    """Just the raises that can matter, so a frequent signal is not repeated for all its consumers.
+
+    Every firing is the first raise of some signal at or after a raise of the set's rarest one. The
+    replay needs only each signal's first raise of all, and its first after each such moment.
+    """
+
+    def first_after(moments: DataFrame) -> DataFrame:
+        asked = moments.toDF("barrier", "after").distinct().join(inputs, "barrier")
+        found = with_nearest_time(asked, "after", raised, "at", ["signal"], "after")
+        return found.drop("after").where(F.isnotnull("at"))
+
+    rare = salted_join(raised, inputs.where("rarest"), ["signal"])
+    candidates = stage(first_after(rare.select("barrier", F.col("at") - F.lit(MICROSECOND)))).rows
+    firsts = inputs.withColumn("at", F.col("first_at"))
+    return union_all([firsts, candidates, first_after(candidates.select("barrier", "at"))])

@@ -3,7 +3,8 @@
 RUN_STATUS_NOTICES = """
 SELECT id, job_id, run_id, state,
        CASE WHEN state = 'failed'
-            THEN list_filter(tasks, lambda task: task.state = 'failed')[1].task_id END AS failed_task,
+            THEN list_filter(tasks, lambda task: task.state = 'failed')[1].task_id
+       END AS failed_task,
        strftime(
            execution_date + INTERVAL 7 HOUR
                + to_minutes(CASE WHEN external_trigger THEN 0 ELSE coalesce(period_minutes, 0) END),
@@ -25,7 +26,8 @@ pieces AS (
 ),
 times AS (
     SELECT id, run_id,
-           coalesce(TRY_CAST(sign || hours AS INT) * 60 + TRY_CAST(sign || minutes AS INT), 0) AS ahead,
+           coalesce(TRY_CAST(sign || hours AS INT) * 60 + TRY_CAST(sign || minutes AS INT), 0)
+               AS ahead,
            CASE WHEN abs(ahead) <= 18 * 60 AND clock < '24' AND day >= '0001'
                 THEN TRY_CAST(day || ' ' || clock AS TIMESTAMP) - to_minutes(ahead) END AS utc_ts
     FROM pieces
@@ -45,8 +47,8 @@ FROM times
 JOB_RELIABILITY = """
 WITH numbered AS (
     SELECT *, state = 'failed' AS failed,
-           count(*) FILTER (state = 'success') OVER (PARTITION BY job_id ORDER BY execution_date, id)
-               AS successes
+           count(*) FILTER (state = 'success')
+               OVER (PARTITION BY job_id ORDER BY execution_date, id) AS successes
     FROM job_runs WHERE state IN ('success', 'failed')
 ),
 streaks AS (
@@ -80,7 +82,8 @@ awaited AS (
 ),
 heard AS (
     SELECT * FROM awaited JOIN (
-        SELECT unnest(emits) AS signal, end_date AS raised_at FROM job_runs JOIN job_defs USING (job_id)
+        SELECT unnest(emits) AS signal, end_date AS raised_at
+        FROM job_runs JOIN job_defs USING (job_id)
         WHERE state = 'success' AND end_date IS NOT NULL
     ) USING (signal)
 )"""

@@ -113,7 +113,7 @@ def heavy_clients(sessions: DataFrame, least_percent: float = 1) -> DataFrame:
 
 
 def workload_groups(sessions: DataFrame, groups: int = 4) -> DataFrame:
-    """Cluster the accounts by the shares of their sessions that idle, wait for locks or run long."""
+    """Cluster accounts by the shares of their sessions that idle, wait for locks or run long."""
     traits = {
         "idle_share": F.col("command") == "Sleep",
         "lock_share": waits_for_lock(),

@@ -75,4 +75,6 @@ def read_landed_text(
 ) -> DataFrame:
     """All servers' delimited outputs as one table, with the types written or else inferred."""
     outputs = SnapshotTable(spark, path)
-    return delimited(delimiter).read(spark, outputs.paths(), None) if infer_types else outputs.read()
+    if infer_types and outputs.partitions():
+        return delimited(delimiter).read(spark, outputs.paths(), None)
+    return outputs.read()

@@ -15,7 +15,9 @@ import fleetwright
 def ready_made() -> dict[str, Callable[..., DataFrame]]:
     """Each takes a session and a data folder, and its options by keyword."""
     found = pkgutil.walk_packages(fleetwright.__path__, f"{fleetwright.__name__}.")
-    modules = [import_module(each.name) for each in found if each.name.endswith((".queries", ".steps"))]
+    modules = [
+        import_module(each.name) for each in found if each.name.endswith((".queries", ".steps"))
+    ]
     return {
         name: function
         for module in modules

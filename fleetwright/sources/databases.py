@@ -1,52 +1,59 @@
-"""Parallel reads from and batched inserts into relational databases, over JDBC."""
+"""Parallel reads from and batched writes to relational databases, over JDBC."""
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from fleetwright.operators.keyed import conformed
 from fleetwright.sources.staging import stage
 
 log = logging.getLogger(__name__)
 
 DEFAULT_BATCH_SIZE = 1_000
 
+_FETCH_SIZE = 10_000
+
 
 @dataclass(frozen=True)
 class Database:
     """A connection that the caller supplies: a JDBC URL and options such as the login.
 
-    No read or write opens more than ``max_connections`` at once.
+    No read or write opens more than ``max_connections`` at once. Inserts are sent in batches of
+    ``batch_size`` rows.
     """
 
+    spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
+    batch_size: int = DEFAULT_BATCH_SIZE
 
-    def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
+    def read(self, table: str, key: str | None = None) -> DataFrame:
         """A table, read in parallel ranges of the integer column ``key`` if one is given.
 
         Filters and column lists applied to the result run in the database. The first and last
         range are open-ended, so rows added after the bounds were taken are not lost.
         """
-        reader = self._reader(spark).option("dbtable", table)
+        reader = self._reader().option("dbtable", table)
         if key is not None:
-            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-            quoted = dialect.quoteIdentifier(key)
-            bounds = f"SELECT MIN({quoted}) AS low_key, MAX({quoted}) AS high_key FROM {table}"
-            low, high = self._reader(spark).option("query", bounds).load().first()
+            quoted = self._quoted([key])
+            low, high = self._one_row(f"SELECT MIN({quoted}) AS a, MAX({quoted}) AS z FROM {table}")
             if low is not None:
                 reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high)
         return reader.load()
 
-    def create(self, rows: DataFrame, table: str, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
+    def create(self, rows: DataFrame, table: str) -> None:
         """Create a table from ``rows``; it is an error if it exists."""
-        self._writer(rows, table, batch_size).mode("errorifexists").save()
+        self._write(rows, table, "errorifexists")
 
     def append(
         self,
@@ -54,50 +61,122 @@ class Database:
         table: str,
         columns: Sequence[str],
         unless_key_exists: str | None = None,
-        batch_size: int = DEFAULT_BATCH_SIZE,
     ) -> None:
         """Insert the listed columns of ``rows`` into an existing table, matching them by name.
 
         With ``unless_key_exists``, rows whose key the table has are skipped, so a rerun adds only
-        what is missing. Give the table a primary key as well: it is the only guard against a task
-        that is lost between its commit and its report.
+        what is missing.
         """
-        spark = rows.sparkSession
-        present = {name.lower() for name in self.read(spark, table).columns}
-        lacking = [name for name in columns if name.lower() not in present]
-        if lacking:
-            raise ValueError(f"table {table} lacks the columns {lacking}")
         if unless_key_exists is not None:
-            known = self.read(spark, table, unless_key_exists).select(unless_key_exists)
+            known = self.read(table, unless_key_exists).select(unless_key_exists)
             rows = rows.join(known, unless_key_exists, "left_anti")
-        # Staging ends all reading of the table before the first insert takes a lock on it.
-        with stage(rows.select(*columns)) as batch:
-            self._writer(batch.rows, table, batch_size).mode("append").save()
+        self._insert(rows.select(*columns), table, replacing_by=None)
+
+    def upsert(self, rows: DataFrame, table: str, key: str) -> None:
+        """Replace the rows of an existing table that have these keys, and add the rest."""
+        self._insert(rows, table, replacing_by=key)
 
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").option("fetchsize", 10_000).options(**self._settings())
+    def _insert(self, rows: DataFrame, table: str, replacing_by: str | None) -> None:
+        """Load a staging table in parallel, and move its rows to ``table`` in one transaction.
 
-    def _writer(self, rows: DataFrame, table: str, batch_size: int) -> DataFrameWriter:
-        writer = rows.write.format("jdbc").options(**self._settings())
-        return writer.options(dbtable=table, batchsize=batch_size)
+        A task that is lost after its commit runs again and loads its rows twice. That is noticed
+        in the staging table, before ``table`` has changed.
+        """
+        spelling = {name.lower(): name for name in self.read(table).columns}
+        lacking = [name for name in rows.columns if name.lower() not in spelling]
+        if lacking:
+            raise ValueError(f"table {table} lacks the columns {lacking}")
+        rows = rows.toDF(*[spelling[name.lower()] for name in rows.columns])
+
+        staging, columns = f"{table}_{uuid.uuid4().hex[:12]}", self._quoted(rows.columns)
+        statements = [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"]
+        if replacing_by is not None:
+            key = self._quoted([spelling[replacing_by.lower()]])
+            statements.insert(
+                0, f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})"
+            )
+
+        with stage(rows) as batch:
+            if not batch.count:
+                return
+            self.create(batch.rows.limit(0), staging)
+            try:
+                self._write(batch.rows, staging, "append")
+                (loaded,) = self._one_row(f"SELECT COUNT(*) AS loaded FROM {staging}")
+                if loaded != batch.count:
+                    raise RuntimeError(
+                        f"loaded {loaded} of {batch.count} rows; {table} is unchanged"
+                    )
+                self._transact(*statements)
+            finally:
+                self._transact(f"DROP TABLE {staging}")
+
+    def _transact(self, *statements: str) -> None:
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap(self._settings() | {"query": statements[0]})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as statement:
+                    for text in statements:
+                        statement.executeUpdate(text)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _quoted(self, names: Sequence[str]) -> str:
+        return ", ".join(map(self._dialect().quoteIdentifier, names))
+
+    def _one_row(self, query: str) -> tuple:
+        return self._reader().option("query", query).load().first()
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self._settings())
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.format("jdbc").options(**self._settings(), dbtable=table).mode(mode).save()
 
     def _settings(self) -> dict[str, str]:
         return {
             "preferTimestampNTZ": "true",
+            "fetchsize": str(_FETCH_SIZE),
             **self.options,
             "url": self.url,
             "numPartitions": str(self.max_connections),
+            "batchsize": str(self.batch_size),
         }
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """An existing database table as the target of a mirror."""
+
+    database: Database
+    name: str
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the column order and types of the table; the names must match."""
+        return conformed(rows, self.database.read(self.name).schema, self.name)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace stored rows by their single key column, and add the rest."""
+        (key,) = keys
+        self.database.upsert(rows, self.name, key)
+
+
 def read_from_each(
-    spark: SparkSession, servers: Mapping[str, Database], table: str, key: str | None = None
+    servers: Mapping[str, Database], table: str, key: str | None = None
 ) -> dict[str, DataFrame]:
     """The same table on every server that answers; the others are logged and left out."""
     tables = {}
     for name, database in servers.items():
         try:
-            tables[name] = database.read(spark, table, key)
+            tables[name] = database.read(table, key)
         except (Py4JJavaError, PySparkException):
             log.warning("cannot read %s on %s", table, name, exc_info=True)
     return tables

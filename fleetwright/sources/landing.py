@@ -20,11 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """Follow a landed table as its files arrive."""
+    """Follow a landed table as its files arrive, even those that were written long before."""
     # A stream source refuses the plain path of a single file, but accepts a glob that matches it.
     return (
         spark.readStream.schema(schemas.TABLES[name])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
 

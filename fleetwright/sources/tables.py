@@ -9,7 +9,8 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 import json
-import uuid
+import re
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from fleetwright.operators.keyed import without_keys
+from fleetwright.operators.keyed import conformed, without_keys
 from fleetwright.sources.formats import PARQUET, FileFormat
 from fleetwright.sources.landing import literal_table
 from fleetwright.sources.locations import Location
@@ -28,6 +29,7 @@ KEYS_PER_RANGE = 10_000_000
 KEY_FOLDERS = 4_096
 
 _ONLY_PARTITION = "all"
+_VERSION = re.compile(r"v\d+-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -142,12 +144,7 @@ class _Table(ABC):
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the column order and types of the table, if it exists; names must match."""
         contents = self._stored()
-        if contents is None:
-            return rows
-        unmatched = set(contents.schema.names) ^ set(rows.columns)
-        if unmatched:
-            raise ValueError(f"the rows and the table at {self.path} differ in {sorted(unmatched)}")
-        return rows.to(contents.schema)
+        return rows if contents is None else conformed(rows, contents.schema, self.path)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or only those of some partitions."""
@@ -217,7 +214,7 @@ class SnapshotTable(_Table):
         """Replace the partitions that ``rows`` fall in, and empty the other listed ones."""
         number = self._latest_number() + 1
         contents = (self._stored() or self._blank).with_columns_of(rows)
-        version = f"v{number}-{uuid.uuid4().hex[:8]}"
+        version = f"v{number}-{secrets.token_hex(4)}"
         _write(rows, self._root / version, contents)
         kept = {name: contents.folders[name] for name in contents.folders.keys() - set(partitions)}
         written = _partition_folders(self._root / version, contents.partitioning)
@@ -249,15 +246,17 @@ class SnapshotTable(_Table):
             self.replace_partitions(kept.union(self.conform(rows)), touched)
 
     def superseded(self) -> list[str]:
-        """The folders that the table no longer uses, for housekeeping to remove between runs."""
-        contents = self._stored() or self._blank
-        written = {
-            f"{version}/{folder}"
-            for version in self._root.names()
-            if version.startswith("v")
-            for folder in _partition_folders(self._root / version, contents.partitioning).values()
-        }
-        return [f"{self.path}/{each}" for each in sorted(written - set(contents.folders.values()))]
+        """What the table no longer uses, for housekeeping to remove between runs."""
+        contents = self._existing()
+        live = set(contents.folders.values())
+        live_versions = {folder.partition("/")[0] for folder in live}
+        names = self._root.names()
+        unused = [name for name in names if name.startswith("_contents-")][:-1]
+        unused += [name for name in names if _VERSION.fullmatch(name) and name not in live_versions]
+        for version in live_versions:
+            written = _partition_folders(self._root / version, contents.partitioning).values()
+            unused += {f"{version}/{folder}" for folder in written} - live
+        return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _contents_file(self, number: int) -> Location:
         return self._root / f"_contents-{number:010d}.json"
@@ -284,17 +283,16 @@ def append_by_day(rows: DataFrame, path: str, time: str, keys: Sequence[str]) ->
 def _write(rows: DataFrame, folder: Location, contents: _Contents) -> None:
     partitioning = contents.partitioning
     if partitioning is None:
-        contents.file_format.writer(rows).mode("append").save(folder.path)
-        return
-    # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-    name = partitioning.name
-    writer = F.pmod(F.xxhash64("*"), F.lit(partitioning.writers))
-    placed = (
-        rows.withColumns({name: partitioning.value, "_writer": writer})
-        .hint("rebalance", name, "_writer")
-        .drop("_writer")
-    )
-    contents.file_format.writer(placed).partitionBy(name).mode("append").save(folder.path)
+        writer = contents.file_format.writer(rows)
+    else:
+        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+        share = F.pmod(F.xxhash64("*"), F.lit(partitioning.writers))
+        placed = rows.withColumns({partitioning.name: partitioning.value, "_share": share})
+        balanced = placed.hint("rebalance", partitioning.name, "_share").drop("_share")
+        writer = contents.file_format.writer(balanced).partitionBy(partitioning.name)
+    # Under the same attempt number, a write would also publish what a killed one left unfinished.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.mode("append").save(folder.path)
 
 
 def _partition_folders(folder: Location, partitioning: Partitioning | None) -> dict[str, str]:

@@ -30,7 +30,7 @@ _PROBE = ["server", "probe_ts", "errno"]
 def busy_user_alerts(
     sessions: DataFrame, folder: str, at_least: int = BUSY_USER_SESSIONS
 ) -> StreamJob:
-    """Alert on each user with many active sessions in one snapshot, even one that arrives in parts."""
+    """Alert on each user with many active sessions in a snapshot, even if it comes in parts."""
     period = period_start(F.col("snapshot_ts"), HOUR).alias("period")
 
     def facts_of(batch: DataFrame) -> DataFrame:
@@ -71,7 +71,9 @@ def status_board(probes: DataFrame, folder: str, period: timedelta = DAY) -> Str
     board = SnapshotTable(spark, f"{folder}/board")
 
     def absorb(batch: DataFrame) -> None:
-        periods.absorb(batch.select(*_PROBE, period_start(F.col("probe_ts"), period).alias("period")))
+        periods.absorb(
+            batch.select(*_PROBE, period_start(F.col("probe_ts"), period).alias("period"))
+        )
         board.replace(_fold_status(periods.table.read(), ["server"]))
 
     return batchwise(probes, absorb, board, folder)

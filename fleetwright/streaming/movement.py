@@ -37,10 +37,12 @@ def mirror_versions(
     rank = F.struct(change_column, precedence, row_hash(versions.columns))
 
     def absorb(batch: DataFrame) -> None:
+        candidates = batch
         if mirror.exists():
             held = mirror.read(mirror.partitions_of(batch))
-            batch = batch.unionByName(held.join(batch, key, "left_semi"))
-        mirror.upsert(greatest_per_key(batch, [key], rank), [key])
+            candidates = batch.unionByName(held.join(batch, key, "left_semi"))
+        newest = greatest_per_key(candidates, [key], rank)
+        mirror.upsert(newest, [key], replacing=batch.select(key).distinct())
 
     return batchwise(versions, absorb, mirror, folder)
 

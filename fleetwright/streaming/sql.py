@@ -45,7 +45,8 @@ FROM judged GROUP BY server, last_success_ts
 STREAM_UNSTABLE_SERVERS = f"""
 WITH {PROBES}
 SELECT server, time_bucket(INTERVAL 15 MINUTE, probe_ts) - to_minutes(back) AS window_start,
-       count(*) AS probes, count(errno) AS failures, CAST(count(DISTINCT errno) AS INT) AS error_kinds
+       count(*) AS probes, count(errno) AS failures,
+       CAST(count(DISTINCT errno) AS INT) AS error_kinds
 FROM probes, unnest([0, 15, 30, 45]) offsets(back)
 GROUP BY server, window_start HAVING failures >= 3
 """

@@ -52,7 +52,9 @@ class Awkward:
     def tables(self) -> dict[str, list[dict]]:
         """All landed tables, each in random order."""
         ledger = [self.booking(key) for key in self.keys(9)]
-        mirror = [row | self.pick({}, {}, {"remarks": ""}, self.booking(row["id"])) for row in ledger]
+        mirror = [
+            row | self.pick({}, {}, {"remarks": ""}, self.booking(row["id"])) for row in ledger
+        ]
         tables = {
             "ledger": ledger[2:] + [self.booking(key) for key in range(5_000, 5_080)],
             "ledger_mirror": mirror[:-2] + [self.booking(key) for key in range(5_000, 5_060)],
@@ -67,6 +69,8 @@ class Awkward:
             "log_files": self.entries(),
             "catalog_columns": self.repeated(self.columns()),
         }
+        tables["ledger"][-15]["date_modified"] = at("08-20 09:00")
+        tables["payments"][1]["payment_date"] = at("08-12 23:59:59.999999")
         return {name: self.chance.sample(rows, len(rows)) for name, rows in tables.items()}
 
     def pick(self, *values):
@@ -96,7 +100,9 @@ class Awkward:
 
     def texts(self, table: str) -> dict:
         fields = StructType.fromDDL(schemas.TABLES[table])
-        return {each.name: self.pick(*TEXT) for each in fields if each.dataType.typeName() == "string"}
+        return {
+            each.name: self.pick(*TEXT) for each in fields if each.dataType.typeName() == "string"
+        }
 
     def booking(self, key: int) -> dict:
         return self.texts("ledger") | {
@@ -222,15 +228,20 @@ class Awkward:
 
     def cluster_line(self) -> str:
         members = self.some(lambda: self.pick("", "a", "b", " b", "<c>"), 4)
-        return "refused" if members is None else f"name\t{','.join(members)}{self.pick('\n', '\tx')}"
+        ending = self.pick("\n", "\tx")
+        return "refused" if members is None else "name\t" + ",".join(members) + ending
 
     def listing_line(self) -> str:
         clock = self.pick("04:50", "04:45", "06:50", "00:00", "23:59", "24:00", "4:50", "2022")
         name = f"{self.pick('full', 'part')}-2023-08-{self.pick(11, 18, 18, 19, 19)}.tar"
-        return self.spaced("-rw-", "1", "u", "g", self.pick("1G", "1G", "9M"), "Aug", "1", clock, name)
+        return self.spaced(
+            "-rw-", "1", "u", "g", self.pick("1G", "1G", "9M"), "Aug", "1", clock, name
+        )
 
     def response(self) -> str:
-        fields = [name for name in ("name", "kind", "category", "instructions") if self.pick(*range(9))]
+        fields = [
+            name for name in ("name", "kind", "category", "instructions") if self.pick(*range(9))
+        ]
         item = {name: self.pick(*TEXT, "100%s", 5, True, {"a": [1]}) for name in fields}
         items = self.pick([item], [item], [item, 5], [None, item], [5], [], None, item)
         return json.dumps({"items": items}) + self.pick("", "", "", "\n", " junk", "]")

@@ -24,7 +24,9 @@ def test_the_alert_table_mentions_only_for_urgent_outages_and_doubles_nothing(sp
 def test_conditions_that_begin_together_form_an_incident_with_ranked_causes(spark):
     full_for_a_day = [("disk", "ssh-db", "/", at("00:00") + HOUR * hour) for hour in range(24)]
     overload = [("busy_user", "db", "app", at(clock)) for clock in ("10:00", "10:05")]
-    outages = [("outage", "db", "probe", at(clock)) for clock in ("10:10", "10:15", "10:25", "18:00")]
+    outages = [
+        ("outage", "db", "probe", at(clock)) for clock in ("10:10", "10:15", "10:25", "18:00")
+    ]
     elsewhere = [("outage", "other", "probe", at("10:10"))]
     findings = literal_table(spark, full_for_a_day + overload + outages + elsewhere, FINDINGS)
 
@@ -52,7 +54,9 @@ def test_a_topology_ties_a_cluster_to_its_servers(spark):
 
 def test_every_finding_is_in_exactly_one_incident(spark):
     names = "db_probes", "db_sessions", "collector_lines"
-    findings = fleet.all_findings(*[read_table(spark, sample_data("sf0.01"), name) for name in names])
+    findings = fleet.all_findings(
+        *[read_table(spark, sample_data("sf0.01"), name) for name in names]
+    )
     alerts, likelihoods = Counter(), Counter()
     for cause in fleet.group_incidents(findings).collect():
         alerts[cause.kind] += cause.alerts

@@ -24,7 +24,9 @@ def area_under_roc(outcomes: np.ndarray, scores: np.ndarray) -> float:
 
 
 def test_low_priority_servers_alert_on_the_hour_and_mention_nobody(spark, probes, tmp_path):
-    rows = probes({"10:00": None, "10:05": 2013}).union(probes({"10:00": 1049, "10:05": 1}, "lab-1"))
+    rows = probes({"10:00": None, "10:05": 2013}).union(
+        probes({"10:00": 1049, "10:05": 1}, "lab-1")
+    )
     paths = str(tmp_path / "history"), str(tmp_path / "alerts")
     for _ in range(2):
         history = status.monitor_status(rows, *paths, low_priority=["lab-"], mentions=["A & B"])
@@ -59,7 +61,9 @@ def test_a_snapshot_is_labelled_by_failures_in_the_next_fifteen_minutes(spark, p
     rows = [{"snapshot_ts": at(clock)} for clock in clocks]
     sessions = landed(spark, "db_sessions", rows * 2, id=1, server="main")
     failures = probes({"10:00": 1, "10:05": None}).union(probes({"09:50": 1}, "other"))
-    labelled = rows_of(risk.label_snapshots(sessions, failures), "snapshot_ts", "sessions", "went_down")
+    labelled = rows_of(
+        risk.label_snapshots(sessions, failures), "snapshot_ts", "sessions", "went_down"
+    )
     assert [row[1:] for row in labelled] == [(1, False), (1, True), (1, True), (1, False)]
 
 

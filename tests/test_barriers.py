@@ -13,7 +13,9 @@ from tests.support import at, rows_of
 def replay(arrivals: list[tuple], inputs: int) -> list[tuple]:
     firings, last = [], at("01-01 00:00")
     while True:
-        later = [[t for which, t in arrivals if which == each and t > last] for each in range(inputs)]
+        later = [
+            [t for which, t in arrivals if which == each and t > last] for each in range(inputs)
+        ]
         if not all(later):
             return firings
         last = max(map(min, later))

@@ -11,10 +11,10 @@ from tests.support import at, values_of
 @pytest.mark.parametrize(
     ("arguments", "option", "value"),
     [
-        ("ledger_lagged_copy data --lag 41h", "lag", 41 * HOUR),
+        ("backup_offload data --least-age 41h", "least_age", 41 * HOUR),
         ("probe_gaps data --run-time 2023-08-19T10:00", "run_time", at("10:00")),
-        ("mirror_catch_up data --cap 7", "cap", 7),
-        ("metadata_retention data --dry-run", "dry_run", True),
+        ("capped_batch data --cap 7", "cap", 7),
+        ("metadata_retention data --run-time 2023-08-19 --dry-run", "dry_run", True),
         ("fleet_alert_table data --mentions a b", "mentions", ["a", "b"]),
     ],
 )
@@ -22,10 +22,14 @@ def test_keyword_arguments_become_typed_options(arguments, option, value):
     assert getattr(cli.build_parser().parse_args(arguments.split()), option) == value
 
 
-def test_a_malformed_option_is_reported(capsys):
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [(["--lag", "soon"], "invalid duration value"), ([], "required: --run-time")],
+)
+def test_a_malformed_option_or_a_missing_run_time_is_reported(capsys, options, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["ledger_lagged_copy", "data", "--lag", "soon"])
-    assert "invalid duration value" in capsys.readouterr().err
+        cli.main(["ledger_lagged_copy", "data", *options])
+    assert complaint in capsys.readouterr().err
 
 
 def test_runs_with_the_same_work_folder_carry_on(spark, tmp_path, monkeypatch):

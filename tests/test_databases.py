@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwright.plans.metadata.catalog import harvest_columns
 from fleetwright.plans.mirroring.control import SyncEntry
 from fleetwright.plans.mirroring.delta import extract_delta
-from fleetwright.sources.databases import Database, read_from_each
+from fleetwright.plans.mirroring.sync import copy_delta
+from fleetwright.sources.databases import Database, DatabaseTable, read_from_each
 from fleetwright.sources.landing import literal_table
 from tests.support import at, plan_of, rows_of, values_of
 
@@ -27,21 +30,23 @@ ROWS = [
 @pytest.fixture
 def database(spark) -> Database:
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    embedded = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=3)
+    embedded = Database(
+        spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=3
+    )
     embedded.create(literal_table(spark, ROWS, SCHEMA), "bookings")
     return embedded
 
 
 @pytest.mark.parametrize("connections", [1, 3, 7])
-def test_key_ranges_lose_and_double_nothing(spark, database, connections):
-    table = replace(database, max_connections=connections).read(spark, "bookings", key="id")
+def test_key_ranges_lose_and_double_nothing(database, connections):
+    table = replace(database, max_connections=connections).read("bookings", key="id")
     assert rows_of(table) == ROWS
     assert f"numPartitions={connections}" in plan_of(table)
 
 
-def test_the_delta_filter_and_column_list_run_in_the_database(spark, database):
+def test_the_delta_filter_and_column_list_run_in_the_database(database):
     entry = SyncEntry(change_column="changed", key_mark=2, time_mark=at("10:00"))
-    delta = extract_delta(database.read(spark, "bookings", key="id"), entry).select("id")
+    delta = extract_delta(database.read("bookings", key="id"), entry).select("id")
     assert values_of(delta, "id") == [-(2**40), 2**53 + 1]
     assert "*Or(GreaterThan(id,2),GreaterThan(changed," in plan_of(delta)
     assert "ReadSchema: struct<id:bigint>" in plan_of(delta)
@@ -50,24 +55,67 @@ def test_the_delta_filter_and_column_list_run_in_the_database(spark, database):
 def test_appending_matches_by_name_and_skips_known_keys(spark, database):
     rows = literal_table(spark, [(1, "ignored", None, None), (5, "new", None, at("11:00"))], SCHEMA)
     for _ in range(2):
-        database.append(rows, "bookings", ["changed", "note", "id"], "id", batch_size=1)
+        replace(database, batch_size=1).append(rows, "bookings", ["changed", "NOTE", "id"], "id")
     expected = sorted([*ROWS, (5, "new", None, at("11:00"))])
-    assert rows_of(database.read(spark, "bookings")) == expected
+    assert rows_of(database.read("bookings")) == expected
 
 
 def test_a_missing_column_fails_before_anything_is_written(spark, database):
     rows = spark.range(10, 12).withColumn("unknown", F.lit(1))
     with pytest.raises(ValueError, match="unknown"):
         database.append(rows, "bookings", rows.columns)
-    assert database.read(spark, "bookings").count() == len(ROWS)
+    assert database.read("bookings").count() == len(ROWS)
+
+
+def test_a_task_that_runs_twice_leaves_the_table_unchanged(spark, database, monkeypatch):
+    write = Database._write
+    monkeypatch.setattr(
+        Database, "_write", lambda own, rows, *to: write(own, rows.union(rows), *to)
+    )
+    with pytest.raises(RuntimeError, match="loaded 4 of 2 rows"):
+        database.upsert(spark.range(2), "bookings", "id")
+    assert rows_of(database.read("bookings")) == ROWS
+    own_tables = database.read("SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert values_of(own_tables, "TABLENAME") == ["BOOKINGS"]
+
+
+def test_a_failed_insert_takes_back_the_deletes_before_it(spark, database):
+    database.create(spark.range(2).withColumn("required", F.lit(1)), "strict")
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        database.upsert(spark.range(2), "strict", "id")
+    assert rows_of(database.read("strict")) == [(0, 1), (1, 1)]
+
+
+def test_one_database_table_can_mirror_another(spark, database):
+    stale = [(1, "kept", None, None), (2, "stale", None, at("08:00")), (3, "deleted", None, None)]
+    database.create(literal_table(spark, stale, SCHEMA), "mirror")
+    entry = SyncEntry(change_column="changed", key_mark=3, time_mark=at("09:30"))
+
+    result = copy_delta(database.read("bookings", "id"), DatabaseTable(database, "mirror"), entry)
+
+    assert rows_of(database.read("mirror")) == [ROWS[0], stale[0], ROWS[2], stale[2], ROWS[3]]
+    assert (result.after.key_mark, result.after.time_mark) == (2**53 + 1, at("10:00:00.000001"))
+
+
+def test_column_metadata_is_harvested_from_the_information_schema(spark, database):
+    rows = [("shop", "orders", "id", 1, "int", "NO", "PRI"), ("mysql", "user", "host", 1, *"abc")]
+    schema = (
+        "TABLE_SCHEMA string, TABLE_NAME string, COLUMN_NAME string, ORDINAL_POSITION int,"
+        " DATA_TYPE string, IS_NULLABLE string, COLUMN_KEY string"
+    )
+    database.create(literal_table(spark, rows, schema), "information_schema.columns")
+    day = date(2023, 8, 19)
+    assert rows_of(harvest_columns(database, day)) == [(*rows[0], day)]
 
 
 def test_an_unreachable_server_is_left_out(spark, database, caplog):
-    servers = {"up": database, "down": Database("jdbc:derby:memory:nowhere")}
-    assert list(read_from_each(spark, servers, "bookings")) == ["up"]
+    servers = {"up": database, "down": Database(spark, "jdbc:derby:memory:nowhere")}
+    assert list(read_from_each(servers, "bookings")) == ["up"]
     assert "cannot read bookings on down" in caplog.text
 
 
-def test_the_login_is_not_shown():
+def test_the_login_is_not_shown(spark):
     # The password is made up for this test.
-    assert "swordfish" not in repr(Database("jdbc:x://h?password=swordfish", {"password": "swordfish"}))
+    assert "swordfish" not in repr(
+        Database(spark, "jdbc:x://h?password=swordfish", {"password": "swordfish"})
+    )

@@ -13,7 +13,9 @@ RUN_TIME = at("08-20 00:00")
 
 
 def response(name: str) -> str:
-    return json.dumps({"items": [{"name": name, "kind": "k", "category": "c", "instructions": "i"}]})
+    return json.dumps(
+        {"items": [{"name": name, "kind": "k", "category": "c", "instructions": "i"}]}
+    )
 
 
 def responses(spark, *lines: str | None):

@@ -77,7 +77,9 @@ def test_components(table, edges, nodes):
     labels = dict(graphs.connected_components(table).collect())
     assert sorted(labels) == nodes
     for label in set(labels.values()):
-        assert {node for node in nodes if labels[node] == label} == {*hops_from(undirected, [label])}
+        assert {node for node in nodes if labels[node] == label} == {
+            *hops_from(undirected, [label])
+        }
 
 
 def test_shortest_paths(table, edges, nodes):
@@ -92,7 +94,9 @@ def test_distances_from_several_starts(spark, table, edges):
     starts = [(origin, node) for origin, nodes in origins.items() for node in nodes]
     result = graphs.distances_from(literal_table(spark, starts, "origin string, node int"), table)
     assert rows_of(result) == sorted(
-        (origin, *found) for origin in origins for found in hops_from(edges, origins[origin]).items()
+        (origin, *found) for origin in origins for found in hops_from(
+            edges, origins[origin]
+        ).items()
     )
 
 

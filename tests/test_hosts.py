@@ -39,7 +39,9 @@ def test_backup_hosts_have_a_higher_threshold(capture):
     listing = [f"d 1 1 1 {use}% {mount}" for use in (79, 80, 89, 90) for mount in ("/", "/backup")]
     lines = capture("df", *listing).union(capture("df", *listing, host="ssh-vault-1"))
     found = rows_of(disks.breaches(disks.parse_readings(lines)), "threshold", "mount", "use_pct")
-    assert found == [(80, "/", 80), (80, "/", 89), (80, "/", 90), (90, "/", 90), (90, "/backup", 90)]
+    assert found == [
+        (80, "/", 80), (80, "/", 89), (80, "/", 90), (90, "/", 90), (90, "/backup", 90)
+    ]
 
 
 def test_a_disk_alert_repeats_the_earlier_breaches_of_its_listing(capture, tmp_path):
@@ -72,7 +74,9 @@ def test_memory_alerts_only_inside_the_local_window(spark, capture, tmp_path):
 
     strained = memory.monitor_memory(lines, str(tmp_path))
 
-    assert rows_of(strained.where("minute(local_ts) = 45"), "place", "pid") == [(1, 1), (2, 2), (3, 3)]
+    assert rows_of(strained.where("minute(local_ts) = 45"), "place", "pid") == [
+        (1, 1), (2, 2), (3, 3)
+    ]
     alerts = rows_of(AppendTable(spark, str(tmp_path)).read(), "alert_ts", "measure", "message")
     assert [alert[:2] for alert in alerts] == [(at("21:45"), 60.0), (at("22:15"), 60.0)]
     assert alerts[0][2].count("<code>sort &lt;in 12</code>") == 3
@@ -81,13 +85,19 @@ def test_memory_alerts_only_inside_the_local_window(spark, capture, tmp_path):
 
 
 def test_cluster_size_counts_empty_members_and_unreadable_captures_are_reported(capture, tmp_path):
-    statuses = {"empty": "v\t\n", "two": "v\ta,<b>\n", "three": "v\ta,,\n", "refused": "no", "cut": None}
-    lines = union_all(capture("cluster", "header\t", line, host=name) for name, line in statuses.items())
+    statuses = {
+        "empty": "v\t\n", "two": "v\ta,<b>\n", "three": "v\ta,,\n", "refused": "no", "cut": None
+    }
+    lines = union_all(
+        capture("cluster", "header\t", line, host=name) for name, line in statuses.items()
+    )
     paths = str(tmp_path / "alerts"), str(tmp_path / "unreadable")
 
     report = clusters.monitor_clusters(lines, *paths)
 
-    assert rows_of(report.degraded, "cluster_name", "members") == [("empty", [""]), ("two", ["a", "<b>"])]
+    assert rows_of(report.degraded, "cluster_name", "members") == [
+        ("empty", [""]), ("two", ["a", "<b>"])
+    ]
     assert values_of(report.degraded, "message")[1].endswith("a, &lt;b&gt;")
     assert values_of(report.unreadable.read(), "conn_id") == ["cut", "refused"]
     assert clusters.monitor_clusters(lines, *paths, least_members=4).degraded.count() == 3

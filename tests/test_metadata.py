@@ -36,7 +36,9 @@ def test_ingesting_replaces_harvested_tables_and_keeps_the_others(spark, tmp_pat
 
     first = harvest(1, ("kept", "a"), ("changed", "a"))
     catalog.ingest(first, str(tmp_path))
-    report = catalog.ingest(first.union(harvest(2, ("changed", "b"), ("changed", "B"))), str(tmp_path))
+    report = catalog.ingest(
+        first.union(harvest(2, ("changed", "b"), ("changed", "B"))), str(tmp_path)
+    )
 
     assert (report.tables, report.columns) == (1, 2)
     stored = rows_of(report.catalog.read(), "table_name", "column_names", "data_types")

@@ -51,7 +51,9 @@ class Mirror:
 
 @pytest.fixture
 def orders(spark):
-    return lambda *rows: literal_table(spark, rows, "id bigint, changed timestamp_ntz, value string")
+    return lambda *rows: literal_table(
+        spark, rows, "id bigint, changed timestamp_ntz, value string"
+    )
 
 
 @pytest.fixture
@@ -123,7 +125,9 @@ def test_an_empty_delta_only_stamps_the_sync_time(orders, mirror_of):
     assert values_of(mirror.control.read(), "last_sync_at") == [RUN_TIME]
 
 
-@pytest.mark.parametrize(("rule", "key_mark"), [(sync.MarkRule.FORWARD, 9), (sync.MarkRule.BATCH, 1)])
+@pytest.mark.parametrize(
+    ("rule", "key_mark"), [(sync.MarkRule.FORWARD, 9), (sync.MarkRule.BATCH, 1)]
+)
 def test_only_the_batch_rule_lets_marks_fall(orders, mirror_of, rule, key_mark):
     mirror = mirror_of(orders(), key_mark=9, time_mark=minute(0))
     mirror.sync(orders((1, minute(1), "updated")), rule=rule)
@@ -181,7 +185,9 @@ def test_options_that_cannot_make_progress_are_refused(options):
 def test_a_failing_table_does_not_hold_back_the_others(spark, tmp_path, orders, control_with):
     control = control_with({"id": 1, "table_name": "broken"}, {"id": 2, "table_name": "orders_v2"})
     good = orders((5, minute(1), "a"))
-    sources = {"orders": good, "broken": good.withColumn("value", F.raise_error("gone").cast("string"))}
+    sources = {
+        "orders": good, "broken": good.withColumn("value", F.raise_error("gone").cast("string"))
+    }
 
     def target_of(entry: SyncEntry) -> SnapshotTable:
         return SnapshotTable(spark, str(tmp_path / entry.table_name))
@@ -233,7 +239,9 @@ def test_a_resync_survives_a_stop_and_saves_removed_rows_once(spark, tmp_path, o
 def test_range_digests_differ_exactly_where_rows_do(orders):
     same = [(-1, None, "a"), (-1_000, minute(0), "b")]
     source = orders(*same, (0, None, ""), (1_000, None, "x"), (1_001, None, "y"), (2_000, None, ""))
-    mirror = orders((3_000, None, ""), (1_000, None, "y"), (1_001, None, "x"), (0, None, None), *same[::-1])
+    mirror = orders(
+        (3_000, None, ""), (1_000, None, "y"), (1_001, None, "x"), (0, None, None), *same[::-1]
+    )
     ranges = audit.compare_ranges(source, mirror.repartition(3), "id")
     assert rows_of(ranges, "range_no", "source_rows", "mirror_rows", "in_sync") == [
         (-1, 2, 2, True),

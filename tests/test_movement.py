@@ -50,7 +50,9 @@ def test_an_export_replaces_its_own_hours_even_with_nothing(requests, tmp_path):
 
 
 def test_a_document_load_completes_what_is_missing(spark, tmp_path):
-    table = literal_table(spark, [(key, None) for key in (-1, 0, 5, 2_000)], "id bigint, note string")
+    table = literal_table(
+        spark, [(key, None) for key in (-1, 0, 5, 2_000)], "id bigint, note string"
+    )
     exports.load_documents(table, "id", 0, 4, str(tmp_path))
     collection = exports.load_documents(table, "id", -1, 2_000, str(tmp_path))
 
@@ -62,14 +64,18 @@ def test_a_document_load_completes_what_is_missing(spark, tmp_path):
 def test_lagged_slices_are_half_open_and_wait_for_their_run_to_end(requests, tmp_path):
     rows = requests("08-12 09:59:59", "08-12 10:00", "08-12 10:10", "08-12 10:20", None)
     for until in ("10:10", "10:29", "10:29"):
-        target = copies.copy_lagged(rows, rows.columns, "created", at("10:00"), at(until), str(tmp_path))
+        target = copies.copy_lagged(
+            rows, rows.columns, "created", at("10:00"), at(until), str(tmp_path)
+        )
     assert rows_of(target.read(), "id", "run_start") == [(2, at("10:00")), (3, at("10:10"))]
 
 
 def test_a_transfer_that_stopped_halfway_adds_only_the_rest(requests, tmp_path):
     log = requests("10:00", "10:59", "11:30", "12:00", None)
     copies.replicate_hours(log.where("id = 2"), "id", "created", None, at("12:30"), str(tmp_path))
-    table = copies.replicate_hours(log.union(log), "id", "created", None, at("12:30"), str(tmp_path))
+    table = copies.replicate_hours(
+        log.union(log), "id", "created", None, at("12:30"), str(tmp_path)
+    )
     assert rows_of(table.read(), "id", "slice_start") == [
         (1, at("10:00")),
         (2, at("10:00")),
@@ -94,9 +100,13 @@ class TestArchiving:
 
     def test_nothing_is_purged_if_the_archive_lacks_a_row(self, source, tmp_path, monkeypatch):
         append = AppendTable.append
-        monkeypatch.setattr(AppendTable, "append", lambda own, rows: append(own, rows.where("id > 1")))
+        monkeypatch.setattr(
+            AppendTable, "append", lambda own, rows: append(own, rows.where("id > 1"))
+        )
         with pytest.raises(RuntimeError, match="1 expired rows"):
-            copies.archive_and_purge(source, "id", "created", at("10:00"), str(tmp_path / "archive"))
+            copies.archive_and_purge(
+                source, "id", "created", at("10:00"), str(tmp_path / "archive")
+            )
         assert source.read().count() == 4
 
 
@@ -116,8 +126,12 @@ def test_widening_needs_keys_and_happens_once(spark, tmp_path):
 
 
 def test_the_payment_table_is_replaced_and_its_lineage_recorded_once(spark, tmp_path):
-    rows = [{"id": key, "trn_date": at(clock)} for key, clock in enumerate(["10:00", "11:00", "11:00"])]
-    bookings, payments = landed(spark, "ledger", rows, payment_id=7), landed(spark, "payments", [{"id": 7}])
+    rows = [
+        {"id": key, "trn_date": at(clock)} for key, clock in enumerate(["10:00", "11:00", "11:00"])
+    ]
+    bookings, payments = landed(spark, "ledger", rows, payment_id=7), landed(
+        spark, "payments", [{"id": 7}]
+    )
     paths = str(tmp_path / "table"), str(tmp_path / "edges")
     for start in ("10:00", "11:00"):
         table = ledger.build_payment_table(bookings, payments, at(start), at("11:00"), *paths)
@@ -133,7 +147,9 @@ def test_a_revenue_extract_replaces_only_its_own_date(spark, tmp_path):
     ledger.extract_voucher_revenue(sales, at("08-19 13:00"), str(tmp_path))
     ledger.extract_voucher_revenue(sales, at("08-20 00:00"), str(tmp_path))
 
-    assert ledger.extract_voucher_revenue(sales.limit(0), at("08-20 01:00"), str(tmp_path)).isEmpty()
+    assert ledger.extract_voucher_revenue(
+        sales.limit(0), at("08-20 01:00"), str(tmp_path)
+    ).isEmpty()
     stored = SnapshotTable(spark, str(tmp_path)).read()
     assert rows_of(stored, "revenue_date", "id") == [(date(2023, 8, 14), 1)]
 
@@ -159,8 +175,13 @@ def forecast_and_yardstick_errors(log, forecast) -> tuple[float, float]:
     volume = Counter(time.replace(minute=0, second=0, microsecond=0) for time in times)
     rows = rows_of(forecast)
     origin = rows[0][0]
-    assert [row[:2] for row in rows] == [(h, volume[h]) for h in (origin + HOUR * n for n in range(168))]
-    usual = [mean(volume[origin + HOUR * hour - DAY * back] for back in range(1, 22)) for hour in range(24)]
+    assert [row[:2] for row in rows] == [
+        (h, volume[h]) for h in (origin + HOUR * n for n in range(168))
+    ]
+    usual = [
+        mean(volume[origin + HOUR * hour - DAY * back] for back in range(1, 22))
+        for hour in range(24)
+    ]
     return (
         mean(abs(actual - predicted) for _, actual, predicted in rows),
         mean(abs(actual - usual[hour.hour]) for hour, actual, _ in rows),
@@ -178,7 +199,9 @@ def test_the_forecast_is_no_worse_than_the_mean_of_each_hour(spark, scale):
 def test_the_forecast_learns_quiet_weekends(spark):
     chance, origin = random.Random(1), at("08-14 00:00")
     hours = [origin - 3 * WEEK + HOUR * step for step in range(4 * 168)]
-    times = [hour for hour in hours for _ in range(chance.randint(0, 3) + 12 * (hour.weekday() < 5))]
+    times = [
+        hour for hour in hours for _ in range(chance.randint(0, 3) + 12 * (hour.weekday() < 5))
+    ]
     log = literal_table(spark, enumerate(times), "id bigint, date_created timestamp_ntz")
     error, yardstick = forecast_and_yardstick_errors(log, traffic.forecast_volume(log, origin))
     assert error < 0.3 * yardstick

@@ -89,7 +89,9 @@ def test_episodes_are_unbroken_runs_with_their_ending_row(spark):
                 run = []
 
     order = ordered.by_time("moment", block=HOUR)
-    kept = ordered.with_episode(literal_table(spark, rows, SCHEMA), ["name"], order, F.expr("value > 0"))
+    kept = ordered.with_episode(
+        literal_table(spark, rows, SCHEMA), ["name"], order, F.expr("value > 0")
+    )
     result = kept.groupBy("name", "episode").agg(F.sort_array(F.collect_list("moment")))
     assert rows_of(result.drop("episode")) == expected
 
@@ -102,7 +104,9 @@ def test_a_burst_ends_only_at_a_pause_longer_than_the_gap(spark):
         for name, moment, _ in group:
             start, last = (moment if moment - last > gap else start), moment
             expected.append((name, moment, start))
-    result = ordered.with_burst(literal_table(spark, rows, SCHEMA), ["name"], "moment", gap, "start")
+    result = ordered.with_burst(
+        literal_table(spark, rows, SCHEMA), ["name"], "moment", gap, "start"
+    )
     assert rows_of(result.drop("value")) == expected
 
 

@@ -33,7 +33,9 @@ def plan(spark):
     ],
 )
 def test_filters_reach_the_scan(plan, name, pushed):
-    assert any(pushed in line for line in plan(name).splitlines() if line.startswith("PushedFilters"))
+    assert any(
+        pushed in line for line in plan(name).splitlines() if line.startswith("PushedFilters")
+    )
 
 
 @pytest.mark.parametrize(

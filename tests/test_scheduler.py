@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import random
+from bisect import bisect_right
+from datetime import datetime
+from itertools import count
+
 from fleetwright.functions.times import DAY, MINUTE
 from fleetwright.plans.scheduler import runs, signals
 from tests.support import at, landed, rows_of, values_of
@@ -45,3 +50,32 @@ def test_a_consumer_needs_all_signals_again_and_saves_none_up(spark):
         ("both", 1, at("03:00"), at("01:00")),
         ("both", 2, at("09:00"), at("04:00")),
     ]
+
+
+def test_a_frequent_signal_with_many_consumers_is_replayed_exactly(spark):
+    chance = random.Random(1)
+    counts = {"hot": 20_000, "warm": 3_000} | {f"rare{number}": 6 for number in range(300)}
+    times = {
+        signal: sorted(at("00:00") + MINUTE * chance.randrange(30_000) for _ in range(count))
+        for signal, count in counts.items()
+    }
+    times["rare0"] = [times["warm"][9] + MINUTE * step for step in range(40)]
+    awaited = {f"after {name}": ["hot", name] for name in counts if name != "hot"}
+    awaited |= {f"three {number}": ["hot", "warm", f"rare{number}"] for number in range(50)}
+
+    expected = []
+    for job, names in awaited.items():
+        fired_at = datetime.min
+        for number in count(1):
+            later = [times[name][bisect_right(times[name], fired_at) :][:1] for name in names]
+            if not all(later):
+                break
+            (fired_at,) = max(later)
+            expected.append((job, number, fired_at, *min(later)))
+
+    job_defs = [{"job_id": name, "emits": [name]} for name in counts]
+    job_defs += [{"job_id": job, "waits_for": names} for job, names in awaited.items()]
+    ends = [{"job_id": name, "end_date": end} for name in times for end in times[name]]
+    job_runs = landed(spark, "job_runs", ends, id=0, state="success")
+    result = signals.replay_triggers(job_runs, landed(spark, "job_defs", job_defs))
+    assert rows_of(result) == sorted(expected)

@@ -81,7 +81,9 @@ def test_servers_are_combined_with_their_origin(spark, snapshot):
     assert snapshots.combine_servers(spark, {"down": None}, at("11:00")).isEmpty()
 
 
-def test_landed_text_is_kept_per_server_and_can_be_read_with_inferred_types(spark, snapshot, tmp_path):
+def test_landed_text_is_kept_per_server_and_can_be_read_with_inferred_types(
+    spark, snapshot, tmp_path
+):
     snapshots.land_as_text(snapshot({"server": "a/1", "db": "1"}, {"db": "2"}), str(tmp_path), ";")
     snapshots.land_as_text(snapshot({"server": "a/1", "db": "003"}), str(tmp_path), ";")
 
@@ -129,7 +131,9 @@ def test_every_account_is_nearest_to_the_mean_of_its_own_group(spark, sample):
     assert [row[:-1] for row in accounts] == sorted(
         (*account, len(rows), *np.mean(rows, axis=0)) for account, rows in traits.items()
     )
-    shares, groups = np.array([row[3:6] for row in accounts]), np.array([row[6] for row in accounts])
+    shares, groups = np.array([row[3:6] for row in accounts]), np.array(
+        [row[6] for row in accounts]
+    )
     assert set(groups) == {0, 1, 2, 3}
     means = np.array([shares[groups == group].mean(axis=0) for group in range(4)])
     assert (np.linalg.norm(shares[:, None] - means, axis=2).argmin(axis=1) == groups).all()

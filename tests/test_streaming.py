@@ -1,4 +1,4 @@
-"""Whatever the arrival order, batch boundaries and stops, a stream must end with the batch result."""
+"""Whatever the arrival order, batch boundaries and stops, a stream ends with the batch result."""
 
 from __future__ import annotations
 

@@ -47,7 +47,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, pairs):
 
     assert rows_of(table.read()) == [(1, "a"), (2, "new"), (11, "c"), (21, "d"), (31, "added")]
     assert {second, third} < set(table.paths())
-    assert table.superseded() == [first]
+    assert table.superseded() == [f"{table.path}/_contents-0000000001.json", first]
 
 
 def test_an_upsert_can_remove_keys_and_empty_a_partition(table, pairs):
@@ -62,6 +62,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
     with pytest.raises(Exception, match="lost executor"):
         table.replace(table.read().withColumn("value", failing))
     assert rows_of(table.read()) == before
+    assert all(Path(path).name.startswith("v2-") for path in table.superseded())
 
 
 def test_earlier_readers_keep_their_rows(table, pairs):
@@ -127,7 +128,9 @@ def test_documents_keep_every_value(spark, tmp_path):
     amount, moment = Decimal("-9999999999999999.99"), datetime(1969, 12, 31, 23, 59, 59, 999_999)
     rows = [(2**62 + number, text, amount, moment) for number, text in enumerate(AWKWARD_TEXT)]
     stored = SnapshotTable(spark, str(tmp_path), file_format=JSON_LINES)
-    stored.replace(literal_table(spark, rows, "id long, a string, b decimal(18,2), c timestamp_ntz"))
+    stored.replace(
+        literal_table(spark, rows, "id long, a string, b decimal(18,2), c timestamp_ntz")
+    )
     assert rows_of(stored.read()) == rows
 
 
@@ -155,7 +158,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_an_inventory_lists_visible_files_at_any_depth(spark, tmp_path):
     root = tmp_path / "root"
-    for name, size in {"top": 1, "a/one": 2, "a/two": 3, "a/b/c/deep": 4, "a/_x": 9, ".y": 9}.items():
+    for name, size in {
+        "top": 1, "a/one": 2, "a/two": 3, "a/b/c/deep": 4, "a/_x": 9, ".y": 9
+    }.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text("x" * size)
         os.utime(root / name, (size, size))
@@ -167,3 +172,11 @@ def test_an_inventory_lists_visible_files_at_any_depth(spark, tmp_path):
         (f"file:{root}/a", 5, 2, datetime(1970, 1, 1, 0, 0, 3)),
         (f"file:{root}/a/b/c", 4, 1, datetime(1970, 1, 1, 0, 0, 4)),
     ]
+
+
+def test_an_append_does_not_commit_what_a_killed_run_left_behind(spark, tmp_path, pairs):
+    history = AppendTable(spark, str(tmp_path), by_key_range("id", 10))
+    finished_task = tmp_path / "_temporary/0/task_202308190000_0001_m_000000/key_range=0"
+    pairs((1, "a")).write.parquet(str(finished_task))
+    history.append_new(pairs((1, "a")), ["id"])
+    assert rows_of(history.read()) == [(1, "a")]
