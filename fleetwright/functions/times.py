@@ -123,7 +123,8 @@ def local_columns(moment: Column) -> dict[str, Column]:
 
 def folder_text(moment: Column) -> Column:
     """A timestamp as a sortable folder name, like ``2023-08-01T07-05-00``."""
-    return F.translate(moment.cast("string"), " :", "T-")
+    joined = F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))
+    return F.replace(joined, F.lit(":"), F.lit("-"))
 
 
 def folder_time(name: Column) -> Column:

@@ -27,8 +27,8 @@ def fit_centres(points: DataFrame, features: Sequence[str], k: int) -> list[Poin
     ``points`` is read several times, so stage it first.
     """
     per_axis = int(_GRID_CELLS ** (1 / len(features)))
-    cells = _means(points, features, [F.floor(F.col(name) * per_axis) for name in features])
-    centres = _guess(cells, k)
+    cell = [F.width_bucket(name, F.lit(0.0), F.lit(1.0), per_axis) for name in features]
+    centres = _guess(_means(points, features, cell), k)
     for step in count():
         while len(centres) < k and (outlier := _farthest(points, features, centres)):
             centres = sorted([*centres, outlier])

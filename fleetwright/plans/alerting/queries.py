@@ -21,7 +21,7 @@ def fleet_alert_table(
         read_table(spark, data_dir, "collector_lines"),
         mentions,
     )
-    return write_alerts(alerts, f"{work_folder(spark, work_dir)}/alerts").read()
+    return write_alerts(alerts, f"{work_folder(spark, work_dir)}/fleet_alerts").read()
 
 
 def incident_grouping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def database_status_monitor(
     """Classify every probe, add it to the status history, write the alerts, return the history."""
     work = work_folder(spark, work_dir)
     return status.monitor_status(
-        _probes(spark, data_dir), f"{work}/status_history", f"{work}/alerts"
+        _probes(spark, data_dir), f"{work}/status_history", f"{work}/outage_alerts"
     ).read()
 
 

@@ -59,7 +59,8 @@ def top_memory_processes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memory_monitor(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Report a host's largest processes when one uses 60 percent of memory in the early morning."""
-    return memory.monitor_memory(_lines(spark, data_dir), f"{work_folder(spark, work_dir)}/alerts")
+    path = f"{work_folder(spark, work_dir)}/memory_alerts"
+    return memory.monitor_memory(_lines(spark, data_dir), path)
 
 
 def cluster_monitor(
@@ -72,7 +73,10 @@ def cluster_monitor(
     """Alert when a replication cluster lists too few members, and return those readings."""
     work = work_folder(spark, work_dir)
     return clusters.monitor_clusters(
-        _lines(spark, data_dir), f"{work}/alerts", f"{work}/unreadable_clusters", least_members
+        _lines(spark, data_dir),
+        f"{work}/cluster_alerts",
+        f"{work}/unreadable_clusters",
+        least_members,
     ).degraded
 
 
@@ -94,7 +98,7 @@ def backup_offload(
         _lines(spark, data_dir),
         f"{work}/backups_to_copy",
         f"{work}/backups_to_delete",
-        f"{work}/alerts",
+        f"{work}/backup_alerts",
         least_age,
     ).decisions
 

@@ -86,7 +86,10 @@ def plan_syncs(state: DataFrame, routes: Mapping[str, str] = CONNECTION_ROUTES)
 
 
 def sync_entries(state: DataFrame, key_column: str | None = None) -> list[SyncEntry]:
-    """The enabled entries in id order; ``key_column`` overrides the key that each row lists."""
+    """The enabled entries in id order; ``key_column`` overrides the key that each row lists.
+
+    The control table has one row per mirrored table, so it is small enough to collect.
+    """
     plan = plan_syncs(state).drop("mode")
     if key_column is not None:
         plan = plan.withColumn("key_column", F.lit(key_column))

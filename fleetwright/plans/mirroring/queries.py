@@ -103,9 +103,11 @@ def mirror_catch_up(
     if cap is None:
         cap = max(math.ceil(ledger.count() / _CATCH_UP_BATCHES), 1)
     batches = sync.catch_up(ledger, mirror, control, "ledger", run_time, cap, _BY_ID_AND_CHANGE)
+    states = [(batch, mirror.read()) for batch in batches]
+    sizes = run_together(spark, [rows.count for _, rows in states])
     report = [
-        (number, done.batch_rows, done.after.key_mark, done.after.time_mark, mirror.read().count())
-        for number, done in enumerate(batches, start=1)
+        (number + 1, batch.batch_rows, batch.after.key_mark, batch.after.time_mark, sizes[number])
+        for number, (batch, _) in enumerate(states)
     ]
     return literal_table(
         spark,

@@ -58,7 +58,7 @@ def export_hours(
         .withColumn("interval", name)
     )
 
-    by_interval = Partitioning("interval", "`interval`", writers=1)
+    by_interval = Partitioning("interval", "`interval`", share="0")
     exports = SnapshotTable(rows.sparkSession, export_path, by_interval, delimited(","))
     own = [name for name in exports.partitions() if _opens_within(name, start, end)]
     exports.replace_partitions(placed, own)

@@ -24,11 +24,13 @@ from fleetwright.operators.keyed import conformed, without_keys
 from fleetwright.sources.formats import PARQUET, FileFormat
 from fleetwright.sources.landing import literal_table
 from fleetwright.sources.locations import Location
+from fleetwright.sources.staging import stage
 
 KEYS_PER_RANGE = 10_000_000
 KEY_FOLDERS = 4_096
 
 _ONLY_PARTITION = "all"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION = re.compile(r"v\d+-[0-9a-f]{8}")
 
 
@@ -36,19 +38,13 @@ _VERSION = re.compile(r"v\d+-[0-9a-f]{8}")
 class Partitioning:
     """Puts each row in the folder ``name=VALUE``, where VALUE comes from a SQL expression.
 
-    A column called ``name`` is kept only in the folder's name, not in its files. Up to ``writers``
-    tasks share the writing of a folder, and more if that still leaves them too much.
+    A column called ``name`` is kept only in the folder's name, not in its files. The expression
+    ``share`` divides a folder's rows among the tasks that write it.
     """
 
     name: str
     expression: str
-    writers: int = 4
-
-    @property
-    def value(self) -> Column:
-        """The row's partition as text."""
-        text = F.expr(self.expression).cast("string")
-        return F.when(text != "", text).otherwise("none")
+    share: str = "pmod(xxhash64(*), 4)"
 
 
 def by_day(column: str) -> Partitioning:
@@ -63,7 +59,8 @@ def by_key_range(
 
     Where keys rise, recent changes touch few folders; however sparse the keys, there are no more.
     """
-    return Partitioning("key_range", f"pmod(`{column}` DIV {keys}, {folders})", writers=16)
+    sixteenth = f"pmod(`{column}`, {keys}) * 16 DIV {keys}"
+    return Partitioning("key_range", f"pmod(`{column}` DIV {keys}, {folders})", sixteenth)
 
 
 def partition_of_file() -> Column:
@@ -164,11 +161,12 @@ class _Table(ABC):
         return set(self._folders(contents)) if contents else set()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions to which ``rows`` belong."""
+        """The partitions to which ``rows`` belong; there are no more of these than folders."""
         partitioning = (self._stored() or self._blank).partitioning
         if partitioning is None:
             return {_ONLY_PARTITION}
-        return {row[0] for row in rows.select(partitioning.value).distinct().collect()}
+        values = rows.select(F.expr(partitioning.expression).alias("value")).distinct()
+        return {row[0] or _NULL_PARTITION for row in values.selectExpr("string(value)").collect()}
 
 
 class AppendTable(_Table):
@@ -183,10 +181,20 @@ class AppendTable(_Table):
         _write(rows, self._root, contents)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not in their partition yet, so that reruns double nothing."""
-        if self.exists():
-            rows = without_keys(rows, self.read(self.partitions_of(rows)), keys)
-        self.append(rows)
+        """Add the rows whose key is not in their partition yet, so that reruns double nothing.
+
+        Only stored rows within the batch's range of the first key are read, so list a time or
+        another rising column first.
+        """
+        if not self.exists():
+            self.append(rows)
+            return
+        leading = F.col(keys[0])
+        with stage(rows) as batch:
+            low, high = (batch.rows.agg(end(leading)).scalar() for end in (F.min, F.max))
+            stored = self.read(self.partitions_of(batch.rows))
+            nearby = stored.where(leading.isNull() | leading.between(low, high))
+            self.append(without_keys(batch.rows, nearby, keys))
 
     def _stored(self) -> _Contents | None:
         file = self._root / "_contents.json"
@@ -286,8 +294,12 @@ def _write(rows: DataFrame, folder: Location, contents: _Contents) -> None:
         writer = contents.file_format.writer(rows)
     else:
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        share = F.pmod(F.xxhash64("*"), F.lit(partitioning.writers))
-        placed = rows.withColumns({partitioning.name: partitioning.value, "_share": share})
+        placed = rows.withColumns(
+            {
+                partitioning.name: F.expr(partitioning.expression),
+                "_share": F.expr(partitioning.share),
+            }
+        )
         balanced = placed.hint("rebalance", partitioning.name, "_share").drop("_share")
         writer = contents.file_format.writer(balanced).partitionBy(partitioning.name)
     # Under the same attempt number, a write would also publish what a killed one left unfinished.

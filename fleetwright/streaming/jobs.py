@@ -54,7 +54,7 @@ class PeriodSummary:
     def __init__(
         self, spark: SparkSession, folder: str, summarise: Callable[[DataFrame], DataFrame]
     ):
-        by_period = Partitioning("starting", "translate(CAST(period AS STRING), ' :', 'T-')")
+        by_period = Partitioning("starting", "period")
         self.table = SnapshotTable(spark, f"{folder}/summary", by_period)
         self._facts = AppendTable(spark, f"{folder}/facts", by_period)
         self._summarise = summarise
