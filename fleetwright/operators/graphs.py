@@ -2,7 +2,8 @@
 
 Each runs until nothing changes, so paths may have any length, and each takes ever longer strides,
 so a long chain costs a logarithmic number of passes. A pass is a join and an aggregate whose result
-is staged; a node with very many edges is reduced before the shuffle and never gathered in a list.
+is staged. The edges of a hub are salted in the join, reduced before the shuffle, and never gathered
+in a list.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.operators.joins import PIECE_ROWS, Salting
 from fleetwright.operators.keyed import union_all
 from fleetwright.sources.staging import Staged, stage
 
@@ -35,10 +37,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     graph = stage(_undirected(edges.select("src", "dst")))
     while graph.count or not merges:
+        hubs = _hubs(graph)
         ranks = _nodes(graph.rows).withColumn("value", _rank(F.col("node"), seed=len(merges)))
-        least = _pass_on(ranks, graph.rows.withColumn("length", F.lit(1)), _unchanged)
+        least = _pass_on(ranks, graph.rows.withColumn("length", F.lit(1)), _unchanged, hubs)
         merges.append(stage(least.select("node", F.col("value.node").alias("label"))).rows)
-        merged = _labels_at_both_ends(graph.rows, merges[-1]).select("src_label", "dst_label")
+        merged = _labels_at_both_ends(graph.rows, merges[-1], hubs).select("src_label", "dst_label")
         graph = _next_pass(graph, _undirected(merged.toDF("src", "dst")))
     graph.discard()
 
@@ -64,7 +67,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while longest_count:
         tails, stride = (paths, reach) if longest_count <= 2 * single.count else (single, 1)
         heads = paths.rows.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
-        joined = heads.join(tails.rows.withColumnRenamed("src", "via"), "via")
+        joined = _hubs(tails).join(tails.rows.withColumnRenamed("src", "via"), heads, ["via"])
         longer = _without_loops(joined.select("src", "dst", (F.col("hops") + reach).alias("hops")))
         reach += stride
         known = paths
@@ -94,8 +97,9 @@ def dependency_levels(edges: DataFrame) -> DataFrame:
     The level is the greatest sum of edge ``length`` along a path that ends at the node. It is null
     where there is no greatest, that is in or behind a cycle. Edges must join different nodes.
     """
+    graph = stage(edges)
     depths = (
-        _longest_paths(_both_directions(edges))
+        _longest_paths(_both_directions(graph.rows))
         .groupBy(F.col("node.id").alias("node"))
         .agg(
             F.max(F.when(F.col("node.forward"), F.col("length"))).alias("level"),
@@ -104,7 +108,8 @@ def dependency_levels(edges: DataFrame) -> DataFrame:
     )
     # Only a node with a cycle both before and after it can be on one.
     suspects = depths.where("between_cycles").select("node", F.lit(True).alias("label"))
-    members = _cycle_members(_labels_at_both_ends(edges, suspects).select("src", "dst"))
+    among_suspects = _labels_at_both_ends(graph.rows, suspects, _hubs(graph)).select("src", "dst")
+    members = _cycle_members(_next_pass(graph, among_suspects))
     return depths.join(members.withColumn("in_cycle", F.lit(True)), "node", "left").select(
         "node", "level", F.col("in_cycle").isNotNull().alias("in_cycle")
     )
@@ -115,6 +120,7 @@ def _longest_paths(edges: DataFrame) -> DataFrame:
 
     A row without ``src`` holds the longest path to ``dst`` found so far. Each pass bypasses the
     nodes that wait for at most one other node, so chains halve while finished nodes drop away.
+    Once no edge leaves a finished node, all nodes that still wait are in or behind a cycle.
     """
     origins = _nodes(edges).toDF("dst").withColumn("length", F.lit(0).cast("long"))
     graph = stage(edges.unionByName(origins, allowMissingColumns=True))
@@ -129,35 +135,38 @@ def _longest_paths(edges: DataFrame) -> DataFrame:
     )
     replacements = F.inline(F.array(_edge(F.lit(None), F.col("so_far") + F.col("length")), onward))
 
-    progress = graph.count
-    while progress:
+    found, freed = [], graph.count
+    while freed:
+        found.append(graph.rows.where(~waits).select("src", "dst", "length"))
         inputs = graph.rows.groupBy("dst").agg(*inputs_of_node).withColumnRenamed("dst", "src")
-        bypassed = graph.rows.join(inputs, "src").select(
-            "dst", finished.alias("freed"), replacements
+        pending = _hubs(graph).join(graph.rows, inputs, ["src"])
+        still_needed = found[-1].join(
+            _ends(graph.rows.where(waits)).toDF("dst"), "dst", "left_semi"
         )
-        graph = _next_pass(
-            graph,
-            bypassed.unionByName(graph.rows.where(~waits).drop("freed"), allowMissingColumns=True)
+        graph = stage(
+            pending.select("dst", finished.alias("freed"), replacements)
+            .unionByName(still_needed, allowMissingColumns=True)
             .groupBy("src", "dst")
             .agg(F.max("length").alias("length"), F.bool_or("freed").alias("freed")),
             freed=F.count_if("freed"),
         )
-        progress = graph.measures["freed"]
-    return graph.rows.groupBy(F.col("dst").alias("node")).agg(
-        F.when(F.count("src") == 0, F.max("length")).alias("length")
+        freed = graph.measures["freed"]
+    return (
+        union_all([*found, graph.rows.drop("freed")])
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.when(F.count("src") == 0, F.max("length")).alias("length"))
     )
 
 
-def _cycle_members(edges: DataFrame) -> DataFrame:
+def _cycle_members(graph: Staged) -> DataFrame:
     """Each ``node`` that lies on a cycle.
 
     Every node learns the least-ranked node before it and the least-ranked node after it. The ends
     of an edge on a cycle agree on both, so all other edges are dropped. Where the two are the same
     node, the cycle is proven; the remaining edges are ranked anew.
     """
-    proven = [edges.limit(0)]
-    undecided = stage(edges)
-    open_edges, open_count = undecided.rows, undecided.count
+    proven, hubs = [graph.rows.limit(0)], _hubs(graph)
+    open_edges, open_count = graph.rows, graph.count
     while open_count:
         both = _both_directions(open_edges)
         ranks = _nodes(both).withColumn("value", _rank(F.col("node.id"), seed=len(proven)))
@@ -171,7 +180,7 @@ def _cycle_members(edges: DataFrame) -> DataFrame:
         )
         closed = F.col("src_label.before") == F.col("src_label.after")
         agreeing = stage(
-            _labels_at_both_ends(open_edges, labels)
+            _labels_at_both_ends(open_edges, labels, hubs)
             .where(F.col("src_label") == F.col("dst_label"))
             .select("src", "dst", closed.alias("closed")),
             open=F.count_if(~F.col("closed")),
@@ -191,14 +200,15 @@ def _spread_least(values: DataFrame, edges: DataFrame, carry: Carry) -> DataFram
     improved = F.count_if("improved")
     single = _without_loops(edges).distinct().withColumn("length", F.lit(1).cast("long"))
     with stage(single) as steps, closing(_shortcuts(steps)) as shortcuts:
-        state = stage(_pass_on(values, steps.rows, carry), improved=improved)
+        hubs = _hubs(steps)
+        state = stage(_pass_on(values, steps.rows, carry, hubs), improved=improved)
         while state.measures["improved"]:
             links = steps.rows.unionByName(next(shortcuts))
-            state = _next_pass(state, _pass_on(state.rows, links, carry), improved=improved)
+            state = _next_pass(state, _pass_on(state.rows, links, carry, hubs), improved=improved)
     return state.rows.drop("improved")
 
 
-def _pass_on(values: DataFrame, links: DataFrame, carry: Carry) -> DataFrame:
+def _pass_on(values: DataFrame, links: DataFrame, carry: Carry, hubs: Salting) -> DataFrame:
     """The least values after a few steps along the links, and if the last ``improved`` them."""
     scope = [name for name in values.columns if name not in ("node", "value", "improved")]
     kept = F.struct("node", "value", F.lit(False).alias("improved"))
@@ -209,7 +219,7 @@ def _pass_on(values: DataFrame, links: DataFrame, carry: Carry) -> DataFrame:
     )
     for _ in range(_STEPS_PER_PASS):
         values = (
-            values.join(links.withColumnRenamed("src", "node"), "node", "left")
+            hubs.join(links.withColumnRenamed("src", "node"), values, ["node"], "right")
             .select(*scope, F.inline(F.array(kept, offered)))
             .where(F.isnotnull("node"))
             .groupBy(*scope, "node")
@@ -253,10 +263,17 @@ def _next_pass(previous: Staged, rows: DataFrame, **measures: Column) -> Staged:
         return stage(rows, **measures)
 
 
-def _labels_at_both_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _hubs(graph: Staged) -> Salting:
+    """How to spread a join on either end of the edges; a small graph needs no counting."""
+    if graph.count <= PIECE_ROWS:
+        return Salting()
+    return Salting.measure(_ends(graph.rows).dropna(), ["node"], PIECE_ROWS)
+
+
+def _labels_at_both_ends(edges: DataFrame, labels: DataFrame, hubs: Salting) -> DataFrame:
     for end in ("src", "dst"):
         at_end = labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
-        edges = edges.join(at_end, end)
+        edges = hubs.join(edges, at_end, [end])
     return edges
 
 
@@ -283,8 +300,12 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst"))
 
 
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("src", "dst")).alias("node"))
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return _ends(edges).distinct()
 
 
 def _rank(node: Column, seed: int) -> Column:

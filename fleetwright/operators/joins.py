@@ -3,46 +3,66 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
 from itertools import chain
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.operators.ordered import by_time, greatest, least, over_preceding
 
+# A task is not worth splitting below this many rows.
+PIECE_ROWS = 100_000
+
 _KEY_BUCKETS = 4_096
 _MOST_PIECES = 1_024
 
 
+@dataclass(frozen=True)
+class Salting:
+    """Into how many pieces to cut each crowded hash bucket of a join key; by default none."""
+
+    pieces: Mapping[int, int] = field(default_factory=dict)
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int = PIECE_ROWS) -> Salting:
+        """Count the rows in 4,096 buckets, and cut those that hold more than one piece."""
+        sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
+        piece = max(piece_rows, sum(sizes.values()) / _MOST_PIECES)
+        return cls({each: math.ceil(size / piece) for each, size in sizes.items() if size > piece})
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join with each row in one piece of its bucket, and each lookup row in all of them.
+
+        The salt is a hash of the row, so a retried task places every row as before. The keys must
+        have the same types on both sides. A right join keeps a lookup row once per piece it misses.
+        """
+        if not self.pieces:
+            return rows.join(lookup, list(keys), how)
+        by_bucket = F.create_map(*map(F.lit, chain.from_iterable(self.pieces.items())))
+        pieces = F.coalesce(by_bucket[_bucket(keys)], F.lit(1))
+        salted = rows.withColumn("_salt", F.pmod(F.hash("*"), pieces))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
-    piece_rows: int = 100_000,
+    piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)`` for rows among which some keys are very frequent.
+    """``rows.join(lookup, keys, how)`` for rows among which some keys may be very frequent.
 
-    A first pass counts the rows in 4,096 hash buckets of the key. A crowded bucket is cut into
-    pieces of at least ``piece_rows`` rows, and only its lookup rows are repeated, once per piece.
-    The salt is a hash of the row, so a retried task places every row as before. The keys must have
-    the same types on both sides.
+    It costs one more pass over the keys of ``rows``, which runs at once.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    piece = max(piece_rows, sum(sizes.values()) / _MOST_PIECES)
-    crowded = {number: math.ceil(size / piece) for number, size in sizes.items() if size > piece}
-    if not crowded:
-        return rows.join(lookup, list(keys), how)
-
-    pieces_by_bucket = F.create_map(*map(F.lit, chain.from_iterable(crowded.items())))
-    pieces = F.coalesce(pieces_by_bucket[bucket], F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), pieces))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return Salting.measure(rows, keys, piece_rows).join(rows, lookup, keys, how)
 
 
 def with_nearest_time(
@@ -75,3 +95,7 @@ def with_nearest_time(
     return scanned.where(~is_event).select(
         "_row.*", F.when(close, F.col("_found")).alias(event_time)
     )
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).cast("int")

@@ -66,7 +66,7 @@ def possibly_stale(job_defs: DataFrame, job_runs: DataFrame) -> DataFrame:
 def build_order(job_defs: DataFrame) -> DataFrame:
     """Each job's ``level`` in an order that builds inputs first, or why it has none."""
     levels = (
-        dependency_levels(stage(_job_edges(job_defs)).rows)
+        dependency_levels(_job_edges(job_defs))
         .where("node.is_job")
         .select(F.col("node.name").alias("job_id"), "level", "in_cycle")
     )

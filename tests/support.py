@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from importlib import import_module
@@ -75,6 +76,19 @@ def stopping(owner: object, method: str, after_calls: int = 0) -> Iterator[None]
         yield
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[object, Future]]:
+    """Start ``check`` for the ``case`` of every selected test that uses the requesting fixture.
+
+    Queries on small tables leave most cores idle, so running several at once saves minutes.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [item.callspec.params["case"] for item in users]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(check, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def sql_beside(query: Callable) -> str | None:
     """The SQL that the query's package states for it, if any."""
     package = query.__module__.rpartition(".")[0]

@@ -45,7 +45,10 @@ def hops_from(edges: list[tuple[int, int]], starts: list[int]) -> dict[int, int]
 
 
 @pytest.fixture(params=[tangle, chain_into_ring])
-def edges(request) -> list[tuple[int, int]]:
+def edges(request, monkeypatch) -> list[tuple[int, int]]:
+    if request.param is tangle:
+        # Small enough for the tangle's hub to be salted.
+        monkeypatch.setattr(graphs, "PIECE_ROWS", 10)
     return request.param()
 
 

@@ -9,7 +9,7 @@ from fleetwright.sources.landing import read_stream
 from fleetwright.sources.tables import SnapshotTable
 from fleetwright.streaming import monitoring, movement, queries
 from tests.awkward import Awkward, write_tables
-from tests.support import assert_matches_sql, at, rows_of, sql_beside, stopping
+from tests.support import assert_matches_sql, at, rows_of, side_by_side, sql_beside, stopping
 
 STREAMS = [
     queries.stream_mirror,
@@ -33,23 +33,32 @@ def deliveries(spark) -> list[dict[str, list[dict]]]:
     return [first | static, *later]
 
 
-@pytest.mark.parametrize("query", STREAMS)
-def test_late_rows_restarts_and_replayed_batches_change_nothing(spark, deliveries, tmp_path, query):
-    data, work = tmp_path / "data", tmp_path / "work"
+@pytest.fixture(scope="module")
+def replays(request, spark, deliveries, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+
+    def feed_and_compare(query) -> None:
+        data, work = root / query.__name__ / "data", root / query.__name__ / "work"
+
+        def deliver_and_run(part: int):
+            return query(spark, write_tables(deliveries[part], data, part), work_dir=str(work))
+
+        deliver_and_run(0)
+        deliver_and_run(1)
+        # Without its commit record, Spark takes the second batch for unfinished and repeats it.
+        records = list(work.glob("*/progress/commits/*1*"))
+        assert records
+        for record in records:
+            record.unlink()
+        assert assert_matches_sql(deliver_and_run(2), str(data), sql_beside(query))
 
-    def run():
-        return query(spark, str(data), work_dir=str(work))
+    with side_by_side(request, feed_and_compare) as outcomes:
+        yield outcomes
 
-    write_tables(deliveries[0], data, part=0)
-    run()
-    write_tables(deliveries[1], data, part=1)
-    run()
-    # Without its commit record, Spark takes the second batch for unfinished and repeats it.
-    for record in work.glob("*/progress/commits/*1*"):
-        record.unlink()
-    write_tables(deliveries[2], data, part=2)
 
-    assert assert_matches_sql(run(), str(data), sql_beside(query))
+@pytest.mark.parametrize("case", STREAMS)
+def test_late_rows_restarts_and_replayed_batches_change_nothing(replays, case):
+    replays[case].result()
 
 
 def test_a_booking_is_completed_although_the_stream_stopped_as_its_payment_came(spark, tmp_path):
