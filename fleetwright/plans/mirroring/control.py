@@ -28,6 +28,7 @@ class SyncEntry:
     """One mirrored table and its marks."""
 
     id: int = 0
+    database_name: str | None = None
     table_name: str | None = None
     source_table: str | None = None
     source_connection: str = DEFAULT_CONNECTION
@@ -78,6 +79,7 @@ def plan_syncs(state: DataFrame, routes: Mapping[str, str] = CONNECTION_ROUTES)
         source_table.alias("source_table"),
         connection.alias("source_connection"),
         F.nullif(F.substring_index("column_list", ",", 1), F.lit("")).alias("key_column"),
+        "database_name",
         "change_column",
         "key_mark",
         "time_mark",

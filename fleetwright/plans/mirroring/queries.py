@@ -68,7 +68,9 @@ def mirror_sync_all_tables(
 
     options = replace(_BY_ID, rule=sync.MarkRule.BATCH)
     sources = landed_sources(spark, data_dir)
-    results = sync.sync_all_tables(sources, target_of, control, run_time, options)
+    results = sync.sync_all_tables(
+        lambda entry: sources.get(entry.source_table), target_of, control, run_time, options
+    )
     counts = literal_table(
         spark,
         run_together(spark, [partial(count_rows, result) for result in results]),
@@ -174,7 +176,7 @@ def mirror_full_resync(
 def sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each enabled control row into its source, connection, key column and mode."""
     plan = plan_syncs(read_table(spark, data_dir, "sync_state"))
-    return plan.drop("change_column", "key_mark", "time_mark")
+    return plan.drop("database_name", "change_column", "key_mark", "time_mark")
 
 
 def sync_state_backup_restore(

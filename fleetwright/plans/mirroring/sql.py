@@ -176,7 +176,7 @@ QUALIFY place <= 100000
 """
 
 SYNC_STATE_LOOKUP = f"""
-SELECT plan.* EXCLUDE (mode), change_column, key_mark, time_mark
+SELECT plan.* EXCLUDE (mode), database_name, change_column, key_mark, time_mark
 FROM ({SYNC_PLAN}) plan JOIN sync_state USING (id)
 """
 
@@ -225,6 +225,6 @@ SELECT * REPLACE (CAST(enabled AS INT) AS enabled) FROM ({SYNC_STATE_BACKUP_REST
 
 SYNC_STATE_RESTORE = f"""
 WITH restored AS ({SYNC_STATE_BACKUP_RESTORE})
-SELECT plan.* EXCLUDE (mode), change_column, key_mark, time_mark, mode
+SELECT plan.* EXCLUDE (mode), database_name, change_column, key_mark, time_mark, mode
 FROM ({SYNC_PLAN.replace("sync_state", "restored")}) plan JOIN restored USING (id)
 """

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.functions.times import DAY, within
 from fleetwright.plans.defaults import RUN_TIME, work_folder
 from fleetwright.plans.movement import copies, exports, feeds, ledger, queries
 from fleetwright.sources.landing import read_table
@@ -146,13 +145,9 @@ def text_append(
     run_time: datetime = RUN_TIME,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Deliver the feeds' backlog and then their last day, and report how much each feed holds."""
-    outputs = feeds.Feeds(spark, f"{work_folder(spark, work_dir)}/feeds")
-    responses = read_table(spark, data_dir, "collector_lines")
-    outputs.produce(responses.where(within(F.col("captured_at"), None, run_time - DAY)), run_time)
-    outputs.produce(responses, run_time)
+    """Append the new sentences to both feeds, and report how much each feed then holds."""
     return (
-        outputs.lines()
+        queries.feed_produce(spark, data_dir, run_time=run_time, work_dir=work_dir)
         .groupBy("feed")
         .agg(F.count("*").alias("lines"), F.sum(F.length("sentence")).alias("characters"))
     )

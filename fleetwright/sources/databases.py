@@ -37,6 +37,12 @@ class Database:
     max_connections: int = 8
     batch_size: int = DEFAULT_BATCH_SIZE
 
+    def __post_init__(self) -> None:
+        # Spark knows no dialect for this scheme. It would quote columns in a way that MariaDB takes
+        # for text, and every row would come back holding the column names.
+        if self.url.lower().startswith("jdbc:mariadb:"):
+            raise ValueError("reach MariaDB as jdbc:mysql://HOST/DATABASE?permitMysqlScheme")
+
     def read(self, table: str, key: str | None = None) -> DataFrame:
         """A table, read in parallel ranges of the integer column ``key`` if one is given.
 

@@ -119,3 +119,11 @@ def test_the_login_is_not_shown(spark):
     assert "swordfish" not in repr(
         Database(spark, "jdbc:x://h?password=swordfish", {"password": "swordfish"})
     )
+
+
+def test_a_scheme_whose_quoting_spark_gets_wrong_is_refused(spark):
+    dialects = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+    assert dialects.get("jdbc:mysql://host").quoteIdentifier("id") == "`id`"
+    assert dialects.get("jdbc:mariadb://host").quoteIdentifier("id") == '"id"'
+    with pytest.raises(ValueError, match="jdbc:mysql"):
+        Database(spark, "jdbc:mariadb://host")

@@ -193,7 +193,9 @@ def test_a_failing_table_does_not_hold_back_the_others(spark, tmp_path, orders,
         return SnapshotTable(spark, str(tmp_path / entry.table_name))
 
     with pytest.raises(ExceptionGroup, match=r"control rows \[1\]"):
-        sync.sync_all_tables(sources, target_of, control, RUN_TIME)
+        sync.sync_all_tables(
+            lambda entry: sources[entry.source_table], target_of, control, RUN_TIME
+        )
 
     expected = [(1, None, None), (2, 5, RUN_TIME)]
     assert rows_of(control.backup.read(), "id", "key_mark", "last_sync_at") == expected
