@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright.plans.alerting import fleet
 from fleetwright.plans.alerting.alerts import write_alerts
 from fleetwright.plans.defaults import work_folder
-from fleetwright.sources.landing import read_table
+from fleetwright.sources.landing import read_polls, read_table
 
 
 def fleet_alert_table(
-    spark: SparkSession, data_dir: str, *, mentions: Sequence[str] = (), work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mentions: Sequence[str] = (),
+    since: datetime | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Collect outage, cluster and memory findings in one alert table, ready for delivery."""
     alerts = fleet.fleet_alerts(
-        read_table(spark, data_dir, "db_probes"),
-        read_table(spark, data_dir, "collector_lines"),
+        read_polls(spark, data_dir, "db_probes", since),
+        read_polls(spark, data_dir, "collector_lines", since),
         mentions,
     )
     return write_alerts(alerts, f"{work_folder(spark, work_dir)}/fleet_alerts").read()

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright.plans.availability import outages, risk, status
 from fleetwright.plans.defaults import RUN_TIME, work_folder
-from fleetwright.sources.landing import read_table
+from fleetwright.sources.landing import read_polls, read_table
 
 
 def database_status_monitor(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Classify every probe, add it to the status history, write the alerts, return the history."""
     work = work_folder(spark, work_dir)
     return status.monitor_status(
-        _probes(spark, data_dir), f"{work}/status_history", f"{work}/outage_alerts"
+        _probes(spark, data_dir, since), f"{work}/status_history", f"{work}/outage_alerts"
     ).read()
 
 
@@ -55,5 +59,5 @@ def outage_risk_scores(
     )
 
 
-def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "db_probes")
+def _probes(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    return read_polls(spark, data_dir, "db_probes", since)

@@ -8,31 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright.plans.defaults import RUN_TIME, work_folder
 from fleetwright.plans.hosts import backups, clusters, disks, memory
-from fleetwright.sources.landing import read_table
+from fleetwright.sources.landing import read_polls
 
 
-def disk_readings(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def disk_readings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
     """Parse all disk listings into a typed table of readings, quarantining unreadable lines."""
     work = work_folder(spark, work_dir)
     return disks.store_readings(
-        _lines(spark, data_dir), f"{work}/disk_readings", f"{work}/disk_quarantine"
+        _lines(spark, data_dir, since), f"{work}/disk_readings", f"{work}/disk_quarantine"
     ).read()
 
 
 def disk_usage_monitor(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Alert on watched mounts at or over their host's threshold, and return the alert table."""
     path = f"{work_folder(spark, work_dir)}/disk_alerts"
-    return disks.monitor_disks(_lines(spark, data_dir), path).read()
+    return disks.monitor_disks(_lines(spark, data_dir, since), path).read()
 
 
 def disk_monitor_encoded(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Check root-disk use from base64-encoded command results against the 70 percent limit."""
     path = f"{work_folder(spark, work_dir)}/encoded_disk_alerts"
-    return disks.monitor_encoded(_lines(spark, data_dir), path)
+    return disks.monitor_encoded(_lines(spark, data_dir, since), path)
 
 
 def disk_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +71,16 @@ def top_memory_processes(spark: SparkSession, data_dir: str) -> DataFrame:
     return memory.largest_processes(memory.parse_processes(_lines(spark, data_dir)))
 
 
-def memory_monitor(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def memory_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
     """Report a host's largest processes when one uses 60 percent of memory in the early morning."""
     path = f"{work_folder(spark, work_dir)}/memory_alerts"
-    return memory.monitor_memory(_lines(spark, data_dir), path)
+    return memory.monitor_memory(_lines(spark, data_dir, since), path)
 
 
 def cluster_monitor(
@@ -68,12 +88,13 @@ def cluster_monitor(
     data_dir: str,
     *,
     least_members: int = clusters.LEAST_MEMBERS,
+    since: datetime | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Alert when a replication cluster lists too few members, and return those readings."""
     work = work_folder(spark, work_dir)
     return clusters.monitor_clusters(
-        _lines(spark, data_dir),
+        _lines(spark, data_dir, since),
         f"{work}/cluster_alerts",
         f"{work}/unreadable_clusters",
         least_members,
@@ -90,12 +111,13 @@ def backup_offload(
     data_dir: str,
     *,
     least_age: timedelta = backups.LEAST_ARCHIVE_AGE,
+    since: datetime | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Decide for every check whether the day's archive is ready, copied, and may be removed."""
     work = work_folder(spark, work_dir)
     return backups.offload_backups(
-        _lines(spark, data_dir),
+        _lines(spark, data_dir, since),
         f"{work}/backups_to_copy",
         f"{work}/backups_to_delete",
         f"{work}/backup_alerts",
@@ -108,8 +130,8 @@ def backup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return backups.daily_coverage(_lines(spark, data_dir))
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "collector_lines")
+def _lines(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    return read_polls(spark, data_dir, "collector_lines", since)
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

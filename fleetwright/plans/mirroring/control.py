@@ -38,7 +38,7 @@ class SyncEntry:
     time_mark: datetime | None = None
     always_by_key: bool = False
 
-    def followed_by(self, key_column: str, change_column: str) -> SyncEntry:
+    def followed_by(self, key_column: str, change_column: str | None) -> SyncEntry:
         """This entry, always extracted by both columns.
 
         Normally an entry with only a time mark is mirrored by time alone. Here a missing key mark
@@ -48,7 +48,7 @@ class SyncEntry:
             self,
             key_column=key_column,
             change_column=change_column,
-            time_mark=self.time_mark or DEFAULT_TIME_MARK,
+            time_mark=self.time_mark or (DEFAULT_TIME_MARK if change_column else None),
             always_by_key=True,
         )
 

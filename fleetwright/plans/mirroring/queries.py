@@ -104,12 +104,21 @@ def mirror_catch_up(
     ledger = read_table(spark, data_dir, "ledger")
     if cap is None:
         cap = max(math.ceil(ledger.count() / _CATCH_UP_BATCHES), 1)
-    batches = sync.catch_up(ledger, mirror, control, "ledger", run_time, cap, _BY_ID_AND_CHANGE)
-    states = [(batch, mirror.read()) for batch in batches]
-    sizes = run_together(spark, [rows.count for _, rows in states])
+    states: list[DataFrame] = []
+    batches = sync.catch_up(
+        ledger,
+        mirror,
+        control,
+        "ledger",
+        run_time,
+        cap,
+        _BY_ID_AND_CHANGE,
+        after_batch=lambda _: states.append(mirror.read()),
+    )
+    sizes = run_together(spark, [state.count for state in states])
     report = [
-        (number + 1, batch.batch_rows, batch.after.key_mark, batch.after.time_mark, sizes[number])
-        for number, (batch, _) in enumerate(states)
+        (number, batch.batch_rows, batch.after.key_mark, batch.after.time_mark, size)
+        for number, (batch, size) in enumerate(zip(batches, sizes, strict=True), start=1)
     ]
     return literal_table(
         spark,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright.plans.defaults import work_folder
 from fleetwright.plans.sessions import load, monitor, snapshots
-from fleetwright.sources.landing import read_table
+from fleetwright.sources.landing import read_polls
 from fleetwright.sources.staging import stage
 from fleetwright.sources.tables import SnapshotTable
 
@@ -17,12 +19,13 @@ def session_monitor(
     *,
     busy_sessions: int = snapshots.BUSY_USER_SESSIONS,
     long_seconds: int = snapshots.LONG_QUERY_SECONDS,
+    since: datetime | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Check all snapshots for busy users and long-running queries, and return the alert table."""
     work = work_folder(spark, work_dir)
     return monitor.monitor_sessions(
-        _sessions(spark, data_dir),
+        _sessions(spark, data_dir, since),
         f"{work}/session_alerts",
         f"{work}/long_query_summary",
         busy_sessions=busy_sessions,
@@ -94,5 +97,5 @@ def account_workload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.workload_groups(_sessions(spark, data_dir))
 
 
-def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "db_sessions")
+def _sessions(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    return read_polls(spark, data_dir, "db_sessions", since)

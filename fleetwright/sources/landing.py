@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetwright.functions.times import timestamp
 from fleetwright.sources import schemas
 
 
@@ -17,6 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_polls(spark: SparkSession, data_dir: str, name: str, since: datetime | None) -> DataFrame:
+    """Read a polled table, or only its polls from ``since`` on, so older files can be skipped."""
+    polls = read_table(spark, data_dir, name)
+    return polls if since is None else polls.where(
+        F.col(schemas.POLL_TIMES[name]) >= timestamp(since)
+    )
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:

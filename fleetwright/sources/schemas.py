@@ -74,3 +74,10 @@ TABLES = {
     "log_files": LOG_FILES,
     "catalog_columns": CATALOG_COLUMNS,
 }
+
+# When each row of the polled tables was taken.
+POLL_TIMES = {
+    "db_sessions": "snapshot_ts",
+    "db_probes": "probe_ts",
+    "collector_lines": "captured_at",
+}

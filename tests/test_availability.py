@@ -3,11 +3,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from fleetwright.plans.availability import outages, risk, status
+from fleetwright.plans.availability import outages, queries, risk, status
 from fleetwright.plans.sessions.load import snapshot_load
 from fleetwright.sources.landing import read_table
 from fleetwright.sources.tables import AppendTable, SnapshotTable
-from tests.support import at, landed, rows_of, sample_data
+from tests.awkward import write_tables
+from tests.support import at, landed, rows_of, sample_data, values_of
 
 
 @pytest.fixture
@@ -39,6 +40,14 @@ def test_low_priority_servers_alert_on_the_hour_and_mention_nobody(spark, probes
     assert urgent[2].endswith("lost &lt;link&gt;\nPlease check, A &amp; B.")
 
 
+def test_overlapping_runs_over_recent_polls_store_each_once(spark, tmp_path):
+    rows = [{"server": "main", "probe_ts": at(clock)} for clock in ("09:55", "10:00", "10:05")]
+    data_dir, work_dir = write_tables({"db_probes": rows}, tmp_path), str(tmp_path / "work")
+    for since in (at("10:05"), at("10:00")):
+        history = queries.database_status_monitor(spark, data_dir, since=since, work_dir=work_dir)
+    assert values_of(history, "probe_ts") == [at("10:00"), at("10:05")]
+
+
 def test_an_outage_spans_missed_polls_and_changes_of_error(probes):
     history = probes({"08-01 23:55": 2003, "08-03 00:00": 1040, "08-03 00:05": None, "23:55": 1})
     assert rows_of(outages.find_outages(history).drop("server")) == [

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ class Mirror:
         chosen = sync.SyncOptions(**options)
         return sync.sync_table(source, self.target, self.control, "orders", RUN_TIME, chosen)
 
-    def catch_up(self, source: DataFrame, cap: int):
+    def catch_up(self, source: DataFrame, cap: int) -> list[sync.SyncResult]:
         return sync.catch_up(source, self.target, self.control, "orders", RUN_TIME, cap)
 
     def marks(self) -> tuple:
@@ -152,6 +153,18 @@ def test_a_restart_after_a_stop_loses_and_doubles_nothing(orders, mirror_of, ste
     assert (mirror.values(), mirror.marks()) == ([(1, "changed"), (2, "new")], (2, minute(1)))
 
 
+def test_tasks_that_fail_midway_and_run_again_are_counted_once(orders, mirror_of):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    source = orders(*[(key, minute(key), "") for key in range(8)])
+    mirror = mirror_of(orders())
+    assert mirror.sync(source.mapInArrow(fail_at_first_attempt, source.schema)).batch_rows == 8
+    assert rows_of(mirror.target.read()) == rows_of(source)
+
+
 def test_a_source_with_other_columns_changes_nothing(orders, mirror_of):
     mirror = mirror_of(orders(), key_mark=0)
     with pytest.raises(ValueError, match="value"):
@@ -170,7 +183,8 @@ def test_catching_up_keeps_updates_that_the_cap_cut_off(orders, mirror_of):
 def test_catching_up_resumes_from_the_saved_marks(orders, mirror_of):
     source = orders(*[(key, minute(50 if key < 3 else 10), "") for key in range(1, 5)])
     mirror = mirror_of(orders())
-    next(mirror.catch_up(source, cap=2))
+    with stopping(ControlTable, "save_marks", after_calls=1):
+        mirror.catch_up(source, cap=2)
     assert mirror.marks() == (2, minute(50))
     assert [done.batch_rows for done in mirror.catch_up(source, cap=2)] == [2, 0]
     assert rows_of(mirror.target.read()) == rows_of(source)
