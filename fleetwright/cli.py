@@ -64,13 +64,13 @@ def _add_options(command: argparse.ArgumentParser, query: Callable) -> None:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
             continue
         kind = next(iter(get_args(hint)), hint)
+        # A forgotten run time must not pass for the fixed one that the queries default to.
+        required = name == "run_time"
         command.add_argument(
             flag,
             type=_PARSERS.get(kind, kind),
             nargs="*" if get_origin(hint) is Sequence else None,
-            **({"required": True} if name == "run_time" else _optional(default)),
+            required=required,
+            default=default,
+            help=None if required or default in (None, ()) else f"default: {default}",
         )
-
-
-def _optional(default: object) -> dict[str, object]:
-    return {"default": default, "help": None if default in (None, ()) else f"default: {default}"}

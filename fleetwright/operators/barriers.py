@@ -95,12 +95,14 @@ class _Cycle:
         self.firings, self.opened_at, self.arrived = firings, opened_at, set(arrived)
 
     def receive(self, at: int, arrivals: Iterable[int]) -> None:
+        """Note some arrivals; the first since a firing opens the cycle."""
         if not self.arrived:
             self.opened_at = at
         self.arrived.update(arrivals)
 
 
 def _replay_blocks(moments: Iterable[tuple]) -> Iterator[tuple]:
+    """Run one barrier per entry of each block, as if it had just fired at that entry."""
     for (barrier, block, inputs), in_block in groupby(moments, itemgetter(0, 1, 2)):
         cycles: dict[int, _Cycle] = {}
         new_at_entry: dict[int, list[int]] = {}
@@ -121,6 +123,7 @@ def _replay_blocks(moments: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _choose_entries(summaries: Iterable[tuple]) -> Iterator[tuple]:
+    """Find the entry at which each block really fires first, and go on from that entry's exit."""
     for barrier, of_barrier in groupby(summaries, itemgetter(0)):
         cycle = _Cycle()
         for _, in_block in groupby(of_barrier, itemgetter(1)):

@@ -77,7 +77,8 @@ def with_nearest_time(
     """An as-of join: add the time of the nearest event strictly before or after each row.
 
     The added column ``event_time`` is null if there is no such event with the same keys, or none
-    within ``tolerance``. Both sides are merged into one timeline, so no pairs are formed.
+    within ``tolerance``. Both sides are merged into one timeline, so no pairs are formed. The
+    keys and times must not be null.
     """
     asked = rows.select(*keys, F.col(time).alias("_at"), F.struct(*rows.columns).alias("_row"))
     offered = events.select(*keys, F.col(event_time).alias("_at")).distinct()

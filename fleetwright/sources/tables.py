@@ -39,12 +39,12 @@ class Partitioning:
     """Puts each row in the folder ``name=VALUE``, where VALUE comes from a SQL expression.
 
     A column called ``name`` is kept only in the folder's name, not in its files. The expression
-    ``share`` divides a folder's rows among the tasks that write it.
+    ``share`` divides a folder's rows among the tasks that write it; by default, even equal rows.
     """
 
     name: str
     expression: str
-    share: str = "pmod(xxhash64(*), 4)"
+    share: str = "pmod(xxhash64(*, spark_partition_id()), 4)"
 
 
 def by_day(column: str) -> Partitioning:
