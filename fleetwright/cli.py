@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import get_args, get_origin, get_type_hints
 
-from fleetwright.registry import ready_made
+from fleetwright.registry import Queries, ready_made
 from fleetwright.session import build_session
 
 _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -26,11 +26,11 @@ def duration(text: str) -> timedelta:
 _PARSERS = {datetime: datetime.fromisoformat, timedelta: duration}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per ready-made query."""
-    parser = argparse.ArgumentParser(prog="fleetwright", description="Run one of the fleet's jobs.")
+def build_parser(queries: Queries | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per query; by default those of the fleet."""
+    parser = argparse.ArgumentParser(prog="fleetwright", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in ready_made().items():
+    for name, query in (queries or ready_made()).items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(query=query)
@@ -42,9 +42,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Queries | None = None) -> None:
     """Run the query that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(queries).parse_args(arguments))
     query, output = options.pop("query"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetwright").setLevel(logging.INFO)

@@ -1,4 +1,4 @@
-"""The ready-made queries by name: every public function of a ``queries`` or ``steps`` module."""
+"""The ready-made queries by name: the functions of ``queries`` and ``steps`` modules."""
 
 from __future__ import annotations
 
@@ -6,18 +6,28 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import fleetwright
+from fleetwright import plans, streaming
 
+Queries = dict[str, Callable[..., DataFrame]]
 
-def ready_made() -> dict[str, Callable[..., DataFrame]]:
-    """Each takes a session and a data folder, and its options by keyword."""
-    found = pkgutil.walk_packages(fleetwright.__path__, f"{fleetwright.__name__}.")
-    modules = [
-        import_module(each.name) for each in found if each.name.endswith((".queries", ".steps"))
+
+def ready_made() -> Queries:
+    """The fleet's queries. Each takes a session and a data folder, and its options by keyword."""
+    names = [
+        each.name
+        for package in (plans, streaming)
+        for each in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        if each.name.endswith((".queries", ".steps"))
     ]
+    return queries_in(*map(import_module, names))
+
+
+def queries_in(*modules: ModuleType) -> Queries:
+    """The public functions of these modules that take a data folder."""
     return {
         name: function
         for module in modules
@@ -25,4 +35,5 @@ def ready_made() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
     }
