@@ -52,8 +52,10 @@ _GRANT = (
 )
 # A grant may name other licences first, as in "under the MIT license or the Apache license".
 _UNDER = _GRANT + r"(?:(?:[\w.]+ ){1,8}?(?:or|and) )?(?:the |an? )?"
-_VERSION = r"(?: version| v)? ?(\d(?:\.\d)?)"
+_VERSION = r"(?: version| ?v)? ?(\d(?:\.\d)?)"
 _BY_THE_FSF = r"(?: as published by the free software foundation)?(?: either)?"
+# A name that is also an ordinary word counts only in a tag, or if what follows fits a licence.
+_AS_LICENSE = r"(?:(?<=identifier \w{3,6})|(?=$| (?:license|software|style|version|v?\d|or|and|copyright)\b))"
 
 # Licences that a notice names: identifier, category, how it is written, and if it has versions.
 _NAMED = (
@@ -64,15 +66,15 @@ _NAMED = (
     ("MPL", "copyleft", r"(?:mozilla public license|mpl)", True),
     ("EPL", "copyleft", r"(?:eclipse public license|epl)", True),
     ("ODbL", "copyleft", r"(?:open database license|odbl)", True),
-    ("Apache", "permissive", r"apache(?: software)?(?: license)?", True),
+    ("Apache", "permissive", rf"apache{_AS_LICENSE}(?: software)?(?: license)?", True),
     ("BSL", "permissive", r"boost software license", True),
     ("CC0", "public_domain", r"(?:creative commons )?(?:cc0|cc zero)", True),
     ("BSD-3-Clause", "permissive", r"(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)", False),
     ("BSD-2-Clause", "permissive", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)", False),
     ("BSD", "permissive", r"bsd(?: style)? license", False),
-    ("MIT", "permissive", r"mit", False),
-    ("ISC", "permissive", r"isc", False),
-    ("Zlib", "permissive", r"zlib", False),
+    ("MIT", "permissive", f"mit{_AS_LICENSE}", False),
+    ("ISC", "permissive", f"isc{_AS_LICENSE}", False),
+    ("Zlib", "permissive", f"zlib{_AS_LICENSE}", False),
     ("Unlicense", "public_domain", r"unlicense", False),
 )
 
