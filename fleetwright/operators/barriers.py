@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetwright.functions.times import HOUR, epoch_micros, from_epoch_micros, period_no
+from fleetwright.operators.joins import salted_join
 from fleetwright.sources.staging import stage
 
 # The walks travel with their tasks, so executors need not have this package installed.
@@ -61,12 +62,14 @@ def barrier_firings(
 
     is_entry = F.isnull("fired_at")
     opened_at = F.when(is_entry, F.col("entry_opened_at")).otherwise(F.col("opened_at"))
-    return replayed.join(entries.join(listeners, "barrier"), ["barrier", "entry"]).select(
-        *listeners.columns,
+    firings = replayed.join(entries, ["barrier", "entry"]).select(
+        "barrier",
         (F.col("firing_no") + F.when(is_entry, 0).otherwise(F.col("step"))).alias("firing_no"),
         from_epoch_micros(F.coalesce("fired_at", "entry")).alias("fired_at"),
         from_epoch_micros(opened_at).alias("opened_at"),
     )
+    heard = salted_join(stage(firings).rows, listeners, ["barrier"])
+    return heard.select(*listeners.columns, *firings.columns[1:])
 
 
 def _walk(

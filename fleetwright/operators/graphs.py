@@ -2,8 +2,8 @@
 
 Each runs until nothing changes, so paths may have any length, and each takes ever longer strides,
 so a long chain costs a logarithmic number of passes. A pass is a join and an aggregate whose result
-is staged. The edges of a hub are salted in the join, reduced before the shuffle, and never gathered
-in a list.
+is staged until the algorithm ends. The edges of a hub are salted in the join, reduced before the
+shuffle, and never gathered in a list.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.operators.joins import PIECE_ROWS, Salting
 from fleetwright.operators.keyed import union_all
-from fleetwright.sources.staging import Staged, stage
+from fleetwright.sources.staging import Staged, stage, staging_only_the_result
 
 # How many edges a value travels in one pass, between two stagings.
 _STEPS_PER_PASS = 3
@@ -25,9 +25,12 @@ _STEPS_PER_PASS = 3
 # Walks around a cycle double in length with every pass; no real path is this long.
 _ENDLESS = 1 << 48
 
+_EDGE = ["src", "dst"]
+
 Carry = Callable[[Column, Column], Column]
 
 
+@staging_only_the_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has a neighbour a ``label``: one node of its connected component.
 
@@ -40,18 +43,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hubs = _hubs(graph)
         ranks = _nodes(graph.rows).withColumn("value", _rank(F.col("node"), seed=len(merges)))
         least = _pass_on(ranks, graph.rows.withColumn("length", F.lit(1)), _unchanged, hubs)
-        merges.append(stage(least.select("node", F.col("value.node").alias("label"))).rows)
-        merged = _labels_at_both_ends(graph.rows, merges[-1], hubs).select("src_label", "dst_label")
-        graph = _next_pass(graph, _undirected(merged.toDF("src", "dst")))
-    graph.discard()
-
-    labels = merges.pop()
-    while merges:
-        labels = (
-            merges.pop()
-            .join(labels.toDF("label", "final"), "label", "left")
-            .select("node", F.coalesce("final", "label").alias("label"))
-        )
+        merges.append(stage(least.select("node", F.col("value.node").alias("label"))))
+        ends = _labels_at_both_ends(graph.rows, merges[-1].rows, hubs)
+        merged = ends.select("src_label", "dst_label").toDF("src", "dst")
+        graph = _next_pass(graph, _undirected(merged))
+
+    labels = merges.pop().rows
+    for merge in reversed(merges):
+        later = labels.toDF("label", "final")
+        joined = _crowded(merge, "label").join(merge.rows, later, ["label"], "left")
+        labels = joined.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
 
@@ -60,27 +61,29 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     A pass extends only the longest paths known. While those are few it appends whole paths to
     them, which doubles the reach; once they fan out it appends single edges, because whole paths
-    would find each pair many times over.
+    would find each pair many times over. Each pass writes only the pairs that are new.
     """
     single = stage(_without_loops(edges).distinct().withColumn("hops", F.lit(1)))
-    paths, reach, longest_count = single, 1, single.count
+    found, reach, longest_count = [single], 1, single.count
+    hubs = _crowded(single, "src")
     while longest_count:
-        tails, stride = (paths, reach) if longest_count <= 2 * single.count else (single, 1)
-        heads = paths.rows.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
-        joined = _hubs(tails).join(tails.rows.withColumnRenamed("src", "via"), heads, ["via"])
-        longer = _without_loops(joined.select("src", "dst", (F.col("hops") + reach).alias("hops")))
+        known = union_all(each.rows for each in found)
+        tails, stride, salting = single.rows, 1, hubs
+        if reach > 1 and longest_count <= 2 * single.count:
+            tails, stride = known, reach
+            if sum(each.count for each in found) > PIECE_ROWS:
+                salting = Salting.measure(known, ["src"], PIECE_ROWS)
+        heads = found[-1].rows.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
+        joined = salting.join(tails.withColumnRenamed("src", "via"), heads, ["via"])
+        longer = _without_loops(joined).groupBy("src", "dst")
+        new = longer.agg((F.min("hops") + reach).alias("hops")).join(known, _EDGE, "left_anti")
         reach += stride
-        known = paths
-        paths = stage(
-            known.rows.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops")),
-            longest=F.count_if(F.col("hops") == reach),
-        )
-        longest_count = paths.measures["longest"]
-        if known is not single:
-            known.discard()
-    return paths.rows
+        found.append(stage(new, longest=F.count_if(F.col("hops") == reach)))
+        longest_count = found[-1].measures["longest"]
+    return union_all(each.rows for each in found)
 
 
+@staging_only_the_result
 def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``origin``, every ``node`` that its start nodes reach, with the least ``hops``."""
     reached = _spread_least(
@@ -91,6 +94,7 @@ def distances_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return reached.select("origin", "node", F.col("value").cast("int").alias("hops"))
 
 
+@staging_only_the_result
 def dependency_levels(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``level`` and whether it is ``in_cycle``.
 
@@ -199,8 +203,9 @@ def _spread_least(values: DataFrame, edges: DataFrame, carry: Carry) -> DataFram
     """
     improved = F.count_if("improved")
     single = _without_loops(edges).distinct().withColumn("length", F.lit(1).cast("long"))
-    with stage(single) as steps, closing(_shortcuts(steps)) as shortcuts:
-        hubs = _hubs(steps)
+    steps = stage(single)
+    hubs = _hubs(steps)
+    with steps, closing(_shortcuts(steps)) as shortcuts:
         state = stage(_pass_on(values, steps.rows, carry, hubs), improved=improved)
         while state.measures["improved"]:
             links = steps.rows.unionByName(next(shortcuts))
@@ -236,8 +241,12 @@ def _shortcuts(steps: Staged) -> Iterator[DataFrame]:
     """
 
     def doubled(paths: DataFrame) -> DataFrame:
+        # One path enters each node, but any number may leave it.
         first_half = paths.select("src", F.col("dst").alias("via"))
-        joined = first_half.join(paths.withColumnRenamed("src", "via"), "via")
+        second_half = paths.withColumnRenamed("src", "via")
+        is_small = steps.count <= PIECE_ROWS
+        salting = Salting() if is_small else Salting.measure(second_half, ["via"], PIECE_ROWS)
+        joined = salting.join(second_half, first_half, ["via"])
         return joined.select("src", "dst", (F.col("length") * 2).alias("length"))
 
     for seed in count():
@@ -270,6 +279,13 @@ def _hubs(graph: Staged) -> Salting:
     return Salting.measure(_ends(graph.rows).dropna(), ["node"], PIECE_ROWS)
 
 
+def _crowded(table: Staged, column: str) -> Salting:
+    """How to spread a join on one column."""
+    if table.count <= PIECE_ROWS:
+        return Salting()
+    return Salting.measure(table.rows, [column], PIECE_ROWS)
+
+
 def _labels_at_both_ends(edges: DataFrame, labels: DataFrame, hubs: Salting) -> DataFrame:
     for end in ("src", "dst"):
         at_end = labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))

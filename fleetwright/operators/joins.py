@@ -18,7 +18,7 @@ from fleetwright.operators.ordered import by_time, greatest, least, over_precedi
 PIECE_ROWS = 100_000
 
 _KEY_BUCKETS = 4_096
-_MOST_PIECES = 1_024
+_USUAL_PIECES = 1_024
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,13 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int = PIECE_ROWS) -> Salting:
-        """Count the rows in 4,096 buckets, and cut those that hold more than one piece."""
+        """Count the rows in 4,096 buckets, and cut those that hold more than one piece.
+
+        A piece is no larger than the mean task of a shuffle, however large the table.
+        """
         sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
-        piece = max(piece_rows, sum(sizes.values()) / _MOST_PIECES)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        piece = max(piece_rows, sum(sizes.values()) / max(_USUAL_PIECES, tasks))
         return cls({each: math.ceil(size / piece) for each, size in sizes.items() if size > piece})
 
     def join(

@@ -9,7 +9,7 @@ from fleetwright.functions.times import MICROSECOND
 from fleetwright.operators.barriers import barrier_firings
 from fleetwright.operators.joins import salted_join, with_nearest_time
 from fleetwright.operators.keyed import union_all
-from fleetwright.sources.staging import stage
+from fleetwright.sources.staging import stage, staging_only_the_result
 
 # Raises are looked up instead of replayed in full where that saves at least this many rows.
 _WORTH_LOOKING_UP = 2_000
@@ -35,6 +35,7 @@ def raises(job_runs: DataFrame, emitted: DataFrame) -> DataFrame:
     return salted_join(ends, emitted, ["job_id"]).drop("id", "job_id")
 
 
+@staging_only_the_result
 def replay_triggers(job_runs: DataFrame, job_defs: DataFrame) -> DataFrame:
     """When each consumer became due: each time all its signals were raised since it last was.
 
@@ -64,11 +65,13 @@ def _barrier_inputs(waiting: DataFrame, raised: DataFrame) -> DataFrame:
     of_set, size = Window.partitionBy("barrier"), F.col("inputs")
     saving = F.sum("raises").over(of_set) - F.min("raises").over(of_set) * size * (size + 1)
     rarest = F.min(F.struct("raises", "input")).over(of_set)["input"]
-    return (
+    awaited = (
         waiting.select("barrier", F.size("awaited").alias("inputs"), F.posexplode("awaited"))
         .withColumnsRenamed({"pos": "input", "col": "signal"})
         .distinct()
-        .join(frequencies, "signal")
+    )
+    return (
+        salted_join(awaited, frequencies, ["signal"])
         .withColumns(
             {
                 "can_fire": F.count("*").over(of_set) == size,
@@ -88,7 +91,7 @@ def _deciding_raises(inputs: DataFrame, raised: DataFrame) -> DataFrame:
     """
 
     def first_after(moments: DataFrame) -> DataFrame:
-        asked = moments.toDF("barrier", "after").distinct().join(inputs, "barrier")
+        asked = salted_join(moments.toDF("barrier", "after").distinct(), inputs, ["barrier"])
         found = with_nearest_time(asked, "after", raised, "at", ["signal"], "after")
         return found.drop("after").where(F.isnotnull("at"))
 

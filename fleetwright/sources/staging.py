@@ -6,8 +6,13 @@ true size from which Spark can decide whether to broadcast it.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +22,8 @@ from fleetwright.sources.locations import PrivateFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_passes: ContextVar[list[PrivateFolder]] = ContextVar("passes")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a session on one machine may leave it unset."""
@@ -26,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetwright-"))
+    own = tempfile.mkdtemp(prefix="fleetwright-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -59,9 +68,29 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     """Write ``rows`` once, counting them and computing the named aggregates in the same pass."""
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
+    _passes.get([]).append(folder)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(folder.path)
     observed = observation.get
     written = spark.read.schema(rows.schema).parquet(folder.path)
     return Staged(written, observed.pop("_rows"), observed, folder)
+
+
+def staging_only_the_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Stage an operator's result, and discard all tables that it staged on the way there."""
+
+    @wraps(operator)
+    def tidy(*arguments: object, **options: object) -> DataFrame:
+        passes, outer = [], _passes.get([])
+        entered = _passes.set(passes)
+        try:
+            result = stage(operator(*arguments, **options))
+            outer.append(passes.pop())
+            return result.rows
+        finally:
+            _passes.reset(entered)
+            for folder in passes:
+                folder.remove()
+
+    return tidy

@@ -115,3 +115,25 @@ def test_levels_and_cycles(table, edges, nodes):
     assert rows_of(result) == [
         (node, None if node in blocked else level(node), node in cyclic) for node in nodes
     ]
+
+
+def test_a_hub_is_spread_over_tasks_and_only_the_result_stays_staged(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("fleetwright.sources.staging.shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(graphs, "PIECE_ROWS", 50)
+    join, most_pieces = graphs.Salting.join, defaultdict(int)
+
+    def noted(salting, rows, lookup, keys, *how):
+        most_pieces[keys[0]] = max([most_pieces[keys[0]], *salting.pieces.values()])
+        return join(salting, rows, lookup, keys, *how)
+
+    monkeypatch.setattr(graphs.Salting, "join", noted)
+    edges = [*pairwise(range(6)), *[(5, leaf) for leaf in range(6, 1_000)]]
+    table = literal_table(session, edges, "src int, dst int")
+    starts = literal_table(session, [("first", 0)], "origin string, node int")
+
+    assert rows_of(graphs.connected_components(table).groupBy("label").count(), "count") == [(1_000,)]
+    assert dict(rows_of(graphs.distances_from(starts, table), "node", "hops")) == hops_from(edges, [0])
+    assert most_pieces["label"] >= 19 and most_pieces["via"] >= 19
+    assert len(list(tmp_path.iterdir())) == 2
