@@ -8,7 +8,6 @@ same rows always give the same clusters. From that guess a few passes over the p
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,22 +19,27 @@ _GRID_CELLS = 2**15
 _GUESSES = 8
 _MOST_STEPS = 100
 
+# Clusters have settled when no more than this share of the points lie nearer to another's mean.
+_UNSETTLED_SHARE = 0.01
+
 
 def fit_centres(points: DataFrame, features: Sequence[str], k: int) -> list[Point]:
     """The sorted centres of ``k`` non-empty clusters, or fewer if there are fewer distinct points.
 
-    ``points`` is read several times, so stage it first.
+    It stops once at least 99 percent of the points are nearest to their own cluster's mean, and
+    raises if that does not happen. ``points`` is read several times, so stage it first.
     """
     per_axis = int(_GRID_CELLS ** (1 / len(features)))
     cell = [F.width_bucket(name, F.lit(0.0), F.lit(1.0), per_axis) for name in features]
     centres = _guess(_means(points, features, cell), k)
-    for step in count():
+    for _ in range(_MOST_STEPS):
         while len(centres) < k and (outlier := _farthest(points, features, centres)):
             centres = sorted([*centres, outlier])
-        means = sorted(_means(points, features, [nearest_centre(features, centres)]))
-        if means == centres or (step >= _MOST_STEPS and len(means) == len(centres)):
+        means = list(_means(points, features, [nearest_centre(features, centres)]))
+        if means == centres or _have_settled(points, features, centres, means):
             return centres
-        centres = means
+        centres = sorted(means)
+    raise RuntimeError(f"the clusters have not settled after {_MOST_STEPS} steps")
 
 
 def nearest_centre(features: Sequence[str], centres: Sequence[Point]) -> Column:
@@ -44,10 +48,20 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Point]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _have_settled(
+    points: DataFrame, features: Sequence[str], centres: list[Point], means: list[Point]
+) -> bool:
+    if len(means) < len(centres):
+        return False
+    would_move = nearest_centre(features, centres) != nearest_centre(features, means)
+    return points.agg(F.avg(would_move.cast("int"))).first()[0] <= _UNSETTLED_SHARE
+
+
 def _means(points: DataFrame, features: Sequence[str], groups: list[Column]) -> dict[Point, int]:
-    """The mean point of each group, with the group's size."""
+    """The mean point of each group, in the order of the groups, with the group's size."""
     sums = F.array(*[F.sum(F.col(name).cast("decimal(28,18)")) for name in features])
     rows = points.groupBy(*groups).agg(F.count("*").alias("size"), sums.alias("sums")).collect()
+    rows.sort()
     return {tuple(float(each / row["size"]) for each in row["sums"]): row["size"] for row in rows}
 
 

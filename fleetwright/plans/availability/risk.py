@@ -9,12 +9,13 @@ from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.concurrency import run_together
 from fleetwright.functions.times import EPOCH, MINUTE, timestamp
 from fleetwright.operators.joins import with_nearest_time
+from fleetwright.operators.ordered import Order, over_preceding, total
 from fleetwright.plans.availability.status import has_failed
 from fleetwright.plans.sessions.load import snapshot_load
 from fleetwright.plans.sessions.snapshots import SNAPSHOT
@@ -38,8 +39,8 @@ _REGULARISATION = 0.02
 # The order of floating-point sums varies between runs; weights are cut well above that noise.
 _WEIGHT_DIGITS = 6
 
-# The quality report ranks risks in at most 100,001 bins.
-_RISK_DIGITS = 5
+# Risks are ranked in blocks, this many for each factor of e, so that no task sorts them all.
+_BLOCKS_PER_E_FOLD = 1_000
 
 
 @dataclass(frozen=True)
@@ -94,12 +95,14 @@ def train(examples: DataFrame) -> RiskModel:
 
 def quality(scored: DataFrame) -> DataFrame:
     """One row with the number of examples and outages and the area under the ROC curve."""
-    bins = scored.groupBy(F.round("risk", _RISK_DIGITS).alias("risk")).agg(
+    ties = scored.groupBy("risk").agg(
         F.count_if("went_down").alias("down"), F.count_if(~F.col("went_down")).alias("up")
     )
-    outranked = F.sum("up").over(Window.orderBy("risk")) - F.col("up") / 2
+    block = F.floor(F.log(F.greatest("risk", F.lit(math.ulp(0)))) * _BLOCKS_PER_E_FOLD)
+    ranked = over_preceding(ties, [], Order(("risk",), (block,)), lower=total(F.col("up")))
+    outranked = F.col("lower") + F.col("up") / 2
     pairs = F.sum("down").cast("double") * F.sum("up")
-    return bins.withColumn("outranked", outranked).agg(
+    return ranked.withColumn("outranked", outranked).agg(
         F.zeroifnull(F.sum("down") + F.sum("up")).alias("examples"),
         F.zeroifnull(F.sum("down")).alias("outages"),
         F.try_divide(F.sum(F.col("down") * F.col("outranked")), pairs).alias("area_under_roc"),

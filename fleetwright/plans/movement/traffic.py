@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from fleetwright.functions.times import (
     within,
 )
 from fleetwright.operators.ordered import by_key, greatest, over_preceding
+from fleetwright.sources.staging import stage
 
 # Weekdays must differ this many times more than chance would make them before they count at all.
 _WEEKDAY_EVIDENCE = 4.0
@@ -75,45 +76,49 @@ def distinct_visitors(access_log: DataFrame) -> DataFrame:
     )
 
 
-def hourly_volume(access_log: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The number of requests in every hour of an interval, including the hours that had none."""
-    counted = (
-        access_log.where(within(F.col("date_created"), start, end))
-        .groupBy(period_start(F.col("date_created"), HOUR).alias("hour_start"))
-        .agg(F.count_distinct("id").alias("actual_rows"))
-    )
-    hours = access_log.sparkSession.range(0, (end - start) // HOUR, numPartitions=1).select(
-        (timestamp(start) + F.lit(HOUR) * F.col("id")).alias("hour_start")
-    )
-    return hours.join(counted, "hour_start", "left").fillna({"actual_rows": 0})
-
-
-def forecast_volume(access_log: DataFrame, origin: datetime, weeks: int = 3) -> DataFrame:
+def forecast_volume(
+    access_log: DataFrame, origin: datetime, half_life: timedelta = 4 * WEEK
+) -> DataFrame:
     """The predicted and the actual volume of each hour of the week from the midnight ``origin``.
 
-    From the ``weeks`` before, it learns the mean of each hour of the day and a factor for each
-    weekday. The factors are shrunk towards 1 as far as chance could explain them.
+    From every earlier day with requests, it learns the mean of each hour of the day and a factor
+    for each weekday. A day's weight halves with each ``half_life`` of its age. The factors are
+    shrunk towards 1 as far as chance could explain them.
     """
     require_aligned(DAY, origin)
-    volume = hourly_volume(access_log, origin - weeks * WEEK, origin + WEEK).withColumns(
-        {"hour": F.hour("hour_start"), "weekday": F.weekday(F.to_date("hour_start"))}
-    )
-    past = volume.where(F.col("hour_start") < timestamp(origin))
-    usual = past.groupBy("hour").agg(F.avg("actual_rows").alias("usual"))
+    counted = stage(
+        access_log.where(within(F.col("date_created"), None, origin + WEEK))
+        .groupBy(period_start(F.col("date_created"), HOUR).alias("hour_start"))
+        .agg(F.count_distinct("id").alias("actual_rows"))
+    ).rows
+    day, hour = F.to_date("hour_start"), F.hour("hour_start")
+    calendar = {"day": day, "hour": hour, "weekday": F.weekday(day)}
+    weight = F.pow(0.5, F.date_diff(F.lit(origin.date()), "day") / (half_life / DAY))
+
+    past = counted.where(F.col("hour_start") < timestamp(origin)).withColumns(calendar)
+    days = past.groupBy("weekday", "day").agg(F.sum("actual_rows").alias("rows"))
+    days = days.withColumn("weight", weight).where("weight > 0")
+    by_hour = past.groupBy("hour").agg(F.sum(weight * F.col("actual_rows")).alias("weighted"))
+    usual = F.try_divide("weighted", days.agg(F.sum("weight")).scalar())
+    predicted = F.round(F.zeroifnull(usual) * F.coalesce("factor", F.lit(1.0)), 6)
     return (
-        volume.where(F.col("hour_start") >= timestamp(origin))
-        .join(usual, "hour")
-        .join(_weekday_factors(past), "weekday")
-        .select(
-            "hour_start", "actual_rows", (F.col("usual") * F.col("factor")).alias("predicted_rows")
-        )
+        access_log.sparkSession.range(0, WEEK // HOUR, numPartitions=1)
+        .select((timestamp(origin) + F.lit(HOUR) * F.col("id")).alias("hour_start"))
+        .withColumns(calendar)
+        .join(counted, "hour_start", "left")
+        .join(by_hour, "hour", "left")
+        .join(_weekday_factors(days), "weekday", "left")
+        .select("hour_start", "actual_rows", predicted.alias("predicted_rows"))
+        .fillna({"actual_rows": 0})
     )
 
 
-def _weekday_factors(past: DataFrame) -> DataFrame:
-    days = past.groupBy("weekday", F.to_date("hour_start")).agg(F.sum("actual_rows").alias("rows"))
+def _weekday_factors(days: DataFrame) -> DataFrame:
+    weight = F.col("weight")
+    effective_days = F.try_divide(F.sum(weight) ** 2, F.sum(weight**2))
     weekdays = days.groupBy("weekday").agg(
-        F.avg("rows").alias("mean"), (F.var_samp("rows") / F.count("*")).alias("noise")
+        (F.sum(weight * F.col("rows")) / F.sum(weight)).alias("mean"),
+        (F.var_samp("rows") / effective_days).alias("noise"),
     )
     chance = F.try_divide(_WEEKDAY_EVIDENCE * F.avg("noise"), F.var_samp("mean"))
     overall = weekdays.select(

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from fleetwright.operators import clustering
 from fleetwright.operators.clustering import fit_centres, nearest_centre
 from fleetwright.sources.landing import literal_table
 
@@ -28,3 +29,12 @@ def test_no_cluster_is_empty_even_among_nearly_equal_points(spark, distinct):
     points = literal_table(spark, rows, SCHEMA)
     groups = points.select(nearest_centre(FEATURES, fit_centres(points, FEATURES, 4))).collect()
     assert {row[0] for row in groups} == set(range(min(distinct, 4)))
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    points = literal_table(spark, [(step / 100, 0.0) for step in range(100)], SCHEMA)
+    monkeypatch.setattr(clustering, "_guess", lambda cells, k: [(0.0, 0.0), (0.01, 0.0)])
+    assert np.allclose(fit_centres(points, FEATURES, 2), [(0.25, 0), (0.75, 0)], atol=0.04)
+    monkeypatch.setattr(clustering, "_MOST_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_centres(points, FEATURES, 2)

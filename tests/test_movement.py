@@ -205,3 +205,11 @@ def test_the_forecast_learns_quiet_weekends(spark):
     log = literal_table(spark, enumerate(times), "id bigint, date_created timestamp_ntz")
     error, yardstick = forecast_and_yardstick_errors(log, traffic.forecast_volume(log, origin))
     assert error < 0.3 * yardstick
+
+
+def test_the_forecast_learns_from_old_days_too_but_less(spark):
+    origin = at("08-14 00:00")
+    times = [origin - DAY + 5 * HOUR, origin - DAY - 4 * WEEK + 9 * HOUR] * 3
+    log = literal_table(spark, enumerate(times), "id bigint, date_created timestamp_ntz")
+    forecast = dict(rows_of(traffic.forecast_volume(log, origin), "hour_start", "predicted_rows"))
+    assert [forecast[origin + hour * HOUR] for hour in (4, 5, 9)] == [0, 2, 1]
