@@ -34,26 +34,35 @@ SENTENCES = {
 
 RESPONSE_KEY = ["captured_at", "conn_id", "line_no"]
 
-_ITEM_SCHEMA = "name string, category string, kind string, instructions string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ITEM_FIELDS = ("name", "category", "kind", "instructions")
 
 
 def first_items(collector_lines: DataFrame) -> DataFrame:
-    """Each feed response with its first ``item``, which is null if there is no usable one."""
-    # Spark stops after the first JSON value. In an envelope, trailing junk is seen as malformed.
-    envelope = F.from_json(
-        F.concat(F.lit('{"bodies":['), F.col("line"), F.lit('],"whole":true}')),
-        "bodies array<struct<items array<string>>>, whole boolean",
-        _STRICT_JSON,
-    )
-    well_formed = F.col("envelope.whole") & (F.size("envelope.bodies") == 1)
-    first = F.get(F.get("envelope.bodies", 0)["items"], 0)
-    item = F.when(well_formed & first.startswith("{"), F.from_json(first, _ITEM_SCHEMA))
+    """Each feed response with its first ``item``, which is null if there is no usable one.
+
+    A response that names a key twice in one object is ambiguous, and counts as malformed.
+    """
+
+    def parsed_within(opening: str, closing: str) -> Column:
+        return F.try_parse_json(F.concat(F.lit(opening), F.col("line"), F.lit(closing)))
+
+    def field(name: str) -> Column:
+        value = F.try_variant_get("first", f"$.{name}", "variant")
+        # A variant keeps every digit of a long number, but reorders keys and drops trailing zeros.
+        is_exact = F.schema_of_variant(value).rlike(r"^(STRING|DECIMAL\((1[6-9]|[23]\d),)")
+        as_written = F.get_json_object("line", f"$.items[0].{name}")
+        return F.when(is_exact, value.cast("string")).otherwise(as_written).alias(name)
+
+    # Spark stops after the first JSON value, so the line is parsed inside brackets, where trailing
+    # junk is malformed. Junk that closes one kind of bracket cannot close the other kind as well.
+    first = F.try_variant_get(parsed_within('{"body":', "}"), "$.body.items[0]", "variant")
+    is_object = F.schema_of_variant("first").startswith("OBJECT")
+    item = F.when(is_object & parsed_within("[", "]").isNotNull(), F.struct(*map(field, _ITEM_FIELDS)))
     return (
         collector_lines.where(F.col("kind") == "feed")
         .select(*RESPONSE_KEY, "line")
         .distinct()
-        .withColumn("envelope", envelope)
+        .withColumn("first", first)
         .select(*RESPONSE_KEY, "line", item.alias("item"))
     )
 

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from fleetwright.functions.times import MINUTE
-from fleetwright.plans.movement.feeds import Feeds
+from fleetwright.plans.movement.feeds import Feeds, first_items
 from fleetwright.sources.locations import Location
 from tests.support import at, landed, rows_of, stopping, values_of
 
@@ -67,3 +67,20 @@ def test_line_order_survives_many_files_and_splits(spark, tmp_path):
     feeds.produce(responses(session, *map(response, names)), RUN_TIME)
     assert len(list(tmp_path.glob("info/*/part-*"))) > 1
     assert rows_of(feeds.consume()) == in_list_order(*names)
+
+
+def test_only_a_whole_response_with_an_object_first_has_an_item(spark):
+    # Made up for this test: JSON that is damaged, or whose values have unusual types.
+    names = {
+        response("a") + '],"x":[1': None,
+        response("a") + ',"x":1': None,
+        response("a") + "," + response("b"): None,
+        json.dumps({"items": [json.dumps({"name": "a"})]}): None,
+        '{"items": {"name": "a"}}': None,
+        '{"items": [{"name": null}]}': None,
+        '{"items": [{"name": " é "}, 3]}\n': " é ",
+        '{"items": [{"name": 12345678901234567890.123}]}': "12345678901234567890.123",
+        '{"items": [{"name": 1.0}]}': "1.0",
+        '{"items": [{"name": {"z": [true], "a": null}}]}': '{"z":[true],"a":null}',
+    }
+    assert dict(rows_of(first_items(responses(spark, *names)), "line", "item.name")) == names
