@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_REPEAT_BUCKETS = 1 << 22
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables, with columns matched by name."""
@@ -38,6 +40,18 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """``rows.distinct()`` for wide rows of which few repeat; equal rows must have equal keys.
+
+    Only the keys are shuffled, and the rows whose key hashes like a repeated one. Those hashes
+    have 22 bits, which bounds their broadcast.
+    """
+    bucket = F.pmod(F.hash(key), F.lit(_REPEAT_BUCKETS))
+    repeated = rows.groupBy(key).count().where("count > 1").select(bucket.alias("_repeated"))
+    suspect = F.broadcast(repeated.distinct()), bucket == F.col("_repeated")
+    return rows.join(*suspect, "left_anti").union(rows.join(*suspect, "left_semi").distinct())
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     """For each key, the row with the greatest ``rank``, which must not be null.
 

@@ -17,6 +17,7 @@ from fleetwright.functions.times import (
     require_aligned,
     within,
 )
+from fleetwright.operators.keyed import without_repeats
 from fleetwright.sources.formats import JSON_LINES, delimited
 from fleetwright.sources.tables import (
     KEYS_PER_RANGE,
@@ -37,11 +38,13 @@ def export_hours(
     end_utc: datetime | None,
     export_path: str,
     offset: timedelta = LOCAL_OFFSET,
+    repeats_by: str | None = "id",
 ) -> SnapshotTable:
     """Write one CSV output for each local hour of a UTC range; ``None`` leaves that side open.
 
     ``time`` is local. An hour includes both of its ends, so a row exactly on the hour is in two
     outputs. Outputs are named after their interval. A rerun replaces its own hours and no others.
+    Repeated rows are found by the key ``repeats_by`` and written once; ``None`` says there are none.
     """
     start, end = (moment and moment + offset for moment in (start_utc, end_utc))
     require_aligned(HOUR, start, end)
@@ -50,9 +53,9 @@ def export_hours(
     hours = F.array_compact(F.array(hour, F.when(F.col(time) == hour, hour - F.lit(HOUR))))
     opens = F.col("interval")
     name = F.concat_ws("_", folder_text(opens), folder_text(opens + F.lit(HOUR)))
+    due = rows.where(within(F.col(time), start, end, closed="both"))
     placed = (
-        rows.where(within(F.col(time), start, end, closed="both"))
-        .distinct()
+        (without_repeats(due, repeats_by) if repeats_by else due)
         .withColumn("interval", F.explode(hours))
         .where(within(opens, start, end))
         .withColumn("interval", name)

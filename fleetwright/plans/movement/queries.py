@@ -87,13 +87,14 @@ def ledger_document_load(
     *,
     lowest: int | None = None,
     highest: int | None = None,
+    step: int = exports.DEFAULT_KEY_STEP,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Load the ledger into a collection of JSON documents by key range, and read it back."""
     path = f"{work_folder(spark, work_dir)}/ledger_documents"
     rows = read_table(spark, data_dir, "ledger")
-    collection = exports.load_documents(rows, "id", lowest, highest, path)
-    return exports.with_key_range(exports.read_documents(collection, "id"), "id")
+    collection = exports.load_documents(rows, "id", lowest, highest, path, step)
+    return exports.with_key_range(exports.read_documents(collection, "id"), "id", step)
 
 
 def ledger_payment_table(

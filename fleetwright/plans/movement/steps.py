@@ -65,13 +65,21 @@ def replace_table_as(
     return table.read()
 
 
-def key_range_load(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Load the payments into a collection, and report how many documents each key range holds."""
+def key_range_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_id: int | None = None,
+    max_id: int | None = None,
+    step: int = exports.DEFAULT_KEY_STEP,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Load the payments from min_id up to but excluding max_id, and report each key range."""
     path = f"{work_folder(spark, work_dir)}/payment_documents"
-    payments = read_table(spark, data_dir, "payments")
-    collection = exports.load_documents(payments, "id", None, None, path)
+    payments, highest = read_table(spark, data_dir, "payments"), None if max_id is None else max_id - 1
+    collection = exports.load_documents(payments, "id", min_id, highest, path, step)
     return (
-        exports.with_key_range(collection.read(), "_id")
+        exports.with_key_range(collection.read(), "_id", step)
         .groupBy("range_no")
         .agg(
             F.count("*").alias("documents"),
@@ -101,7 +109,8 @@ def interval_csv_export(
     """Export the payments to one CSV output per local hour, and read the exports back."""
     path = f"{work_folder(spark, work_dir)}/payment_exports"
     payments = read_table(spark, data_dir, "payments")
-    return exports.read_hours(exports.export_hours(payments, "payment_date", start, end, path))
+    exported = exports.export_hours(payments, "payment_date", start, end, path, repeats_by=None)
+    return exports.read_hours(exported)
 
 
 def lagged_table_copy(
@@ -129,7 +138,9 @@ def interval_replicate(
     """Transfer the ledger's finished hours of creation to a destination table, and return it."""
     path = f"{work_folder(spark, work_dir)}/ledger_replica"
     rows = read_table(spark, data_dir, "ledger")
-    return copies.replicate_hours(rows, "id", "date_created", start, run_time, path).read()
+    return copies.replicate_hours(
+        rows, "id", "date_created", start, run_time, path, may_repeat=False
+    ).read()
 
 
 def json_first_item(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,8 @@ def delimited(delimiter: str = ",") -> FileFormat:
         write_options={
             **dialect,
             "emptyValue": "",
+            # A file with line breaks inside its values cannot be split, so one task reads each.
+            "maxRecordsPerFile": "500000",
             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
         },
     )

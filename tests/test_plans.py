@@ -7,6 +7,7 @@ import re
 import pytest
 
 from fleetwright.registry import ready_made
+from fleetwright.sources import tables
 from tests.support import plan_of, sample_data
 
 
@@ -79,3 +80,19 @@ def test_the_largest_processes_are_chosen_before_the_shuffle(plan):
 @pytest.mark.parametrize("name", ["lineage_edges", "normalize_run_timestamps", "expired_files"])
 def test_row_by_row_work_needs_no_shuffle(plan, name):
     assert "Exchange" not in plan(name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["access_log_hourly_export", "access_log_replicate", "interval_csv_export", "interval_replicate"],
+)
+def test_before_the_write_only_repeated_rows_are_shuffled_whole(spark, monkeypatch, name):
+    written = []
+    monkeypatch.setattr(tables, "_write", lambda rows, *_: written.append(rows))
+    ready_made()[name](spark, sample_data("sf0.001"))
+    outline = plan_of(written[0]).partition("\n\n")[0]
+    assert "SortMergeJoin" not in outline
+    if name.startswith("interval_"):
+        assert "Exchange" not in outline
+    else:
+        assert "LeftAnti" in outline and "Exchange" not in outline.partition("Scan parquet")[0]
