@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from fleetwright.operators.keyed import union_all, union_with_origin
 from fleetwright.plans.defaults import RUN_TIME, work_folder
 from fleetwright.plans.retention import files, history, rows
 from fleetwright.sources.landing import read_table
-from fleetwright.sources.tables import SnapshotTable
+from fleetwright.sources.tables import SnapshotTable, by_day
 
 _COMPARED_AGES = (2, 7, 30)
 
@@ -39,17 +39,20 @@ def metadata_clean_per_job(
     spark: SparkSession,
     data_dir: str,
     *,
+    tables: Sequence[str] = tuple(history.CLEAN_POLICIES),
+    max_age: timedelta = history.CLEAN_AGE,
     run_time: datetime = RUN_TIME,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Clean history older than 41 hours but for each job's last scheduled run; count per job."""
-    tables = _stored_history(spark, data_dir, work_dir)
-    report = history.clean_history(tables, run_time)
+    stored = _stored_history(spark, data_dir, work_dir)
+    expired = history.clean_history(stored, run_time, tables, max_age).expired
+    kept = {name: table.read() for name, table in stored.items()}
     outcomes = {
-        name: table.read()
-        .select("job_id", F.lit(True).alias("kept"))
-        .union(report.expired[name].select("job_id", F.lit(False)))
-        for name, table in tables.items()
+        name: survivors.select("job_id", F.lit(True).alias("kept")).union(
+            expired.get(name, survivors.limit(0)).select("job_id", F.lit(False))
+        )
+        for name, survivors in kept.items()
     }
     return (
         union_with_origin(outcomes, "table_name")
@@ -114,7 +117,11 @@ def _stored_history(
     spark: SparkSession, data_dir: str, work_dir: str | None
 ) -> dict[str, SnapshotTable]:
     work, landed = work_folder(spark, work_dir), history.read_history(spark, data_dir)
-    tables = {name: SnapshotTable(spark, f"{work}/history/{name}") for name in landed}
+    ages = {name: history.PURGE_POLICIES[name].age_column for name in landed}
+    tables = {
+        name: SnapshotTable(spark, f"{work}/history/{name}", age and by_day(age))
+        for name, age in ages.items()
+    }
     run_together(spark, [partial(tables[name].create, landed[name]) for name in landed])
     return tables
 

@@ -10,7 +10,7 @@ from functools import partial
 from graphlib import TopologicalSorter
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetwright.concurrency import run_together
@@ -140,7 +140,8 @@ def purge(
     """Delete the expired rows of all tables that exist, or with ``dry_run`` only report them.
 
     Children are purged before their parents, so a run that stops midway leaves no orphans and the
-    next run finishes it.
+    next run finishes it. Only partitions with expired rows are rewritten; the folders that held
+    them are then listed in each table's deletion manifest.
     """
     present = {
         name: policies[name] for name in policies if name in tables and tables[name].exists()
@@ -151,17 +152,26 @@ def purge(
         return PurgeReport({}, {})
 
     aged = with_expiry({name: tables[name].read() for name in present}, present)
-    totals = count_expired(aged, cutoff)
-    counts = {row["table_name"]: row["expired_rows"] for row in totals.collect()}
+    spark = tables[next(iter(present))].spark
+
+    def judge(name: str) -> list[Row]:
+        partitions = aged[name].groupBy(tables[name].partition().alias("partition"))
+        sizes = F.count_if(cutoff.expires()).alias("expired"), F.count("*").alias("size")
+        return partitions.agg(*sizes).where("expired > 0").collect()
+
+    touched = dict(zip(aged, run_together(spark, [partial(judge, name) for name in aged])))
+    counts = {name: sum(each.expired for each in touched[name]) for name in touched}
     log.info("rows expired by %s: %s", cutoff.moment, counts)
 
     def rewrite(name: str) -> None:
-        tables[name].replace(aged[name].where(~cutoff.expires()).drop("aged_since"))
+        mixed = [each.partition for each in touched[name] if each.expired < each.size]
+        survivors = aged[name].where(tables[name].partition().isin(mixed) & ~cutoff.expires())
+        emptied = [each.partition for each in touched[name]]
+        tables[name].replace_partitions(survivors.drop("aged_since"), emptied)
 
     if not dry_run:
         for generation in reversed(_generations(present)):
-            steps = [partial(rewrite, name) for name in generation if counts[name]]
-            run_together(totals.sparkSession, steps)
+            run_together(spark, [partial(rewrite, name) for name in generation if counts[name]])
     expired = {name: aged[name].where(cutoff.expires()).drop("aged_since") for name in aged}
     return PurgeReport(expired, counts)
 

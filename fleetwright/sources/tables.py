@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fleetwright.operators.keyed import conformed, without_keys
-from fleetwright.sources.formats import PARQUET, FileFormat
+from fleetwright.sources.formats import PARQUET, TEXT, FileFormat
 from fleetwright.sources.landing import literal_table
 from fleetwright.sources.locations import Location
 from fleetwright.sources.staging import stage
@@ -29,6 +29,7 @@ from fleetwright.sources.staging import stage
 KEYS_PER_RANGE = 10_000_000
 KEY_FOLDERS = 4_096
 
+_DELETIONS = "deletions"
 _ONLY_PARTITION = "all"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION = re.compile(r"v\d+-[0-9a-f]{8}")
@@ -40,11 +41,13 @@ class Partitioning:
 
     A column called ``name`` is kept only in the folder's name, not in its files. The expression
     ``share`` divides a folder's rows among the tasks that write it; by default, even equal rows.
+    Files are sorted by the column ``order``, if one is named, so that filters on it skip row groups.
     """
 
     name: str
     expression: str
     share: str = "pmod(xxhash64(*, spark_partition_id()), 4)"
+    order: str | None = None
 
 
 def by_day(column: str) -> Partitioning:
@@ -58,9 +61,11 @@ def by_key_range(
     """Ranges of an integer key, dealt in turn to a fixed number of folders.
 
     Where keys rise, recent changes touch few folders; however sparse the keys, there are no more.
+    A change rewrites its whole folder, so for a large table choose ``keys`` to fill a file or two,
+    and as many ``folders`` as there will be ranges.
     """
     sixteenth = f"pmod(`{column}`, {keys}) * 16 DIV {keys}"
-    return Partitioning("key_range", f"pmod(`{column}` DIV {keys}, {folders})", sixteenth)
+    return Partitioning("key_range", f"pmod(`{column}` DIV {keys}, {folders})", sixteenth, column)
 
 
 def partition_of_file() -> Column:
@@ -160,13 +165,19 @@ class _Table(ABC):
         contents = self._stored()
         return set(self._folders(contents)) if contents else set()
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions to which ``rows`` belong; there are no more of these than folders."""
+    def partition(self) -> Column:
+        """The partition to which a row belongs."""
         partitioning = (self._stored() or self._blank).partitioning
         if partitioning is None:
+            return F.lit(_ONLY_PARTITION)
+        value = F.nullif(F.expr(partitioning.expression).cast("string"), F.lit(""))
+        return F.coalesce(value, F.lit(_NULL_PARTITION))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions to which ``rows`` belong; there are no more of these than folders."""
+        if (self._stored() or self._blank).partitioning is None:
             return {_ONLY_PARTITION}
-        values = rows.select(F.expr(partitioning.expression).alias("value")).distinct()
-        return {row[0] or _NULL_PARTITION for row in values.selectExpr("string(value)").collect()}
+        return {row[0] for row in rows.select(self.partition()).distinct().collect()}
 
 
 class AppendTable(_Table):
@@ -205,7 +216,10 @@ class AppendTable(_Table):
 
 
 class SnapshotTable(_Table):
-    """A table whose rows can change. Readers see a change wholly or not at all."""
+    """A table whose rows can change. Readers see a change wholly or not at all.
+
+    Each change lists the folders that it made obsolete in a text file under ``deletions``.
+    """
 
     def create(self, rows: DataFrame) -> bool:
         """Fill the table with ``rows`` unless it exists, and tell whether it was created."""
@@ -228,6 +242,9 @@ class SnapshotTable(_Table):
         written = _partition_folders(self._root / version, contents.partitioning)
         folders = kept | {name: f"{version}/{folder}" for name, folder in written.items()}
         replace(contents, folders=folders).save(self._contents_file(number))
+        if replaced := sorted(set(contents.folders.values()) - set(folders.values())):
+            manifest = "".join(f"{self.path}/{folder}".rstrip("/") + "\n" for folder in replaced)
+            (self._root / _DELETIONS / f"{number:010d}.txt").create_text(manifest)
 
     def add_columns(self, columns: Sequence[StructField]) -> None:
         """Add columns that are null in all stored rows, without rewriting any of them."""
@@ -253,8 +270,15 @@ class SnapshotTable(_Table):
             kept = without_keys(self.read(touched), outgoing, keys)
             self.replace_partitions(kept.union(self.conform(rows)), touched)
 
+    def deletions(self) -> DataFrame:
+        """The deletion manifest: each ``path`` that a change made obsolete."""
+        manifests = self._root / _DELETIONS
+        if not manifests.exists():
+            return literal_table(self.spark, [], "path string")
+        return TEXT.read(self.spark, manifests.path, "path string")
+
     def superseded(self) -> list[str]:
-        """What the table no longer uses, for housekeeping to remove between runs."""
+        """All that the table no longer uses, even what stopped runs left; remove it between runs."""
         contents = self._existing()
         live = set(contents.folders.values())
         live_versions = {folder.partition("/")[0] for folder in live}
@@ -301,6 +325,8 @@ def _write(rows: DataFrame, folder: Location, contents: _Contents) -> None:
             }
         )
         balanced = placed.hint("rebalance", partitioning.name, "_share").drop("_share")
+        if partitioning.order is not None:
+            balanced = balanced.sortWithinPartitions(partitioning.name, partitioning.order)
         writer = contents.file_format.writer(balanced).partitionBy(partitioning.name)
     # Under the same attempt number, a write would also publish what a killed one left unfinished.
     writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))

@@ -4,9 +4,9 @@ from dataclasses import replace
 
 import pytest
 
-from fleetwright.plans.retention import files, history, rows
+from fleetwright.plans.retention import files, history, queries, rows
 from fleetwright.sources.tables import SnapshotTable
-from tests.awkward import Awkward
+from tests.awkward import Awkward, write_tables
 from tests.support import at, landed, rows_of, stopping, values_of
 
 RUN_TIME = at("08-20 00:00")
@@ -109,3 +109,16 @@ def test_removable_directories_are_those_that_repeated_removal_reaches(spark):
     result = files.removable_directories(landed(spark, "log_files", entries), RUN_TIME)
     assert rows_of(result) == sorted(expected)
     assert max(number for *_, number in expected) > 2
+
+
+def test_purged_rows_lie_only_in_listed_folders_and_other_days_are_not_rewritten(spark, tmp_path):
+    times = [OLD, at("08-18 00:00"), at("08-18 00:01"), at("08-19 00:00")]
+    runs = [{"id": key, "job_id": "a", "execution_date": time} for key, time in enumerate(times)]
+    data_dir = write_tables({"job_runs": runs, "job_defs": []}, tmp_path / "data")
+    queries.metadata_retention(spark, data_dir, work_dir=str(tmp_path))
+
+    stored = SnapshotTable(spark, f"{tmp_path}/history/runs")
+    listed = values_of(stored.deletions(), "path")
+    others = sorted({str(each) for each in tmp_path.glob("history/runs/v*/day=*")} - set(listed))
+    assert values_of(spark.read.option("recursiveFileLookup", True).parquet(*others), "id") == [2, 3]
+    assert len(listed) == 2 and "/v1-" in others[0] and others[0].endswith("2023-08-19")
