@@ -1,24 +1,54 @@
-"""Listing files as a table."""
+"""Listing files as a table, on the executors.
+
+Each pass lists the directories that the pass before it found, so the listing is as parallel as the
+tree is wide, and is never held in one place. The store must be one that PyArrow reaches.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.functions.paths import parent
 from fleetwright.functions.times import from_epoch_micros
+from fleetwright.operators.keyed import union_all
+from fleetwright.sources.landing import literal_table
+from fleetwright.sources.locations import Location
+from fleetwright.sources.staging import stage, staging_only_the_result
 from fleetwright.sources.tables import SnapshotTable
 
+_DIRECTORIES_PER_TASK = 200
+_ENTRIES_AT_ONCE = 10_000
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path``, ``size_bytes`` and UTC ``mtime`` of the files under a root, at any depth.
 
-    No content is read. Directories, empty files and names that start with ``.`` or ``_`` are not
-    listed, so this listing cannot tell whether a directory is empty.
+@staging_only_the_result
+def list_entries(spark: SparkSession, root: str, hidden: bool = False) -> DataFrame:
+    """The relative ``path``, ``is_dir``, ``size_bytes`` and UTC ``mtime`` of all under a root.
+
+    No content is read. Names that start with ``.`` or ``_`` are listed only with ``hidden``; a
+    listing that is to tell which directories are empty needs them.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    mtime = from_epoch_micros(F.unix_micros("modificationTime"))
-    return files.select("path", F.col("length").alias("size_bytes"), mtime.alias("mtime"))
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(f"there is no folder at {root}")
+    levels, directories, count = [], literal_table(spark, [[""]], "path string"), 1
+    while count:
+        spread = directories.repartition(-(-count // _DIRECTORIES_PER_TASK), "path")
+        level = stage(_children(spread, location.uri(), hidden), directories=F.count_if("is_dir"))
+        levels.append(level.rows)
+        directories, count = level.rows.where("is_dir").select("path"), level.measures["directories"]
+    return union_all(levels).withColumn("mtime", from_epoch_micros(F.col("mtime")))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The full ``path``, ``size_bytes`` and UTC ``mtime`` of the visible files under a root."""
+    path = F.concat(F.lit(Location(spark, root).qualified() + "/"), "path").alias("path")
+    return list_entries(spark, root).where(~F.col("is_dir")).select(path, "size_bytes", "mtime")
 
 
 def take_inventory(spark: SparkSession, root: str, inventory_path: str) -> SnapshotTable:
@@ -35,3 +65,26 @@ def usage_by_folder(inventory: DataFrame) -> DataFrame:
         F.count("*").alias("files"),
         F.max("mtime").alias("newest_mtime"),
     )
+
+
+def _children(directories: DataFrame, uri: str, hidden: bool) -> DataFrame:
+    """The entries directly in each directory; one that has vanished meanwhile has none."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        store, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for directory in batch["path"].to_pylist():
+                selector = FileSelector(f"{root}/{directory}", allow_not_found=True)
+                for entry in store.get_file_info(selector):
+                    if hidden or not entry.base_name.startswith((".", "_")):
+                        path = f"{directory}/{entry.base_name}".removeprefix("/")
+                        micros = entry.mtime_ns and entry.mtime_ns // 1_000
+                        yield path, entry.type == FileType.Directory, entry.size, micros
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = {"path": "string", "is_dir": "bool", "size_bytes": "int64", "mtime": "int64"}
+        for part in batched(entries(batches), _ENTRIES_AT_ONCE):
+            yield pa.record_batch(list(zip(*part)), schema=pa.schema(types))
+
+    schema = "path string, is_dir boolean, size_bytes bigint, mtime bigint"
+    return directories.mapInArrow(in_batches, schema)

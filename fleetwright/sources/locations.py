@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its file system, as Spark writes it."""
+        return self._files.makeQualified(self._handle).toString()
+
     def uri(self) -> str:
         """The full URI, by which other file system libraries find the same place."""
         return self._files.makeQualified(self._handle).toUri().toASCIIString()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from fleetwright.sources.formats import JSON_LINES, delimited
-from fleetwright.sources.inventory import take_inventory, usage_by_folder
+from fleetwright.sources.inventory import list_entries, take_inventory, usage_by_folder
 from fleetwright.sources.landing import literal_table
 from fleetwright.sources.locations import Location
 from fleetwright.sources.staging import CHECKPOINT_SETTING, shared_folder, stage
@@ -180,3 +180,14 @@ def test_an_append_does_not_commit_what_a_killed_run_left_behind(spark, tmp_path
     pairs((1, "a")).write.parquet(str(finished_task))
     history.append_new(pairs((1, "a")), ["id"])
     assert rows_of(history.read()) == [(1, "a")]
+
+
+def test_a_listing_has_empty_files_and_directories(spark, tmp_path):
+    (tmp_path / "a b/é/empty").mkdir(parents=True)
+    (tmp_path / "a b/.lock").touch()
+    assert rows_of(list_entries(spark, str(tmp_path), hidden=True), "path", "is_dir", "size_bytes") == [
+        ("a b", True, None),
+        ("a b/.lock", False, 0),
+        ("a b/é", True, None),
+        ("a b/é/empty", True, None),
+    ]
