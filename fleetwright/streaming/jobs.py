@@ -1,16 +1,19 @@
-"""The two shapes that the streaming jobs share."""
+"""The shapes that the streaming jobs share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetwright.operators.keyed import greatest_per_key, with_keys
 from fleetwright.sources.landing import literal_table
-from fleetwright.sources.tables import AppendTable, Partitioning, SnapshotTable
+from fleetwright.sources.staging import stage
+from fleetwright.sources.tables import AppendTable, SnapshotTable, by_day
 
 
 @dataclass(frozen=True)
@@ -44,27 +47,57 @@ def batchwise(
     return StreamJob(writer.option("checkpointLocation", f"{folder}/progress"), result)
 
 
+def keep_greatest(table: SnapshotTable, rows: DataFrame, keys: Sequence[str], rank: Column) -> None:
+    """Store each key's row of greatest ``rank``, where that beats the stored row.
+
+    ``rows`` are read once, and only partitions in which one of them wins are rewritten.
+    """
+    offered = greatest_per_key(rows, keys, rank)
+    if table.create(offered):
+        return
+    with stage(offered, partitions=F.collect_set(table.partition())) as batch:
+        held = with_keys(table.read(batch.measures["partitions"]), batch.rows, keys)
+        rivals = held.withColumn("_held", F.lit(True)).unionByName(
+            batch.rows.withColumn("_held", F.lit(False))
+        )
+        best = greatest_per_key(rivals, keys, F.struct(rank, "_held"))
+        with stage(best.where(~F.col("_held")).drop("_held")) as winners:
+            if winners.count:
+                table.upsert(winners.rows, keys)
+
+
 class PeriodSummary:
-    """Keeps narrow facts by period, and summarises again each period that gains some.
+    """Keeps narrow facts, and summarises again each period that gains some.
 
-    Facts and summary both have a timestamp or date column ``period``. A replayed batch stores its
-    facts twice, so ``summarise`` must not be moved by repeats.
+    Facts and summary both have a timestamp or date column ``period``, and a folder for each of its
+    days. A replayed batch stores its facts twice, so ``summarise`` must not be moved by repeats.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, summarise: Callable[[DataFrame], DataFrame]
     ):
-        by_period = Partitioning("starting", "period")
+        by_period = replace(by_day("period"), order="period")
         self.table = SnapshotTable(spark, f"{folder}/summary", by_period)
         self._facts = AppendTable(spark, f"{folder}/facts", by_period)
         self._summarise = summarise
 
-    def absorb(self, facts: DataFrame) -> None:
-        """Store the facts and bring the summary of their periods up to date."""
-        touched = self._facts.partitions_of(facts)
-        if touched or not self.table.exists():
-            self._facts.append(facts)
-            self.table.replace_partitions(self._summarise(self._facts.read(touched)), touched)
+    def absorb(self, facts: DataFrame) -> list[str]:
+        """Store the facts, update the summary of their periods, and return the days of those."""
+        gained = {
+            "days": F.collect_set(self._facts.partition()),
+            "periods": F.collect_set(F.col("period").cast("string")),
+        }
+        with stage(facts, **gained) as batch:
+            days, kind = batch.measures["days"], facts.schema["period"].dataType
+            if days or not self.table.exists():
+                self._facts.append(batch.rows)
+                periods = [F.lit(each).cast(kind) for each in batch.measures["periods"]]
+                is_touched = F.col("period").isin(periods)
+                summary = self._summarise(self._facts.read(days).where(is_touched))
+                if self.table.exists():
+                    summary = summary.unionByName(self.table.read(days).where(~is_touched))
+                self.table.replace_partitions(summary, days)
+        return days
 
 
 def summarised_by_period(

@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.functions.times import DAY, HOUR, MINUTE, period_start, to_local
+from fleetwright.functions.times import HOUR, MINUTE, epoch_micros, period_start, to_local
 from fleetwright.operators.joins import salted_join
-from fleetwright.operators.keyed import with_keys
 from fleetwright.plans.availability.status import has_failed
 from fleetwright.plans.hosts import disks
 from fleetwright.plans.scheduler import signals
@@ -21,8 +20,14 @@ from fleetwright.plans.sessions.snapshots import (
     is_active,
     is_long,
 )
-from fleetwright.sources.tables import SnapshotTable, by_key_range
-from fleetwright.streaming.jobs import PeriodSummary, StreamJob, batchwise, summarised_by_period
+from fleetwright.sources.tables import SnapshotTable, by_day, by_key_range
+from fleetwright.streaming.jobs import (
+    PeriodSummary,
+    StreamJob,
+    batchwise,
+    keep_greatest,
+    summarised_by_period,
+)
 
 _PROBE = ["server", "probe_ts", "errno"]
 
@@ -52,29 +57,28 @@ def long_query_alerts(
         sightings = batch.where(is_long(limit_s)).select(
             *QUERY, F.col("snapshot_ts").alias("first_seen"), "time_s", "user_name"
         )
-        if alerts.exists():
-            held = alerts.read(alerts.partitions_of(sightings))
-            sightings = sightings.unionByName(with_keys(held, sightings, QUERY))
-        earliest = F.min(F.struct("first_seen", "time_s", "user_name")).alias("earliest")
-        alerts.upsert(sightings.groupBy(*QUERY).agg(earliest).select(*QUERY, "earliest.*"), QUERY)
+        keep_greatest(alerts, sightings, QUERY, -epoch_micros(F.col("first_seen")))
 
     return batchwise(sessions, absorb, alerts, folder)
 
 
-def status_board(probes: DataFrame, folder: str, period: timedelta = DAY) -> StreamJob:
+def status_board(probes: DataFrame, folder: str) -> StreamJob:
     """Keep one row per server with its probe counts, last result and the time it went down.
 
-    The board is folded from one summary per server and ``period``, not from all probes.
+    A batch summarises the probes of its own hours again, folds the hours of its days, and then
+    folds all days.
     """
     spark = probes.sparkSession
-    periods = PeriodSummary(spark, folder, _status_per_period)
+    hours = PeriodSummary(spark, folder, _status_per_period)
+    days = SnapshotTable(spark, f"{folder}/days", by_day("period"))
     board = SnapshotTable(spark, f"{folder}/board")
 
     def absorb(batch: DataFrame) -> None:
-        periods.absorb(
-            batch.select(*_PROBE, period_start(F.col("probe_ts"), period).alias("period"))
-        )
-        board.replace(_fold_status(periods.table.read(), ["server"]))
+        hour = period_start(F.col("probe_ts"), HOUR)
+        touched = hours.absorb(batch.select(*_PROBE, hour.alias("period")))
+        of_days = hours.table.read(touched).withColumn("period", F.to_date("period"))
+        days.replace_partitions(_fold_status(of_days, ["server", "period"]))
+        board.replace(_fold_status(days.read(), ["server"]))
 
     return batchwise(probes, absorb, board, folder)
 
@@ -93,9 +97,9 @@ def unstable_servers(
     starts = F.array(*[F.col("slot") - F.lit(step * slide) for step in range(length // slide)])
 
     def facts_of(batch: DataFrame) -> DataFrame:
-        # A probe shortly after midnight is also kept under the day before, whose windows hold it.
-        days = F.sequence(F.to_date(F.col("probe_ts") - F.lit(length)), F.to_date("probe_ts"))
-        return batch.select(*_PROBE, F.explode(days).alias("period"))
+        # A probe is kept under each hour in which a window that holds it starts.
+        hours = F.array_distinct(F.transform(starts, lambda start: period_start(start, HOUR)))
+        return batch.withColumn("slot", slot).select(*_PROBE, F.explode(hours).alias("period"))
 
     def summarise(facts: DataFrame) -> DataFrame:
         return (
@@ -103,7 +107,7 @@ def unstable_servers(
             .groupBy("server", "period", slot.alias("slot"), "errno")
             .count()
             .withColumn("window_start", F.explode(starts))
-            .where(F.to_date("window_start") == F.col("period"))
+            .where(period_start(F.col("window_start"), HOUR) == F.col("period"))
             .groupBy("server", "window_start", "period")
             .agg(
                 F.sum("count").alias("probes"),
@@ -172,7 +176,6 @@ def _status_per_period(facts: DataFrame) -> DataFrame:
     single_probes = facts.distinct().select(
         "server",
         "period",
-        F.hour(at).alias("hour"),
         F.lit(1).alias("probes"),
         has_failed().cast("int").alias("failures"),
         at.alias("last_probe_ts"),
@@ -180,8 +183,7 @@ def _status_per_period(facts: DataFrame) -> DataFrame:
         F.when(~has_failed(), at).alias("last_success_ts"),
         F.when(has_failed(), at).alias("down_since"),
     )
-    hours = _fold_status(single_probes, ["server", "period", "hour"])
-    return _fold_status(hours, ["server", "period"])
+    return _fold_status(single_probes, ["server", "period"])
 
 
 def _fold_status(parts: DataFrame, keys: list[str]) -> DataFrame:

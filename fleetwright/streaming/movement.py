@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,18 @@ from pyspark.sql import functions as F
 from fleetwright.functions.numbers import row_hash
 from fleetwright.functions.times import HOUR, folder_text, folder_time, period_start
 from fleetwright.operators.joins import salted_join
-from fleetwright.operators.keyed import greatest_per_key, union_with_origin
+from fleetwright.operators.keyed import union_with_origin
 from fleetwright.plans.movement.ledger import with_payments
 from fleetwright.sources.formats import delimited
 from fleetwright.sources.staging import stage
-from fleetwright.sources.tables import AppendTable, SnapshotTable, by_key_range, partition_of_file
-from fleetwright.streaming.jobs import StreamJob, batchwise
+from fleetwright.sources.tables import (
+    AppendTable,
+    Partitioning,
+    SnapshotTable,
+    by_key_range,
+    partition_of_file,
+)
+from fleetwright.streaming.jobs import StreamJob, batchwise, keep_greatest
 
 UNDATED_SLICE = "undated"
 
@@ -24,27 +31,23 @@ _BOOKING = ["id", "subscriber_id", "trn_no", "trn_date", "payment_id"]
 
 
 def mirror_versions(
-    streams: Mapping[str, DataFrame], key: str, change_column: str, folder: str
+    streams: Mapping[str, DataFrame],
+    key: str,
+    change_column: str,
+    folder: str,
+    layout: Partitioning | None = None,
 ) -> StreamJob:
     """Keep the newest version of each row, with the name of its stream as ``origin``.
 
     A null change time is the oldest. On a tie the stream listed later wins, and within one stream
     a hash of the row decides, so the order of arrival never matters. Nothing is deleted.
+    ``layout`` gives a new mirror other key ranges than the usual ones.
     """
     versions = union_with_origin(streams, "origin")
-    mirror = SnapshotTable(versions.sparkSession, f"{folder}/mirror", by_key_range(key))
+    mirror = SnapshotTable(versions.sparkSession, f"{folder}/mirror", layout or by_key_range(key))
     precedence = F.array_position(F.lit(list(streams)), F.col("origin"))
     rank = F.struct(change_column, precedence, row_hash(versions.columns))
-
-    def absorb(batch: DataFrame) -> None:
-        candidates = batch
-        if mirror.exists():
-            held = mirror.read(mirror.partitions_of(batch))
-            candidates = batch.unionByName(held.join(batch, key, "left_semi"))
-        newest = greatest_per_key(candidates, [key], rank)
-        mirror.upsert(newest, [key], replacing=batch.select(key).distinct())
-
-    return batchwise(versions, absorb, mirror, folder)
+    return batchwise(versions, partial(keep_greatest, mirror, keys=[key], rank=rank), mirror, folder)
 
 
 def export_slices(stream: DataFrame, time: str, folder: str, length: timedelta = HOUR) -> StreamJob:
@@ -74,31 +77,36 @@ def export_slices(stream: DataFrame, time: str, folder: str, length: timedelta =
 def join_payments(ledger: DataFrame, payments: DataFrame, folder: str) -> StreamJob:
     """Keep every booking with its payment, whichever of the two arrives first.
 
-    Payments, and the bookings that had to wait for one, are kept by range of payment id. A batch
+    Payments, and the bookings that still wait for one, are kept by range of payment id. A batch
     reads only the ranges that it names.
     """
     spark = ledger.sparkSession
     joined = SnapshotTable(spark, f"{folder}/joined", by_key_range("id"))
     paid = AppendTable(spark, f"{folder}/payments", by_key_range("payment_id"))
-    waiting = AppendTable(spark, f"{folder}/waiting", by_key_range("payment_id"))
+    waiting = SnapshotTable(spark, f"{folder}/waiting", by_key_range("payment_id"))
     arrivals = ledger.select(F.struct(*_BOOKING).alias("booking")).unionByName(
         payments.select(F.struct(F.col("id").alias("payment_id"), "payment_date").alias("payment")),
         allowMissingColumns=True,
     )
 
     def absorb(batch: DataFrame) -> None:
-        new_payments = batch.where(F.isnotnull("payment")).select("payment.*")
-        paid.append(new_payments)
-
-        bookings = batch.where(F.isnotnull("booking")).select("booking.*")
-        if waiting.exists():
-            nearby = waiting.read(waiting.partitions_of(new_payments))
-            woken = salted_join(nearby, new_payments, ["payment_id"], "left_semi")
-            bookings = bookings.unionByName(woken)
+        with stage(batch) as arrived:
+            new_payments = arrived.rows.where(F.isnotnull("payment")).select("payment.*")
+            paid.append(new_payments)
+            bookings = arrived.rows.where(F.isnotnull("booking")).select("booking.*")
+            if waiting.exists():
+                nearby = waiting.read(waiting.partitions_of(new_payments))
+                woken = salted_join(nearby, new_payments, ["payment_id"], "left_semi")
+                bookings = bookings.unionByName(woken)
+            match(bookings)
+
+    def match(bookings: DataFrame) -> None:
         known = paid.read(paid.partitions_of(bookings)).withColumnRenamed("payment_id", "id")
         with stage(with_payments(bookings.distinct(), known.distinct())) as current:
-            unpaid = current.rows.where(~F.col("matched") & F.isnotnull("payment_id"))
-            waiting.append(unpaid.select(*_BOOKING))
+            # A booking stops waiting only once its match is stored, so a replay wakes it again.
             joined.upsert(current.rows, ["id"])
+            payable = current.rows.where(F.isnotnull("payment_id"))
+            unpaid = payable.where(~F.col("matched")).select(*_BOOKING)
+            waiting.upsert(unpaid, ["payment_id", "id"], replacing=payable)
 
     return batchwise(arrivals, absorb, joined, folder)

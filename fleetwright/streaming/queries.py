@@ -13,14 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwright.functions.times import HOUR
 from fleetwright.plans.defaults import work_folder
 from fleetwright.sources.landing import read_stream, read_table
+from fleetwright.sources.tables import KEY_FOLDERS, KEYS_PER_RANGE, by_key_range
 from fleetwright.streaming import monitoring, movement
 
 
-def stream_mirror(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_mirror(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keys_per_range: int = KEYS_PER_RANGE,
+    key_folders: int = KEY_FOLDERS,
+    work_dir: str | None = None,
+) -> DataFrame:
     """Keep a keyed mirror current from row versions that may come out of order or again."""
     folder = f"{work_folder(spark, work_dir)}/stream_mirror"
     streams = {name: read_stream(spark, data_dir, name) for name in ("ledger_mirror", "ledger")}
-    return movement.mirror_versions(streams, "id", "date_modified", folder).drain()
+    layout = by_key_range("id", keys_per_range, key_folders)
+    return movement.mirror_versions(streams, "id", "date_modified", folder, layout).drain()
 
 
 def stream_interval_export(

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from fleetwright.functions.times import MINUTE, SECOND
-from fleetwright.sources.landing import read_stream
+from fleetwright.sources.landing import literal_table, read_stream
 from fleetwright.sources.tables import SnapshotTable
 from fleetwright.streaming import monitoring, movement, queries
+from fleetwright.streaming.jobs import PeriodSummary
 from tests.awkward import Awkward, write_tables
 from tests.support import assert_matches_sql, at, rows_of, side_by_side, sql_beside, stopping
 
@@ -107,3 +108,45 @@ def test_a_running_board_is_current_after_each_batch(spark, tmp_path):
         assert rows_of(job.result(), "probes", "down_since") == [(3, at("08-03 10:00"))]
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize("table", ["ledger", "db_sessions"])
+def test_a_batch_is_read_once_and_writes_nothing_unless_a_row_wins(spark, tmp_path, table):
+    def deliver_and_run(part: int) -> int:
+        version = {"id": 1, "date_modified": at("10:00") - MINUTE * part}
+        sighting = {"id": 1, "server": "a", "time_s": 9_000, "snapshot_ts": at("10:00") + MINUTE * part}
+        rows = {"ledger": [version], "db_sessions": [sighting]}
+        stream = read_stream(spark, write_tables(rows, tmp_path / "data", part), table)
+        if table == "ledger":
+            job = movement.mirror_versions({table: stream}, "id", "date_modified", f"{tmp_path}/work")
+        else:
+            job = monitoring.long_query_alerts(stream, f"{tmp_path}/work")
+        running = job.writer.trigger(availableNow=True).start()
+        running.awaitTermination()
+        return sum(batch.numInputRows for batch in running.recentProgress)
+
+    assert [deliver_and_run(part) for part in range(2)] == [1, 1]
+    assert len(list(tmp_path.glob("work/*/v*"))) == 1
+
+
+def test_bookings_stop_waiting_when_their_payment_comes(spark, tmp_path):
+    bookings = [{"id": key, "payment_id": 10 + key} for key in range(3)]
+    for part, delivery in enumerate([{"ledger": bookings, "payments": []}, {"payments": [{"id": 11}]}]):
+        data_dir = write_tables(delivery, tmp_path / "data", part)
+        queries.stream_ledger_payment_join(spark, data_dir, work_dir=str(tmp_path))
+    waiting = SnapshotTable(spark, f"{tmp_path}/stream_ledger_payment_join/waiting")
+    assert rows_of(waiting.read(), "id") == [(0,), (2,)]
+
+
+def test_only_the_periods_of_a_batch_are_summarised_again(spark, tmp_path):
+    summarised = []
+
+    def counted(facts):
+        summarised.append(facts.count())
+        return facts.groupBy("period").count()
+
+    summary = PeriodSummary(spark, str(tmp_path), counted)
+    for clocks in (["09:00", "09:00", "10:00"], ["10:00"]):
+        summary.absorb(literal_table(spark, [[at(each)] for each in clocks], "period timestamp_ntz"))
+    assert summarised == [3, 2]
+    assert rows_of(summary.table.read()) == [(at("09:00"), 2), (at("10:00"), 2)]
