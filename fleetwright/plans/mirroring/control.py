@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.text import is_filled
 from fleetwright.functions.times import timestamp
+from fleetwright.sources.databases import DatabaseTable
 from fleetwright.sources.formats import delimited
 from fleetwright.sources.landing import literal_table
 from fleetwright.sources.tables import SnapshotTable
@@ -22,6 +23,9 @@ DEFAULT_TIME_MARK = datetime(2000, 1, 1)
 DEFAULT_CONNECTION = "primary"
 CONNECTION_ROUTES = {"usage_log": "secondary"}
 
+# A target table by its database and name, or by its name in any database.
+TableName = tuple[str, str] | str
+
 
 @dataclass(frozen=True)
 class SyncEntry:
@@ -38,6 +42,11 @@ class SyncEntry:
     time_mark: datetime | None = None
     always_by_key: bool = False
 
+    @property
+    def by_time_alone(self) -> bool:
+        """Whether only the change time selects rows. Such a delta cannot be paged by key."""
+        return self.key_mark is None and self.time_mark is not None and not self.always_by_key
+
     def followed_by(self, key_column: str, change_column: str | None) -> SyncEntry:
         """This entry, always extracted by both columns.
 
@@ -99,11 +108,18 @@ def sync_entries(state: DataFrame, key_column: str | None = None) -> list[SyncEn
 
 
 def find_entry(
-    state: DataFrame, table_name: str, key_column: str | None = None
+    state: DataFrame, table: TableName, key_column: str | None = None
 ) -> SyncEntry | None:
     """The first enabled entry for a target table, if there is one."""
-    entries = sync_entries(state.where(F.col("table_name") == table_name), key_column)
-    return entries[0] if entries else None
+    return first_entry(sync_entries(state, key_column), table)
+
+
+def first_entry(entries: Sequence[SyncEntry], table: TableName) -> SyncEntry | None:
+    """The first of the entries whose target is this table."""
+    for entry in entries:
+        if table in (entry.table_name, (entry.database_name, entry.table_name)):
+            return entry
+    return None
 
 
 def record_marks(state: DataFrame, marks: DataFrame, run_time: datetime) -> DataFrame:
@@ -124,11 +140,11 @@ def record_marks(state: DataFrame, marks: DataFrame, run_time: datetime) -> Data
 
 
 class ControlTable:
-    """The stored control table together with its CSV backup."""
+    """The control table, in a folder or a database, together with its CSV backup."""
 
-    def __init__(self, spark: SparkSession, path: str, backup_path: str):
+    def __init__(self, spark: SparkSession, place: str | DatabaseTable, backup_path: str):
         self.spark = spark
-        self.table = SnapshotTable(spark, path)
+        self.table = SnapshotTable(spark, place) if isinstance(place, str) else place
         self.backup = SnapshotTable(spark, backup_path, file_format=delimited(","))
 
     def read(self) -> DataFrame:
@@ -142,7 +158,11 @@ class ControlTable:
             [(entry.id, entry.key_mark, entry.time_mark) for entry in entries],
             "id bigint, key_mark bigint, time_mark timestamp_ntz",
         )
-        self.table.replace(record_marks(self.read(), marks, run_time))
+        state = record_marks(self.read(), marks, run_time)
+        if isinstance(self.table, DatabaseTable):
+            self.table.upsert(state.where(F.col("id").isin([each.id for each in entries])), ["id"])
+        else:
+            self.table.replace(state)
 
     def back_up(self, state: DataFrame | None = None) -> None:
         """Write the control rows, or the given ones, as CSV with ``enabled`` as 1 or 0."""
@@ -153,5 +173,6 @@ class ControlTable:
         """Recreate a missing control table from the backup, and tell whether that was needed."""
         if self.table.exists():
             return False
-        saved = self.backup.read()
+        # One task, so that a database gets all rows in one transaction.
+        saved = self.backup.read().coalesce(1)
         return self.table.create(saved.withColumn("enabled", F.col("enabled").cast("boolean")))

@@ -15,18 +15,26 @@ from fleetwright.functions.times import HOUR
 from fleetwright.operators.keyed import union_all
 from fleetwright.plans.defaults import RUN_TIME, work_folder
 from fleetwright.plans.mirroring import audit, delta, sync
-from fleetwright.plans.mirroring.control import ControlTable, SyncEntry, plan_syncs, sync_entries
+from fleetwright.plans.mirroring.control import ControlTable, SyncEntry, plan_syncs
 from fleetwright.plans.mirroring.workspace import (
     control_table,
     landed_sources,
     ledger_entry,
     ledger_mirror,
+    running_syncs,
 )
 from fleetwright.sources.landing import literal_table, read_table
-from fleetwright.sources.tables import AppendTable, SnapshotTable, by_key_range
+from fleetwright.sources.tables import (
+    KEY_FOLDERS,
+    KEYS_PER_RANGE,
+    AppendTable,
+    Partitioning,
+    SnapshotTable,
+    by_key_range,
+)
 
 _BY_ID = sync.SyncOptions(key_column="id")
-_BY_ID_AND_CHANGE = replace(_BY_ID, change_column="date_modified")
+_BY_ID_AND_CHANGE = replace(_BY_ID, change_column="date_modified", always_by_key=True)
 
 # Unless a cap is given, a catch-up takes this share of the source per batch.
 _CATCH_UP_BATCHES = 25
@@ -36,11 +44,14 @@ def mirror_sync(
     spark: SparkSession,
     data_dir: str,
     *,
+    keys_per_range: int = KEYS_PER_RANGE,
+    key_folders: int = KEY_FOLDERS,
     run_time: datetime = RUN_TIME,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stale ledger mirror up to date from its saved marks, and return it."""
-    mirror, control = _mirror_and_control(spark, data_dir, work_dir)
+    layout = by_key_range("id", keys_per_range, key_folders)
+    mirror, control = _mirror_and_control(spark, data_dir, work_dir, layout)
     ledger = read_table(spark, data_dir, "ledger")
     sync.sync_table(ledger, mirror, control, "ledger", run_time, _BY_ID)
     return mirror.read()
@@ -50,18 +61,21 @@ def mirror_sync_all_tables(
     spark: SparkSession,
     data_dir: str,
     *,
+    keys_per_range: int = KEYS_PER_RANGE,
+    key_folders: int = KEY_FOLDERS,
     run_time: datetime = RUN_TIME,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Run one mirror cycle for every enabled control row and return the advanced control table."""
     work = f"{work_folder(spark, work_dir)}/all_tables"
     control = control_table(spark, data_dir, work)
+    layout = by_key_range("id", keys_per_range, key_folders)
 
     def target_of(entry: SyncEntry) -> SnapshotTable:
         name = f"mirrors/{entry.id}"
         if entry.table_name == "ledger":
-            return ledger_mirror(spark, data_dir, work, name)
-        return SnapshotTable(spark, f"{work}/{name}", by_key_range("id"))
+            return ledger_mirror(spark, data_dir, work, name, layout)
+        return SnapshotTable(spark, f"{work}/{name}", layout)
 
     def count_rows(result: sync.SyncResult) -> tuple[int, int, int]:
         return result.after.id, result.batch_rows, target_of(result.after).read().count()
@@ -96,11 +110,14 @@ def mirror_catch_up(
     data_dir: str,
     *,
     cap: int | None = None,
+    keys_per_range: int = KEYS_PER_RANGE,
+    key_folders: int = KEY_FOLDERS,
     run_time: datetime = RUN_TIME,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Drain the ledger mirror's backlog in capped batches, and report the marks after each."""
-    mirror, control = _mirror_and_control(spark, data_dir, work_dir)
+    layout = by_key_range("id", keys_per_range, key_folders)
+    mirror, control = _mirror_and_control(spark, data_dir, work_dir, layout)
     ledger = read_table(spark, data_dir, "ledger")
     if cap is None:
         cap = max(math.ceil(ledger.count() / _CATCH_UP_BATCHES), 1)
@@ -133,11 +150,14 @@ def mirror_overlap_sync(
     data_dir: str,
     *,
     overlap: timedelta = 2 * HOUR,
+    keys_per_range: int = KEYS_PER_RANGE,
+    key_folders: int = KEY_FOLDERS,
     run_time: datetime = RUN_TIME,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Sync with a look-back before the time mark, and list what it did to each copied row."""
-    mirror, control = _mirror_and_control(spark, data_dir, work_dir)
+    layout = by_key_range("id", keys_per_range, key_folders)
+    mirror, control = _mirror_and_control(spark, data_dir, work_dir, layout)
     ledger, before = read_table(spark, data_dir, "ledger"), mirror.read()
     options = replace(_BY_ID_AND_CHANGE, overlap=overlap)
     result = sync.sync_table(ledger, mirror, control, "ledger", run_time, options)
@@ -199,13 +219,13 @@ def sync_state_backup_restore(
 
 def delta_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source rows that each control row's marks select, and why."""
-    deltas = [delta.list_delta(source, entry) for source, entry in _running(spark, data_dir)]
+    deltas = [delta.list_delta(source, entry) for source, entry in running_syncs(spark, data_dir)]
     return union_all(deltas) if deltas else delta.list_delta(*_nothing_running(spark, data_dir))
 
 
 def capped_batch(spark: SparkSession, data_dir: str, *, cap: int = delta.DEFAULT_CAP) -> DataFrame:
     """List the next page of each key-based extract: the lowest keys of its delta."""
-    paged = [each for each in _running(spark, data_dir) if each[1].key_mark is not None]
+    paged = [each for each in running_syncs(spark, data_dir) if each[1].key_mark is not None]
     steps = [
         partial(delta.list_page, source, entry, cap)
         for source, entry in paged or [_nothing_running(spark, data_dir)]
@@ -213,21 +233,15 @@ def capped_batch(spark: SparkSession, data_dir: str, *, cap: int = delta.DEFAULT
     return delta.number_pages(union_all(run_together(spark, steps)))
 
 
-def _running(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, SyncEntry]]:
-    sources = landed_sources(spark, data_dir)
-    entries = sync_entries(read_table(spark, data_dir, "sync_state"), "id")
-    return [(sources[each.source_table], each) for each in entries if each.source_table in sources]
-
-
 def _nothing_running(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SyncEntry]:
     return read_table(spark, data_dir, "ledger").limit(0), SyncEntry(source_table="ledger")
 
 
 def _mirror_and_control(
-    spark: SparkSession, data_dir: str, work_dir: str | None
+    spark: SparkSession, data_dir: str, work_dir: str | None, layout: Partitioning
 ) -> tuple[SnapshotTable, ControlTable]:
-    work = work_folder(spark, work_dir)
+    place = spark, data_dir, work_folder(spark, work_dir)
     mirror, control = run_together(
-        spark, [partial(opened, spark, data_dir, work) for opened in (ledger_mirror, control_table)]
+        spark, [partial(ledger_mirror, *place, layout=layout), partial(control_table, *place)]
     )
     return mirror, control

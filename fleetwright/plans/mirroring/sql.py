@@ -207,8 +207,9 @@ DROP_STAGED_KEYS = f"SELECT * FROM ledger_mirror ANTI JOIN ({STAGE_BATCH}) USING
 UPSERT = "SELECT * FROM ledger UNION ALL SELECT * FROM ledger_mirror ANTI JOIN ledger USING (id)"
 
 BATCH_WATERMARKS = f"""
-SELECT state_id AS id, max(row_id) AS key_mark, max(changed_at) AS time_mark
-FROM ({DELTA_EXTRACT}) GROUP BY state_id
+WITH {_RUNNING}
+SELECT id, max(row_id) AS key_mark, max(changed_at) AS time_mark
+FROM running LEFT JOIN delta ON state_id = id GROUP BY id
 """
 
 ADVANCE_WATERMARKS = f"""

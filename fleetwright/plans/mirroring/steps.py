@@ -13,8 +13,13 @@ from fleetwright.plans.defaults import RUN_TIME, work_folder
 from fleetwright.plans.mirroring import queries, sync
 from fleetwright.plans.mirroring.control import plan_syncs, record_marks
 from fleetwright.plans.mirroring.delta import extract_delta
-from fleetwright.plans.mirroring.workspace import control_table, ledger_entry, ledger_mirror
-from fleetwright.sources.landing import read_table
+from fleetwright.plans.mirroring.workspace import (
+    control_table,
+    ledger_entry,
+    ledger_mirror,
+    running_syncs,
+)
+from fleetwright.sources.landing import literal_table, read_table
 
 
 def sync_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +68,14 @@ def upsert(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -
 
 
 def batch_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the greatest key and change time of each control row's delta, where it has one."""
-    return (
+    """Find the greatest key and change time of each running delta; nulls for an empty one."""
+    running = [[entry.id] for _, entry in running_syncs(spark, data_dir)]
+    greatest = (
         queries.delta_extract(spark, data_dir)
         .groupBy(F.col("state_id").alias("id"))
         .agg(F.max("row_id").alias("key_mark"), F.max("changed_at").alias("time_mark"))
     )
+    return literal_table(spark, running, "id bigint").join(greatest, "id", "left")
 
 
 def advance_watermarks(

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwright.plans.mirroring.control import ControlTable, SyncEntry, find_entry
+from fleetwright.plans.mirroring.control import ControlTable, SyncEntry, find_entry, sync_entries
 from fleetwright.sources.landing import read_table
-from fleetwright.sources.tables import SnapshotTable, by_key_range
+from fleetwright.sources.tables import Partitioning, SnapshotTable, by_key_range
 
 
 def landed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -20,16 +20,27 @@ def landed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def running_syncs(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, SyncEntry]]:
+    """Each enabled entry whose source has landed, after that source."""
+    sources = landed_sources(spark, data_dir)
+    entries = sync_entries(read_table(spark, data_dir, "sync_state"), "id")
+    return [(sources[each.source_table], each) for each in entries if each.source_table in sources]
+
+
 def ledger_entry(spark: SparkSession, data_dir: str) -> SyncEntry:
     """The ledger's entry in the landed control table, or one without marks if it has none."""
     return find_entry(read_table(spark, data_dir, "sync_state"), "ledger", "id") or SyncEntry()
 
 
 def ledger_mirror(
-    spark: SparkSession, data_dir: str, work: str, name: str = "ledger_mirror"
+    spark: SparkSession,
+    data_dir: str,
+    work: str,
+    name: str = "ledger_mirror",
+    layout: Partitioning = by_key_range("id"),
 ) -> SnapshotTable:
-    """The stored mirror of the ledger."""
-    mirror = SnapshotTable(spark, f"{work}/{name}", by_key_range("id"))
+    """The stored mirror of the ledger; ``layout`` shapes a new one."""
+    mirror = SnapshotTable(spark, f"{work}/{name}", layout)
     mirror.create(read_table(spark, data_dir, "ledger_mirror"))
     return mirror
 

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from fleetwright.concurrency import run_together
 from fleetwright.operators.keyed import conformed
-from fleetwright.sources.staging import stage
+from fleetwright.sources.staging import Staged, stage
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +34,8 @@ class Database:
     """A connection that the caller supplies: a JDBC URL and options such as the login.
 
     No read or write opens more than ``max_connections`` at once. Inserts are sent in batches of
-    ``batch_size`` rows.
+    ``batch_size`` rows, and rows with an integer key are committed about ``transaction_rows`` at a
+    time.
     """
 
     spark: SparkSession = field(repr=False)
@@ -36,6 +43,7 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
     batch_size: int = DEFAULT_BATCH_SIZE
+    transaction_rows: int = 100_000
 
     def __post_init__(self) -> None:
         # Spark knows no dialect for this scheme. It would quote columns in a way that MariaDB takes
@@ -57,6 +65,40 @@ class Database:
                 reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high)
         return reader.load()
 
+    def connection_error(self) -> str | None:
+        """Why no connection can be opened, or ``None`` if one can."""
+        try:
+            self._connect().close()
+        except Py4JJavaError as error:
+            return error.java_exception.getMessage() or error.java_exception.toString()
+        except PySparkException as error:
+            return str(error)
+        return None
+
+    def has_table(self, table: str) -> bool:
+        """Whether the table exists."""
+        with closing(self._connect()) as connection:
+            try:
+                connection.createStatement().execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                if self._dialect().isObjectNotFoundException(error.java_exception):
+                    return False
+                raise
+        return True
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as statement:
+                    for text in statements:
+                        statement.executeUpdate(text)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+
     def create(self, rows: DataFrame, table: str) -> None:
         """Create a table from ``rows``; it is an error if it exists."""
         self._write(rows, table, "errorifexists")
@@ -76,15 +118,16 @@ class Database:
         if unless_key_exists is not None:
             known = self.read(table, unless_key_exists).select(unless_key_exists)
             rows = rows.join(known, unless_key_exists, "left_anti")
-        self._insert(rows.select(*columns), table, replacing_by=None)
+        self._insert(rows.select(*columns), table, unless_key_exists, replacing=False)
 
     def upsert(self, rows: DataFrame, table: str, key: str) -> None:
         """Replace the rows of an existing table that have these keys, and add the rest."""
-        self._insert(rows, table, replacing_by=key)
+        self._insert(rows, table, key, replacing=True)
 
-    def _insert(self, rows: DataFrame, table: str, replacing_by: str | None) -> None:
-        """Load a staging table in parallel, and move its rows to ``table`` in one transaction.
+    def _insert(self, rows: DataFrame, table: str, key: str | None, replacing: bool) -> None:
+        """Load a staging table in parallel, and move its rows to ``table`` by ranges of ``key``.
 
+        Each range is one transaction, so a row's removal and its replacement commit together.
         A task that is lost after its commit runs again and loads its rows twice. That is noticed
         in the staging table, before ``table`` has changed.
         """
@@ -95,12 +138,15 @@ class Database:
         rows = rows.toDF(*[spelling[name.lower()] for name in rows.columns])
 
         staging, columns = f"{table}_{uuid.uuid4().hex[:12]}", self._quoted(rows.columns)
-        statements = [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"]
-        if replacing_by is not None:
-            key = self._quoted([spelling[replacing_by.lower()]])
-            statements.insert(
-                0, f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})"
-            )
+        key = key and spelling[key.lower()]
+
+        def move(condition: str) -> None:
+            staged = f"FROM {staging} WHERE {condition}"
+            statements = [f"INSERT INTO {table} ({columns}) SELECT {columns} {staged}"]
+            if replacing:
+                is_staged = f"{self._quoted([key])} IN (SELECT {self._quoted([key])} {staged})"
+                statements.insert(0, f"DELETE FROM {table} WHERE {condition} AND {is_staged}")
+            self.execute(*statements)
 
         with stage(rows) as batch:
             if not batch.count:
@@ -113,24 +159,32 @@ class Database:
                     raise RuntimeError(
                         f"loaded {loaded} of {batch.count} rows; {table} is unchanged"
                     )
-                self._transact(*statements)
+                if key is not None:
+                    index = f"staged_{uuid.uuid4().hex[:12]}"
+                    self.execute(f"CREATE INDEX {index} ON {staging} ({self._quoted([key])})")
+                for condition in self._key_ranges(batch, key):
+                    move(condition)
             finally:
-                self._transact(f"DROP TABLE {staging}")
-
-    def _transact(self, *statements: str) -> None:
+                self.execute(f"DROP TABLE {staging}")
+
+    def _key_ranges(self, batch: Staged, key: str | None) -> list[str]:
+        """SQL conditions that divide a batch into transactions; just one without an integer key."""
+        count = math.ceil(batch.count / self.transaction_rows)
+        if count == 1 or not key or not isinstance(batch.rows.schema[key].dataType, IntegralType):
+            return ["1 = 1"]
+        shares, quoted = [number / count for number in range(1, count)], self._quoted([key])
+        cuts = sorted(set(batch.rows.agg(F.percentile_approx(key, shares, 10 * count)).first()[0]))
+        return [
+            f"({quoted} <= {cuts[0]} OR {quoted} IS NULL)",
+            *[f"{quoted} > {low} AND {quoted} <= {high}" for low, high in pairwise(cuts)],
+            f"{quoted} > {cuts[-1]}",
+        ]
+
+    def _connect(self) -> JavaObject:
         jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(self._settings() | {"query": statements[0]})
+        settings = jvm.PythonUtils.toScalaMap(self._settings() | {"dbtable": "unused"})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                with closing(connection.createStatement()) as statement:
-                    for text in statements:
-                        statement.executeUpdate(text)
-                connection.commit()
-            except Py4JJavaError:
-                connection.rollback()
-                raise
+        return self._dialect().createConnectionFactory(options).apply(-1)
 
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
@@ -160,11 +214,26 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """An existing database table as the target of a mirror."""
+    """A database table, as the target of a mirror or as its control table."""
 
     database: Database
     name: str
 
+    def exists(self) -> bool:
+        """Whether the database has the table."""
+        return self.database.has_table(self.name)
+
+    def create(self, rows: DataFrame) -> bool:
+        """Fill the table with ``rows`` unless it exists, and tell whether it was created."""
+        missing = not self.exists()
+        if missing:
+            self.database.create(rows, self.name)
+        return missing
+
+    def read(self, key: str | None = None) -> DataFrame:
+        """The rows of the table, in parallel ranges of ``key`` if one is given."""
+        return self.database.read(self.name, key)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the column order and types of the table; the names must match."""
         return conformed(rows, self.database.read(self.name).schema, self.name)
@@ -175,14 +244,34 @@ class DatabaseTable:
         self.database.upsert(rows, self.name, key)
 
 
-def read_from_each(
-    servers: Mapping[str, Database], table: str, key: str | None = None
-) -> dict[str, DataFrame]:
-    """The same table on every server that answers; the others are logged and left out."""
-    tables = {}
-    for name, database in servers.items():
+@dataclass(frozen=True)
+class FleetRead:
+    """The table of each server that answered, and why each of the others did not."""
+
+    tables: dict[str, DataFrame]
+    failures: dict[str, str]
+
+
+def read_from_each(servers: Mapping[str, Database], table: str, key: str | None = None) -> FleetRead:
+    """Read the same table once on every server, side by side, and stage it.
+
+    A server that cannot be connected to, even midway, is logged and left out. Any other error, such
+    as a missing table, is raised.
+    """
+
+    def read(name: str) -> DataFrame | str:
         try:
-            tables[name] = database.read(table, key)
+            return stage(servers[name].read(table, key)).rows
         except (Py4JJavaError, PySparkException):
-            log.warning("cannot read %s on %s", table, name, exc_info=True)
-    return tables
+            if (reason := servers[name].connection_error()) is None:
+                raise
+            log.warning("cannot read %s on %s: %s", table, name, reason)
+            return reason
+
+    found = FleetRead({}, {})
+    if servers:
+        spark = next(iter(servers.values())).spark
+        outcomes = run_together(spark, [partial(read, name) for name in servers])
+        for name, outcome in zip(servers, outcomes, strict=True):
+            (found.failures if isinstance(outcome, str) else found.tables)[name] = outcome
+    return found

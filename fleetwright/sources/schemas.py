@@ -1,6 +1,6 @@
 """The declared schemas of the landed tables.
 
-Ledger, payment, access and mark times are local; all other times are UTC.
+Ledger, payment, access, usage and mark times are local; all other times are UTC.
 """
 
 _DECLARATIONS = (
@@ -60,6 +60,10 @@ CATALOG_COLUMNS = """
     data_type string, is_nullable string, column_key string, harvested_on date
 """
 
+USAGE_LOG = "usage_id bigint, started_at timestamp_ntz, stopped_at timestamp_ntz"
+
+SERVER_TOPOLOGY = "server string, listed_on date, host string, cluster_name string"
+
 TABLES = {
     "ledger": LEDGER,
     "ledger_mirror": LEDGER,
@@ -73,6 +77,9 @@ TABLES = {
     "job_runs": JOB_RUNS,
     "log_files": LOG_FILES,
     "catalog_columns": CATALOG_COLUMNS,
+    "usage_log": USAGE_LOG,
+    "usage_log_mirror": USAGE_LOG,
+    "server_topology": SERVER_TOPOLOGY,
 }
 
 # When each row of the polled tables was taken.

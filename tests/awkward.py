@@ -71,7 +71,27 @@ class Awkward:
         }
         tables["ledger"][-15]["date_modified"] = at("08-20 09:00")
         tables["payments"][1]["payment_date"] = at("08-12 23:59:59.999999")
-        return {name: self.chance.sample(rows, len(rows)) for name, rows in tables.items()}
+        shuffled = {name: self.chance.sample(rows, len(rows)) for name, rows in tables.items()}
+        return shuffled | {
+            "usage_log": self.usage(),
+            "usage_log_mirror": self.usage(),
+            "server_topology": self.listings({row["server"] for row in tables["db_probes"]}),
+        }
+
+    def usage(self) -> list[dict]:
+        return [{"usage_id": key, "stopped_at": self.edge()} for key in self.keys(12)]
+
+    def listings(self, servers: set[str]) -> list[dict]:
+        return [
+            {
+                "server": server,
+                "listed_on": date(2023, 8, day),
+                "host": self.pick(None, "", "ssh-shared", "SSH-Shared"),
+                "cluster_name": self.pick(None, "", "ring"),
+            }
+            for server in sorted(servers)
+            for day in (12, 18, 19)
+        ]
 
     def pick(self, *values):
         return self.chance.choice(values)

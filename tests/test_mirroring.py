@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.times import HOUR, MINUTE
-from fleetwright.plans.mirroring import audit, delta, queries, sync
+from fleetwright.plans.mirroring import audit, delta, queries, steps, sync
 from fleetwright.plans.mirroring.control import ControlTable, SyncEntry
 from fleetwright.sources.landing import literal_table
 from fleetwright.sources.tables import AppendTable, SnapshotTable, by_key_range
@@ -280,3 +280,34 @@ def test_missing_marks_are_handled_as_the_sql_says(spark, tmp_path, query, entry
     }
     data_dir = write_tables(tables, tmp_path)
     assert assert_matches_sql(query(spark, data_dir), data_dir, sql_beside(query))
+
+
+def test_a_cap_leaves_a_delta_by_time_alone_as_it_is(orders, mirror_of):
+    source = orders((1, minute(0), "old"), (2, minute(6), "a"), (3, minute(7), "b"))
+    mirror = mirror_of(orders(), time_mark=minute(5))
+    mirror.sync(source, cap=1)
+    assert mirror.values() == [(2, "a"), (3, "b")]
+
+
+def test_an_empty_delta_has_null_marks_and_is_stamped(spark, tmp_path):
+    state = [
+        {"id": 1, "table_name": "payments", "enabled": True, "key_mark": 4},
+        {"id": 2, "table_name": "payments_v2", "enabled": True, "key_mark": 5},
+        {"id": 3, "table_name": "payments", "enabled": False, "key_mark": 0},
+    ]
+    tables = {"sync_state": state, "payments": [{"id": 5}], "ledger": [], "access_log": []}
+    data_dir = write_tables(tables, tmp_path)
+    assert rows_of(steps.batch_watermarks(spark, data_dir)) == [(1, 5, None), (2, None, None)]
+    advanced = rows_of(steps.advance_watermarks(spark, data_dir), "id", "key_mark", "last_sync_at")
+    assert advanced == [(1, 5, RUN_TIME), (2, 5, RUN_TIME), (3, 0, None)]
+
+
+def test_the_caller_sizes_the_key_ranges_that_a_sync_rewrites(spark, tmp_path):
+    state = [{"id": 1, "table_name": "ledger", "enabled": True, "key_mark": 94}]
+    rows = [{"id": key} for key in reversed(range(100))]
+    data_dir = write_tables({"sync_state": state, "ledger": rows, "ledger_mirror": rows[5:]}, tmp_path)
+    queries.mirror_sync(spark, data_dir, keys_per_range=10, work_dir=f"{tmp_path}/work")
+    mirror = SnapshotTable(spark, f"{tmp_path}/work/ledger_mirror")
+    (rewritten,) = values_of(mirror.deletions(), "path")
+    assert rewritten.endswith("key_range=9") and len(mirror.partitions()) == 10
+    assert [row.id for row in mirror.read(["9"]).collect()] == list(range(90, 100))
