@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ def session_monitor(
     spark: SparkSession,
     data_dir: str,
     *,
+    servers: Sequence[str] = (),
     busy_sessions: int = snapshots.BUSY_USER_SESSIONS,
     long_seconds: int = snapshots.LONG_QUERY_SECONDS,
     since: datetime | None = None,
@@ -28,6 +30,7 @@ def session_monitor(
         _sessions(spark, data_dir, since),
         f"{work}/session_alerts",
         f"{work}/long_query_summary",
+        servers=servers or None,
         busy_sessions=busy_sessions,
         long_seconds=long_seconds,
     ).read()

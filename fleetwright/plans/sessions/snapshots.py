@@ -27,6 +27,9 @@ LOCK_WAIT_PREFIX = "Waiting for table"
 LONG_QUERY_SECONDS = 1_800
 BUSY_USER_SESSIONS = 50
 
+# The columns that a server's own process list names differently.
+_SERVER_COLUMNS = {"user": "user_name", "time": "time_s"}
+
 
 def is_active() -> Column:
     """Whether a session is doing something; one with no command or state is taken to be."""
@@ -50,16 +53,23 @@ def once_each(sessions: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def combine_servers(
-    spark: SparkSession, process_lists: Mapping[str, DataFrame | None], taken_at: datetime
+    spark: SparkSession, process_lists: Mapping[str, DataFrame | None], taken_at: datetime | None
 ) -> DataFrame:
-    """One snapshot table from the servers' process lists. A server without one gives no rows."""
+    """One snapshot table from the servers' process lists. A server without one gives no rows.
+
+    Without ``taken_at``, the lists must have their own ``snapshot_ts``.
+    """
     nothing = literal_table(spark, [], schemas.DB_SESSIONS)
+    moment = F.col("snapshot_ts") if taken_at is None else timestamp(taken_at)
+    typed = [F.col(name).cast(kind).alias(name) for name, kind in nothing.dtypes]
     stamped = [
-        rows.withColumns({"server": F.lit(server), "snapshot_ts": timestamp(taken_at)})
+        rows.withColumnsRenamed(_SERVER_COLUMNS)
+        .withColumns({"server": F.lit(server), "snapshot_ts": moment})
+        .select(typed)
         for server, rows in process_lists.items()
         if rows is not None
     ]
-    return union_all([nothing, *[rows.select(*nothing.columns) for rows in stamped]])
+    return union_all([nothing, *stamped])
 
 
 def land_as_text(sessions: DataFrame, path: str, delimiter: str = "^") -> SnapshotTable:

@@ -10,13 +10,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwright.plans.metadata.catalog import harvest_columns
-from fleetwright.plans.mirroring.control import SyncEntry
+from fleetwright.plans.metadata.harvest import harvest_columns, harvest_database, in_portable_terms
+from fleetwright.plans.mirroring.control import ControlTable, SyncEntry
 from fleetwright.plans.mirroring.delta import extract_delta
-from fleetwright.plans.mirroring.sync import copy_delta
+from fleetwright.plans.mirroring.sync import copy_delta, sync_databases
+from fleetwright.plans.sessions.polling import poll_fleet
 from fleetwright.sources.databases import Database, DatabaseTable, read_from_each
 from fleetwright.sources.landing import literal_table
-from tests.support import at, plan_of, rows_of, values_of
+from tests.support import at, landed, plan_of, rows_of, stopping, values_of
 
 SCHEMA = "id bigint, note string, amount decimal(18,2), changed timestamp_ntz"
 ROWS = [
@@ -27,12 +28,14 @@ ROWS = [
 ]
 
 
+def new_database(spark) -> Database:
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=3)
+
+
 @pytest.fixture
 def database(spark) -> Database:
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    embedded = Database(
-        spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=3
-    )
+    embedded = new_database(spark)
     embedded.create(literal_table(spark, ROWS, SCHEMA), "bookings")
     return embedded
 
@@ -110,8 +113,87 @@ def test_column_metadata_is_harvested_from_the_information_schema(spark, databas
 
 def test_an_unreachable_server_is_left_out(spark, database, caplog):
     servers = {"up": database, "down": Database(spark, "jdbc:derby:memory:nowhere")}
-    assert list(read_from_each(servers, "bookings")) == ["up"]
+    assert list(read_from_each(servers, "bookings").tables) == ["up"]
     assert "cannot read bookings on down" in caplog.text
+    with pytest.raises(Exception, match="(?i)misspelt"):
+        read_from_each(servers, "misspelt")
+
+
+def test_a_large_batch_is_committed_in_key_ranges(spark, database):
+    rows = literal_table(spark, [(key, "new", None, None) for key in range(1, 7)], SCHEMA)
+    in_pairs = replace(database, transaction_rows=2)
+    with stopping(Database, "execute", after_calls=2):
+        in_pairs.upsert(rows, "bookings", "id")
+    assert rows_of(database.read("bookings")) == [ROWS[0], *rows_of(rows)[:2], ROWS[3]]
+    in_pairs.upsert(rows, "bookings", "id")
+    assert rows_of(database.read("bookings")) == [ROWS[0], *rows_of(rows), ROWS[3]]
+
+
+def test_two_sources_are_mirrored_by_their_own_keys_across_a_restart(spark, database, tmp_path):
+    secondary, targets = new_database(spark), new_database(spark)
+    usage = literal_table(spark, [(7, at("08:00")), (9, None)], "usage_id bigint, end timestamp_ntz")
+    secondary.create(usage, "usage_log")
+    targets.create(usage.limit(0), "network.usage_log_v2")
+    for schema in ("shop", "archive", "miskeyed"):
+        targets.create(literal_table(spark, [(1, "stale", None, None)], SCHEMA), f"{schema}.bookings")
+    rows = [
+        {"id": 1, "database_name": "archive"},
+        {"id": 2, "database_name": "shop", "key_mark": 0},
+        {"id": 3, "database_name": "miskeyed", "column_list": "note,id"},
+        {"id": 4, "database_name": "network", "table_name": "usage_log_v2", "column_list": "usage_id"},
+    ]
+    state = landed(spark, "sync_state", rows, enabled=True, table_name="bookings", column_list="id")
+    control = ControlTable(spark, DatabaseTable(targets, "sync_state"), str(tmp_path))
+    control.back_up(state)
+    tables = [("shop", "bookings"), ("miskeyed", "bookings"), ("network", "usage_log_v2")]
+    job = {"primary": database, "secondary": secondary}, targets, tables, control, at("12:00")
+
+    with stopping(ControlTable, "save_marks"):
+        sync_databases(*job)
+    sync_databases(*job)
+
+    assert rows_of(targets.read("shop.bookings")) == ROWS[1:]
+    assert rows_of(targets.read("network.usage_log_v2")) == rows_of(usage)
+    assert values_of(targets.read("archive.bookings"), "note") == ["stale"]
+    marks = [(1, None, None), (2, 2**53 + 1, at("12:00")), (3, None, None), (4, 9, at("12:00"))]
+    for stored in (control.read(), control.backup.read()):
+        assert rows_of(stored, "id", "key_mark", "last_sync_at") == marks
+
+
+def test_a_poll_carries_on_past_an_unreachable_server(spark, database, tmp_path):
+    rows = [{"id": 10, "time_s": 1_801}, {"id": 9, "time_s": 9_000}, {"id": 8, "command": "Sleep"}]
+    sessions = landed(spark, "db_sessions", rows, user_name="app", command="Query")
+    as_listed = sessions.withColumnsRenamed({"user_name": "USER", "time_s": "TIME"})
+    database.create(as_listed.drop("server", "snapshot_ts"), "information_schema.processlist")
+    servers = {"up": database, "down": Database(spark, "jdbc:derby:memory:nowhere")}
+
+    for _ in range(2):
+        poll = poll_fleet(spark, servers, str(tmp_path), at("10:00"), busy_sessions=2)
+    assert rows_of(poll.findings) == [
+        ("down", None, False, 0, [], []),
+        ("up", at("10:00"), True, 3, ["app"], [9, 10]),
+    ]
+    assert poll.alerts.read().count() == 3 and list(poll.failures) == ["down"]
+    assert "not found" in poll.failures["down"]
+    nobody = poll_fleet(spark, {"down": servers["down"]}, str(tmp_path), at("10:05"))
+    assert rows_of(nobody.findings) == [("down", None, False, 0, [], [])]
+
+
+def test_chosen_schemas_are_harvested_into_the_catalog(spark, database, tmp_path):
+    database.execute(
+        'CREATE TABLE "é s"."T" ("a" DECIMAL(9,2), "b" INT NOT NULL, "c" CLOB, "d" BIGINT NOT NULL,'
+        ' PRIMARY KEY ("d", "b"), UNIQUE ("a"))'
+    )
+    found = harvest_database(database, str(tmp_path), date(2023, 8, 19), ["é s"])
+    assert [row[2:] for row in rows_of(in_portable_terms(found.columns))] == [
+        ("a", 1, "decimal", True, False, "decimal"),
+        ("b", 2, "integer", False, True, "integer"),
+        ("c", 3, "text", True, False, "clob"),
+        ("d", 4, "bigint", False, True, "bigint"),
+    ]
+    assert (found.report.tables, found.report.columns) == (1, 4)
+    with pytest.raises(Exception, match="(?i)not found|connect"):
+        harvest_database(Database(spark, "jdbc:derby:memory:nowhere"), str(tmp_path), date.min)
 
 
 def test_the_login_is_not_shown(spark):
