@@ -9,6 +9,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwright.functions.text import is_filled
 from fleetwright.functions.times import MICROSECOND, MINUTE, folder_text, micros_between
 from fleetwright.operators.keyed import union_all
 from fleetwright.operators.ordered import with_burst
@@ -31,6 +32,8 @@ CAUSE_WEIGHTS = {
 _HOURLY_REPEAT = 125 * MINUTE
 _USUAL_REPEAT = 12 * MINUTE
 
+INCIDENT_LINK = 30 * MINUTE
+
 
 def fleet_alerts(
     probes: DataFrame, collector_lines: DataFrame, mentions: Sequence[str] = ()
@@ -93,22 +96,55 @@ def collapse_repeats(findings: DataFrame) -> DataFrame:
     )
 
 
+def systems_over_time(server_topology: DataFrame) -> DataFrame:
+    """The ``system`` of each server and host as a ``subject``, ``since`` and ``until`` when.
+
+    A server's system is its cluster, or else its host; a host that is shared belongs to the first
+    of its servers' systems. A listing holds until another differs, and the first also holds before.
+    """
+    host = F.when(is_filled(F.col("host")), F.lower("host"))
+    cluster = F.when(is_filled(F.col("cluster_name")), F.col("cluster_name"))
+    system = F.coalesce(cluster, _own_system(host))
+    daily = (
+        server_topology.where(system.isNotNull())
+        .withColumn("subject", F.explode(F.array_compact(F.array("server", host))))
+        .groupBy("subject", F.col("listed_on").cast("timestamp_ntz").alias("day"))
+        .agg(F.min(system).alias("system"))
+    )
+    by_day = Window.partitionBy("subject").orderBy("day")
+    return (
+        daily.withColumn("before", F.lag("system").over(by_day))
+        .where(~F.col("before").eqNullSafe(F.col("system")))
+        .select(
+            "subject",
+            "system",
+            F.when(F.isnotnull("before"), F.col("day")).alias("since"),
+            F.lead("day").over(by_day).alias("until"),
+        )
+    )
+
+
 def group_incidents(
-    findings: DataFrame, topology: DataFrame | None = None, link: timedelta = 30 * MINUTE
+    findings: DataFrame, topology: DataFrame | None = None, link: timedelta = INCIDENT_LINK
 ) -> DataFrame:
     """Group findings into incidents, with one row for each kind that takes part, ranked as a cause.
 
     An incident is the conditions of one system that begin within ``link`` of each other, so a disk
     that has been full for days does not tie a week's outages together. ``topology`` maps
-    ``subject`` to ``system``; otherwise the host ``ssh-NAME`` and the server ``NAME`` are one
-    system. A kind's ``likelihood`` is its share of the incident's weight, which starts at
-    :data:`CAUSE_WEIGHTS` and halves for every third of ``link`` that the kind set in late.
+    ``subject`` to ``system``, for good or as :func:`systems_over_time` does; otherwise the host
+    ``ssh-NAME`` and the server ``NAME`` are one system. A kind's ``likelihood`` is its share of the
+    incident's weight, which starts at :data:`CAUSE_WEIGHTS` and halves for every third of ``link``
+    that the kind set in late.
     """
     with stage(findings) as found:
         conditions = stage(collapse_repeats(found.rows)).rows
-    system = F.regexp_replace("subject", r"\Assh-", "")
+    system = _own_system(F.col("subject"))
     if topology is not None:
-        conditions = conditions.join(topology.select("subject", "system"), "subject", "left")
+        onset, holds = F.col("onset"), F.col("subject") == F.col("listed")
+        if "since" in topology.columns:
+            holds &= F.isnull("since") | (F.col("since") <= onset)
+            holds &= F.isnull("until") | (onset < F.col("until"))
+        conditions = conditions.join(topology.withColumnRenamed("subject", "listed"), holds, "left")
         system = F.coalesce("system", system)
 
     evidence = F.concat_ws(": ", "subject", "detail")
@@ -138,3 +174,7 @@ def group_incidents(
         "evidence",
         "alerts",
     )
+
+
+def _own_system(subject: Column) -> Column:
+    return F.regexp_replace(subject, r"\Assh-", "")

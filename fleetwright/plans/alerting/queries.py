@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +30,14 @@ def fleet_alert_table(
     return write_alerts(alerts, f"{work_folder(spark, work_dir)}/fleet_alerts").read()
 
 
-def incident_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group related alerts of all monitors into incidents and rank their likely causes."""
+def incident_grouping(
+    spark: SparkSession, data_dir: str, *, link: timedelta = fleet.INCIDENT_LINK
+) -> DataFrame:
+    """Group the alerts of servers, their hosts and clusters into incidents, and rank the causes."""
     findings = fleet.all_findings(
         read_table(spark, data_dir, "db_probes"),
         read_table(spark, data_dir, "db_sessions"),
         read_table(spark, data_dir, "collector_lines"),
     )
-    return fleet.group_incidents(findings)
+    topology = fleet.systems_over_time(read_table(spark, data_dir, "server_topology"))
+    return fleet.group_incidents(findings, topology, link)

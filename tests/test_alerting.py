@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from fleetwright.functions.times import HOUR
 from fleetwright.plans.alerting import fleet, queries
 from fleetwright.sources.landing import literal_table, read_table
-from tests.support import at, rows_of, sample_data
+from tests.support import at, landed, rows_of, sample_data
 
 FINDINGS = "kind string, subject string, detail string, alert_ts timestamp_ntz"
 
@@ -65,3 +66,24 @@ def test_every_finding_is_in_exactly_one_incident(spark):
     assert alerts == Counter(row.kind for row in findings.collect())
     assert alerts.keys() == fleet.CAUSE_WEIGHTS.keys()
     assert all(total == pytest.approx(1, abs=1e-5) for total in likelihoods.values())
+
+
+def test_alerts_follow_a_server_and_its_host_from_one_cluster_to_another(spark):
+    listings = [
+        {"listed_on": date(2023, 8, day), "cluster_name": name}
+        for day, name in ((10, "old"), (11, "old"), (15, "new"))
+    ]
+    topology = landed(spark, "server_topology", listings, server="db", host="SSH-Box")
+    rows = [
+        (kind, subject, "", at(f"08-{day} 00:00"))
+        for day, cluster in (("01", "old"), ("14", "old"), ("15", "new"))
+        for kind, subject in (("outage", "db"), ("memory", "ssh-box"), ("cluster", cluster))
+    ]
+    incidents = fleet.group_incidents(
+        literal_table(spark, rows, FINDINGS), fleet.systems_over_time(topology)
+    )
+    assert rows_of(incidents.groupBy("started_at", "system").count()) == [
+        (at("08-01 00:00"), "old", 3),
+        (at("08-14 00:00"), "old", 3),
+        (at("08-15 00:00"), "new", 3),
+    ]
