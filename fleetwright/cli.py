@@ -7,7 +7,7 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 from typing import get_args, get_origin, get_type_hints
 
 from fleetwright.registry import Queries, ready_made
@@ -23,7 +23,7 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_DURATION_UNITS[text[-1]]: int(text[:-1])})
 
 
-_PARSERS = {datetime: datetime.fromisoformat, timedelta: duration}
+_PARSERS = {datetime: datetime.fromisoformat, time: time.fromisoformat, timedelta: duration}
 
 
 def build_parser(queries: Queries | None = None) -> argparse.ArgumentParser:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,19 @@ def database_status_monitor(
     spark: SparkSession,
     data_dir: str,
     *,
+    low_priority: Sequence[str] = status.LOW_PRIORITY_PREFIXES,
+    mentions: Sequence[str] = (),
     since: datetime | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Classify every probe, add it to the status history, write the alerts, return the history."""
     work = work_folder(spark, work_dir)
     return status.monitor_status(
-        _probes(spark, data_dir, since), f"{work}/status_history", f"{work}/outage_alerts"
+        _probes(spark, data_dir, since),
+        f"{work}/status_history",
+        f"{work}/outage_alerts",
+        low_priority,
+        mentions,
     ).read()
 
 

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.functions.times import DAY, HOUR, MICROSECOND, MINUTE, period_no, timestamp
+from fleetwright.operators.ordered import by_time, least, over_preceding
+
 CAPTURE = ["conn_id", "captured_at"]
 LINE = [*CAPTURE, "line_no"]
 
+# When each kind of capture is due: in every clock-aligned period, so long after its start.
+SCHEDULES = {
+    ("ps", "cluster", "feed"): (5 * MINUTE, [0 * HOUR]),
+    ("df", "df_base64"): (HOUR, [0 * HOUR]),
+    ("ls_source", "ls_dest", "ps_archiver"): (DAY, [hour * HOUR for hour in (4, 5, 6, 7)]),
+}
+
 
 def lines_of(collector_lines: DataFrame, *kinds: str) -> DataFrame:
     """The lines of some kinds of command, each once."""
@@ -17,3 +29,34 @@ def lines_of(collector_lines: DataFrame, *kinds: str) -> DataFrame:
 def host_label() -> Column:
     """How alerts name a host: its name without ``ssh-``, cut to 16 characters, and its address."""
     return F.concat_ws(" - ", F.upper(F.substring("conn_id", 5, 16)), "address")
+
+
+def find_gaps(collector_lines: DataFrame, run_time: datetime) -> DataFrame:
+    """The stretches after a capture in which others were due but none came, up to the run time."""
+
+    def due_by(moment: Column) -> Column:
+        counts = [
+            F.when(
+                F.col("kind").isin(*kinds),
+                sum(period_no(moment - F.lit(delay), period) for delay in delays),
+            )
+            for kinds, (period, delays) in SCHEDULES.items()
+        ]
+        return F.coalesce(*counts)
+
+    series, start = ["conn_id", "kind"], F.col("captured_at")
+    scheduled = collector_lines.where(F.col("kind").isin(*sum(SCHEDULES, ())))
+    captures = scheduled.select(*series, start).distinct()
+    backwards = by_time("captured_at").backwards()
+    end = F.coalesce("next_capture", timestamp(run_time))
+    return (
+        over_preceding(captures, series, backwards, next_capture=least(start))
+        .select(
+            *series,
+            start.alias("gap_start"),
+            end.alias("gap_end"),
+            (due_by(end - F.lit(MICROSECOND)) - due_by(start)).alias("missed_polls"),
+            F.isnull("next_capture").alias("still_open"),
+        )
+        .where(F.col("missed_polls") > 0)
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright.plans.defaults import RUN_TIME, work_folder
-from fleetwright.plans.hosts import backups, clusters, disks, memory
+from fleetwright.plans.hosts import backups, captures, clusters, disks, memory
 from fleetwright.sources.landing import read_polls
 
 
@@ -29,12 +31,26 @@ def disk_usage_monitor(
     spark: SparkSession,
     data_dir: str,
     *,
+    threshold: int = disks.CURRENT_RULE.threshold,
+    host_thresholds: Sequence[str] = (),
+    more_mounts: Sequence[str] = (),
+    mentions: Sequence[str] = (),
     since: datetime | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Alert on watched mounts at or over their host's threshold, and return the alert table."""
-    path = f"{work_folder(spark, work_dir)}/disk_alerts"
-    return disks.monitor_disks(_lines(spark, data_dir, since), path).read()
+    """Alert on watched mounts at or over their host's threshold, and return the alert table.
+
+    Host thresholds are written as PREFIX=PERCENT.
+    """
+    path, usual = f"{work_folder(spark, work_dir)}/disk_alerts", disks.CURRENT_RULE
+    given = (each.rpartition("=") for each in host_thresholds)
+    rule = replace(
+        usual,
+        watches=[*usual.watches, *map(disks.Watch, more_mounts)],
+        threshold=threshold,
+        host_thresholds={**usual.host_thresholds, **{host: int(limit) for host, _, limit in given}},
+    )
+    return disks.monitor_disks(_lines(spark, data_dir, since), path, rule, mentions).read()
 
 
 def disk_monitor_encoded(
@@ -75,12 +91,16 @@ def memory_monitor(
     spark: SparkSession,
     data_dir: str,
     *,
+    threshold: float = memory.MemoryRule.threshold,
+    earliest: time = memory.MemoryRule.earliest,
+    latest: time = memory.MemoryRule.latest,
     since: datetime | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Report a host's largest processes when one uses 60 percent of memory in the early morning."""
     path = f"{work_folder(spark, work_dir)}/memory_alerts"
-    return memory.monitor_memory(_lines(spark, data_dir, since), path)
+    rule = memory.MemoryRule(threshold, earliest, latest)
+    return memory.monitor_memory(_lines(spark, data_dir, since), path, rule)
 
 
 def cluster_monitor(
@@ -130,6 +150,13 @@ def backup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return backups.daily_coverage(_lines(spark, data_dir))
 
 
+def collector_gaps(
+    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Find the stretches in which captures stopped, so that silence is not taken for health."""
+    return captures.find_gaps(_lines(spark, data_dir), run_time)
+
+
 def _lines(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
     return read_polls(spark, data_dir, "collector_lines", since)
 

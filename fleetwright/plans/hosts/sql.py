@@ -248,3 +248,22 @@ SELECT *, (
        ) AS days_since_stored
 FROM days d
 """
+
+COLLECTOR_GAPS = """
+WITH pairs AS (
+    SELECT *, lead(captured_at) OVER (PARTITION BY conn_id, kind ORDER BY captured_at) AS next_at
+    FROM (SELECT DISTINCT conn_id, kind, captured_at FROM collector_lines)
+)
+SELECT conn_id, kind, captured_at AS gap_start,
+       coalesce(next_at, TIMESTAMP '2023-08-20') AS gap_end,
+       len([
+           due FOR due IN range(time_bucket(INTERVAL 5 MINUTE, captured_at) + INTERVAL 5 MINUTE,
+                                gap_end, INTERVAL 5 MINUTE)
+           IF kind IN ('ps', 'cluster', 'feed')
+           OR kind IN ('df', 'df_base64') AND minute(due) = 0
+           OR kind IN ('ls_source', 'ls_dest', 'ps_archiver') AND minute(due) = 0
+              AND hour(due) BETWEEN 4 AND 7
+       ]) AS missed_polls,
+       next_at IS NULL AS still_open
+FROM pairs WHERE missed_polls > 0
+"""
