@@ -179,6 +179,7 @@ def _rendered(members: DataFrame, template: Template) -> DataFrame:
     """Join each window's turns, and find its targets by summing the lengths before them."""
     window = ["conversation", "first_turn"]
     earlier = Window.partitionBy(window).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.zeroifnull(F.sum(F.length("written")).over(earlier))
     is_new = F.col("place") >= F.col("first_turn")
     target = F.struct(F.col("at").alias("start"), (F.col("at") + F.length("text")).alias("end"))
     in_order = F.array_sort(F.collect_list(F.struct("place", "written")))
@@ -187,7 +188,7 @@ def _rendered(members: DataFrame, template: Template) -> DataFrame:
         .withColumn("text", template.escape(F.col("text")))
         .withColumn("header", template.header(F.col("role")))
         .withColumn("written", F.concat("header", "text", F.lit(template.closing + "\n")))
-        .withColumn("at", F.zeroifnull(F.sum(F.length("written")).over(earlier)) + F.length("header"))
+        .withColumn("at", before + F.length("header"))
         .groupBy(window)
         .agg(
             F.array_join(in_order["written"], "").alias("text"),
@@ -197,7 +198,9 @@ def _rendered(members: DataFrame, template: Template) -> DataFrame:
                 F.collect_list(F.when(is_new & (F.col("role") == "assistant"), target))
             ).alias("loss_spans"),
         )
-        .select("conversation.conv_id", "first_turn", "text", "n_tokens", "n_repeated", "loss_spans")
+        .select(
+            "conversation.conv_id", "first_turn", "text", "n_tokens", "n_repeated", "loss_spans"
+        )
     )
 
 

@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.llm.batches import Columns, Words, byte_kinds, map_texts, ranges
-from fleetwright.llm.scratch import Scratch, broadcast_if_few, settle, spread_join
+from fleetwright.llm.scratch import broadcast_if_few, settle, spread_join
 from fleetwright.llm.tables import not_among, row_key
+from fleetwright.sources.staging import staging_only_the_result
 
 _WORD_BYTES = byte_kinds(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -74,10 +75,9 @@ def find_contamination(
     cover. Every row gives one result, repeated ones too. Repeated items count once; an item
     without an id contaminates, but is not listed.
     """
-    scanned, found = _search(documents, benchmark, matching)
     hits = F.coalesce("hits", F.array())
     n_hit = F.aggregate(hits, F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
-    return scanned.join(found, "document", "left").select(
+    return _search(documents, benchmark, matching).select(
         "document.doc_id",
         "n_words",
         hits.alias("hits"),
@@ -91,31 +91,30 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that hold no window of any item, with all their columns."""
-    _, found = _search(documents, benchmark, matching)
+    found = _search(documents, benchmark, matching).where(F.isnotnull("hits"))
     return not_among(documents, row_key(), broadcast_if_few(settle(found.select("document"))))
 
 
-def _search(
-    documents: DataFrame, benchmark: DataFrame, matching: Matching
-) -> tuple[DataFrame, DataFrame]:
-    """Every ``document`` with its ``n_words``; and those with matches, with what matched."""
-    with Scratch() as scratch:
-        items = scratch.stage(_items(benchmark, matching), widths=F.collect_set("width"))
-        widths = sorted(items.measures["widths"])
-        scanned = settle(_passages(documents, _bitmap(items.rows), widths, matching)).rows
-        occurrences = scratch.stage(_occurrences(scanned, widths, matching))
-        windows = scratch.stage(_windows(items.rows, matching)).rows
-        prefixes = scratch.stage(_prefixes(windows, occurrences.rows, matching)).rows
-        matches = scratch.stage(_verified(spread_join(occurrences, prefixes, ["shingle"]))).rows
-
-        # A window that a document repeats, or that many items share, is paired with each just once.
-        held = scratch.stage(matches.select("document", "window").distinct())
-        item_ids = (
-            spread_join(held, windows.select("window", "item_id"), ["window"])
-            .groupBy("document")
-            .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-        )
-        return scanned, settle(_hits(matches).join(item_ids, "document")).rows
+@staging_only_the_result
+def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each row's ``document`` key and ``n_words``, and its ``hits`` and ``item_ids`` or nulls."""
+    items = settle(_items(benchmark, matching), widths=F.collect_set("width"))
+    widths = sorted(items.measures["widths"])
+    scanned = settle(_passages(documents, _bitmap(items.rows), widths, matching)).rows
+    occurrences = settle(_occurrences(scanned, widths, matching))
+    windows = settle(_windows(items.rows, matching)).rows
+    prefixes = settle(_prefixes(windows, occurrences.rows, matching)).rows
+    matches = settle(_verified(spread_join(occurrences, prefixes, ["shingle"]))).rows
+
+    # A window that a document repeats, or that many items share, is paired with each just once.
+    held = settle(matches.select("document", "window").distinct())
+    item_ids = (
+        spread_join(held, windows.select("window", "item_id"), ["window"])
+        .groupBy("document")
+        .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    )
+    found = _hits(matches).join(item_ids, "document")
+    return scanned.drop("passages").join(found, "document", "left")
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:

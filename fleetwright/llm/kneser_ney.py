@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fleetwright.llm import ngrams
 from fleetwright.llm.batches import Columns, map_batches, map_texts
 from fleetwright.llm.ngrams import FIRST_WORD, START, UNKNOWN, Lexicon
-from fleetwright.llm.scratch import Scratch, settle
+from fleetwright.llm.scratch import settle
 from fleetwright.operators.keyed import union_all
 from fleetwright.sources.staging import Staged
 
@@ -177,14 +177,14 @@ def _lexicon(
         return {"word": words.spelling_hashes().view(np.int64), "n": np.bincount(words.codes)}
 
     seen = map_texts(trusted, [], words_of, "word bigint, n bigint")
-    with Scratch() as scratch:
-        words = scratch.stage(seen.groupBy("word").agg(F.sum("n").alias("n")), tokens=F.sum("n"))
-        # Distinct counts number at most the square root of twice the tokens.
-        at_least = words.count
-        for count, alike in sorted(words.rows.groupBy("n").count().collect()):
-            min_count = max(min_count, count + 1) if at_least > max_vocabulary else min_count
-            at_least -= alike
-        known = words.rows.where(F.col("n") >= min_count).toArrow().sort_by("word")
+    words = settle(seen.groupBy("word").agg(F.sum("n").alias("n")), tokens=F.sum("n"))
+    # Distinct counts number at most the square root of twice the tokens.
+    at_least = words.count
+    for count, alike in sorted(words.rows.groupBy("n").count().collect()):
+        min_count = max(min_count, count + 1) if at_least > max_vocabulary else min_count
+        at_least -= alike
+    known = words.rows.where(F.col("n") >= min_count).toArrow().sort_by("word")
+    words.discard()
 
     counts, texts = known["n"].to_numpy(), trusted.count()
     tokens = (words.measures["tokens"] or 0) + texts

@@ -55,7 +55,9 @@ _UNDER = _GRANT + r"(?:(?:[\w.]+ ){1,8}?(?:or|and) )?(?:the |an? )?"
 _VERSION = r"(?: version| ?v)? ?(\d(?:\.\d)?)"
 _BY_THE_FSF = r"(?: as published by the free software foundation)?(?: either)?"
 # A name that is also an ordinary word counts only in a tag, or if what follows fits a licence.
-_AS_LICENSE = r"(?:(?<=identifier \w{3,6})|(?=$| (?:license|software|style|version|v?\d|or|and|copyright)\b))"
+_AS_LICENSE = (
+    r"(?:(?<=identifier \w{3,6})|(?=$| (?:license|software|style|version|v?\d|or|and|copyright)\b))"
+)
 
 # Licences that a notice names: identifier, category, how it is written, and if it has versions.
 _NAMED = (
@@ -124,7 +126,9 @@ _CLAUSES = (
     Sentence("zlib_grant", "permission is granted to anyone to use this software for any purpose"),
     Sentence("zlib_origin", "the origin of this software must not be misrepresented"),
     Sentence("unencumbered", "this is free and unencumbered software"),
-    Sentence("public_domain", "(?<!not )(?:released into|dedicated to|placed in) the public domain"),
+    Sentence(
+        "public_domain", "(?<!not )(?:released into|dedicated to|placed in) the public domain"
+    ),
 )
 
 # Longer sequences come before the shorter ones that they contain.

@@ -22,9 +22,9 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.llm.scratch import Scratch, settle, spread_join
+from fleetwright.llm.scratch import settle, spread_join
 from fleetwright.llm.tables import or_empty, row_key, unused_name
-from fleetwright.sources.staging import Staged
+from fleetwright.sources.staging import Staged, staging_only_the_result
 
 _SHORT_PIECE = 32
 _MOST_CHOICES_OF_BLOCKS = 16
@@ -43,14 +43,18 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int
     """
     if max_edits < 1 or min_chars < max_edits:
         raise ValueError("max_edits must be at least 1 and at most min_chars")
-    with Scratch() as scratch:
-        firsts = scratch.stage(_first_occurrences(documents, max_edits, min_chars)).rows
-        halves = firsts.select("place", F.explode("contexts").alias("context"))
-        suspects = _per_document(_with_shared_context(scratch, scratch.stage(halves)))
-        pieces = _narrow(scratch, _whole_lines(documents, suspects, max_edits), max_edits)
-        repeats = _with_earlier_neighbour(scratch, _variants(pieces, max_edits), max_edits)
-        kept = settle(_per_document(firsts.join(repeats, "place", "left_anti"))).rows
-    return _keep_only(documents, kept, min_chars)
+    return _keep_only(documents, _original_lines(documents, max_edits, min_chars), min_chars)
+
+
+@staging_only_the_result
+def _original_lines(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Each ``document`` with the ``line_nos`` of its lines that have no earlier neighbour."""
+    firsts = settle(_first_occurrences(documents, max_edits, min_chars)).rows
+    coarse = firsts.select("place", F.explode("contexts").alias("context"))
+    suspects = _per_document(_with_shared_context(settle(coarse)))
+    pieces = _narrow(_whole_lines(documents, suspects, max_edits), max_edits)
+    repeats = _with_earlier_neighbour(_variants(pieces, max_edits), max_edits)
+    return _per_document(firsts.join(repeats, "place", "left_anti"))
 
 
 def _first_occurrences(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
@@ -58,8 +62,9 @@ def _first_occurrences(documents: DataFrame, max_edits: int, min_chars: int) ->
 
     These cover the whole line several times over, so they also stand for its text.
     """
+    numbered = F.posexplode(_lines()).alias("line_no", "line")
     lines = (
-        documents.select(row_key().alias("document"), F.posexplode(_lines()).alias("line_no", "line"))
+        documents.select(row_key().alias("document"), numbered)
         .withColumn("size", F.length("line"))
         .where(F.col("size") >= min_chars)
     )
@@ -69,16 +74,15 @@ def _first_occurrences(documents: DataFrame, max_edits: int, min_chars: int) ->
         outside, _ = _apply(cut, F.col("line"), variant_size, 2 * max_edits, max_edits)
         return F.xxhash64(variant_size, cut["edges"], *outside)
 
-    return lines.groupBy(F.transform(_cuts(2 * max_edits, max_edits), context).alias("contexts")).agg(
-        F.min(F.struct("document", "line_no")).alias("place")
-    )
+    contexts = F.transform(_cuts(2 * max_edits, max_edits), context).alias("contexts")
+    return lines.groupBy(contexts).agg(F.min(F.struct("document", "line_no")).alias("place"))
 
 
-def _with_shared_context(scratch: Scratch, pieces: Staged) -> DataFrame:
+def _with_shared_context(pieces: Staged) -> DataFrame:
     """The rows whose ``context`` also occurs in another line."""
     line = F.xxhash64(F.isnull("place.document.doc_id"), "place")
     shared = pieces.rows.groupBy("context").agg((F.min(line) != F.max(line)).alias("shared"))
-    contexts = scratch.stage(shared.where("shared").select("context")).rows
+    contexts = settle(shared.where("shared").select("context")).rows
     return spread_join(pieces, contexts, ["context"], "left_semi")
 
 
@@ -97,7 +101,7 @@ def _whole_lines(documents: DataFrame, wanted: DataFrame, max_edits: int) -> Dat
     )
 
 
-def _narrow(scratch: Scratch, lines: DataFrame, max_edits: int) -> DataFrame:
+def _narrow(lines: DataFrame, max_edits: int) -> DataFrame:
     """Move text from pieces into their contexts, keeping shared contexts, until all are short."""
     too_many = (n for n in count(max_edits + 2) if comb(n, max_edits) > _MOST_CHOICES_OF_BLOCKS)
     blocks = next(too_many) - 1
@@ -108,7 +112,7 @@ def _narrow(scratch: Scratch, lines: DataFrame, max_edits: int) -> DataFrame:
     layout = F.concat_ws(",", F.hex("context"), "size", F.col("cut.edges").cast("string"))
     context = F.unhex(F.md5(F.concat(layout, *outside)))
 
-    pieces = scratch.stage(lines, long=F.count_if(is_long))
+    pieces = settle(lines, long=F.count_if(is_long))
     short = pieces.rows.where(~is_long)
     while pieces.measures["long"]:
         finer = (
@@ -116,10 +120,12 @@ def _narrow(scratch: Scratch, lines: DataFrame, max_edits: int) -> DataFrame:
             .withColumn("size", variant_size)
             .withColumn("cut", F.explode(_cuts(blocks, max_edits)))
             .where(F.col("cut.deletions") == F.col("deletions"))
-            .select("place", F.concat(*inside).alias("piece"), context.alias("context"), "deletions")
+            .select(
+                "place", F.concat(*inside).alias("piece"), context.alias("context"), "deletions"
+            )
         )
-        shared = _with_shared_context(scratch, scratch.stage(finer))
-        pieces = scratch.stage(shared.distinct(), long=F.count_if(is_long))
+        shared = _with_shared_context(settle(finer))
+        pieces = settle(shared.distinct(), long=F.count_if(is_long))
         short = short.unionByName(pieces.rows.where(~is_long))
     return short
 
@@ -174,17 +180,17 @@ def _variants(pieces: DataFrame, max_edits: int) -> DataFrame:
     return variants.select(key.alias("key"), "place", "context", "piece")
 
 
-def _with_earlier_neighbour(scratch: Scratch, variants: DataFrame, max_edits: int) -> DataFrame:
+def _with_earlier_neighbour(variants: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each line whose edit distance to an earlier one is verified to be small."""
-    keyed = scratch.stage(variants)
+    keyed = settle(variants)
     earliest = (
         keyed.rows.groupBy("key")
         .agg(F.min(F.struct("place", "context", "piece")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
     )
     return (
-        spread_join(keyed, scratch.stage(earliest).rows, ["key"])
-        .where((F.col("first.place") < F.col("place")) & (F.col("first.context") == F.col("context")))
+        spread_join(keyed, settle(earliest).rows, ["key"])
+        .where("first.place < place AND first.context = context")
         .where(F.levenshtein("first.piece", "piece") <= max_edits)
         .select("place")
         .distinct()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.numbers import floor_div
 from fleetwright.llm.batches import Columns, map_batches, ranges
-from fleetwright.llm.scratch import Scratch, settle
+from fleetwright.llm.scratch import settle
 from fleetwright.llm.tables import or_empty, row_key, unused_name
 from fleetwright.operators.ordered import Order, over_preceding, total
 from fleetwright.sources.landing import literal_table
@@ -117,9 +117,9 @@ def plan_mix(
     block_size = max(block_size, math.ceil(sum(wanted) / _MOST_BLOCKS))
     quotas = [-(-each // block_size) for each in wanted]
     blocks = _dealt_blocks(spark, quotas, max(math.ceil(sum(wanted) / shard_size), 1), seed)
-    with Scratch() as scratch:
-        copies = scratch.stage(_copies(members, block_size, seed)).rows
-        draws = settle(copies.join(blocks, ["source_no", "block"]).select("key", "epoch", "shard"))
+    with settle(_copies(members, block_size, seed)) as copies:
+        dealt = copies.rows.join(blocks, ["source_no", "block"])
+        draws = settle(dealt.select("key", "epoch", "shard"))
     return Mix(members.select("key", "size", "source_size", "target"), draws.rows, seed)
 
 

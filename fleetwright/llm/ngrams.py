@@ -81,7 +81,9 @@ class Lexicon:
         return looked_up(self.hashes, self.ids, hashes, UNKNOWN)
 
 
-def looked_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, default: float) -> np.ndarray:
+def looked_up(
+    keys: np.ndarray, values: np.ndarray, asked: np.ndarray, default: float
+) -> np.ndarray:
     """The value of each asked key among sorted ``keys``, or the default."""
     if not len(keys):
         return np.full(len(asked), default)

@@ -119,7 +119,7 @@ def fit_references(
 def judge_quality(
     documents: DataFrame, references: Mapping[str, Reference], limits: Limits = Limits()
 ) -> DataFrame:
-    """Each row's ``doc_id``, base counts, ``base_failed``, both distances and whether it is ``kept``.
+    """Each row's ``doc_id``, base counts, ``base_failed``, both distances and ``kept``.
 
     Words are split at ASCII white space. ``n_repeat_words`` counts the words in runs of three that
     occur more than once, and ``n_dup_lines`` the lines with a word that equal an earlier one.
@@ -266,7 +266,8 @@ def _word_shares(texts: DataFrame, min_words: int) -> DataFrame:
         uses, counts = np.unique(words.owners() * kinds + words.codes, return_counts=True)
         text, code = np.divmod(uses, kinds)
         shares = counts * _WHOLE_SHARE // sizes[text] * (sizes[text] >= min_words)
-        pairs = pa.array(langs.indices.to_numpy()[text] * np.int64(kinds) + code).dictionary_encode()
+        lang = langs.indices.to_numpy()[text].astype(np.int64)
+        pairs = pa.array(lang * kinds + code).dictionary_encode()
         lang, code = np.divmod(pairs.dictionary.to_numpy(), kinds)
         return {
             "lang": langs.dictionary.take(lang),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +26,6 @@ def settle(rows: DataFrame, **measures: Column) -> Staged:
         return stage(rows, **measures)
 
 
-class Scratch(ExitStack):
-    """A ``with`` block whose staged tables are discarded at its end."""
-
-    def stage(self, rows: DataFrame, **measures: Column) -> Staged:
-        """Stage ``rows`` until the block ends."""
-        return self.enter_context(settle(rows, **measures))
-
-
 def broadcast_if_few(keys: Staged) -> DataFrame:
     """A table of fixed-width keys: broadcast if its count allows, else joined by a shuffle."""
     return F.broadcast(keys.rows) if keys.count <= _MOST_KEYS_TO_BROADCAST else keys.rows

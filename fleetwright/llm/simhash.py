@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from fleetwright.llm.batches import Columns, as_bytes, map_batches, map_texts
 from fleetwright.llm.gray_index import GrayIndex, Patterns, gray_rank
-from fleetwright.llm.scratch import Scratch, settle, spread_join
+from fleetwright.llm.scratch import settle, spread_join
 from fleetwright.llm.tables import among, row_key
 from fleetwright.operators.graphs import connected_components
-from fleetwright.sources.staging import Staged
+from fleetwright.sources.staging import Staged, staging_only_the_result
 
 # Cells grow beyond their usual size rather than outnumber this, which bounds the upper index.
 _MOST_FULL_CELLS = 1 << 18
@@ -52,7 +52,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, cell_size: int = 8_192
 ) -> DataFrame:
-    """Exactly one row of each group, the one with the least id, with all its columns."""
+    """Exactly one row of each group, the one with the least id, with all its columns.
+
+    Of rows that are equal in id and text, any one stays.
+    """
     grouped = _with_leaders(documents, shingle_words, max_distance, cell_size)
     leaders = grouped.where(F.col("document") == F.col("leader")).select("leader")
     kept = among(documents, row_key(), leaders)
@@ -86,33 +89,31 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > voters).tobytes()
 
 
+@staging_only_the_result
 def _with_leaders(
     documents: DataFrame, shingle_words: int, max_distance: int, cell_size: int
 ) -> DataFrame:
     """Each ``document`` key with its ``fingerprint`` and the key of its group's ``leader``."""
     ids_first = F.struct(F.isnull("document.doc_id").alias("anonymous"), "document")
-    with Scratch() as scratch:
-        prints = scratch.stage(fingerprints(documents, shingle_words))
-        distinct = scratch.stage(
-            prints.rows.groupBy("fingerprint").agg(F.min(ids_first).alias("first"))
-        )
-        components = connected_components(_links(scratch, distinct, max_distance, cell_size))
-        labelled = scratch.stage(
-            distinct.rows.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-        )
-        least = scratch.stage(labelled.rows.groupBy("label").agg(F.min("first").alias("least")))
-        linked = spread_join(labelled, least.rows, ["label"]).select("fingerprint", "least")
-        leaders = distinct.rows.join(linked, "fingerprint", "left").select(
-            "fingerprint", F.coalesce("least", "first")["document"].alias("leader")
-        )
-        return settle(spread_join(prints, scratch.stage(leaders).rows, ["fingerprint"])).rows
-
-
-def _links(scratch: Scratch, distinct: Staged, radius: int, cell_size: int) -> DataFrame:
+    prints = settle(fingerprints(documents, shingle_words))
+    distinct = settle(prints.rows.groupBy("fingerprint").agg(F.min(ids_first).alias("first")))
+    components = connected_components(_links(distinct, max_distance, cell_size))
+    labelled = settle(
+        distinct.rows.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    )
+    least = settle(labelled.rows.groupBy("label").agg(F.min("first").alias("least")))
+    linked = spread_join(labelled, least.rows, ["label"]).select("fingerprint", "least")
+    leaders = distinct.rows.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("least", "first")["document"].alias("leader")
+    )
+    return spread_join(prints, settle(leaders).rows, ["fingerprint"])
+
+
+def _links(distinct: Staged, radius: int, cell_size: int) -> DataFrame:
     """Edges ``src``, ``dst`` that connect the same fingerprints as all links within the radius."""
     cell_size = max(cell_size, math.ceil(distinct.count / _MOST_FULL_CELLS))
-    cells = scratch.stage(_cells(distinct.rows, cell_size)).rows
-    pairs = scratch.stage(_neighbouring_cells(cells.drop("members"), radius))
+    cells = settle(_cells(distinct.rows, cell_size)).rows
+    pairs = settle(_neighbouring_cells(cells.drop("members"), radius))
     joined = pairs.rows
     for side in ("low", "high"):
         members = cells.select(F.col("cell").alias(side), F.col("members").alias(f"{side}_members"))

@@ -55,7 +55,8 @@ FROM docs LEFT JOIN repeats USING (doc_id)
 
 URL_RULE_MATCHES = f"""
 WITH parsed AS (
-    SELECT page_id, translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_LOWER}) AS host,
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_LOWER}) AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages),
 rules(domain, prefix) AS (

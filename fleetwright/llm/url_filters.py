@@ -2,7 +2,7 @@
 
 Good sites seldom link to bad ones. So trust flows from trusted hosts along their links, as a
 personalised PageRank, and distrust flows from blocked hosts back to those that link to them
-(Gyöngyi et al., 2004; Krishnan and Raj, 2006). A host that gets more distrust than trust is blocked.
+(Gyöngyi et al., 2004; Krishnan and Raj, 2006). A host with more distrust than trust is blocked.
 
 Only built-in Spark functions are used.
 """
@@ -17,10 +17,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.llm.scratch import Scratch, settle, spread_join
+from fleetwright.llm.scratch import settle, spread_join
 from fleetwright.llm.tables import or_empty
 from fleetwright.operators.joins import Salting
 from fleetwright.operators.keyed import union_all
+from fleetwright.sources.staging import staging_only_the_result
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#\s"'<>]+)"""
@@ -56,7 +57,7 @@ class Propagation:
     """How standing spreads, and when it blocks a host.
 
     A seed of full weight gives out a mass of one, however many seeds there are, so ``min_distrust``
-    means the same in any corpus. Spreading ends when less than ``tolerance`` of the mass still moves.
+    means the same in any corpus. Spreading ends when only ``tolerance`` of the mass still moves.
     """
 
     damping: float = 0.85
@@ -68,37 +69,36 @@ class Propagation:
             raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
 
 
+@staging_only_the_result
 def judge_urls(
     pages: DataFrame, rules: Sequence[UrlRule], propagation: Propagation = Propagation()
 ) -> DataFrame:
-    """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
+    """Each row's ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``, and both standings.
 
     The longest fitting rule decides, and the earliest of equally long ones. Other pages get their
     host's verdict. A host seeds trust and distrust by the shares of its pages that rules allow and
     block. A null URL, or one without ``://``, has an empty host and path and is allowed; null
     ``html`` has no links. Every row is judged, repeated ones too.
     """
-    with Scratch() as scratch:
-        ruled = scratch.stage(apply_rules(pages, rules))
-        seeds = scratch.stage(
-            ruled.rows.where(F.col("host") != "")
-            .groupBy("host")
-            .agg(*[_share(*each) for each in (("allow", "trust"), ("block", "distrust"))])
-        ).rows
-        edges = host_links(pages).union(domain_links(seeds))
-        standing = scratch.stage(host_standing(edges, seeds, propagation)).rows
-        trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
-        is_suspect = (distrust > trust) & (distrust >= propagation.min_distrust)
-        judged = spread_join(ruled, standing, ["host"], "left").select(
-            "page_id",
-            "host",
-            "path",
-            "rule",
-            F.coalesce("verdict", F.when(is_suspect, "block").otherwise("allow")).alias("verdict"),
-            trust.alias("trust"),
-            distrust.alias("distrust"),
-        )
-        return settle(judged).rows
+    ruled = settle(apply_rules(pages, rules))
+    seeds = settle(
+        ruled.rows.where(F.col("host") != "")
+        .groupBy("host")
+        .agg(*[_share(*each) for each in (("allow", "trust"), ("block", "distrust"))])
+    ).rows
+    edges = host_links(pages).union(domain_links(seeds))
+    standing = host_standing(edges, seeds, propagation)
+    trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
+    is_suspect = (distrust > trust) & (distrust >= propagation.min_distrust)
+    return spread_join(ruled, standing, ["host"], "left").select(
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        F.coalesce("verdict", F.when(is_suspect, "block").otherwise("allow")).alias("verdict"),
+        trust.alias("trust"),
+        distrust.alias("distrust"),
+    )
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -130,12 +130,15 @@ def domain_links(hosts: DataFrame) -> DataFrame:
     names = F.regexp_extract_all("host", F.lit(r"(?<![^.])(?=([^.]+\.[^.]+\..+))"))
     domains = hosts.where(~F.col("host").rlike(r"^[\d.:]+$")).select(F.explode(names).alias("name"))
     name, parent = F.col("name"), F.regexp_replace("name", r"^[^.]+\.", "")
-    both_ways = [F.struct(a.alias("src"), b.alias("dst")) for a, b in ((name, parent), (parent, name))]
+    both_ways = [
+        F.struct(a.alias("src"), b.alias("dst")) for a, b in ((name, parent), (parent, name))
+    ]
     # Sites under a public suffix such as co.uk have nothing to do with each other.
     is_public = parent.rlike(r"^(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}$")
     return domains.where(~is_public).select(F.inline(F.array(*both_ways)))
 
 
+@staging_only_the_result
 def host_standing(
     edges: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()
 ) -> DataFrame:
@@ -144,38 +147,37 @@ def host_standing(
     ``seeds`` has the same three columns. Both signals spread in the same passes, one over the edges
     and one against them. Repeated edges count once, and a host without edges passes nothing on.
     """
-    with Scratch() as scratch:
-        steps = scratch.stage(_steps(scratch, edges)).rows
-        hubs = Salting.measure(steps, _NODE)
-        given = seeds.unpivot("host", ["trust", "distrust"], "signal", "mass").where("mass > 0")
-        passes = [scratch.stage(given, mass=F.sum("mass"))]
-        negligible = propagation.tolerance * (passes[0].measures["mass"] or 0)
-        while (passes[-1].measures["mass"] or 0) > negligible:
-            moved = (
-                hubs.join(steps, passes[-1].rows, _NODE)
-                .groupBy("signal", F.col("next").alias("host"))
-                .agg(F.sum(F.col("mass") * propagation.damping / F.col("degree")).alias("mass"))
-            )
-            passes.append(scratch.stage(moved, mass=F.sum("mass")))
-
-        def score(signal: str) -> Column:
-            mass = F.zeroifnull(F.sum(F.when(F.col("signal") == signal, F.col("mass"))))
-            # Rounded, so that the order in which floats were added cannot decide a tie.
-            return F.round(mass * (1 - propagation.damping), 10).alias(signal)
-
-        visits = union_all(each.rows for each in passes)
-        return settle(visits.groupBy("host").agg(score("trust"), score("distrust"))).rows
-
-
-def _steps(scratch: Scratch, edges: DataFrame) -> DataFrame:
+    steps = settle(_steps(edges)).rows
+    hubs = Salting.measure(steps, _NODE)
+    given = seeds.unpivot("host", ["trust", "distrust"], "signal", "mass").where("mass > 0")
+    passes = [settle(given, mass=F.sum("mass"))]
+    negligible = propagation.tolerance * (passes[0].measures["mass"] or 0)
+    while (passes[-1].measures["mass"] or 0) > negligible:
+        moved = (
+            hubs.join(steps, passes[-1].rows, _NODE)
+            .groupBy("signal", F.col("next").alias("host"))
+            .agg(F.sum(F.col("mass") * propagation.damping / F.col("degree")).alias("mass"))
+        )
+        passes.append(settle(moved, mass=F.sum("mass")))
+
+    def score(signal: str) -> Column:
+        mass = F.zeroifnull(F.sum(F.when(F.col("signal") == signal, F.col("mass"))))
+        # Rounded, so that the order in which floats were added cannot decide a tie.
+        return F.round(mass * (1 - propagation.damping), 10).alias(signal)
+
+    visits = union_all(each.rows for each in passes)
+    return visits.groupBy("host").agg(score("trust"), score("distrust"))
+
+
+def _steps(edges: DataFrame) -> DataFrame:
     """Where each ``signal`` goes ``next`` from a ``host``, and among how many hosts it divides."""
     directions = [
         F.struct(F.lit(signal).alias("signal"), F.col(a).alias("host"), F.col(b).alias("next"))
         for signal, a, b in (("trust", "src", "dst"), ("distrust", "dst", "src"))
     ]
     distinct = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    steps = scratch.stage(distinct.select(F.inline(F.array(*directions))))
-    degrees = scratch.stage(steps.rows.groupBy(_NODE).agg(F.count("*").alias("degree")))
+    steps = settle(distinct.select(F.inline(F.array(*directions))))
+    degrees = settle(steps.rows.groupBy(_NODE).agg(F.count("*").alias("degree")))
     return spread_join(steps, degrees.rows, _NODE)
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from fleetwright.sources.landing import literal_table
 
-COMMON = {"en": "the of and to in is that it".split(), "de": "der die und zu den von mit ist".split()}
+COMMON = {
+    "en": "the of and to in is that it".split(), "de": "der die und zu den von mit ist".split()
+}
 
 # Names that the operators use for columns of their own.
 CLASHING = """

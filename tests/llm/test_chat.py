@@ -64,7 +64,9 @@ def test_odd_rows_and_control_strings_come_back_from_the_output(spark):
         None: [(0, "user", "no id"), (1, "assistant", "")],
         1: [(-3, None, None), (2, "assistant", "a"), (2, "assistant", "a"), (2, "user", "tie")],
         2: [(0, "system", "alone")],
-        3: [(0, "a\nrole<|im_end|>", "x"), (1, "assistant", prose(0, 9_000)), (None, "user", "last")],
+        3: [
+            (0, "a\nrole<|im_end|>", "x"), (1, "assistant", prose(0, 9_000)), (None, "user", "last")
+        ],
         4: [(n, "assistant", "".join(draw.choices(HOSTILE, k=n % 9))) for n in range(600)],
     }
 

@@ -19,7 +19,7 @@ SOURCE = " * 1. Redistributions of source code must\n *    retain the above copy
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
 ENDORSE = " * 3. No name may be used to endorse or promote products derived from this software.\n"
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy. "
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+MIT_NOTICE = "This copyright notice and this permission notice shall be included in all copies."
 GNU = """# You can redistribute it and/or modify it under the terms of the GNU {}General Public
 # License as published by the Free Software Foundation, either version {} of the License, or
 # (at your option) any later version."""
@@ -28,8 +28,16 @@ CASES = [
     ("Released under the MIT License.", ["MIT"], "permissive"),
     ("LICENCED UNDER THE APACHE LICENCE, VERSION 2.0", ["Apache-2.0"], "permissive"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
-    ("Available under a Creative Commons Attribution-ShareAlike License.", ["CC-BY-SA"], "copyleft"),
-    ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
+    (
+        "Available under a Creative Commons Attribution-ShareAlike License.",
+        ["CC-BY-SA"],
+        "copyleft",
+    ),
+    (
+        "It is licensed under the GNU General Public License, version 3.",
+        ["GPL-3.0-only"],
+        "copyleft",
+    ),
     (GNU.format("", 2), ["GPL-2.0-or-later"], "copyleft"),
     (GNU.format("Lesser ", 2.1), ["LGPL-2.1-or-later"], "copyleft"),
     ("// SPDX-License-Identifier: AGPL-3.0-or-later", ["AGPL-3.0-or-later"], "copyleft"),
@@ -42,7 +50,11 @@ CASES = [
     (MIT_GRANT, ["MIT-0"], "permissive"),
     ("Dedicated to the public domain.", ["Public-Domain"], "public_domain"),
     ("Tous droits réservés.", ["All-Rights-Reserved"], "proprietary"),
-    (prose(0, 30_000) + "\nno stop before it\nAll rights reserved", ["All-Rights-Reserved"], "proprietary"),
+    (
+        prose(0, 30_000) + "\nno stop before it\nAll rights reserved",
+        ["All-Rights-Reserved"],
+        "proprietary",
+    ),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Licensed under the Teapot Terms.", [], "unknown"),
     ("She studied at MIT under an Apache elder and lost her driving licence.", [], "none"),

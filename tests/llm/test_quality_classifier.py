@@ -80,7 +80,9 @@ def test_sharded_scores_are_those_of_the_plain_model(spark, monkeypatch, order):
     assert sum(plain.probability((*context, word)) for word in words) == pytest.approx(1)
 
     with KneserNey.train(documents(spark, trusted), order, 2, 30_000, shard_tokens=400) as model:
-        found = rows_of(model.perplexities(documents(spark, asked), waves=2), "doc_id", "perplexity")
+        found = rows_of(
+            model.perplexities(documents(spark, asked), waves=2), "doc_id", "perplexity"
+        )
     expected = {key: plain.perplexity(*[t for n, t in asked if n == key]) for key, _ in asked}
     assert dict(found) == pytest.approx(expected, rel=1e-6) and len(found) == len(expected)
 
@@ -102,7 +104,8 @@ def test_held_out_junk_is_the_worst_tenth_of_each_language(spark):
     with KneserNey.train(trusted, max_vocabulary=600) as model:
         assert 500 < len(model.lexicon.value["ids"]) <= 600
         verdicts = classify_quality(table, model, waves=1).collect()
-    assert sorted(row.doc_id for row in verdicts if not row.kept) == [*range(54, 60), *range(154, 160)]
+    dropped = sorted(row.doc_id for row in verdicts if not row.kept)
+    assert dropped == [*range(54, 60), *range(154, 160)]
     assert len(verdicts) == 122 and {row.bucket for row in verdicts} == {"head", "middle", "tail"}
 
 

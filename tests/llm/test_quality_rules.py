@@ -40,9 +40,13 @@ def test_references_have_the_common_words_of_the_frequent_languages(references):
 
 def test_prose_stays_and_junk_that_passes_the_base_rules_goes(spark, references):
     table = documents(spark, ROWS, SCHEMA)
-    verdicts = rows_of(quality_rules.judge_quality(table, references), "doc_id", "base_failed", "kept")
+    verdicts = rows_of(
+        quality_rules.judge_quality(table, references), "doc_id", "base_failed", "kept"
+    )
     assert [row[1:] for row in verdicts] == (
-        [(True, False)] * len(ODD_ROWS) + [(False, True)] * len(CLEAN) + [(False, False)] * len(JUNK)
+        [(True, False)] * len(ODD_ROWS)
+        + [(False, True)] * len(CLEAN)
+        + [(False, False)] * len(JUNK)
     )
     kept = quality_rules.drop_low_quality(table, references)
     assert rows_of(kept, "doc_id", "text", "lang") == CLEAN
@@ -65,7 +69,8 @@ def test_base_counts_at_their_boundaries(spark):
         None: (0, 0, 0, 0, 0, True),
     }
     table = documents(spark, [(n, text, None) for n, text in enumerate(cases)], SCHEMA)
-    assert [row[1:7] for row in rows_of(quality_rules.judge_quality(table, {}))] == [*cases.values()]
+    counts = [row[1:7] for row in rows_of(quality_rules.judge_quality(table, {}))]
+    assert counts == [*cases.values()]
 
 
 def test_bytes_that_are_not_text_are_judged_too(spark, references):

@@ -77,7 +77,9 @@ def test_the_command_line_offers_the_queries():
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item = prose(500, 12)
-    documents(spark, [(1, item)], SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(
+        spark, [(1, item)], SCHEMAS["benchmark"]
+    ).write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = [(n, prose(n, 100), "en", ["a", "b", None][n % 3], None) for n in range(24)]
     # Deliberately corrupted, copied with other spacing, and contaminated.
     texts = [prose(90, 100).upper(), clean[0][1].replace(" ", "  "), f"{prose(92, 5_000)} {item}"]

@@ -10,7 +10,7 @@ import xxhash
 from fleetwright.llm import simhash
 from fleetwright.llm.gray_index import GrayIndex, Patterns, gray_rank
 from tests.llm.corpus import ODD_ROWS, documents, extras_are_untouched, prose
-from tests.support import rows_of
+from tests.support import values_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -41,7 +41,9 @@ def rows() -> list[tuple]:
     """A text that drifts word by word, unrelated texts, many copies and a very long text."""
     words = prose(0, 400).split()
     drifting = [" ".join(words[at:] + words[:at][::-1]) for at in range(120)]
-    texts = [*drifting, *[prose(n, n) for n in range(1, 40)], *[prose(7, 90)] * 30, prose(8, 40_000)]
+    texts = [
+        *drifting, *[prose(n, n) for n in range(1, 40)], *[prose(7, 90)] * 30, prose(8, 40_000)
+    ]
     return [*enumerate(texts), *ODD_ROWS]
 
 
@@ -56,7 +58,7 @@ def test_groups_are_those_of_comparing_all_fingerprints(spark, rows):
 def test_exactly_one_row_of_each_group_stays(spark, rows):
     kept = simhash.drop_near_duplicates(documents(spark, rows))
     leaders = {(each, code) for each, code, group in plain_groups(rows, 2) if each == group}
-    assert Counter(row[0] for row in rows_of(kept, "doc_id")) == Counter(each for each, _ in leaders)
+    assert Counter(values_of(kept, "doc_id")) == Counter(each for each, _ in leaders)
     assert extras_are_untouched(kept)
 
 

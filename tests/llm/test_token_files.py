@@ -19,7 +19,7 @@ from fleetwright.llm.tokenizing import BatchEncoder
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of
 
-FRAGMENTS = [*" \n\t\r\x1c\x85  　aZ9é漢🙂.'", "'s", "'ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85  　aZ9é漢🙂.,'", "'s", "'ll", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +70,9 @@ def test_files_give_back_every_row_in_order(spark, tmp_path, tokenizer, monkeypa
     monkeypatch.setattr("fleetwright.llm.batches.SLICE_BYTES", 2_000)
     rows = [(3**n, prose(n, 20 * n)) for n in range(39)] + [(0, prose(0, 60_000)), *ODD_ROWS]
     folder = str(tmp_path / "a corpus")
-    token_files.write_token_files(documents(spark, rows), folder, tokenizer_file(VOCABULARY), 2, 999)
+    token_files.write_token_files(
+        documents(spark, rows), folder, tokenizer_file(VOCABULARY), 2, 999
+    )
 
     read = rows_of(token_files.read_token_files(spark, folder), "start", "doc_id", "token_ids")
     assert Counter(row[1:] for row in read) == Counter((n, ids_of(tokenizer, t)) for n, t in rows)

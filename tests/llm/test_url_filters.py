@@ -12,7 +12,9 @@ from fleetwright.sources.landing import literal_table
 from tests.llm.corpus import documents
 from tests.support import rows_of
 
-RULES = [UrlRule("allow", "org", "/"), UrlRule.parse("block", "x.org/en/1"), UrlRule("block", "bad")]
+RULES = [
+    UrlRule("allow", "org", "/"), UrlRule.parse("block", "x.org/en/1"), UrlRule("block", "bad")
+]
 
 
 def pages(spark, rows):
@@ -46,7 +48,9 @@ def test_standing_is_personalised_pagerank_with_and_against_the_links(spark):
     links = np.zeros((size, size))
     links[tuple(np.transpose(pairs))] = 1
     np.fill_diagonal(links, 0)
-    for signal, matrix, given in (("trust", links, [0, 1, 0.5]), ("distrust", links.T, [0, 0, 0.5])):
+    for signal, matrix, given in (
+        ("trust", links, [0, 1, 0.5]), ("distrust", links.T, [0, 0, 0.5])
+    ):
         moves = matrix / np.maximum(matrix.sum(1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(size) - 0.4 * moves.T, 0.6 * np.pad(given, (0, size - 3)))
         scores = {int(row.host): row[signal] for row in found}
@@ -68,7 +72,9 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted(spark):
     }
     rows = [(n, f"https://{host}/", html) for n, (host, (html, _)) in enumerate(sites.items())]
     table = pages(spark, [*rows, rows[-1], (None, None, linking("spam.bad"))])
-    judged = rows_of(url_filters.judge_urls(table, RULES, Propagation(0.5, 0.05)), "host", "verdict")
+    judged = rows_of(
+        url_filters.judge_urls(table, RULES, Propagation(0.5, 0.05)), "host", "verdict"
+    )
     assert dict(judged) == {"": "allow", **{host: site[1] for host, site in sites.items()}}
     assert len(judged) == len(rows) + 2
 
