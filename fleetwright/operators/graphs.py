@@ -73,7 +73,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             tails, stride = known, reach
             if sum(each.count for each in found) > PIECE_ROWS:
                 salting = Salting.measure(known, ["src"], PIECE_ROWS)
-        heads = found[-1].rows.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
+        longest = found[-1].rows.where(F.col("hops") == reach)
+        heads = longest.select("src", F.col("dst").alias("via"))
         joined = salting.join(tails.withColumnRenamed("src", "via"), heads, ["via"])
         longer = _without_loops(joined).groupBy("src", "dst")
         new = longer.agg((F.min("hops") + reach).alias("hops")).join(known, _EDGE, "left_anti")

@@ -44,7 +44,7 @@ def export_hours(
 
     ``time`` is local. An hour includes both of its ends, so a row exactly on the hour is in two
     outputs. Outputs are named after their interval. A rerun replaces its own hours and no others.
-    Repeated rows are found by the key ``repeats_by`` and written once; ``None`` says there are none.
+    Repeated rows are found by the key ``repeats_by`` and written once; ``None`` rules them out.
     """
     start, end = (moment and moment + offset for moment in (start_utc, end_utc))
     require_aligned(HOUR, start, end)

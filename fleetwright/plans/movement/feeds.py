@@ -57,7 +57,9 @@ def first_items(collector_lines: DataFrame) -> DataFrame:
     # junk is malformed. Junk that closes one kind of bracket cannot close the other kind as well.
     first = F.try_variant_get(parsed_within('{"body":', "}"), "$.body.items[0]", "variant")
     is_object = F.schema_of_variant("first").startswith("OBJECT")
-    item = F.when(is_object & parsed_within("[", "]").isNotNull(), F.struct(*map(field, _ITEM_FIELDS)))
+    item = F.when(
+        is_object & parsed_within("[", "]").isNotNull(), F.struct(*map(field, _ITEM_FIELDS))
+    )
     return (
         collector_lines.where(F.col("kind") == "feed")
         .select(*RESPONSE_KEY, "line")

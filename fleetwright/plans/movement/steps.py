@@ -76,7 +76,8 @@ def key_range_load(
 ) -> DataFrame:
     """Load the payments from min_id up to but excluding max_id, and report each key range."""
     path = f"{work_folder(spark, work_dir)}/payment_documents"
-    payments, highest = read_table(spark, data_dir, "payments"), None if max_id is None else max_id - 1
+    payments = read_table(spark, data_dir, "payments")
+    highest = None if max_id is None else max_id - 1
     collection = exports.load_documents(payments, "id", min_id, highest, path, step)
     return (
         exports.with_key_range(collection.read(), "_id", step)

@@ -252,7 +252,9 @@ class FleetRead:
     failures: dict[str, str]
 
 
-def read_from_each(servers: Mapping[str, Database], table: str, key: str | None = None) -> FleetRead:
+def read_from_each(
+    servers: Mapping[str, Database], table: str, key: str | None = None
+) -> FleetRead:
     """Read the same table once on every server, side by side, and stage it.
 
     A server that cannot be connected to, even midway, is logged and left out. Any other error, such

@@ -41,7 +41,8 @@ def list_entries(spark: SparkSession, root: str, hidden: bool = False) -> DataFr
         spread = directories.repartition(-(-count // _DIRECTORIES_PER_TASK), "path")
         level = stage(_children(spread, location.uri(), hidden), directories=F.count_if("is_dir"))
         levels.append(level.rows)
-        directories, count = level.rows.where("is_dir").select("path"), level.measures["directories"]
+        directories = level.rows.where("is_dir").select("path")
+        count = level.measures["directories"]
     return union_all(levels).withColumn("mtime", from_epoch_micros(F.col("mtime")))
 
 

@@ -41,7 +41,7 @@ class Partitioning:
 
     A column called ``name`` is kept only in the folder's name, not in its files. The expression
     ``share`` divides a folder's rows among the tasks that write it; by default, even equal rows.
-    Files are sorted by the column ``order``, if one is named, so that filters on it skip row groups.
+    Files are sorted by the column ``order``, if one is named, so filters on it skip row groups.
     """
 
     name: str
@@ -278,7 +278,7 @@ class SnapshotTable(_Table):
         return TEXT.read(self.spark, manifests.path, "path string")
 
     def superseded(self) -> list[str]:
-        """All that the table no longer uses, even what stopped runs left; remove it between runs."""
+        """All that the table no longer uses, even what stopped runs left, for housekeeping."""
         contents = self._existing()
         live = set(contents.folders.values())
         live_versions = {folder.partition("/")[0] for folder in live}

@@ -47,7 +47,8 @@ def mirror_versions(
     mirror = SnapshotTable(versions.sparkSession, f"{folder}/mirror", layout or by_key_range(key))
     precedence = F.array_position(F.lit(list(streams)), F.col("origin"))
     rank = F.struct(change_column, precedence, row_hash(versions.columns))
-    return batchwise(versions, partial(keep_greatest, mirror, keys=[key], rank=rank), mirror, folder)
+    absorb = partial(keep_greatest, mirror, keys=[key], rank=rank)
+    return batchwise(versions, absorb, mirror, folder)
 
 
 def export_slices(stream: DataFrame, time: str, folder: str, length: timedelta = HOUR) -> StreamJob:

@@ -131,16 +131,25 @@ def test_a_large_batch_is_committed_in_key_ranges(spark, database):
 
 def test_two_sources_are_mirrored_by_their_own_keys_across_a_restart(spark, database, tmp_path):
     secondary, targets = new_database(spark), new_database(spark)
-    usage = literal_table(spark, [(7, at("08:00")), (9, None)], "usage_id bigint, end timestamp_ntz")
+    usage = literal_table(
+        spark, [(7, at("08:00")), (9, None)], "usage_id bigint, end timestamp_ntz"
+    )
     secondary.create(usage, "usage_log")
     targets.create(usage.limit(0), "network.usage_log_v2")
     for schema in ("shop", "archive", "miskeyed"):
-        targets.create(literal_table(spark, [(1, "stale", None, None)], SCHEMA), f"{schema}.bookings")
+        targets.create(
+            literal_table(spark, [(1, "stale", None, None)], SCHEMA), f"{schema}.bookings"
+        )
     rows = [
         {"id": 1, "database_name": "archive"},
         {"id": 2, "database_name": "shop", "key_mark": 0},
         {"id": 3, "database_name": "miskeyed", "column_list": "note,id"},
-        {"id": 4, "database_name": "network", "table_name": "usage_log_v2", "column_list": "usage_id"},
+        {
+            "id": 4,
+            "database_name": "network",
+            "table_name": "usage_log_v2",
+            "column_list": "usage_id",
+        },
     ]
     state = landed(spark, "sync_state", rows, enabled=True, table_name="bookings", column_list="id")
     control = ControlTable(spark, DatabaseTable(targets, "sync_state"), str(tmp_path))

@@ -133,7 +133,8 @@ def test_a_hub_is_spread_over_tasks_and_only_the_result_stays_staged(spark, tmp_
     table = literal_table(session, edges, "src int, dst int")
     starts = literal_table(session, [("first", 0)], "origin string, node int")
 
-    assert rows_of(graphs.connected_components(table).groupBy("label").count(), "count") == [(1_000,)]
-    assert dict(rows_of(graphs.distances_from(starts, table), "node", "hops")) == hops_from(edges, [0])
+    labels, distances = graphs.connected_components(table), graphs.distances_from(starts, table)
+    assert rows_of(labels.groupBy("label").count(), "count") == [(1_000,)]
+    assert dict(rows_of(distances, "node", "hops")) == hops_from(edges, [0])
     assert most_pieces["label"] >= 19 and most_pieces["via"] >= 19
     assert len(list(tmp_path.iterdir())) == 2

@@ -305,7 +305,9 @@ def test_an_empty_delta_has_null_marks_and_is_stamped(spark, tmp_path):
 def test_the_caller_sizes_the_key_ranges_that_a_sync_rewrites(spark, tmp_path):
     state = [{"id": 1, "table_name": "ledger", "enabled": True, "key_mark": 94}]
     rows = [{"id": key} for key in reversed(range(100))]
-    data_dir = write_tables({"sync_state": state, "ledger": rows, "ledger_mirror": rows[5:]}, tmp_path)
+    data_dir = write_tables(
+        {"sync_state": state, "ledger": rows, "ledger_mirror": rows[5:]}, tmp_path
+    )
     queries.mirror_sync(spark, data_dir, keys_per_range=10, work_dir=f"{tmp_path}/work")
     mirror = SnapshotTable(spark, f"{tmp_path}/work/ledger_mirror")
     (rewritten,) = values_of(mirror.deletions(), "path")

@@ -84,7 +84,12 @@ def test_row_by_row_work_needs_no_shuffle(plan, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["access_log_hourly_export", "access_log_replicate", "interval_csv_export", "interval_replicate"],
+    [
+        "access_log_hourly_export",
+        "access_log_replicate",
+        "interval_csv_export",
+        "interval_replicate",
+    ],
 )
 def test_before_the_write_only_repeated_rows_are_shuffled_whole(spark, monkeypatch, name):
     written = []

@@ -172,7 +172,9 @@ def test_time_by_user_command(report):
 
 def test_disk_rule_comparison(report):
     lines = readings(
-        ("ssh-a", "09:00", "/", 70), ("ssh-a", "10:00", "/", 80), ("ssh-vault-1", "11:00", "/backup", 90)
+        ("ssh-a", "09:00", "/", 70), ("ssh-a", "10:00", "/", 80), (
+            "ssh-vault-1", "11:00", "/backup", 90
+        )
     )
     assert [row[2:] for row in report("disk_rule_comparison", collector_lines=lines * 2)] == [
         *[(2, 1, at("10:00")), (1, 1, at("11:00"))] * 2,
@@ -191,7 +193,9 @@ def test_disk_alert_episodes(report):
 
 
 def test_disk_fill_forecast(report):
-    use = {"/growing": [60, 50, 55, 60], "/flat": [40, 40, 40, 40], "/just cleaned": [80, 85, 20, 25]}
+    use = {
+        "/growing": [60, 50, 55, 60], "/flat": [40, 40, 40, 40], "/just cleaned": [80, 85, 20, 25]
+    }
     lines = readings(
         *[("ssh-a", f"08-{16 + n} 00:00", mount, use[mount][n]) for mount in use for n in range(4)]
     )
@@ -289,7 +293,9 @@ def test_lineage_catalog_gaps(report):
 
 def test_stale_datasets(report):
     flows = ("b", "", "x"), ("a", "", "y"), ("merge", "xy", "z"), ("back", "z", "x")
-    job_defs = table("job_id inlets outlets", *[(j, declared(*i), declared(*o)) for j, i, o in flows])
+    job_defs = table(
+        "job_id inlets outlets", *[(j, declared(*i), declared(*o)) for j, i, o in flows]
+    )
     job_runs = table(
         "id job_id state",
         (1, "a", "success"),
@@ -397,5 +403,7 @@ def test_the_low_priority_servers_can_be_chosen(report):
 
 
 def test_a_key_range_load_excludes_its_upper_bound(report):
-    given = {"options": {"min_id": 1, "max_id": 7, "step": 5}, "payments": table("id", *zip(range(9)))}
+    given = {
+        "options": {"min_id": 1, "max_id": 7, "step": 5}, "payments": table("id", *zip(range(9)))
+    }
     assert report("key_range_load", **given) == [(0, 4, 1, 4), (1, 2, 5, 6)]

@@ -120,5 +120,6 @@ def test_purged_rows_lie_only_in_listed_folders_and_other_days_are_not_rewritten
     stored = SnapshotTable(spark, f"{tmp_path}/history/runs")
     listed = values_of(stored.deletions(), "path")
     others = sorted({str(each) for each in tmp_path.glob("history/runs/v*/day=*")} - set(listed))
-    assert values_of(spark.read.option("recursiveFileLookup", True).parquet(*others), "id") == [2, 3]
+    unlisted = spark.read.option("recursiveFileLookup", True).parquet(*others)
+    assert values_of(unlisted, "id") == [2, 3]
     assert len(listed) == 2 and "/v1-" in others[0] and others[0].endswith("2023-08-19")

@@ -84,12 +84,16 @@ def test_a_frequent_signal_with_many_consumers_is_replayed_exactly(spark):
 def test_looking_raises_up_gives_what_replaying_them_all_gives(spark, monkeypatch):
     chance, names = random.Random(2), "abcdef"
     job_defs = [{"job_id": name, "emits": [name]} for name in names]
-    job_defs += [{"job_id": str(n), "waits_for": chance.sample(names, 1 + n % 4)} for n in range(30)]
+    job_defs += [
+        {"job_id": str(n), "waits_for": chance.sample(names, 1 + n % 4)} for n in range(30)
+    ]
     ends = [
         {"job_id": name, "end_date": at("00:00") + MINUTE * 10 * chance.randrange(200)}
         for name in chance.choices(names, [1, 2, 5, 20, 40, 40], k=500)
     ]
-    tables = landed(spark, "job_runs", ends, id=0, state="success"), landed(spark, "job_defs", job_defs)
+    tables = landed(
+        spark, "job_runs", ends, id=0, state="success"
+    ), landed(spark, "job_defs", job_defs)
     results = []
     for saving in (-(10**9), 10**9):
         monkeypatch.setattr(signals, "_WORTH_LOOKING_UP", saving)

@@ -114,11 +114,15 @@ def test_a_running_board_is_current_after_each_batch(spark, tmp_path):
 def test_a_batch_is_read_once_and_writes_nothing_unless_a_row_wins(spark, tmp_path, table):
     def deliver_and_run(part: int) -> int:
         version = {"id": 1, "date_modified": at("10:00") - MINUTE * part}
-        sighting = {"id": 1, "server": "a", "time_s": 9_000, "snapshot_ts": at("10:00") + MINUTE * part}
+        sighting = {
+            "id": 1, "server": "a", "time_s": 9_000, "snapshot_ts": at("10:00") + MINUTE * part
+        }
         rows = {"ledger": [version], "db_sessions": [sighting]}
         stream = read_stream(spark, write_tables(rows, tmp_path / "data", part), table)
         if table == "ledger":
-            job = movement.mirror_versions({table: stream}, "id", "date_modified", f"{tmp_path}/work")
+            job = movement.mirror_versions(
+                {table: stream}, "id", "date_modified", f"{tmp_path}/work"
+            )
         else:
             job = monitoring.long_query_alerts(stream, f"{tmp_path}/work")
         running = job.writer.trigger(availableNow=True).start()
@@ -131,7 +135,9 @@ def test_a_batch_is_read_once_and_writes_nothing_unless_a_row_wins(spark, tmp_pa
 
 def test_bookings_stop_waiting_when_their_payment_comes(spark, tmp_path):
     bookings = [{"id": key, "payment_id": 10 + key} for key in range(3)]
-    for part, delivery in enumerate([{"ledger": bookings, "payments": []}, {"payments": [{"id": 11}]}]):
+    for part, delivery in enumerate(
+        [{"ledger": bookings, "payments": []}, {"payments": [{"id": 11}]}]
+    ):
         data_dir = write_tables(delivery, tmp_path / "data", part)
         queries.stream_ledger_payment_join(spark, data_dir, work_dir=str(tmp_path))
     waiting = SnapshotTable(spark, f"{tmp_path}/stream_ledger_payment_join/waiting")
@@ -147,6 +153,8 @@ def test_only_the_periods_of_a_batch_are_summarised_again(spark, tmp_path):
 
     summary = PeriodSummary(spark, str(tmp_path), counted)
     for clocks in (["09:00", "09:00", "10:00"], ["10:00"]):
-        summary.absorb(literal_table(spark, [[at(each)] for each in clocks], "period timestamp_ntz"))
+        summary.absorb(
+            literal_table(spark, [[at(each)] for each in clocks], "period timestamp_ntz")
+        )
     assert summarised == [3, 2]
     assert rows_of(summary.table.read()) == [(at("09:00"), 2), (at("10:00"), 2)]

@@ -185,7 +185,8 @@ def test_an_append_does_not_commit_what_a_killed_run_left_behind(spark, tmp_path
 def test_a_listing_has_empty_files_and_directories(spark, tmp_path):
     (tmp_path / "a b/é/empty").mkdir(parents=True)
     (tmp_path / "a b/.lock").touch()
-    assert rows_of(list_entries(spark, str(tmp_path), hidden=True), "path", "is_dir", "size_bytes") == [
+    listing = list_entries(spark, str(tmp_path), hidden=True)
+    assert rows_of(listing, "path", "is_dir", "size_bytes") == [
         ("a b", True, None),
         ("a b/.lock", False, 0),
         ("a b/é", True, None),
