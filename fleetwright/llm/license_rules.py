@@ -168,7 +168,7 @@ COMMON_LICENSES = Rulebook(
         unencumbered domain spdx""".split()
     ),
     sentences=(
-        *[_naming_sentence(name, spelt, versions) for name, _, spelt, versions in _NAMED + _COMMONS],
+        *[_naming_sentence(name, *written) for name, _, *written in _NAMED + _COMMONS],
         *_CLAUSES,
     ),
     rules=(

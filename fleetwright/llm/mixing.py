@@ -109,7 +109,7 @@ def plan_mix(
 
     sources = literal_table(
         spark,
-        [(no, name, sizes[name], float(targets[name]), wanted[no]) for no, name in enumerate(sizes)],
+        zip(range(len(sizes)), sizes, sizes.values(), map(float, targets.values()), wanted),
         "source_no int, source string, source_size bigint, target double, wanted bigint",
     )
     members = sized.join(F.broadcast(sources), F.col("key.source").eqNullSafe(F.col("source")))

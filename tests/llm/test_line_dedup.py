@@ -44,7 +44,10 @@ def test_the_removed_lines_are_those_of_comparing_all_pairs(spark, edits, longes
     draw = random.Random(edits)
     models = [prose(size, size)[:size] for size in (5, 6, 11, 31, 32, 33, 34, 64, 65, longest)]
     models += ["ab" * 20, "a" * 35]
-    rows = [(n, "\n".join(mistyped(draw, each) for each in draw.choices(models, k=6))) for n in range(45)]
+    texts = [
+        "\n".join(mistyped(draw, each) for each in draw.choices(models, k=6)) for _ in range(45)
+    ]
+    rows = list(enumerate(texts))
     found = drop_repeated_lines(documents(spark, rows), edits, min_chars=6)
     expected = plainly_deduplicated(rows, edits, 6)
     assert rows_of(found, "doc_id", "text", "removed_lines") == expected

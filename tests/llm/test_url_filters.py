@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from fleetwright.llm import url_filters
 from fleetwright.llm.tables import SCHEMAS
