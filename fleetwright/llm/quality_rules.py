@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.llm.batches import Columns, Words, as_bytes, map_texts, text_slices
 from fleetwright.llm.scratch import broadcast_if_few, settle
-from fleetwright.llm.tables import not_among
+from fleetwright.llm.tables import among, not_among
 
 # Character classes by the start of their Unicode category; the first that fits counts. They are
 # capitals, other letters with marks, digits, white space with controls, punctuation, and symbols.
@@ -79,16 +79,22 @@ def fit_references(
 ) -> dict[str, Reference]:
     """A reference for each ``lang`` with ``min_documents`` texts of ``min_words`` words or more.
 
-    Every such text has an equal say, unless it is mass-copied and would drown out the others, and
-    class shares are medians. So the documents may be a raw corpus as long as most of each language
-    is prose. Otherwise pass trusted ones.
+    Every such text has an equal say, and a mass-copied one counts once, so that it cannot drown out
+    the others. Class shares are medians. So the documents may be a raw corpus as long as most of
+    each language is prose; otherwise pass trusted ones.
     """
-    texts = _valid(_without_mass_copies(documents.where(F.isnotnull("lang"))))
-    medians = [F.median(F.col("steps")[each]) for each in range(len(_CLASSES))]
+    texts = _valid(_mass_copies_once(documents.where(F.isnotnull("lang")).select("lang", "text")))
+    medians = [
+        F.percentile(F.when(F.col("class") == each, F.col("step")), 0.5, F.col("count"))
+        for each in range(len(_CLASSES))
+    ]
     by_class = (
         _class_steps(texts, min_words)
+        .select("lang", F.posexplode("steps").alias("class", "step"))
+        .groupBy("lang", "class", "step")
+        .count()
         .groupBy("lang")
-        .agg(F.count("*").alias("texts"), F.array(*medians).alias("medians"))
+        .agg((F.sum("count") / len(_CLASSES)).alias("texts"), F.array(*medians).alias("medians"))
         .where(F.col("texts") >= min_documents)
     )
     commonest = Window.partitionBy("lang").orderBy(F.desc("share"), "word")
@@ -236,11 +242,13 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _without_mass_copies(documents: DataFrame) -> DataFrame:
+def _mass_copies_once(texts: DataFrame) -> DataFrame:
+    """Merge the copies of the few mass-copied texts; all other texts pass without a shuffle."""
     digest = F.xxhash64("text")
-    least = _MASS_COPIES * max(documents.count() / 100_000, 1)
-    copied = documents.groupBy(digest.alias("digest")).count().where(F.col("count") >= least)
-    return not_among(documents, digest, broadcast_if_few(settle(copied.select("digest"))))
+    least = _MASS_COPIES * max(texts.count() / 100_000, 1)
+    copied = texts.groupBy(digest.alias("digest")).count().where(F.col("count") >= least)
+    digests = broadcast_if_few(settle(copied.select("digest")))
+    return not_among(texts, digest, digests).union(among(texts, digest, digests).distinct())
 
 
 def _class_steps(texts: DataFrame, min_words: int) -> DataFrame:

@@ -28,7 +28,8 @@ ROWS = [*CLEAN, *JUNK, *[(*row, "en") for row in ODD_ROWS]]
 @pytest.fixture(scope="module")
 def references(spark) -> dict:
     """Fitted on a corpus in which most rows are copies of one junk text."""
-    return quality_rules.fit_references(documents(spark, ROWS + [JUNK[1]] * 200, SCHEMA))
+    copies = [(1_000 + n // 2, *JUNK[1][1:]) for n in range(200)]
+    return quality_rules.fit_references(documents(spark, ROWS + copies, SCHEMA))
 
 
 def test_references_have_the_common_words_of_the_frequent_languages(references):
