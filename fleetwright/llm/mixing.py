@@ -48,17 +48,24 @@ class Mix:
     draws: DataFrame
     seed: int
 
-    def apply(self, documents: DataFrame, shard_column: str | None = None) -> DataFrame:
+    def apply(
+        self, documents: DataFrame, shard_column: str | None = None, order_column: str | None = None
+    ) -> DataFrame:
         """The mixed rows, with all their columns; each shard lies in one partition, shuffled.
 
-        ``shard_column`` adds the number of the shard, or replaces the column of that name.
+        ``shard_column`` adds the number of the shard, and ``order_column`` a number that sorts the
+        whole mix. Either replaces a column of that name.
         """
         draw = unused_name(documents, "draw")
         shard, lot = F.col(draw)["shard"], F.xxhash64(F.lit(self.seed), draw)
+        order = F.shiftleft(shard.cast("long"), 32) + F.shiftrightunsigned(lot, 32)
         draws = self.draws.select(F.struct("key", "epoch", "shard").alias(draw))
         taken = documents.join(draws, _key() == F.col(draw)["key"])
-        mixed = taken.repartition(shard).sortWithinPartitions(shard, lot, draw)
-        return (mixed.withColumn(shard_column, shard) if shard_column else mixed).drop(draw)
+        added = {
+            name: value for name, value in ((shard_column, shard), (order_column, order)) if name
+        }
+        mixed = taken.repartition(shard).sortWithinPartitions(order, draw)
+        return mixed.withColumns(added).drop(draw)
 
 
 def word_count() -> Column:
