@@ -38,9 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_in_turn(docs).apply(docs)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the token files, and return each document's place and checksum as read from them."""
-    return tokenize_and_check(docs)
+    return tokenize_and_check(docs, folder)
 
 
 STAGES = [
@@ -52,11 +54,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder.
+
+    The token files go to ``token_folder``, or else to a new folder inside the shared one.
+    """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, apply_stage in STAGES:
-        written = settle(apply_stage(spark, docs, sf_dir))
+        options = {"folder": token_folder} if apply_stage is tokenize else {}
+        written = settle(apply_stage(spark, docs, sf_dir, **options))
         if previous:
             previous.discard()
         docs, previous = written.rows, written
