@@ -99,4 +99,5 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     for name in ("documents", "benchmark"):
         documents(spark, [], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/tokens").isEmpty()
+    assert (tmp_path / "tokens/manifest").is_dir()
