@@ -1,44 +1,28 @@
 """Replaying barriers: a barrier fires when every one of its inputs has arrived since it last fired.
 
-Each firing depends on the one before, which no window can express. The replay still runs in
-parallel over blocks of time, because the first firing in a block can only happen at the first
-arrival there of one of the inputs. So:
-
-1. every block is replayed once from each of those few possible *entries*;
-2. one summary row per entry is enough to walk a barrier's blocks and pick the true entries;
-3. a join keeps the firings that follow those.
-
-Both walks stream over sorted rows and hold state only in proportion to the number of inputs.
+Each firing depends on the one before, which no window can express. But windows do tell, for every
+moment, when a cycle that opened then would fire, and so where the next one would open. The real
+cycles are the path along those steps from the first moment. It is followed in blocks side by side,
+and then over the blocks' shortcuts, so no task walks a whole barrier.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import timedelta
-from itertools import batched, groupby
-from operator import itemgetter
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from fleetwright.functions.times import HOUR, epoch_micros, from_epoch_micros, period_no
+from fleetwright.functions.numbers import floor_div
+from fleetwright.functions.times import HOUR
 from fleetwright.operators.joins import salted_join
+from fleetwright.operators.ordered import Order, by_time, greatest, least, over_preceding, total
 from fleetwright.sources.staging import stage
 
-# The walks travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A row with ``fired_at`` is a firing after an entry; one without is the entry itself, summarised.
-_REPLAYED = """
-    barrier string, block bigint, inputs int, entry bigint, step bigint, opened_at bigint,
-    fired_at bigint, new_at_entry array<int>, arrived_at_exit array<int>
-"""
-_CHOSEN = "barrier string, entry bigint, firing_no bigint, entry_opened_at bigint"
+# How many moments, or blocks of the level below, one walk covers.
+_WALK_LENGTH = 512
+_MOMENTS_PER_WINDOW_BITS = 20
+_NEVER = 2**62
 
 
 def barrier_firings(
@@ -46,93 +30,79 @@ def barrier_firings(
 ) -> DataFrame:
     """Each row of ``listeners`` for every firing of its ``barrier``.
 
-    ``arrivals`` has the columns ``barrier``, ``inputs`` (how many it has), ``input`` (an integer
-    that tells which arrived) and the time ``at``. Extra arrivals are not saved up. A firing has a
+    ``arrivals`` has the columns ``barrier``, ``inputs`` (how many it has), ``input`` (which one
+    arrived, from 0) and the time ``at``. Extra arrivals are not saved up. A firing has a
     ``firing_no`` from 1, its time ``fired_at``, and ``opened_at``, the time of its first arrival.
     """
-    moments = arrivals.groupBy(
-        "barrier",
-        period_no(F.col("at"), block).alias("block"),
-        "inputs",
-        epoch_micros(F.col("at")).alias("at"),
-    ).agg(F.collect_set("input"))
-    replayed = stage(_walk(moments, ["barrier", "block"], "at", _replay_blocks, _REPLAYED)).rows
-    summaries = replayed.where(F.isnull("fired_at")).drop("fired_at")
-    entries = _walk(summaries, ["barrier"], "entry", _choose_entries, _CHOSEN)
-
-    is_entry = F.isnull("fired_at")
-    opened_at = F.when(is_entry, F.col("entry_opened_at")).otherwise(F.col("opened_at"))
-    firings = replayed.join(entries, ["barrier", "entry"]).select(
-        "barrier",
-        (F.col("firing_no") + F.when(is_entry, 0).otherwise(F.col("step"))).alias("firing_no"),
-        from_epoch_micros(F.coalesce("fired_at", "entry")).alias("fired_at"),
-        from_epoch_micros(opened_at).alias("opened_at"),
+    times = arrivals.groupBy("barrier", "inputs", "at").agg(F.collect_set("input").alias("arrived"))
+    numbered = over_preceding(times, ["barrier"], by_time("at", block=block), no=total(F.lit(1)))
+    moments = stage(numbered, last=F.max("no"))
+    possible = stage(_possible_cycles(moments.rows)).rows
+    real = _path_from_the_start(possible, moments.measures["last"] or 0)
+    cycles = possible.join(real, ["barrier", "no"], "left_semi")
+    firings = over_preceding(cycles, ["barrier"], _by_number(), earlier=total(F.lit(1))).select(
+        "barrier", (F.col("earlier") + 1).alias("firing_no"), "fired_at", "opened_at"
     )
     heard = salted_join(stage(firings).rows, listeners, ["barrier"])
     return heard.select(*listeners.columns, *firings.columns[1:])
 
 
-def _walk(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: str,
-    walk: Callable[[Iterable[tuple]], Iterator[tuple]],
-    schema: str,
-) -> DataFrame:
-    """Feed each task's rows, sorted by group and order, through a generator, in Arrow batches."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def walk_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
-        for chunk in batched(walk(records), 10_000):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    in_order = rows.repartition(*groups).sortWithinPartitions(*groups, order)
-    return in_order.mapInArrow(walk_batches, schema)
-
-
-class _Cycle:
-    """The state of a barrier: how often it has fired, and what has arrived since."""
-
-    def __init__(self, firings: int = 0, opened_at: int | None = None, arrived: Iterable[int] = ()):
-        self.firings, self.opened_at, self.arrived = firings, opened_at, set(arrived)
-
-    def receive(self, at: int, arrivals: Iterable[int]) -> None:
-        """Note some arrivals; the first since a firing opens the cycle."""
-        if not self.arrived:
-            self.opened_at = at
-        self.arrived.update(arrivals)
-
-
-def _replay_blocks(moments: Iterable[tuple]) -> Iterator[tuple]:
-    """Run one barrier per entry of each block, as if it had just fired at that entry."""
-    for (barrier, block, inputs), in_block in groupby(moments, itemgetter(0, 1, 2)):
-        cycles: dict[int, _Cycle] = {}
-        new_at_entry: dict[int, list[int]] = {}
-        seen: set[int] = set()
-        for *_, at, arrivals in in_block:
-            for entry, cycle in cycles.items():
-                cycle.receive(at, arrivals)
-                if len(cycle.arrived) == inputs:
-                    step = cycle.firings + 1
-                    cycles[entry] = _Cycle(step)
-                    yield barrier, block, inputs, entry, step, cycle.opened_at, at, None, None
-            if not seen.issuperset(arrivals):
-                cycles[at], new_at_entry[at] = _Cycle(), list(set(arrivals) - seen)
-                seen.update(arrivals)
-        for entry, cycle in cycles.items():
-            ends = new_at_entry[entry], list(cycle.arrived)
-            yield barrier, block, inputs, entry, cycle.firings, cycle.opened_at, None, *ends
-
-
-def _choose_entries(summaries: Iterable[tuple]) -> Iterator[tuple]:
-    """Find the entry at which each block really fires first, and go on from that entry's exit."""
-    for barrier, of_barrier in groupby(summaries, itemgetter(0)):
-        cycle = _Cycle()
-        for _, in_block in groupby(of_barrier, itemgetter(1)):
-            for *_, inputs, entry, steps, opened_at, new_at_entry, arrived_at_exit in in_block:
-                cycle.receive(entry, new_at_entry)
-                if len(cycle.arrived) == inputs:
-                    yield barrier, entry, cycle.firings + 1, cycle.opened_at
-                    cycle = _Cycle(cycle.firings + 1 + steps, opened_at, arrived_at_exit)
-                    break
+def _possible_cycles(moments: DataFrame) -> DataFrame:
+    """For a cycle that opens at the moment ``no``: its times, and where the ``next`` one opens.
+
+    It fires once the last earlier arrival of every input has been followed by another. To start
+    with, all inputs are taken to have arrived just before the first moment.
+    """
+    everything = F.sequence(F.lit(0), F.col("inputs") - 1)
+    before = moments.where("no = 0").withColumns({"no": F.lit(-1), "arrived": everything})
+    arrivals = moments.union(before).withColumn("input", F.explode("arrived"))
+    followed = over_preceding(
+        arrivals, ["barrier", "input"], _by_number().backwards(), again=least(F.struct("no", "at"))
+    )
+    again = F.coalesce("again", F.struct(F.lit(_NEVER).alias("no"), "at"))
+    latest = followed.groupBy("barrier", "no", "at").agg(F.max(again).alias("again"))
+    return (
+        over_preceding(latest, ["barrier"], _by_number(), fires=greatest(F.col("again")))
+        .where(F.col("fires.no") < _NEVER)
+        .select(
+            "barrier",
+            "no",
+            (F.col("fires.no") + 1).alias("next"),
+            F.col("fires.at").alias("fired_at"),
+            F.col("at").alias("opened_at"),
+        )
+    )
+
+
+def _path_from_the_start(steps: DataFrame, last: int, width: int = 1) -> DataFrame:
+    """The ``barrier`` and ``no`` of the steps that are taken, going from 0 to each one's ``next``.
+
+    Steps enter a block at no more places than the barrier has inputs, which bounds the walks.
+    """
+    width *= _WALK_LENGTH
+    block = floor_div(F.col("no"), width)
+    blocks = steps.groupBy("barrier", block.alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct("no", "next"))).alias("steps")
+    )
+
+    def onward(path: Column, step: Column) -> Column:
+        is_taken = step["no"] == F.element_at(path, -1)
+        return F.when(is_taken, F.array_append(path, step["next"])).otherwise(path)
+
+    def walks(entries: DataFrame) -> DataFrame:
+        inside = entries.withColumn("block", block).join(blocks, ["barrier", "block"])
+        return inside.withColumn("path", F.aggregate("steps", F.array("no"), onward))
+
+    entries = steps.where("no = 0").select("barrier", "no")
+    if width <= last:
+        leaving = steps.where(floor_div(F.col("next"), width) > block).select("barrier", "next")
+        shortcuts = walks(entries.union(leaving).distinct()).select(
+            "barrier", "no", F.element_at("path", -1).alias("next")
+        )
+        entries = _path_from_the_start(stage(shortcuts).rows.where("next > no"), last, width)
+    taken = F.slice("path", 1, F.size("path") - 1)
+    return walks(entries).select("barrier", F.explode(taken).alias("no"))
+
+
+def _by_number() -> Order:
+    return Order(("no",), (F.shiftright("no", _MOMENTS_PER_WINDOW_BITS),))

@@ -22,8 +22,9 @@ def replay(arrivals: list[tuple], inputs: int) -> list[tuple]:
         firings.append((len(firings) + 1, last, min(map(min, later))))
 
 
-@pytest.mark.parametrize("block", [MINUTE, 20 * MINUTE, DAY])
-def test_firings_do_not_depend_on_the_block_length(spark, block):
+@pytest.mark.parametrize(("block", "walk_length"), [(MINUTE, 512), (20 * MINUTE, 20), (DAY, 4)])
+def test_firings_do_not_depend_on_the_block_length(spark, monkeypatch, block, walk_length):
+    monkeypatch.setattr("fleetwright.operators.barriers._WALK_LENGTH", walk_length)
     chance = random.Random(1)
 
     def scattered(*counts: int) -> list[tuple]:
