@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetwright.functions.times import timestamp
+from fleetwright.functions.times import DAY, SECOND, timestamp
 from fleetwright.sources import schemas
 
 
@@ -29,13 +29,21 @@ def read_polls(spark: SparkSession, data_dir: str, name: str, since: datetime |
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int = 1_000,
+    max_file_age: timedelta = 30 * DAY,
 ) -> DataFrame:
-    """Follow a landed table as its files arrive, even those that were written long before."""
+    """Follow a landed table as its files arrive. A first run reads all files, however old.
+
+    Later, the stream remembers only the files within ``max_file_age`` of the newest, and so ignores
+    a file that arrives with a modification time older than that.
+    """
     # A stream source refuses the plain path of a single file, but accepts a glob that matches it.
     return (
         spark.readStream.schema(schemas.TABLES[name])
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=f"{max_file_age // SECOND}s")
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
 

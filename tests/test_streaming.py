@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fleetwright.functions.times import MINUTE, SECOND
@@ -158,3 +160,12 @@ def test_only_the_periods_of_a_batch_are_summarised_again(spark, tmp_path):
         )
     assert summarised == [3, 2]
     assert rows_of(summary.table.read()) == [(at("09:00"), 2), (at("10:00"), 2)]
+
+
+def test_a_first_run_reads_files_of_any_age(spark, tmp_path):
+    for part in range(3):
+        data_dir = write_tables({"ledger": [{"id": part}]}, tmp_path / "data", part)
+        os.utime(f"{data_dir}/ledger.parquet/part-{part}.parquet", (0, 10**9 + part * 10**8))
+    versions = {"ledger": read_stream(spark, data_dir, "ledger", files_per_batch=1)}
+    mirror = movement.mirror_versions(versions, "id", "date_modified", str(tmp_path))
+    assert mirror.drain().count() == 3
