@@ -26,6 +26,8 @@ from fleetwright.sources.staging import staging_only_the_result
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#\s"'<>]+)"""
 
+_LONGEST_DOMAIN_NAME = 253
+
 _NODE = ["signal", "host"]
 
 
@@ -71,14 +73,19 @@ class Propagation:
 
 @staging_only_the_result
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], propagation: Propagation = Propagation()
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    propagation: Propagation = Propagation(),
+    known_hosts: DataFrame | None = None,
 ) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``, and both standings.
 
     The longest fitting rule decides, and the earliest of equally long ones. Other pages get their
     host's verdict. A host seeds trust and distrust by the shares of its pages that rules allow and
-    block. A null URL, or one without ``://``, has an empty host and path and is allowed; null
-    ``html`` has no links. Every row is judged, repeated ones too.
+    block. ``known_hosts`` adds seeds from a list of any length: ``host``, ``trust``, ``distrust``.
+
+    A null URL, or one without ``://``, has an empty host and path and is allowed; null ``html`` has
+    no links. Every row is judged, repeated ones too.
     """
     ruled = settle(apply_rules(pages, rules))
     seeds = settle(
@@ -87,6 +94,8 @@ def judge_urls(
         .agg(*[_share(*each) for each in (("allow", "trust"), ("block", "distrust"))])
     ).rows
     edges = host_links(pages).union(domain_links(seeds))
+    if known_hosts is not None:
+        seeds = seeds.unionByName(known_hosts.select(seeds.columns))
     standing = host_standing(edges, seeds, propagation)
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
     is_suspect = (distrust > trust) & (distrust >= propagation.min_distrust)
@@ -128,7 +137,8 @@ def domain_links(hosts: DataFrame) -> DataFrame:
     """
     # Each match is the rest of the name from the start of a label, if three or more labels remain.
     names = F.regexp_extract_all("host", F.lit(r"(?<![^.])(?=([^.]+\.[^.]+\..+))"))
-    domains = hosts.where(~F.col("host").rlike(r"^[\d.:]+$")).select(F.explode(names).alias("name"))
+    is_name = (F.length("host") <= _LONGEST_DOMAIN_NAME) & ~F.col("host").rlike(r"^[\d.:]+$")
+    domains = hosts.where(is_name).select(F.explode(names).alias("name"))
     name, parent = F.col("name"), F.regexp_replace("name", r"^[^.]+\.", "")
     both_ways = [
         F.struct(a.alias("src"), b.alias("dst")) for a, b in ((name, parent), (parent, name))

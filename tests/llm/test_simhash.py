@@ -77,8 +77,8 @@ def test_neighbours_in_gray_order_differ_in_one_bit():
 def test_the_index_finds_what_a_full_comparison_finds(radius, partly_known):
     draw = np.random.default_rng(radius)
 
-    def sparse(rounds: int) -> np.ndarray:
-        return np.bitwise_and.reduce(draw.integers(2**64, size=(rounds, 900), dtype=np.uint64))
+    def sparse(halvings: int) -> np.ndarray:
+        return np.bitwise_and.reduce(draw.integers(2**64, size=(halvings, 900), dtype=np.uint64))
 
     codes = np.unique(draw.choice(sparse(1)[:5], 900) ^ sparse(5))
     codes = codes[np.argsort(gray_rank(codes))]

@@ -68,18 +68,19 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted(spark):
         "victim.net": ("<img src='http://spam.bad/'> http://spam.bad/", "allow"),
         "good.org": (linking("news.net"), "allow"),
         "news.net": (linking("spam.bad"), "allow"),
+        "fan.net": (linking("listed.net"), "block"),
     }
     rows = [(n, f"https://{host}/", html) for n, (host, (html, _)) in enumerate(sites.items())]
     table = pages(spark, [*rows, rows[-1], (None, None, linking("spam.bad"))])
-    judged = rows_of(
-        url_filters.judge_urls(table, RULES, Propagation(0.5, 0.05)), "host", "verdict"
-    )
+    listed = literal_table(spark, [("listed.net", 0, 1)], "host string, trust int, distrust int")
+    verdicts = url_filters.judge_urls(table, RULES, Propagation(0.5, 0.05), listed)
+    judged = rows_of(verdicts, "host", "verdict")
     assert dict(judged) == {"": "allow", **{host: site[1] for host, site in sites.items()}}
     assert len(judged) == len(rows) + 2
 
 
 def test_subdomains_are_tied_to_their_site_only(spark):
-    names = ["a.b.c.net", "shop.co.uk", "10.0.0.1", "c.net"]
+    names = ["a.b.c.net", "shop.co.uk", "10.0.0.1", "c.net", "x." * 100_000 + "net"]
     hosts = literal_table(spark, [(name,) for name in names], "host string")
     upwards = url_filters.domain_links(hosts).where("length(src) > length(dst)")
     assert rows_of(upwards) == [("a.b.c.net", "b.c.net"), ("b.c.net", "c.net")]
