@@ -7,14 +7,18 @@ from a histogram, so no language is sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.llm.kneser_ney import KneserNey
 from fleetwright.llm.scratch import broadcast_if_few, settle, spread_join
 from fleetwright.llm.tables import among
+from fleetwright.operators.keyed import union_all
+from fleetwright.operators.ordered import Order, over_preceding, total
+from fleetwright.sources.staging import staging_only_the_result
 
 _STEPS_PER_NAT = 1_000
+_STEPS_PER_BLOCK_BITS = 7
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -23,14 +27,32 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return among(documents, F.col("doc_id"), broadcast_if_few(settle(good)))
 
 
+def held_out_perplexities(
+    documents: DataFrame, trusted: DataFrame, folds: int = 2, waves: int = 2, **training: int
+) -> DataFrame:
+    """Score each fold of the documents with a model of the trusted documents of the other folds.
+
+    A model knows its own training texts by heart, so this is needed where those are among the
+    documents. Otherwise train one :class:`KneserNey` and take its ``perplexities``.
+    """
+    if folds < 2:
+        raise ValueError("holding documents out takes at least two folds")
+    fold, scored = F.pmod(F.hash("doc_id"), F.lit(folds)), []
+    for number in range(folds):
+        with KneserNey.train(trusted.where(fold != number), **training) as model:
+            scored.append(model.perplexities(documents.where(fold == number), waves))
+    return union_all(scored)
+
+
+@staging_only_the_result
 def classify_quality(
-    documents: DataFrame, model: KneserNey, keep_quantile: float = 0.9, waves: int = 4
+    documents: DataFrame, perplexities: DataFrame, keep_quantile: float = 0.9
 ) -> DataFrame:
     """Each ``doc_id`` with its ``lang``, ``n_tokens``, ``perplexity`` and verdict.
 
     A document is ``kept`` unless it lies above its language's ``threshold``, the perplexity at
     ``keep_quantile``; ties with that stay. ``bucket`` is its third of the language: ``head``,
-    ``middle`` or ``tail``. Documents that the model was trained on score better than others.
+    ``middle`` or ``tail``.
 
     A null text is empty, and null is a language of its own. Rows that share an id, or have none,
     give one row, under the first of their languages.
@@ -38,8 +60,7 @@ def classify_quality(
     if not 0 < keep_quantile <= 1:
         raise ValueError("keep_quantile must be above 0 and at most 1")
     scored = settle(
-        model.perplexities(documents, waves)
-        .unionByName(documents.select("doc_id", "lang"), allowMissingColumns=True)
+        perplexities.unionByName(documents.select("doc_id", "lang"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
             F.struct(F.min("lang").alias("lang")).alias("language"),
@@ -47,13 +68,14 @@ def classify_quality(
         )
         .withColumn("step", F.ceil(F.log("perplexity") * _STEPS_PER_NAT))
     )
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
+    histogram = scored.rows.groupBy("language", "step").count()
+    sizes = scored.rows.groupBy("language").agg(F.count("*").alias("size"))
+    by_step = Order(("step",), (F.shiftright("step", _STEPS_PER_BLOCK_BITS),))
     quantiles = {"head": 1 / 3, "middle": 2 / 3, "limit": keep_quantile}
     thresholds = (
-        scored.rows.groupBy("language", "step")
-        .count()
-        .withColumn("reached", reached)
+        over_preceding(histogram, ["language"], by_step, below=total(F.col("count")))
+        .join(settle(sizes).rows, "language")
+        .withColumn("reached", (F.col("below") + F.col("count")) / F.col("size"))
         .groupBy("language")
         .agg(
             *[

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from fleetwright.llm.chat import Template, chat_windows
 from fleetwright.llm.decontamination import Matching, find_contamination
-from fleetwright.llm.kneser_ney import KneserNey
 from fleetwright.llm.licenses import scan_licenses
 from fleetwright.llm.line_dedup import drop_repeated_lines
 from fleetwright.llm.mixing import Mix, plan_mix
-from fleetwright.llm.quality_classifier import classify_quality, trusted_documents
+from fleetwright.llm.quality_classifier import (
+    classify_quality,
+    held_out_perplexities,
+    trusted_documents,
+)
 from fleetwright.llm.quality_rules import Limits, fit_references, judge_quality
 from fleetwright.llm.scratch import settle
 from fleetwright.llm.simhash import near_duplicate_groups
@@ -87,8 +90,7 @@ def perplexity_verdicts(
     """Judge each document by its perplexity under a trigram model of the well-labelled ones."""
     documents = read_table(spark, data_dir, "documents")
     trusted = trusted_documents(documents, read_table(spark, data_dir, "labels"))
-    with KneserNey.train(trusted) as model:
-        return classify_quality(documents, model, keep_quantile)
+    return classify_quality(documents, held_out_perplexities(documents, trusted), keep_quantile)
 
 
 def url_verdicts(

@@ -8,7 +8,11 @@ import pytest
 
 from fleetwright.llm import kneser_ney
 from fleetwright.llm.kneser_ney import KneserNey, discounts_for
-from fleetwright.llm.quality_classifier import classify_quality, trusted_documents
+from fleetwright.llm.quality_classifier import (
+    classify_quality,
+    held_out_perplexities,
+    trusted_documents,
+)
 from fleetwright.llm.tables import SCHEMAS
 from fleetwright.sources.landing import literal_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -103,15 +107,22 @@ def test_held_out_junk_is_the_worst_tenth_of_each_language(spark):
 
     with KneserNey.train(trusted, max_vocabulary=600) as model:
         assert 500 < len(model.lexicon.value["ids"]) <= 600
-        verdicts = classify_quality(table, model, waves=1).collect()
+        verdicts = classify_quality(table, model.perplexities(table, waves=1)).collect()
     dropped = sorted(row.doc_id for row in verdicts if not row.kept)
     assert dropped == [*range(54, 60), *range(154, 160)]
     assert len(verdicts) == 122 and {row.bucket for row in verdicts} == {"head", "middle", "tail"}
 
 
+def test_held_out_scores_do_not_favour_the_trusted_documents(spark):
+    table = documents(spark, [(n, prose(n, 200)) for n in range(80)])
+    scored = held_out_perplexities(table, table.where("doc_id < 40"), waves=1)
+    scores = [perplexity for _, perplexity in rows_of(scored, "doc_id", "perplexity")]
+    assert len(scores) == 80 and sum(scores[:40]) == pytest.approx(sum(scores[40:]), rel=0.1)
+
+
 def test_without_training_text_all_words_are_alike(spark):
     empty = documents(spark, [], SCHEMA)
     with KneserNey.train(empty) as model:
         scored = model.perplexities(documents(spark, [(1, "any words")]), waves=1)
         assert rows_of(scored) == [(1, 3, pytest.approx(2))]
-        assert classify_quality(empty, model, waves=1).isEmpty()
+        assert classify_quality(empty, model.perplexities(empty, waves=1)).isEmpty()

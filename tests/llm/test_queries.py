@@ -43,7 +43,7 @@ def test_quality_verdicts_agree_with_their_sql_and_the_labels(spark, data_dir):
 
 def test_perplexity_tells_held_out_prose_from_junk(spark, data_dir):
     verdicts = queries.perplexity_verdicts(spark, data_dir)
-    assert share_kept(spark, data_dir, verdicts, "quality = 1 AND toxic = 1") > 0.95
+    assert share_kept(spark, data_dir, verdicts, "quality = 1") > 0.97
     assert share_kept(spark, data_dir, verdicts, "quality = 0") < 0.45
 
 
