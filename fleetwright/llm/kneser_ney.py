@@ -19,6 +19,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ _MERGED_AT_ONCE = 1 << 21
 
 _PACKS = "shard int, pack binary"
 _TABLES = "shard int, order int, pack binary, spectrum array<bigint>"
+_SLICES = "slice binary, doc_ids array<bigint>, n_tokens array<bigint>"
 _LOSSES = "doc_id bigint, n_tokens bigint, loss bigint"
 
 Row = dict[str, pa.Scalar]
@@ -121,21 +123,30 @@ class KneserNey:
             table.discard()
 
     def _losses(self, documents: DataFrame, copies: int) -> DataFrame:
-        """Each document's loss per shard. The copies of a shard divide its requests."""
+        """Each row's loss. A slice of documents asks each shard once, and gets one answer from it.
+
+        The copies of a shard divide its requests among them.
+        """
         lexicon, order = self.lexicon, max(self.tables)
 
         def requests_of(batch: pa.RecordBatch) -> Columns:
             return _requests(Lexicon(**lexicon.value), batch, order)
 
-        requests = map_texts(documents, ["doc_id"], requests_of, f"{_PACKS}, doc_ids array<bigint>")
+        # In a fixed order, a retried task forms the same slices as the attempt that it replaces.
+        in_order = documents.sortWithinPartitions("doc_id", F.hash("text"))
+        requests = map_texts(in_order, ["doc_id"], requests_of, f"{_PACKS}, {_SLICES}")
         counts = union_all(table.rows.drop("spectrum") for table in self.tables.values())
         both = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         both = both.unionByName(
-            requests.withColumn("copy", F.pmod(F.hash("doc_ids"), F.lit(copies))),
+            requests.withColumn("copy", F.pmod(F.hash("slice"), F.lit(copies))),
             allowMissingColumns=True,
         )
         answer = partial(_answer, lexicon, self.unigrams, self.discounts, self.rare_words)
-        return _per_group(both, ["shard", "copy"], answer, _LOSSES, F.desc_nulls_last("order"))
+        counts_first = F.desc_nulls_last("order")
+        answers = _per_group(
+            both, ["shard", "copy"], answer, f"pack binary, {_SLICES}", counts_first
+        )
+        return _per_group(answers, ["slice"], _total, _LOSSES)
 
 
 def discounts_for(spectrum: Iterable[int]) -> tuple[float, ...]:
@@ -218,7 +229,7 @@ def _merge(lexicon: Broadcast, order: int, group: tuple, rows: Iterable[Row]) ->
         if waiting > _MERGED_AT_ONCE:
             parts, waiting = [merged(parts)], 0
     keys, counts = merged(parts)
-    originals = counts[Lexicon(**lexicon.value).shard_of(keys) == group[0]] if order == 2 else counts
+    originals = counts[Lexicon(**lexicon.value).shard_of(keys) == group[0]]
     spectrum = np.bincount(np.minimum(originals, 5), minlength=6)[1:5].tolist()
     yield {
         "shard": group,
@@ -260,19 +271,21 @@ def _unigrams(bigrams: DataFrame, lexicon: Broadcast) -> np.ndarray:
 
 
 def _requests(lexicon: Lexicon, batch: pa.RecordBatch, order: int) -> Columns:
-    """Per shard, the n-grams to score, each with the place of its document in ``doc_ids``."""
+    """Per shard, the n-grams to score, each with the place of its document in the slice.
+
+    Only the first request carries the documents' ids and lengths.
+    """
     keys, owners = lexicon.ngrams(batch["text"], order)
     ascending = np.argsort(keys)
     keys, owners = keys[ascending], owners[ascending]
-    shards = lexicon.shard_of(keys)
-    askers, places = np.unique(shards * len(batch) + owners, return_inverse=True)
-    asked, asking = np.divmod(askers, len(batch))
-    packs = dict(ngrams.by_shard(shards, keys, places - np.searchsorted(asked, asked)[places]))
-    bounds = np.append(ngrams.run_starts(asked), len(asked)).astype(np.int32)
+    packs = dict(ngrams.by_shard(lexicon.shard_of(keys), keys, owners))
+    doc_ids, others = batch["doc_id"].to_pylist(), [None] * (len(packs) - 1)
     return {
         "shard": list(packs),
         "pack": list(packs.values()),
-        "doc_ids": pa.ListArray.from_arrays(bounds, batch["doc_id"].take(asking)),
+        "slice": [xxhash.xxh128_digest(repr(doc_ids).encode())] * len(packs),
+        "doc_ids": [doc_ids, *others],
+        "n_tokens": [np.bincount(owners).tolist(), *others],
     }
 
 
@@ -296,11 +309,24 @@ def _answer(
         for order in sorted(levels):
             probability = levels[order].interpolate(known.shortened(keys, order), probability)
         nats = math.log1p(rare_words) * (word == UNKNOWN) - np.log(probability)
-        yield {
-            "doc_id": row["doc_ids"].values,
-            "n_tokens": np.bincount(values),
-            "loss": np.bincount(values, np.rint(nats * _UNITS_PER_NAT)).astype(np.int64),
-        }
+        losses = np.bincount(values, np.rint(nats * _UNITS_PER_NAT)).astype(np.int64)
+        owners = np.flatnonzero(losses)
+        asker = {name: [row[name].as_py()] for name in ("slice", "doc_ids", "n_tokens")}
+        yield {"pack": [ngrams.pack(owners, losses[owners])], **asker}
+
+
+def _total(group: tuple, answers: Iterable[Row]) -> Iterator[Columns]:
+    """Add up the shards' answers to one slice, or to several slices with the very same ids."""
+    losses, n_tokens, doc_ids = np.zeros(0, np.int64), 0, None
+    for answer in answers:
+        owners, partial_losses = ngrams.unpack(answer["pack"].as_py())
+        losses = np.pad(losses, (0, max(owners.max(initial=-1) + 1 - len(losses), 0)))
+        losses[owners] += partial_losses
+        if answer["doc_ids"].is_valid:
+            doc_ids = answer["doc_ids"].values
+            n_tokens = n_tokens + answer["n_tokens"].values.to_numpy()
+    losses = np.pad(losses, (0, len(doc_ids) - len(losses)))
+    yield {"doc_id": doc_ids, "n_tokens": n_tokens, "loss": losses}
 
 
 def _per_group(
