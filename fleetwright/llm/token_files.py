@@ -90,8 +90,8 @@ def write_token_files(
         for first in encoded:
             yield _write_file(uri, chain([first], encoded), file_tokens)
 
-    order = ["doc_id", F.hash("text")]
-    in_order = with_text_bytes(documents, ["doc_id"]).orderBy(*order)
+    valid = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    in_order = with_text_bytes(valid, ["doc_id"]).orderBy("doc_id", F.hash("text"))
     files = map_batches(in_order, write_partition, "file string, n_docs bigint, n_tokens bigint")
     # A task writes its files in order, and the tasks hold ascending ranges of ids.
     within_task = F.monotonically_increasing_id() % (1 << _FILES_PER_PARTITION_BITS)

@@ -1,25 +1,25 @@
 """Encoding batches of texts with a ``tokenizers`` vocabulary.
 
-A byte-level tokenizer never merges across the start of white space. Its texts are therefore cut
-there, and each distinct piece is encoded once and remembered, which gives the very same ids several
-times faster. Any other tokenizer sees whole texts.
+A byte-level tokenizer never merges across the end of a word. Its texts are therefore cut there, and
+each distinct piece is encoded once and remembered, which gives the very same ids several times
+faster. Any other tokenizer sees whole texts.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetwright.llm.batches import as_bytes, concatenated, pieces_at
 
 _MOST_REMEMBERED_BYTES = 16 << 20
-_PIECES_AT_ONCE = 2_048
+_PIECES_AT_ONCE = 256
 
 
 class BatchEncoder:
@@ -33,15 +33,17 @@ class BatchEncoder:
         self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._piecewise = _splits_at_white_space(json.loads(definition))
+        parsed = json.loads(definition)
+        self._piecewise = _splits_after_words(parsed)
+        self._token_bytes = _token_bytes(parsed) if self._piecewise else None
         self._known = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, given as UTF-8 bytes, and where each text's ids end."""
+        """The ids of all texts, given as valid UTF-8 bytes, and where each text's ids end."""
         data, bounds = concatenated(texts)
         data = np.frombuffer(data, np.uint8)
-        opens = _space_after_text(data) if self._piecewise else np.zeros(len(data) + 1, bool)
+        opens = _word_ends(data) if self._piecewise else np.zeros(len(data) + 1, bool)
         opens[bounds] = True
         starts = np.flatnonzero(opens[:-1])
         pieces = pieces_at(data, starts).dictionary_encode()
@@ -54,42 +56,64 @@ class BatchEncoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        encoded = map(self._encode_apart, batched(as_bytes(new), _PIECES_AT_ONCE))
-        all_ids = pa.concat_arrays([self._known_ids, *encoded])
+        all_ids = pa.concat_arrays([self._known_ids, self._encode_apart(new)])
         if self._known.nbytes + new.nbytes + all_ids.nbytes <= _MOST_REMEMBERED_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), all_ids
         return all_ids.take(places)
 
-    def _encode_apart(self, pieces: tuple[bytes, ...]) -> pa.ListArray:
-        texts = [piece.decode(errors="replace") for piece in pieces]
+    def _encode_apart(self, pieces: pa.Array) -> pa.ListArray:
         if self._piecewise:
-            whole = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids, bounds = whole.ids, np.searchsorted(whole.word_ids, np.arange(len(texts) + 1))
+            # Pieces that meet at the end of a word are encoded in one call, and told apart by size.
+            joined, bounds = concatenated(pieces)
+            data, starts = np.frombuffer(joined, np.uint8), bounds[:-1]
+            apart = ~_word_ends(data)[starts] | (np.arange(len(starts)) % _PIECES_AT_ONCE == 0)
+            ids, _ = self._encode_each(pieces_at(data, starts[apart]))
+            ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
         else:
-            each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-            ids, bounds = list(chain.from_iterable(each)), np.cumsum([0, *map(len, each)])
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids, pa.uint32()))
+            ids, ends = self._encode_each(pieces)
+        return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
 
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        each = [
+            self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+            for text in as_bytes(texts)
+        ]
+        return np.fromiter(chain.from_iterable(each), np.uint32), np.cumsum([0, *map(len, each)])
 
-def _splits_at_white_space(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+
+def _splits_after_words(definition: dict) -> bool:
+    """Whether the tokenizer has a token for every byte, and none across the end of a word."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
-            token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
+            any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            or _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
             for token in definition["added_tokens"]
         )
     )
 
 
-def _space_after_text(data: np.ndarray) -> np.ndarray:
-    """Where a space or line break follows a character that is certainly not white space."""
-    after_text = np.zeros(len(data) + 1, bool)
-    after_text[1:] = (data > 0x20) & (data < 0x7F)
-    # Two-byte characters from U+00C0 on.
-    after_text[2:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
-    after_text[:-1] &= (data == ord(" ")) | (data == ord("\n"))
-    return after_text
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id stands for."""
+    sizes = {token_id: len(token) for token, token_id in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Where a space or line feed follows a visible character, or a stop follows an ASCII letter."""
+    visible, letter, ends = np.zeros((3, len(data) + 1), bool)
+    visible[1:] = (data > 0x20) & (data < 0x7F)
+    # Two-byte characters from U+00C0 on; others might be white space.
+    visible[2:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    letter[1:] = (data | 0x20) - np.uint8(ord("a")) < 26
+    ends[:-1] = visible[:-1] & ((data == ord(" ")) | (data == ord("\n")))
+    ends[:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))
+    return ends
