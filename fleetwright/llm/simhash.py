@@ -19,7 +19,7 @@ from itertools import batched, islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.llm.batches import Columns, as_bytes, map_batches, map_texts
@@ -31,7 +31,8 @@ from fleetwright.sources.staging import Staged, staging_only_the_result
 
 # Cells grow beyond their usual size rather than outnumber this, which bounds the upper index.
 _MOST_FULL_CELLS = 1 << 18
-_FINGERPRINTS_PER_TASK = 1 << 22
+_FINGERPRINTS_PER_TASK = 1 << 24
+_NEIGHBOURS_PER_COPY = 16
 _SHINGLES_AT_ONCE = 1 << 15
 _SEED = 42
 
@@ -114,16 +115,21 @@ def _links(distinct: Staged, radius: int, cell_size: int) -> DataFrame:
     cell_size = max(cell_size, math.ceil(distinct.count / _MOST_FULL_CELLS))
     cells = settle(_cells(distinct.rows, cell_size)).rows
     pairs = settle(_neighbouring_cells(cells.drop("members"), radius))
-    joined = pairs.rows
-    for side in ("low", "high"):
-        members = cells.select(F.col("cell").alias(side), F.col("members").alias(f"{side}_members"))
-        joined = joined.join(members, side)
     tasks = max(
         distinct.rows.sparkSession.sparkContext.defaultParallelism,
         math.ceil(pairs.count * cell_size / _FINGERPRINTS_PER_TASK),
     )
-    dealt = joined.repartition(tasks, "low", "high")
-    return map_batches(dealt, partial(_search_cells, radius=radius), "src bigint, dst bigint")
+
+    def with_members(rows: DataFrame, side: str) -> DataFrame:
+        members = cells.select(F.col("cell").alias(side), F.col("members").alias(f"{side}_members"))
+        return members.repartition(tasks, side).join(rows, side).repartition(tasks, "high", "copy")
+
+    # A cell with many neighbours is copied, so that each copy is searched by only a few of them.
+    number = F.row_number().over(Window.partitionBy("high").orderBy("low"))
+    askers = pairs.rows.withColumn("copy", F.ceil(number / _NEIGHBOURS_PER_COPY))
+    copies = askers.select("high", "copy").distinct()
+    joined = with_members(askers, "low").join(with_members(copies, "high"), ["high", "copy"])
+    return map_batches(joined, partial(_search_cells, radius=radius), "src bigint, dst bigint")
 
 
 def _cells(distinct: DataFrame, cell_size: int) -> DataFrame:
@@ -175,10 +181,13 @@ def _neighbouring_cells(summaries: DataFrame, radius: int) -> DataFrame:
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[Columns]:
+    indexed = None
     for batch in batches:
-        for pair in zip(batch["low_members"], batch["high_members"], strict=True):
+        members = zip(batch["low_members"], batch["high_members"], strict=True)
+        for cell, pair in zip(batch["high"].to_numpy(), members, strict=True):
             asked, held = (np.frombuffer(side.as_py(), np.uint64) for side in pair)
-            index = GrayIndex(Patterns.exactly(held), gray_rank(held))
+            if cell != indexed:
+                indexed, index = cell, GrayIndex(Patterns.exactly(held), gray_rank(held))
             for query, leaf in index.search(Patterns.exactly(asked), radius):
                 src, dst = _stars(asked[query], held[leaf])
                 yield {"src": src.view(np.int64), "dst": dst.view(np.int64)}
