@@ -37,10 +37,10 @@ def scan_licenses(documents: DataFrame, rulebook: Rulebook = COMMON_LICENSES) ->
     sentence speaks of licensing in words that no rule knows, and else ``none``, as for a null or
     empty text. Every row is scanned on its own, whatever its id.
     """
-    lowered = F.lower(or_empty())
+    texts, lowered = documents.select("doc_id", F.lower(or_empty()).alias("text")), F.col("text")
     # Generating the list keeps the optimiser from repeating the scan for each of its uses.
     scan = F.when(_has_cue(lowered, rulebook), _sentence_names(lowered, rulebook)).otherwise("")
-    named = documents.select("doc_id", F.explode(F.array(scan)).alias("names"))
+    named = texts.select("doc_id", F.explode(F.array(scan)).alias("names"))
 
     claimed = reduce(_claim, rulebook.rules, F.col("names"))
     found = named.withColumn("claimed", F.when(F.col("names") == "", "").otherwise(claimed))
