@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fleetwright.llm.batches import Columns, as_bytes, map_batches, map_texts
 from fleetwright.llm.gray_index import GrayIndex, Patterns, gray_rank
 from fleetwright.llm.scratch import settle, spread_join
-from fleetwright.llm.tables import among, row_key
+from fleetwright.llm.tables import row_key
 from fleetwright.operators.graphs import connected_components
 from fleetwright.sources.staging import Staged, staging_only_the_result
 
@@ -59,9 +59,10 @@ def drop_near_duplicates(
     """
     grouped = _with_leaders(documents, shingle_words, max_distance, cell_size)
     leaders = grouped.where(F.col("document") == F.col("leader")).select("leader")
-    kept = among(documents, row_key(), leaders)
-    keyed = kept.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).select("row.*")
+    keyed = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
+    kept = keyed.join(leaders.distinct(), F.col("key") == F.col("leader"))
+    # The join leaves the rows partitioned by leader, so the text is not shuffled a second time.
+    return kept.dropDuplicates(["leader"]).select("row.*")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -9,8 +9,9 @@ import xxhash
 
 from fleetwright.llm import simhash
 from fleetwright.llm.gray_index import GrayIndex, Patterns, gray_rank
+from fleetwright.llm.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, extras_are_untouched, prose
-from tests.support import values_of
+from tests.support import plan_of, sample_data, values_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -87,3 +88,11 @@ def test_the_index_finds_what_a_full_comparison_finds(radius, partly_known):
     differing = (codes[:, None] ^ codes) & leaves.masks[:, None] & leaves.masks
     expected = np.argwhere(np.bitwise_count(differing) <= radius)
     assert sorted(pair for part in parts for pair in zip(*part)) == list(map(tuple, expected))
+
+
+def test_dropping_shuffles_the_texts_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = read_table(session, sample_data("sf0.001"), "documents")
+    after_the_join, join, _ = plan_of(simhash.drop_near_duplicates(table)).partition("Join")
+    assert join and "Aggregate" in after_the_join and "Exchange" not in after_the_join
