@@ -5,7 +5,9 @@ budget cover. A turn is new in the first stretch that holds all of it, or stands
 so windows begin and end at turns and nothing is cut. Each window repeats the system turn and as
 much history as fits. Repeated turns carry no loss: every answer is a target exactly once.
 
-Only built-in Spark functions are used, and no step gathers more than one window's turns.
+Turns are summed in blocks of turn numbers, and gathered in *sections* of a few stretches, so no
+step holds a long conversation as a whole. The text is shuffled once, or twice for a conversation
+that spans several blocks; the windows are the same. Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
@@ -18,13 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.functions.numbers import floor_div
-from fleetwright.llm.scratch import settle, spread_join
+from fleetwright.llm.scratch import broadcast_if_few, settle
 from fleetwright.llm.tables import or_empty
 from fleetwright.operators.ordered import Order, least, over_preceding, total
 
 _TURNS_PER_BLOCK_BITS = 12
+_STRETCHES_PER_SECTION = 8
 _AFTER_ALL_TURNS = 2**63 - 1
 
+_BLOCK = ["conversation", "block"]
+
 
 @dataclass(frozen=True)
 class Template:
@@ -49,6 +54,10 @@ class Template:
         name = F.replace(self.escape(role), F.lit("\n"), F.lit(_reference("\n")))
         return F.concat(F.lit(self.opening), name, F.lit("\n"))
 
+    def write(self, role: Column, text: Column) -> Column:
+        """A whole turn."""
+        return F.concat(self.header(role), self.escape(text), F.lit(self.closing + "\n"))
+
     def escape(self, text: Column) -> Column:
         """The text without any control string."""
         swaps = [(each, _reference(each[0]) + each[1:]) for each in ("&#", *self._controls)]
@@ -102,105 +111,155 @@ def chat_windows(
     if not 0 <= history < budget:
         raise ValueError("the history must be shorter than the budget")
     counted = estimated_tokens(template.escape(or_empty())) if tokens is None else tokens
-    cost = F.zeroifnull(counted).cast("long") + max(template.marker_tokens, 1)
-    turns = settle(_laid_out(conversations, cost, budget, history)).rows
-    spans = settle(_spans(turns, history))
-
-    # A window reaches back less than one room, so its turns start in at most two of them.
-    rooms = F.sequence(floor_div(F.col("since"), F.col("room")), F.col("last_room"))
-    in_span = (
-        spans.rows.withColumn("room_no", F.explode(rooms))
-        .join(turns.drop("room"), ["conversation", "room_no"])
-        .where((F.col("start") >= F.col("since")) & (F.col("end") <= F.col("until")))
-        .where(~F.col("is_system") | (F.col("first_turn") == 0))
-    )
-    systems = turns.where("is_system").drop("room")
-    retained = spread_join(spans, systems, ["conversation"]).where("first_turn > 0")
-    members = ["conversation", "first_turn", "place", "role", "text", "cost"]
-    windows = _rendered(in_span.select(members).union(retained.select(members)), template)
-    return windows.withColumn("over_budget", F.col("n_tokens") > budget)
+    turns = _measured(conversations, counted, template)
+    parts = broadcast_if_few(settle(_blocks_of_long_conversations(turns)))
 
+    def sections(how: str, groups: list[str], *blocks: Column) -> DataFrame:
+        order = Order(("turn", "role", "text"), blocks)
+        laid_out = _laid_out(turns.join(parts, _BLOCK, how), groups, order, budget, history)
+        return _sections(laid_out, groups, history, template)
 
-def _laid_out(conversations: DataFrame, cost: Column, budget: int, history: int) -> DataFrame:
-    """Each turn's ``place``, its ``start`` and ``end`` in tokens, and its ``span``.
+    in_one_block = sections("left_anti", _BLOCK)
+    across_blocks = sections("left_semi", ["conversation"], F.col("block"))
+    windows = _rendered(_windows(in_one_block.union(across_blocks), history), template)
+    return windows.withColumn("over_budget", F.col("n_tokens") > budget)
 
-    The system turn takes no length on the line; it narrows every window's ``room`` instead.
-    """
-    rows = conversations.select(
+
+def _measured(conversations: DataFrame, tokens: Column, template: Template) -> DataFrame:
+    """The turns without nulls, each with its ``block``, ``cost`` in tokens and ``chars``."""
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS))
+    return conversations.select(
         F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.col("turn").cast("long"), F.lit(_AFTER_ALL_TURNS)).alias("turn"),
+        F.shiftright(turn, _TURNS_PER_BLOCK_BITS).alias("block"),
+        turn.alias("turn"),
         or_empty("role").alias("role"),
         or_empty().alias("text"),
-        cost.alias("cost"),
+        (F.greatest(tokens.cast("long"), F.lit(0)) + max(template.marker_tokens, 1)).alias("cost"),
+        F.length(template.write(or_empty("role"), or_empty())).alias("chars"),
     )
-    by_system = F.col("role") == "system"
-    as_first = F.struct("turn", "role", F.when(by_system, F.struct("text", "cost")).alias("system"))
-    order = Order(("turn", "role", "text"), (F.shiftright("turn", _TURNS_PER_BLOCK_BITS),))
+
+
+def _blocks_of_long_conversations(turns: DataFrame) -> DataFrame:
+    """The blocks that are not the only one of their conversation; no text is read for this."""
+    siblings = F.count("*").over(Window.partitionBy("conversation"))
+    return turns.select(_BLOCK).distinct().withColumn("n", siblings).where("n > 1").drop("n")
+
+
+def _laid_out(
+    turns: DataFrame, groups: list[str], order: Order, budget: int, history: int
+) -> DataFrame:
+    """Each turn's ``place``, ``start`` and ``end`` in tokens, and the ``stretch`` it is new in.
+
+    The ``system`` turn takes no length on the line; it narrows every window's ``room`` instead. A
+    turn that stands ``alone`` counts to the last stretch that it starts in. ``at`` is the number of
+    characters written before a turn.
+    """
+    as_system = F.when(F.col("role") == "system", F.struct("text", "cost"))
+    as_first = F.struct("turn", "role", as_system.alias("system"))
     summed = over_preceding(
-        rows,
-        ["conversation"],
+        turns,
+        groups,
         order,
         place=total(F.lit(1)),
         before=total(F.col("cost")),
+        at=total(F.col("chars")),
         first=least(as_first),
+    ).withColumn("system", F.coalesce("first", as_first)["system"])
+
+    start = F.zeroifnull("before") - F.zeroifnull("system.cost")
+    room = F.greatest(budget - F.zeroifnull("system.cost"), F.lit(1))
+    stride, overhang = F.col("stride"), F.col("end") - F.col("room")
+    first_to_end_in = F.greatest(floor_div(overhang + stride - 1, stride), F.lit(0))
+    last_to_start_in = floor_div(F.col("start"), stride)
+    return summed.withColumns(
+        {
+            "place": F.zeroifnull("place"),
+            "at": F.zeroifnull("at"),
+            "start": F.greatest(start, F.lit(0)),
+            "end": start + F.col("cost"),
+            "room": room,
+            "stride": room - F.least(F.lit(history), floor_div(room, 2)),
+        }
+    ).withColumns(
+        {
+            "stretch": F.least(first_to_end_in, last_to_start_in),
+            "alone": first_to_end_in > last_to_start_in,
+        }
     )
-    system_cost = F.zeroifnull(F.coalesce("first", as_first)["system"]["cost"])
-    room = F.greatest(budget - system_cost, F.lit(1))
-    stride = F.col("room") - F.least(F.lit(history), floor_div(F.col("room"), 2))
-    stretch = F.greatest(floor_div(F.col("end") - F.col("room") + stride - 1, stride), F.lit(0))
+
+
+def _sections(turns: DataFrame, groups: list[str], history: int, template: Template) -> DataFrame:
+    """Each section's ``turns`` in order. Those that share a ``span`` are new in the same window.
+
+    Turns that the next section may need as history are also copied there, without a span.
+    """
+    reach = floor_div(F.col("start") + F.least(F.lit(history), "room"), F.col("stride"))
+    home, last = (floor_div(each, _STRETCHES_PER_SECTION) for each in (F.col("stretch"), reach))
+    span = F.when(F.col("section") == home, 2 * F.col("stretch") + F.col("alone").cast("long"))
+    header, text = template.header(F.col("role")), template.escape(F.col("text"))
+    answer = F.struct(F.length(header).alias("offset"), F.length(text).alias("chars"))
+    turn = F.struct("place", "span", "start", "end", "at", "answer", "written")
     return (
-        summed.withColumns(
+        turns.withColumn("section", F.explode(F.sequence(home, last)))
+        .withColumns(
             {
-                "is_system": by_system & (F.col("place") == 0),
-                "room": room,
-                "start": F.greatest(F.col("before") - system_cost, F.lit(0)),
-                "end": F.col("before") + F.col("cost") - system_cost,
+                "span": span,
+                "written": template.write(F.col("role"), F.col("text")),
+                "answer": F.when(F.col("role") == "assistant", answer),
             }
         )
-        .withColumn("span", 2 * stretch - (F.col("start") < stretch * stride).cast("long"))
-        .withColumn("room_no", floor_div(F.col("start"), F.col("room")))
-        .drop("turn", "before", "first")
+        .groupBy(*groups, "section")
+        .agg(
+            F.any_value("system").alias("system"),
+            F.any_value("room").alias("room"),
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+        )
+        .select("conversation", "system", "room", "turns")
     )
 
 
-def _spans(turns: DataFrame, history: int) -> DataFrame:
-    """Each window's ``first_turn``, and the tokens ``since`` and ``until`` which it reaches."""
-    spans = turns.groupBy("conversation", "room", "span").agg(
-        F.min("place").alias("first_turn"),
-        F.min("start").alias("start"),
-        F.max("end").alias("until"),
-        F.max("room_no").alias("last_room"),
-    )
-    earliest = F.greatest(F.col("start") - history, F.col("until") - F.col("room"), F.lit(0))
-    return spans.withColumn("since", F.least(earliest, "start")).drop("span", "start")
-
-
-def _rendered(members: DataFrame, template: Template) -> DataFrame:
-    """Join each window's turns, and find its targets by summing the lengths before them."""
-    window = ["conversation", "first_turn"]
-    earlier = Window.partitionBy(window).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.zeroifnull(F.sum(F.length("written")).over(earlier))
-    is_new = F.col("place") >= F.col("first_turn")
-    target = F.struct(F.col("at").alias("start"), (F.col("at") + F.length("text")).alias("end"))
-    in_order = F.array_sort(F.collect_list(F.struct("place", "written")))
-    return (
-        members.repartition(*window)
-        .withColumn("text", template.escape(F.col("text")))
-        .withColumn("header", template.header(F.col("role")))
-        .withColumn("written", F.concat("header", "text", F.lit(template.closing + "\n")))
-        .withColumn("at", before + F.length("header"))
-        .groupBy(window)
-        .agg(
-            F.array_join(in_order["written"], "").alias("text"),
-            F.sum("cost").alias("n_tokens"),
-            F.count_if(~is_new).alias("n_repeated"),
-            F.array_sort(
-                F.collect_list(F.when(is_new & (F.col("role") == "assistant"), target))
-            ).alias("loss_spans"),
-        )
-        .select(
-            "conversation.conv_id", "first_turn", "text", "n_tokens", "n_repeated", "loss_spans"
-        )
+def _windows(sections: DataFrame, history: int) -> DataFrame:
+    """Each window's ``first_turn``, and the unbroken run of turns ``shown`` in it."""
+
+    def new_turns(span: Column) -> Column:
+        return F.filter("turns", lambda turn: turn["span"] == span)
+
+    def window(new: Column) -> Column:
+        first, last = new[0], F.element_at(new, -1)
+        since = F.greatest(first["start"] - history, last["end"] - F.col("room"))
+
+        def is_history(turn: Column) -> Column:
+            # Only the system turn ends at 0.
+            return (turn["place"] < first["place"]) & (turn["start"] >= since) & (turn["end"] > 0)
+
+        shown = F.concat(F.filter("turns", is_history), new)
+        return F.struct(first["place"].alias("first_turn"), shown.alias("shown"))
+
+    spans = F.array_distinct(F.array_compact("turns.span"))
+    windows = F.transform(F.transform(spans, new_turns), window)
+    return sections.select("conversation", "system", F.inline(windows))
+
+
+def _rendered(windows: DataFrame, template: Template) -> DataFrame:
+    """Join each window's turns after the retained system turn, and place its targets."""
+    first, last = F.col("shown")[0], F.element_at("shown", -1)
+    retains = F.isnotnull("system") & (F.col("first_turn") > 0)
+    lead = F.when(retains, template.write(F.lit("system"), F.col("system.text"))).otherwise("")
+
+    def is_target(turn: Column) -> Column:
+        return (turn["place"] >= F.col("first_turn")) & F.isnotnull(turn["answer"])
+
+    def target(turn: Column) -> Column:
+        start = F.length("lead") + turn["at"] - first["at"] + turn["answer"]["offset"]
+        return F.struct(start.alias("start"), (start + turn["answer"]["chars"]).alias("end"))
+
+    return windows.withColumn("lead", lead).select(
+        "conversation.conv_id",
+        "first_turn",
+        F.concat_ws("", "lead", "shown.written").alias("text"),
+        (F.zeroifnull("system.cost") + last["end"] - first["start"]).alias("n_tokens"),
+        (F.col("first_turn") - first["place"] + retains.cast("long")).alias("n_repeated"),
+        F.transform(F.filter("shown", is_target), target).alias("loss_spans"),
     )
 
 

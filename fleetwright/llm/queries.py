@@ -172,34 +172,34 @@ def format_and_check(conversations: DataFrame, template: Template = Template())
     def written(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    def target(span: Column) -> Column:
-        start, end = span["start"].cast("int"), span["end"].cast("int")
-        return template.unescape(F.substr("text", start + 1, end - start))
+    def new_turns(window: Column) -> Column:
+        return F.filter(template.parse(window["text"]), lambda _, no: no >= window["n_repeated"])
 
-    def whole(part: str) -> Column:
-        return F.array_join(F.col("windows")[part], "")
+    def targets(window: Column) -> Column:
+        def target(span: Column) -> Column:
+            start, end = span["start"].cast("int"), span["end"].cast("int")
+            return template.unescape(F.substr(window["text"], start + 1, end - start))
+
+        return F.transform(window["loss_spans"], target)
 
     windows = settle(chat_windows(conversations, template=template)).rows
-    new_turns = F.filter(template.parse(F.col("text")), lambda _, no: no >= F.col("n_repeated"))
-    parts = F.struct(
-        "first_turn",
-        F.array_join(F.transform("new_turns", written), "").alias("turns"),
-        F.array_join(F.transform("loss_spans", target), "").alias("targets"),
-    )
+    stored = F.struct("first_turn", "text", "n_repeated", "loss_spans")
+    in_order = F.sort_array(F.collect_list(stored))
     return (
-        windows.withColumn("new_turns", new_turns)
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("new_turns")).alias("n_turns"),
-            F.array_sort(F.collect_list(parts)).alias("windows"),
-            F.sum(F.length("text")).alias("formatted_chars"),
+        windows.groupBy("conv_id")
+        .agg(in_order.alias("windows"), F.sum(F.length("text")).alias("formatted_chars"))
+        .withColumns(
+            {
+                "turns": F.transform(F.flatten(F.transform("windows", new_turns)), written),
+                "targets": F.array_join(F.flatten(F.transform("windows", targets)), ""),
+            }
         )
         .select(
             "conv_id",
-            "n_turns",
-            F.sha2(whole("turns"), 256).alias("turns_sha256"),
-            F.length(whole("targets")).cast("long").alias("loss_chars"),
-            F.sha2(whole("targets"), 256).alias("loss_sha256"),
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+            F.length("targets").cast("long").alias("loss_chars"),
+            F.sha2("targets", 256).alias("loss_sha256"),
             "formatted_chars",
             F.size("windows").cast("long").alias("n_windows"),
         )

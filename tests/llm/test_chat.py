@@ -10,6 +10,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwright.llm import chat
 from fleetwright.llm.chat import Template, chat_windows
 from fleetwright.llm.queries import format_and_check
 from fleetwright.llm.tables import SCHEMAS
@@ -24,13 +25,14 @@ def conversations(spark, rows):
     return documents(spark, rows, SCHEMAS["conversations"])
 
 
-def test_windows_keep_the_budget_and_make_each_answer_a_target_once(spark):
+@pytest.mark.parametrize("step", [1, 1_000], ids=["in one block", "across blocks"])
+def test_windows_keep_the_budget_and_make_each_answer_a_target_once(spark, step):
     draw, turns = random.Random(0), {}
     for conv_id in range(30):
         roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * conv_id + ["system"]
         sizes = [draw.choice([0, 5, 10, 10, 20, 35, 60, 120]) for _ in roles]
         turns[conv_id] = [(role, f"{n}:".ljust(sizes[n], "é")) for n, role in enumerate(roles)]
-    rows = [(key, 1_000 * n, *turn) for key in turns for n, turn in enumerate(turns[key])]
+    rows = [(key, step * n, *turn) for key in turns for n, turn in enumerate(turns[key])]
     found = chat_windows(conversations(spark, rows), BUDGET, HISTORY, tokens=F.length("text"))
 
     windows_with_history = 0
@@ -58,6 +60,25 @@ def test_windows_keep_the_budget_and_make_each_answer_a_target_once(spark):
     assert not turns and windows_with_history > 50
 
 
+@pytest.mark.parametrize("history", [0, 95])
+def test_windows_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch, history):
+    draw = random.Random(2)
+    roles = ["system", *["user", "assistant"] * 40]
+    rows = [
+        (conv_id, turn, role, "x" * (draw.choice([0, 0, 3, 30, 70, 200]) if turn else 9 * conv_id))
+        for conv_id in range(13)
+        for turn, role in enumerate(roles)
+    ]
+
+    def windows(block_bits: int, stretches: int) -> list:
+        monkeypatch.setattr(chat, "_TURNS_PER_BLOCK_BITS", block_bits)
+        monkeypatch.setattr(chat, "_STRETCHES_PER_SECTION", stretches)
+        table = conversations(spark, rows)
+        return sorted(chat_windows(table, BUDGET, history, tokens=F.length("text")).collect())
+
+    assert windows(block_bits=2, stretches=1) == windows(block_bits=20, stretches=1_000_000)
+
+
 def test_odd_rows_and_control_strings_come_back_from_the_output(spark):
     draw = random.Random(1)
     in_order = {
