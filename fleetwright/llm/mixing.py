@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.numbers import floor_div
 from fleetwright.llm.batches import Columns, map_batches, ranges
-from fleetwright.llm.scratch import settle
+from fleetwright.llm.scratch import dealt_in_turn, settle
 from fleetwright.llm.tables import or_empty, row_key, unused_name
 from fleetwright.operators.ordered import Order, over_preceding, total
 from fleetwright.sources.landing import literal_table
@@ -46,6 +46,7 @@ class Mix:
 
     members: DataFrame
     draws: DataFrame
+    shards: int
     seed: int
 
     def apply(
@@ -64,7 +65,7 @@ class Mix:
         added = {
             name: value for name, value in ((shard_column, shard), (order_column, order)) if name
         }
-        mixed = taken.repartition(shard).sortWithinPartitions(order, draw)
+        mixed = dealt_in_turn(taken, shard, self.shards).sortWithinPartitions(order, draw)
         return mixed.withColumns(added).drop(draw)
 
 
@@ -123,11 +124,12 @@ def plan_mix(
 
     block_size = max(block_size, math.ceil(sum(wanted) / _MOST_BLOCKS))
     quotas = [-(-each // block_size) for each in wanted]
-    blocks = _dealt_blocks(spark, quotas, max(math.ceil(sum(wanted) / shard_size), 1), seed)
+    shards = max(math.ceil(sum(wanted) / shard_size), 1)
+    blocks = _dealt_blocks(spark, quotas, shards, seed)
     with settle(_copies(members, block_size, seed)) as copies:
         dealt = copies.rows.join(blocks, ["source_no", "block"])
         draws = settle(dealt.select("key", "epoch", "shard"))
-    return Mix(members.select("key", "size", "source_size", "target"), draws.rows, seed)
+    return Mix(members.select("key", "size", "source_size", "target"), draws.rows, shards, seed)
 
 
 def shard_quotas(
