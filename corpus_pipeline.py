@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write the token files, and return each document's place and checksum as read from them."""
-    return tokenize_and_check(docs, folder)
+    """Write token files in the mixed order, and read back each document's place and checksum."""
+    return tokenize_and_check(docs, folder, keep_order=True)
 
 
 STAGES = [

@@ -153,11 +153,13 @@ def tokenize_and_check(
     folder: str | None = None,
     tokenizer: str | None = None,
     end_id: int = END_ID,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Write token files; return ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from them."""
     spark = documents.sparkSession
     folder = folder or new_folder(spark, "tokens").path
-    write_token_files(documents, folder, tokenizer or tokenizer_file(VOCABULARY), end_id)
+    tokenizer = tokenizer or tokenizer_file(VOCABULARY)
+    write_token_files(documents, folder, tokenizer, end_id, keep_order=keep_order)
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )

@@ -5,14 +5,15 @@ one after the other and little-endian:
 
 - the ids of all its documents, in 16 bits if the vocabulary allows and else in 32, so that this
   part can be memory-mapped as it is;
-- the boundaries between documents, and then the documents' ids, both Elias-Fano coded;
-- a footer with the sizes of these parts.
+- the boundaries between documents, and then the documents' sorted ids, both Elias-Fano coded;
+- unless the documents are in that order, each one's rank in it, in 32 bits;
+- a footer with the sizes of the first three parts.
 
 Every task attempt writes under new names, and Spark commits only the successful attempt's manifest
 rows. A lost executor may thus leave unlisted files behind, but never a damaged corpus.
 
-A null text is empty, and so gets just the end id. Every row is written, repeated ones too: those
-without an id first, and those with equal ids in the order of a hash of their texts.
+A null text is empty, and so gets just the end id. Every row is written, repeated ones too. Sorted,
+those without an id come first, and those with equal ids follow a hash of their texts.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +53,9 @@ _TOKENS_READ_AT_ONCE = 1 << 20
 
 
 class _Encoded(NamedTuple):
-    """Consecutive documents: their non-null ids, all their tokens, and how many each has."""
+    """Consecutive documents: their ids, all their tokens, and how many each has."""
 
-    doc_ids: np.ndarray
+    doc_ids: pa.Array
     tokens: np.ndarray
     lengths: np.ndarray
 
@@ -70,9 +72,13 @@ def write_token_files(
     end_id: int,
     file_tokens: int = 1 << 28,
     special_as_text: bool = False,
+    keep_order: bool = False,
 ) -> None:
     """Encode every text, append ``end_id``, and write all in ascending order of ``doc_id``.
 
+    With ``keep_order`` the rows are written as they lie in their partitions, without a shuffle.
+    That suits a mix, in which sorting would put a document's repetitions side by side.
+
     ``folder`` must be new, and in a store that PyArrow reaches too. ``tokenizer_path`` is read
     where the job is submitted. A file is closed soon after it has ``file_tokens`` ids.
     """
@@ -91,9 +97,10 @@ def write_token_files(
             yield _write_file(uri, chain([first], encoded), file_tokens)
 
     valid = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    in_order = with_text_bytes(valid, ["doc_id"]).orderBy("doc_id", F.hash("text"))
+    texts = with_text_bytes(valid, ["doc_id"])
+    in_order = texts if keep_order else texts.orderBy("doc_id", F.hash("text"))
     files = map_batches(in_order, write_partition, "file string, n_docs bigint, n_tokens bigint")
-    # A task writes its files in order, and the tasks hold ascending ranges of ids.
+    # A task writes its files in order, and the tasks hold consecutive parts of the corpus.
     within_task = F.monotonically_increasing_id() % (1 << _FILES_PER_PARTITION_BITS)
     place = F.shiftleft(F.spark_partition_id().cast("long"), _FILES_PER_PARTITION_BITS)
     with settle(files.withColumn("place", place + within_task)) as written:
@@ -138,6 +145,9 @@ class TokenFile:
         self._dtype = np.dtype(f"<u{width}")
         self._boundaries = EliasFano(self._file.read_at(boundary_bytes, token_bytes))
         self._doc_ids = EliasFano(self._file.read_at(id_bytes, token_bytes + boundary_bytes))
+        coded = token_bytes + boundary_bytes + id_bytes
+        ranks = self._file.read_at(self._file.size() - _FOOTER_BYTES - coded, coded)
+        self._ranks = np.frombuffer(ranks, "<u4").astype(np.int64)
 
     def __enter__(self) -> TokenFile:
         return self
@@ -158,7 +168,8 @@ class TokenFile:
 
     def doc_ids(self, numbers: np.ndarray) -> pa.Array:
         """The ids of these documents, null for those that had none."""
-        places = np.asarray(numbers) - (len(self) - len(self._doc_ids))
+        ranks = self._ranks[numbers] if len(self._ranks) else np.asarray(numbers)
+        places = ranks - (len(self) - len(self._doc_ids))
         found = np.zeros(len(places), np.int64)
         found[places >= 0] = self._doc_ids.select(places[places >= 0])
         return pa.array(found, mask=places < 0)
@@ -181,7 +192,8 @@ def _encode(
         encoder = encoder or BatchEncoder(definition, special_as_text)
         tokens, ends = encoder.encode(part["text"])
         yield _Encoded(
-            part["doc_id"].drop_null().to_numpy().copy(),
+            # A copy, since a slice would keep the whole batch of texts alive.
+            part["doc_id"].take(np.arange(len(part))),
             np.insert(tokens.astype(dtype), ends, end_id),
             np.diff(ends, prepend=0) + 1,
         )
@@ -202,12 +214,21 @@ def _write_file(uri: str, parts: Iterable[_Encoded], file_tokens: int) -> Column
             if n_tokens >= file_tokens or n_docs >= _MOST_DOCUMENTS_PER_FILE:
                 break
         boundaries = elias_fano.encode(np.cumsum(np.concatenate([[0], *lengths])))
-        names, width = elias_fano.encode(np.concatenate(doc_ids)), part.tokens.itemsize
+        names, ranks = _coded_ids(pa.concat_arrays(doc_ids))
+        width = part.tokens.itemsize
         footer = struct.pack(_FOOTER, n_tokens * width, len(boundaries), len(names), width, _MAGIC)
-        output.write(boundaries + names + footer)
+        output.write(boundaries + names + ranks + footer)
     return {"file": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]}
 
 
+def _coded_ids(doc_ids: pa.Array) -> tuple[bytes, bytes]:
+    """The sorted non-null ids, and each document's rank, nulls first, unless that is its number."""
+    order = pc.array_sort_indices(doc_ids, null_placement="at_start").to_numpy()
+    is_sorted = np.array_equal(order, np.arange(len(order)))
+    ranks = b"" if is_sorted else np.argsort(order).astype("<u4").tobytes()
+    return elias_fano.encode(doc_ids.take(order).drop_null().to_numpy()), ranks
+
+
 def _documents_of(file: TokenFile, start: int) -> Iterator[Columns]:
     offsets = file.offsets(np.arange(len(file) + 1))
     cuts = np.flatnonzero(np.diff(offsets[:-1] // _TOKENS_READ_AT_ONCE, prepend=-1))

@@ -89,11 +89,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     columns, kept = docs.columns, []
     for _, apply_stage in corpus_pipeline.STAGES:
         assert docs.columns == columns and extras_are_untouched(docs)
-        docs = stage(apply_stage(spark, docs, str(tmp_path))).rows
+        given, docs = docs, stage(apply_stage(spark, docs, str(tmp_path))).rows
         kept.append(values_of(docs, "doc_id"))
     assert kept[:3] == [[0, 1, *range(1, 24), 91, 92], [*range(24), 92], [*range(24)]]
     assert Counter(key % 3 for key in kept[3]) == {0: 15, 1: 6, 2: 3}
     assert kept[4] == kept[3]
+    as_mixed = [row.doc_id for row in given.collect()]
+    assert [doc_id for _, doc_id in rows_of(docs, "start", "doc_id")] == as_mixed != kept[3]
 
 
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):

@@ -16,6 +16,7 @@ from fleetwright.llm import elias_fano, token_files
 from fleetwright.llm.queries import VOCABULARY, tokenize_and_check
 from fleetwright.llm.token_files import TokenFile, tokenizer_file
 from fleetwright.llm.tokenizing import BatchEncoder
+from fleetwright.sources.staging import stage
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of
 
@@ -86,6 +87,17 @@ def test_files_give_back_every_row_in_order(spark, tmp_path, tokenizer, monkeypa
             assert file[0].dtype == "<u2" and file[0].astype("<u4").tobytes() == read[first_doc][2]
 
 
+def test_rows_can_keep_the_order_that_they_come_in(spark, tmp_path, tokenizer):
+    rows = [(n * 7 % 11, prose(n, n)) for n in range(30)] + ODD_ROWS
+    given = stage(documents(spark, rows)).rows
+    vocabulary = tokenizer_file(VOCABULARY)
+    token_files.write_token_files(given, str(tmp_path), vocabulary, 2, keep_order=True)
+
+    read = token_files.read_token_files(spark, str(tmp_path))
+    expected = [(row.doc_id, ids_of(tokenizer, row.text)) for row in given.collect()]
+    assert [row[1:] for row in rows_of(read, "start", "doc_id", "token_ids")] == expected
+
+
 def test_a_task_that_fails_after_writing_doubles_nothing(spark, tmp_path, tokenizer, monkeypatch):
     write_file = token_files._write_file
 
