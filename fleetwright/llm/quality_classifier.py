@@ -1,13 +1,15 @@
 """Classifying documents by their perplexity under a model of trusted text.
 
 Perplexities are comparable only within a language, so each language has its own thresholds:
-quantiles over all of its documents. They are exact for logarithms rounded to a thousandth, and come
-from a histogram, so no language is sorted in one task.
+quantiles over all of its distinct texts. They are exact for logarithms rounded to a thousandth, and
+come from a histogram, so no language is sorted in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.llm.kneser_ney import KneserNey
@@ -34,10 +36,13 @@ def held_out_perplexities(
 
     A model knows its own training texts by heart, so this is needed where those are among the
     documents. Otherwise train one :class:`KneserNey` and take its ``perplexities``.
+
+    Folds follow the text, so that no document is scored by a model that has seen a copy of it.
+    Different texts under one id may therefore give a row in several folds.
     """
     if folds < 2:
         raise ValueError("holding documents out takes at least two folds")
-    fold, scored = F.pmod(F.hash("doc_id"), F.lit(folds)), []
+    fold, scored = F.pmod(F.hash("text"), F.lit(folds)), []
     for number in range(folds):
         with KneserNey.train(trusted.where(fold != number), **training) as model:
             scored.append(model.perplexities(documents.where(fold == number), waves))
@@ -46,44 +51,33 @@ def held_out_perplexities(
 
 @staging_only_the_result
 def classify_quality(
-    documents: DataFrame, perplexities: DataFrame, keep_quantile: float = 0.9
+    documents: DataFrame, perplexities: DataFrame, keep_quantile: float = 0.8, margin: float = 4.0
 ) -> DataFrame:
     """Each ``doc_id`` with its ``lang``, ``n_tokens``, ``perplexity`` and verdict.
 
-    A document is ``kept`` unless it lies above its language's ``threshold``, the perplexity at
-    ``keep_quantile``; ties with that stay. ``bucket`` is its third of the language: ``head``,
-    ``middle`` or ``tail``.
+    A document is ``kept`` unless it lies above its language's ``threshold``; ties with that stay.
+    The threshold is ``margin`` times the perplexity at ``keep_quantile``. So a clean corpus stays
+    whole, whereas a margin of 1 always cuts the same share. ``bucket`` is a document's third of the
+    language: ``head``, ``middle`` or ``tail``.
 
-    A null text is empty, and null is a language of its own. Rows that share an id, or have none,
-    give one row, under the first of their languages.
+    Copies of a text count once in the quantiles, however many they are. A null text is empty, and
+    null is a language of its own. Rows that share an id, or have none, give one row for all their
+    tokens, under the first of their languages.
     """
-    if not 0 < keep_quantile <= 1:
-        raise ValueError("keep_quantile must be above 0 and at most 1")
+    if not 0 < keep_quantile <= 1 or margin < 1:
+        raise ValueError("keep_quantile must be above 0 and at most 1, and margin at least 1")
+    mean_loss = F.sum(F.log("perplexity") * F.col("n_tokens")) / F.sum("n_tokens")
     scored = settle(
         perplexities.unionByName(documents.select("doc_id", "lang"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
             F.struct(F.min("lang").alias("lang")).alias("language"),
-            *[F.max(name).alias(name) for name in ("n_tokens", "perplexity")],
+            F.sum("n_tokens").alias("n_tokens"),
+            F.exp(mean_loss).alias("perplexity"),
         )
         .withColumn("step", F.ceil(F.log("perplexity") * _STEPS_PER_NAT))
     )
-    histogram = scored.rows.groupBy("language", "step").count()
-    sizes = scored.rows.groupBy("language").agg(F.count("*").alias("size"))
-    by_step = Order(("step",), (F.shiftright("step", _STEPS_PER_BLOCK_BITS),))
-    quantiles = {"head": 1 / 3, "middle": 2 / 3, "limit": keep_quantile}
-    thresholds = (
-        over_preceding(histogram, ["language"], by_step, below=total(F.col("count")))
-        .join(settle(sizes).rows, "language")
-        .withColumn("reached", (F.col("below") + F.col("count")) / F.col("size"))
-        .groupBy("language")
-        .agg(
-            *[
-                F.min(F.when(F.col("reached") >= quantile, F.col("step"))).alias(name)
-                for name, quantile in quantiles.items()
-            ]
-        )
-    )
+    thresholds = _thresholds(scored.rows, keep_quantile, margin)
     step = F.col("step")
     bucket = F.when(step <= F.col("head"), "head").when(step <= F.col("middle"), "middle")
     return spread_join(scored, settle(thresholds).rows, ["language"]).select(
@@ -95,3 +89,27 @@ def classify_quality(
         bucket.otherwise("tail").alias("bucket"),
         (step <= F.col("limit")).alias("kept"),
     )
+
+
+def _thresholds(scored: DataFrame, keep_quantile: float, margin: float) -> DataFrame:
+    """Each language's last step of the ``head``, of the ``middle``, and within the ``limit``."""
+
+    def at(quantile: float) -> Column:
+        return F.min(F.when(F.col("reached") >= quantile, F.col("step")))
+
+    # Copies have the very same length and perplexity, so their texts need not be read again.
+    distinct = scored.drop("doc_id").distinct()
+    histogram = settle(distinct.groupBy("language", "step").count()).rows
+    sizes = histogram.groupBy("language").agg(F.sum("count").alias("size"))
+    by_step = Order(("step",), (F.shiftright("step", _STEPS_PER_BLOCK_BITS),))
+    return (
+        over_preceding(histogram, ["language"], by_step, below=total(F.col("count")))
+        .join(settle(sizes).rows, "language")
+        .withColumn("reached", (F.col("below") + F.col("count")) / F.col("size"))
+        .groupBy("language")
+        .agg(
+            at(1 / 3).alias("head"),
+            at(2 / 3).alias("middle"),
+            (at(keep_quantile) + math.log(margin) * _STEPS_PER_NAT).alias("limit"),
+        )
+    )

@@ -85,12 +85,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str, *, min_words: int = 50)
 
 
 def perplexity_verdicts(
-    spark: SparkSession, data_dir: str, *, keep_quantile: float = 0.9
+    spark: SparkSession, data_dir: str, *, keep_quantile: float = 0.8, margin: float = 4.0
 ) -> DataFrame:
     """Judge each document by its perplexity under a trigram model of the well-labelled ones."""
     documents = read_table(spark, data_dir, "documents")
     trusted = trusted_documents(documents, read_table(spark, data_dir, "labels"))
-    return classify_quality(documents, held_out_perplexities(documents, trusted), keep_quantile)
+    perplexities = held_out_perplexities(documents, trusted)
+    return classify_quality(documents, perplexities, keep_quantile, margin)
 
 
 def url_verdicts(

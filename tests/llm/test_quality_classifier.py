@@ -120,6 +120,33 @@ def test_held_out_scores_do_not_favour_the_trusted_documents(spark):
     assert len(scores) == 80 and sum(scores[:40]) == pytest.approx(sum(scores[40:]), rel=0.1)
 
 
+def test_copies_of_a_trusted_text_are_held_out_together(spark):
+    rows = [(n, prose(min(n, 40), 200)) for n in range(60)]
+    table = documents(spark, rows)
+    scores = dict(rows_of(held_out_perplexities(table, table, waves=1), "doc_id", "perplexity"))
+    (copied,) = {scores[n] for n in range(40, 60)}
+    assert copied == pytest.approx(scores[0], rel=0.5)
+
+
+@pytest.mark.parametrize(
+    ("added", "options", "dropped"),
+    [
+        ([], {}, []),
+        ([1e6] * 3, {}, [100, 101, 102]),
+        ([2.0] * 2_000, {}, []),
+        ([1e6] * 2_000, {}, [*range(100, 2_100)]),
+        ([], {"keep_quantile": 0.95, "margin": 1}, [*range(95, 100)]),
+    ],
+    ids=["clean", "outliers", "many good copies", "many bad copies", "plain quantile"],
+)
+def test_only_outliers_among_the_distinct_texts_go(spark, added, options, dropped):
+    rows = [(n, "en", 50, each) for n, each in enumerate([*map(float, range(100, 200)), *added])]
+    schema = "doc_id bigint, lang string, n_tokens bigint, perplexity double"
+    scores = literal_table(spark, rows, schema)
+    verdicts = classify_quality(scores, scores.drop("lang"), **options)
+    assert values_of(verdicts.where("NOT kept"), "doc_id") == dropped
+
+
 def test_without_training_text_all_words_are_alike(spark):
     empty = documents(spark, [], SCHEMA)
     with KneserNey.train(empty) as model:
