@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 from itertools import chain
@@ -46,13 +47,42 @@ class Salting:
         The salt is a hash of the row, so a retried task places every row as before. The keys must
         have the same types on both sides. A right join keeps a lookup row once per piece it misses.
         """
+        return self._join_salted(self._salted(rows, keys), lookup, keys, how)
+
+    @contextmanager
+    def held_for_joins(
+        self, rows: DataFrame, keys: Sequence[str], tasks: int
+    ) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function that joins ``rows`` with any lookup, while they are shuffled only once.
+
+        The rows are cached in so many sorted partitions; Spark rebuilds any that is lost.
+        """
+        spread_by = [*keys, "_salt"] if self.pieces else keys
+        spread = self._salted(rows, keys).repartition(tasks, *spread_by)
+        held = spread.sortWithinPartitions(*spread_by).persist()
+        try:
+            # Only a filled cache tells the planner how it is partitioned.
+            held.count()
+            yield lambda lookup: self._join_salted(held, lookup, keys, "inner")
+        finally:
+            held.unpersist()
+
+    def _salted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         if not self.pieces:
-            return rows.join(lookup, list(keys), how)
+            return rows
+        return rows.withColumn("_salt", F.pmod(F.hash("*"), self._pieces_of(keys)))
+
+    def _join_salted(
+        self, salted: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
+    ) -> DataFrame:
+        if not self.pieces:
+            return salted.join(lookup, list(keys), how)
+        salts = F.explode(F.sequence(F.lit(0), self._pieces_of(keys) - 1))
+        return salted.join(lookup.withColumn("_salt", salts), [*keys, "_salt"], how).drop("_salt")
+
+    def _pieces_of(self, keys: Sequence[str]) -> Column:
         by_bucket = F.create_map(*map(F.lit, chain.from_iterable(self.pieces.items())))
-        pieces = F.coalesce(by_bucket[_bucket(keys)], F.lit(1))
-        salted = rows.withColumn("_salt", F.pmod(F.hash("*"), pieces))
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        return F.coalesce(by_bucket[_bucket(keys)], F.lit(1))
 
 
 def salted_join(
