@@ -196,16 +196,14 @@ def _sections(turns: DataFrame, groups: list[str], history: int, template: Templ
     reach = floor_div(F.col("start") + F.least(F.lit(history), "room"), F.col("stride"))
     home, last = (floor_div(each, _STRETCHES_PER_SECTION) for each in (F.col("stretch"), reach))
     span = F.when(F.col("section") == home, 2 * F.col("stretch") + F.col("alone").cast("long"))
-    header, text = template.header(F.col("role")), template.escape(F.col("text"))
-    answer = F.struct(F.length(header).alias("offset"), F.length(text).alias("chars"))
-    turn = F.struct("place", "span", "start", "end", "at", "answer", "written")
+    turn = F.struct("place", "span", "start", "end", "at", "chars", "is_answer", "written")
     return (
         turns.withColumn("section", F.explode(F.sequence(home, last)))
         .withColumns(
             {
                 "span": span,
                 "written": template.write(F.col("role"), F.col("text")),
-                "answer": F.when(F.col("role") == "assistant", answer),
+                "is_answer": F.col("role") == "assistant",
             }
         )
         .groupBy(*groups, "section")
@@ -247,11 +245,13 @@ def _rendered(windows: DataFrame, template: Template) -> DataFrame:
     lead = F.when(retains, template.write(F.lit("system"), F.col("system.text"))).otherwise("")
 
     def is_target(turn: Column) -> Column:
-        return (turn["place"] >= F.col("first_turn")) & F.isnotnull(turn["answer"])
+        return (turn["place"] >= F.col("first_turn")) & turn["is_answer"]
 
     def target(turn: Column) -> Column:
-        start = F.length("lead") + turn["at"] - first["at"] + turn["answer"]["offset"]
-        return F.struct(start.alias("start"), (start + turn["answer"]["chars"]).alias("end"))
+        at = F.length("lead") + turn["at"] - first["at"]
+        start = at + F.length(template.header(F.lit("assistant")))
+        end = at + turn["chars"] - len(template.closing + "\n")
+        return F.struct(start.alias("start"), end.alias("end"))
 
     return windows.withColumn("lead", lead).select(
         "conversation.conv_id",
