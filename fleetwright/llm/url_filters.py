@@ -9,6 +9,7 @@ Only built-in Spark functions are used.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.llm.scratch import settle, spread_join
 from fleetwright.llm.tables import or_empty
-from fleetwright.operators.joins import Salting
+from fleetwright.operators.joins import PIECE_ROWS, Salting
 from fleetwright.operators.keyed import union_all
 from fleetwright.sources.staging import staging_only_the_result
 
@@ -156,19 +157,23 @@ def host_standing(
 
     ``seeds`` has the same three columns. Both signals spread in the same passes, one over the edges
     and one against them. Repeated edges count once, and a host without edges passes nothing on.
+    The edges stay where they are between passes; only the hosts' masses are shuffled.
     """
-    steps = settle(_steps(edges)).rows
-    hubs = Salting.measure(steps, _NODE)
+    steps = settle(_steps(edges))
+    hubs = Salting.measure(steps.rows, _NODE)
+    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(math.ceil(steps.count / PIECE_ROWS) + 1, most_tasks)
     given = seeds.unpivot("host", ["trust", "distrust"], "signal", "mass").where("mass > 0")
     passes = [settle(given, mass=F.sum("mass"))]
     negligible = propagation.tolerance * (passes[0].measures["mass"] or 0)
-    while (passes[-1].measures["mass"] or 0) > negligible:
-        moved = (
-            hubs.join(steps, passes[-1].rows, _NODE)
-            .groupBy("signal", F.col("next").alias("host"))
-            .agg(F.sum(F.col("mass") * propagation.damping / F.col("degree")).alias("mass"))
-        )
-        passes.append(settle(moved, mass=F.sum("mass")))
+    with hubs.held_for_joins(steps.rows, _NODE, tasks) as steps_from:
+        while (passes[-1].measures["mass"] or 0) > negligible:
+            moved = (
+                steps_from(passes[-1].rows)
+                .groupBy("signal", F.col("next").alias("host"))
+                .agg(F.sum(F.col("mass") * propagation.damping / F.col("degree")).alias("mass"))
+            )
+            passes.append(settle(moved, mass=F.sum("mass")))
 
     def score(signal: str) -> Column:
         mass = F.zeroifnull(F.sum(F.when(F.col("signal") == signal, F.col("mass"))))
