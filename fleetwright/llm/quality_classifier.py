@@ -51,14 +51,19 @@ def held_out_perplexities(
 
 @staging_only_the_result
 def classify_quality(
-    documents: DataFrame, perplexities: DataFrame, keep_quantile: float = 0.8, margin: float = 4.0
+    documents: DataFrame,
+    perplexities: DataFrame,
+    keep_quantile: float = 0.8,
+    margin: float = 4.0,
+    min_tokens: int = 50,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``lang``, ``n_tokens``, ``perplexity`` and verdict.
 
     A document is ``kept`` unless it lies above its language's ``threshold``; ties with that stay.
     The threshold is ``margin`` times the perplexity at ``keep_quantile``. So a clean corpus stays
     whole, whereas a margin of 1 always cuts the same share. ``bucket`` is a document's third of the
-    language: ``head``, ``middle`` or ``tail``.
+    language: ``head``, ``middle`` or ``tail``. A text of fewer than ``min_tokens`` is always kept,
+    since a few rare words decide its perplexity; length rules are the place to drop it.
 
     Copies of a text count once in the quantiles, however many they are. A null text is empty, and
     null is a language of its own. Rows that share an id, or have none, give one row for all their
@@ -87,7 +92,7 @@ def classify_quality(
         "perplexity",
         F.exp(F.col("limit") / _STEPS_PER_NAT).alias("threshold"),
         bucket.otherwise("tail").alias("bucket"),
-        (step <= F.col("limit")).alias("kept"),
+        ((step <= F.col("limit")) | (F.col("n_tokens") < min_tokens)).alias("kept"),
     )
 
 

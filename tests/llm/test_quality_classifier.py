@@ -136,8 +136,9 @@ def test_copies_of_a_trusted_text_are_held_out_together(spark):
         ([2.0] * 2_000, {}, []),
         ([1e6] * 2_000, {}, [*range(100, 2_100)]),
         ([], {"keep_quantile": 0.95, "margin": 1}, [*range(95, 100)]),
+        ([1e6], {"min_tokens": 51}, []),
     ],
-    ids=["clean", "outliers", "many good copies", "many bad copies", "plain quantile"],
+    ids=["clean", "outliers", "many good copies", "many bad copies", "plain quantile", "short"],
 )
 def test_only_outliers_among_the_distinct_texts_go(spark, added, options, dropped):
     rows = [(n, "en", 50, each) for n, each in enumerate([*map(float, range(100, 200)), *added])]
