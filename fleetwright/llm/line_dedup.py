@@ -34,9 +34,10 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int
     """Remove each line that has an earlier line within ``max_edits`` character edits.
 
     Lines end at line feeds and are ordered by ``doc_id``, null first, then by their number. Lines
-    under ``min_chars`` characters resemble each other by chance, and are neither removed nor cause
-    removals. All rows and columns are returned, with the new ``text``; ``n_lines``, ``n_removed``
-    and ``removed_lines`` (numbered from 0) are added, or replace columns of those names.
+    under ``min_chars`` characters resemble others by chance, so they match only their exact copies,
+    and blank ones among them always stay. All rows and columns are returned, with the new ``text``;
+    ``n_lines``, ``n_removed`` and ``removed_lines`` (numbered from 0) are added, or replace columns
+    of those names.
 
     A null text stays null and has no lines. Rows with the same id and text are one document, and
     each gets its result; different texts with one id are ordered by a hash.
@@ -60,13 +61,14 @@ def _original_lines(documents: DataFrame, max_edits: int, min_chars: int) -> Dat
 def _first_occurrences(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The earliest ``place`` of each distinct line, with hashes of its coarsest ``contexts``.
 
-    These cover the whole line several times over, so they also stand for its text.
+    These cover the whole line several times over, so they also stand for its text. A line under
+    ``min_chars`` has none, and is told from the others by its ``short`` text itself.
     """
     numbered = F.posexplode(_lines()).alias("line_no", "line")
     lines = (
         documents.select(row_key().alias("document"), numbered)
         .withColumn("size", F.length("line"))
-        .where(F.col("size") >= min_chars)
+        .where(_is_judged(F.col("line"), min_chars))
     )
 
     def context(cut: Column) -> Column:
@@ -74,8 +76,11 @@ def _first_occurrences(documents: DataFrame, max_edits: int, min_chars: int) ->
         outside, _ = _apply(cut, F.col("line"), variant_size, 2 * max_edits, max_edits)
         return F.xxhash64(variant_size, cut["edges"], *outside)
 
-    contexts = F.transform(_cuts(2 * max_edits, max_edits), context).alias("contexts")
-    return lines.groupBy(contexts).agg(F.min(F.struct("document", "line_no")).alias("place"))
+    is_short = F.col("size") < min_chars
+    return lines.groupBy(
+        F.when(~is_short, F.transform(_cuts(2 * max_edits, max_edits), context)).alias("contexts"),
+        F.when(is_short, F.col("line")).alias("short"),
+    ).agg(F.min(F.struct("document", "line_no")).alias("place"))
 
 
 def _with_shared_context(pieces: Staged) -> DataFrame:
@@ -202,7 +207,7 @@ def _per_document(lines: DataFrame) -> DataFrame:
 
 
 def _keep_only(documents: DataFrame, kept: DataFrame, min_chars: int) -> DataFrame:
-    """Rebuild the texts from their short lines and their ``kept`` ones."""
+    """Rebuild the texts from their short blank lines and their ``kept`` ones."""
     key, line_nos, lines, gone = (
         unused_name(documents, name) for name in ("document", "line_nos", "lines", "gone")
     )
@@ -210,7 +215,7 @@ def _keep_only(documents: DataFrame, kept: DataFrame, min_chars: int) -> DataFra
     def numbers(chosen: Callable[[Column], Column]) -> Column:
         return F.array_compact(F.transform(lines, lambda line, no: F.when(chosen(line), no)))
 
-    judged = numbers(lambda line: F.length(line) >= min_chars)
+    judged = numbers(lambda line: _is_judged(line, min_chars))
     staying = F.array_except(numbers(lambda line: F.lit(True)), gone)
     text = F.array_join(F.transform(staying, lambda no: F.col(lines)[no]), "\n")
     return (
@@ -229,6 +234,11 @@ def _keep_only(documents: DataFrame, kept: DataFrame, min_chars: int) -> DataFra
     )
 
 
+def _is_judged(line: Column, min_chars: int) -> Column:
+    """All but short blank lines, which only set paragraphs apart."""
+    return (F.length(line) >= min_chars) | line.rlike(r"\S")
+
+
 def _lines() -> Column:
     return F.split(or_empty(), "\n")
 

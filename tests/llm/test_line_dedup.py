@@ -19,13 +19,16 @@ def is_within(one: str, other: str, edits: int) -> bool:
 
 
 def plainly_deduplicated(rows: list[tuple], edits: int, min_chars: int) -> list[tuple]:
-    seen, results = [], []
+    seen, short, results = [], set(), []
     for doc_id, text in rows:
         lines, removed = text.split("\n"), []
         for number, line in enumerate(lines):
             if len(line) >= min_chars:
                 removed += [number] * any(is_within(line, earlier, edits) for earlier in seen)
                 seen.append(line)
+            elif line.strip():
+                removed += [number] * (line in short)
+                short.add(line)
         kept = [line for number, line in enumerate(lines) if number not in removed]
         results.append((doc_id, "\n".join(kept), removed))
     return results
@@ -60,10 +63,20 @@ def test_odd_rows_and_a_line_that_all_documents_share(spark, monkeypatch):
     found = drop_repeated_lines(documents(spark, [*common, *ODD_ROWS]))
     untouched = [(n, text, 0 if text is None else text.count("\n") + 1, 0) for n, text in ODD_ROWS]
     results = rows_of(found, "doc_id", "text", "n_lines", "n_removed")
-    assert results[len(ODD_ROWS) :] == [(n, "ok\n\n", 4, 1) for n in range(200)]
+    later = [(n, "\n", 4, 2) for n in range(1, 200)]
+    assert results[len(ODD_ROWS) :] == [(0, "ok\n\n", 4, 1), *later]
     assert sorted(results[: len(ODD_ROWS)], key=repr) == sorted(untouched, key=repr)
     assert extras_are_untouched(found)
 
 
+def test_short_lines_go_only_as_exact_copies_and_blank_ones_stay(spark):
+    rows = [(1, "Share\n\n \nRead more\nShare\n}"), (2, "Shore\n\n \nRead more\n}\nRead more!")]
+    found = drop_repeated_lines(documents(spark, rows))
+    assert rows_of(found, "doc_id", "text", "removed_lines") == [
+        (1, "Share\n\n \nRead more\n}", [4]),
+        (2, "Shore\n\n \nRead more!", [3, 4]),
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
