@@ -28,6 +28,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#\s"'<>]+)"""
 
 _LONGEST_DOMAIN_NAME = 253
+_SCORE_DIGITS = 10
 
 _NODE = ["signal", "host"]
 
@@ -60,7 +61,8 @@ class Propagation:
     """How standing spreads, and when it blocks a host.
 
     A seed of full weight gives out a mass of one, however many seeds there are, so ``min_distrust``
-    means the same in any corpus. Spreading ends when only ``tolerance`` of the mass still moves.
+    means the same in any corpus. Spreading ends when no host's standing can rise by more than
+    ``tolerance`` times ``min_distrust``, even if all the mass that still moves were to reach it.
     """
 
     damping: float = 0.85
@@ -164,21 +166,23 @@ def host_standing(
     most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(math.ceil(steps.count / PIECE_ROWS) + 1, most_tasks)
     given = seeds.unpivot("host", ["trust", "distrust"], "signal", "mass").where("mass > 0")
-    passes = [settle(given, mass=F.sum("mass"))]
-    negligible = propagation.tolerance * (passes[0].measures["mass"] or 0)
+    moving = {signal: _mass_of(signal) for signal in ("trust", "distrust")}
+    passes = [settle(given, **moving)]
+    negligible = max(propagation.tolerance * propagation.min_distrust, 10**-_SCORE_DIGITS)
     with hubs.held_for_joins(steps.rows, _NODE, tasks) as steps_from:
-        while (passes[-1].measures["mass"] or 0) > negligible:
+        # All later passes add at most the damped moving mass to a score. The largest single mass
+        # would be no such bound, since many small ones can meet in one host.
+        while propagation.damping * max(passes[-1].measures.values()) > negligible:
             moved = (
                 steps_from(passes[-1].rows)
                 .groupBy("signal", F.col("next").alias("host"))
                 .agg(F.sum(F.col("mass") * propagation.damping / F.col("degree")).alias("mass"))
             )
-            passes.append(settle(moved, mass=F.sum("mass")))
+            passes.append(settle(moved, **moving))
 
     def score(signal: str) -> Column:
-        mass = F.zeroifnull(F.sum(F.when(F.col("signal") == signal, F.col("mass"))))
         # Rounded, so that the order in which floats were added cannot decide a tie.
-        return F.round(mass * (1 - propagation.damping), 10).alias(signal)
+        return F.round(_mass_of(signal) * (1 - propagation.damping), _SCORE_DIGITS).alias(signal)
 
     visits = union_all(each.rows for each in passes)
     return visits.groupBy("host").agg(score("trust"), score("distrust"))
@@ -196,6 +200,10 @@ def _steps(edges: DataFrame) -> DataFrame:
     return spread_join(steps, degrees.rows, _NODE)
 
 
+def _mass_of(signal: str) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.col("signal") == signal, F.col("mass"))))
+
+
 def _share(verdict: str, name: str) -> Column:
     return (F.count_if(F.col("verdict") == verdict) / F.count("*")).alias(name)
 

@@ -79,6 +79,29 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted(spark):
     assert len(judged) == len(rows) + 2
 
 
+def test_unrelated_hosts_change_no_verdict(spark):
+    rules = [UrlRule.parse("block", "com/de/"), UrlRule.parse("allow", "org/")]
+    site = [(0, "https://a.x.com/de/1", None), (1, "https://b.x.com/en/1", None)]
+    unrelated = [(n, f"https://s{n}.org/", "<a href=//far.net>" * (n % 2)) for n in range(2, 102)]
+
+    def judged(rows: list[tuple]) -> list[tuple]:
+        verdicts = url_filters.judge_urls(pages(spark, rows), rules, Propagation(damping=0.3))
+        return rows_of(verdicts.where("page_id < 2"), "host", "verdict", "distrust")
+
+    alone = judged(site)
+    assert [verdict for _, verdict, _ in alone] == ["block", "block"]
+    assert judged(site + unrelated) == alone
+
+
+def test_many_small_masses_add_up_in_the_host_where_they_meet(spark):
+    leaves = [f"leaf{n}" for n in range(1_000)]
+    edges = literal_table(spark, [("hub", leaf) for leaf in leaves], "src string, dst string")
+    given = [("apart", 1.0, 0.0), *[(leaf, 0.0, 1e-5) for leaf in leaves]]
+    seeds = literal_table(spark, given, "host string, trust double, distrust double")
+    distrust = dict(rows_of(url_filters.host_standing(edges, seeds), "host", "distrust"))
+    assert distrust.get("hub", 0) > Propagation.min_distrust
+
+
 def test_subdomains_are_tied_to_their_site_only(spark):
     names = ["a.b.c.net", "shop.co.uk", "10.0.0.1", "c.net", "x." * 100_000 + "net"]
     hosts = literal_table(spark, [(name,) for name in names], "host string")
