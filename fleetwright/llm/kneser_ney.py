@@ -1,9 +1,9 @@
 """An interpolated modified Kneser-Ney language model whose counts stay in shards on the cluster.
 
 The highest order counts n-grams; each lower one counts the distinct words that precede its n-grams.
-Three discounts per order come from how many counts are 1 to 4 (Chen and Goodman, 1998). Only the
-vocabulary and the unigram level are broadcast. Everything else grows with the training text, and
-documents are scored by joining their n-grams to the shards that hold the counts.
+Three discounts per order come from how many counts are 1 to 4 (Chen and Goodman, 1998). All orders
+and the vocabulary are sharded, so none of them has a limit. A slice of documents first asks the
+vocabulary's shards for its words, and then the shards of the counts for its n-grams.
 
 Words that are too rare for the vocabulary are counted as one unknown word, whose probability is
 shared equally among them and one more that stands for all unseen words.
@@ -20,13 +20,12 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.llm import ngrams
 from fleetwright.llm.batches import Columns, map_batches, map_texts
-from fleetwright.llm.ngrams import FIRST_WORD, START, UNKNOWN, Lexicon
+from fleetwright.llm.ngrams import END, FIRST_WORD, START, UNKNOWN, Layout
 from fleetwright.llm.scratch import settle
 from fleetwright.operators.keyed import union_all
 from fleetwright.sources.staging import Staged
@@ -53,9 +52,9 @@ class KneserNey:
 
     tables: dict[int, Staged]
     discounts: dict[int, tuple[float, ...]]
-    lexicon: Broadcast
-    unigrams: Broadcast
-    rare_words: int
+    layout: Layout
+    vocabulary: Staged
+    unigrams: _Unigrams
 
     @classmethod
     def train(
@@ -63,37 +62,37 @@ class KneserNey:
         trusted: DataFrame,
         order: int = 3,
         min_count: int = 2,
-        max_vocabulary: int = 2_000_000,
+        *,
         shard_tokens: int = 2_000_000,
     ) -> KneserNey:
         """Count every n-gram of every ``text``; a null text is empty.
 
-        The vocabulary has the words seen ``min_count`` times; that count rises as far as needed to
-        stay within ``max_vocabulary`` words. ``shard_tokens`` does not affect any score.
+        The vocabulary has all words seen ``min_count`` times, however many they are.
+        ``shard_tokens`` does not affect any score.
         """
-        if order < 2 or (max_vocabulary + FIRST_WORD - 1).bit_length() * order > 63:
-            raise ValueError("an n-gram must have two words or more, whose ids fit in 63 bits")
-        words, rare_words = _lexicon(trusted, min_count, max_vocabulary, shard_tokens)
-        context = trusted.sparkSession.sparkContext
-        lexicon = context.broadcast(vars(words))
+        if order < 2:
+            raise ValueError("an n-gram must have two words or more")
+        words, layout, rare_words = _numbered_words(trusted, min_count, shard_tokens)
 
-        def top_ngrams(batch: pa.RecordBatch) -> Columns:
-            known = Lexicon(**lexicon.value)
-            return _counted(known, known.ngrams(batch["text"], order)[0], order)
+        def top_ngrams(texts: _Slice) -> Columns:
+            return _counted(layout, ngrams.ending_at_each(texts.ids, texts.n_tokens, order))
 
-        packs, tables = map_texts(trusted, [], top_ngrams, _PACKS), {}
+        # The ids only keep apart the slices of different tasks, which may be copies of each other.
+        texts = trusted.select(F.spark_partition_id().alias("doc_id"), "text")
+        packs = _map_slices(texts, _packed_words(words.rows), layout.shards, 1, top_ngrams, _PACKS)
         spectrum = {f"n{count}": F.sum(F.col("spectrum")[count - 1]) for count in (1, 2, 3, 4)}
+        tables, merge = {}, partial(_merge, layout)
         for level in range(order, 1, -1):
-            merge = partial(_merge, lexicon, level)
             tables[level] = settle(_per_group(packs, ["shard"], merge, _TABLES), **spectrum)
-            packs = map_batches(tables[level].rows, partial(_continuations, lexicon, level), _PACKS)
+            packs = map_batches(tables[level].rows, partial(_continuations, layout), _PACKS)
 
         discounts = {
             level: discounts_for([table.measures[name] or 0 for name in spectrum])
             for level, table in tables.items()
         }
-        unigrams = context.broadcast(_unigrams(tables[2].rows, lexicon))
-        return cls(tables, discounts, lexicon, unigrams, rare_words)
+        with words:
+            vocabulary, unigrams = _unigrams(tables[2].rows, layout, words, rare_words)
+        return cls(tables, discounts, layout, vocabulary, unigrams)
 
     def perplexities(self, documents: DataFrame, waves: int = 4) -> DataFrame:
         """Each ``doc_id`` with its ``n_tokens``, the end of the text included, and ``perplexity``.
@@ -102,8 +101,7 @@ class KneserNey:
         much, at the price of as many scans. Rows that share an id, or have none, are scored as one.
         """
         size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        shards = self.lexicon.value["shards"]
-        copies = max(math.ceil(size / waves / shards / _TEXT_BYTES_PER_TASK), 1)
+        copies = max(math.ceil(size / waves / self.layout.shards / _TEXT_BYTES_PER_TASK), 1)
         wave = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
         perplexity = F.exp(F.sum("loss") / _UNITS_PER_NAT / F.sum("n_tokens"))
         return union_all(
@@ -119,7 +117,7 @@ class KneserNey:
         return self
 
     def __exit__(self, *error: object) -> None:
-        for table in self.tables.values():
+        for table in (self.vocabulary, *self.tables.values()):
             table.discard()
 
     def _losses(self, documents: DataFrame, copies: int) -> DataFrame:
@@ -127,25 +125,13 @@ class KneserNey:
 
         The copies of a shard divide its requests among them.
         """
-        lexicon, order = self.lexicon, max(self.tables)
-
-        def requests_of(batch: pa.RecordBatch) -> Columns:
-            return _requests(Lexicon(**lexicon.value), batch, order)
-
-        # In a fixed order, a retried task forms the same slices as the attempt that it replaces.
-        in_order = documents.sortWithinPartitions("doc_id", F.hash("text"))
-        requests = map_texts(in_order, ["doc_id"], requests_of, f"{_PACKS}, {_SLICES}")
-        counts = union_all(table.rows.drop("spectrum") for table in self.tables.values())
-        both = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        both = both.unionByName(
-            requests.withColumn("copy", F.pmod(F.hash("slice"), F.lit(copies))),
-            allowMissingColumns=True,
-        )
-        answer = partial(_answer, lexicon, self.unigrams, self.discounts, self.rare_words)
-        counts_first = F.desc_nulls_last("order")
-        answers = _per_group(
-            both, ["shard", "copy"], answer, f"pack binary, {_SLICES}", counts_first
+        ask = partial(_requests, self.layout, max(self.tables))
+        requests = _map_slices(
+            documents, self.vocabulary.rows, self.layout.shards, copies, ask, f"{_PACKS}, {_SLICES}"
         )
+        counts = union_all(table.rows.drop("spectrum") for table in self.tables.values())
+        answer = partial(_answer, self.layout.id_limit, self.unigrams, self.discounts)
+        answers = _ask_shards(counts, requests, copies, answer, f"pack binary, {_SLICES}")
         return _per_group(answers, ["slice"], _total, _LOSSES)
 
 
@@ -161,158 +147,285 @@ def discounts_for(spectrum: Iterable[int]) -> tuple[float, ...]:
     return tuple(estimate(count) or usual for count, usual in enumerate(_FALLBACK_DISCOUNTS, 1))
 
 
+@dataclass(frozen=True)
+class _Slice:
+    """Some texts, with the id of each of their words and its count in the vocabulary's table."""
+
+    name: bytes
+    doc_ids: list[int | None]
+    n_tokens: np.ndarray
+    ids: np.ndarray
+    counts: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Unigrams:
+    """The totals of the lowest order, and the counts of the two words that have no spelling."""
+
+    discounts: tuple[float, ...]
+    total: int
+    uniform_share: float
+    unknown: int
+    end: int
+    rare_words: int
+
+    def probabilities(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each word's probability as a continuation, interpolated with the uniform one."""
+        counts = np.select([ids == UNKNOWN, ids == END], [self.unknown, self.end], counts)
+        taken = np.array([0, *self.discounts])[np.minimum(counts, 3)]
+        return (counts - taken) / max(self.total, 1) + self.uniform_share
+
+
 class _Level:
-    """One order of one shard: discounted probabilities, and each context's left-over weight."""
+    """One order of one shard: discounted probabilities, and each context's left-over weight.
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, bits: int, discounts: tuple):
-        starts = ngrams.run_starts(keys >> bits)
+    The n-grams form a trie: a node's key is the place of its parent, followed by one more id.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, id_limit: int, discounts: tuple):
+        self._id_limit, self._nodes, places = id_limit, [], 0
+        for ids in grams:
+            contexts, keys = places, places * id_limit + ids
+            is_new = np.diff(keys, prepend=-1) != 0
+            self._nodes.append(keys[is_new])
+            places = np.cumsum(is_new) - 1
+        starts = ngrams.run_starts(contexts)
         taken = np.array(discounts)[np.minimum(counts, 3) - 1]
         totals = np.add.reduceat(counts, starts)
-        self._bits, self._keys, self._contexts = bits, keys, keys[starts] >> bits
-        self._own = (counts - taken) / np.repeat(totals, np.diff(starts, append=len(keys)))
-        self._left_over = np.add.reduceat(taken, starts) / totals
+        # The last values are for what the shard has not seen, whose place is -1.
+        self._own = np.append((counts - taken) / totals[contexts], 0.0)
+        self._left_over = np.append(np.add.reduceat(taken, starts) / totals, 1.0)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probability of each n-gram, given that of the next shorter one."""
-        weight = ngrams.looked_up(self._contexts, self._left_over, keys >> self._bits, 1.0)
-        return ngrams.looked_up(self._keys, self._own, keys, 0.0) + weight * lower
+        places = 0
+        for nodes, ids in zip(self._nodes, grams):
+            contexts, places = places, ngrams.places_of(nodes, places * self._id_limit + ids)
+        return self._own[places] + self._left_over[contexts] * lower
 
 
-def _lexicon(
-    trusted: DataFrame, min_count: int, max_vocabulary: int, shard_tokens: int
-) -> tuple[Lexicon, int]:
-    """The vocabulary by falling frequency, and how many words are too rare for it."""
+def _numbered_words(
+    trusted: DataFrame, min_count: int, shard_tokens: int
+) -> tuple[Staged, Layout, int]:
+    """The vocabulary with each word's ``shard`` and ``id``, and how many words are too rare."""
 
     def words_of(batch: pa.RecordBatch) -> Columns:
         words = ngrams.tokens_of(batch["text"])
         return {"word": words.spelling_hashes().view(np.int64), "n": np.bincount(words.codes)}
 
-    seen = map_texts(trusted, [], words_of, "word bigint, n bigint")
-    words = settle(seen.groupBy("word").agg(F.sum("n").alias("n")), tokens=F.sum("n"))
-    # Distinct counts number at most the square root of twice the tokens.
-    at_least = words.count
-    for count, alike in sorted(words.rows.groupBy("n").count().collect()):
-        min_count = max(min_count, count + 1) if at_least > max_vocabulary else min_count
-        at_least -= alike
-    known = words.rows.where(F.col("n") >= min_count).toArrow().sort_by("word")
-    words.discard()
-
-    counts, texts = known["n"].to_numpy(), trusted.count()
-    tokens = (words.measures["tokens"] or 0) + texts
-    by_frequency = np.argsort(-counts, kind="stable")
-    as_context = np.append(np.zeros(FIRST_WORD), counts[by_frequency])
-    as_context[[UNKNOWN, START]] = tokens - texts - counts.sum(), texts
-    shards = max(math.ceil(tokens / shard_tokens), 1)
-    spread = np.clip(np.ceil(4 * as_context / shard_tokens), 1, shards).astype(np.int32)
-    ids = (FIRST_WORD + np.argsort(by_frequency)).astype(np.int32)
-    return Lexicon(known["word"].to_numpy(), ids, spread, shards), words.count - len(known)
-
-
-def _counted(lexicon: Lexicon, keys: np.ndarray, order: int) -> Columns:
+    seen, texts = map_texts(trusted, [], words_of, "word bigint, n bigint"), trusted.count()
+    with settle(seen.groupBy("word").agg(F.sum("n").alias("n")), tokens=F.sum("n")) as words:
+        tokens = words.measures["tokens"] or 0
+        shards = max(math.ceil((tokens + texts) / shard_tokens), 1)
+        # Frequent words get small ids, which pack well.
+        rank = F.row_number().over(Window.partitionBy("shard").orderBy(F.desc("n"), "word")) - 1
+        known = settle(
+            words.rows.where(F.col("n") >= min_count)
+            .withColumn("shard", F.pmod("word", F.lit(shards)).cast("int"))
+            .withColumn("id", FIRST_WORD + rank.cast("long") * shards + F.col("shard")),
+            tokens=F.sum("n"),
+            last_id=F.max("id"),
+        )
+
+    # Fewer than four words per shard can be this frequent.
+    frequent = known.rows.where(4 * F.col("n") > shard_tokens).select("id", "n").collect()
+    unknown = tokens - (known.measures["tokens"] or 0)
+    busy, counts = np.array([(UNKNOWN, unknown), (START, texts), *sorted(map(tuple, frequent))]).T
+    spread = np.clip(np.ceil(4 * counts / shard_tokens), 1, shards).astype(np.int64)
+    layout = Layout(busy, spread, shards, (known.measures["last_id"] or END) + 1)
+    return known, layout, words.count - known.count
+
+
+def _packed_words(words: DataFrame) -> DataFrame:
+    """One pack per shard, of each ``word`` with its ``id`` and its count ``n``."""
+
+    def packed(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("word")
+        pack = ngrams.pack(*[shard[name].to_numpy() for name in ("word", "id", "n")])
+        return pa.table({"shard": shard["shard"][:1], "pack": [pack]})
+
+    return words.groupBy("shard").applyInArrow(packed, _PACKS)
+
+
+def _map_slices(
+    documents: DataFrame,
+    vocabulary: DataFrame,
+    shards: int,
+    copies: int,
+    work: Callable[[_Slice], Columns],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to slices of the documents, once the vocabulary has named their words."""
+
+    def rebuilt(group: tuple, rows: Iterable[Row]) -> Iterator[Columns]:
+        found = {}
+        for row in rows:
+            table = ngrams.unpack(row["pack"].as_py())
+            if not row["doc_ids"].is_valid:
+                found[row["shard"].as_py()] = table[1:]
+                continue
+            words = np.hstack([np.zeros((2, 0), np.int64), *found.values()]).take(table[1], axis=1)
+            n_tokens = row["n_tokens"].values.to_numpy()
+            yield work(_Slice(group[0], row["doc_ids"].as_py(), n_tokens, *words))
+
+    # In a fixed order, a retried task forms the same slices as the attempt that it replaces.
+    in_order = documents.sortWithinPartitions("doc_id", F.xxhash64("text"))
+    requests = map_texts(in_order, ["doc_id"], partial(_spelled, shards), f"{_PACKS}, {_SLICES}")
+    answers = _ask_shards(vocabulary, requests, copies, _look_up, f"{_PACKS}, {_SLICES}")
+    return _per_group(answers, ["slice"], rebuilt, schema, F.isnotnull("doc_ids"), "shard")
+
+
+def _spelled(shards: int, batch: pa.RecordBatch) -> Columns:
+    """Per shard, the distinct words to look up; and one row with the texts, as places among those.
+
+    Slices of one name have the same ids and the same distinct words, so they can share answers.
+    """
+    words, doc_ids = ngrams.tokens_of(batch["text"]), batch["doc_id"].to_pylist()
+    hashes = words.spelling_hashes().view(np.int64)
+    asked = np.lexsort((hashes, hashes % shards))
+    hashes, places = hashes[asked], np.argsort(asked)[words.codes]
+    packs = dict(ngrams.by_shard(hashes % shards, hashes[np.newaxis]))
+    name, others = xxhash.xxh128(repr(doc_ids).encode() + hashes.tobytes()), [None] * len(packs)
+    return {
+        "shard": [name.intdigest() % shards, *packs],
+        "pack": [ngrams.pack(words.owners(), places), *packs.values()],
+        "slice": [name.digest()] * (len(packs) + 1),
+        "doc_ids": [doc_ids, *others],
+        "n_tokens": [(words.counts() + 1).tolist(), *others],
+    }
+
+
+def _look_up(group: tuple, rows: Iterable[Row]) -> Iterator[Columns]:
+    """Take in one shard's words, then answer with ids and counts. The texts only pass through."""
+    hashes, values = np.zeros(0, np.int64), np.array([[UNKNOWN], [0]])
+    for row in rows:
+        pack = row["pack"].as_py()
+        if not row["slice"].is_valid:
+            table = ngrams.unpack(pack)
+            hashes, values = table[0], np.hstack([table[1:], values])
+            continue
+        if not row["doc_ids"].is_valid:
+            places = ngrams.places_of(hashes, ngrams.unpack(pack)[0])
+            pack = ngrams.pack(np.arange(len(places)), *values.take(places, axis=1))
+        yield {"shard": group[:1], "pack": [pack], **_asker(row)}
+
+
+def _counted(layout: Layout, grams: np.ndarray) -> Columns:
     """The distinct n-grams with how often each occurs, in one pack per shard."""
-    keys, counts = np.unique(keys, return_counts=True)
-    numbers, shards = lexicon.homes(keys, order)
-    packs = dict(ngrams.by_shard(shards, keys[numbers], counts[numbers]))
+    table = ngrams.summed(grams, np.ones_like(grams[0]))
+    numbers, shards = layout.homes(table[:-1])
+    packs = dict(ngrams.by_shard(shards, table.take(numbers, axis=1)))
     return {"shard": list(packs), "pack": list(packs.values())}
 
 
-def _merge(lexicon: Broadcast, order: int, group: tuple, rows: Iterable[Row]) -> Iterator[Columns]:
+def _merge(layout: Layout, group: tuple, rows: Iterable[Row]) -> Iterator[Columns]:
     """Sum one shard's packs as they come, so that only its distinct n-grams are held."""
 
-    def merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        return ngrams.summed(*map(np.concatenate, zip(*parts)))
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        table = np.hstack(parts)
+        parts.clear()
+        return ngrams.summed(table[:-1], table[-1])
 
     parts, waiting = [], 0
     for row in rows:
         parts.append(ngrams.unpack(row["pack"].as_py()))
-        waiting += len(parts[-1][0])
+        waiting += parts[-1].size
         if waiting > _MERGED_AT_ONCE:
             parts, waiting = [merged(parts)], 0
-    keys, counts = merged(parts)
-    originals = counts[Lexicon(**lexicon.value).shard_of(keys) == group[0]]
+    table = merged(parts)
+    originals = table[-1][layout.shard_of(table[:-1]) == group[0]]
     spectrum = np.bincount(np.minimum(originals, 5), minlength=6)[1:5].tolist()
     yield {
         "shard": group,
-        "order": [order],
-        "pack": [ngrams.pack(keys, counts)],
+        "order": [len(table) - 1],
+        "pack": [ngrams.pack(*table)],
         "spectrum": [spectrum],
     }
 
 
-def _continuations(
-    lexicon: Broadcast, order: int, tables: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
+def _continuations(layout: Layout, tables: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Count each shorter n-gram once for every distinct word before it."""
-    known = Lexicon(**lexicon.value)
     for row in _rows(tables):
-        keys, _ = ngrams.unpack(row["pack"].as_py())
-        yield _counted(known, known.shortened(keys, order - 1), order - 1)
+        yield _counted(layout, ngrams.unpack(row["pack"].as_py())[1:-1])
 
 
-def _unigrams(bigrams: DataFrame, lexicon: Broadcast) -> np.ndarray:
-    """Each word's probability as a continuation, interpolated with the uniform one."""
+def _unigrams(
+    bigrams: DataFrame, layout: Layout, words: Staged, rare_words: int
+) -> tuple[Staged, _Unigrams]:
+    """The vocabulary's shards with how many distinct words precede each word, and their totals."""
 
     def followers(tables: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        known = Lexicon(**lexicon.value)
         for row in _rows(tables):
-            keys, _ = ngrams.unpack(row["pack"].as_py())
-            originals = keys[known.shard_of(keys) == row["shard"].as_py()]
-            word, count = np.unique(known.shortened(originals, 1), return_counts=True)
-            yield {"word": word, "n": count}
-
-    seen = map_batches(bigrams, followers, "word bigint, n bigint")
-    with settle(seen.groupBy("word").agg(F.sum("n").alias("n"))) as summed:
-        table = summed.rows.toArrow().sort_by("word")
-    known, counts = Lexicon(**lexicon.value), table["n"].to_numpy()
-    discounts = discounts_for(np.count_nonzero(counts == count) for count in (1, 2, 3, 4))
-    level, size = _Level(table["word"].to_numpy(), counts, known.bits, discounts), len(known.spread)
+            grams = ngrams.unpack(row["pack"].as_py())[:-1]
+            originals = grams[-1][layout.shard_of(grams) == row["shard"].as_py()]
+            ids, counts = np.unique(originals, return_counts=True)
+            yield {"id": ids, "n": counts}
+
+    seen, n = map_batches(bigrams, followers, "id bigint, n bigint"), F.col("n")
+    spectrum = {f"n{count}": F.count_if(n == count) for count in (1, 2, 3, 4)}
+    with settle(
+        seen.groupBy("id").agg(F.sum(n).alias("n")),
+        total=F.sum(n),
+        more=F.count_if(n > 2),
+        unknown=F.sum(F.when(F.col("id") == UNKNOWN, n)),
+        end=F.sum(F.when(F.col("id") == END, n)),
+        **spectrum,
+    ) as summed:
+        vocabulary = settle(_packed_words(words.rows.drop("n").join(summed.rows, "id")))
+    sums = {name: value or 0 for name, value in summed.measures.items()}
+    discounts, total = discounts_for(sums[name] for name in spectrum), sums["total"]
+    left_over = np.dot(discounts, [sums["n1"], sums["n2"], sums["more"]]) / total if total else 1
     # The start of a text is never predicted.
-    return level.interpolate(np.arange(size), np.full(size, 1 / (size - 1)))
+    share = left_over / (words.count + FIRST_WORD - 1)
+    return vocabulary, _Unigrams(discounts, total, share, sums["unknown"], sums["end"], rare_words)
 
 
-def _requests(lexicon: Lexicon, batch: pa.RecordBatch, order: int) -> Columns:
-    """Per shard, the n-grams to score, each with the place of its document in the slice.
+def _requests(layout: Layout, order: int, texts: _Slice) -> Columns:
+    """Per shard, the n-grams to score, each with its unigram count and the place of its document.
 
     Only the first request carries the documents' ids and lengths.
     """
-    keys, owners = lexicon.ngrams(batch["text"], order)
-    ascending = np.argsort(keys)
-    keys, owners = keys[ascending], owners[ascending]
-    packs = dict(ngrams.by_shard(lexicon.shard_of(keys), keys, owners))
-    doc_ids, others = batch["doc_id"].to_pylist(), [None] * (len(packs) - 1)
+    grams = ngrams.ending_at_each(texts.ids, texts.n_tokens, order)
+    counts = np.insert(texts.counts, np.cumsum(texts.n_tokens - 1), 0)
+    owners = np.repeat(np.arange(len(texts.n_tokens)), texts.n_tokens)
+    table = np.vstack([grams, counts, owners]).take(np.argsort(ngrams.sort_keys(grams)), axis=1)
+    packs = dict(ngrams.by_shard(layout.shard_of(table[:order]), table))
+    others = [None] * (len(packs) - 1)
     return {
         "shard": list(packs),
         "pack": list(packs.values()),
-        "slice": [xxhash.xxh128_digest(repr(doc_ids).encode())] * len(packs),
-        "doc_ids": [doc_ids, *others],
-        "n_tokens": [np.bincount(owners).tolist(), *others],
+        "slice": [texts.name] * len(packs),
+        "doc_ids": [texts.doc_ids, *others],
+        "n_tokens": [texts.n_tokens.tolist(), *others],
     }
 
 
 def _answer(
-    lexicon: Broadcast,
-    unigrams: Broadcast,
+    id_limit: int,
+    unigrams: _Unigrams,
     discounts: dict[int, tuple],
-    rare_words: int,
     group: tuple,
     rows: Iterable[Row],
 ) -> Iterator[Columns]:
     """Take in one shard's counts, then score its requests one pack at a time."""
-    known, levels = Lexicon(**lexicon.value), {}
+    levels = {}
     for row in rows:
-        keys, values = ngrams.unpack(row["pack"].as_py())
+        table = ngrams.unpack(row["pack"].as_py())
         if order := row["order"].as_py():
-            levels[order] = _Level(keys, values, known.bits, discounts[order])
+            levels[order] = _Level(table[:-1], table[-1], id_limit, discounts[order])
             continue
-        word = known.shortened(keys, 1)
-        probability = unigrams.value[word]
+        grams, (counts, places) = table[:-2], table[-2:]
+        probability = unigrams.probabilities(grams[-1], counts)
         for order in sorted(levels):
-            probability = levels[order].interpolate(known.shortened(keys, order), probability)
-        nats = math.log1p(rare_words) * (word == UNKNOWN) - np.log(probability)
-        losses = np.bincount(values, np.rint(nats * _UNITS_PER_NAT)).astype(np.int64)
+            probability = levels[order].interpolate(grams[-order:], probability)
+        nats = math.log1p(unigrams.rare_words) * (grams[-1] == UNKNOWN) - np.log(probability)
+        losses = np.bincount(places, np.rint(nats * _UNITS_PER_NAT)).astype(np.int64)
         owners = np.flatnonzero(losses)
-        asker = {name: [row[name].as_py()] for name in ("slice", "doc_ids", "n_tokens")}
-        yield {"pack": [ngrams.pack(owners, losses[owners])], **asker}
+        yield {"pack": [ngrams.pack(owners, losses[owners])], **_asker(row)}
+
+
+def _asker(request: Row) -> Columns:
+    return {name: [request[name].as_py()] for name in ("slice", "doc_ids", "n_tokens")}
 
 
 def _total(group: tuple, answers: Iterable[Row]) -> Iterator[Columns]:
@@ -329,6 +442,22 @@ def _total(group: tuple, answers: Iterable[Row]) -> Iterator[Columns]:
     yield {"doc_id": doc_ids, "n_tokens": n_tokens, "loss": losses}
 
 
+def _ask_shards(
+    tables: DataFrame,
+    requests: DataFrame,
+    copies: int,
+    answer: Callable[[tuple, Iterable[Row]], Iterator[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Stream each copy of a shard's tables, then its share of the requests, through ``answer``."""
+    both = tables.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    both = both.unionByName(
+        requests.withColumn("copy", F.pmod(F.hash("slice"), F.lit(copies))),
+        allowMissingColumns=True,
+    )
+    return _per_group(both, ["shard", "copy"], answer, schema, F.isnotnull("slice"))
+
+
 def _per_group(
     rows: DataFrame,
     keys: list[str],

@@ -1,7 +1,7 @@
-"""N-grams inside a task: their keys, their shards, and a compact form for shuffling them.
+"""N-grams inside a task: their order, their shards, and a compact form for shuffling them.
 
-An n-gram's key holds the ids of its words side by side, the predicted word in the lowest bits.
-Shifting a key therefore gives its context, and masking it gives the next shorter n-gram.
+N-grams are the columns of an array of word ids, whose last row has the predicted words. Leaving out
+that row gives their contexts, and leaving out the first gives the next shorter n-grams.
 """
 
 from __future__ import annotations
@@ -28,67 +28,65 @@ def tokens_of(texts: pa.Array) -> Words:
     return Words.split(texts, _TOKEN_KINDS)
 
 
+def ending_at_each(ids: np.ndarray, n_tokens: np.ndarray, order: int) -> np.ndarray:
+    """The n-gram that ends at each word and at each text's end, which ``n_tokens`` counts too."""
+    sizes = n_tokens + order - 1
+    starts = np.cumsum(sizes) - sizes
+    padded = np.full(sizes.sum(), START, np.int64)
+    padded[ranges(starts + order - 1, n_tokens - 1)] = ids
+    padded[starts + sizes - 1] = END
+    predicted = np.flatnonzero(padded != START)
+    return np.stack([padded[predicted - back] for back in reversed(range(order))])
+
+
 @dataclass(frozen=True)
-class Lexicon:
-    """The vocabulary, and which shard holds which n-grams.
+class Layout:
+    """Which shard holds which n-grams, whose ids are all below ``id_limit``.
 
     An n-gram's shard follows from the word before the predicted one, so that all it backs off to
-    is in the same shard. A frequent word is ``spread`` over several shards by the word before it;
+    is in the same shard. A ``busy`` word is ``spread`` over several shards by the word before it;
     its bigrams, of which there are no more than words, are copied to each of those.
     """
 
-    hashes: np.ndarray
-    ids: np.ndarray
+    busy: np.ndarray
     spread: np.ndarray
     shards: int
+    id_limit: int
 
-    @property
-    def bits(self) -> int:
-        """The width of one id in a key."""
-        return (len(self.spread) - 1).bit_length()
-
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The key that ends at each token and at each text's end, and the number of its text."""
-        words = tokens_of(texts)
-        sizes = words.counts() + order
-        starts = np.cumsum(sizes) - sizes
-        padded = np.full(sizes.sum(), START, np.int64)
-        padded[ranges(starts + order - 1, sizes - order)] = self._ids_of(words)[words.codes]
-        padded[starts + sizes - 1] = END
-        predicted = np.flatnonzero(padded != START)
-        keys = sum(padded[predicted - back] << back * self.bits for back in range(order))
-        return keys, np.repeat(np.arange(len(sizes)), sizes - order + 1)
-
-    def shortened(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """The last ``order`` words of each n-gram."""
-        return keys & (1 << order * self.bits) - 1
-
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+    def shard_of(self, grams: np.ndarray) -> np.ndarray:
         """The shard that answers for each n-gram; for a bigram, the first that has a copy."""
-        last, before = (self.shortened(keys >> back * self.bits, 1) for back in (1, 2))
-        return (_scattered(last) + _scattered(before) % self.spread[last]) % self.shards
+        copy = _scattered(grams[-3]) % self._spread_of(grams[-2]) if len(grams) > 2 else 0
+        return (_scattered(grams[-2]) + copy) % self.shards
 
-    def homes(self, keys: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every shard that must store an n-gram: the number of the key, and the shard."""
-        numbers, shards = np.arange(len(keys)), self.shard_of(keys)
-        if order > 2:
+    def homes(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every shard that must store an n-gram: the number of the n-gram, and the shard."""
+        numbers, shards = np.arange(grams.shape[1]), self.shard_of(grams)
+        if len(grams) > 2:
             return numbers, shards
-        copies = self.spread[keys >> self.bits]
+        copies = self._spread_of(grams[0])
         return np.repeat(numbers, copies), ranges(shards, copies) % self.shards
 
-    def _ids_of(self, words: Words) -> np.ndarray:
-        hashes = words.spelling_hashes().view(np.int64)
-        return looked_up(self.hashes, self.ids, hashes, UNKNOWN)
+    def _spread_of(self, ids: np.ndarray) -> np.ndarray:
+        return np.append(self.spread, 1)[places_of(self.busy, ids)]
 
 
-def looked_up(
-    keys: np.ndarray, values: np.ndarray, asked: np.ndarray, default: float
-) -> np.ndarray:
-    """The value of each asked key among sorted ``keys``, or the default."""
+def places_of(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The place of each asked key among sorted ``keys``, or -1."""
     if not len(keys):
-        return np.full(len(asked), default)
+        return np.full(len(asked), -1)
     places = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    return np.where(keys[places] == asked, values[places], default)
+    return np.where(keys[places] == asked, places, -1)
+
+
+def sort_keys(grams: np.ndarray) -> np.ndarray:
+    """Numbers that compare as these n-grams do. Ranks stand in for prefixes that grow too wide."""
+    keys = grams[0]
+    for ids in grams[1:]:
+        limit = int(ids.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * limit > 1 << 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * limit + ids
+    return keys
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -96,38 +94,48 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1))
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, each with the sum of its counts."""
+def summed(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The distinct n-grams in ascending order, with the sums of their counts as one more row."""
+    keys = sort_keys(grams)
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+    return np.vstack([grams.take(order[starts], axis=1), np.add.reduceat(counts[order], starts)])
 
 
-def by_shard(
-    shards: np.ndarray, keys: np.ndarray, values: np.ndarray
-) -> Iterator[tuple[int, bytes]]:
-    """Each shard's share of ascending keys, packed with their values."""
+def by_shard(shards: np.ndarray, table: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each shard's share of the columns of a table, packed in their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     for part in np.split(order, run_starts(shards[order]))[1:]:
-        yield int(shards[part[0]]), pack(keys[part], values[part])
+        yield int(shards[part[0]]), pack(*table.take(part, axis=1))
 
 
-def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Ascending keys as differences, and their values, compressed one byte position at a time."""
-    numbers = np.stack([np.diff(keys, prepend=0), values], axis=1).astype("<i8")
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=numbers.nbytes)
+def pack(ascending: np.ndarray, *others: np.ndarray) -> bytes:
+    """Rows of equal length, the first as differences, compressed one byte position at a time."""
+    rows = [row.astype("<u8") for row in (np.diff(ascending, prepend=0), *others)]
+    widths = [max(-(-int(row.max(initial=0)).bit_length() // 8), 1) for row in rows]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(widths) * len(ascending))
     planes = (
         stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in numbers.view(np.uint8).T
+        for row, width in zip(rows, widths)
+        for plane in _planes(row)[:width]
     )
-    return b"".join(planes) + stream.flush()
+    return bytes([*widths, 0]) + b"".join(planes) + stream.flush()
 
 
-def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+def unpack(packed: bytes) -> np.ndarray:
     """The inverse of ``pack``."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(16, -1)
-    steps, values = np.ascontiguousarray(planes.T).view("<i8").T
-    return np.cumsum(steps), values.copy()
+    widths, _, compressed = packed.partition(b"\0")
+    data = np.frombuffer(zstandard.decompress(compressed), np.uint8).reshape(sum(widths), -1)
+    planes, table = iter(data), np.zeros((len(widths), data.shape[1]), "<i8")
+    for row, width in zip(table, widths):
+        for plane in _planes(row)[:width]:
+            plane[:] = next(planes)
+    table[0] = np.cumsum(table[0])
+    return table
+
+
+def _planes(row: np.ndarray) -> np.ndarray:
+    return row.view(np.uint8).reshape(-1, 8).T
 
 
 def _scattered(ids: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwright.llm import kneser_ney
 from fleetwright.llm.kneser_ney import KneserNey, discounts_for
@@ -71,7 +72,7 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts_for([0, 0, 0, 0]) == (0.5, 1.0, 1.5)
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
+@pytest.mark.parametrize("order", [2, 3, 4, 7])
 def test_sharded_scores_are_those_of_the_plain_model(spark, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_TASK", 200)
     monkeypatch.setattr(kneser_ney, "_MERGED_AT_ONCE", 100)
@@ -79,11 +80,11 @@ def test_sharded_scores_are_those_of_the_plain_model(spark, monkeypatch, order):
     trusted = [(n, prose(n, 80)) for n in range(40)] + ODD_ROWS
     asked = [(n, prose(n, 3 * n)) for n in range(35, 50)] + ODD_ROWS
     plain = PlainModel([text for _, text in trusted], order)
-    context = ("<s>", "the", "of")[1 - order :]
+    context = (*["<s>"] * order, "the", "of")[1 - order :]
     words = [*plain.known, "<unk>", "</s>"]
     assert sum(plain.probability((*context, word)) for word in words) == pytest.approx(1)
 
-    with KneserNey.train(documents(spark, trusted), order, 2, 30_000, shard_tokens=400) as model:
+    with KneserNey.train(documents(spark, trusted), order, 2, shard_tokens=400) as model:
         found = rows_of(
             model.perplexities(documents(spark, asked), waves=2), "doc_id", "perplexity"
         )
@@ -91,6 +92,18 @@ def test_sharded_scores_are_those_of_the_plain_model(spark, monkeypatch, order):
     assert dict(found) == pytest.approx(expected, rel=1e-6) and len(found) == len(expected)
 
 
+def test_millions_of_repeated_words_all_keep_their_own_counts(spark):
+    numbers = F.sequence(F.col("id") * 1_000, F.col("id") * 1_000 + 999).cast("array<string>")
+    texts = spark.range(2_200).select(F.array_join(numbers, " ").alias("text"))
+    runs = [range(2_199_000, 2_200_000), range(3_000_000, 3_001_000)]
+    asked = documents(spark, [(n, " ".join(map(str, run))) for n, run in enumerate(runs)])
+    with KneserNey.train(texts.union(texts)) as model:
+        scores = dict(rows_of(model.perplexities(asked, waves=1), "doc_id", "perplexity"))
+        # A seen word gets 1/2 from its trigram and 1/4 from its bigram.
+        assert scores[0] == pytest.approx(4 / 3, rel=0.02) and scores[1] > 1e6
+        assert model.unigrams.rare_words == 0
+
+
 def test_held_out_junk_is_the_worst_tenth_of_each_language(spark):
     def in_language(lang: str, first: int) -> list[tuple]:
         texts = [prose(first + n, 200, lang) for n in range(60)]
@@ -105,8 +118,8 @@ def test_held_out_junk_is_the_worst_tenth_of_each_language(spark):
     trusted = trusted_documents(table, literal_table(spark, labels, SCHEMAS["labels"]))
     assert values_of(trusted, "doc_id") == good
 
-    with KneserNey.train(trusted, max_vocabulary=600) as model:
-        assert 500 < len(model.lexicon.value["ids"]) <= 600
+    with KneserNey.train(trusted) as model:
+        assert model.unigrams.rare_words == PlainModel(values_of(trusted, "text"), 2).rare
         verdicts = classify_quality(table, model.perplexities(table, waves=1)).collect()
     dropped = sorted(row.doc_id for row in verdicts if not row.kept)
     assert dropped == [*range(54, 60), *range(154, 160)]
