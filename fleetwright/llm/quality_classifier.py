@@ -7,8 +7,6 @@ come from a histogram, so no language is sorted in one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,8 +60,9 @@ def classify_quality(
     A document is ``kept`` unless it lies above its language's ``threshold``; ties with that stay.
     The threshold is ``margin`` times the perplexity at ``keep_quantile``. So a clean corpus stays
     whole, whereas a margin of 1 always cuts the same share. ``bucket`` is a document's third of the
-    language: ``head``, ``middle`` or ``tail``. A text of fewer than ``min_tokens`` is always kept,
-    since a few rare words decide its perplexity; length rules are the place to drop it.
+    language: ``head``, ``middle`` or ``tail``. A few rare words sway the perplexity of a short
+    text, so under ``min_tokens`` the margin's excess over 1 widens as the error of a mean does, by
+    the square root of ``min_tokens / n_tokens``. Texts of every length are judged.
 
     Copies of a text count once in the quantiles, however many they are. A null text is empty, and
     null is a language of its own. Rows that share an id, or have none, give one row for all their
@@ -82,7 +81,9 @@ def classify_quality(
         )
         .withColumn("step", F.ceil(F.log("perplexity") * _STEPS_PER_NAT))
     )
-    thresholds = _thresholds(scored.rows, keep_quantile, margin)
+    thresholds = _thresholds(scored.rows, keep_quantile)
+    widening = F.sqrt(F.greatest(min_tokens / F.col("n_tokens"), F.lit(1)))
+    limit = F.col("usual") + F.log(1 + (margin - 1) * widening) * _STEPS_PER_NAT
     step = F.col("step")
     bucket = F.when(step <= F.col("head"), "head").when(step <= F.col("middle"), "middle")
     return spread_join(scored, settle(thresholds).rows, ["language"]).select(
@@ -90,14 +91,14 @@ def classify_quality(
         "language.lang",
         "n_tokens",
         "perplexity",
-        F.exp(F.col("limit") / _STEPS_PER_NAT).alias("threshold"),
+        F.exp(limit / _STEPS_PER_NAT).alias("threshold"),
         bucket.otherwise("tail").alias("bucket"),
-        ((step <= F.col("limit")) | (F.col("n_tokens") < min_tokens)).alias("kept"),
+        (step <= limit).alias("kept"),
     )
 
 
-def _thresholds(scored: DataFrame, keep_quantile: float, margin: float) -> DataFrame:
-    """Each language's last step of the ``head``, of the ``middle``, and within the ``limit``."""
+def _thresholds(scored: DataFrame, keep_quantile: float) -> DataFrame:
+    """Each language's last step of the ``head``, of the ``middle``, and of the ``usual`` texts."""
 
     def at(quantile: float) -> Column:
         return F.min(F.when(F.col("reached") >= quantile, F.col("step")))
@@ -115,6 +116,6 @@ def _thresholds(scored: DataFrame, keep_quantile: float, margin: float) -> DataF
         .agg(
             at(1 / 3).alias("head"),
             at(2 / 3).alias("middle"),
-            (at(keep_quantile) + math.log(margin) * _STEPS_PER_NAT).alias("limit"),
+            at(keep_quantile).alias("usual"),
         )
     )

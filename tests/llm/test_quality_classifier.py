@@ -149,7 +149,7 @@ def test_copies_of_a_trusted_text_are_held_out_together(spark):
         ([2.0] * 2_000, {}, []),
         ([1e6] * 2_000, {}, [*range(100, 2_100)]),
         ([], {"keep_quantile": 0.95, "margin": 1}, [*range(95, 100)]),
-        ([1e6], {"min_tokens": 51}, []),
+        ([1e6], {"min_tokens": 51}, [100]),
     ],
     ids=["clean", "outliers", "many good copies", "many bad copies", "plain quantile", "short"],
 )
@@ -161,6 +161,16 @@ def test_only_outliers_among_the_distinct_texts_go(spark, added, options, droppe
     assert values_of(verdicts.where("NOT kept"), "doc_id") == dropped
 
 
+def test_short_texts_are_judged_with_a_wider_margin(spark):
+    usual = [(50, float(each)) for each in range(100, 200)]
+    added = [(1, 1e4), (5, 1e4), (5, 1e3), (49, 1e3), (500, 1e3)]
+    schema = "doc_id bigint, lang string, n_tokens bigint, perplexity double"
+    scores = literal_table(spark, [(n, "en", *row) for n, row in enumerate(usual + added)], schema)
+    verdicts = classify_quality(scores, scores.drop("lang"))
+    assert values_of(verdicts.where("NOT kept"), "doc_id") == [100, 101, 103, 104]
+    assert verdicts.where("kept != (perplexity <= threshold)").isEmpty()
+
+
 def test_without_training_text_all_words_are_alike(spark):
     empty = documents(spark, [], SCHEMA)
     with KneserNey.train(empty) as model:
