@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetwright.functions.times import DAY, SECOND, timestamp
+from fleetwright.functions.times import SECOND, timestamp
 from fleetwright.sources import schemas
 
 
@@ -33,12 +33,12 @@ def read_stream(
     data_dir: str,
     name: str,
     files_per_batch: int = 1_000,
-    max_file_age: timedelta = 30 * DAY,
+    max_file_age: timedelta = timedelta.max,
 ) -> DataFrame:
-    """Follow a landed table as its files arrive. A first run reads all files, however old.
+    """Follow a landed table as its files arrive. Every file is read, however old.
 
-    Later, the stream remembers only the files within ``max_file_age`` of the newest, and so ignores
-    a file that arrives with a modification time older than that.
+    For that, the stream remembers the path of each file. Given a ``max_file_age``, it remembers
+    only those within that age of the newest, and after its first run ignores any older file.
     """
     # A stream source refuses the plain path of a single file, but accepts a glob that matches it.
     return (

@@ -162,6 +162,18 @@ def test_only_the_periods_of_a_batch_are_summarised_again(spark, tmp_path):
     assert rows_of(summary.table.read()) == [(at("09:00"), 2), (at("10:00"), 2)]
 
 
+def test_a_restored_file_counts_although_it_is_years_older_than_the_rest(spark, tmp_path):
+    def deliver_and_run(part: int, modified: int) -> int:
+        data_dir = write_tables({"ledger": [{"id": part}]}, tmp_path / "data", part)
+        os.utime(f"{data_dir}/ledger.parquet/part-{part}.parquet", (0, modified))
+        versions = {"ledger": read_stream(spark, data_dir, "ledger")}
+        mirror = movement.mirror_versions(versions, "id", "date_modified", str(tmp_path))
+        return mirror.drain().count()
+
+    assert deliver_and_run(0, 10**9 + 10**8) == 1
+    assert deliver_and_run(1, 10**9) == 2
+
+
 def test_a_first_run_reads_files_of_any_age(spark, tmp_path):
     for part in range(3):
         data_dir = write_tables({"ledger": [{"id": part}]}, tmp_path / "data", part)
