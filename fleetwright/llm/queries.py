@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import cycle
+import hashlib
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+from itertools import batched, cycle, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwright.functions.times import EPOCH
+from fleetwright.llm.batches import Columns, map_batches
 from fleetwright.llm.chat import Template, chat_windows
+from fleetwright.llm.conversation_repair import damage_report, repair_conversations, repaired_turns
 from fleetwright.llm.decontamination import Matching, find_contamination
+from fleetwright.llm.fill_in_middle import fill_in_middle, restored
 from fleetwright.llm.licenses import scan_licenses
 from fleetwright.llm.line_dedup import drop_repeated_lines
 from fleetwright.llm.mixing import Mix, plan_mix
@@ -24,6 +32,7 @@ from fleetwright.llm.simhash import near_duplicate_groups
 from fleetwright.llm.tables import read_table
 from fleetwright.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from fleetwright.llm.url_filters import UrlRule, judge_urls
+from fleetwright.llm.warc import read_warc, resolve_revisits, write_warc
 from fleetwright.sources.staging import new_folder
 
 # Sources take these weights in turn, in the order of their names.
@@ -35,6 +44,8 @@ BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 
+_DIGESTS_AT_ONCE = 10_000
+
 
 def simhash_groups(
     spark: SparkSession, data_dir: str, *, shingle_words: int = 3, max_distance: int = 2
@@ -142,6 +153,55 @@ def benchmark_overlap(
     )
 
 
+def warc_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    captured_at: datetime = EPOCH,
+    min_revisit_bytes: int = 1_000,
+) -> DataFrame:
+    """Archive the pages as WARC files, and read back each one's payload size, digest and type."""
+    folder = folder or new_folder(spark, "warc").path
+    write_warc(read_table(spark, data_dir, "pages"), folder, captured_at, min_revisit_bytes)
+    digested = read_warc(spark, folder).records.withColumns(
+        {"size": F.octet_length("payload").cast("long"), "digest": F.sha1("payload")}
+    )
+    narrow = digested.drop("payload", "fields")
+    return resolve_revisits(narrow, "page_id", "size", "digest").select(
+        "page_id",
+        F.col("original.size").alias("payload_bytes"),
+        F.col("original.digest").alias("payload_digest"),
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+    )
+
+
+def warc_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check all WARC files under a folder, and list the bytes that had to be quarantined."""
+    return read_warc(spark, data_dir).gaps
+
+
+def infilling_round_trip(
+    spark: SparkSession, data_dir: str, *, unit: str = "character", seed: int = 1
+) -> DataFrame:
+    """Rearrange the documents for fill-in-the-middle training; digest them, and them restored."""
+    return fill_in_middle(read_table(spark, data_dir, "documents"), unit, seed=seed).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every conversation a legal order of roles, with the cheapest edits."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
 def mix_in_turn(
     documents: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, seed: int = 0
 ) -> Mix:
@@ -207,3 +267,36 @@ def format_and_check(conversations: DataFrame, template: Template = Template())
             F.size("windows").cast("long").alias("n_windows"),
         )
     )
+
+
+def repair_and_check(conversations: DataFrame) -> DataFrame:
+    """Repair conversations; return their damage, their edits' initials and a digest of each.
+
+    A digest covers a whole conversation, so unlike the repair this check streams each through one
+    task. It holds only the initials.
+    """
+
+    def digest_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for conv_id, own in groupby(rows, itemgetter(0)):
+            initials, digest, separator = bytearray(), hashlib.sha256(), b""
+            for _, edit, line in own:
+                initials += edit.encode()
+                if line is not None:
+                    digest.update(separator + line)
+                    separator = b"\n"
+            yield conv_id, initials.decode(), digest.hexdigest()
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in batched(digest_each(batches), _DIGESTS_AT_ONCE):
+            yield dict(zip(("digested", "audit", "repaired_sha256"), zip(*part)))
+
+    edits = repair_conversations(conversations)
+    in_order = (
+        edits.repartition("conv_id")
+        .sortWithinPartitions("conv_id", "position")
+        .select("conv_id", "edit", F.concat("role", F.lit(":"), "text").cast("binary"))
+    )
+    schema = "digested bigint, audit string, repaired_sha256 string"
+    digests, same = map_batches(in_order, in_batches, schema), F.expr("conv_id <=> digested")
+    return damage_report(edits).join(digests, same).drop("digested")
