@@ -5,21 +5,23 @@ from __future__ import annotations
 import logging
 import math
 import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from datetime import datetime
+from functools import cached_property, partial
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, NumericType
 
 from fleetwright.concurrency import run_together
 from fleetwright.operators.keyed import conformed
+from fleetwright.sources.sql_syntax import Syntax
 from fleetwright.sources.staging import Staged, stage
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,16 @@ log = logging.getLogger(__name__)
 DEFAULT_BATCH_SIZE = 1_000
 
 _FETCH_SIZE = 10_000
+_EVERY_ROW = "1 = 1"
+_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
+
+@dataclass(frozen=True)
+class Declaration:
+    """A table's columns, each with its type as the database writes it, and its primary key."""
+
+    columns: Mapping[str, str]
+    primary_key: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -51,19 +63,57 @@ class Database:
         if self.url.lower().startswith("jdbc:mariadb:"):
             raise ValueError("reach MariaDB as jdbc:mysql://HOST/DATABASE?permitMysqlScheme")
 
-    def read(self, table: str, key: str | None = None) -> DataFrame:
-        """A table, read in parallel ranges of the integer column ``key`` if one is given.
+    @property
+    def syntax(self) -> Syntax:
+        """How this database writes names and values."""
+        return Syntax.of(self.url)
 
-        Filters and column lists applied to the result run in the database. The first and last
-        range are open-ended, so rows added after the bounds were taken are not lost.
+    def table(self, *name: str) -> DatabaseTable:
+        """A table by its database or schema and its name, which may hold any characters."""
+        return DatabaseTable(self, self.syntax.table(*name))
+
+    def read(self, table: str, key: str | None = None, among: str = _EVERY_ROW) -> DataFrame:
+        """The rows that pass the SQL condition ``among``, in parallel ranges of ``key`` if given.
+
+        The key may be a number, a text or a time, and should have an index. The database finds the
+        bounds that give each range as many rows, so outlying keys do not unbalance them. The first
+        and last range are open-ended, so rows added after that are not lost, and neither are null
+        keys. Filters and column lists applied to the result run in the database.
         """
-        reader = self._reader().option("dbtable", table)
-        if key is not None:
-            quoted = self._quoted([key])
-            low, high = self._one_row(f"SELECT MIN({quoted}) AS a, MAX({quoted}) AS z FROM {table}")
-            if low is not None:
-                reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high)
-        return reader.load()
+        ranges = [_EVERY_ROW] if key is None else self._even_ranges(table, key, among)
+        predicates = [f"({among}) AND {condition}" for condition in ranges]
+        settings = self._settings()
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=settings)
+
+    def lowest(self, table: str, key: str, count: int, condition: Column) -> DataFrame:
+        """The ``count`` rows with the lowest keys that pass a condition, picked by the database."""
+        name = Syntax(quote="`").quoted(self._catalog, *self.syntax.parts(table))
+        picked = self.spark.table(name).where(condition).orderBy(key).limit(count + 1)
+        # Some dialects push the order but drop the limit. This second limit then ends the reading.
+        return picked.coalesce(1).limit(count)
+
+    def declaration(self, table: str) -> Declaration:
+        """A table's declared columns and primary key."""
+        *qualifiers, name = self.syntax.parts(table)
+        with closing(self._connect()) as connection:
+            none = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")
+            about = none.getMetaData()
+            numbers = range(1, about.getColumnCount() + 1)
+            columns = {about.getColumnName(n): _declared_type(about, n) for n in numbers}
+            known, owner = connection.getMetaData(), qualifiers[-1] if qualifiers else None
+            # What is a schema in most products is a catalog in MariaDB.
+            owners = (None, owner) if known.supportsSchemasInDataManipulation() else (owner, None)
+            keys, places = known.getPrimaryKeys(*owners, name), {}
+            while keys.next():
+                places[keys.getString("COLUMN_NAME")] = keys.getInt("KEY_SEQ")
+        return Declaration(columns, sorted(places, key=places.get))
+
+    def declare(self, table: str, declaration: Declaration) -> None:
+        """Create an empty table as declared."""
+        parts = [f"{self._quoted([name])} {kind}" for name, kind in declaration.columns.items()]
+        if declaration.primary_key:
+            parts.append(f"PRIMARY KEY ({self._quoted(declaration.primary_key)})")
+        self.execute(f"CREATE TABLE {table} ({', '.join(parts)})")
 
     def connection_error(self) -> str | None:
         """Why no connection can be opened, or ``None`` if one can."""
@@ -100,8 +150,13 @@ class Database:
                 raise
 
     def create(self, rows: DataFrame, table: str) -> None:
-        """Create a table from ``rows``; it is an error if it exists."""
-        self._write(rows, table, "errorifexists")
+        """Create a table from ``rows``; it is an error if it exists.
+
+        The rows are loaded and counted under another name, and only then renamed. So a stop at any
+        point leaves the whole table or none.
+        """
+        with stage(rows) as batch, self._staged(batch, rows, table) as staging:
+            self.execute(self.syntax.renaming(staging, table))
 
     def append(
         self,
@@ -109,27 +164,26 @@ class Database:
         table: str,
         columns: Sequence[str],
         unless_key_exists: str | None = None,
-    ) -> None:
-        """Insert the listed columns of ``rows`` into an existing table, matching them by name.
+        key: str | None = None,
+    ) -> int:
+        """Insert the listed columns of ``rows`` into an existing table by name, and count them.
 
         With ``unless_key_exists``, rows whose key the table has are skipped, so a rerun adds only
-        what is missing.
+        what is missing. Transactions cover ranges of that column, or of ``key``.
         """
         if unless_key_exists is not None:
             known = self.read(table, unless_key_exists).select(unless_key_exists)
             rows = rows.join(known, unless_key_exists, "left_anti")
-        self._insert(rows.select(*columns), table, unless_key_exists, replacing=False)
+        return self._insert(rows.select(*columns), table, key or unless_key_exists, replacing=False)
 
     def upsert(self, rows: DataFrame, table: str, key: str) -> None:
         """Replace the rows of an existing table that have these keys, and add the rest."""
         self._insert(rows, table, key, replacing=True)
 
-    def _insert(self, rows: DataFrame, table: str, key: str | None, replacing: bool) -> None:
-        """Load a staging table in parallel, and move its rows to ``table`` by ranges of ``key``.
+    def _insert(self, rows: DataFrame, table: str, key: str | None, replacing: bool) -> int:
+        """Load a staging table, move its rows to ``table`` by ranges of ``key``, and count them.
 
         Each range is one transaction, so a row's removal and its replacement commit together.
-        A task that is lost after its commit runs again and loads its rows twice. That is noticed
-        in the staging table, before ``table`` has changed.
         """
         spelling = {name.lower(): name for name in self.read(table).columns}
         lacking = [name for name in rows.columns if name.lower() not in spelling]
@@ -137,10 +191,9 @@ class Database:
             raise ValueError(f"table {table} lacks the columns {lacking}")
         rows = rows.toDF(*[spelling[name.lower()] for name in rows.columns])
 
-        staging, columns = f"{table}_{uuid.uuid4().hex[:12]}", self._quoted(rows.columns)
-        key = key and spelling[key.lower()]
+        columns, key = self._quoted(rows.columns), key and spelling[key.lower()]
 
-        def move(condition: str) -> None:
+        def move(staging: str, condition: str) -> None:
             staged = f"FROM {staging} WHERE {condition}"
             statements = [f"INSERT INTO {table} ({columns}) SELECT {columns} {staged}"]
             if replacing:
@@ -150,35 +203,82 @@ class Database:
 
         with stage(rows) as batch:
             if not batch.count:
-                return
-            self.create(batch.rows.limit(0), staging)
-            try:
-                self._write(batch.rows, staging, "append")
-                (loaded,) = self._one_row(f"SELECT COUNT(*) AS loaded FROM {staging}")
-                if loaded != batch.count:
-                    raise RuntimeError(
-                        f"loaded {loaded} of {batch.count} rows; {table} is unchanged"
-                    )
+                return 0
+            with self._staged(batch, rows, table) as staging:
                 if key is not None:
                     index = f"staged_{uuid.uuid4().hex[:12]}"
                     self.execute(f"CREATE INDEX {index} ON {staging} ({self._quoted([key])})")
                 for condition in self._key_ranges(batch, key):
-                    move(condition)
-            finally:
+                    move(staging, condition)
+        return batch.count
+
+    @contextmanager
+    def _staged(self, batch: Staged, like: DataFrame, beside: str) -> Iterator[str]:
+        """Load a new table in parallel, in another's schema, and drop it unless it was renamed.
+
+        A task that is lost after its commit runs again and loads its rows twice. That is noticed
+        here, before anything else has changed.
+        """
+        name = self.syntax.fold(f"staged_{uuid.uuid4().hex[:12]}")
+        staging = self.syntax.quoted(*self.syntax.parts(beside)[:-1], name)
+        try:
+            self._write(like.limit(0), staging, "errorifexists")
+            self._write(batch.rows, staging, "append")
+            loaded = int(self._first_text(f"SELECT COUNT(*) FROM {staging}"))
+            if loaded != batch.count:
+                raise RuntimeError(f"loaded {loaded} of {batch.count} rows; {beside} is unchanged")
+            yield staging
+        finally:
+            if self.has_table(staging):
                 self.execute(f"DROP TABLE {staging}")
 
     def _key_ranges(self, batch: Staged, key: str | None) -> list[str]:
         """SQL conditions that divide a batch into transactions; just one without an integer key."""
         count = math.ceil(batch.count / self.transaction_rows)
         if count == 1 or not key or not isinstance(batch.rows.schema[key].dataType, IntegralType):
-            return ["1 = 1"]
-        shares, quoted = [number / count for number in range(1, count)], self._quoted([key])
-        cuts = sorted(set(batch.rows.agg(F.percentile_approx(key, shares, 10 * count)).first()[0]))
-        return [
-            f"({quoted} <= {cuts[0]} OR {quoted} IS NULL)",
-            *[f"{quoted} > {low} AND {quoted} <= {high}" for low, high in pairwise(cuts)],
-            f"{quoted} > {cuts[-1]}",
-        ]
+            return [_EVERY_ROW]
+        shares = [number / count for number in range(1, count)]
+        cuts = batch.rows.agg(F.percentile_approx(key, shares, 10 * count)).first()[0]
+        return _ranges(self._quoted([key]), sorted(set(cuts or ())))
+
+    def _even_ranges(self, table: str, key: str, among: str) -> list[str]:
+        """SQL conditions that divide rows evenly among the connections.
+
+        Each bound is found by skipping onwards from the one before, in the database's own order.
+        So the keys are walked once, and only the bounds leave the database.
+        """
+        column = {each.name.lower(): each for each in self.read(table).schema}[key.lower()]
+        quoted, cuts = self._quoted([column.name]), []
+        rows = f"FROM {table} WHERE ({among}) AND {quoted}"
+        size = int(self._first_text(f"SELECT COUNT(*) {rows} IS NOT NULL"))
+        parts = min(self.max_connections, size)
+        for part in range(1, parts):
+            onwards = f"> {cuts[-1]}" if cuts else "IS NOT NULL"
+            step = size * part // parts - size * (part - 1) // parts
+            skip = self.syntax.one_row_after.format(step - 1)
+            cut = self._first_text(f"SELECT {quoted} {rows} {onwards} ORDER BY {quoted} {skip}")
+            if cut is None:
+                break
+            is_number = isinstance(column.dataType, NumericType)
+            cuts.append(cut if is_number else self.syntax.literal(cut))
+        return _ranges(quoted, cuts)
+
+    @cached_property
+    def _catalog(self) -> str:
+        """The name of a Spark catalog of this database; only those push a sorted limit down."""
+        name = f"database_{uuid.uuid4().hex[:12]}"
+        options = self._settings() | {"numPartitions": "1"}
+        settings = {f"spark.sql.catalog.{name}.{key}": value for key, value in options.items()}
+        settings[f"spark.sql.catalog.{name}"] = _CATALOG
+        for key, value in settings.items():
+            self.spark.conf.set(key, value)
+        try:
+            # The session keeps a catalog once it was used, so the login need not stay on view.
+            self.spark.catalog.tableExists(f"{name}.absent")
+        finally:
+            for key in settings:
+                self.spark.conf.unset(key)
+        return name
 
     def _connect(self) -> JavaObject:
         jvm = self.spark._jvm
@@ -190,13 +290,12 @@ class Database:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _quoted(self, names: Sequence[str]) -> str:
-        return ", ".join(map(self._dialect().quoteIdentifier, names))
+        return ", ".join(map(self.syntax.quoted, names))
 
-    def _one_row(self, query: str) -> tuple:
-        return self._reader().option("query", query).load().first()
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._settings())
+    def _first_text(self, query: str) -> str | None:
+        with closing(self._connect()) as connection:
+            found = connection.createStatement().executeQuery(query)
+            return found.getString(1) if found.next() else None
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.format("jdbc").options(**self._settings(), dbtable=table).mode(mode).save()
@@ -214,7 +313,7 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A database table, as the target of a mirror or as its control table."""
+    """A database table, as a job's source or target, or as a mirror's control table."""
 
     database: Database
     name: str
@@ -234,6 +333,16 @@ class DatabaseTable:
         """The rows of the table, in parallel ranges of ``key`` if one is given."""
         return self.database.read(self.name, key)
 
+    def covering(self, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The rows whose ``time`` lies from ``start`` to ``end``, in parallel ranges of it."""
+        bounds = [*self._compared(">=", {time: start}), *self._compared("<=", {time: end})]
+        return self.database.read(self.name, time, " AND ".join(bounds) or _EVERY_ROW)
+
+    def beyond(self, key: str, marks: Mapping[str, int | datetime | None]) -> DataFrame:
+        """The rows in which any column exceeds its non-null mark, in parallel ranges of ``key``."""
+        exceeded = " OR ".join(self._compared(">", marks))
+        return self.database.read(self.name, key, exceeded or f"NOT ({_EVERY_ROW})")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the column order and types of the table; the names must match."""
         return conformed(rows, self.database.read(self.name).schema, self.name)
@@ -243,6 +352,14 @@ class DatabaseTable:
         (key,) = keys
         self.database.upsert(rows, self.name, key)
 
+    def _compared(self, operator: str, values: Mapping[str, int | datetime | None]) -> list[str]:
+        syntax = self.database.syntax
+        return [
+            f"{syntax.quoted(column)} {operator} {syntax.literal(value)}"
+            for column, value in values.items()
+            if value is not None
+        ]
+
 
 @dataclass(frozen=True)
 class FleetRead:
@@ -277,3 +394,26 @@ def read_from_each(
         for name, outcome in zip(servers, outcomes, strict=True):
             (found.failures if isinstance(outcome, str) else found.tables)[name] = outcome
     return found
+
+
+def _ranges(key: str, cuts: Sequence[object]) -> list[str]:
+    """SQL conditions of which every row passes exactly one, given ascending bounds."""
+    if not cuts:
+        return [_EVERY_ROW]
+    return [
+        f"({key} <= {cuts[0]} OR {key} IS NULL)",
+        *[f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)],
+        f"{key} > {cuts[-1]}",
+    ]
+
+
+def _declared_type(about: JavaObject, number: int) -> str:
+    """The type of a result's column, with its size and whether it refuses nulls."""
+    kind, scale = about.getColumnTypeName(number).upper(), about.getScale(number)
+    if kind in ("CHAR", "VARCHAR", "BINARY", "VARBINARY"):
+        kind += f"({about.getPrecision(number)})"
+    elif kind in ("DECIMAL", "NUMERIC"):
+        kind += f"({about.getPrecision(number)},{scale})"
+    elif kind in ("DATETIME", "TIMESTAMP", "TIME") and 0 < scale <= 6:
+        kind += f"({scale})"
+    return kind if about.isNullable(number) else f"{kind} NOT NULL"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetwright.sources import schemas
+from fleetwright.sources.databases import Database
 from fleetwright.sources.landing import literal_table
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -62,8 +64,31 @@ def plan_of(table: DataFrame) -> str:
     return text.getvalue()
 
 
+def without_adaptive_plans(spark: SparkSession) -> SparkSession:
+    """A session whose plans keep their scans in view for :func:`rows_scanned`."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
+
+
+def rows_scanned(table: DataFrame) -> int:
+    """Run a plan, and add up the row metrics of its scans."""
+    fresh = table.select("*")
+    fresh.collect()
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def new_database(spark: SparkSession) -> Database:
+    """An empty Derby database in the memory of Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=3)
+
+
 @contextmanager
-def stopping(owner: object, method: str, after_calls: int = 0) -> Iterator[None]:
+def stopping(
+    owner: object, method: str, after_calls: int = 0, match: str = "on purpose"
+) -> Iterator[None]:
     """Expect a job to be cut off when it calls ``method`` once more than ``after_calls`` times."""
     original, calls = getattr(owner, method), count()
 
@@ -72,7 +97,7 @@ def stopping(owner: object, method: str, after_calls: int = 0) -> Iterator[None]
             raise InterruptedError("stopped on purpose")
         return original(*arguments, **options)
 
-    with patch.object(owner, method, interrupted), pytest.raises(Exception, match="on purpose"):
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match=match):
         yield
 
 
