@@ -1,31 +1,123 @@
-"""The landed input tables: one ``NAME.parquet`` file or folder each, under a data folder."""
+"""The landed input tables: one ``NAME.parquet`` file or folder each, under a data folder.
+
+Spark cannot skip Parquet row groups by a zone-less timestamp, so a time filter on a flat table
+reads all of it. A large table should therefore be landed in day folders, named like
+``COLUMN_day=2023-08-19`` after the date of a timestamp column, and nested if there are several.
+Jobs that want a stretch of that time then open only its days.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from fleetwright.functions.times import SECOND, timestamp
 from fleetwright.sources import schemas
+from fleetwright.sources.locations import Location
+
+_DAY_SUFFIX = "_day"
+
+
+@dataclass(frozen=True)
+class LandedTable:
+    """A landed table with its declared schema. Its files are listed once, when first needed.
+
+    Rows that are equal in the columns ``repeats_by`` count once. Filters on those columns still
+    reach the files, so name the times to filter by along with the key.
+    """
+
+    spark: SparkSession = field(repr=False)
+    data_dir: str
+    name: str
+    repeats_by: Sequence[str] = ()
+
+    @property
+    def path(self) -> str:
+        """The table's file or folder."""
+        return f"{self.data_dir}/{self.name}.parquet"
+
+    @cached_property
+    def folder_times(self) -> list[str]:
+        """The timestamp columns that have day folders, the outermost first."""
+        days = [name for name in self._stored.columns if name.endswith(_DAY_SUFFIX)]
+        return [name.removesuffix(_DAY_SUFFIX) for name in days]
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._presented(self._stored)
+
+    def covering(self, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
+        """At least the rows whose ``time`` lies from ``start`` to ``end``: those of their days."""
+        if time not in self.folder_times:
+            return self.read()
+        day = F.col(time + _DAY_SUFFIX).cast("date")
+        wanted = day.isNotNull()
+        if start is not None:
+            wanted &= day >= timestamp(start).cast("date")
+        if end is not None:
+            wanted &= day <= timestamp(end).cast("date")
+        return self._presented(self._stored.where(wanted))
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files."""
+        if not paths:
+            return literal_table(self.spark, [], schemas.TABLES[self.name])
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        reader = self.spark.read.schema(schemas.TABLES[self.name])
+        return reader.parquet(*literal, recursiveFileLookup=True)
+
+    def follow(self, reader: DataStreamReader, **options: object) -> DataFrame:
+        """The stream that a reader makes of the table's files, in whichever folders they lie."""
+        # A stream source refuses the plain path of a single file, but accepts a glob of it.
+        glob = f"{self.data_dir}/{{{self.name}.parquet}}"
+        return reader.load(glob, recursiveFileLookup=True, **options)
+
+    def land(self, rows: DataFrame, times: Sequence[str]) -> LandedTable:
+        """Add rows in the day folders of these timestamp columns, and return the grown table.
+
+        Files are sorted by the first column, so that filters on a rising key skip row groups too.
+        """
+        if Location(self.spark, self.path).exists():
+            now = replace(self)
+            if now.folder_times != list(times) and not now.read().isEmpty():
+                raise ValueError(f"{self.path} has day folders for {now.folder_times}, not {times}")
+        days = {time + _DAY_SUFFIX: F.col(time).cast("date") for time in times}
+        declared = rows.to(StructType.fromDDL(schemas.TABLES[self.name]))
+        placed = declared.withColumns(days).hint("rebalance", *days)
+        in_order = placed.sortWithinPartitions(*days, declared.columns[0])
+        in_order.write.partitionBy(*days).parquet(self.path, mode="append")
+        return replace(self)
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(schemas.TABLES[self.name]).parquet(self.path)
+
+    def _presented(self, stored: DataFrame) -> DataFrame:
+        rows = stored.drop(*[time + _DAY_SUFFIX for time in self.folder_times])
+        return rows.dropDuplicates(list(self.repeats_by)) if self.repeats_by else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return LandedTable(spark, data_dir, name).read()
 
 
 def read_polls(spark: SparkSession, data_dir: str, name: str, since: datetime | None) -> DataFrame:
-    """Read a polled table, or only its polls from ``since`` on, so older files can be skipped."""
-    polls = read_table(spark, data_dir, name)
-    return polls if since is None else polls.where(
-        F.col(schemas.POLL_TIMES[name]) >= timestamp(since)
-    )
+    """Read a polled table, or only its polls from ``since`` on, skipping older day folders."""
+    polls, time = LandedTable(spark, data_dir, name), schemas.POLL_TIMES[name]
+    if since is None:
+        return polls.read()
+    return polls.covering(time, since, None).where(F.col(time) >= timestamp(since))
 
 
 def read_stream(
@@ -40,11 +132,10 @@ def read_stream(
     For that, the stream remembers the path of each file. Given a ``max_file_age``, it remembers
     only those within that age of the newest, and after its first run ignores any older file.
     """
-    # A stream source refuses the plain path of a single file, but accepts a glob that matches it.
-    return (
-        spark.readStream.schema(schemas.TABLES[name])
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=f"{max_file_age // SECOND}s")
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
+    return LandedTable(spark, data_dir, name).follow(
+        spark.readStream.format("parquet").schema(schemas.TABLES[name]),
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge=f"{max_file_age // SECOND}s",
     )
 
 

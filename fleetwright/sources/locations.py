@@ -32,6 +32,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._handle)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._files.isDirectory(self._handle)
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it is missing."""
         if not self.exists():
