@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
@@ -25,3 +25,10 @@ def attempt_together(
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run all steps to their end, then return their results or raise the first failure."""
     return [outcome.result() for outcome in attempt_together(spark, steps)]
+
+
+def raise_failures(kind: str, outcomes: Mapping[object, Future]) -> None:
+    """Raise together the errors of the named steps that failed, if there are any."""
+    errors = {name: each.exception() for name, each in outcomes.items() if each.exception()}
+    if errors:
+        raise ExceptionGroup(f"{kind} {list(errors)} failed", list(errors.values()))

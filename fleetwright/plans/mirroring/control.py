@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.functions.text import is_filled
 from fleetwright.functions.times import timestamp
+from fleetwright.sources import schemas
 from fleetwright.sources.databases import DatabaseTable
 from fleetwright.sources.formats import delimited
 from fleetwright.sources.landing import literal_table
@@ -23,6 +25,9 @@ DEFAULT_TIME_MARK = datetime(2000, 1, 1)
 DEFAULT_CONNECTION = "primary"
 CONNECTION_ROUTES = {"usage_log": "secondary"}
 
+# A target may have this after the name of its source.
+TARGET_SUFFIX = "_v2"
+
 # A target table by its database and name, or by its name in any database.
 TableName = tuple[str, str] | str
 
@@ -66,11 +71,13 @@ def plan_syncs(state: DataFrame, routes: Mapping[str, str] = CONNECTION_ROUTES)
     """Resolve each enabled control row into its source, connection, key column and mode.
 
     A target named ``orders_v2`` mirrors the source ``orders``. The key is the first listed column.
+    ``routes`` gives the connection of a source ``database.table``, or of a table in any database.
     """
-    source_table = F.regexp_replace("table_name", r"_v2\z", "")
+    source_table = F.regexp_replace("table_name", rf"{TARGET_SUFFIX}\z", "")
     connection = F.lit(DEFAULT_CONNECTION)
-    for table, name in routes.items():
-        connection = F.when(source_table == table, name).otherwise(connection)
+    for source in (source_table, F.concat_ws(".", "database_name", source_table)):
+        for table, name in routes.items():
+            connection = F.when(source == table, name).otherwise(connection)
 
     no_key_mark, no_time_mark = F.isnull("key_mark"), F.isnull("time_mark")
     no_change_column = ~is_filled(F.col("change_column"))
@@ -96,12 +103,14 @@ def plan_syncs(state: DataFrame, routes: Mapping[str, str] = CONNECTION_ROUTES)
     )
 
 
-def sync_entries(state: DataFrame, key_column: str | None = None) -> list[SyncEntry]:
+def sync_entries(
+    state: DataFrame, key_column: str | None = None, routes: Mapping[str, str] = CONNECTION_ROUTES
+) -> list[SyncEntry]:
     """The enabled entries in id order; ``key_column`` overrides the key that each row lists.
 
     The control table has one row per mirrored table, so it is small enough to collect.
     """
-    plan = plan_syncs(state).drop("mode")
+    plan = plan_syncs(state, routes).drop("mode")
     if key_column is not None:
         plan = plan.withColumn("key_column", F.lit(key_column))
     return sorted((SyncEntry(**row.asDict()) for row in plan.collect()), key=lambda each: each.id)
@@ -122,10 +131,10 @@ def first_entry(entries: Sequence[SyncEntry], table: TableName) -> SyncEntry | N
     return None
 
 
-def record_marks(state: DataFrame, marks: DataFrame, run_time: datetime) -> DataFrame:
+def record_marks(state: DataFrame, marks: DataFrame, run_time: datetime | None) -> DataFrame:
     """The control table with new ``key_mark`` and ``time_mark`` values for the ids in ``marks``.
 
-    A null new mark leaves the old one. The sync time is stamped even then.
+    A null new mark leaves the old one. The sync time is stamped even then, if one is given.
     """
     updates = marks.select(
         "id",
@@ -146,23 +155,46 @@ class ControlTable:
         self.spark = spark
         self.table = SnapshotTable(spark, place) if isinstance(place, str) else place
         self.backup = SnapshotTable(spark, backup_path, file_format=delimited(","))
+        self._writing = Lock()
 
     def read(self) -> DataFrame:
         """The current control rows."""
         return self.table.read()
 
-    def save_marks(self, entries: Sequence[SyncEntry], run_time: datetime) -> None:
+    def has_synced(self, entry: SyncEntry) -> bool:
+        """Whether the entry's row was ever stamped with a sync time."""
+        with self._writing:
+            return not self.read().where(f"id = {entry.id} AND last_sync_at IS NOT NULL").isEmpty()
+
+    def register(
+        self, database: str, table: str, columns: Sequence[str], change_column: str | None
+    ) -> SyncEntry:
+        """Add an enabled row without marks for a target that has none, and return its entry."""
+        with self._writing:
+            rows = self.read().collect()
+            if not any((row.database_name, row.table_name) == (database, table) for row in rows):
+                number, listed = max((row.id for row in rows), default=0) + 1, ",".join(columns)
+                row = number, database, table, True, None, change_column, None, listed, None
+                self.table.upsert(literal_table(self.spark, [row], schemas.SYNC_STATE), ["id"])
+            entry = find_entry(self.read(), (database, table))
+        if entry is None:
+            raise ValueError(f"the control row of {database}.{table} is disabled")
+        return entry
+
+    def save_marks(self, entries: Sequence[SyncEntry], run_time: datetime | None) -> None:
         """Store the entries' marks. Call this only once their targets are written."""
         marks = literal_table(
             self.spark,
             [(entry.id, entry.key_mark, entry.time_mark) for entry in entries],
             "id bigint, key_mark bigint, time_mark timestamp_ntz",
         )
-        state = record_marks(self.read(), marks, run_time)
-        if isinstance(self.table, DatabaseTable):
-            self.table.upsert(state.where(F.col("id").isin([each.id for each in entries])), ["id"])
-        else:
-            self.table.replace(state)
+        with self._writing:
+            state = record_marks(self.read(), marks, run_time)
+            if isinstance(self.table, DatabaseTable):
+                changed = state.where(F.col("id").isin([each.id for each in entries]))
+                self.table.upsert(changed, ["id"])
+            else:
+                self.table.replace(state)
 
     def back_up(self, state: DataFrame | None = None) -> None:
         """Write the control rows, or the given ones, as CSV with ``enabled`` as 1 or 0."""
@@ -170,9 +202,18 @@ class ControlTable:
         self.backup.replace(rows.withColumn("enabled", F.col("enabled").cast("int")))
 
     def restore_if_missing(self) -> bool:
-        """Recreate a missing control table from the backup, and tell whether that was needed."""
+        """Recreate a missing control table from the backup, and tell whether that was needed.
+
+        A stop at any point leaves the whole table or none, so the next run restores it again.
+        """
         if self.table.exists():
             return False
-        # One task, so that a database gets all rows in one transaction.
-        saved = self.backup.read().coalesce(1)
+        saved = self.backup.read()
         return self.table.create(saved.withColumn("enabled", F.col("enabled").cast("boolean")))
+
+    def create_if_missing(self) -> None:
+        """Restore a missing control table, or begin an empty one if there is no backup either."""
+        if self.backup.exists():
+            self.restore_if_missing()
+        else:
+            self.table.create(literal_table(self.spark, [], schemas.SYNC_STATE))

@@ -6,22 +6,36 @@ Sources must have one row per key.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwright.concurrency import run_together
 from fleetwright.functions.times import timestamp
+from fleetwright.operators.keyed import union_all
 from fleetwright.operators.ordered import by_key, over_preceding, total
 from fleetwright.operators.ranks import nth_lowest
 from fleetwright.plans.mirroring.control import DEFAULT_TIME_MARK, SyncEntry
+from fleetwright.sources.databases import DatabaseTable
+from fleetwright.sources.landing import LandedTable, literal_table
+from fleetwright.sources.slices import Source, all_rows
 
 DEFAULT_CAP = 100_000
 
+_PAGE = "state_id bigint, row_id bigint, changed_at timestamp_ntz, more_pending boolean"
+
+
+def is_time_column(rows: DataFrame, name: str | None) -> bool:
+    """Whether the rows have a timestamp column of this name."""
+    return dict(rows.dtypes).get(name) in ("timestamp", "timestamp_ntz")
+
 
 def change_time(source: DataFrame, entry: SyncEntry) -> Column:
     """The entry's change column, or null if the source has no timestamp column of that name."""
-    if dict(source.dtypes).get(entry.change_column) in ("timestamp", "timestamp_ntz"):
+    if is_time_column(source, entry.change_column):
         return F.col(entry.change_column).cast("timestamp_ntz")
     return timestamp(None)
 
@@ -34,19 +48,42 @@ def beyond_marks(source: DataFrame, entry: SyncEntry, overlap: timedelta = timed
     """
     if _takes_everything(entry):
         return F.lit(True)
-    since = (entry.time_mark or DEFAULT_TIME_MARK) - overlap
-    return _has_new_key(entry) | (change_time(source, entry) > timestamp(since))
+    return _has_new_key(entry) | (change_time(source, entry) > timestamp(_since(entry, overlap)))
 
 
-def extract_delta(
-    source: DataFrame, entry: SyncEntry, overlap: timedelta = timedelta()
-) -> DataFrame:
-    """The source rows that the next sync of this entry would copy."""
-    return source.where(beyond_marks(source, entry, overlap))
+def extract_delta(source: Source, entry: SyncEntry, overlap: timedelta = timedelta()) -> DataFrame:
+    """The source rows that the next sync of this entry would copy.
+
+    A database sends them in even ranges of their keys. A table with day folders for the change time
+    is read in two disjoint scans, since no single one could skip anything for "new or changed":
+    new keys are found by row group statistics, and the other changed rows in their days' folders.
+    """
+    rows, key, since = all_rows(source), entry.key_column, _since(entry, overlap)
+    if _takes_everything(entry):
+        return source.read(key) if isinstance(source, DatabaseTable) else rows
+    if isinstance(source, DatabaseTable):
+        times = {entry.change_column: since} if is_time_column(rows, entry.change_column) else {}
+        return source.beyond(key, {key: entry.key_mark, **times})
 
+    selected = beyond_marks(rows, entry, overlap)
+    if not isinstance(source, LandedTable) or entry.change_column not in source.folder_times:
+        return rows.where(selected)
+    changed = source.covering(entry.change_column, since, None).where(selected)
+    if entry.key_mark is None:
+        return changed
+    is_new = _has_new_key(entry)
+    return rows.where(is_new).union(changed.where(F.isnull(key) | ~is_new))
 
-def first_page(delta: DataFrame, key: str, cap: int) -> DataFrame:
-    """The ``cap`` rows with the lowest keys, as a key range that needs no sort of the rows."""
+
+def first_page(source: Source, entry: SyncEntry, cap: int) -> DataFrame:
+    """The ``cap`` rows of the entry's delta with the lowest keys.
+
+    A database sorts and limits them itself. Elsewhere they are a key range, which needs no sort.
+    """
+    key = entry.key_column
+    if isinstance(source, DatabaseTable):
+        return source.database.lowest(source.name, key, cap, beyond_marks(source.read(), entry))
+    delta = extract_delta(source, entry)
     last_key = nth_lowest(delta, key, cap)
     return delta if last_key is None else delta.where(F.col(key) <= last_key)
 
@@ -59,25 +96,31 @@ def batch_marks(batch: DataFrame, entry: SyncEntry) -> dict[str, Column]:
     }
 
 
-def list_delta(source: DataFrame, entry: SyncEntry) -> DataFrame:
+def list_delta(source: Source, entry: SyncEntry) -> DataFrame:
     """The keys of the entry's delta, each with the reason it is selected."""
-    reason = F.when(_has_new_key(entry), "new_key").otherwise("changed")
-    return extract_delta(source, entry).select(
-        F.lit(entry.id).cast("long").alias("state_id"),
-        F.col(entry.key_column).alias("row_id"),
-        F.lit(entry.source_table).alias("source_table"),
-        change_time(source, entry).alias("changed_at"),
-        (F.lit("full") if _takes_everything(entry) else reason).alias("reason"),
-    )
+    return _listed(extract_delta(source, entry), entry)
 
 
-def list_page(source: DataFrame, entry: SyncEntry, cap: int = DEFAULT_CAP) -> DataFrame:
+def list_page(source: Source, entry: SyncEntry, cap: int = DEFAULT_CAP) -> DataFrame:
     """The keys of the entry's next capped batch, and whether more of its delta is pending."""
-    keys = list_delta(source, entry).select("state_id", "row_id", "changed_at")
-    first_left_out = nth_lowest(keys, "row_id", cap + 1)
-    if first_left_out is not None:
-        keys = keys.where(F.col("row_id") < first_left_out)
-    return keys.withColumn("more_pending", F.lit(first_left_out is not None))
+    if isinstance(source, DatabaseTable):
+        page = first_page(source, entry, cap)
+        more_pending = first_page(source, entry, cap + 1).count() > cap
+    else:
+        page = extract_delta(source, entry)
+        first_left_out = nth_lowest(page, entry.key_column, cap + 1)
+        if more_pending := first_left_out is not None:
+            page = page.where(F.col(entry.key_column) < first_left_out)
+    keys = _listed(page, entry).select("state_id", "row_id", "changed_at")
+    return keys.withColumn("more_pending", F.lit(more_pending))
+
+
+def list_pages(
+    spark: SparkSession, syncs: Sequence[tuple[Source, SyncEntry]], cap: int = DEFAULT_CAP
+) -> DataFrame:
+    """The numbered keys of the next capped batch of each source and its entry."""
+    pages = run_together(spark, [partial(list_page, *each, cap) for each in syncs])
+    return number_pages(union_all(pages or [literal_table(spark, [], _PAGE)]))
 
 
 def number_pages(pages: DataFrame) -> DataFrame:
@@ -87,6 +130,21 @@ def number_pages(pages: DataFrame) -> DataFrame:
     return ranked.select("state_id", "row_id", place, "changed_at", "more_pending")
 
 
+def _listed(delta: DataFrame, entry: SyncEntry) -> DataFrame:
+    reason = F.when(_has_new_key(entry), "new_key").otherwise("changed")
+    return delta.select(
+        F.lit(entry.id).cast("long").alias("state_id"),
+        F.col(entry.key_column).cast("long").alias("row_id"),
+        F.lit(entry.source_table).alias("source_table"),
+        change_time(delta, entry).alias("changed_at"),
+        (F.lit("full") if _takes_everything(entry) else reason).alias("reason"),
+    )
+
+
+def _since(entry: SyncEntry, overlap: timedelta) -> datetime:
+    return (entry.time_mark or DEFAULT_TIME_MARK) - overlap
+
+
 def _takes_everything(entry: SyncEntry) -> bool:
     return entry.key_mark is None and (entry.time_mark is None or entry.always_by_key)
 

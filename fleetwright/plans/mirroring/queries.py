@@ -23,7 +23,7 @@ from fleetwright.plans.mirroring.workspace import (
     ledger_mirror,
     running_syncs,
 )
-from fleetwright.sources.landing import literal_table, read_table
+from fleetwright.sources.landing import LandedTable, literal_table, read_table
 from fleetwright.sources.tables import (
     KEY_FOLDERS,
     KEYS_PER_RANGE,
@@ -52,7 +52,7 @@ def mirror_sync(
     """Bring the stale ledger mirror up to date from its saved marks, and return it."""
     layout = by_key_range("id", keys_per_range, key_folders)
     mirror, control = _mirror_and_control(spark, data_dir, work_dir, layout)
-    ledger = read_table(spark, data_dir, "ledger")
+    ledger = LandedTable(spark, data_dir, "ledger")
     sync.sync_table(ledger, mirror, control, "ledger", run_time, _BY_ID)
     return mirror.read()
 
@@ -118,9 +118,9 @@ def mirror_catch_up(
     """Drain the ledger mirror's backlog in capped batches, and report the marks after each."""
     layout = by_key_range("id", keys_per_range, key_folders)
     mirror, control = _mirror_and_control(spark, data_dir, work_dir, layout)
-    ledger = read_table(spark, data_dir, "ledger")
+    ledger = LandedTable(spark, data_dir, "ledger")
     if cap is None:
-        cap = max(math.ceil(ledger.count() / _CATCH_UP_BATCHES), 1)
+        cap = max(math.ceil(ledger.read().count() / _CATCH_UP_BATCHES), 1)
     states: list[DataFrame] = []
     batches = sync.catch_up(
         ledger,
@@ -158,7 +158,7 @@ def mirror_overlap_sync(
     """Sync with a look-back before the time mark, and list what it did to each copied row."""
     layout = by_key_range("id", keys_per_range, key_folders)
     mirror, control = _mirror_and_control(spark, data_dir, work_dir, layout)
-    ledger, before = read_table(spark, data_dir, "ledger"), mirror.read()
+    ledger, before = LandedTable(spark, data_dir, "ledger"), mirror.read()
     options = replace(_BY_ID_AND_CHANGE, overlap=overlap)
     result = sync.sync_table(ledger, mirror, control, "ledger", run_time, options)
     entry = (result or sync.copy_delta(ledger, mirror, SyncEntry(), options)).before
@@ -169,7 +169,7 @@ def mirror_overlap_sync(
         "id",
         "date_modified",
         F.coalesce("action", F.lit("same")).alias("action"),
-        F.coalesce(~delta.beyond_marks(ledger, entry), F.lit(True)).alias("overlap_only"),
+        F.coalesce(~delta.beyond_marks(copied, entry), F.lit(True)).alias("overlap_only"),
     )
 
 
@@ -226,11 +226,7 @@ def delta_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_batch(spark: SparkSession, data_dir: str, *, cap: int = delta.DEFAULT_CAP) -> DataFrame:
     """List the next page of each key-based extract: the lowest keys of its delta."""
     paged = [each for each in running_syncs(spark, data_dir) if each[1].key_mark is not None]
-    steps = [
-        partial(delta.list_page, source, entry, cap)
-        for source, entry in paged or [_nothing_running(spark, data_dir)]
-    ]
-    return delta.number_pages(union_all(run_together(spark, steps)))
+    return delta.list_pages(spark, paged, cap)
 
 
 def _nothing_running(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SyncEntry]:

@@ -19,7 +19,7 @@ from fleetwright.plans.mirroring.workspace import (
     ledger_mirror,
     running_syncs,
 )
-from fleetwright.sources.landing import literal_table, read_table
+from fleetwright.sources.landing import LandedTable, literal_table, read_table
 
 
 def sync_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def delta_time_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_batch(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Stage the ledger's next batch in the mirror's schema, without applying it."""
     mirror = ledger_mirror(spark, data_dir, work_folder(spark, work_dir))
-    ledger = read_table(spark, data_dir, "ledger")
+    ledger = LandedTable(spark, data_dir, "ledger")
     return sync.stage_delta(ledger, mirror, ledger_entry(spark, data_dir)).rows
 
 
@@ -102,4 +102,4 @@ def sync_state_restore(
 
 def _ledger_delta(spark: SparkSession, data_dir: str, **cleared: None) -> DataFrame:
     entry = replace(ledger_entry(spark, data_dir), **cleared)
-    return extract_delta(read_table(spark, data_dir, "ledger"), entry)
+    return extract_delta(LandedTable(spark, data_dir, "ledger"), entry)

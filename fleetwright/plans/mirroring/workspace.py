@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from fleetwright.plans.mirroring.control import ControlTable, SyncEntry, find_entry, sync_entries
-from fleetwright.sources.landing import read_table
+from fleetwright.sources.landing import LandedTable, read_table
 from fleetwright.sources.tables import Partitioning, SnapshotTable, by_key_range
 
 
-def landed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def landed_sources(spark: SparkSession, data_dir: str) -> dict[str, LandedTable]:
     """The tables that can be mirrored, each with one row per ``id``."""
-    # Repeats are exact, so naming the time as well changes nothing but lets its filter be pushed.
-    access_log = read_table(spark, data_dir, "access_log").dropDuplicates(["id", "date_created"])
-    return {
-        "ledger": read_table(spark, data_dir, "ledger"),
-        "payments": read_table(spark, data_dir, "payments"),
-        "access_log": access_log,
-    }
+    repeats_by = {"ledger": (), "payments": (), "access_log": ("id", "date_created")}
+    return {name: LandedTable(spark, data_dir, name, keys) for name, keys in repeats_by.items()}
 
 
-def running_syncs(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, SyncEntry]]:
+def running_syncs(spark: SparkSession, data_dir: str) -> list[tuple[LandedTable, SyncEntry]]:
     """Each enabled entry whose source has landed, after that source."""
     sources = landed_sources(spark, data_dir)
     entries = sync_entries(read_table(spark, data_dir, "sync_state"), "id")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -10,14 +9,24 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwright.functions.times import MINUTE
 from fleetwright.plans.metadata.harvest import harvest_columns, harvest_database, in_portable_terms
 from fleetwright.plans.mirroring.control import ControlTable, SyncEntry
-from fleetwright.plans.mirroring.delta import extract_delta
-from fleetwright.plans.mirroring.sync import copy_delta, sync_databases
+from fleetwright.plans.mirroring.delta import extract_delta, first_page, list_page
+from fleetwright.plans.mirroring.sync import SyncOptions, copy_delta, sync_databases
 from fleetwright.plans.sessions.polling import poll_fleet
 from fleetwright.sources.databases import Database, DatabaseTable, read_from_each
 from fleetwright.sources.landing import literal_table
-from tests.support import at, landed, plan_of, rows_of, stopping, values_of
+from tests.support import (
+    at,
+    landed,
+    new_database,
+    plan_of,
+    rows_of,
+    rows_scanned,
+    stopping,
+    values_of,
+)
 
 SCHEMA = "id bigint, note string, amount decimal(18,2), changed timestamp_ntz"
 ROWS = [
@@ -28,9 +37,8 @@ ROWS = [
 ]
 
 
-def new_database(spark) -> Database:
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=3)
+def rows_per_task(table) -> list[int]:
+    return values_of(table.groupBy(F.spark_partition_id()).count(), "count")
 
 
 @pytest.fixture
@@ -44,7 +52,62 @@ def database(spark) -> Database:
 def test_key_ranges_lose_and_double_nothing(database, connections):
     table = replace(database, max_connections=connections).read("bookings", key="id")
     assert rows_of(table) == ROWS
-    assert f"numPartitions={connections}" in plan_of(table)
+    assert f"numPartitions={min(connections, len(ROWS))}" in plan_of(table)
+    assert max(rows_per_task(table)) == -(-len(ROWS) // connections)
+
+
+def test_ranges_are_even_for_outlying_numbers_texts_and_times(database):
+    database.execute(
+        'CREATE TABLE skewed ("n" BIGINT, "name" VARCHAR(9), "at" TIMESTAMP, "same" INT)',
+        *[
+            f"INSERT INTO skewed VALUES ({n}, 'it''s\\{n}', '{at('10:00') + MINUTE * n}', 1)"
+            for n in range(29)
+        ],
+        f"INSERT INTO skewed VALUES ({2**62}, 'é', '9999-01-01 00:00:00', 1)",
+        "INSERT INTO skewed VALUES (NULL, NULL, NULL, NULL)",
+    )
+    for key in ("n", "NAME", "at"):
+        assert rows_per_task(database.read("skewed", key)) == [10, 10, 11]
+    assert rows_per_task(database.read("skewed", "same")) == [31]
+    recent = extract_delta(database.table("skewed"), SyncEntry(key_column="n", key_mark=23))
+    assert rows_per_task(recent) == [2, 2, 2]
+
+
+@pytest.mark.parametrize(("cap", "more_pending"), [(3, True), (7, False)])
+def test_the_database_picks_a_page_and_sends_nothing_else(spark, database, cap, more_pending):
+    rows = [(key * 7 % 20, "", None, at("10:00") + MINUTE * (key % 8)) for key in range(20)]
+    source, table = database.table("Odd name", "order"), literal_table(spark, rows, SCHEMA)
+    source.create(table)
+    entry = SyncEntry(change_column="changed", key_mark=14, time_mark=at("10:06"))
+
+    page = list_page(source, entry, cap)
+
+    plan = page._jdf.queryExecution().executedPlan().toString()
+    assert "PushedTopN: ORDER BY [id ASC NULLS FIRST] LIMIT" in plan
+    assert rows_of(page) == rows_of(list_page(table, entry, cap))
+    assert set(values_of(page, "more_pending")) == {more_pending}
+    assert rows_scanned(first_page(source, entry, cap)) == cap
+    assert not any(database.url in value for value in spark.conf.getAll.values())
+
+
+def test_a_capped_sync_copies_the_page_that_the_database_picked(database):
+    target = database.table("paged")
+    target.create(database.read("bookings").limit(0))
+    result = copy_delta(database.table("bookings"), target, SyncEntry(), SyncOptions(cap=2))
+    assert rows_of(target.read()) == ROWS[:2] and result.after.key_mark == 1
+
+
+@pytest.mark.parametrize("step", ["_write", "_first_text", "execute"])
+def test_a_stop_inside_the_restore_loses_neither_rows_nor_backup(spark, database, tmp_path, step):
+    state = landed(spark, "sync_state", [{"id": 1, "key_mark": 5}, {"id": 2}], enabled=False)
+    control = ControlTable(spark, database.table("admin", "sync_state"), str(tmp_path))
+    control.back_up(state)
+    with stopping(Database, step):
+        sync_databases({}, database, [], control, at("12:00"))
+    assert not control.table.exists()
+
+    sync_databases({}, database, [], control, at("12:00"))
+    assert rows_of(control.read()) == rows_of(control.backup.read()) == rows_of(state)
 
 
 def test_the_delta_filter_and_column_list_run_in_the_database(database):
@@ -77,6 +140,8 @@ def test_a_task_that_runs_twice_leaves_the_table_unchanged(spark, database, monk
     )
     with pytest.raises(RuntimeError, match="loaded 4 of 2 rows"):
         database.upsert(spark.range(2), "bookings", "id")
+    with pytest.raises(RuntimeError, match="loaded 4 of 2 rows"):
+        database.create(spark.range(2), "doubled")
     assert rows_of(database.read("bookings")) == ROWS
     own_tables = database.read("SYS.SYSTABLES").where("TABLETYPE = 'T'")
     assert values_of(own_tables, "TABLENAME") == ["BOOKINGS"]
@@ -106,11 +171,17 @@ def test_column_metadata_is_harvested_from_the_information_schema(spark, databas
         "TABLE_SCHEMA string, TABLE_NAME string, COLUMN_NAME string, ORDINAL_POSITION int,"
         " DATA_TYPE string, IS_NULLABLE string, COLUMN_KEY string"
     )
-    database.create(literal_table(spark, rows, schema), "information_schema.columns")
+    sortable = replace(database, options={"createTableColumnTypes": "TABLE_NAME VARCHAR(64)"})
+    sortable.create(literal_table(spark, rows, schema), "information_schema.columns")
     day = date(2023, 8, 19)
     assert rows_of(harvest_columns(database, day)) == [(*rows[0], day)]
 
 
+def test_a_harvest_is_read_by_several_tasks(database):
+    database.execute(*[f'CREATE TABLE "it\'s {n}" (a INT, b INT, c INT, d INT)' for n in range(5)])
+    assert rows_per_task(harvest_columns(database, date(2023, 8, 19))) == [8, 8, 8]
+
+
 def test_an_unreachable_server_is_left_out(spark, database, caplog):
     servers = {"up": database, "down": Database(spark, "jdbc:derby:memory:nowhere")}
     assert list(read_from_each(servers, "bookings").tables) == ["up"]
@@ -134,7 +205,9 @@ def test_two_sources_are_mirrored_by_their_own_keys_across_a_restart(spark, data
     usage = literal_table(
         spark, [(7, at("08:00")), (9, None)], "usage_id bigint, end timestamp_ntz"
     )
-    secondary.create(usage, "usage_log")
+    secondary.create(usage, "network.usage_log")
+    database.create(database.read("bookings"), "shop.bookings")
+    database.execute("DELETE FROM bookings")
     targets.create(usage.limit(0), "network.usage_log_v2")
     for schema in ("shop", "archive", "miskeyed"):
         targets.create(
