@@ -13,6 +13,7 @@ delivers its responses again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -36,35 +37,38 @@ RESPONSE_KEY = ["captured_at", "conn_id", "line_no"]
 
 _ITEM_FIELDS = ("name", "category", "kind", "instructions")
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Groups: everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-+.\deE]++)'
+
 
 def first_items(collector_lines: DataFrame) -> DataFrame:
     """Each feed response with its first ``item``, which is null if there is no usable one.
 
-    A response that names a key twice in one object is ambiguous, and counts as malformed.
+    A field that is no string is given as JSON text, with its numbers as they were written. Of a key
+    that an object names twice, the first value counts.
     """
+    mark = uuid.uuid4().hex
 
-    def parsed_within(opening: str, closing: str) -> Column:
-        return F.try_parse_json(F.concat(F.lit(opening), F.col("line"), F.lit(closing)))
+    def at(path: str) -> Column:
+        return F.get_json_object("guarded", f"$.items{path}")
 
     def field(name: str) -> Column:
-        value = F.try_variant_get("first", f"$.{name}", "variant")
-        # A variant keeps every digit of a long number, but reorders keys and drops trailing zeros.
-        is_exact = F.schema_of_variant(value).rlike(r"^(STRING|DECIMAL\((1[6-9]|[23]\d),)")
-        as_written = F.get_json_object("line", f"$.items[0].{name}")
-        return F.when(is_exact, value.cast("string")).otherwise(as_written).alias(name)
-
-    # Spark stops after the first JSON value, so the line is parsed inside brackets, where trailing
-    # junk is malformed. Junk that closes one kind of bracket cannot close the other kind as well.
-    first = F.try_variant_get(parsed_within('{"body":', "}"), "$.body.items[0]", "variant")
-    is_object = F.schema_of_variant("first").startswith("OBJECT")
-    item = F.when(
-        is_object & parsed_within("[", "]").isNotNull(), F.struct(*map(field, _ITEM_FIELDS))
-    )
+        return F.regexp_replace(at(f"[0].{name}"), rf'\["{mark}([^"]+)"\]', "$1").alias(name)
+
+    # Spark stops after the first JSON value, so a line is whole only if the parser gets from it to
+    # a mark behind it. Spark would also round numbers, so they pass through it as marked strings.
+    listed = F.concat(F.lit("["), F.col("line"), F.lit(f',"{mark}"]'))
+    is_whole = F.get(F.from_json(listed, "array<string>", _STRICT_JSON), 1) == mark
+    guarded = F.when(is_whole, F.regexp_replace("line", _NEXT_NUMBER, f'$1["{mark}$2"]'))
+    is_object = at("[0]").startswith("{") & ~at("[*]").rlike(r'^\[?"')
+    item = F.when(is_object, F.struct(*map(field, _ITEM_FIELDS)))
     return (
         collector_lines.where(F.col("kind") == "feed")
         .select(*RESPONSE_KEY, "line")
         .distinct()
-        .withColumn("first", first)
+        .withColumn("guarded", guarded)
         .select(*RESPONSE_KEY, "line", item.alias("item"))
     )
 

@@ -81,6 +81,15 @@ def test_only_a_whole_response_with_an_object_first_has_an_item(spark):
         '{"items": [{"name": " é "}, 3]}\n': " é ",
         '{"items": [{"name": 12345678901234567890.123}]}': "12345678901234567890.123",
         '{"items": [{"name": 1.0}]}': "1.0",
+        '{"items": [{"name": [12345678901234567890.123, -1]}]}': "[12345678901234567890.123,-1]",
+        '{"items": [{"name": "a"}], "x": 1, "x": 2}': "a",
+        '{"items": [{"name": "b"}, {"name": 1, "name": 2}]}': "b",
+        '{"items": [{"name": "c", "name": "d"}]}': "c",
+        r'{"n": 1e-3, "items": [{"name": "\\\" 7 true"}]}': '\\" 7 true',
+        '{"items": [{"name": 01}]}': None,
+        '{"items": [{"name": NaN}]}': None,
+        '{"items": [[{"name": "a"}]]}': None,
+        json.dumps({"items": [{"name": "e", "n": [*range(50_000)], "s": "\n" * 50_000}]}): "e",
         '{"items": [{"name": {"z": [true], "a": null}}]}': '{"z":[true],"a":null}',
     }
     assert dict(rows_of(first_items(responses(spark, *names)), "line", "item.name")) == names
