@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from fleetwright.sources.named_tables import NamedTable
 from fleetwright.sources.staging import new_folder
 
 # Jobs never read the clock, so that a run can be repeated. Scheduled runs pass their own time.
@@ -15,3 +18,19 @@ RUN_TIME = datetime(2023, 8, 20)
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     """Where a query keeps its tables: ``work_dir`` to carry on from before, else a new one."""
     return work_dir or new_folder(spark, "work").path
+
+
+def named_table(
+    spark: SparkSession, name: str | None, usual_name: str, work_dir: str | None
+) -> NamedTable:
+    """The table that a query publishes. With neither name nor work folder, it gets a new name."""
+    name = name or (usual_name if work_dir else f"{usual_name}_{secrets.token_hex(4)}")
+    return NamedTable(spark, name, f"{work_folder(spark, work_dir)}/{name}")
+
+
+def settings_of(written: Iterable[str]) -> dict[str, str]:
+    """Settings that were written as ``NAME=VALUE``."""
+    pairs = [each.partition("=") for each in written]
+    if not all(equals for _, equals, _ in pairs):
+        raise ValueError("every setting must be written as NAME=VALUE")
+    return {name: value for name, _, value in pairs}

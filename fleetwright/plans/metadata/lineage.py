@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.urns import declared_urn, table_urn, urn_parts
 from fleetwright.sources.landing import literal_table
+from fleetwright.sources.named_tables import NamedTable
 from fleetwright.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,15 @@ class EmitReport:
     dropped: DataFrame
 
 
+@dataclass(frozen=True)
+class JobLineage:
+    """A job with its tables as ``schema.table``; by default the output has its published name."""
+
+    job_id: str
+    inputs: Sequence[str]
+    output: str | None = None
+
+
 def job_datasets(job_defs: DataFrame) -> DataFrame:
     """Each ``job_id`` with the distinct identifiers that it ``reads`` and ``writes``."""
 
@@ -100,3 +110,14 @@ def record_job_lineage(
     )
     edges = names.withColumns({end: table_urn(F.col(end)) for end in ("upstream", "downstream")})
     SnapshotTable(spark, edges_path).upsert(edges, ["job_id"])
+
+
+def publish_with_lineage(
+    rows: DataFrame, table: NamedTable, lineage: JobLineage, edges_path: str
+) -> DataFrame:
+    """Create or replace a named table, then record where it came from, and read it by its name."""
+    table.replace(rows)
+    published = table.spark.catalog.getTable(table.name)
+    output = lineage.output or f"{published.database}.{published.name}"
+    record_job_lineage(table.spark, lineage.job_id, lineage.inputs, output, edges_path)
+    return table.read()

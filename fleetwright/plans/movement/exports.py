@@ -18,7 +18,9 @@ from fleetwright.functions.times import (
     within,
 )
 from fleetwright.operators.keyed import without_repeats
-from fleetwright.sources.formats import JSON_LINES, delimited
+from fleetwright.sources.connectors import ConnectorTable
+from fleetwright.sources.formats import JSON_LINES, FileFormat, delimited
+from fleetwright.sources.slices import Source, rows_during
 from fleetwright.sources.tables import (
     KEYS_PER_RANGE,
     AppendTable,
@@ -30,9 +32,11 @@ from fleetwright.sources.tables import (
 
 DEFAULT_KEY_STEP = 1_000
 
+Documents = AppendTable | ConnectorTable
+
 
 def export_hours(
-    rows: DataFrame,
+    source: Source,
     time: str,
     start_utc: datetime | None,
     end_utc: datetime | None,
@@ -53,7 +57,7 @@ def export_hours(
     hours = F.array_compact(F.array(hour, F.when(F.col(time) == hour, hour - F.lit(HOUR))))
     opens = F.col("interval")
     name = F.concat_ws("_", folder_text(opens), folder_text(opens + F.lit(HOUR)))
-    due = rows.where(within(F.col(time), start, end, closed="both"))
+    due = rows_during(source, time, start, end, closed="both")
     placed = (
         (without_repeats(due, repeats_by) if repeats_by else due)
         .withColumn("interval", F.explode(hours))
@@ -62,7 +66,7 @@ def export_hours(
     )
 
     by_interval = Partitioning("interval", "`interval`", share="0")
-    exports = SnapshotTable(rows.sparkSession, export_path, by_interval, delimited(","))
+    exports = SnapshotTable(due.sparkSession, export_path, by_interval, delimited(","))
     own = [name for name in exports.partitions() if _opens_within(name, start, end)]
     exports.replace_partitions(placed, own)
     return exports
@@ -79,32 +83,44 @@ def load_documents(
     key: str,
     lowest: int | None,
     highest: int | None,
-    collection_path: str,
+    collection_path: str | None,
     step: int = DEFAULT_KEY_STEP,
-) -> AppendTable:
-    """Load the rows with keys from ``lowest`` to ``highest`` as JSON documents keyed by ``_id``.
-
-    The collection's folders hold whole ranges of ``step`` keys. Documents that it has already are
-    skipped, so a restart completes the ranges that are missing or were cut short.
+    writer: FileFormat = JSON_LINES,
+) -> Documents:
+    """Load the rows with keys from ``lowest`` to ``highest`` as documents keyed by ``_id``.
+
+    ``writer`` names the format and its options. Under ``collection_path``, folders hold whole
+    ranges of ``step`` keys; without a path, the options must name the collection, as those of a
+    document store's connector do. Documents that the collection has already are skipped, so a
+    restart completes the ranges that are missing or were cut short.
     """
     if lowest is not None:
         table = table.where(F.col(key) >= lowest)
     if highest is not None:
         table = table.where(F.col(key) <= highest)
-    folders = by_key_range("_id", step * max(KEYS_PER_RANGE // step, 1))
-    collection = AppendTable(table.sparkSession, collection_path, folders, JSON_LINES)
-    collection.append_new(table.withColumnRenamed(key, "_id"), ["_id"])
+    spark, documents = table.sparkSession, table.withColumnRenamed(key, "_id")
+    if collection_path is None:
+        collection = ConnectorTable(spark, writer, documents.schema)
+    else:
+        folders = by_key_range("_id", step * max(KEYS_PER_RANGE // step, 1))
+        collection = AppendTable(spark, collection_path, folders, writer)
+    collection.append_new(documents, ["_id"])
     return collection
 
 
-def read_documents(collection: AppendTable, key: str) -> DataFrame:
+def read_documents(collection: Documents, key: str) -> DataFrame:
     """A collection's documents as rows of the table they came from."""
     return collection.read().withColumnRenamed("_id", key)
 
 
-def with_key_range(rows: DataFrame, key: str, step: int = DEFAULT_KEY_STEP) -> DataFrame:
-    """Add ``range_no``: range n holds the keys from ``n * step`` up to the next range."""
-    return rows.withColumn("range_no", floor_div(F.col(key), step))
+def with_key_range(
+    rows: DataFrame, key: str, step: int = DEFAULT_KEY_STEP, origin: int = 0
+) -> DataFrame:
+    """Add ``range_no``: range n holds the keys from ``origin + n * step`` up to the next range."""
+    # Subtracting the origin first could overflow 64 bits.
+    skipped, shift = divmod(origin, step)
+    is_before_shift = (F.pmod(key, F.lit(step)) < shift).cast("long")
+    return rows.withColumn("range_no", floor_div(F.col(key), step) - skipped - is_before_shift)
 
 
 def _opens_within(interval_name: str, start: datetime | None, end: datetime | None) -> bool:

@@ -2,34 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.text import or_placeholder
-from fleetwright.functions.times import DAY, within
+from fleetwright.functions.times import DAY
 from fleetwright.operators.joins import salted_join
-from fleetwright.plans.metadata.lineage import record_job_lineage
+from fleetwright.plans.metadata.lineage import JobLineage, publish_with_lineage
+from fleetwright.sources.named_tables import NamedTable
+from fleetwright.sources.slices import Source, rows_during
 from fleetwright.sources.tables import SnapshotTable, by_day
 
 REVENUE_DAY_OFFSET = -5
 
+PAYMENT_TABLE_LINEAGE = JobLineage(
+    "ledger_payment_table", ("billing.ledger", "shop.payments"), "billing.ledger_payments"
+)
 
-@dataclass(frozen=True)
-class PaymentTableLineage:
-    """The job and the ``schema.table`` names under which the table's lineage is recorded."""
 
-    job_id: str = "ledger_payment_table"
-    inputs: Sequence[str] = ("billing.ledger", "shop.payments")
-    output: str = "billing.ledger_payments"
-
-
-def bookings_between(ledger: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+def bookings_between(ledger: Source, start: datetime | None, end: datetime | None) -> DataFrame:
     """The identifying columns of the bookings from ``start`` to ``end``, both included."""
-    return ledger.where(within(F.col("trn_date"), start, end, closed="both")).select(
+    return rows_during(ledger, "trn_date", start, end, closed="both").select(
         "subscriber_id", "trn_no", "trn_date", "payment_id"
     )
 
@@ -48,7 +43,7 @@ def with_payments(bookings: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def paid_bookings(
-    ledger: DataFrame, payments: DataFrame, start: datetime | None, end: datetime | None
+    ledger: Source, payments: DataFrame, start: datetime | None, end: datetime | None
 ) -> DataFrame:
     """The bookings of a date range, each with its payment's date and ``id`` if there is one."""
     joined = with_payments(bookings_between(ledger, start, end), payments)
@@ -56,20 +51,17 @@ def paid_bookings(
 
 
 def build_payment_table(
-    ledger: DataFrame,
+    ledger: Source,
     payments: DataFrame,
     start: datetime,
     end: datetime,
-    table_path: str,
+    table: NamedTable,
     edges_path: str,
-    lineage: PaymentTableLineage = PaymentTableLineage(),
-) -> SnapshotTable:
-    """Create or replace the table of :func:`paid_bookings`, then record where it came from."""
-    spark = ledger.sparkSession
-    table = SnapshotTable(spark, table_path)
-    table.replace(paid_bookings(ledger, payments, start, end))
-    record_job_lineage(spark, lineage.job_id, lineage.inputs, lineage.output, edges_path)
-    return table
+    lineage: JobLineage = PAYMENT_TABLE_LINEAGE,
+) -> DataFrame:
+    """Create or replace the table of :func:`paid_bookings`, record its lineage, and read it."""
+    rows = paid_bookings(ledger, payments, start, end)
+    return publish_with_lineage(rows, table, lineage, edges_path)
 
 
 def payment_gaps(ledger: DataFrame, payments: DataFrame) -> DataFrame:
@@ -100,11 +92,11 @@ def revenue_date(run_time: datetime, day_offset: int = REVENUE_DAY_OFFSET) -> da
     return run_time.date() + timedelta(days=day_offset)
 
 
-def voucher_sales(ledger: DataFrame, day: date) -> DataFrame:
+def voucher_sales(ledger: Source, day: date) -> DataFrame:
     """The voucher sales booked on one date."""
     midnight = datetime.combine(day, time())
-    sold = F.isnotnull("voucher_id") & within(F.col("trn_date"), midnight, midnight + DAY)
-    return ledger.where(sold).select(
+    booked = rows_during(ledger, "trn_date", midnight, midnight + DAY)
+    return booked.where(F.isnotnull("voucher_id")).select(
         F.to_date("trn_date").alias("revenue_date"),
         "id",
         "voucher_id",
@@ -117,7 +109,7 @@ def voucher_sales(ledger: DataFrame, day: date) -> DataFrame:
 
 
 def extract_voucher_revenue(
-    ledger: DataFrame, run_time: datetime, table_path: str, day_offset: int = REVENUE_DAY_OFFSET
+    ledger: Source, run_time: datetime, table_path: str, day_offset: int = REVENUE_DAY_OFFSET
 ) -> DataFrame:
     """Replace the revenue date's sales in a table kept by date, and return them as stored."""
     day = revenue_date(run_time, day_offset)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwright.functions.times import DAY, WEEK, round_down
 from fleetwright.operators.keyed import union_with_origin
-from fleetwright.plans.defaults import RUN_TIME, work_folder
-from fleetwright.plans.movement import copies, exports, feeds, ledger, traffic
-from fleetwright.sources.landing import read_table
+from fleetwright.plans.defaults import RUN_TIME, named_table, work_folder
+from fleetwright.plans.movement import balances, copies, exports, feeds, ledger, traffic
+from fleetwright.sources.landing import LandedTable, read_table
+from fleetwright.sources.locations import Location
 from fleetwright.sources.tables import SnapshotTable, by_day
 
 # The booking dates that the payment table covers unless others are given.
@@ -18,6 +21,22 @@ PAYMENT_TABLE_START = datetime(2023, 8, 1)
 PAYMENT_TABLE_END = datetime(2023, 8, 10)
 
 
+def day_folder_landing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "ledger",
+    times: Sequence[str] = ("date_modified",),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Land a table anew in day folders, which time filters can skip, and count each one's rows."""
+    landed = LandedTable(spark, f"{work_folder(spark, work_dir)}/landed", table)
+    if not Location(spark, f"{landed.path}/_SUCCESS").exists():
+        landed = landed.land(read_table(spark, data_dir, table), times)
+    days = [F.col(time).cast("date").alias(f"{time}_day") for time in times]
+    return landed.read().groupBy(*days).agg(F.count("*").alias("row_count"))
+
+
 def access_log_hourly_export(
     spark: SparkSession,
     data_dir: str,
@@ -28,7 +47,7 @@ def access_log_hourly_export(
 ) -> DataFrame:
     """Export the access log to one CSV output per local hour, and read the exports back."""
     path = f"{work_folder(spark, work_dir)}/access_log_exports"
-    access_log = read_table(spark, data_dir, "access_log")
+    access_log = LandedTable(spark, data_dir, "access_log")
     return exports.read_hours(exports.export_hours(access_log, "date_created", start, end, path))
 
 
@@ -42,7 +61,7 @@ def access_log_replicate(
 ) -> DataFrame:
     """Transfer the finished hours of the access log to a destination table, and return it."""
     path = f"{work_folder(spark, work_dir)}/access_log_replica"
-    access_log = read_table(spark, data_dir, "access_log")
+    access_log = LandedTable(spark, data_dir, "access_log")
     return copies.replicate_hours(access_log, "id", "date_created", start, run_time, path).read()
 
 
@@ -75,9 +94,9 @@ def ledger_lagged_copy(
 ) -> DataFrame:
     """Append week-old ten-minute slices of changed ledger rows to a second table, and return it."""
     path = f"{work_folder(spark, work_dir)}/ledger_lagged"
-    rows = read_table(spark, data_dir, "ledger")
+    source = LandedTable(spark, data_dir, "ledger")
     return copies.copy_lagged(
-        rows, rows.columns, "date_modified", start, run_time, path, lag
+        source, source.read().columns, "date_modified", start, run_time, path, lag
     ).read()
 
 
@@ -103,18 +122,29 @@ def ledger_payment_table(
     *,
     start: datetime = PAYMENT_TABLE_START,
     end: datetime = PAYMENT_TABLE_END,
+    table: str | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Create or replace the table of bookings with their payments, and record its lineage."""
-    work = work_folder(spark, work_dir)
+    """Create or replace the named table of bookings with their payments, and record its lineage."""
     return ledger.build_payment_table(
-        read_table(spark, data_dir, "ledger"),
+        LandedTable(spark, data_dir, "ledger"),
         read_table(spark, data_dir, "payments"),
         start,
         end,
-        f"{work}/ledger_payments",
-        f"{work}/lineage_edges",
-    ).read()
+        named_table(spark, table, "ledger_payments", work_dir),
+        f"{work_folder(spark, work_dir)}/lineage_edges",
+    )
+
+
+def subscriber_balance_table(
+    spark: SparkSession, data_dir: str, *, table: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Publish each subscriber's daily totals, closing balance and breaks as a named table."""
+    return balances.publish_balances(
+        read_table(spark, data_dir, "ledger"),
+        named_table(spark, table, "subscriber_balances", work_dir),
+        f"{work_folder(spark, work_dir)}/lineage_edges",
+    )
 
 
 def ledger_payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

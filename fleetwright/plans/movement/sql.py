@@ -42,6 +42,27 @@ FROM ledger l LEFT JOIN payments p ON p.id = l.payment_id
 WHERE trn_date BETWEEN TIMESTAMP '2023-08-01' AND TIMESTAMP '2023-08-10'
 """
 
+SUBSCRIBER_BALANCE_TABLE = """
+WITH checked AS (
+    SELECT *, if(debit_credit = 'C', amount, NULL) AS credit,
+           if(debit_credit = 'D', amount, NULL) AS debit,
+           end_balance <> CAST(coalesce(credit, -debit) AS DECIMAL(28, 2))
+               + lag(end_balance) OVER (PARTITION BY subscriber_id ORDER BY id) AS is_break
+    FROM ledger WHERE subscriber_id IS NOT NULL
+)
+SELECT subscriber_id, CAST(date_created AS DATE) AS created_on, count(*) AS bookings,
+       CAST(coalesce(sum(credit), 0) AS DECIMAL(28, 2)) AS credits,
+       CAST(coalesce(sum(debit), 0) AS DECIMAL(28, 2)) AS debits,
+       last(end_balance ORDER BY id) AS closing_balance,
+       count(*) FILTER (is_break) AS breaks, count(*) FILTER (is_break IS NULL) AS unchecked
+FROM checked GROUP BY subscriber_id, created_on
+"""
+
+DAY_FOLDER_LANDING = """
+SELECT CAST(date_modified AS DATE) AS date_modified_day, count(*) AS row_count
+FROM ledger GROUP BY ALL
+"""
+
 LEDGER_PAYMENT_GAPS = """
 SELECT CAST(trn_date AS DATE) AS trn_day, count(*) AS bookings,
        count(*) FILTER (payment_id IS NULL OR payment_id = 0) AS no_reference,

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.plans.defaults import RUN_TIME, work_folder
+from fleetwright.plans.defaults import RUN_TIME, named_table, settings_of, work_folder
 from fleetwright.plans.movement import copies, exports, feeds, ledger, queries
-from fleetwright.sources.landing import read_table
-from fleetwright.sources.tables import SnapshotTable
+from fleetwright.sources.formats import FOLDER_FORMATS, named_format
+from fleetwright.sources.landing import LandedTable, read_table
 
 
 def interval_closed(
@@ -21,15 +22,20 @@ def interval_closed(
     end: datetime = queries.PAYMENT_TABLE_END,
 ) -> DataFrame:
     """Select the bookings of a date range, both ends included."""
-    return ledger.bookings_between(read_table(spark, data_dir, "ledger"), start, end)
+    return ledger.bookings_between(LandedTable(spark, data_dir, "ledger"), start, end)
 
 
 def interval_lagged(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Show which run of the lagged copy each changed ledger row is due in."""
-    changes = read_table(spark, data_dir, "ledger").select("id", "date_modified")
-    return copies.lagged_slices(changes, "date_modified", None, run_time)
+    source = LandedTable(spark, data_dir, "ledger")
+    due = copies.lagged_slices(source, "date_modified", start, run_time)
+    return due.select("id", "date_modified", "run_start")
 
 
 def relative_date_extract(
@@ -41,7 +47,7 @@ def relative_date_extract(
 ) -> DataFrame:
     """Select the voucher sales of the run's revenue date, without storing them."""
     day = ledger.revenue_date(run_time, day_offset)
-    return ledger.voucher_sales(read_table(spark, data_dir, "ledger"), day)
+    return ledger.voucher_sales(LandedTable(spark, data_dir, "ledger"), day)
 
 
 def ledger_payment_join(
@@ -53,16 +59,16 @@ def ledger_payment_join(
 ) -> DataFrame:
     """Pair the dated bookings with their payments, without storing the result."""
     payments = read_table(spark, data_dir, "payments")
-    return ledger.paid_bookings(read_table(spark, data_dir, "ledger"), payments, start, end)
+    return ledger.paid_bookings(LandedTable(spark, data_dir, "ledger"), payments, start, end)
 
 
 def replace_table_as(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, table: str | None = None, work_dir: str | None = None
 ) -> DataFrame:
-    """Create or wholly replace the table of all dated bookings that have found their payment."""
-    table = SnapshotTable(spark, f"{work_folder(spark, work_dir)}/paid_bookings")
-    table.replace(ledger_payment_join(spark, data_dir).where(F.isnotnull("id")))
-    return table.read()
+    """Create or wholly replace the named table of the dated bookings that found their payment."""
+    published = named_table(spark, table, "paid_bookings", work_dir)
+    published.replace(ledger_payment_join(spark, data_dir).where(F.isnotnull("id")))
+    return published.read()
 
 
 def key_range_load(
@@ -80,7 +86,7 @@ def key_range_load(
     highest = None if max_id is None else max_id - 1
     collection = exports.load_documents(payments, "id", min_id, highest, path, step)
     return (
-        exports.with_key_range(collection.read(), "_id", step)
+        exports.with_key_range(collection.read(), "_id", step, origin=min_id or 0)
         .groupBy("range_no")
         .agg(
             F.count("*").alias("documents"),
@@ -91,12 +97,19 @@ def key_range_load(
 
 
 def document_export(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    writer: str = "json",
+    writer_options: Sequence[str] = (),
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Export each job run, with its nested tasks, as one document, and read the documents back."""
-    path = f"{work_folder(spark, work_dir)}/run_documents"
+    """Export each job run as a document, by a file format or a connector, and read them back."""
+    path = f"{work_folder(spark, work_dir)}/run_documents" if writer in FOLDER_FORMATS else None
+    chosen = named_format(writer, settings_of(writer_options))
     job_runs = read_table(spark, data_dir, "job_runs")
-    return exports.read_documents(exports.load_documents(job_runs, "id", None, None, path), "id")
+    collection = exports.load_documents(job_runs, "id", None, None, path, writer=chosen)
+    return exports.read_documents(collection, "id")
 
 
 def interval_csv_export(
@@ -109,7 +122,7 @@ def interval_csv_export(
 ) -> DataFrame:
     """Export the payments to one CSV output per local hour, and read the exports back."""
     path = f"{work_folder(spark, work_dir)}/payment_exports"
-    payments = read_table(spark, data_dir, "payments")
+    payments = LandedTable(spark, data_dir, "payments")
     exported = exports.export_hours(payments, "payment_date", start, end, path, repeats_by=None)
     return exports.read_hours(exported)
 
@@ -124,8 +137,9 @@ def lagged_table_copy(
 ) -> DataFrame:
     """Append week-old ten-minute slices of the payments to a second table, and return it."""
     path = f"{work_folder(spark, work_dir)}/payments_lagged"
-    rows = read_table(spark, data_dir, "payments")
-    return copies.copy_lagged(rows, rows.columns, "payment_date", start, run_time, path).read()
+    source = LandedTable(spark, data_dir, "payments")
+    columns = source.read().columns
+    return copies.copy_lagged(source, columns, "payment_date", start, run_time, path).read()
 
 
 def interval_replicate(
@@ -138,9 +152,9 @@ def interval_replicate(
 ) -> DataFrame:
     """Transfer the ledger's finished hours of creation to a destination table, and return it."""
     path = f"{work_folder(spark, work_dir)}/ledger_replica"
-    rows = read_table(spark, data_dir, "ledger")
+    source = LandedTable(spark, data_dir, "ledger")
     return copies.replicate_hours(
-        rows, "id", "date_created", start, run_time, path, may_repeat=False
+        source, "id", "date_created", start, run_time, path, may_repeat=False
     ).read()
 
 

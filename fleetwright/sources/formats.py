@@ -43,6 +43,20 @@ JSON_LINES = FileFormat(
     },
 )
 
+# The formats that keep their rows in a folder, with the options that each starts from.
+FOLDER_FORMATS = {
+    "json": JSON_LINES,
+    "parquet": PARQUET,
+    "orc": FileFormat("orc"),
+    "avro": FileFormat("avro"),
+}
+
+
+def named_format(name: str, options: Mapping[str, str]) -> FileFormat:
+    """Any Spark data source by its name, with options that apply in both directions."""
+    base = FOLDER_FORMATS.get(name, FileFormat(name))
+    return FileFormat(name, {**base.read_options, **options}, {**base.write_options, **options})
+
 
 def delimited(delimiter: str = ",") -> FileFormat:
     """Delimited text with a header, quoted as in RFC 4180.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions.times import DAY, HOUR, WEEK
 from fleetwright.plans.movement import copies, exports, ledger, queries, traffic
 from fleetwright.sources.landing import literal_table, read_table
+from fleetwright.sources.named_tables import NamedTable
 from fleetwright.sources.tables import AppendTable, SnapshotTable, by_day
 from tests.support import at, landed, rows_of, sample_data, stopping, values_of
 
@@ -132,12 +133,12 @@ def test_the_payment_table_is_replaced_and_its_lineage_recorded_once(spark, tmp_
     bookings, payments = landed(spark, "ledger", rows, payment_id=7), landed(
         spark, "payments", [{"id": 7}]
     )
-    paths = str(tmp_path / "table"), str(tmp_path / "edges")
+    outputs = NamedTable(spark, "booked", f"{tmp_path}/table"), f"{tmp_path}/edges"
     for start in ("10:00", "11:00"):
-        table = ledger.build_payment_table(bookings, payments, at(start), at("11:00"), *paths)
+        ledger.build_payment_table(bookings, payments, at(start), at("11:00"), *outputs)
 
-    assert rows_of(table.read(), "trn_date", "id") == [(at("11:00"), 7)] * 2
-    upstream = values_of(SnapshotTable(spark, paths[1]).read(), "upstream")
+    assert rows_of(spark.table("booked"), "trn_date", "id") == [(at("11:00"), 7)] * 2
+    upstream = values_of(SnapshotTable(spark, outputs[1]).read(), "upstream")
     assert [urn.split(",")[1] for urn in upstream] == ["billing.ledger", "shop.payments"]
 
 
