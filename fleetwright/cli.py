@@ -10,11 +10,16 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, time, timedelta
 from typing import get_args, get_origin, get_type_hints
 
-from fleetwright.registry import Queries, ready_made
+from fleetwright.registry import Queries, database_jobs, ready_made
 from fleetwright.session import build_session
 
 _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
+_INPUTS = {
+    "data_dir": "the folder of the landed tables",
+    "connections": "a TOML file that names the database connections",
+}
+
 
 def duration(text: str) -> timedelta:
     """A length of time written like ``90s``, ``10m``, ``41h`` or ``7d``."""
@@ -30,11 +35,12 @@ def build_parser(queries: Queries | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per query; by default those of the fleet."""
     parser = argparse.ArgumentParser(prog="fleetwright", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in (queries or ready_made()).items():
+    for name, query in (queries or ready_made() | database_jobs()).items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder of the landed tables")
+        (given,) = _INPUTS.keys() & inspect.signature(query).parameters
+        command.add_argument(given, help=_INPUTS[given])
         command.add_argument(
             "--output", help="a new folder for the result; else a few rows are shown"
         )
@@ -58,14 +64,15 @@ def main(arguments: Sequence[str] | None = None, queries: Queries | None = None)
 
 def _add_options(command: argparse.ArgumentParser, query: Callable) -> None:
     hints = get_type_hints(query)
-    for name, default in (query.__kwdefaults__ or {}).items():
-        flag, hint = f"--{name.replace('_', '-')}", hints[name]
+    defaults = query.__kwdefaults__ or {}
+    for name in inspect.getfullargspec(query).kwonlyargs:
+        flag, hint, default = f"--{name.replace('_', '-')}", hints[name], defaults.get(name)
         if hint is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
             continue
         kind = next(iter(get_args(hint)), hint)
         # A forgotten run time must not pass for the fixed one that the queries default to.
-        required = name == "run_time"
+        required = name == "run_time" or name not in defaults
         command.add_argument(
             flag,
             type=_PARSERS.get(kind, kind),

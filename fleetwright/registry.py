@@ -11,6 +11,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from fleetwright import plans, streaming
+from fleetwright.plans import connected
 
 Queries = dict[str, Callable[..., DataFrame]]
 
@@ -26,8 +27,13 @@ def ready_made() -> Queries:
     return queries_in(*map(import_module, names))
 
 
-def queries_in(*modules: ModuleType) -> Queries:
-    """The public functions of these modules that take a data folder."""
+def database_jobs() -> Queries:
+    """The jobs that take a file of database connections in place of a data folder."""
+    return queries_in(connected, taking="connections")
+
+
+def queries_in(*modules: ModuleType, taking: str = "data_dir") -> Queries:
+    """The public functions of these modules that take a data folder, or the named input."""
     return {
         name: function
         for module in modules
@@ -35,5 +41,5 @@ def queries_in(*modules: ModuleType) -> Queries:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
+        and taking in inspect.signature(function).parameters
     }
