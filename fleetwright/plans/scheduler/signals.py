@@ -28,10 +28,14 @@ def consumers(job_defs: DataFrame) -> DataFrame:
     return job_defs.select("job_id", awaited.alias("awaited")).where(F.size("awaited") > 0)
 
 
+def successes(job_runs: DataFrame) -> DataFrame:
+    """The runs that have ended in success."""
+    return job_runs.where((F.col("state") == "success") & F.isnotnull("end_date"))
+
+
 def raises(job_runs: DataFrame, emitted: DataFrame) -> DataFrame:
     """The rows of ``emitted`` for every successful run of their job, with its ``raised_at``."""
-    successes = job_runs.where((F.col("state") == "success") & F.isnotnull("end_date"))
-    ends = successes.select("id", "job_id", F.col("end_date").alias("raised_at"))
+    ends = successes(job_runs).select("id", "job_id", F.col("end_date").alias("raised_at"))
     return salted_join(ends, emitted, ["job_id"]).drop("id", "job_id")
 
 

@@ -4,4 +4,7 @@ Late and repeated rows must count exactly once however late they come, so no wat
 expire their state. The jobs therefore keep their state in partitioned tables, not on the executors,
 and each micro-batch rewrites only the partitions that it touches. Handling a batch again changes
 nothing, so a job resumes from its checkpoint after a stop at any point.
+
+Where rows are known to come no later than some time, the session and feed alerts can be given that
+``lateness``. They then keep their state in Spark's state store, which a watermark keeps small.
 """

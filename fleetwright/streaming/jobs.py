@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetwright.functions.times import MICROSECOND, epoch_micros
 from fleetwright.operators.keyed import greatest_per_key, with_keys
 from fleetwright.sources.landing import literal_table
 from fleetwright.sources.staging import stage
 from fleetwright.sources.tables import AppendTable, SnapshotTable, by_day
+from fleetwright.streaming.inbox import Feed, Inbox, Intake, session_of
 
 
 @dataclass(frozen=True)
@@ -22,29 +25,51 @@ class StreamJob:
 
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    intake: Intake | None = None
 
     def start(self, every: timedelta) -> StreamingQuery:
         """Keep running, with a micro-batch at this interval."""
+        if intake := self.intake:
+            self.writer.foreachBatch(lambda files, _: intake.take_and_sweep(files.collect()))
         return self.writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
 
     def drain(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""
         self.writer.trigger(availableNow=True).start().awaitTermination()
+        if self.intake:
+            self.intake.sweep()
         return self.result()
 
 
 def batchwise(
-    stream: DataFrame, absorb: Callable[[DataFrame], None], table: SnapshotTable, folder: str
+    feed: Feed,
+    absorb: Callable[[DataFrame], None],
+    table: SnapshotTable,
+    folder: str,
+    mode: str = "append",
 ) -> StreamJob:
     """A job that lets ``absorb`` bring ``table`` up to date with each micro-batch."""
+    if isinstance(feed, Inbox):
+        intake, nothing = Intake(feed, absorb, f"{folder}/absorbed"), partial(feed.read, [])
+        writer = feed.arrivals().writeStream
+        writer.foreachBatch(lambda files, _: intake.take(files.collect()))
+    else:
+        intake, nothing = None, partial(literal_table, feed.sparkSession, [], feed.schema)
+        writer = feed.writeStream.foreachBatch(lambda batch, _: absorb(batch))
 
     def result() -> DataFrame:
         if not table.exists():
-            absorb(literal_table(stream.sparkSession, [], stream.schema))
+            absorb(nothing())
         return table.read()
 
-    writer = stream.writeStream.foreachBatch(lambda batch, _: absorb(batch))
-    return StreamJob(writer.option("checkpointLocation", f"{folder}/progress"), result)
+    writer.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
+    return StreamJob(writer, result, intake)
+
+
+def watermarked(stream: DataFrame, time: str, lateness: timedelta) -> DataFrame:
+    """Add ``event_time``, a zone-less time as an instant, with a watermark so far behind it."""
+    timed = stream.withColumn("event_time", F.timestamp_micros(epoch_micros(F.col(time))))
+    return timed.withWatermark("event_time", f"{lateness // MICROSECOND} microseconds")
 
 
 def keep_greatest(table: SnapshotTable, rows: DataFrame, keys: Sequence[str], rank: Column) -> None:
@@ -101,12 +126,12 @@ class PeriodSummary:
 
 
 def summarised_by_period(
-    stream: DataFrame,
+    feed: Feed,
     facts_of: Callable[[DataFrame], DataFrame],
     summarise: Callable[[DataFrame], DataFrame],
     folder: str,
 ) -> StreamJob:
     """A job whose result is a :class:`PeriodSummary` of each batch's facts."""
-    summary = PeriodSummary(stream.sparkSession, folder, summarise)
-    job = batchwise(stream, lambda batch: summary.absorb(facts_of(batch)), summary.table, folder)
-    return StreamJob(job.writer, lambda: job.result().drop("period"))
+    summary = PeriodSummary(session_of(feed), folder, summarise)
+    job = batchwise(feed, lambda batch: summary.absorb(facts_of(batch)), summary.table, folder)
+    return replace(job, result=lambda: job.result().drop("period"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,21 +21,22 @@ from fleetwright.plans.sessions.snapshots import (
     is_active,
     is_long,
 )
+from fleetwright.sources.staging import stage
 from fleetwright.sources.tables import SnapshotTable, by_day, by_key_range
+from fleetwright.streaming.inbox import Feed, session_of
 from fleetwright.streaming.jobs import (
     PeriodSummary,
     StreamJob,
     batchwise,
     keep_greatest,
     summarised_by_period,
+    watermarked,
 )
 
 _PROBE = ["server", "probe_ts", "errno"]
 
 
-def busy_user_alerts(
-    sessions: DataFrame, folder: str, at_least: int = BUSY_USER_SESSIONS
-) -> StreamJob:
+def busy_user_alerts(sessions: Feed, folder: str, at_least: int = BUSY_USER_SESSIONS) -> StreamJob:
     """Alert on each user with many active sessions in a snapshot, even if it comes in parts."""
     period = period_start(F.col("snapshot_ts"), HOUR).alias("period")
 
@@ -47,11 +49,32 @@ def busy_user_alerts(
     return summarised_by_period(sessions, facts_of, summarise, folder)
 
 
-def long_query_alerts(
-    sessions: DataFrame, folder: str, limit_s: int = LONG_QUERY_SECONDS
+def punctual_busy_user_alerts(
+    sessions: DataFrame, folder: str, lateness: timedelta, at_least: int = BUSY_USER_SESSIONS
 ) -> StreamJob:
+    """:func:`busy_user_alerts` for a stream whose rows come at most ``lateness`` after newer ones.
+
+    Later rows may be dropped. In return, only the sessions of that long are kept, in Spark's state
+    store. An alert is still raised at once, and its count rises as more of its snapshot comes.
+    """
+    keys, count = [*SNAPSHOT, "user_name"], F.col("active_sessions")
+    alerts = SnapshotTable(sessions.sparkSession, f"{folder}/alerts", by_day("snapshot_ts"))
+    active = attributable(sessions).where(is_active()).select(*keys, "id")
+    busy = (
+        watermarked(active, "snapshot_ts", lateness)
+        .dropDuplicates(["server", "id", "event_time"])
+        .groupBy(*keys, "event_time")
+        .agg(F.count("*").alias("active_sessions"))
+        .where(count >= at_least)
+        .drop("event_time")
+    )
+    absorb = partial(keep_greatest, alerts, keys=keys, rank=count)
+    return batchwise(busy, absorb, alerts, folder, mode="update")
+
+
+def long_query_alerts(sessions: Feed, folder: str, limit_s: int = LONG_QUERY_SECONDS) -> StreamJob:
     """Keep one alert per long-running query, from the earliest snapshot that shows it long."""
-    alerts = SnapshotTable(sessions.sparkSession, f"{folder}/alerts", by_key_range("query_id"))
+    alerts = SnapshotTable(session_of(sessions), f"{folder}/alerts", by_key_range("query_id"))
 
     def absorb(batch: DataFrame) -> None:
         sightings = batch.where(is_long(limit_s)).select(
@@ -62,13 +85,13 @@ def long_query_alerts(
     return batchwise(sessions, absorb, alerts, folder)
 
 
-def status_board(probes: DataFrame, folder: str) -> StreamJob:
+def status_board(probes: Feed, folder: str) -> StreamJob:
     """Keep one row per server with its probe counts, last result and the time it went down.
 
     A batch summarises the probes of its own hours again, folds the hours of its days, and then
     folds all days.
     """
-    spark = probes.sparkSession
+    spark = session_of(probes)
     hours = PeriodSummary(spark, folder, _status_per_period)
     days = SnapshotTable(spark, f"{folder}/days", by_day("period"))
     board = SnapshotTable(spark, f"{folder}/board")
@@ -84,7 +107,7 @@ def status_board(probes: DataFrame, folder: str) -> StreamJob:
 
 
 def unstable_servers(
-    probes: DataFrame,
+    probes: Feed,
     folder: str,
     least_failures: int = 3,
     length: timedelta = HOUR,
@@ -121,7 +144,7 @@ def unstable_servers(
 
 
 def daily_disk_alerts(
-    collector_lines: DataFrame, folder: str, rule: disks.DiskRule = disks.CURRENT_RULE
+    collector_lines: Feed, folder: str, rule: disks.DiskRule = disks.CURRENT_RULE
 ) -> StreamJob:
     """Keep one running alert per host, mount and local day."""
 
@@ -145,32 +168,65 @@ def daily_disk_alerts(
     return summarised_by_period(collector_lines, facts_of, summarise, folder)
 
 
-def complete_hours(job_runs: DataFrame, job_defs: DataFrame, folder: str) -> StreamJob:
+def complete_hours(job_runs: Feed, job_defs: DataFrame, folder: str) -> StreamJob:
     """Keep the clock hours in which every signal that a consumer waits for was raised."""
-    awaited = signals.consumers(job_defs).select(
-        "job_id", F.size("awaited").alias("signals"), F.explode("awaited").alias("signal")
-    )
     period = F.to_date("hour_start").alias("period")
 
-    def first_per_hour(raised: DataFrame) -> DataFrame:
-        hour = period_start(F.col("raised_at"), HOUR).alias("hour_start")
-        return raised.groupBy("signal", hour).agg(F.min("raised_at").alias("raised_at"))
-
     def facts_of(batch: DataFrame) -> DataFrame:
-        return first_per_hour(signals.raises(batch, signals.emitters(job_defs))).select("*", period)
+        raised = signals.raises(batch, signals.emitters(job_defs))
+        return _first_per_hour(raised).select("*", period)
 
     def summarise(facts: DataFrame) -> DataFrame:
-        return (
-            salted_join(awaited, first_per_hour(facts), ["signal"])
-            .groupBy("job_id", "hour_start", "signals")
-            .agg(F.count("*").alias("raised"), F.max("raised_at").alias("complete_at"))
-            .where(F.col("raised") == F.col("signals"))
-            .select("job_id", "hour_start", "signals", "complete_at", period)
-        )
+        return _completed(facts, job_defs).select("*", period)
 
     return summarised_by_period(job_runs, facts_of, summarise, folder)
 
 
+def punctual_complete_hours(
+    job_runs: DataFrame, job_defs: DataFrame, folder: str, lateness: timedelta
+) -> StreamJob:
+    """:func:`complete_hours` for a stream whose runs come at most ``lateness`` after newer ones.
+
+    Later runs may be dropped. Spark's state store holds each job's first success of every open
+    hour. An hour is reported once, when a run has ended ``lateness`` after it, and is then final.
+    """
+    hours = SnapshotTable(job_runs.sparkSession, f"{folder}/hours", by_day("hour_start"))
+    closed = (
+        watermarked(signals.successes(job_runs), "end_date", lateness)
+        .groupBy("job_id", "state", F.window("event_time", "1 hour"))
+        .agg(F.min("end_date").alias("end_date"), F.min("id").alias("id"))
+        .drop("window")
+    )
+
+    def absorb(batch: DataFrame) -> None:
+        # All of an hour closes in one batch, so the rest needs no state.
+        with stage(batch) as runs:
+            if runs.count or not hours.exists():
+                raised = signals.raises(runs.rows, signals.emitters(job_defs))
+                with stage(_completed(raised, job_defs)) as complete:
+                    hours.upsert(complete.rows, ["job_id", "hour_start"])
+
+    return batchwise(closed, absorb, hours, folder)
+
+
+def _first_per_hour(raised: DataFrame) -> DataFrame:
+    hour = period_start(F.col("raised_at"), HOUR).alias("hour_start")
+    return raised.groupBy("signal", hour).agg(F.min("raised_at").alias("raised_at"))
+
+
+def _completed(raised: DataFrame, job_defs: DataFrame) -> DataFrame:
+    awaited = signals.consumers(job_defs).select(
+        "job_id", F.size("awaited").alias("signals"), F.explode("awaited").alias("signal")
+    )
+    return (
+        salted_join(awaited, _first_per_hour(raised), ["signal"])
+        .groupBy("job_id", "hour_start", "signals")
+        .agg(F.count("*").alias("raised"), F.max("raised_at").alias("complete_at"))
+        .where(F.col("raised") == F.col("signals"))
+        .drop("raised")
+    )
+
+
 def _status_per_period(facts: DataFrame) -> DataFrame:
     at = F.col("probe_ts")
     single_probes = facts.distinct().select(

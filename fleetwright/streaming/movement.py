@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from fleetwright.sources.tables import (
     by_key_range,
     partition_of_file,
 )
+from fleetwright.streaming.inbox import Feed, combined, session_of
 from fleetwright.streaming.jobs import StreamJob, batchwise, keep_greatest
 
 UNDATED_SLICE = "undated"
@@ -31,7 +31,7 @@ _BOOKING = ["id", "subscriber_id", "trn_no", "trn_date", "payment_id"]
 
 
 def mirror_versions(
-    streams: Mapping[str, DataFrame],
+    streams: Mapping[str, Feed],
     key: str,
     change_column: str,
     folder: str,
@@ -43,11 +43,17 @@ def mirror_versions(
     a hash of the row decides, so the order of arrival never matters. Nothing is deleted.
     ``layout`` gives a new mirror other key ranges than the usual ones.
     """
-    versions = union_with_origin(streams, "origin")
-    mirror = SnapshotTable(versions.sparkSession, f"{folder}/mirror", layout or by_key_range(key))
-    precedence = F.array_position(F.lit(list(streams)), F.col("origin"))
-    rank = F.struct(change_column, precedence, row_hash(versions.columns))
-    absorb = partial(keep_greatest, mirror, keys=[key], rank=rank)
+
+    def with_origin(*parts: DataFrame) -> DataFrame:
+        return union_with_origin(dict(zip(streams, parts, strict=True)), "origin")
+
+    def absorb(batch: DataFrame) -> None:
+        precedence = F.array_position(F.lit(list(streams)), F.col("origin"))
+        rank = F.struct(change_column, precedence, row_hash(batch.columns))
+        keep_greatest(mirror, batch, [key], rank)
+
+    versions = combined(list(streams.values()), with_origin)
+    mirror = SnapshotTable(session_of(versions), f"{folder}/mirror", layout or by_key_range(key))
     return batchwise(versions, absorb, mirror, folder)
 
 
@@ -75,20 +81,21 @@ def export_slices(stream: DataFrame, time: str, folder: str, length: timedelta =
     return StreamJob(writer, result)
 
 
-def join_payments(ledger: DataFrame, payments: DataFrame, folder: str) -> StreamJob:
+def join_payments(ledger: Feed, payments: Feed, folder: str) -> StreamJob:
     """Keep every booking with its payment, whichever of the two arrives first.
 
     Payments, and the bookings that still wait for one, are kept by range of payment id. A batch
     reads only the ranges that it names.
     """
-    spark = ledger.sparkSession
+    spark = session_of(ledger)
     joined = SnapshotTable(spark, f"{folder}/joined", by_key_range("id"))
     paid = AppendTable(spark, f"{folder}/payments", by_key_range("payment_id"))
     waiting = SnapshotTable(spark, f"{folder}/waiting", by_key_range("payment_id"))
-    arrivals = ledger.select(F.struct(*_BOOKING).alias("booking")).unionByName(
-        payments.select(F.struct(F.col("id").alias("payment_id"), "payment_date").alias("payment")),
-        allowMissingColumns=True,
-    )
+
+    def either(booked: DataFrame, received: DataFrame) -> DataFrame:
+        payment = F.struct(F.col("id").alias("payment_id"), "payment_date").alias("payment")
+        bookings = booked.select(F.struct(*_BOOKING).alias("booking"))
+        return bookings.unionByName(received.select(payment), allowMissingColumns=True)
 
     def absorb(batch: DataFrame) -> None:
         with stage(batch) as arrived:
@@ -110,4 +117,4 @@ def join_payments(ledger: DataFrame, payments: DataFrame, folder: str) -> Stream
             unpaid = payable.where(~F.col("matched")).select(*_BOOKING)
             waiting.upsert(unpaid, ["payment_id", "id"], replacing=payable)
 
-    return batchwise(arrivals, absorb, joined, folder)
+    return batchwise(combined([ledger, payments], either), absorb, joined, folder)

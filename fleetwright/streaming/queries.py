@@ -10,11 +10,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwright.functions.times import HOUR
+from fleetwright.functions.times import DAY, HOUR
 from fleetwright.plans.defaults import work_folder
 from fleetwright.sources.landing import read_stream, read_table
 from fleetwright.sources.tables import KEY_FOLDERS, KEYS_PER_RANGE, by_key_range
 from fleetwright.streaming import monitoring, movement
+from fleetwright.streaming.inbox import Inbox
 
 
 def stream_mirror(
@@ -27,7 +28,7 @@ def stream_mirror(
 ) -> DataFrame:
     """Keep a keyed mirror current from row versions that may come out of order or again."""
     folder = f"{work_folder(spark, work_dir)}/stream_mirror"
-    streams = {name: read_stream(spark, data_dir, name) for name in ("ledger_mirror", "ledger")}
+    streams = {name: Inbox.of(spark, data_dir, name) for name in ("ledger_mirror", "ledger")}
     layout = by_key_range("id", keys_per_range, key_folders)
     return movement.mirror_versions(streams, "id", "date_modified", folder, layout).drain()
 
@@ -46,16 +47,23 @@ def stream_ledger_payment_join(
 ) -> DataFrame:
     """Keep the table of bookings and their payments current while both arrive as streams."""
     folder = f"{work_folder(spark, work_dir)}/stream_ledger_payment_join"
-    ledger, payments = (read_stream(spark, data_dir, name) for name in ("ledger", "payments"))
+    ledger, payments = (Inbox.of(spark, data_dir, name) for name in ("ledger", "payments"))
     return movement.join_payments(ledger, payments, folder).drain()
 
 
 def stream_session_alerts(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lateness: timedelta | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Raise busy-user alerts as process-list snapshots arrive."""
+    """Raise busy-user alerts as snapshots arrive; a lateness bounds the state that this keeps."""
     folder = f"{work_folder(spark, work_dir)}/stream_session_alerts"
-    return monitoring.busy_user_alerts(read_stream(spark, data_dir, "db_sessions"), folder).drain()
+    if lateness is None:
+        return monitoring.busy_user_alerts(Inbox.of(spark, data_dir, "db_sessions"), folder).drain()
+    sessions = read_stream(spark, data_dir, "db_sessions", max_file_age=lateness + DAY)
+    return monitoring.punctual_busy_user_alerts(sessions, f"{folder}_punctual", lateness).drain()
 
 
 def stream_long_query_alerts(
@@ -63,7 +71,7 @@ def stream_long_query_alerts(
 ) -> DataFrame:
     """Keep one alert per long-running query instead of repeating it with every snapshot."""
     folder = f"{work_folder(spark, work_dir)}/stream_long_query_alerts"
-    return monitoring.long_query_alerts(read_stream(spark, data_dir, "db_sessions"), folder).drain()
+    return monitoring.long_query_alerts(Inbox.of(spark, data_dir, "db_sessions"), folder).drain()
 
 
 def stream_server_status(
@@ -71,7 +79,7 @@ def stream_server_status(
 ) -> DataFrame:
     """Maintain a live status board of all database servers from the stream of probes."""
     folder = f"{work_folder(spark, work_dir)}/stream_server_status"
-    return monitoring.status_board(read_stream(spark, data_dir, "db_probes"), folder).drain()
+    return monitoring.status_board(Inbox.of(spark, data_dir, "db_probes"), folder).drain()
 
 
 def stream_unstable_servers(
@@ -79,7 +87,7 @@ def stream_unstable_servers(
 ) -> DataFrame:
     """Flag the servers with repeated probe failures within a sliding hour."""
     folder = f"{work_folder(spark, work_dir)}/stream_unstable_servers"
-    return monitoring.unstable_servers(read_stream(spark, data_dir, "db_probes"), folder).drain()
+    return monitoring.unstable_servers(Inbox.of(spark, data_dir, "db_probes"), folder).drain()
 
 
 def stream_disk_alerts(
@@ -87,15 +95,22 @@ def stream_disk_alerts(
 ) -> DataFrame:
     """Turn a stream of raw disk listings into one running alert per host, mount and local day."""
     folder = f"{work_folder(spark, work_dir)}/stream_disk_alerts"
-    collector_lines = read_stream(spark, data_dir, "collector_lines")
+    collector_lines = Inbox.of(spark, data_dir, "collector_lines")
     return monitoring.daily_disk_alerts(collector_lines, folder).drain()
 
 
 def stream_feeds_complete(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lateness: timedelta | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Emit the hours in which every feed that a consumer job waits for has been updated."""
+    """Emit the hours in which all of a consumer's feeds were updated; a lateness closes hours."""
     folder = f"{work_folder(spark, work_dir)}/stream_feeds_complete"
-    job_runs = read_stream(spark, data_dir, "job_runs")
-    job_defs = read_table(spark, data_dir, "job_defs")
-    return monitoring.complete_hours(job_runs, job_defs, folder).drain()
+    jobs = read_table(spark, data_dir, "job_defs")
+    if lateness is None:
+        runs = Inbox.of(spark, data_dir, "job_runs")
+        return monitoring.complete_hours(runs, jobs, folder).drain()
+    runs = read_stream(spark, data_dir, "job_runs", max_file_age=lateness + DAY)
+    return monitoring.punctual_complete_hours(runs, jobs, f"{folder}_punctual", lateness).drain()
