@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from fleetwright.concurrency import run_together
 from fleetwright.functions.times import DAY, timestamp
-from fleetwright.operators.joins import salted_join
+from fleetwright.operators.joins import Salting
 from fleetwright.operators.keyed import union_with_origin
+from fleetwright.sources.staging import stage
 from fleetwright.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
 DEFAULT_MAX_AGE_DAYS = 2
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeepLast:
@@ -95,20 +98,8 @@ def with_expiry(
 
     It is null for protected rows, and the parent's time where that is earlier.
     """
-    aged: dict[str, DataFrame] = {}
-    for generation in _generations({name: policies[name] for name in policies if name in tables}):
-        for name in generation:
-            rows, parent = _with_own_age(tables[name], policies[name]), policies[name].parent
-            if parent is not None and parent.table in aged:
-                parents = aged[parent.table].select(
-                    F.col(parent.key).alias(parent.foreign_key),
-                    F.col("aged_since").alias("_parent"),
-                )
-                rows = salted_join(rows, parents, [parent.foreign_key], "left").withColumn(
-                    "aged_since", F.least("aged_since", "_parent")
-                )
-            aged[name] = rows.select(*tables[name].columns, "aged_since")
-    return aged
+    ageings = _ageings(tables, policies, held=lambda lookup: lookup)
+    return {name: with_age(tables[name]) for name, with_age in ageings.items()}
 
 
 def count_expired(aged: Mapping[str, DataFrame], cutoff: Cutoff) -> DataFrame:
@@ -140,8 +131,8 @@ def purge(
     """Delete the expired rows of all tables that exist, or with ``dry_run`` only report them.
 
     Children are purged before their parents, so a run that stops midway leaves no orphans and the
-    next run finishes it. Only partitions with expired rows are rewritten; the folders that held
-    them are then listed in each table's deletion manifest.
+    next run finishes it. Only partitions with both expired and surviving rows are read in full and
+    rewritten. All folders that held expired rows are then listed in the table's deletion manifest.
     """
     present = {
         name: policies[name] for name in policies if name in tables and tables[name].exists()
@@ -151,7 +142,9 @@ def purge(
     if not present:
         return PurgeReport({}, {})
 
-    aged = with_expiry({name: tables[name].read() for name in present}, present)
+    stored = {name: tables[name].read() for name in present}
+    ageings = _ageings(stored, present, held=lambda lookup: stage(lookup).rows)
+    aged = {name: with_age(stored[name]) for name, with_age in ageings.items()}
     spark = tables[next(iter(present))].spark
 
     def judge(name: str) -> list[Row]:
@@ -165,7 +158,7 @@ def purge(
 
     def rewrite(name: str) -> None:
         mixed = [each.partition for each in touched[name] if each.expired < each.size]
-        survivors = aged[name].where(tables[name].partition().isin(mixed) & ~cutoff.expires())
+        survivors = ageings[name](tables[name].read(mixed)).where(~cutoff.expires())
         emptied = [each.partition for each in touched[name]]
         tables[name].replace_partitions(survivors.drop("aged_since"), emptied)
 
@@ -176,19 +169,44 @@ def purge(
     return PurgeReport(expired, counts)
 
 
-def _with_own_age(rows: DataFrame, policy: Policy) -> DataFrame:
-    if policy.age_column is None:
-        return rows.withColumn("aged_since", timestamp(None))
-    age, keep_last = F.col(policy.age_column), policy.keep_last
-    if keep_last is None:
-        return rows.withColumn("aged_since", age)
+def _ageings(
+    tables: Mapping[str, DataFrame], policies: Mapping[str, Policy], held: Transform
+) -> dict[str, Transform]:
+    """For each table, a function that adds ``aged_since`` to any of its rows.
+
+    What they must look up in whole tables, the protected times and the parents' ages, is passed
+    through ``held`` once.
+    """
+    ageings: dict[str, Transform] = {}
+    for generation in _generations({name: policies[name] for name in policies if name in tables}):
+        for name in generation:
+            rows, parent = tables[name], policies[name].parent
+            ageings[name] = _own_ageing(rows, policies[name], held)
+            if parent is not None and parent.table in ageings:
+                ages = ageings[parent.table](tables[parent.table]).select(parent.key, "aged_since")
+                parents = held(ages.toDF(parent.foreign_key, "_parent"))
+                ageings[name] = _or_with_parent(ageings[name], rows, parents, parent.foreign_key)
+    return ageings
+
+
+def _own_ageing(table: DataFrame, policy: Policy, held: Transform) -> Transform:
+    age = timestamp(None) if policy.age_column is None else F.col(policy.age_column)
+    if policy.age_column is None or (keep_last := policy.keep_last) is None:
+        return lambda rows: rows.withColumn("aged_since", age)
 
     keys, protected = [policy.age_column], F.isnotnull("_latest")
     if keep_last.scope == "group":
         keys, protected = [keep_last.per, *keys], protected & F.expr(keep_last.among)
-    latest = latest_times(rows, policy.age_column, keep_last).select(*keys).distinct()
-    marked = salted_join(rows, latest.withColumn("_latest", F.lit(True)), keys, "left")
-    return marked.withColumn("aged_since", F.when(protected, None).otherwise(age))
+    latest = held(latest_times(table, policy.age_column, keep_last).select(*keys).distinct())
+    latest, salting = latest.withColumn("_latest", F.lit(True)), Salting.measure(table, keys)
+    aged_since = F.when(protected, None).otherwise(age).alias("aged_since")
+    return lambda rows: salting.join(rows, latest, keys, "left").select(*rows.columns, aged_since)
+
+
+def _or_with_parent(own: Transform, table: DataFrame, parents: DataFrame, key: str) -> Transform:
+    salting, earlier = Salting.measure(table, [key]), F.least("aged_since", "_parent")
+    columns = *table.columns, earlier.alias("aged_since")
+    return lambda rows: salting.join(own(rows), parents, [key], "left").select(*columns)
 
 
 def _generations(policies: Mapping[str, Policy]) -> list[tuple[str, ...]]:

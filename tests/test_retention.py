@@ -5,9 +5,17 @@ from dataclasses import replace
 import pytest
 
 from fleetwright.plans.retention import files, history, queries, rows
-from fleetwright.sources.tables import SnapshotTable
+from fleetwright.sources.tables import SnapshotTable, by_day
 from tests.awkward import Awkward, write_tables
-from tests.support import at, landed, rows_of, stopping, values_of
+from tests.support import (
+    at,
+    landed,
+    rows_of,
+    rows_scanned,
+    stopping,
+    values_of,
+    without_adaptive_plans,
+)
 
 RUN_TIME = at("08-20 00:00")
 OLD, OLDER = at("08-02 00:00"), at("08-01 00:00")
@@ -123,3 +131,19 @@ def test_purged_rows_lie_only_in_listed_folders_and_other_days_are_not_rewritten
     unlisted = spark.read.option("recursiveFileLookup", True).parquet(*others)
     assert values_of(unlisted, "id") == [2, 3]
     assert len(listed) == 2 and "/v1-" in others[0] and others[0].endswith("2023-08-19")
+
+
+def test_a_rewrite_scans_only_the_day_that_the_cutoff_divides(spark, tmp_path, monkeypatch):
+    session = without_adaptive_plans(spark)
+    times = [at(f"08-{day} {hour}:00") for day in range(15, 20) for hour in range(10, 20)]
+    runs = [{"id": key, "job_id": "a", "execution_date": time} for key, time in enumerate(times)]
+    stored = SnapshotTable(session, str(tmp_path), by_day("execution_date"))
+    stored.create(landed(session, "job_runs", runs))
+    written = []
+    monkeypatch.setattr(stored, "replace_partitions", lambda kept, _: written.append(kept))
+
+    policy = rows.Policy("execution_date", rows.KeepLast("job_id"))
+    rows.purge({"runs": stored}, {"runs": policy}, rows.Cutoff(at("08-17 12:00")))
+
+    one_day, protected_times = 10, 1
+    assert (written[0].count(), rows_scanned(written[0])) == (7, one_day + protected_times)
