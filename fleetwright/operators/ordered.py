@@ -111,26 +111,6 @@ def with_episode(rows: DataFrame, groups: Sequence[str], order: Order, active: C
     return scanned.where(active | follows_active).drop("_last_active")
 
 
-def with_burst(
-    rows: DataFrame, groups: Sequence[str], time: str, gap: timedelta, name: str
-) -> DataFrame:
-    """Add, as ``name``, when each row's burst began; a pause longer than ``gap`` ends a burst.
-
-    Rows in one clock-aligned slot of that length always share a burst, so the window needs only
-    one row per slot.
-    """
-    slotted = rows.withColumn("_slot", period_no(F.col(time), gap))
-    in_order = Window.partitionBy(*groups).orderBy("_slot")
-    continues = F.col("_first") - F.lag("_last").over(in_order) <= F.lit(gap)
-    bursts = (
-        slotted.groupBy(*groups, "_slot")
-        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-        .withColumn("_opened", F.when(continues, None).otherwise(F.col("_first")))
-        .select(*groups, "_slot", F.max("_opened").over(in_order).alias(name))
-    )
-    return slotted.join(bursts, [*groups, "_slot"]).select(*rows.columns, name)
-
-
 def _scan(
     rows: DataFrame,
     groups: list[str],

@@ -1,38 +1,14 @@
-"""Findings of all monitors together: as one alert table, and grouped into incidents."""
+"""The findings of several monitors as one alert table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import time, timedelta
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fleetwright.functions.text import is_filled
-from fleetwright.functions.times import MICROSECOND, MINUTE, folder_text, micros_between
 from fleetwright.operators.keyed import union_all
-from fleetwright.operators.ordered import with_burst
 from fleetwright.plans.availability import status
-from fleetwright.plans.hosts import clusters, disks, memory
-from fleetwright.plans.sessions.monitor import session_alerts
-from fleetwright.sources.staging import stage
-
-# How readily each kind explains the others: exhausted resources cause outages, not the reverse.
-CAUSE_WEIGHTS = {
-    "disk": 4.0,
-    "memory": 4.0,
-    "busy_user": 3.0,
-    "long_query": 2.0,
-    "cluster": 1.5,
-    "outage": 1.0,
-}
-
-# An alert repeats its condition if it comes within these times, which allow for one missed poll.
-_HOURLY_REPEAT = 125 * MINUTE
-_USUAL_REPEAT = 12 * MINUTE
-
-INCIDENT_LINK = 30 * MINUTE
+from fleetwright.plans.hosts import clusters, memory
 
 
 def fleet_alerts(
@@ -47,134 +23,3 @@ def fleet_alerts(
             memory.memory_alerts(strained),
         ]
     )
-
-
-def all_findings(probes: DataFrame, sessions: DataFrame, collector_lines: DataFrame) -> DataFrame:
-    """Every finding of every monitor as ``kind``, ``subject``, ``detail`` and ``alert_ts``.
-
-    The quiet hours that limit paging do not apply here, since any finding may explain another.
-    """
-
-    def findings(rows: DataFrame, kind: Column, subject: str, detail: Column, at: str) -> DataFrame:
-        return rows.select(
-            kind.alias("kind"),
-            F.col(subject).alias("subject"),
-            detail.alias("detail"),
-            F.col(at).alias("alert_ts"),
-        )
-
-    all_day = memory.MemoryRule(earliest=time.min, latest=time.max)
-    strained = memory.strained_captures(memory.parse_processes(collector_lines), all_day)
-    full_disks = disks.breaches(disks.parse_readings(collector_lines))
-    degraded = clusters.degraded(clusters.parse_members(collector_lines))
-    failed = probes.where(status.has_failed())
-    hogs = strained.where(F.col("place") == 1)
-    crowded = session_alerts(sessions)
-    return union_all(
-        [
-            findings(failed, F.lit("outage"), "server", F.lit("probe"), "probe_ts"),
-            findings(crowded, F.col("kind"), "server", F.col("subject"), "snapshot_ts"),
-            findings(full_disks, F.lit("disk"), "conn_id", F.col("mount"), "captured_at"),
-            findings(hogs, F.lit("memory"), "conn_id", F.col("command"), "captured_at"),
-            findings(degraded, F.lit("cluster"), "cluster_name", F.lit("members"), "captured_at"),
-        ]
-    ).distinct()
-
-
-def collapse_repeats(findings: DataFrame) -> DataFrame:
-    """One row per lasting condition, such as one full mount, instead of one per poll."""
-    same = ["kind", "subject", "detail"]
-    hourly = F.col("kind") == "disk"
-    bursts = [
-        with_burst(findings.where(polled), same, "alert_ts", repeat, "onset")
-        for polled, repeat in ((hourly, _HOURLY_REPEAT), (~hourly, _USUAL_REPEAT))
-    ]
-    return (
-        union_all(bursts)
-        .groupBy(*same, "onset")
-        .agg(F.max("alert_ts").alias("last_alert_at"), F.count("*").alias("alerts"))
-    )
-
-
-def systems_over_time(server_topology: DataFrame) -> DataFrame:
-    """The ``system`` of each server and host as a ``subject``, ``since`` and ``until`` when.
-
-    A server's system is its cluster, or else its host; a host that is shared belongs to the first
-    of its servers' systems. A listing holds until another differs, and the first also holds before.
-    """
-    host = F.when(is_filled(F.col("host")), F.lower("host"))
-    cluster = F.when(is_filled(F.col("cluster_name")), F.col("cluster_name"))
-    system = F.coalesce(cluster, _own_system(host))
-    daily = (
-        server_topology.where(system.isNotNull())
-        .withColumn("subject", F.explode(F.array_compact(F.array("server", host))))
-        .groupBy("subject", F.col("listed_on").cast("timestamp_ntz").alias("day"))
-        .agg(F.min(system).alias("system"))
-    )
-    by_day = Window.partitionBy("subject").orderBy("day")
-    return (
-        daily.withColumn("before", F.lag("system").over(by_day))
-        .where(~F.col("before").eqNullSafe(F.col("system")))
-        .select(
-            "subject",
-            "system",
-            F.when(F.isnotnull("before"), F.col("day")).alias("since"),
-            F.lead("day").over(by_day).alias("until"),
-        )
-    )
-
-
-def group_incidents(
-    findings: DataFrame, topology: DataFrame | None = None, link: timedelta = INCIDENT_LINK
-) -> DataFrame:
-    """Group findings into incidents, with one row for each kind that takes part, ranked as a cause.
-
-    An incident is the conditions of one system that begin within ``link`` of each other, so a disk
-    that has been full for days does not tie a week's outages together. ``topology`` maps
-    ``subject`` to ``system``, for good or as :func:`systems_over_time` does; otherwise the host
-    ``ssh-NAME`` and the server ``NAME`` are one system. A kind's ``likelihood`` is its share of the
-    incident's weight, which starts at :data:`CAUSE_WEIGHTS` and halves for every third of ``link``
-    that the kind set in late.
-    """
-    with stage(findings) as found:
-        conditions = stage(collapse_repeats(found.rows)).rows
-    system = _own_system(F.col("subject"))
-    if topology is not None:
-        onset, holds = F.col("onset"), F.col("subject") == F.col("listed")
-        if "since" in topology.columns:
-            holds &= F.isnull("since") | (F.col("since") <= onset)
-            holds &= F.isnull("until") | (onset < F.col("until"))
-        conditions = conditions.join(topology.withColumnRenamed("subject", "listed"), holds, "left")
-        system = F.coalesce("system", system)
-
-    evidence = F.concat_ws(": ", "subject", "detail")
-    causes = (
-        with_burst(conditions.withColumn("system", system), ["system"], "onset", link, "started_at")
-        .groupBy("system", "started_at", "kind")
-        .agg(
-            F.min("onset").alias("onset"),
-            F.min_by(evidence, F.struct("onset", evidence)).alias("evidence"),
-            F.max("last_alert_at").alias("last_alert_at"),
-            F.sum("alerts").alias("alerts"),
-        )
-    )
-    lateness = micros_between(F.col("started_at"), F.col("onset")) / (link / 3 // MICROSECOND)
-    prior = F.create_map(*map(F.lit, chain.from_iterable(CAUSE_WEIGHTS.items())))[F.col("kind")]
-    weight = prior * F.pow(0.5, lateness)
-    incident = Window.partitionBy("system", "started_at")
-    return causes.select(
-        F.concat_ws("@", "system", folder_text(F.col("started_at"))).alias("incident_id"),
-        "system",
-        "started_at",
-        F.max("last_alert_at").over(incident).alias("ended_at"),
-        F.row_number().over(incident.orderBy(weight.desc(), "kind")).alias("cause_rank"),
-        "kind",
-        F.round(weight / F.sum(weight).over(incident), 6).alias("likelihood"),
-        "onset",
-        "evidence",
-        "alerts",
-    )
-
-
-def _own_system(subject: Column) -> Column:
-    return F.regexp_replace(subject, r"\Assh-", "")

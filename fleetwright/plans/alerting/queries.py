@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwright.plans.alerting import fleet
+from fleetwright.plans.alerting import fleet, incidents
 from fleetwright.plans.alerting.alerts import write_alerts
 from fleetwright.plans.defaults import work_folder
 from fleetwright.sources.landing import read_polls, read_table
@@ -30,14 +30,11 @@ def fleet_alert_table(
     return write_alerts(alerts, f"{work_folder(spark, work_dir)}/fleet_alerts").read()
 
 
-def incident_grouping(
-    spark: SparkSession, data_dir: str, *, link: timedelta = fleet.INCIDENT_LINK
-) -> DataFrame:
+def incident_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the alerts of servers, their hosts and clusters into incidents, and rank the causes."""
-    findings = fleet.all_findings(
+    alerts = incidents.all_alerts(
         read_table(spark, data_dir, "db_probes"),
         read_table(spark, data_dir, "db_sessions"),
         read_table(spark, data_dir, "collector_lines"),
     )
-    topology = fleet.systems_over_time(read_table(spark, data_dir, "server_topology"))
-    return fleet.group_incidents(findings, topology, link)
+    return incidents.group_incidents(alerts, read_table(spark, data_dir, "server_topology"))

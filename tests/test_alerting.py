@@ -1,16 +1,16 @@
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import defaultdict
 from datetime import date
 
-import pytest
+from fleetwright.functions.times import MINUTE
+from fleetwright.plans.alerting import incidents, queries
+from fleetwright.plans.alerting.sql import ALL_ALERTS
+from fleetwright.sources.landing import literal_table
+from tests.support import assert_matches_sql, at, landed, rows_of, sample_data
 
-from fleetwright.functions.times import HOUR
-from fleetwright.plans.alerting import fleet, queries
-from fleetwright.sources.landing import literal_table, read_table
-from tests.support import at, landed, rows_of, sample_data
-
-FINDINGS = "kind string, subject string, detail string, alert_ts timestamp_ntz"
+ALERTS = "kind string, subject string, alert_ts timestamp_ntz"
 
 
 def test_the_alert_table_mentions_only_for_urgent_outages_and_doubles_nothing(spark, tmp_path):
@@ -22,68 +22,63 @@ def test_the_alert_table_mentions_only_for_urgent_outages_and_doubles_nothing(sp
         assert ("&lt;on-call&gt;" in message) == mention
 
 
-def test_conditions_that_begin_together_form_an_incident_with_ranked_causes(spark):
-    full_for_a_day = [("disk", "ssh-db", "/", at("00:00") + HOUR * hour) for hour in range(24)]
-    overload = [("busy_user", "db", "app", at(clock)) for clock in ("10:00", "10:05")]
-    outages = [
-        ("outage", "db", "probe", at(clock)) for clock in ("10:10", "10:15", "10:25", "18:00")
-    ]
-    elsewhere = [("outage", "other", "probe", at("10:10"))]
-    findings = literal_table(spark, full_for_a_day + overload + outages + elsewhere, FINDINGS)
-
-    incidents = fleet.group_incidents(findings)
-
-    columns = "incident_id", "cause_rank", "kind", "likelihood", "alerts", "ended_at"
-    assert rows_of(incidents, *columns) == [
-        ("db@2023-08-19T00-00-00", 1, "disk", 1.0, 24, at("23:00")),
-        ("db@2023-08-19T10-00-00", 1, "busy_user", round(3 / 3.5, 6), 2, at("10:25")),
-        ("db@2023-08-19T10-00-00", 2, "outage", round(0.5 / 3.5, 6), 3, at("10:25")),
-        ("db@2023-08-19T18-00-00", 1, "outage", 1.0, 1, at("18:00")),
-        ("other@2023-08-19T10-10-00", 1, "outage", 1.0, 1, at("10:10")),
-    ]
-
-
-def test_a_topology_ties_a_cluster_to_its_servers(spark):
-    rows = [("outage", "db", "probe", at("10:00")), ("cluster", "ring", "members", at("10:20"))]
-    topology = literal_table(spark, [("db", "ring")], "subject string, system string")
-    incidents = fleet.group_incidents(literal_table(spark, rows, FINDINGS), topology)
-    assert rows_of(incidents, "system", "cause_rank", "evidence") == [
-        ("ring", 1, "db: probe"),
-        ("ring", 2, "ring: members"),
+def grouped_plainly(alerts: list[tuple], listings: list[dict]) -> list[tuple]:
+    """Incidents by comparing all pairs of alerts."""
+
+    def touched(kind: str, subject: str, time) -> set[str]:
+        if kind in ("outage", "session"):
+            return {subject}
+        in_order = sorted(listings, key=lambda row: row["listed_on"])
+        latest = {row["server"]: row for row in in_order if row["listed_on"] <= time.date()}
+        column = "cluster_name" if kind == "cluster" else "host"
+        return {server for server, row in latest.items() if row[column] == subject}
+
+    def related(one: tuple, other: tuple) -> bool:
+        first, second = sorted([one, other], key=lambda alert: alert[2])
+        overlap = second[2] - first[2] <= MINUTE * (60 if first[0] == "disk" else 15)
+        return overlap and (one[1] == other[1] or bool(touched(*one) & touched(*other)))
+
+    groups: list[list[tuple]] = []
+    for alert in alerts:
+        joined = [group for group in groups if any(related(alert, each) for each in group)]
+        groups = [group for group in groups if group not in joined] + [sum(joined, [alert])]
+
+    kinds, rows = ["disk", "memory", "session", "outage", "cluster"], []
+    for group in groups:
+        times = defaultdict(list)
+        for kind, subject, time in group:
+            times[kind, subject].append(time)
+        causes = sorted(times, key=lambda c: (min(times[c]), kinds.index(c[0]), c[1]))
+        extent = min(time for *_, time in group), max(time for *_, time in group), len(group)
+        rows += [(*alert, causes.index(alert[:2]) + 1, *extent, *causes[0]) for alert in group]
+    return sorted(rows)
+
+
+def test_incidents_equal_comparing_all_pairs_while_servers_move(spark):
+    draw = random.Random(0)
+    servers, hosts, rings = "abcde", ["h1", "H1", "h2", "a", "", None], ["r1", "r2", "h2", None]
+    listings = [
+        {"server": server, "listed_on": date(2023, 8, day)}
+        | {"host": draw.choice(hosts), "cluster_name": draw.choice(rings)}
+        for server in servers
+        for day in draw.sample(range(14, 19), 3)
     ]
-
-
-def test_every_finding_is_in_exactly_one_incident(spark):
-    names = "db_probes", "db_sessions", "collector_lines"
-    findings = fleet.all_findings(
-        *[read_table(spark, sample_data("sf0.01"), name) for name in names]
+    subjects = {"disk": hosts[:-1], "memory": hosts[:-1], "cluster": rings[:-1]}
+    alerts = {
+        (kind, draw.choice(subjects.get(kind, servers)), at("08-16 08:00") + 5 * MINUTE * slot)
+        for kind in incidents.DURATIONS
+        for slot in draw.choices(range(400), k=90)
+    }
+    found = incidents.group_incidents(
+        literal_table(spark, alerts, ALERTS), landed(spark, "server_topology", listings)
     )
-    alerts, likelihoods = Counter(), Counter()
-    for cause in fleet.group_incidents(findings).collect():
-        alerts[cause.kind] += cause.alerts
-        likelihoods[cause.incident_id] += cause.likelihood
+    expected = grouped_plainly(sorted(alerts), listings)
+    assert rows_of(found) == expected and max(row[3] for row in expected) > 4
 
-    assert alerts == Counter(row.kind for row in findings.collect())
-    assert alerts.keys() == fleet.CAUSE_WEIGHTS.keys()
-    assert all(total == pytest.approx(1, abs=1e-5) for total in likelihoods.values())
 
-
-def test_alerts_follow_a_server_and_its_host_from_one_cluster_to_another(spark):
-    listings = [
-        {"listed_on": date(2023, 8, day), "cluster_name": name}
-        for day, name in ((10, "old"), (11, "old"), (15, "new"))
-    ]
-    topology = landed(spark, "server_topology", listings, server="db", host="SSH-Box")
-    rows = [
-        (kind, subject, "", at(f"08-{day} 00:00"))
-        for day, cluster in (("01", "old"), ("14", "old"), ("15", "new"))
-        for kind, subject in (("outage", "db"), ("memory", "ssh-box"), ("cluster", cluster))
-    ]
-    incidents = fleet.group_incidents(
-        literal_table(spark, rows, FINDINGS), fleet.systems_over_time(topology)
-    )
-    assert rows_of(incidents.groupBy("started_at", "system").count()) == [
-        (at("08-01 00:00"), "old", 3),
-        (at("08-14 00:00"), "old", 3),
-        (at("08-15 00:00"), "new", 3),
-    ]
+def test_every_alert_of_every_monitor_is_in_exactly_one_incident(spark):
+    data_dir = sample_data("sf0.01")
+    grouped = queries.incident_grouping(spark, data_dir)
+    alerts = assert_matches_sql(grouped.select(grouped.columns[:3]), data_dir, ALL_ALERTS)
+    each_incident = rows_of(grouped.select(grouped.columns[4:]).distinct(), "alert_count")
+    assert sum(count for (count,) in each_incident) == alerts

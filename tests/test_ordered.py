@@ -96,20 +96,6 @@ def test_episodes_are_unbroken_runs_with_their_ending_row(spark):
     assert rows_of(result.drop("episode")) == expected
 
 
-def test_a_burst_ends_only_at_a_pause_longer_than_the_gap(spark):
-    rows, gap = readings(5), 25 * MINUTE
-    expected = []
-    for group in by_name(rows):
-        start = last = group[0][1]
-        for name, moment, _ in group:
-            start, last = (moment if moment - last > gap else start), moment
-            expected.append((name, moment, start))
-    result = ordered.with_burst(
-        literal_table(spark, rows, SCHEMA), ["name"], "moment", gap, "start"
-    )
-    assert rows_of(result.drop("value")) == expected
-
-
 @pytest.mark.parametrize("side", ["before", "after"])
 def test_the_nearest_event_is_strictly_apart_and_within_tolerance(spark, side):
     rows, events, tolerance = readings(6), readings(7), 30 * MINUTE
