@@ -4,8 +4,9 @@ Prose in one language spreads its characters over classes, and its words over th
 words, in much the same way. Shouting, symbol noise, tables and keyword lists do not, which shows as
 a large Jensen-Shannon distance from the language's reference.
 
-Fitting aggregates the corpus; judging needs no shuffle. A null text has no words, and every row is
-judged on its own, whatever its id.
+Fitting aggregates the corpus; judging needs no shuffle. A null text has no words, a long one is
+held whole in one task, and every row is judged on its own, whatever its id. An empty table gives no
+references and no verdicts.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.llm.batches import Columns, Words, as_bytes, map_texts, text_slices
-from fleetwright.llm.scratch import broadcast_if_few, settle
+from fleetwright.llm.batches import Columns, Words, as_bytes, map_texts, ranges, text_slices
+from fleetwright.llm.scratch import settle
 from fleetwright.llm.tables import among, not_among
 
 # Character classes by the start of their Unicode category; the first that fits counts. They are
@@ -32,9 +33,11 @@ _CLASSES = (("Lu", "Lt"), ("L", "M"), ("N",), ("Z", "Cc"), ("P",), ("S", "C"))
 # These count as symbols, whatever their category.
 _SYMBOLS = "#*$%&|<>"
 
+# The shares of those classes in prose, midway between scripts with and without spaces.
+_ANY_PROSE = (0.02, 0.83, 0.01, 0.09, 0.05, 0.0)
+
 _MOST_LANGUAGES = 10_000
-# A text is mass-copied if it has this many copies, and as many in every 100,000 documents.
-_MASS_COPIES = 20
+_MOST_DIGESTS_TO_BROADCAST = 4_000_000
 # Shares are summed as integers, so that the order of the rows cannot change a reference.
 _WHOLE_SHARE = 1 << 20
 _SHARE_STEPS = 2_000
@@ -75,15 +78,16 @@ class Limits:
 
 
 def fit_references(
-    documents: DataFrame, common_words: int = 16, min_words: int = 50, min_documents: int = 10
+    documents: DataFrame, common_words: int = 16, min_words: int = 50, prior_texts: float = 10
 ) -> dict[str, Reference]:
-    """A reference for each ``lang`` with ``min_documents`` texts of ``min_words`` words or more.
+    """A reference for each ``lang`` that has a text of ``min_words`` words or more.
 
-    Every such text has an equal say, and a mass-copied one counts once, so that it cannot drown out
-    the others. Class shares are medians. So the documents may be a raw corpus as long as most of
-    each language is prose; otherwise pass trusted ones.
+    Every distinct such text has an equal say, however often it is copied. Class shares are medians,
+    so the documents may be a raw corpus as long as most of each language is prose; otherwise pass
+    trusted ones. The shares of prose in general weigh in like ``prior_texts`` more texts, so that
+    a language with few texts cannot vouch for itself.
     """
-    texts = _valid(_mass_copies_once(documents.where(F.isnotnull("lang")).select("lang", "text")))
+    texts = _valid(_each_once(documents.where(F.isnotnull("lang")).select("lang", "text")))
     medians = [
         F.percentile(F.when(F.col("class") == each, F.col("step")), 0.5, F.col("count"))
         for each in range(len(_CLASSES))
@@ -95,7 +99,6 @@ def fit_references(
         .count()
         .groupBy("lang")
         .agg((F.sum("count") / len(_CLASSES)).alias("texts"), F.array(*medians).alias("medians"))
-        .where(F.col("texts") >= min_documents)
     )
     commonest = Window.partitionBy("lang").orderBy(F.desc("share"), "word")
     by_word = (
@@ -107,17 +110,18 @@ def fit_references(
         .groupBy("lang")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "word", "share"))).alias("common"))
     )
-    languages = by_class.join(by_word, "lang").orderBy("lang").take(_MOST_LANGUAGES + 1)
+    languages = by_class.join(by_word, "lang", "left").orderBy("lang").take(_MOST_LANGUAGES + 1)
     if len(languages) > _MOST_LANGUAGES:
-        raise ValueError(f"the column lang has more than {_MOST_LANGUAGES} frequent values")
+        raise ValueError(f"the column lang has more than {_MOST_LANGUAGES} values")
 
     references = {}
     for lang, count, steps, common in languages:
-        shares = [each.share / _WHOLE_SHARE / count for each in common]
+        words = {each.word: each.share / _WHOLE_SHARE / count for each in common or ()}
+        own = np.divide(steps, max(sum(steps), 1))
         references[lang] = Reference(
-            tuple(step / max(sum(steps), 1) for step in steps),
-            tuple(each.word for each in common),
-            (*shares, max(1 - sum(shares), 0)),
+            tuple(np.average([own, _ANY_PROSE], 0, [count, prior_texts]).tolist()),
+            tuple(words),
+            (*words.values(), max(1 - sum(words.values()), 0)),
         )
     return references
 
@@ -130,8 +134,8 @@ def judge_quality(
     Words are split at ASCII white space. ``n_repeat_words`` counts the words in runs of three that
     occur more than once, and ``n_dup_lines`` the lines with a word that equal an earlier one.
 
-    A text with a null ``lang`` is held against the nearest reference. One whose language has no
-    reference, or that is too short, has null distances and is judged by the base rules alone.
+    A text whose ``lang`` is null or has no reference is held against the nearest reference. One
+    that is too short has null distances, as have all if there are no references at all.
     """
     classes = _class_table()
 
@@ -144,7 +148,10 @@ def judge_quality(
 def drop_low_quality(
     documents: DataFrame, references: Mapping[str, Reference], limits: Limits = Limits()
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns, without a shuffle."""
+    """The rows that ``judge_quality`` keeps, with all their columns, without a shuffle.
+
+    Bytes of their texts that are not UTF-8 come back as replacement characters.
+    """
     classes = _class_table()
 
     def kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,23 +185,22 @@ def _verdicts(
     long_enough = n_words >= limits.min_words
     base_failed = ~long_enough | (100 * n_repeat_words > limits.max_repeat_percent * n_words)
 
-    by_class, plain, owners = _class_counts(batch["text"], classes), _plain(words), words.owners()
+    by_class, plain = _class_counts(batch["text"], classes), _plain(words)
     distances, diverges = np.full((2, len(batch)), np.inf), np.zeros(len(batch), bool)
-    for lang, reference in references.items():
-        asked = pc.equal(batch["lang"], lang).fill_null(True).to_numpy(zero_copy_only=False)
-        if not asked.any():
+    own_reference = pc.index_in(batch["lang"], pa.array(list(references), batch["lang"].type))
+    own_reference = own_reference.fill_null(-1).to_numpy()
+    for number, reference in enumerate(references.values()):
+        asked = np.flatnonzero(long_enough & np.isin(own_reference, (number, -1)))
+        if not len(asked):
             continue
-        bins = len(reference.word_shares)
-        bin_of = pc.index_in(plain, pa.array(reference.words, plain.type)).fill_null(bins - 1)
-        cells = owners * bins + bin_of.to_numpy()[words.codes]
-        by_word = np.bincount(cells, minlength=len(batch) * bins).reshape(-1, bins)
+        by_word = _word_counts(words, plain, asked, reference.words)
         found, too_far = zip(
-            _compare(by_class, reference.class_shares, limits.max_class_distance, limits),
+            _compare(by_class[asked], reference.class_shares, limits.max_class_distance, limits),
             _compare(by_word, reference.word_shares, limits.max_word_distance, limits),
         )
-        nearer = asked & long_enough & (sum(found) < distances.sum(0))
-        distances[:, nearer] = np.array(found)[:, nearer]
-        diverges[nearer] = np.any(too_far, axis=0)[nearer]
+        nearer = sum(found) < distances[:, asked].sum(0)
+        distances[:, asked[nearer]] = np.array(found)[:, nearer]
+        diverges[asked[nearer]] = np.any(too_far, axis=0)[nearer]
 
     symbols = pc.count_substring_regex(spellings, f"[{_SYMBOLS}]")
     return {
@@ -210,6 +216,17 @@ def _verdicts(
     }
 
 
+def _word_counts(
+    words: Words, plain: pa.Array, texts: np.ndarray, common: tuple[str, ...]
+) -> np.ndarray:
+    """How often each of the numbered texts has each common word, and any other."""
+    bins, sizes = len(common) + 1, words.counts()[texts]
+    bin_of = pc.index_in(plain, pa.array(common, plain.type)).fill_null(bins - 1).to_numpy()
+    found = bin_of[words.codes[ranges(words.bounds[texts], sizes)]]
+    cells = np.repeat(np.arange(len(texts)), sizes) * bins + found
+    return np.bincount(cells, minlength=len(texts) * bins).reshape(-1, bins)
+
+
 def _compare(
     counts: np.ndarray, shares: tuple[float, ...], limit: float, limits: Limits
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -242,12 +259,13 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _mass_copies_once(texts: DataFrame) -> DataFrame:
-    """Merge the copies of the few mass-copied texts; all other texts pass without a shuffle."""
+def _each_once(texts: DataFrame) -> DataFrame:
+    """``texts.distinct()``. If few enough texts have copies, all others pass without a shuffle."""
     digest = F.xxhash64("text")
-    least = _MASS_COPIES * max(texts.count() / 100_000, 1)
-    copied = texts.groupBy(digest.alias("digest")).count().where(F.col("count") >= least)
-    digests = broadcast_if_few(settle(copied.select("digest")))
+    copied = settle(texts.groupBy(digest.alias("digest")).count().where("count > 1").drop("count"))
+    if copied.count > _MOST_DIGESTS_TO_BROADCAST:
+        return texts.distinct()
+    digests = F.broadcast(copied.rows)
     return not_among(texts, digest, digests).union(among(texts, digest, digests).distinct())
 
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import math
+import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,14 +15,18 @@ from tests.support import rows_of, values_of
 SCHEMA = "doc_id bigint, text string, lang string"
 
 CLEAN = [(n, prose(n, 50 + 9 * n, lang), lang) for n, lang in enumerate(["en", "de"] * 30)]
-CLEAN += [(60, prose(60, 300, "de"), None), (61, "漢字 ".join(map(str, range(99))), "zh")]
-# Deliberately corrupted: shouting, symbols, no common words, digits, and the wrong language.
+UNSPACED = "。 ".join("".join(chr(0x4E00 + 19 * n + k) for k in range(19)) for n in range(99))
+CLEAN += [(60, prose(60, 300, "de"), None), (61, UNSPACED, "zh"), (62, prose(62, 80), "sole")]
+# Deliberately corrupted: shouting, symbols, no common words, digits, the wrong language, and the
+# only texts of their languages.
 JUNK = [
     (100, prose(100, 200).upper(), "en"),
     (101, prose(101, 200).replace(" ", "### "), "en"),
     (102, " ".join(word for word in prose(102, 400).split() if len(word) > 5), "en"),
     (103, " ".join(map(str, range(1_000, 1_200))), None),
     (104, prose(104, 300, "de"), "en"),
+    (105, " ".join("#" * n for n in range(1, 99)), ""),
+    (106, "漢字 ".join(map(str, range(99))), "ja"),
 ]
 ROWS = [*CLEAN, *JUNK, *[(*row, "en") for row in ODD_ROWS]]
 
@@ -32,13 +38,69 @@ def references(spark) -> dict:
     return quality_rules.fit_references(documents(spark, ROWS + copies, SCHEMA))
 
 
-def test_references_have_the_common_words_of_the_frequent_languages(references):
-    assert {lang: set(each.words[:8]) for lang, each in references.items()} == {
+def test_references_have_the_common_words_of_their_languages(references):
+    assert {lang: set(references[lang].words[:8]) for lang in COMMON} == {
         lang: set(words) for lang, words in COMMON.items()
     }
     assert all(math.isclose(sum(each.word_shares), 1) for each in references.values())
 
 
+def test_copies_change_no_reference_under_either_plan(spark, references, monkeypatch):
+    monkeypatch.setattr(quality_rules, "_MOST_DIGESTS_TO_BROADCAST", 0)
+    assert quality_rules.fit_references(documents(spark, ROWS + CLEAN[:3], SCHEMA)) == references
+
+
+def class_counts(text: str) -> list[int]:
+    tests = [str.isupper, str.isalpha, str.isdigit, str.isspace, ".。".__contains__, bool]
+    found = Counter(next(no for no, fits in enumerate(tests) if fits(each)) for each in text)
+    return [found[no] for no in range(len(tests))]
+
+
+def plain_words(text: str) -> Counter:
+    return Counter(word.lower().strip("#.") for word in text.split())
+
+
+def compared(counts: list[int], shares: tuple[float, ...], limit: float) -> tuple[float, bool]:
+    pairs = [(count / sum(counts), share) for count, share in zip(counts, shares, strict=True)]
+    bits = sum(p * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p) / 2
+    by_chance = (len(counts) - 1) / (8 * math.log(2) * sum(counts))
+    return math.sqrt(max(bits, 0)), bits > limit**2 + 2 * by_chance
+
+
+def test_references_equal_plain_counting(references):
+    assert references.keys() == {lang for _, _, lang in CLEAN + JUNK} - {None}
+    for lang, reference in references.items():
+        texts = [text for _, text, own in CLEAN + JUNK if own == lang]
+        shares = [np.divide(class_counts(text), len(text)) for text in texts]
+        medians = np.array([statistics.median(each) for each in zip(*shares)])
+        weighed = len(texts) * medians / medians.sum() + 10 * np.array(quality_rules._ANY_PROSE)
+        assert reference.class_shares == pytest.approx(weighed / (len(texts) + 10), abs=0.001)
+
+        means = Counter()
+        for counts in map(plain_words, texts):
+            means.update({word: n / counts.total() / len(texts) for word, n in counts.items()})
+        common = sorted(filter(None, means), key=lambda word: (-round(means[word], 9), word))[:16]
+        assert reference.words == tuple(common)
+        assert reference.word_shares[:-1] == pytest.approx([means[w] for w in common], abs=1e-5)
+
+
+def test_distances_and_verdicts_equal_plain_arithmetic(spark, references):
+    def against(text: str, reference: quality_rules.Reference) -> tuple:
+        words = plain_words(text)
+        common = [words[word] for word in reference.words]
+        by_class = compared(class_counts(text), reference.class_shares, 0.3)
+        by_word = compared([*common, words.total() - sum(common)], reference.word_shares, 0.2)
+        return by_class[0], by_word[0], not (by_class[1] or by_word[1])
+
+    rows = [*CLEAN, *JUNK, (200, JUNK[0][1], "unseen"), (201, CLEAN[9][1], "unseen")]
+    verdicts = quality_rules.judge_quality(documents(spark, rows, SCHEMA), references)
+    found = rows_of(verdicts, "doc_id", "class_distance", "word_distance", "kept")
+    for (_, text, lang), (_, *distances, kept) in zip(rows, found, strict=True):
+        rivals = [references[lang]] if lang in references else references.values()
+        nearest = min((against(text, each) for each in rivals), key=lambda each: sum(each[:2]))
+        assert distances == pytest.approx(nearest[:2], abs=1e-6) and kept == nearest[2]
+
+
 def test_prose_stays_and_junk_that_passes_the_base_rules_goes(spark, references):
     table = documents(spark, ROWS, SCHEMA)
     verdicts = rows_of(
