@@ -28,21 +28,28 @@ class Rule:
     """Consecutive sentences that state a licence.
 
     ``sequence`` has sentence names; ``?`` makes one optional, and ``=`` demands a value of one,
-    which takes the place of ``{}`` in the licence's name.
+    which takes the place of ``{}`` in the licence's name. ``other`` stands for a sentence that has
+    nothing to do with licences, and ``end`` for the end of the text. A rule that ``yields`` does
+    not apply in the header of a licence that an earlier rule has found.
     """
 
     license: str
     category: str
     sequence: str
+    yields: bool = False
 
 
 @dataclass(frozen=True)
 class Rulebook:
-    """Sentences and ordered rules. Each known sentence must contain one of the ``cues``."""
+    """Sentences and ordered rules. Each known sentence must contain one of the ``cues``.
+
+    The ``neutral`` sentences say nothing about a licence unless a rule takes them in.
+    """
 
     cues: tuple[str, ...]
     sentences: tuple[Sentence, ...]
     rules: tuple[Rule, ...]
+    neutral: tuple[str, ...] = ()
 
 
 _GRANT = (
@@ -125,22 +132,30 @@ _CLAUSES = (
     Sentence("bsd_endorsement", "be used to endorse or promote products derived from this"),
     Sentence("zlib_grant", "permission is granted to anyone to use this software for any purpose"),
     Sentence("zlib_origin", "the origin of this software must not be misrepresented"),
+    Sentence("as_is", "software is provided (?:by .{0,80} )?as is"),
     Sentence("unencumbered", "this is free and unencumbered software"),
     Sentence(
         "public_domain", "(?<!not )(?:released into|dedicated to|placed in) the public domain"
     ),
 )
 
+# The licences whose full texts are known by their titles.
+_TITLED = tuple(each for each in _NAMED if each[0].endswith(("PL", "GFDL", "Apache")))
+
 # Longer sequences come before the shorter ones that they contain.
-_BSD = "copyright? all_rights_reserved? bsd_grant bsd_source bsd_binary"
+_BSD = "bsd_grant bsd_source bsd_binary"
 _FULL_TEXTS = (
-    Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd_advertising bsd_endorsement"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd_advertising other? bsd_endorsement"),
     Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd_endorsement"),
     Rule("BSD-2-Clause", "permissive", _BSD),
     Rule("MIT", "permissive", "mit_grant mit_notice"),
-    Rule("MIT-0", "permissive", "mit_grant"),
     Rule("ISC", "permissive", "isc_grant isc_notice"),
-    Rule("0BSD", "permissive", "isc_grant"),
+    # A grant is free of conditions only if nothing but the disclaimer follows it.
+    *[
+        Rule(license, "permissive", f"{grant} {then}")
+        for license, grant in (("MIT-0", "mit_grant"), ("0BSD", "isc_grant"))
+        for then in ("as_is", "end")
+    ],
     Rule("Zlib", "permissive", "zlib_grant zlib_origin"),
     Rule("Unlicense", "public_domain", "unencumbered public_domain"),
 )
@@ -151,6 +166,16 @@ def _naming_sentence(license: str, spelling: str, has_versions: bool) -> Sentenc
     return Sentence(f"under_{license}", _UNDER + spelling + version)
 
 
+def _title_sentence(license: str, spelling: str) -> Sentence:
+    dated = r"(?=$| (?:\d+ )?[a-z]+ (?:19|20)\d\d\b| \d$| terms\b| copyright\b)"
+    return Sentence(f"title_{license}", f"^{spelling}{_VERSION}{dated}")
+
+
+def _title_rule(license: str, category: str) -> Rule:
+    suffix = "-{}-only" if license.endswith(("GPL", "GFDL")) else "-{}"
+    return Rule(license + suffix, category, f"title_{license}=")
+
+
 def _naming_rules(license: str, category: str, has_versions: bool) -> list[Rule]:
     named = f"under_{license}"
     forms = [("", named)]
@@ -165,21 +190,24 @@ COMMON_LICENSES = Rulebook(
     cues=tuple(
         """licen copyright copyleft gpl gfdl under subject governed covered reserv vorbehalten
         réservés prohibited later permission redistribut advertising endorse misrepresented
-        unencumbered domain spdx""".split()
+        unencumbered domain spdx provided""".split()
     ),
     sentences=(
         *[_naming_sentence(name, *written) for name, _, *written in _NAMED + _COMMONS],
+        *[_title_sentence(name, spelling) for name, _, spelling, _ in _TITLED],
         *_CLAUSES,
     ),
     rules=(
         *_FULL_TEXTS,
+        *[_title_rule(name, category) for name, category, _, _ in _TITLED],
         *[
             rule
             for name, category, _, versions in _NAMED + _COMMONS
             for rule in _naming_rules(name, category, versions)
         ],
         Rule("Public-Domain", "public_domain", "public_domain"),
+        Rule("All-Rights-Reserved", "proprietary", "all_rights_reserved", yields=True),
         Rule("Proprietary", "proprietary", "no_copying"),
-        Rule("All-Rights-Reserved", "proprietary", "all_rights_reserved"),
     ),
+    neutral=("copyright", "or_later", "as_is"),
 )

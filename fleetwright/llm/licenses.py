@@ -1,9 +1,9 @@
 """Recognising licences from the sequence of known sentences in a text (German et al., 2010).
 
 A text is split into sentences, and each is normalised and replaced by the names of the known
-sentences that it contains. Rules then consume runs of those names, one rule after the other, so a
-notice is claimed by the most specific rule that fits. It all happens within a row, with built-in
-Spark functions and no shuffle.
+sentences that it contains, or else by a placeholder. Rules then consume runs of those names, one
+rule after the other, so a notice is claimed by the most specific rule that fits. It all happens
+within a row, with built-in Spark functions and no shuffle.
 """
 
 from __future__ import annotations
@@ -25,17 +25,26 @@ from fleetwright.llm.license_rules import (
 )
 from fleetwright.llm.tables import or_empty
 
-# A single line break does not end a sentence, since notices are often wrapped; nor does "v. 2.0".
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s+|\n[ \t\r*#/]*\n"
+# A single line break does not end a sentence, since notices are often wrapped, unless it is next to
+# a "Key: value" line. Nor does the stop of an abbreviation, as in "v. 2.0" or "Acme Inc. nor".
+_SENTENCE_END = (
+    r"[.!?](?<!\b(?:v|inc|ltd|corp)\.)\s+"
+    r"|\n(?:[ \t\r*#/]*\n|(?=[ \t*#/]*[\w-]+:[ \t]+\S)|(?<=licen[cs]e: \S{1,30}\r?\n))"
+)
 _UNKNOWN = "unknown"
+_OTHER = "~"
+
+# A licence's header has this many sentences before it, and up to two legal ones after it.
+_HEADER_SENTENCES = 6
 
 
 def scan_licenses(documents: DataFrame, rulebook: Rulebook = COMMON_LICENSES) -> DataFrame:
     """Each row's ``doc_id``, ``licenses``, ``category`` and legal ``sentences``, in their order.
 
     The category is the most restrictive of the licences found. Without any it is ``unknown`` if a
-    sentence speaks of licensing in words that no rule knows, and else ``none``, as for a null or
-    empty text. Every row is scanned on its own, whatever its id.
+    sentence speaks of licensing in a way that no rule knows, and else ``none``, as for a null or
+    empty text. Every row is scanned on its own, whatever its id, and a long text whole, in one
+    task. An empty table gives an empty result.
     """
     texts, lowered = documents.select("doc_id", F.lower(or_empty()).alias("text")), F.col("text")
     # Generating the list keeps the optimiser from repeating the scan for each of its uses.
@@ -43,31 +52,36 @@ def scan_licenses(documents: DataFrame, rulebook: Rulebook = COMMON_LICENSES) ->
     named = texts.select("doc_id", F.explode(F.array(scan)).alias("names"))
 
     claimed = reduce(_claim, rulebook.rules, F.col("names"))
-    found = named.withColumn("claimed", F.when(F.col("names") == "", "").otherwise(claimed))
+    found = named.withColumn("claimed", F.when(F.col("names").contains("<"), claimed).otherwise(""))
     ranks = F.regexp_extract_all("claimed", F.lit(r"\[(\d+) ")).cast("array<int>")
+    sentences = F.regexp_extract_all("names", F.lit("<([^>]+)>"))
+    telling = F.array_except(sentences, F.lit(list(rulebook.neutral)).cast("array<string>"))
     return found.select(
         "doc_id",
         F.array_distinct(F.regexp_extract_all("claimed", F.lit(r" ([^\]]+)\]"))).alias("licenses"),
         F.coalesce(
             F.get(F.lit(list(CATEGORIES)), F.array_max(ranks)),
-            F.when(F.col("names").contains(f"<{_UNKNOWN}>"), _UNKNOWN).otherwise("none"),
+            F.when(F.size(telling) > 0, _UNKNOWN).otherwise("none"),
         ).alias("category"),
-        F.regexp_extract_all("names", F.lit("<([^>]+)>")).alias("sentences"),
+        sentences.alias("sentences"),
     )
 
 
 def _sentence_names(lowered: Column, rulebook: Rulebook) -> Column:
-    """A text's legal sentences, written like ``<copyright><under_GPL=3.0><or_later>``."""
-    sentences = F.filter(F.split(lowered, _SENTENCE_END), lambda each: _has_cue(each, rulebook))
+    """A text's sentences, written like ``<copyright>~<under_GPL=3.0><or_later>``."""
 
     def names_in(sentence: Column) -> Column:
         tried = F.array(*[_find(known, sentence) for known in rulebook.sentences])
         names = F.array_join(F.array_sort(F.array_compact(tried))["name"], "")
-        return F.coalesce(
-            F.nullif(names, F.lit("")), F.when(sentence.rlike(LEGAL_WORDS), f"<{_UNKNOWN}>")
-        )
+        unnamed = F.when(sentence.rlike(LEGAL_WORDS), f"<{_UNKNOWN}>").otherwise(_OTHER)
+        return F.coalesce(F.nullif(names, F.lit("")), unnamed)
 
-    names = F.array_join(F.transform(F.transform(sentences, _normalised), names_in), "")
+    def written(sentence: Column) -> Column:
+        named = F.transform(F.array(_normalised(sentence)), names_in)[0]
+        # The number or letter of a list's item is no sentence.
+        return F.when(_has_cue(sentence, rulebook), named).when(sentence.rlike(r"\p{L}{4}"), _OTHER)
+
+    names = F.array_join(F.transform(F.split(lowered, _SENTENCE_END), written), "")
     return F.regexp_replace(F.replace(names, F.lit("=>"), F.lit(">")), r"=(\d+)>", "=$1.0>")
 
 
@@ -94,8 +108,14 @@ def _claim(names: Column, rule: Rule) -> Column:
     """Replace each run of names that fits the rule by ``[category number licence]``."""
 
     def step(word: str) -> str:
-        value = "=([^>]+)" if word.endswith("=") else "(?:=[^>]+)?"
-        return f"(?:<{re.escape(word.rstrip('?='))}{value}>)" + "?" * word.endswith("?")
-
+        name, value = word.rstrip("?="), "=([^>]+)" if word.endswith("=") else "(?:=[^>]+)?"
+        written = {"other": _OTHER, "end": "$"}.get(name, f"<{re.escape(name)}{value}>")
+        return f"(?:{written})" + "?" * word.endswith("?")
+
+    run = "".join(map(step, rule.sequence.split()))
+    if rule.yields:
+        sentence = f"(?:<[^>]{{1,64}}>|{_OTHER})"
+        before_licence = rf"{sentence}{{0,{_HEADER_SENTENCES - 1}}}\["
+        run = rf"(?=<)(?<!\]|\]<[^>]{{1,64}}>){run}(?!{before_licence})"
     claim = f"[{CATEGORIES.index(rule.category)} {rule.license.format('$1')}]"
-    return F.regexp_replace(names, "".join(map(step, rule.sequence.split())), claim)
+    return F.regexp_replace(names, run, claim)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from fleetwright.llm.license_rules import Rule, Rulebook, Sentence
+from fleetwright.llm.license_rules import CATEGORIES, COMMON_LICENSES, Rule, Rulebook, Sentence
 from fleetwright.llm.licenses import scan_licenses
 from fleetwright.llm.queries import license_findings
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -23,6 +25,8 @@ MIT_NOTICE = "This copyright notice and this permission notice shall be included
 GNU = """# You can redistribute it and/or modify it under the terms of the GNU {}General Public
 # License as published by the Free Software Foundation, either version {} of the License, or
 # (at your option) any later version."""
+RESERVED = "Copyright 2020 Acme. All rights reserved.\n"
+AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS".'
 
 CASES = [
     ("Released under the MIT License.", ["MIT"], "permissive"),
@@ -59,6 +63,33 @@ CASES = [
     ("Licensed under the Teapot Terms.", [], "unknown"),
     ("She studied at MIT under an Apache elder and lost her driving licence.", [], "none"),
     ("The report was published under MIT supervision.", [], "none"),
+    (RESERVED + "Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
+    (RESERVED * 2 + "This is part of Tea. " + MIT_GRANT + MIT_NOTICE, ["MIT"], "permissive"),
+    (RESERVED + "Use of this code is governed by a BSD-style license.", ["BSD"], "permissive"),
+    ("SPDX-License-Identifier: MIT\n" + RESERVED, ["MIT"], "permissive"),
+    (
+        RESERVED + prose(1, 100) + " Released under the MIT License.",
+        ["All-Rights-Reserved", "MIT"],
+        "proprietary",
+    ),
+    ("Name: foo\nLicense: GPL-3.0\nVersion: 2", ["GPL-3.0-only"], "copyleft"),
+    ("Name: foo\r\nLicense: MIT\r\nMakes tea", ["MIT"], "permissive"),
+    (
+        "  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright (C) 2007 Nobody",
+        ["GPL-3.0-only"],
+        "copyleft",
+    ),
+    ("Apache License\nVersion 2.0, January 2004\nhttp://a.example/", ["Apache-2.0"], "permissive"),
+    ("Mozilla Public License Version 2.0\n=====\n\n1. Definitions", ["MPL-2.0"], "copyleft"),
+    ("GPL version 3 was debated at length.", [], "none"),
+    (MIT_GRANT + "Commercial use is forbidden. " + MIT_NOTICE, [], "unknown"),
+    (MIT_GRANT + "Keep this notice in every copy. " + AS_IS, [], "unknown"),
+    (MIT_GRANT + AS_IS + " Enjoy.", ["MIT-0"], "permissive"),
+    (
+        BSD_GRANT + SOURCE + BINARY + ENDORSE.replace("No name", "Neither Acme Inc. nor its staff"),
+        ["BSD-3-Clause"],
+        "permissive",
+    ),
 ]
 
 
@@ -77,13 +108,67 @@ def test_odd_rows_state_no_licence(findings):
     assert [row[1:] for row in findings[: -len(CASES)]] == [([], "none", [])] * len(ODD_ROWS)
 
 
+SPELLED = {
+    "copyright": "Copyright 2020 Acme.",
+    "all_rights_reserved": "All rights reserved.",
+    "mit_grant": MIT_GRANT,
+    "mit_notice": MIT_NOTICE,
+    "as_is": AS_IS,
+    "bsd_grant": "Redistribution and use in source and binary forms are permitted.",
+    "bsd_source": SOURCE,
+    "bsd_binary": BINARY,
+    "bsd_endorsement": ENDORSE,
+    "under_GPL=2.0": "Released under GPLv2.",
+    "or_later": "You may take at your option any later version.",
+    "unknown": "See the license agreement.",
+    "other": "Tea is served under the trees.",
+}
+
+
+def fit(rule: Rule, names: list, at: int) -> tuple[int, str] | None:
+    """Where a run of the rule from ``at`` ends, and the value that it takes."""
+    value = ""
+    for word in rule.sequence.split():
+        name, _, own = str([*names, "end"][at]).partition("=")
+        if name == word.rstrip("?=") and (own or not word.endswith("=")):
+            at, value = at + (name != "end"), value or own
+        elif not word.endswith("?"):
+            return None
+    return at, value
+
+
+def matched_plainly(sentences: list[str]) -> tuple[list[str], str]:
+    names: list = list(sentences)
+    for rule in COMMON_LICENSES.rules:
+        for at in range(len(names)):
+            if at < len(names) and (run := fit(rule, names, at)):
+                before = [] if names[at - 1] == "other" else names[max(at - 2, 0) : at]
+                nearby = before + names[run[0] : run[0] + 6]
+                if not (rule.yields and any(isinstance(each, tuple) for each in nearby)):
+                    names[at : run[0]] = [(rule.license.format(run[1]), rule.category)]
+    found = dict(each for each in names if isinstance(each, tuple))
+    fallback = "unknown" if set(sentences) - {"other", *COMMON_LICENSES.neutral} else "none"
+    return list(found), max(found.values(), key=CATEGORIES.index, default=fallback)
+
+
+def test_random_sequences_of_sentences_equal_a_plain_matcher(spark):
+    draw = random.Random(0)
+    runs = [*SPELLED, "mit_grant mit_notice", "bsd_grant bsd_source bsd_binary", "other other"]
+    texts = [" ".join(draw.choices(runs, k=draw.randrange(9))).split() for _ in range(600)]
+    rows = [(n, " ".join(map(SPELLED.get, names))) for n, names in enumerate(texts)]
+    found = rows_of(scan_licenses(documents(spark, rows)))
+    for names, (_, *result, sentences) in zip(texts, found, strict=True):
+        assert sentences == [name for name in names if name != "other"]
+        assert tuple(result) == matched_plainly(names), names
+
+
 def test_a_rulebook_of_ones_own(spark):
     sentences = (Sentence("pour", r"pour tea v(\d)"), Sentence("share", "share the tea"))
-    book = Rulebook(("tea",), sentences, (Rule("Teapot-{}", "copyleft", "pour= share"),))
+    book = Rulebook(("tea",), sentences, (Rule("Teapot-{}", "copyleft", "pour= other? share"),))
     rows = [(1, "Pour tea, v2. Wait. Share the tea!"), (2, "Share the tea. Pour tea, v2.")]
     assert rows_of(scan_licenses(documents(spark, rows), book)) == [
         (1, ["Teapot-2.0"], "copyleft", ["pour=2.0", "share"]),
-        (2, [], "none", ["share", "pour=2.0"]),
+        (2, [], "unknown", ["share", "pour=2.0"]),
     ]
     assert scan_licenses(documents(spark, []), book).isEmpty()
 
