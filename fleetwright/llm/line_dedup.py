@@ -30,27 +30,27 @@ _SHORT_PIECE = 32
 _MOST_CHOICES_OF_BLOCKS = 16
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 10) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     """Remove each line that has an earlier line within ``max_edits`` character edits.
 
     Lines end at line feeds and are ordered by ``doc_id``, null first, then by their number. Lines
-    under ``min_chars`` characters resemble others by chance, so they match only their exact copies,
-    and blank ones among them always stay. All rows and columns are returned, with the new ``text``;
-    ``n_lines``, ``n_removed`` and ``removed_lines`` (numbered from 0) are added, or replace columns
-    of those names.
+    of every length are compared, but blank ones always stay. All rows and columns are returned,
+    with the new ``text``; ``n_lines``, ``n_removed`` and ``removed_lines`` (numbered from 0) are
+    added, or replace columns of those names.
 
-    A null text stays null and has no lines. Rows with the same id and text are one document, and
-    each gets its result; different texts with one id are ordered by a hash.
+    A null text stays null and has no lines, and a long one is held whole in one task. Rows with the
+    same id and text are one document, and each gets its result; different texts with one id are
+    ordered by a hash. An empty table stays empty.
     """
-    if max_edits < 1 or min_chars < max_edits:
-        raise ValueError("max_edits must be at least 1 and at most min_chars")
-    return _keep_only(documents, _original_lines(documents, max_edits, min_chars), min_chars)
+    if max_edits < 1:
+        raise ValueError("max_edits must be at least 1")
+    return _keep_only(documents, _original_lines(documents, max_edits))
 
 
 @staging_only_the_result
-def _original_lines(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _original_lines(documents: DataFrame, max_edits: int) -> DataFrame:
     """Each ``document`` with the ``line_nos`` of its lines that have no earlier neighbour."""
-    firsts = settle(_first_occurrences(documents, max_edits, min_chars)).rows
+    firsts = settle(_first_occurrences(documents, max_edits)).rows
     coarse = firsts.select("place", F.explode("contexts").alias("context"))
     suspects = _per_document(_with_shared_context(settle(coarse)))
     pieces = _narrow(_whole_lines(documents, suspects, max_edits), max_edits)
@@ -58,17 +58,16 @@ def _original_lines(documents: DataFrame, max_edits: int, min_chars: int) -> Dat
     return _per_document(firsts.join(repeats, "place", "left_anti"))
 
 
-def _first_occurrences(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _first_occurrences(documents: DataFrame, max_edits: int) -> DataFrame:
     """The earliest ``place`` of each distinct line, with hashes of its coarsest ``contexts``.
 
-    These cover the whole line several times over, so they also stand for its text. A line under
-    ``min_chars`` has none, and is told from the others by its ``short`` text itself.
+    These cover the whole line several times over, so they also stand for its text.
     """
     numbered = F.posexplode(_lines()).alias("line_no", "line")
     lines = (
         documents.select(row_key().alias("document"), numbered)
         .withColumn("size", F.length("line"))
-        .where(_is_judged(F.col("line"), min_chars))
+        .where(_is_judged(F.col("line")))
     )
 
     def context(cut: Column) -> Column:
@@ -76,11 +75,10 @@ def _first_occurrences(documents: DataFrame, max_edits: int, min_chars: int) ->
         outside, _ = _apply(cut, F.col("line"), variant_size, 2 * max_edits, max_edits)
         return F.xxhash64(variant_size, cut["edges"], *outside)
 
-    is_short = F.col("size") < min_chars
-    return lines.groupBy(
-        F.when(~is_short, F.transform(_cuts(2 * max_edits, max_edits), context)).alias("contexts"),
-        F.when(is_short, F.col("line")).alias("short"),
-    ).agg(F.min(F.struct("document", "line_no")).alias("place"))
+    cuts = F.filter(_cuts(2 * max_edits, max_edits), lambda cut: cut["deletions"] <= F.col("size"))
+    return lines.groupBy(F.transform(cuts, context).alias("contexts")).agg(
+        F.min(F.struct("document", "line_no")).alias("place")
+    )
 
 
 def _with_shared_context(pieces: Staged) -> DataFrame:
@@ -103,6 +101,7 @@ def _whole_lines(documents: DataFrame, wanted: DataFrame, max_edits: int) -> Dat
         texts.select("document", "line_nos", _once(_lines()).alias("lines"))
         .select(F.inline(F.transform("line_nos", line)), F.lit(b"").alias("context"))
         .withColumn("deletions", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        .where(F.col("deletions") <= F.length("piece"))
     )
 
 
@@ -206,8 +205,8 @@ def _per_document(lines: DataFrame) -> DataFrame:
     return lines.groupBy("place.document").agg(F.collect_set("place.line_no").alias("line_nos"))
 
 
-def _keep_only(documents: DataFrame, kept: DataFrame, min_chars: int) -> DataFrame:
-    """Rebuild the texts from their short blank lines and their ``kept`` ones."""
+def _keep_only(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rebuild the texts from their blank lines and their ``kept`` ones."""
     key, line_nos, lines, gone = (
         unused_name(documents, name) for name in ("document", "line_nos", "lines", "gone")
     )
@@ -215,7 +214,7 @@ def _keep_only(documents: DataFrame, kept: DataFrame, min_chars: int) -> DataFra
     def numbers(chosen: Callable[[Column], Column]) -> Column:
         return F.array_compact(F.transform(lines, lambda line, no: F.when(chosen(line), no)))
 
-    judged = numbers(lambda line: _is_judged(line, min_chars))
+    judged = numbers(_is_judged)
     staying = F.array_except(numbers(lambda line: F.lit(True)), gone)
     text = F.array_join(F.transform(staying, lambda no: F.col(lines)[no]), "\n")
     return (
@@ -234,9 +233,9 @@ def _keep_only(documents: DataFrame, kept: DataFrame, min_chars: int) -> DataFra
     )
 
 
-def _is_judged(line: Column, min_chars: int) -> Column:
-    """All but short blank lines, which only set paragraphs apart."""
-    return (F.length(line) >= min_chars) | line.rlike(r"\S")
+def _is_judged(line: Column) -> Column:
+    """All but blank lines, which only set paragraphs apart."""
+    return line.rlike(r"\S")
 
 
 def _lines() -> Column:

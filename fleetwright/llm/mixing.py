@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.numbers import floor_div
 from fleetwright.llm.batches import Columns, map_batches, ranges
-from fleetwright.llm.scratch import dealt_in_turn, settle
+from fleetwright.llm.scratch import settle
 from fleetwright.llm.tables import or_empty, row_key, unused_name
 from fleetwright.operators.ordered import Order, over_preceding, total
 from fleetwright.sources.landing import literal_table
@@ -49,24 +49,34 @@ class Mix:
     shards: int
     seed: int
 
+    def shuffled(self) -> DataFrame:
+        """The draws as :meth:`apply` arranges them, each with the ``place`` that sorts it."""
+        arranged = self._arranged(self.draws.select(_draw().alias("draw")), "draw")
+        return arranged.select("draw.*", self._place("draw").alias("place"))
+
     def apply(
         self, documents: DataFrame, shard_column: str | None = None, order_column: str | None = None
     ) -> DataFrame:
-        """The mixed rows, with all their columns; each shard lies in one partition, shuffled.
+        """The mixed rows, with all their columns, in one order however many partitions there are.
 
         ``shard_column`` adds the number of the shard, and ``order_column`` a number that sorts the
         whole mix. Either replaces a column of that name.
         """
         draw = unused_name(documents, "draw")
-        shard, lot = F.col(draw)["shard"], F.xxhash64(F.lit(self.seed), draw)
-        order = F.shiftleft(shard.cast("long"), 32) + F.shiftrightunsigned(lot, 32)
-        draws = self.draws.select(F.struct("key", "epoch", "shard").alias(draw))
-        taken = documents.join(draws, _key() == F.col(draw)["key"])
-        added = {
-            name: value for name, value in ((shard_column, shard), (order_column, order)) if name
-        }
-        mixed = dealt_in_turn(taken, shard, self.shards).sortWithinPartitions(order, draw)
-        return mixed.withColumns(added).drop(draw)
+        taken = documents.join(self.draws.select(_draw().alias(draw)), _key() == F.col(draw)["key"])
+        offered = (shard_column, F.col(draw)["shard"]), (order_column, self._place(draw))
+        added = {name: value for name, value in offered if name}
+        return self._arranged(taken, draw).withColumns(added).drop(draw)
+
+    def _place(self, draw: str) -> Column:
+        shard, lot = F.col(draw)["shard"].cast("long"), F.xxhash64(F.lit(self.seed), draw)
+        return F.shiftleft(shard, 32) + F.shiftrightunsigned(lot, 32)
+
+    def _arranged(self, rows: DataFrame, draw: str) -> DataFrame:
+        """Give each partition as many consecutive shards, and shuffle each shard locally."""
+        tasks = min(self.shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        task = floor_div(F.col(draw)["shard"].cast("long") * tasks, self.shards).cast("int")
+        return rows.repartitionById(tasks, task).sortWithinPartitions(self._place(draw), draw)
 
 
 def word_count() -> Column:
@@ -105,7 +115,8 @@ def plan_mix(
     ``weights`` may be a function of the sources found, in code point order with null last. A source
     without a weight is left out. Documents are never cut, so a source misses its target by at most
     half a document; those of size 0, such as null texts, are never taken. Null is a source like any
-    other, and rows equal in source, id and text are taken together.
+    other, and rows equal in source, id and text are taken together. A long text is counted whole in
+    one task, and an empty table gives an empty mix.
     """
     spark = documents.sparkSession
     measure = F.zeroifnull(word_count() if size is None else size).cast("long")
@@ -206,3 +217,7 @@ def _dealt_blocks(spark: SparkSession, quotas: list[int], shards: int, seed: int
 
 def _key() -> Column:
     return F.struct("source", row_key().alias("document"))
+
+
+def _draw() -> Column:
+    return F.struct("key", "epoch", "shard")

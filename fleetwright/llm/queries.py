@@ -68,12 +68,10 @@ def token_corpus(
     return tokenize_and_check(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id)
 
 
-def deduplicated_lines(
-    spark: SparkSession, data_dir: str, *, max_edits: int = 1, min_chars: int = 10
-) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str, *, max_edits: int = 1) -> DataFrame:
     """Remove from the documents every line that repeats, or nearly repeats, an earlier one."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return drop_repeated_lines(documents, max_edits, min_chars)
+    return drop_repeated_lines(documents, max_edits)
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,15 +119,19 @@ def url_verdicts(
 def source_mix(
     spark: SparkSession, data_dir: str, *, weights: Sequence[float] = SOURCE_WEIGHTS, seed: int = 0
 ) -> DataFrame:
-    """Mix the sources to their weights, and report how many words each document contributes."""
+    """Mix the sources to their weights; report each document's words, shards and places in it."""
     mix = mix_in_turn(read_table(spark, data_dir, "documents"), weights, seed)
-    return mix.members.join(mix.draws.groupBy("key").count(), "key", "left").select(
+    in_shards = F.sort_array(F.collect_list(F.struct("place", "shard"))).alias("copies")
+    copies = F.coalesce("copies", F.array())
+    return mix.members.join(mix.shuffled().groupBy("key").agg(in_shards), "key", "left").select(
         "key.document.doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.zeroifnull("count")).alias("taken"),
+        (F.col("size") * F.size(copies)).alias("taken"),
         "key.source",
+        copies["shard"].alias("shards"),
+        copies["place"].alias("places"),
     )
 
 

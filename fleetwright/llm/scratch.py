@@ -38,15 +38,6 @@ def spread_join(rows: Staged, lookup: DataFrame, keys: list[str], how: str = "in
     return salted_join(rows.rows, lookup, keys, how, PIECE_ROWS)
 
 
-def dealt_in_turn(rows: DataFrame, number: Column, groups: int) -> DataFrame:
-    """Partition groups of like size, numbered from 0, so that each task gets as many of them.
-
-    Hashing so few keys would give some tasks several times their share and others none.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(min(groups, tasks), number.cast("int"))
-
-
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_written_order(rows: DataFrame) -> DataFrame:
+    """The rows of a Parquet folder in the order of its files; any other rows as they lie.
+
+    Left to itself, Spark reads the largest files first.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return rows
+    return rows.orderBy(F.length(file["file_name"]), file["file_name"], file["row_index"])
+
+
 def or_empty(column: str = "text") -> Column:
     """A text column with the empty string in place of null."""
     return F.coalesce(column, F.lit(""))

@@ -18,17 +18,14 @@ def is_within(one: str, other: str, edits: int) -> bool:
     return any(is_within(one[shared + a :], other[shared + b :], edits - 1) for a, b in skips)
 
 
-def plainly_deduplicated(rows: list[tuple], edits: int, min_chars: int) -> list[tuple]:
-    seen, short, results = [], set(), []
+def plainly_deduplicated(rows: list[tuple], edits: int) -> list[tuple]:
+    seen, results = [], []
     for doc_id, text in rows:
         lines, removed = text.split("\n"), []
         for number, line in enumerate(lines):
-            if len(line) >= min_chars:
+            if line.strip():
                 removed += [number] * any(is_within(line, earlier, edits) for earlier in seen)
                 seen.append(line)
-            elif line.strip():
-                removed += [number] * (line in short)
-                short.add(line)
         kept = [line for number, line in enumerate(lines) if number not in removed]
         results.append((doc_id, "\n".join(kept), removed))
     return results
@@ -45,16 +42,16 @@ def mistyped(draw: random.Random, line: str) -> str:
 @pytest.mark.parametrize(("edits", "longest"), [(1, 9_000), (2, 90)])
 def test_the_removed_lines_are_those_of_comparing_all_pairs(spark, edits, longest):
     draw = random.Random(edits)
-    models = [prose(size, size)[:size] for size in (5, 6, 11, 31, 32, 33, 34, 64, 65, longest)]
-    models += ["ab" * 20, "a" * 35]
+    models = [prose(size, size)[:size] for size in (1, 2, 5, 6, 11, 31, 32, 33, 34, 64, 65)]
+    models += [prose(longest, longest)[:longest], "ab" * 20, "a" * 35]
     texts = [
         "\n".join(mistyped(draw, each) for each in draw.choices(models, k=6)) for _ in range(45)
     ]
     rows = list(enumerate(texts))
-    found = drop_repeated_lines(documents(spark, rows), edits, min_chars=6)
-    expected = plainly_deduplicated(rows, edits, 6)
+    found = drop_repeated_lines(documents(spark, rows), edits)
+    expected = plainly_deduplicated(rows, edits)
     assert rows_of(found, "doc_id", "text", "removed_lines") == expected
-    assert expected != plainly_deduplicated(rows, edits - 1, 6)
+    assert expected != plainly_deduplicated(rows, edits - 1)
 
 
 def test_odd_rows_and_a_line_that_all_documents_share(spark, monkeypatch):
@@ -69,12 +66,12 @@ def test_odd_rows_and_a_line_that_all_documents_share(spark, monkeypatch):
     assert extras_are_untouched(found)
 
 
-def test_short_lines_go_only_as_exact_copies_and_blank_ones_stay(spark):
+def test_short_lines_go_like_any_other_and_blank_ones_stay(spark):
     rows = [(1, "Share\n\n \nRead more\nShare\n}"), (2, "Shore\n\n \nRead more\n}\nRead more!")]
-    found = drop_repeated_lines(documents(spark, rows))
-    assert rows_of(found, "doc_id", "text", "removed_lines") == [
+    named_like_results = documents(spark, rows).selectExpr("*", "'x' AS removed_lines")
+    assert rows_of(drop_repeated_lines(named_like_results), "doc_id", "text", "removed_lines") == [
         (1, "Share\n\n \nRead more\n}", [4]),
-        (2, "Shore\n\n \nRead more!", [3, 4]),
+        (2, "\n ", [0, 3, 4, 5]),
     ]
 
 

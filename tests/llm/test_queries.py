@@ -11,6 +11,7 @@ import pytest
 import corpus_pipeline
 from fleetwright import cli
 from fleetwright.llm import queries, sql
+from fleetwright.llm.mixing import plan_mix
 from fleetwright.llm.tables import SCHEMAS, read_table
 from fleetwright.registry import queries_in
 from fleetwright.sources.staging import stage
@@ -94,10 +95,25 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert kept[:3] == [[0, 1, *range(1, 24), 91, 92], [*range(24), 92], [*range(24)]]
     assert Counter(key % 3 for key in kept[3]) == {0: 15, 1: 6, 2: 3}
     assert kept[4] == kept[3]
-    as_mixed = [row.doc_id for row in given.collect()]
+    files = sorted(given.inputFiles())
+    as_mixed = [row.doc_id for file in files for row in spark.read.parquet(file).collect()]
     assert [doc_id for _, doc_id in rows_of(docs, "start", "doc_id")] == as_mixed != kept[3]
 
 
+def test_tokens_keep_the_order_of_the_mix_under_any_number_of_partitions(spark, tmp_path):
+    session, starts = spark.newSession(), []
+    rows = [(n, prose(n, 5 + n % 40), "en", "ab"[n % 2], None) for n in range(150)]
+    docs = documents(session, rows, SCHEMAS["documents"])
+    mix = plan_mix(docs, {"a": 3, "b": 1}, block_size=50, shard_size=300)
+    in_order = [row[1] for row in rows_of(mix.shuffled(), "place", "key.document.doc_id")]
+    for partitions in (3, 7):
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        written = corpus_pipeline.tokenize(session, stage(mix.apply(docs)).rows, str(tmp_path))
+        starts.append(rows_of(written, "start", "doc_id"))
+    assert mix.shards > 7 and starts[0] == starts[1]
+    assert [doc_id for _, doc_id in starts[0]] == in_order
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     for name in ("documents", "benchmark"):
         documents(spark, [], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
