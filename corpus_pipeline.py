@@ -2,8 +2,8 @@
 
 Each stage works on everything that the one before it kept, and its result is written as Parquet to
 the shared folder, so a lost executor costs at most a part of one stage. All stages but the last
-return the columns that they were given. Null and short texts go in the first stage, and repeated
-rows in the second; an empty corpus gives an empty result.
+return the columns that they were given, whatever their names. In every stage a long text is held
+whole in one task, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,34 +15,49 @@ from fleetwright.llm.quality_rules import drop_low_quality, fit_references
 from fleetwright.llm.queries import mix_in_turn, tokenize_and_check
 from fleetwright.llm.scratch import settle
 from fleetwright.llm.simhash import drop_near_duplicates
-from fleetwright.llm.tables import read_table
+from fleetwright.llm.tables import in_written_order, read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and those that diverge from their language."""
+    """Drop short and repetitive documents, and those that diverge from their language.
+
+    Null and empty texts are short. Repeated rows share their verdict.
+    """
     return drop_low_quality(docs, fit_references(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints link at two bits or fewer."""
+    """Keep the first document of each group whose fingerprints link at two bits or fewer.
+
+    Null and empty texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Null and empty texts stay. Repeated rows share their verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights; a document that is taken again appears again."""
+    """Bring the sources to their weights; a document that is taken again appears again.
+
+    Null is a source like any other. Texts without words go, and repeated rows are taken together.
+    """
     return mix_in_turn(docs).apply(docs)
 
 
 def tokenize(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write token files in the mixed order, and read back each document's place and checksum."""
-    return tokenize_and_check(docs, folder, keep_order=True)
+    """Write token files in the mixed order, and read back each document's place and checksum.
+
+    Every row is written, repeated ones too; a null or empty text gets just the end id.
+    """
+    return tokenize_and_check(in_written_order(docs), folder, keep_order=True)
 
 
 STAGES = [
