@@ -18,10 +18,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.llm.extrapolation import total_mass
 from fleetwright.llm.scratch import settle, spread_join
 from fleetwright.llm.tables import or_empty
 from fleetwright.operators.joins import PIECE_ROWS, Salting
-from fleetwright.operators.keyed import union_all
 from fleetwright.sources.staging import staging_only_the_result
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -29,7 +29,10 @@ _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#\s"
 
 _LONGEST_DOMAIN_NAME = 253
 _SCORE_DIGITS = 10
+# Standings this close are equal but for the order in which their floats were added.
+_TIE = 1e-8
 
+_SIGNALS = ["trust", "distrust"]
 _NODE = ["signal", "host"]
 
 
@@ -88,7 +91,8 @@ def judge_urls(
     block. ``known_hosts`` adds seeds from a list of any length: ``host``, ``trust``, ``distrust``.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed; null ``html`` has
-    no links. Every row is judged, repeated ones too.
+    no links, and long ``html`` is searched whole, in one task. Every row is judged, repeated ones
+    too. Equal standings allow a host, and an empty table gives an empty result.
     """
     ruled = settle(apply_rules(pages, rules))
     seeds = settle(
@@ -101,7 +105,7 @@ def judge_urls(
         seeds = seeds.unionByName(known_hosts.select(seeds.columns))
     standing = host_standing(edges, seeds, propagation)
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
-    is_suspect = (distrust > trust) & (distrust >= propagation.min_distrust)
+    is_suspect = (distrust > trust + _TIE) & (distrust >= propagation.min_distrust)
     return spread_join(ruled, standing, ["host"], "left").select(
         "page_id",
         "host",
@@ -165,27 +169,27 @@ def host_standing(
     hubs = Salting.measure(steps.rows, _NODE)
     most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(math.ceil(steps.count / PIECE_ROWS) + 1, most_tasks)
-    given = seeds.unpivot("host", ["trust", "distrust"], "signal", "mass").where("mass > 0")
-    moving = {signal: _mass_of(signal) for signal in ("trust", "distrust")}
-    passes = [settle(given, **moving)]
-    negligible = max(propagation.tolerance * propagation.min_distrust, 10**-_SCORE_DIGITS)
+    given = seeds.unpivot("host", _SIGNALS, "signal", "mass").where("mass > 0")
+    # All later passes change a score by at most the damped moving mass. The largest single mass
+    # would be no such bound, since many small ones can meet in one host.
+    error = max(propagation.tolerance * propagation.min_distrust, 10**-_SCORE_DIGITS)
+
+    def size(mass: Column) -> Column:
+        return F.greatest(*[_sum_of(signal, mass) for signal in _SIGNALS])
+
     with hubs.held_for_joins(steps.rows, _NODE, tasks) as steps_from:
-        # All later passes add at most the damped moving mass to a score. The largest single mass
-        # would be no such bound, since many small ones can meet in one host.
-        while propagation.damping * max(passes[-1].measures.values()) > negligible:
-            moved = (
-                steps_from(passes[-1].rows)
-                .groupBy("signal", F.col("next").alias("host"))
-                .agg(F.sum(F.col("mass") * propagation.damping / F.col("degree")).alias("mass"))
-            )
-            passes.append(settle(moved, **moving))
+
+        def step(masses: DataFrame) -> DataFrame:
+            mass = (F.col("mass") * propagation.damping / F.col("degree")).alias("mass")
+            return steps_from(masses).select("signal", F.col("next").alias("host"), mass)
+
+        visits = total_mass(given, _NODE, step, size, error / propagation.damping)
 
     def score(signal: str) -> Column:
-        # Rounded, so that the order in which floats were added cannot decide a tie.
-        return F.round(_mass_of(signal) * (1 - propagation.damping), _SCORE_DIGITS).alias(signal)
+        stayed = _sum_of(signal, F.greatest("mass", F.lit(0))) * (1 - propagation.damping)
+        return F.round(stayed, _SCORE_DIGITS).alias(signal)
 
-    visits = union_all(each.rows for each in passes)
-    return visits.groupBy("host").agg(score("trust"), score("distrust"))
+    return visits.groupBy("host").agg(*map(score, _SIGNALS))
 
 
 def _steps(edges: DataFrame) -> DataFrame:
@@ -200,8 +204,8 @@ def _steps(edges: DataFrame) -> DataFrame:
     return spread_join(steps, degrees.rows, _NODE)
 
 
-def _mass_of(signal: str) -> Column:
-    return F.zeroifnull(F.sum(F.when(F.col("signal") == signal, F.col("mass"))))
+def _sum_of(signal: str, mass: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.col("signal") == signal, mass)))
 
 
 def _share(verdict: str, name: str) -> Column:

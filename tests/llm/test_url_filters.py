@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from fleetwright.llm import url_filters
+from fleetwright.llm import extrapolation, url_filters
 from fleetwright.llm.tables import SCHEMAS
 from fleetwright.llm.url_filters import Propagation, UrlRule
 from fleetwright.sources.landing import literal_table
@@ -35,25 +36,50 @@ def test_the_longest_fitting_rule_decides(spark):
     assert [row[1:] for row in rows_of(url_filters.apply_rules(table, RULES))] == [*cases.values()]
 
 
-def test_standing_is_personalised_pagerank_with_and_against_the_links(spark):
-    draw, size = np.random.default_rng(0), 25
-    pairs = [*draw.integers(size, size=(60, 2)).tolist(), *[[n, 0] for n in range(size)]]
+def test_of_equally_long_rules_the_earliest_decides(spark):
+    rules = [UrlRule.parse("block", "x.org/"), UrlRule.parse("allow", "org/en")]
+    table = pages(spark, [(1, "http://x.org/en", None)])
+    for listed in (rules, rules[::-1]):
+        assert url_filters.apply_rules(table, listed).first().verdict == listed[0].verdict
+
+
+HOSTS = 25
+RANDOM_LINKS = np.random.default_rng(0).integers(HOSTS, size=(60, 2)).tolist()
+
+
+@pytest.mark.parametrize(
+    ("pairs", "most_passes"),
+    [
+        ([pair for n in range(HOSTS) for pair in ([n, 0], [0, n])], 5),
+        ([[n, n + 1] for n in range(12)], 13),
+        ([*RANDOM_LINKS, *[[n, 0] for n in range(HOSTS)]], 20),
+    ],
+    ids=["star", "chain", "random"],
+)
+def test_standing_is_personalised_pagerank_with_and_against_the_links(
+    spark, monkeypatch, pairs, most_passes
+):
+    passes, gather = [], extrapolation._gathered
+    monkeypatch.setattr(
+        extrapolation, "_gathered", lambda *given: passes.append(gather(*given)) or passes[-1]
+    )
     edges = literal_table(spark, [map(str, pair) for pair in pairs], "src string, dst string")
     seeds = literal_table(
         spark, [("1", 1.0, 0.0), ("2", 0.5, 0.5)], "host string, trust double, distrust double"
     )
-    found = url_filters.host_standing(edges, seeds, Propagation(0.4, 0.002)).collect()
+    found = url_filters.host_standing(edges, seeds).collect()
+    assert len(passes) <= most_passes and not any(each.folder.exists() for each in passes)
 
-    links = np.zeros((size, size))
+    links = np.zeros((HOSTS, HOSTS))
     links[tuple(np.transpose(pairs))] = 1
     np.fill_diagonal(links, 0)
     for signal, matrix, given in (
         ("trust", links, [0, 1, 0.5]), ("distrust", links.T, [0, 0, 0.5])
     ):
-        moves = matrix / np.maximum(matrix.sum(1, keepdims=True), 1)
-        exact = np.linalg.solve(np.eye(size) - 0.4 * moves.T, 0.6 * np.pad(given, (0, size - 3)))
+        moves = 0.85 * matrix / np.maximum(matrix.sum(1, keepdims=True), 1)
+        exact = np.linalg.solve(np.eye(HOSTS) - moves.T, 0.15 * np.pad(given, (0, HOSTS - 3)))
         scores = {int(row.host): row[signal] for row in found}
-        assert sum(abs(scores.get(host, 0) - exact[host]) for host in range(size)) < 0.002
+        assert sum(abs(scores.get(host, 0) - exact[host]) for host in range(HOSTS)) < 0.00002
 
 
 def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted(spark):
