@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
 from itertools import chain
 from urllib.parse import quote
 
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 from fleetwright.llm import warc_records
 from fleetwright.llm.batches import SLICE_BYTES, Columns, map_batches, text_slices, with_text_bytes
 from fleetwright.llm.scratch import settle, spread_join
+from fleetwright.llm.tables import among, not_among
 from fleetwright.operators.joins import salted_join
-from fleetwright.operators.keyed import greatest_per_key
 from fleetwright.sources.inventory import list_entries
 from fleetwright.sources.locations import Location
 
@@ -152,7 +153,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """A row per record. Revisits name their ``original`` and have an empty ``text``.
 
-    Equal payloads are thinned out before the shuffle, and revisits are made from narrow rows.
+    Revisits are made from narrow rows, and payloads are joined by row, never by their content.
     """
     html = pages.select("page_id", "url", F.col("html").alias("text"))
     url = F.make_valid_utf8("url").alias("url")
@@ -162,18 +163,21 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     large = rows.where(is_large).withColumn("content", F.unhex(F.sha2("text", 256)))
 
     narrow = settle(large.withColumn("sha1", F.unhex(F.sha1("text"))).drop("text"))
-    repeated = (
+    repeated = settle(
         narrow.rows.groupBy("content", "size", "sha1")
         .agg(F.max(capture).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
-    )
-    copies = spread_join(narrow, repeated.select("content", "original"), ["content"])
-    revisits = copies.exceptAll(repeated.select("*", "original.*").select(copies.columns))
-    return (
-        greatest_per_key(large, ["content"], capture)
-        .unionByName(rows.where(~is_large), allowMissingColumns=True)
-        .unionByName(revisits.withColumn("text", F.lit(b"")), allowMissingColumns=True)
-    )
+    ).rows
+    copies = settle(spread_join(narrow, repeated.select("content", "original"), ["content"])).rows
+    originals = repeated.select("*", "original.*").select(copies.columns)
+    row = F.struct("content", "page_id", "url")
+    parts = [
+        rows.where(~is_large),
+        not_among(large, row, copies.select(row)),
+        among(large, row, originals.select(row)).distinct(),
+        copies.exceptAll(originals).withColumn("text", F.lit(b"")),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _encode(row: dict, crawl: uuid.UUID, date: str, compress: bool) -> bytes:
