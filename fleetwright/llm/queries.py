@@ -169,7 +169,7 @@ def warc_round_trip(
     digested = read_warc(spark, folder).records.withColumns(
         {"size": F.octet_length("payload").cast("long"), "digest": F.sha1("payload")}
     )
-    narrow = digested.drop("payload", "fields")
+    narrow = settle(digested.drop("payload", "fields", "url")).rows
     return resolve_revisits(narrow, "page_id", "size", "digest").select(
         "page_id",
         F.col("original.size").alias("payload_bytes"),

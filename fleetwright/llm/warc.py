@@ -10,7 +10,7 @@ Archives must lie in a store that PyArrow reaches.
 
 from __future__ import annotations
 
-import base64
+import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -159,18 +159,18 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     url = F.make_valid_utf8("url").alias("url")
     rows = with_text_bytes(html, ["page_id", url]).withColumn("size", F.octet_length("text"))
     is_large, capture = F.col("size") >= min_revisit_bytes, F.struct("page_id", "url")
-    # Colliding SHA-1 digests can be forged, so payloads are told apart by a stronger hash.
-    large = rows.where(is_large).withColumn("content", F.unhex(F.sha2("text", 256)))
+    # A cheap second hash finds a row again, and tells apart forged payloads of equal SHA-1.
+    large, content = rows.where(is_large).withColumn("hash", F.xxhash64("text")), ["sha1", "hash"]
 
     narrow = settle(large.withColumn("sha1", F.unhex(F.sha1("text"))).drop("text"))
     repeated = settle(
-        narrow.rows.groupBy("content", "size", "sha1")
+        narrow.rows.groupBy(*content, "size")
         .agg(F.max(capture).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     ).rows
-    copies = settle(spread_join(narrow, repeated.select("content", "original"), ["content"])).rows
+    copies = settle(spread_join(narrow, repeated.select(*content, "original"), content)).rows
     originals = repeated.select("*", "original.*").select(copies.columns)
-    row = F.struct("content", "page_id", "url")
+    row = F.struct("hash", "page_id", "url")
     parts = [
         rows.where(~is_large),
         not_among(large, row, copies.select(row)),
@@ -181,27 +181,27 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _encode(row: dict, crawl: uuid.UUID, date: str, compress: bool) -> bytes:
-    # A response that can be revisited is named after its content, so no lookup is needed.
-    response_id = uuid.uuid5(crawl, row["content"]) if row["content"] else uuid.uuid4()
     original = row["original"]
+    digest = warc_records.labelled(row["sha1"] if original else hashlib.sha1(row["text"]).digest())
+    # A response that can be revisited is named after its content, so no lookup is needed.
+    content_id = uuid.uuid5(crawl, f"{digest} {row['hash']}")
+    record_id = uuid.uuid4() if original or row["hash"] is None else content_id
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": f"<{(uuid.uuid4() if original else response_id).urn}>",
+        "WARC-Record-ID": f"<{record_id.urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": _target_uri(row["url"]),
         "WARC-Page-ID": row["page_id"],
+        "WARC-Payload-Digest": digest,
         "Content-Type": "application/http; msgtype=response",
     }
     if original:
         fields |= {
-            "WARC-Payload-Digest": "sha1:" + base64.b32encode(row["sha1"]).decode(),
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": f"<{response_id.urn}>",
+            "WARC-Refers-To": f"<{content_id.urn}>",
             "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
             "WARC-Refers-To-Date": date,
         }
-    else:
-        fields["WARC-Payload-Digest"] = warc_records.labelled_digest(row["text"])
     return warc_records.encode(fields, _HTTP_HEAD % row["size"] + row["text"], compress)
 
 

@@ -55,14 +55,15 @@ class Stretch:
     reason: str | None = None
 
 
-def labelled_digest(data: bytes) -> str:
-    """The SHA-1 of some bytes, as a header field states it."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+def labelled(sha1: bytes) -> str:
+    """A SHA-1 digest as a header field states it."""
+    return "sha1:" + base64.b32encode(sha1).decode()
 
 
 def encode(fields: Mapping[str, object], block: bytes, compress: bool = True) -> bytes:
     """A record with its length and block digest, as a gzip member of its own or as it is."""
-    stated = {**fields, "WARC-Block-Digest": labelled_digest(block), "Content-Length": len(block)}
+    digest = labelled(hashlib.sha1(block).digest())
+    stated = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = [f"{name}: {value}" for name, value in stated.items() if value is not None]
     record = "\r\n".join(["WARC/1.1", *lines]).encode() + _END + block + _END
     return zlib.compress(record, wbits=_GZIP_WRAPPER) if compress else record
