@@ -1,8 +1,8 @@
 """Classifying documents by their perplexity under a model of trusted text.
 
 Perplexities are comparable only within a language, so each language has its own thresholds:
-quantiles over all of its distinct texts. They are exact for logarithms rounded to a thousandth, and
-come from a histogram, so no language is sorted in one task.
+quantiles over its distinct texts. They are exact for logarithms rounded to a thousandth, and come
+from a histogram, so no language is sorted in one task.
 """
 
 from __future__ import annotations
@@ -54,31 +54,39 @@ def classify_quality(
     keep_quantile: float = 0.8,
     margin: float = 4.0,
     min_tokens: int = 50,
+    trusted: DataFrame | None = None,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``lang``, ``n_tokens``, ``perplexity`` and verdict.
 
     A document is ``kept`` unless it lies above its language's ``threshold``; ties with that stay.
-    The threshold is ``margin`` times the perplexity at ``keep_quantile``. So a clean corpus stays
-    whole, whereas a margin of 1 always cuts the same share. ``bucket`` is a document's third of the
-    language: ``head``, ``middle`` or ``tail``. A few rare words sway the perplexity of a short
-    text, so under ``min_tokens`` the margin's excess over 1 widens as the error of a mean does, by
-    the square root of ``min_tokens / n_tokens``. Texts of every length are judged.
+    The threshold is ``margin`` times the perplexity at ``keep_quantile`` of the language's
+    ``trusted`` documents, which should have been scored held out. So a clean corpus stays whole,
+    and junk goes however much of it there is. Only a language without trusted documents takes that
+    quantile of all its texts. ``bucket`` is a document's third of the language: ``head``,
+    ``middle`` or ``tail``. A few rare words sway the perplexity of a short text, so under
+    ``min_tokens`` the margin's excess over 1 widens as the error of a mean does, by the square root
+    of ``min_tokens / n_tokens``. Texts of every length are judged.
 
     Copies of a text count once in the quantiles, however many they are. A null text is empty, and
     null is a language of its own. Rows that share an id, or have none, give one row for all their
-    tokens, under the first of their languages.
+    tokens, under the first of their languages. A model without training text gives all texts one
+    perplexity, so all are kept. An empty table gives an empty result.
     """
     if not 0 < keep_quantile <= 1 or margin < 1:
         raise ValueError("keep_quantile must be above 0 and at most 1, and margin at least 1")
     mean_loss = F.sum(F.log("perplexity") * F.col("n_tokens")) / F.sum("n_tokens")
+    vouched = (trusted or documents.limit(0)).select("doc_id", F.lit(True).alias("trusted"))
     scored = settle(
         perplexities.unionByName(documents.select("doc_id", "lang"), allowMissingColumns=True)
+        .unionByName(vouched, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
             F.struct(F.min("lang").alias("lang")).alias("language"),
             F.sum("n_tokens").alias("n_tokens"),
             F.exp(mean_loss).alias("perplexity"),
+            F.bool_or("trusted").alias("trusted"),
         )
+        .where(F.isnotnull("perplexity") | F.isnull("trusted"))
         .withColumn("step", F.ceil(F.log("perplexity") * _STEPS_PER_NAT))
     )
     thresholds = _thresholds(scored.rows, keep_quantile)
@@ -100,22 +108,27 @@ def classify_quality(
 def _thresholds(scored: DataFrame, keep_quantile: float) -> DataFrame:
     """Each language's last step of the ``head``, of the ``middle``, and of the ``usual`` texts."""
 
-    def at(quantile: float) -> Column:
-        return F.min(F.when(F.col("reached") >= quantile, F.col("step")))
+    def at(quantile: float, among: str) -> Column:
+        reached = F.try_divide(F.col(f"{among}_below") + F.col(among), f"{among}_in_all")
+        return F.min(F.when(reached >= quantile, F.col("step")))
 
     # Copies have the very same length and perplexity, so their texts need not be read again.
-    distinct = scored.drop("doc_id").distinct()
-    histogram = settle(distinct.groupBy("language", "step").count()).rows
-    sizes = histogram.groupBy("language").agg(F.sum("count").alias("size"))
-    by_step = Order(("step",), (F.shiftright("step", _STEPS_PER_BLOCK_BITS),))
+    distinct = scored.groupBy("language", "step", "n_tokens", "perplexity").agg(
+        F.bool_or("trusted").alias("trusted")
+    )
+    counts = {"texts": F.count("*"), "trusted": F.count_if("trusted")}
+    by_step = distinct.groupBy("language", "step").agg(*[counts[n].alias(n) for n in counts])
+    histogram = settle(by_step).rows
+    sizes = histogram.groupBy("language").agg(*[F.sum(n).alias(f"{n}_in_all") for n in counts])
+    order = Order(("step",), (F.shiftright("step", _STEPS_PER_BLOCK_BITS),))
+    below = {f"{name}_below": total(F.col(name)) for name in counts}
     return (
-        over_preceding(histogram, ["language"], by_step, below=total(F.col("count")))
+        over_preceding(histogram, ["language"], order, **below)
         .join(settle(sizes).rows, "language")
-        .withColumn("reached", (F.col("below") + F.col("count")) / F.col("size"))
         .groupBy("language")
         .agg(
-            at(1 / 3).alias("head"),
-            at(2 / 3).alias("middle"),
-            at(keep_quantile).alias("usual"),
+            at(1 / 3, "texts").alias("head"),
+            at(2 / 3, "texts").alias("middle"),
+            F.coalesce(at(keep_quantile, "trusted"), at(keep_quantile, "texts")).alias("usual"),
         )
     )

@@ -100,7 +100,7 @@ def perplexity_verdicts(
     documents = read_table(spark, data_dir, "documents")
     trusted = trusted_documents(documents, read_table(spark, data_dir, "labels"))
     perplexities = held_out_perplexities(documents, trusted)
-    return classify_quality(documents, perplexities, keep_quantile, margin)
+    return classify_quality(documents, perplexities, keep_quantile, margin, trusted=trusted)
 
 
 def url_verdicts(

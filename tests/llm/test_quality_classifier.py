@@ -161,6 +161,23 @@ def test_only_outliers_among_the_distinct_texts_go(spark, added, options, droppe
     assert values_of(verdicts.where("NOT kept"), "doc_id") == dropped
 
 
+def test_trusted_texts_set_the_threshold_however_much_is_junk(spark):
+    half_junk = [(n, "en", 100.0 + n if n < 50 else 1e6 + n) for n in range(100)]
+    tiny = [(100, "de", 90.0), (101, "de", 95.0), (102, "de", 99.0), (103, "de", 1e9)]
+    # An untrusted language, whose rows share an id or have none.
+    odd = [(200, None, 10.0), (200, None, 1_000.0), (None, None, 120.0), (None, None, 120.0)]
+    schema = "doc_id bigint, lang string, perplexity double"
+    scores = literal_table(spark, half_junk + tiny + odd, schema).selectExpr("*", "50 AS n_tokens")
+    trusted = literal_table(spark, [[n] for n in (*range(0, 50, 5), 100, 999)], "doc_id bigint")
+
+    verdicts = classify_quality(scores, scores.drop("lang"), trusted=trusted)
+
+    assert values_of(verdicts.where("NOT kept"), "doc_id") == [*range(50, 100), 103]
+    assert rows_of(verdicts.where("lang IS NULL"), "doc_id", "n_tokens", "perplexity") == [
+        (None, 100, pytest.approx(120)), (200, 100, pytest.approx(100))
+    ]
+
+
 def test_short_texts_are_judged_with_a_wider_margin(spark):
     usual = [(50, float(each)) for each in range(100, 200)]
     added = [(1, 1e4), (5, 1e4), (5, 1e3), (49, 1e3), (500, 1e3)]
