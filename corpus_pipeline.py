@@ -17,12 +17,15 @@ from fleetwright.llm.scratch import settle
 from fleetwright.llm.simhash import drop_near_duplicates
 from fleetwright.llm.tables import in_written_order, read_table
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, and those that diverge from their language.
 
     Null and empty texts are short. Repeated rows share their verdict.
     """
+    _use_small_batches(spark)
     return drop_low_quality(docs, fit_references(docs))
 
 
@@ -31,6 +34,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts form one group, and of repeated rows one stays.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -39,6 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts stay. Repeated rows share their verdict.
     """
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -57,6 +62,7 @@ def tokenize(
 
     Every row is written, repeated ones too; a null or empty text gets just the end id.
     """
+    _use_small_batches(spark)
     return tokenize_and_check(in_written_order(docs), folder, keep_order=True)
 
 
@@ -82,3 +88,12 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MiB at a time, unless the session has a setting of its own.
+
+    The operators work on slices of half that size. Larger batches only leave larger buffers behind
+    on the executors, where those of all stages add up.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
