@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _REPEAT_BUCKETS = 1 << 22
+_TASK_ROWS = 500_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -40,16 +42,28 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
-def without_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """``rows.distinct()`` for wide rows of which few repeat; equal rows must have equal keys.
+def distinct_by_folder(
+    rows: DataFrame, key: str, folder: Column, task_rows: int = _TASK_ROWS
+) -> DataFrame:
+    """``rows.distinct()``, gathered for writing by ``folder``, in one shuffle of the wide rows.
 
-    Only the keys are shuffled, and the rows whose key hashes like a repeated one. Those hashes
-    have 22 bits, which bounds their broadcast.
+    Equal rows must have equal keys. A first pass over the keys tells among how many tasks to share
+    a folder. Only a row with more copies than fit a task is thinned out before that shuffle; such
+    rows are found by 22-bit hashes, which bounds their broadcast.
     """
-    bucket = F.pmod(F.hash(key), F.lit(_REPEAT_BUCKETS))
-    repeated = rows.groupBy(key).count().where("count > 1").select(bucket.alias("_repeated"))
-    suspect = F.broadcast(repeated.distinct()), bucket == F.col("_repeated")
-    return rows.join(*suspect, "left_anti").union(rows.join(*suspect, "left_semi").distinct())
+    copies = rows.groupBy(folder.alias("_folder"), key).agg(F.count("*").alias("_copies"))
+    sizes = copies.groupBy("_folder").agg(
+        F.sum("_copies").alias("all"), F.max("_copies").alias("one")
+    )
+    fullest, most_copies = (each or 1 for each in sizes.agg(F.max("all"), F.max("one")).first())
+    if most_copies > task_rows:
+        bucket = F.pmod(F.hash(key), F.lit(_REPEAT_BUCKETS))
+        crowded = copies.where(F.col("_copies") > task_rows).select(bucket.alias("_crowded"))
+        hot = F.broadcast(crowded.distinct()), bucket == F.col("_crowded")
+        rows = rows.join(*hot, "left_anti").union(rows.join(*hot, "left_semi").distinct())
+    share = F.pmod(F.xxhash64(key), F.lit(math.ceil(fullest / task_rows)))
+    placed = rows.withColumns({"_folder": folder, "_share": share}).repartition("_folder", "_share")
+    return placed.distinct().drop("_folder", "_share")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:

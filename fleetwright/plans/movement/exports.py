@@ -17,7 +17,7 @@ from fleetwright.functions.times import (
     require_aligned,
     within,
 )
-from fleetwright.operators.keyed import without_repeats
+from fleetwright.operators.keyed import distinct_by_folder
 from fleetwright.sources.connectors import ConnectorTable
 from fleetwright.sources.formats import JSON_LINES, FileFormat, delimited
 from fleetwright.sources.slices import Source, rows_during
@@ -59,13 +59,14 @@ def export_hours(
     name = F.concat_ws("_", folder_text(opens), folder_text(opens + F.lit(HOUR)))
     due = rows_during(source, time, start, end, closed="both")
     placed = (
-        (without_repeats(due, repeats_by) if repeats_by else due)
-        .withColumn("interval", F.explode(hours))
+        due.withColumn("interval", F.explode(hours))
         .where(within(opens, start, end))
         .withColumn("interval", name)
     )
+    if repeats_by:
+        placed = distinct_by_folder(placed, repeats_by, F.col("interval"))
 
-    by_interval = Partitioning("interval", "`interval`", share="0")
+    by_interval = Partitioning("interval", "`interval`", share=None if repeats_by else "0")
     exports = SnapshotTable(due.sparkSession, export_path, by_interval, delimited(","))
     own = [name for name in exports.partitions() if _opens_within(name, start, end)]
     exports.replace_partitions(placed, own)

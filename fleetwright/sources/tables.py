@@ -41,12 +41,13 @@ class Partitioning:
 
     A column called ``name`` is kept only in the folder's name, not in its files. The expression
     ``share`` divides a folder's rows among the tasks that write it; by default, even equal rows.
+    It is ``None`` for rows that come gathered by folder already, which are then not shuffled again.
     Files are sorted by the column ``order``, if one is named, so filters on it skip row groups.
     """
 
     name: str
     expression: str
-    share: str = "pmod(xxhash64(*, spark_partition_id()), 4)"
+    share: str | None = "pmod(xxhash64(*, spark_partition_id()), 4)"
     order: str | None = None
 
 
@@ -305,9 +306,12 @@ class SnapshotTable(_Table):
         return contents.folders
 
 
-def append_by_day(rows: DataFrame, path: str, time: str, keys: Sequence[str]) -> AppendTable:
+def append_by_day(
+    rows: DataFrame, path: str, time: str, keys: Sequence[str], gathered: bool = False
+) -> AppendTable:
     """Add the rows that are new by ``time`` and ``keys`` to a history with one folder per day."""
-    history = AppendTable(rows.sparkSession, path, by_day(time))
+    layout = replace(by_day(time), share=None) if gathered else by_day(time)
+    history = AppendTable(rows.sparkSession, path, layout)
     history.append_new(rows, [time, *keys])
     return history
 
@@ -317,17 +321,14 @@ def _write(rows: DataFrame, folder: Location, contents: _Contents) -> None:
     if partitioning is None:
         writer = contents.file_format.writer(rows)
     else:
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        placed = rows.withColumns(
-            {
-                partitioning.name: F.expr(partitioning.expression),
-                "_share": F.expr(partitioning.share),
-            }
-        )
-        balanced = placed.hint("rebalance", partitioning.name, "_share").drop("_share")
+        placed = rows.withColumn(partitioning.name, F.expr(partitioning.expression))
+        if partitioning.share is not None:
+            # Rebalancing gathers small partitions into few files, and splits large ones over tasks.
+            shared = placed.withColumn("_share", F.expr(partitioning.share))
+            placed = shared.hint("rebalance", partitioning.name, "_share").drop("_share")
         if partitioning.order is not None:
-            balanced = balanced.sortWithinPartitions(partitioning.name, partitioning.order)
-        writer = contents.file_format.writer(balanced).partitionBy(partitioning.name)
+            placed = placed.sortWithinPartitions(partitioning.name, partitioning.order)
+        writer = contents.file_format.writer(placed).partitionBy(partitioning.name)
     # Under the same attempt number, a write would also publish what a killed one left unfinished.
     writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     writer.mode("append").save(folder.path)

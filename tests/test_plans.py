@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetwright.operators.keyed import distinct_by_folder
 from fleetwright.registry import ready_made
-from fleetwright.sources import tables
-from tests.support import plan_of, sample_data
+from fleetwright.sources.formats import FileFormat
+from tests.support import plan_of, sample_data, values_of, without_adaptive_plans
 
 
 @pytest.fixture(scope="module")
@@ -91,13 +94,25 @@ def test_row_by_row_work_needs_no_shuffle(plan, name):
         "interval_replicate",
     ],
 )
-def test_before_the_write_only_repeated_rows_are_shuffled_whole(spark, monkeypatch, name):
+def test_exports_and_copies_shuffle_their_rows_once(spark, monkeypatch, name):
     written = []
-    monkeypatch.setattr(tables, "_write", lambda rows, *_: written.append(rows))
+    monkeypatch.setattr(FileFormat, "writer", lambda _, rows: written.append(rows) or Mock())
     ready_made()[name](spark, sample_data("sf0.001"))
     outline = plan_of(written[0]).partition("\n\n")[0]
-    assert "SortMergeJoin" not in outline
-    if name.startswith("interval_"):
-        assert "Exchange" not in outline
-    else:
-        assert "LeftAnti" in outline and "Exchange" not in outline.partition("Scan parquet")[0]
+    assert "Join" not in outline and outline.count("Exchange") == 1
+
+
+def test_repeats_of_most_rows_cost_no_second_shuffle_and_those_of_one_no_large_task(spark):
+    session, folder = without_adaptive_plans(spark), F.col("id") % 2
+    rows = session.range(300).withColumn("id", F.col("id") % 100).withColumn("wide", F.lit("x"))
+    distinct = distinct_by_folder(rows, "id", folder, task_rows=50)
+    assert values_of(distinct, "id") == [*range(100)]
+    assert plan_of(distinct).partition("\n\n")[0].count("Exchange") == 1
+
+    flooded = rows.union(session.range(10_000).selectExpr("7 AS id", "'x' AS wide"))
+    distinct = distinct_by_folder(flooded, "id", folder, task_rows=50)
+    assert sorted(row.id for row in distinct.collect()) == [*range(100)]
+    node = distinct._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert node.metrics().apply("shuffleRecordsWritten").value() < 300
