@@ -135,6 +135,9 @@ class Awkward:
             "site_id": self.pick(None, 1),
             "payment_id": self.pick(None, 0, 1, 2, 3, 4, 5, 2**31),
             "voucher_id": self.pick(None, 0, 1, 2),
+            "subscriber_id": (None, 1, 1, 2, 1)[key % 5],
+            "debit_credit": ("C", "D", "c", None, "C", "D", "")[key % 7],
+            "end_balance": (None, Decimal("0.00"), Decimal("0.01"), Decimal("0.00"))[key % 4],
         }
 
     def request(self, key: int) -> dict:

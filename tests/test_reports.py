@@ -407,3 +407,50 @@ def test_a_key_range_load_excludes_its_upper_bound(report):
         "options": {"min_id": 1, "max_id": 7, "step": 5}, "payments": table("id", *zip(range(9)))
     }
     assert report("key_range_load", **given) == [(0, 4, 1, 4), (1, 2, 5, 6)]
+
+
+def test_mirror_drift_audit(report):
+    columns, before, after = "id date_modified remarks", at("09:00"), at("11:00")
+    ledger = table(columns, (1, before, "a"), (2, before, ""), (3, after, "c"), (6, None, None))
+    mirror = table(columns, (1, before, "a"), (2, before, None), (3, before, "b"), (4, None, None))
+    state = table("id enabled table_name key_mark time_mark", (1, True, "ledger", 4, at("10:00")))
+    assert report("mirror_drift_audit", ledger=ledger, ledger_mirror=mirror, sync_state=state) == [
+        (2, "stale", ["remarks"], False),
+        (3, "stale", ["date_modified", "remarks"], True),
+        (4, "orphan", [], False),
+        (6, "missing", [], True),
+    ]
+
+
+def test_ledger_payment_gaps(report):
+    cited = [*enumerate([None, 0, 1, 1, 2, 3, 3, 4])]
+    ledger = [*table("id payment_id", *cited, trn_date=at("23:59")), {"id": 9, "payment_id": 1}]
+    payments = table("id payment_date", (0, at("10:00")), (1, at("10:00")), (2, None))
+    assert report("ledger_payment_gaps", ledger=ledger, payments=payments) == [
+        (None, 1, 0, 0, 0, 1, 0),
+        (day(19), 8, 2, 3, 1, 2, 2),
+    ]
+
+
+def test_late_row_audit(report):
+    clocks = ["09:10", "09:05", "10:00", "09:59:30", None, "10:20", "09:20"]
+    log = table("id date_created", *[(n, each and at(each)) for n, each in enumerate(clocks)])
+    assert report("late_row_audit", access_log=log + log[-1:]) == [
+        (at("09:00"), 4, 2, 3_600),
+        (at("10:00"), 2, 0, None),
+    ]
+
+
+def test_cluster_member_changes(report):
+    listed = {"10:00": "v\ta,b\n", "10:05": "v\tb,,a,a", "10:10": "no tab", "10:15": "v\tb,C\n"}
+    lines = table(
+        "captured_at line",
+        *[(at(clock), line) for clock, line in listed.items()],
+        conn_id="ring",
+        kind="cluster",
+        line_no=2,
+    )
+    assert report("cluster_member_changes", collector_lines=lines) == [
+        ("ring", at("10:15"), "C", "joined", 2),
+        ("ring", at("10:15"), "a", "left", 2),
+    ]
