@@ -234,8 +234,8 @@ def _keep_only(documents: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def _is_judged(line: Column) -> Column:
-    """All but blank lines, which only set paragraphs apart."""
-    return line.rlike(r"\S")
+    """All but blank lines, which only set paragraphs apart. Mostly the first character tells."""
+    return (F.ascii(line) > ord(" ")) | line.rlike(r"\S")
 
 
 def _lines() -> Column:
