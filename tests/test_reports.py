@@ -406,7 +406,7 @@ def test_a_key_range_load_excludes_its_upper_bound(report):
     given = {
         "options": {"min_id": 1, "max_id": 7, "step": 5}, "payments": table("id", *zip(range(9)))
     }
-    assert report("key_range_load", **given) == [(0, 4, 1, 4), (1, 2, 5, 6)]
+    assert report("key_range_load", **given) == [(0, 5, 1, 5), (1, 1, 6, 6)]
 
 
 def test_mirror_drift_audit(report):
