@@ -3,7 +3,8 @@
 The highest order counts n-grams; each lower one counts the distinct words that precede its n-grams.
 Three discounts per order come from how many counts are 1 to 4 (Chen and Goodman, 1998). All orders
 and the vocabulary are sharded, so none of them has a limit. A slice of documents first asks the
-vocabulary's shards for its words, and then the shards of the counts for its n-grams.
+vocabulary's shards for its words, and then the shards of the counts for its n-grams; where shards are
+many, it does so through hubs that merge the requests of many slices.
 
 Words that are too rare for the vocabulary are counted as one unknown word, whose probability is
 shared equally among them and one more that stands for all unseen words.
@@ -15,7 +16,6 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from fleetwright.llm import ngrams
 from fleetwright.llm.batches import Columns, map_batches, map_texts
 from fleetwright.llm.ngrams import END, FIRST_WORD, START, UNKNOWN, Layout
+from fleetwright.llm.routing import MESSAGES, PACKS, Answer, Router, Row, per_group, rows_in
 from fleetwright.llm.scratch import settle
 from fleetwright.operators.keyed import union_all
 from fleetwright.sources.staging import Staged
@@ -38,13 +39,9 @@ _UNITS_PER_NAT = 1 << 24
 _TEXT_BYTES_PER_TASK = 32 << 20
 _MERGED_AT_ONCE = 1 << 21
 
-_PACKS = "shard int, pack binary"
-_TABLES = "shard int, order int, pack binary, spectrum array<bigint>"
-_SLICES = "slice binary, doc_ids array<bigint>, n_tokens array<bigint>"
+_TABLES = f"{PACKS}, spectrum array<bigint>"
 _LOSSES = "doc_id bigint, n_tokens bigint, loss bigint"
 
-Row = dict[str, pa.Scalar]
-
 
 @dataclass(frozen=True)
 class KneserNey:
@@ -73,18 +70,20 @@ class KneserNey:
         if order < 2:
             raise ValueError("an n-gram must have two words or more")
         words, layout, rare_words = _numbered_words(trusted, min_count, shard_tokens)
+        router = Router.to(layout.shards)
 
         def top_ngrams(texts: _Slice) -> Columns:
-            return _counted(layout, ngrams.ending_at_each(texts.ids, texts.n_tokens, order))
+            return _counted(layout, router, ngrams.ending_at_each(texts.ids, texts.n_tokens, order))
 
         # The ids only keep apart the slices of different tasks, which may be copies of each other.
         texts = trusted.select(F.spark_partition_id().alias("doc_id"), "text")
-        packs = _map_slices(texts, _packed_words(words.rows), layout.shards, 1, top_ngrams, _PACKS)
+        packs = _map_slices(texts, _packed_words(words.rows), router, 1, top_ngrams, PACKS)
         spectrum = {f"n{count}": F.sum(F.col("spectrum")[count - 1]) for count in (1, 2, 3, 4)}
         tables, merge = {}, partial(_merge, layout)
         for level in range(order, 1, -1):
-            tables[level] = settle(_per_group(packs, ["shard"], merge, _TABLES), **spectrum)
-            packs = map_batches(tables[level].rows, partial(_continuations, layout), _PACKS)
+            counts = per_group(router.deliver(packs), ["shard"], merge, _TABLES)
+            tables[level] = settle(counts, **spectrum)
+            packs = map_batches(tables[level].rows, partial(_continuations, layout, router), PACKS)
 
         discounts = {
             level: discounts_for([table.measures[name] or 0 for name in spectrum])
@@ -121,18 +120,13 @@ class KneserNey:
             table.discard()
 
     def _losses(self, documents: DataFrame, copies: int) -> DataFrame:
-        """Each row's loss. A slice of documents asks each shard once, and gets one answer from it.
-
-        The copies of a shard divide its requests among them.
-        """
-        ask = partial(_requests, self.layout, max(self.tables))
-        requests = _map_slices(
-            documents, self.vocabulary.rows, self.layout.shards, copies, ask, f"{_PACKS}, {_SLICES}"
-        )
-        counts = union_all(table.rows.drop("spectrum") for table in self.tables.values())
-        answer = partial(_answer, self.layout.id_limit, self.unigrams, self.discounts)
-        answers = _ask_shards(counts, requests, copies, answer, f"pack binary, {_SLICES}")
-        return _per_group(answers, ["slice"], _total, _LOSSES)
+        """Each row's loss. The copies of a shard divide its requests among them."""
+        router = Router.to(self.layout.shards)
+        ask = partial(_requests, self.layout, router, max(self.tables))
+        requests = _map_slices(documents, self.vocabulary.rows, router, copies, ask, MESSAGES)
+        counts = union_all(table.rows for table in self.tables.values())
+        scorer = partial(_scorer, self.layout.id_limit, self.unigrams, self.discounts)
+        return router.ask(counts, requests, copies, scorer, _total, _LOSSES)
 
 
 def discounts_for(spectrum: Iterable[int]) -> tuple[float, ...]:
@@ -244,78 +238,65 @@ def _packed_words(words: DataFrame) -> DataFrame:
         pack = ngrams.pack(*[shard[name].to_numpy() for name in ("word", "id", "n")])
         return pa.table({"shard": shard["shard"][:1], "pack": [pack]})
 
-    return words.groupBy("shard").applyInArrow(packed, _PACKS)
+    return words.groupBy("shard").applyInArrow(packed, PACKS)
 
 
 def _map_slices(
     documents: DataFrame,
     vocabulary: DataFrame,
-    shards: int,
+    router: Router,
     copies: int,
     work: Callable[[_Slice], Columns],
     schema: str,
 ) -> DataFrame:
     """Apply ``work`` to slices of the documents, once the vocabulary has named their words."""
 
-    def rebuilt(group: tuple, rows: Iterable[Row]) -> Iterator[Columns]:
-        found = {}
-        for row in rows:
-            table = ngrams.unpack(row["pack"].as_py())
-            if not row["doc_ids"].is_valid:
-                found[row["shard"].as_py()] = table[1:]
-                continue
-            words = np.hstack([np.zeros((2, 0), np.int64), *found.values()]).take(table[1], axis=1)
-            n_tokens = row["n_tokens"].values.to_numpy()
-            yield work(_Slice(group[0], row["doc_ids"].as_py(), n_tokens, *words))
+    def rebuilt(name: bytes, answers: Iterable, memos: Iterable) -> Iterator[Columns]:
+        found = np.zeros((2, 0), np.int64)
+        for answer in answers:
+            found = _with_room(found, answer[0])
+            found[:, answer[0]] = answer[1:]
+        for doc_ids, n_tokens, texts in memos:
+            words = found.take(ngrams.unpack(texts)[1], axis=1)
+            yield work(_Slice(name, doc_ids, n_tokens, *words))
 
     # In a fixed order, a retried task forms the same slices as the attempt that it replaces.
     in_order = documents.sortWithinPartitions("doc_id", F.xxhash64("text"))
-    requests = map_texts(in_order, ["doc_id"], partial(_spelled, shards), f"{_PACKS}, {_SLICES}")
-    answers = _ask_shards(vocabulary, requests, copies, _look_up, f"{_PACKS}, {_SLICES}")
-    return _per_group(answers, ["slice"], rebuilt, schema, F.isnotnull("doc_ids"), "shard")
+    requests = map_texts(in_order, ["doc_id"], partial(_spelled, router), MESSAGES)
+    return router.ask(vocabulary, requests, copies, _look_up, rebuilt, schema)
 
 
-def _spelled(shards: int, batch: pa.RecordBatch) -> Columns:
-    """Per shard, the distinct words to look up; and one row with the texts, as places among those.
+def _spelled(router: Router, batch: pa.RecordBatch) -> Columns:
+    """Requests for a slice's distinct words; its memo has the texts, as places among those.
 
     Slices of one name have the same ids and the same distinct words, so they can share answers.
     """
     words, doc_ids = ngrams.tokens_of(batch["text"]), batch["doc_id"].to_pylist()
     hashes = words.spelling_hashes().view(np.int64)
-    asked = np.lexsort((hashes, hashes % shards))
-    hashes, places = hashes[asked], np.argsort(asked)[words.codes]
-    packs = dict(ngrams.by_shard(hashes % shards, hashes[np.newaxis]))
-    name, others = xxhash.xxh128(repr(doc_ids).encode() + hashes.tobytes()), [None] * len(packs)
-    return {
-        "shard": [name.intdigest() % shards, *packs],
-        "pack": [ngrams.pack(words.owners(), places), *packs.values()],
-        "slice": [name.digest()] * (len(packs) + 1),
-        "doc_ids": [doc_ids, *others],
-        "n_tokens": [(words.counts() + 1).tolist(), *others],
-    }
+    asked = np.lexsort((hashes, hashes % router.shards))
+    hashes, texts = hashes[asked], ngrams.pack(words.owners(), np.argsort(asked)[words.codes])
+    name = xxhash.xxh128_digest(repr(doc_ids).encode() + hashes.tobytes())
+    table = np.stack([hashes, np.arange(len(hashes))])
+    return router.requests(name, hashes % router.shards, table, doc_ids, words.counts() + 1, texts)
 
 
-def _look_up(group: tuple, rows: Iterable[Row]) -> Iterator[Columns]:
-    """Take in one shard's words, then answer with ids and counts. The texts only pass through."""
-    hashes, values = np.zeros(0, np.int64), np.array([[UNKNOWN], [0]])
-    for row in rows:
-        pack = row["pack"].as_py()
-        if not row["slice"].is_valid:
-            table = ngrams.unpack(pack)
-            hashes, values = table[0], np.hstack([table[1:], values])
-            continue
-        if not row["doc_ids"].is_valid:
-            places = ngrams.places_of(hashes, ngrams.unpack(pack)[0])
-            pack = ngrams.pack(np.arange(len(places)), *values.take(places, axis=1))
-        yield {"shard": group[:1], "pack": [pack], **_asker(row)}
-
-
-def _counted(layout: Layout, grams: np.ndarray) -> Columns:
-    """The distinct n-grams with how often each occurs, in one pack per shard."""
+def _look_up(stored: Iterable[np.ndarray]) -> Answer:
+    """Take in one shard's words, to answer with their ids and counts."""
+    # The last column is for the words that the shard does not have, whose place is -1.
+    words = np.hstack([*stored, [[0], [UNKNOWN], [0]]])
+
+    def answer(request: np.ndarray) -> tuple[np.ndarray, ...]:
+        hashes, tickets = request
+        return tickets, *words[1:].take(ngrams.places_of(words[0, :-1], hashes), axis=1)
+
+    return answer
+
+
+def _counted(layout: Layout, router: Router, grams: np.ndarray) -> Columns:
+    """The distinct n-grams with how often each occurs, in parcels for their shards."""
     table = ngrams.summed(grams, np.ones_like(grams[0]))
     numbers, shards = layout.homes(table[:-1])
-    packs = dict(ngrams.by_shard(shards, table.take(numbers, axis=1)))
-    return {"shard": list(packs), "pack": list(packs.values())}
+    return router.parcels(shards, table.take(numbers, axis=1))
 
 
 def _merge(layout: Layout, group: tuple, rows: Iterable[Row]) -> Iterator[Columns]:
@@ -328,25 +309,22 @@ def _merge(layout: Layout, group: tuple, rows: Iterable[Row]) -> Iterator[Column
 
     parts, waiting = [], 0
     for row in rows:
-        parts.append(ngrams.unpack(row["pack"].as_py()))
+        parts.append(ngrams.unpack(row["pack"]))
         waiting += parts[-1].size
         if waiting > _MERGED_AT_ONCE:
             parts, waiting = [merged(parts)], 0
     table = merged(parts)
     originals = table[-1][layout.shard_of(table[:-1]) == group[0]]
     spectrum = np.bincount(np.minimum(originals, 5), minlength=6)[1:5].tolist()
-    yield {
-        "shard": group,
-        "order": [len(table) - 1],
-        "pack": [ngrams.pack(*table)],
-        "spectrum": [spectrum],
-    }
+    yield {"shard": group, "pack": [ngrams.pack(*table)], "spectrum": [spectrum]}
 
 
-def _continuations(layout: Layout, tables: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _continuations(
+    layout: Layout, router: Router, tables: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """Count each shorter n-gram once for every distinct word before it."""
-    for row in _rows(tables):
-        yield _counted(layout, ngrams.unpack(row["pack"].as_py())[1:-1])
+    for row in rows_in(tables):
+        yield _counted(layout, router, ngrams.unpack(row["pack"])[1:-1])
 
 
 def _unigrams(
@@ -355,9 +333,9 @@ def _unigrams(
     """The vocabulary's shards with how many distinct words precede each word, and their totals."""
 
     def followers(tables: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for row in _rows(tables):
-            grams = ngrams.unpack(row["pack"].as_py())[:-1]
-            originals = grams[-1][layout.shard_of(grams) == row["shard"].as_py()]
+        for row in rows_in(tables):
+            grams = ngrams.unpack(row["pack"])[:-1]
+            originals = grams[-1][layout.shard_of(grams) == row["shard"]]
             ids, counts = np.unique(originals, return_counts=True)
             yield {"id": ids, "n": counts}
 
@@ -380,103 +358,51 @@ def _unigrams(
     return vocabulary, _Unigrams(discounts, total, share, sums["unknown"], sums["end"], rare_words)
 
 
-def _requests(layout: Layout, order: int, texts: _Slice) -> Columns:
-    """Per shard, the n-grams to score, each with its unigram count and the place of its document.
-
-    Only the first request carries the documents' ids and lengths.
-    """
+def _requests(layout: Layout, router: Router, order: int, texts: _Slice) -> Columns:
+    """The n-grams to score, each with its unigram count and, as its ticket, its text's place."""
     grams = ngrams.ending_at_each(texts.ids, texts.n_tokens, order)
     counts = np.insert(texts.counts, np.cumsum(texts.n_tokens - 1), 0)
     owners = np.repeat(np.arange(len(texts.n_tokens)), texts.n_tokens)
     table = np.vstack([grams, counts, owners]).take(np.argsort(ngrams.sort_keys(grams)), axis=1)
-    packs = dict(ngrams.by_shard(layout.shard_of(table[:order]), table))
-    others = [None] * (len(packs) - 1)
-    return {
-        "shard": list(packs),
-        "pack": list(packs.values()),
-        "slice": [texts.name] * len(packs),
-        "doc_ids": [texts.doc_ids, *others],
-        "n_tokens": [texts.n_tokens.tolist(), *others],
-    }
+    shards = layout.shard_of(table[:order])
+    return router.requests(texts.name, shards, table, texts.doc_ids, texts.n_tokens)
 
 
-def _answer(
-    id_limit: int,
-    unigrams: _Unigrams,
-    discounts: dict[int, tuple],
-    group: tuple,
-    rows: Iterable[Row],
-) -> Iterator[Columns]:
-    """Take in one shard's counts, then score its requests one pack at a time."""
-    levels = {}
-    for row in rows:
-        table = ngrams.unpack(row["pack"].as_py())
-        if order := row["order"].as_py():
-            levels[order] = _Level(table[:-1], table[-1], id_limit, discounts[order])
-            continue
-        grams, (counts, places) = table[:-2], table[-2:]
+def _scorer(
+    id_limit: int, unigrams: _Unigrams, discounts: dict[int, tuple], stored: Iterable[np.ndarray]
+) -> Answer:
+    """Take in one shard's counts, to answer with each text's loss on the n-grams it sent."""
+    levels = {
+        len(table) - 1: _Level(table[:-1], table[-1], id_limit, discounts[len(table) - 1])
+        for table in stored
+    }
+
+    def answer(request: np.ndarray) -> tuple[np.ndarray, ...]:
+        grams, (counts, places) = request[:-2], request[-2:]
         probability = unigrams.probabilities(grams[-1], counts)
         for order in sorted(levels):
             probability = levels[order].interpolate(grams[-order:], probability)
         nats = math.log1p(unigrams.rare_words) * (grams[-1] == UNKNOWN) - np.log(probability)
         losses = np.bincount(places, np.rint(nats * _UNITS_PER_NAT)).astype(np.int64)
         owners = np.flatnonzero(losses)
-        yield {"pack": [ngrams.pack(owners, losses[owners])], **_asker(row)}
+        return owners, losses[owners]
 
+    return answer
 
-def _asker(request: Row) -> Columns:
-    return {name: [request[name].as_py()] for name in ("slice", "doc_ids", "n_tokens")}
 
-
-def _total(group: tuple, answers: Iterable[Row]) -> Iterator[Columns]:
+def _total(name: bytes, answers: Iterable, memos: Iterable) -> Iterator[Columns]:
     """Add up the shards' answers to one slice, or to several slices with the very same ids."""
-    losses, n_tokens, doc_ids = np.zeros(0, np.int64), 0, None
-    for answer in answers:
-        owners, partial_losses = ngrams.unpack(answer["pack"].as_py())
-        losses = np.pad(losses, (0, max(owners.max(initial=-1) + 1 - len(losses), 0)))
-        losses[owners] += partial_losses
-        if answer["doc_ids"].is_valid:
-            doc_ids = answer["doc_ids"].values
-            n_tokens = n_tokens + answer["n_tokens"].values.to_numpy()
-    losses = np.pad(losses, (0, len(doc_ids) - len(losses)))
-    yield {"doc_id": doc_ids, "n_tokens": n_tokens, "loss": losses}
-
-
-def _ask_shards(
-    tables: DataFrame,
-    requests: DataFrame,
-    copies: int,
-    answer: Callable[[tuple, Iterable[Row]], Iterator[Columns]],
-    schema: str,
-) -> DataFrame:
-    """Stream each copy of a shard's tables, then its share of the requests, through ``answer``."""
-    both = tables.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    both = both.unionByName(
-        requests.withColumn("copy", F.pmod(F.hash("slice"), F.lit(copies))),
-        allowMissingColumns=True,
-    )
-    return _per_group(both, ["shard", "copy"], answer, schema, F.isnotnull("slice"))
-
-
-def _per_group(
-    rows: DataFrame,
-    keys: list[str],
-    work: Callable[[tuple, Iterable[Row]], Iterator[Columns]],
-    schema: str,
-    *order: object,
-) -> DataFrame:
-    """Stream each group's rows, in order, through ``work``; no group is held as a whole."""
-
-    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        groups = groupby(_rows(batches), lambda row: tuple(row[key].as_py() for key in keys))
-        for group, members in groups:
-            yield from work(group, members)
-
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_batches(in_order, each_group, schema)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-    for batch in batches:
-        for values in zip(*batch.columns):
-            yield dict(zip(batch.schema.names, values))
+    losses, n_tokens = np.zeros((1, 0), np.int64), 0
+    for owners, partial_losses in answers:
+        losses = _with_room(losses, owners)
+        np.add.at(losses[0], owners, partial_losses)
+    for doc_ids, lengths in memos:
+        n_tokens = n_tokens + lengths
+    texts = np.arange(len(doc_ids))
+    yield {"doc_id": doc_ids, "n_tokens": n_tokens, "loss": _with_room(losses, texts)[0, texts]}
+
+
+def _with_room(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The table, at least doubled by columns of zeros if it lacks one of the places."""
+    missing = places.max(initial=-1) + 1 - table.shape[1]
+    return np.pad(table, [(0, 0), (0, max(missing, table.shape[1]))]) if missing > 0 else table

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwright.llm import kneser_ney
+from fleetwright.llm import kneser_ney, routing
 from fleetwright.llm.kneser_ney import KneserNey, discounts_for
 from fleetwright.llm.quality_classifier import (
     classify_quality,
@@ -92,6 +92,22 @@ def test_sharded_scores_are_those_of_the_plain_model(spark, monkeypatch, order):
     assert dict(found) == pytest.approx(expected, rel=1e-6) and len(found) == len(expected)
 
 
+def test_scores_are_the_same_through_hubs(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_TASK", 200)
+    monkeypatch.setattr(routing, "_BUNDLE_COLUMNS", 60)
+    monkeypatch.setattr("fleetwright.llm.batches.SLICE_BYTES", 1_000)
+    trusted = documents(spark, [(n, prose(n, 80)) for n in range(40)] + ODD_ROWS)
+    asked = documents(spark, [(n, prose(n, 3 * n)) for n in range(35, 50)] + ODD_ROWS)
+
+    def scores(most_direct: int) -> list[tuple]:
+        monkeypatch.setattr(routing, "_MOST_DIRECT_SHARDS", most_direct)
+        with KneserNey.train(trusted, shard_tokens=150) as model:
+            assert 20 < model.layout.shards < 100
+            return rows_of(model.perplexities(asked.union(asked), waves=1))
+
+    assert scores(most_direct=1) == scores(most_direct=100)
+
+
 def test_millions_of_repeated_words_all_keep_their_own_counts(spark):
     numbers = F.sequence(F.col("id") * 1_000, F.col("id") * 1_000 + 999).cast("array<string>")
     texts = spark.range(2_200).select(F.array_join(numbers, " ").alias("text"))
