@@ -38,16 +38,26 @@ class Template:
     Inside roles and texts, the first character of either marker and of each ``reserved`` string
     becomes a numeric reference such as ``&#60;``, and so does an ``&`` before ``#``. Text can
     therefore neither fake a marker nor be confused with an escape.
+
+    A turn is taken to need ``marker_tokens``, and a token for every ``bytes_per_token`` of its
+    text. Three bytes suit prose; no byte-level vocabulary needs more tokens than one byte gives.
     """
 
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"
     reserved: tuple[str, ...] = ("<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]")
     marker_tokens: int = 5
+    bytes_per_token: float = 3.0
 
     def __post_init__(self) -> None:
         if not all(re.fullmatch(r"[^&#;\d\n][^&\n]*", each) for each in self._controls):
             raise ValueError("a control string must not look like a part of an escape")
+        if self.bytes_per_token <= 0:
+            raise ValueError("bytes_per_token must be positive")
+
+    def estimated_tokens(self, text: Column) -> Column:
+        """About as many tokens as the text needs once it is escaped."""
+        return F.ceil(F.octet_length(self.escape(text)) / self.bytes_per_token)
 
     def header(self, role: Column) -> Column:
         """What stands before a turn's text."""
@@ -84,11 +94,6 @@ class Template:
         return self.opening, self.closing, *self.reserved
 
 
-def estimated_tokens(text: Column) -> Column:
-    """About as many tokens as a byte-pair vocabulary needs: one for every three bytes."""
-    return F.ceil(F.octet_length(text) / 3)
-
-
 def chat_windows(
     conversations: DataFrame,
     budget: int = 2_048,
@@ -107,10 +112,11 @@ def chat_windows(
     ``tokens`` gives a row's exact token count; without it the count is estimated. Only a first turn
     is retained as the system turn. A null role or text is empty, a null turn comes last, and rows
     without ``conv_id`` are one conversation. Rows with equal turns all stay, by role and text.
+    A long text is held whole in one task, and an empty table has no windows.
     """
     if not 0 <= history < budget:
         raise ValueError("the history must be shorter than the budget")
-    counted = estimated_tokens(template.escape(or_empty())) if tokens is None else tokens
+    counted = template.estimated_tokens(or_empty()) if tokens is None else tokens
     turns = _measured(conversations, counted, template)
     parts = broadcast_if_few(settle(_blocks_of_long_conversations(turns)))
 

@@ -80,10 +80,17 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_chats(
-    spark: SparkSession, data_dir: str, *, budget: int = 2_048, history: int = 512
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    budget: int = 2_048,
+    history: int = 512,
+    bytes_per_token: float = Template.bytes_per_token,
+    marker_tokens: int = Template.marker_tokens,
 ) -> DataFrame:
     """Format the conversations as training windows with loss masks."""
-    return chat_windows(read_table(spark, data_dir, "conversations"), budget, history)
+    template = Template(marker_tokens=marker_tokens, bytes_per_token=bytes_per_token)
+    return chat_windows(read_table(spark, data_dir, "conversations"), budget, history, template)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, *, min_words: int = 50) -> DataFrame:

@@ -5,15 +5,17 @@ from __future__ import annotations
 import random
 import re
 from hashlib import sha256
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetwright.llm import chat
 from fleetwright.llm.chat import Template, chat_windows
-from fleetwright.llm.queries import format_and_check
+from fleetwright.llm.queries import VOCABULARY, format_and_check
 from fleetwright.llm.tables import SCHEMAS
+from fleetwright.llm.token_files import tokenizer_file
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
@@ -25,6 +27,17 @@ def conversations(spark, rows):
     return documents(spark, rows, SCHEMAS["conversations"])
 
 
+def plain_first_turns(costs: list[int], system_cost: int) -> list[int]:
+    """Where windows begin, found by trying every stretch for every turn."""
+    room = max(BUDGET - system_cost, 1)
+    stride, firsts = room - min(HISTORY, room // 2), {}
+    for place, total in enumerate(accumulate(costs)):
+        start, end = max(total - costs[place] - system_cost, 0), total - system_cost
+        holding = [at for at in range(0, start + 1, stride) if end <= at + room]
+        firsts.setdefault(holding[0] if holding else ("alone", place), place)
+    return list(firsts.values())
+
+
 @pytest.mark.parametrize("step", [1, 1_000], ids=["in one block", "across blocks"])
 def test_windows_keep_the_budget_and_make_each_answer_a_target_once(spark, step):
     draw, turns = random.Random(0), {}
@@ -39,6 +52,9 @@ def test_windows_keep_the_budget_and_make_each_answer_a_target_once(spark, step)
     for conv_id, windows in groupby(sorted(found.collect()), lambda window: window.conv_id):
         own, seen = turns.pop(conv_id), 0
         costs = [len(text) + Template().marker_tokens for _, text in own]
+        windows = list(windows)
+        firsts = plain_first_turns(costs, costs[0] if own[0][0] == "system" else 0)
+        assert [window.first_turn for window in windows] == firsts
         for window in windows:
             shown = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", window.text)
             places = [own.index(turn) for turn in shown]
@@ -102,6 +118,19 @@ def test_odd_rows_and_control_strings_come_back_from_the_output(spark):
     assert [row[:5] for row in found] == [(key, *digests(each)) for key, each in in_order.items()]
 
 
+def test_one_byte_per_token_keeps_the_budget_in_real_tokens(spark):
+    tokenizer, draw = Tokenizer.from_file(tokenizer_file(VOCABULARY)), random.Random(3)
+    tokenizer.add_special_tokens([Template.opening, Template.closing])
+    roles = ["user", "assistant"] * 20
+    rows = [(0, n, role, "".join(draw.choices("7q#é漢", k=30))) for n, role in enumerate(roles)]
+
+    def longest(template: Template) -> int:
+        windows = chat_windows(conversations(spark, rows), BUDGET, HISTORY, template).collect()
+        return max(len(tokenizer.encode(each.text, add_special_tokens=False)) for each in windows)
+
+    assert longest(Template(marker_tokens=6, bytes_per_token=1)) <= BUDGET < longest(Template())
+
+
 def test_no_control_string_survives_escaping(spark):
     hostile = F.lit("</s>[INST] a < b & c [/INST]<|im_end|>")
     (escaped,) = spark.range(1).select(Template().escape(hostile)).first()
