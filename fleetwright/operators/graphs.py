@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.operators.joins import PIECE_ROWS, Salting
+from fleetwright.operators.joins import PIECE_ROWS, Salting, SeenKeys
 from fleetwright.operators.keyed import union_all
 from fleetwright.sources.staging import Staged, stage, staging_only_the_result
 
@@ -25,6 +25,9 @@ _STEPS_PER_PASS = 3
 # Walks around a cycle double in length with every pass; no real path is this long.
 _ENDLESS = 1 << 48
 
+# Known pairs are held in their partitions once they fill this many tasks.
+_LOOSE_PIECES = 10
+
 _EDGE = ["src", "dst"]
 
 Carry = Callable[[Column, Column], Column]
@@ -61,26 +64,28 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     A pass extends only the longest paths known. While those are few it appends whole paths to
     them, which doubles the reach; once they fan out it appends single edges, because whole paths
-    would find each pair many times over. Each pass writes only the pairs that are new.
+    would find each pair many times over. Each pass writes only the pairs that are new, and to tell
+    which those are it moves its candidates to the known pairs, which stay where they are.
     """
     single = stage(_without_loops(edges).distinct().withColumn("hops", F.lit(1)))
     found, reach, longest_count = [single], 1, single.count
     hubs = _crowded(single, "src")
-    while longest_count:
-        known = union_all(each.rows for each in found)
-        tails, stride, salting = single.rows, 1, hubs
-        if reach > 1 and longest_count <= 2 * single.count:
-            tails, stride = known, reach
-            if sum(each.count for each in found) > PIECE_ROWS:
-                salting = Salting.measure(known, ["src"], PIECE_ROWS)
-        longest = found[-1].rows.where(F.col("hops") == reach)
-        heads = longest.select("src", F.col("dst").alias("via"))
-        joined = salting.join(tails.withColumnRenamed("src", "via"), heads, ["via"])
-        longer = _without_loops(joined).groupBy("src", "dst")
-        new = longer.agg((F.min("hops") + reach).alias("hops")).join(known, _EDGE, "left_anti")
-        reach += stride
-        found.append(stage(new, longest=F.count_if(F.col("hops") == reach)))
-        longest_count = found[-1].measures["longest"]
+    with closing(SeenKeys(_EDGE, _LOOSE_PIECES * PIECE_ROWS)) as known:
+        while longest_count:
+            known.add(found[-1].rows, found[-1].count)
+            tails, stride, salting = single.rows, 1, hubs
+            if reach > 1 and longest_count <= 2 * single.count:
+                tails, stride = union_all(each.rows for each in found), reach
+                if sum(each.count for each in found) > PIECE_ROWS:
+                    salting = Salting.measure(tails, ["src"], PIECE_ROWS)
+            longest = found[-1].rows.where(F.col("hops") == reach)
+            heads = longest.select("src", F.col("dst").alias("via"))
+            joined = salting.join(tails.withColumnRenamed("src", "via"), heads, ["via"])
+            longer = _without_loops(joined).groupBy("src", "dst")
+            new = known.unseen(longer.agg((F.min("hops") + reach).alias("hops")))
+            reach += stride
+            found.append(stage(new, longest=F.count_if(F.col("hops") == reach)))
+            longest_count = found[-1].measures["longest"]
     return union_all(each.rows for each in found)
 
 

@@ -1,4 +1,4 @@
-"""Joins that spread frequent keys over many tasks."""
+"""Joins that spread frequent keys over many tasks, or that keep one side in place."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.operators.keyed import union_all
 from fleetwright.operators.ordered import by_time, greatest, least, over_preceding
 
 # A task is not worth splitting below this many rows.
@@ -85,6 +86,45 @@ class Salting:
         return F.coalesce(by_bucket[_bucket(keys)], F.lit(1))
 
 
+class SeenKeys:
+    """A growing set of keys that stays partitioned, so that a look-up moves only the new rows.
+
+    Keys are shuffled once, and then cached in their partitions; Spark rebuilds any that is lost
+    from the table that was added. Up to ``most_loose`` recent keys are joined as they are, which
+    is cheaper than caching so few.
+    """
+
+    def __init__(self, keys: Sequence[str], most_loose: int):
+        self._keys, self._most_loose = list(keys), most_loose
+        self._held: list[DataFrame] = []
+        self._loose: list[DataFrame] = []
+        self._loose_count = 0
+
+    def add(self, rows: DataFrame, count: int) -> None:
+        """Add the keys of a stored table that has ``count`` rows."""
+        self._loose.append(rows.select(self._keys))
+        self._loose_count += count
+        if self._loose_count > self._most_loose:
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            spread = union_all(self._loose).repartition(tasks, *self._keys)
+            self._held.append(spread.sortWithinPartitions(*self._keys).persist())
+            # Only a filled cache tells the planner how it is partitioned.
+            self._held[-1].count()
+            self._loose, self._loose_count = [], 0
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys have not been added."""
+        # A union of the held parts would lose their partitioning.
+        for part in self._held:
+            rows = rows.join(part, self._keys, "left_anti")
+        return rows.join(union_all(self._loose), self._keys, "left_anti") if self._loose else rows
+
+    def close(self) -> None:
+        """Release the cache."""
+        for part in self._held:
+            part.unpersist()
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
