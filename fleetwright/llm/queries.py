@@ -173,11 +173,9 @@ def warc_round_trip(
     """Archive the pages as WARC files, and read back each one's payload size, digest and type."""
     folder = folder or new_folder(spark, "warc").path
     write_warc(read_table(spark, data_dir, "pages"), folder, captured_at, min_revisit_bytes)
-    digested = read_warc(spark, folder).records.withColumns(
-        {"size": F.octet_length("payload").cast("long"), "digest": F.sha1("payload")}
-    )
-    narrow = settle(digested.drop("payload", "fields", "url")).rows
-    return resolve_revisits(narrow, "page_id", "size", "digest").select(
+    size = F.octet_length("payload").cast("long").alias("size")
+    archive = read_warc(spark, folder, content=[size, F.sha1("payload").alias("digest")])
+    return resolve_revisits(archive.records, "page_id", "size", "digest").select(
         "page_id",
         F.col("original.size").alias("payload_bytes"),
         F.col("original.digest").alias("payload_digest"),
@@ -188,7 +186,7 @@ def warc_round_trip(
 
 def warc_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all WARC files under a folder, and list the bytes that had to be quarantined."""
-    return read_warc(spark, data_dir).gaps
+    return read_warc(spark, data_dir, content=[]).gaps
 
 
 def infilling_round_trip(

@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -22,7 +22,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwright.llm import warc_records
@@ -64,7 +64,7 @@ class Archive:
 
     Both tables give a ``file``, and an ``offset`` and ``length`` in it; together they account for
     every byte. ``records`` adds ``record_type``, ``record_id``, ``url``, ``refers_to``,
-    ``page_id``, all header ``fields`` and the ``payload``. ``gaps`` adds the ``reason``.
+    ``page_id`` and the content that was asked for. ``gaps`` adds the ``reason``.
     """
 
     records: DataFrame
@@ -107,12 +107,20 @@ def write_warc(
         files.rows.write.parquet(f"{folder}/manifest")
 
 
-def read_warc(spark: SparkSession, folder: str, range_bytes: int = 64 << 20) -> Archive:
+def read_warc(
+    spark: SparkSession,
+    folder: str,
+    range_bytes: int = 64 << 20,
+    content: Sequence[Column | str] = ("fields", "payload"),
+) -> Archive:
     """Read the files in a folder's manifest, or else all ``.warc`` and ``.warc.gz`` files under it.
 
     A record must have a version line, the mandatory fields, its stated length, and the right gzip
     checksum and digest. The result does not depend on ``range_bytes``. A gzip member is held whole
     in one task, so files should have one per record, as the standard recommends.
+
+    ``content`` lists the columns to keep of a record's header ``fields`` and its ``payload``. They
+    are computed while reading, so an audit or an extraction stores no second copy of the archive.
     """
     root = Location(spark, folder)
     if (root / "manifest").exists():
@@ -126,15 +134,17 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = 64 << 20) ->
     uri, schema = root.uri(), ", ".join(map(" ".join, _ENTRY_COLUMNS.items()))
     read = map_batches(one_each, lambda batches: _read_ranges(batches, uri, range_bytes), schema)
 
-    entries = _outermost(settle(read).rows)
     place, fields = ["file", "offset", "length"], F.col("fields")
-    records = entries.where(F.isnull("reason")).select(
+    described = read.select(
         *place,
+        "range_start",
+        "reason",
         *[fields[field].alias(name) for name, field in _FIELD_COLUMNS.items()],
         fields["warc-page-id"].try_cast("bigint").alias("page_id"),
-        "fields",
-        "payload",
+        *content,
     )
+    entries = _outermost(settle(described).rows)
+    records = entries.where(F.isnull("reason")).drop("range_start", "reason")
     return Archive(records, entries.where(F.isnotnull("reason")).select(*place, "reason"))
 
 
@@ -250,7 +260,6 @@ def _outermost(entries: DataFrame) -> DataFrame:
         .withColumn("covered", F.max("end").over(earlier))
         .where("first < covered")
     )
-    found = settle(overlapped.select("file", "range_start", "covered"))
-    return entries.join(found.rows, ["file", "range_start"], "left").where(
-        F.col("offset") >= F.zeroifnull("covered")
-    )
+    found = settle(overlapped.select("file", "range_start", "covered")).rows
+    same_range = [entries[name] == found[name] for name in ("file", "range_start")]
+    return entries.join(found, [*same_range, entries["offset"] < found["covered"]], "left_anti")
