@@ -170,7 +170,9 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = with_text_bytes(html, ["page_id", url]).withColumn("size", F.octet_length("text"))
     is_large, capture = F.col("size") >= min_revisit_bytes, F.struct("page_id", "url")
     # A cheap second hash finds a row again, and tells apart forged payloads of equal SHA-1.
-    large, content = rows.where(is_large).withColumn("hash", F.xxhash64("text")), ["sha1", "hash"]
+    # Small payloads have none, so they match no copy and can share a scan with the unique ones.
+    rows = rows.withColumn("hash", F.when(is_large, F.xxhash64("text")))
+    large, content = rows.where(is_large), ["sha1", "hash"]
 
     narrow = settle(large.withColumn("sha1", F.unhex(F.sha1("text"))).drop("text"))
     repeated = settle(
@@ -182,8 +184,7 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     originals = repeated.select("*", "original.*").select(copies.columns)
     row = F.struct("hash", "page_id", "url")
     parts = [
-        rows.where(~is_large),
-        not_among(large, row, copies.select(row)),
+        not_among(rows, row, copies.select(row)),
         among(large, row, originals.select(row)).distinct(),
         copies.exceptAll(originals).withColumn("text", F.lit(b"")),
     ]

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fleetwright.llm import warc_records
 from fleetwright.llm.queries import warc_gaps, warc_round_trip
@@ -136,6 +137,15 @@ def test_an_archive_inside_a_record_is_only_its_payload(spark, tmp_path, range_b
     ]
 
 
+def test_only_the_wanted_content_is_stored(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(record(1, False, b"abc") + b"junk" + record(2, True, b""))
+    archive = read_warc(spark, str(tmp_path), content=[F.octet_length("payload").alias("size")])
+    assert rows_of(archive.records, "page_id", "size") == [(1, 3), (2, 0)]
+    assert rows_of(archive.gaps, "length", "reason") == [(4, "no version line")]
+    stored = spark.read.parquet(*archive.records.inputFiles(), mergeSchema=True)
+    assert "size" in stored.columns and not {"payload", "fields"} & set(stored.columns)
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_odd_pages_survive_a_round_trip(spark, tmp_path, compress):
     long, tricky = "<p>漢</p>" * 600_000, "\r\n\r\nWARC/1.1\r\n\x00"
