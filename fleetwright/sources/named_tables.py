@@ -37,7 +37,8 @@ class NamedTable:
     def replace(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, or replace it wholly. They may be read from it.
 
-        Other sessions see the old version until they refresh the table. If the columns change, the
+        Other sessions see the old version until they refresh the table. New columns at the end are
+        added in place, and are null until the switch. If the columns change in any other way, the
         name is dropped and registered again; should that fail, the old version gets it back.
         """
         old = self._description() if self.exists() else None
@@ -47,7 +48,9 @@ class NamedTable:
         rows.write.parquet(folder)
         if old is None:
             self._register(folder, rows.schema)
-        elif self.read().dtypes == rows.dtypes:
+        elif (known := self.read().dtypes) == rows.dtypes[: len(known)]:
+            if gained := rows.schema[len(known) :].toNullable():
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({gained.toDDL()})")
             escaped = re.sub(r"(['\\])", r"\\\1", folder)
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{escaped}'")
         else:

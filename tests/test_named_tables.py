@@ -51,6 +51,18 @@ def test_after_a_failed_replace_the_name_gives_the_old_rows(spark, table, monkey
     assert rows_of(spark.table(table.name)) == [(0,), (1,)]
 
 
+def test_gaining_a_column_never_takes_the_name_or_its_properties_away(spark, table):
+    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ('team' = 'billing')")
+    wider = spark.range(5, 6).withColumn("a note", F.lit("new"))
+    with stopping(SparkSession, "sql", after_calls=2):
+        table.replace(wider)
+    assert rows_of(spark.table(table.name)) == [(0, None), (1, None)]
+
+    table.replace(wider)
+    assert rows_of(spark.table(table.name)) == [(5, "new")]
+    assert ("team", "billing") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {table.name}"))
+
+
 def test_a_table_that_someone_else_made_is_left_alone(spark, tmp_path):
     spark.range(1).write.saveAsTable("foreign_table")
     with pytest.raises(ValueError, match="not replaced"):
