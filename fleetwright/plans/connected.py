@@ -16,10 +16,12 @@ from fleetwright.plans.defaults import settings_of
 from fleetwright.plans.metadata.harvest import harvest_database
 from fleetwright.plans.mirroring import delta, onboarding, sync
 from fleetwright.plans.mirroring.control import CONNECTION_ROUTES, ControlTable, sync_entries
+from fleetwright.plans.movement import exports
 from fleetwright.plans.movement.transfers import SliceTransfer
 from fleetwright.plans.sessions import polling
 from fleetwright.plans.sessions.snapshots import BUSY_USER_SESSIONS, LONG_QUERY_SECONDS
 from fleetwright.sources.connections import Connections
+from fleetwright.sources.formats import FOLDER_FORMATS, named_format
 from fleetwright.sources.landing import literal_table
 
 
@@ -107,6 +109,28 @@ def transfer_slices(
     return literal_table(spark, [(destination, added)], "destination string, added_rows bigint")
 
 
+def load_collection(
+    spark: SparkSession,
+    connections: str,
+    *,
+    source: str,
+    folder: str | None = None,
+    key: str = "id",
+    lowest: int | None = None,
+    highest: int | None = None,
+    step: int = exports.DEFAULT_KEY_STEP,
+    writer: str = "json",
+    writer_options: Sequence[str] = (),
+) -> DataFrame:
+    """Load a table's rows as documents, into a folder or by a connector; count each key range."""
+    if (writer in FOLDER_FORMATS) == (folder is None):
+        raise ValueError(f"{sorted(FOLDER_FORMATS)} need a folder, and connectors take none")
+    table = Connections.load(spark, connections).table(source)
+    chosen = named_format(writer, settings_of(writer_options))
+    collection = exports.load_documents(table, key, lowest, highest, folder, step, chosen)
+    return exports.range_report(collection, step, origin=lowest or 0)
+
+
 def poll_sessions(
     spark: SparkSession,
     connections: str,

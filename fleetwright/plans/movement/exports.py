@@ -19,6 +19,7 @@ from fleetwright.functions.times import (
 )
 from fleetwright.operators.keyed import distinct_by_folder
 from fleetwright.sources.connectors import ConnectorTable
+from fleetwright.sources.databases import DatabaseTable
 from fleetwright.sources.formats import JSON_LINES, FileFormat, delimited
 from fleetwright.sources.slices import Source, rows_during
 from fleetwright.sources.tables import (
@@ -80,7 +81,7 @@ def read_hours(exports: SnapshotTable) -> DataFrame:
 
 
 def load_documents(
-    table: DataFrame,
+    table: DataFrame | DatabaseTable,
     key: str,
     lowest: int | None,
     highest: int | None,
@@ -93,8 +94,11 @@ def load_documents(
     ``writer`` names the format and its options. Under ``collection_path``, folders hold whole
     ranges of ``step`` keys; without a path, the options must name the collection, as those of a
     document store's connector do. Documents that the collection has already are skipped, so a
-    restart completes the ranges that are missing or were cut short.
+    restart completes the ranges that are missing or were cut short. A database sends only the
+    wanted keys, divided evenly among its connections.
     """
+    if isinstance(table, DatabaseTable):
+        table = table.covering(key, lowest, highest)
     if lowest is not None:
         table = table.where(F.col(key) >= lowest)
     if highest is not None:
@@ -124,6 +128,19 @@ def with_key_range(
     return rows.withColumn("range_no", floor_div(F.col(key), step) - skipped - is_before_shift)
 
 
+def range_report(collection: Documents, step: int = DEFAULT_KEY_STEP, origin: int = 0) -> DataFrame:
+    """How many ``documents`` each key range of a collection holds, and its first and last id."""
+    return (
+        with_key_range(collection.read(), "_id", step, origin)
+        .groupBy("range_no")
+        .agg(
+            F.count("*").alias("documents"),
+            F.min("_id").alias("first_id"),
+            F.max("_id").alias("last_id"),
+        )
+    )
+
+
 def _opens_within(interval_name: str, start: datetime | None, end: datetime | None) -> bool:
     opens = datetime.strptime(interval_name.partition("_")[0], "%Y-%m-%dT%H-%M-%S")
     return (start or datetime.min) <= opens < (end or datetime.max)

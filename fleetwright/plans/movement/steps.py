@@ -85,15 +85,7 @@ def key_range_load(
     payments = read_table(spark, data_dir, "payments")
     highest = None if max_id is None else max_id - 1
     collection = exports.load_documents(payments, "id", min_id, highest, path, step)
-    return (
-        exports.with_key_range(collection.read(), "_id", step, origin=min_id or 0)
-        .groupBy("range_no")
-        .agg(
-            F.count("*").alias("documents"),
-            F.min("_id").alias("first_id"),
-            F.max("_id").alias("last_id"),
-        )
-    )
+    return exports.range_report(collection, step, origin=min_id or 0)
 
 
 def document_export(

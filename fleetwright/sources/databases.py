@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_BATCH_SIZE = 1_000
 
+Bound = int | datetime | None
+
 _FETCH_SIZE = 10_000
 _EVERY_ROW = "1 = 1"
 _CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
@@ -333,12 +335,12 @@ class DatabaseTable:
         """The rows of the table, in parallel ranges of ``key`` if one is given."""
         return self.database.read(self.name, key)
 
-    def covering(self, time: str, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The rows whose ``time`` lies from ``start`` to ``end``, in parallel ranges of it."""
-        bounds = [*self._compared(">=", {time: start}), *self._compared("<=", {time: end})]
-        return self.database.read(self.name, time, " AND ".join(bounds) or _EVERY_ROW)
+    def covering(self, column: str, start: Bound, end: Bound) -> DataFrame:
+        """The rows whose time or key lies from ``start`` to ``end``, in parallel ranges of it."""
+        bounds = [*self._compared(">=", {column: start}), *self._compared("<=", {column: end})]
+        return self.database.read(self.name, column, " AND ".join(bounds) or _EVERY_ROW)
 
-    def beyond(self, key: str, marks: Mapping[str, int | datetime | None]) -> DataFrame:
+    def beyond(self, key: str, marks: Mapping[str, Bound]) -> DataFrame:
         """The rows in which any column exceeds its non-null mark, in parallel ranges of ``key``."""
         exceeded = " OR ".join(self._compared(">", marks))
         return self.database.read(self.name, key, exceeded or f"NOT ({_EVERY_ROW})")
@@ -352,7 +354,7 @@ class DatabaseTable:
         (key,) = keys
         self.database.upsert(rows, self.name, key)
 
-    def _compared(self, operator: str, values: Mapping[str, int | datetime | None]) -> list[str]:
+    def _compared(self, operator: str, values: Mapping[str, Bound]) -> list[str]:
         syntax = self.database.syntax
         return [
             f"{syntax.quoted(column)} {operator} {syntax.literal(value)}"

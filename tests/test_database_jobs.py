@@ -9,11 +9,13 @@ import pytest
 
 from fleetwright import cli
 from fleetwright.functions.times import MINUTE, WEEK
+from fleetwright.plans.connected import load_collection
 from fleetwright.plans.mirroring.control import ControlTable
 from fleetwright.plans.mirroring.onboarding import NewTable, onboard_tables
 from fleetwright.plans.movement.transfers import SliceTransfer
 from fleetwright.sources.connections import Connections
 from fleetwright.sources.databases import Database
+from fleetwright.sources.tables import AppendTable
 from tests.support import at, new_database, rows_of, rows_scanned, stopping, values_of
 
 COLUMNS = """(
@@ -95,6 +97,28 @@ def test_a_transfer_says_which_connection_failed_and_why(spark, shop):
         replace(transfer, columns=["id", "note"])
 
 
+def test_a_key_range_is_divided_evenly_and_filtered_at_the_source(shop):
+    wanted = shop.table("shop", "orders").covering("id", 0, 9)
+    assert values_of(wanted.selectExpr("spark_partition_id() AS task"), "task") == [0, 1, 2]
+    assert rows_scanned(wanted) == 3
+
+
+@pytest.mark.parametrize("writer", ["json", "orc"])
+def test_overlapping_loads_of_a_collection_add_each_row_once(spark, shop, tmp_path, writer):
+    file, folder = tmp_path / "connections.toml", f"{tmp_path}/orders"
+    file.write_text(f'[main]\nurl = "{shop.url}"')
+
+    def load(**options) -> list[tuple]:
+        options = {"source": "main:shop.orders", "step": 5, "writer": writer} | options
+        return rows_of(load_collection(spark, str(file), **options))
+
+    assert load(folder=folder, lowest=2, highest=3) == [(0, 2, 2, 3)]
+    assert load(folder=folder) == [(-1, 1, -1, -1), (0, 2, 2, 3), (1, 1, 9, 9)]
+    assert rows_of(AppendTable(spark, folder).read(), "_id", "note", "amount", "changed") == ORDERS
+    with pytest.raises(ValueError, match="need a folder"):
+        load()
+
+
 def test_a_connections_file_takes_secrets_from_the_environment(spark, tmp_path, monkeypatch):
     # The password is made up for this test.
     monkeypatch.setenv("SHOP_PASSWORD", "swordfish")
@@ -127,6 +151,8 @@ def test_the_command_line_onboards_syncs_transfers_and_harvests(spark, shop, tmp
     mirror.execute(f"CREATE TABLE hourly {COLUMNS}")
     ends = "--source main:shop.orders --destination mirror:hourly"
     assert values_of(run("transfer_slices", f"{ends} --time changed {now}"), "added_rows") == [4]
+    loaded = run("load_collection", f"--source mirror:hourly --folder {tmp_path}/docs --lowest 0")
+    assert rows_of(loaded) == [(0, 3, 2, 9)]
     assert run("harvest_catalog", f"--server main {work}").count() == 4
 
     file.write_text('[down]\nurl = "jdbc:derby:memory:nowhere"')
