@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright.plans.defaults import work_folder
 from fleetwright.plans.metadata import catalog, dependencies, lineage
-from fleetwright.sources.landing import read_table
+from fleetwright.sources.landing import LandedTable, read_table
 
 _MIRRORED_TABLES = ("ledger", "payments", "access_log")
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Upsert one record per table of the latest harvest into the catalog, and return it."""
-    harvests = read_table(spark, data_dir, "catalog_columns")
+    harvests = LandedTable(spark, data_dir, "catalog_columns")
     return catalog.ingest(harvests, f"{work_folder(spark, work_dir)}/catalog").catalog.read()
 
 
@@ -75,4 +75,4 @@ def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.latest_harvest(read_table(spark, data_dir, "catalog_columns"))
+    return catalog.latest_harvest(LandedTable(spark, data_dir, "catalog_columns"))

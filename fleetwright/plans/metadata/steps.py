@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright.plans.metadata import catalog, lineage
-from fleetwright.sources.landing import read_table
+from fleetwright.sources.landing import LandedTable, read_table
 
 
 def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the records of the latest harvest alone, without tables that only the catalog has."""
-    harvests = read_table(spark, data_dir, "catalog_columns")
+    harvests = LandedTable(spark, data_dir, "catalog_columns")
     return catalog.table_records(catalog.latest_harvest(harvests))
 
 

@@ -113,8 +113,9 @@ def extract_voucher_revenue(
 ) -> DataFrame:
     """Replace the revenue date's sales in a table kept by date, and return them as stored."""
     day = revenue_date(run_time, day_offset)
-    table = SnapshotTable(ledger.sparkSession, table_path, by_day("revenue_date"))
-    table.replace_partitions(voucher_sales(ledger, day), [day.isoformat()])
+    sales = voucher_sales(ledger, day)
+    table = SnapshotTable(sales.sparkSession, table_path, by_day("revenue_date"))
+    table.replace_partitions(sales, [day.isoformat()])
     return table.read([day.isoformat()])
 
 

@@ -12,7 +12,7 @@ from fleetwright.functions.times import DAY, WEEK, round_down
 from fleetwright.operators.keyed import union_with_origin
 from fleetwright.plans.defaults import RUN_TIME, named_table, work_folder
 from fleetwright.plans.movement import balances, copies, exports, feeds, ledger, traffic
-from fleetwright.sources.landing import LandedTable, read_table
+from fleetwright.sources.landing import LandedTable, read_polls, read_table
 from fleetwright.sources.locations import Location
 from fleetwright.sources.tables import SnapshotTable, by_day
 
@@ -164,8 +164,8 @@ def voucher_revenue_extract(
 ) -> DataFrame:
     """Extract the voucher sales of the run's revenue date into a table kept by date."""
     path = f"{work_folder(spark, work_dir)}/voucher_revenue"
-    rows = read_table(spark, data_dir, "ledger")
-    return ledger.extract_voucher_revenue(rows, run_time, path, day_offset)
+    bookings = LandedTable(spark, data_dir, "ledger")
+    return ledger.extract_voucher_revenue(bookings, run_time, path, day_offset)
 
 
 def voucher_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,27 +195,33 @@ def feed_produce(
     spark: SparkSession,
     data_dir: str,
     *,
+    since: datetime | None = None,
     run_time: datetime = RUN_TIME,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Append a sentence per landed JSON response to each of two text feeds; return the lines."""
-    return _produced_feeds(spark, data_dir, run_time, work_dir).lines()
+    return _produced_feeds(spark, data_dir, since, run_time, work_dir).lines()
 
 
 def feed_consume(
     spark: SparkSession,
     data_dir: str,
     *,
+    since: datetime | None = None,
     run_time: datetime = RUN_TIME,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Bring both text feeds up to date and flatten their lines into one list, info first."""
-    return _produced_feeds(spark, data_dir, run_time, work_dir).consume()
+    return _produced_feeds(spark, data_dir, since, run_time, work_dir).consume()
 
 
 def _produced_feeds(
-    spark: SparkSession, data_dir: str, run_time: datetime, work_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime | None,
+    run_time: datetime,
+    work_dir: str | None,
 ) -> feeds.Feeds:
     outputs = feeds.Feeds(spark, f"{work_folder(spark, work_dir)}/feeds")
-    outputs.produce(read_table(spark, data_dir, "collector_lines"), run_time)
+    outputs.produce(read_polls(spark, data_dir, "collector_lines", since), run_time)
     return outputs

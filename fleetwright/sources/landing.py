@@ -2,8 +2,8 @@
 
 Spark cannot skip Parquet row groups by a zone-less timestamp, so a time filter on a flat table
 reads all of it. A large table should therefore be landed in day folders, named like
-``COLUMN_day=2023-08-19`` after the date of a timestamp column, and nested if there are several.
-Jobs that want a stretch of that time then open only its days.
+``COLUMN_day=2023-08-19`` after the day of a timestamp or date column, and nested if there are
+several. Jobs that want a stretch of that time then open only its days.
 """
 
 from __future__ import annotations
@@ -68,6 +68,14 @@ class LandedTable:
             wanted &= day <= timestamp(end).cast("date")
         return self._presented(self._stored.where(wanted))
 
+    def last_day(self, time: str) -> DataFrame:
+        """At least the rows of the latest day on which ``time`` falls: those of its folder."""
+        if time not in self.folder_times:
+            return self.read()
+        day = F.col(time + _DAY_SUFFIX).cast("date")
+        (latest,) = self._stored.agg(F.max(day)).first()
+        return self._presented(self._stored.where(day == F.lit(latest)))
+
     def read_files(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some of the table's files."""
         if not paths:

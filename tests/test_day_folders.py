@@ -8,9 +8,10 @@ from datetime import timedelta
 import pytest
 
 from fleetwright.functions.times import DAY, HOUR, MINUTE
+from fleetwright.plans.metadata.catalog import latest_harvest
 from fleetwright.plans.mirroring.control import SyncEntry
 from fleetwright.plans.mirroring.delta import extract_delta
-from fleetwright.plans.movement import copies
+from fleetwright.plans.movement import copies, feeds
 from fleetwright.registry import ready_made
 from fleetwright.sources import tables
 from fleetwright.sources.landing import LandedTable, read_polls, read_table
@@ -22,6 +23,7 @@ from tests.support import (
     rows_scanned,
     side_by_side,
     sql_beside,
+    values_of,
     without_adaptive_plans,
 )
 
@@ -33,6 +35,8 @@ LAYOUTS = {
     "payments": ["payment_date"],
     "access_log": ["date_created"],
     "db_probes": ["probe_ts"],
+    "collector_lines": ["captured_at"],
+    "catalog_columns": ["harvested_on"],
 }
 
 
@@ -119,6 +123,60 @@ def test_an_hourly_job_scans_one_day(session, folders, monkeypatch, name, option
     assert (written[0].count(), rows_scanned(written[0])) == (rows, PER_DAY)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """All rows that are written to tables, in the order of the writes."""
+    seen, write = [], tables._write
+    monkeypatch.setattr(tables, "_write", lambda rows, *to: seen.append(rows) or write(rows, *to))
+    return seen
+
+
+def test_the_revenue_extract_scans_one_day(session, folders, written):
+    flat, by_day = (ready_made()["voucher_revenue_extract"](session, each) for each in folders)
+    assert rows_of(by_day) == rows_of(flat) and by_day.count() == PER_DAY
+    assert list(map(rows_scanned, written)) == [len(TIMES), PER_DAY]
+
+
+def test_archiving_reads_expired_days_and_rewrites_only_the_divided_one(
+    session, folders, written, tmp_path
+):
+    source = tables.SnapshotTable(session, f"{tmp_path}/source", tables.by_day("payment_date"))
+    source.create(read_table(session, folders[0], "payments"))
+    copies.archive_and_purge(source, "id", "payment_date", at("08-10 00:30"), f"{tmp_path}/old")
+    _, archived, rewritten = written
+    assert (archived.count(), rows_scanned(archived)) == (2 * PER_DAY + 2, 3 * PER_DAY)
+    assert (rewritten.count(), rows_scanned(rewritten)) == (PER_DAY - 2, PER_DAY)
+    assert values_of(source.read(), "id") == list(range(2 * PER_DAY + 2, len(TIMES)))
+
+
+def test_only_the_latest_harvest_is_scanned(session, tmp_path):
+    column = {"table_schema": "s", "table_name": "t", "column_name": "c", "ordinal_position": 1}
+    harvests = [column | {"harvested_on": time.date()} for time in TIMES[:: PER_DAY // 2]]
+    flat, by_day = (
+        latest_harvest(LandedTable(session, folder, "catalog_columns"))
+        for folder in land(session, {"catalog_columns": harvests}, tmp_path)
+    )
+    assert rows_of(by_day) == rows_of(flat)
+    assert (values_of(by_day, "harvested_on"), rows_scanned(by_day)) == ([TIMES[-1].date()], 2)
+
+
+def test_feeds_are_produced_from_the_days_since_alone(session, tmp_path, monkeypatch):
+    # The response is made up for this test.
+    item = '{"items": [{"name": "a", "category": "b", "kind": "c", "instructions": "d"}]}'
+    response = {"conn_id": "feed", "kind": "feed", "line_no": 1, "line": item}
+    lines = [response | {"captured_at": time} for time in TIMES[::PER_DAY]]
+    _, by_day = land(session, {"collector_lines": lines}, tmp_path)
+    offered, parse = [], feeds.first_items
+    monkeypatch.setattr(feeds, "first_items", lambda rows: offered.append(rows) or parse(rows))
+
+    def sentences(since: str) -> int:
+        options = {"since": at(since), "work_dir": f"{tmp_path}/work"}
+        return ready_made()["feed_produce"](session, by_day, **options).count()
+
+    assert [sentences("08-19 00:00"), sentences("08-17 00:00")] == [2, 6]
+    assert list(map(rows_scanned, offered)) == [1, 3]
+
+
 def test_deliveries_add_to_a_layout_but_cannot_change_it(spark, tmp_path):
     undated = write_tables({"payments": [{"id": 1}]}, tmp_path / "flat")
     rows = read_table(spark, undated, "payments")
@@ -144,7 +202,15 @@ def comparisons(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "case",
-    "mirror_sync delta_extract access_log_replicate stream_mirror stream_interval_export".split(),
+    [
+        "mirror_sync",
+        "delta_extract",
+        "access_log_replicate",
+        "catalog_ingest",
+        "feed_produce",
+        "stream_mirror",
+        "stream_interval_export",
+    ],
 )
 def test_jobs_give_on_day_folders_what_their_sql_gives_on_flat_tables(comparisons, case):
     assert comparisons[case].result()
