@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwright.functions.times import MINUTE
+from fleetwright.plans.metadata import harvest
 from fleetwright.plans.metadata.harvest import harvest_columns, harvest_database, in_portable_terms
 from fleetwright.plans.mirroring.control import ControlTable, SyncEntry
 from fleetwright.plans.mirroring.delta import extract_delta, first_page, list_page
@@ -182,6 +185,23 @@ def test_a_harvest_is_read_by_several_tasks(database):
     assert rows_per_task(harvest_columns(database, date(2023, 8, 19))) == [8, 8, 8]
 
 
+def test_a_harvest_visits_only_a_few_system_rows_per_table(spark):
+    database, tables = new_database(spark), 400
+    names = [f"s{n % 10}.t{n}" for n in range(tables)]
+    database.execute(*[f"CREATE TABLE {name} (a INT PRIMARY KEY, b INT)" for name in names])
+    with closing(database._connect()) as connection:
+        statement = connection.createStatement()
+        statement.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        halfway = database.syntax.one_row_after.format(tables)
+        bound = f"SELECT TABLENAME FROM {harvest._DERBY_COLUMNS} ORDER BY TABLENAME {halfway}"
+        with closing(statement.executeQuery(bound)) as found:
+            assert found.next()
+        report = statement.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+        assert report.next()
+        seen = sum(map(int, re.findall(r"Rows seen = (\d+)", report.getString(1))))
+    assert 2 * tables <= seen <= 30 * tables
+
+
 def test_an_unreachable_server_is_left_out(spark, database, caplog):
     servers = {"up": database, "down": Database(spark, "jdbc:derby:memory:nowhere")}
     assert list(read_from_each(servers, "bookings").tables) == ["up"]
