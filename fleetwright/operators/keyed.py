@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 _REPEAT_BUCKETS = 1 << 22
 _TASK_ROWS = 500_000
+_SHARES_PER_TASK = 8
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -47,23 +48,29 @@ def distinct_by_folder(
 ) -> DataFrame:
     """``rows.distinct()``, gathered for writing by ``folder``, in one shuffle of the wide rows.
 
-    Equal rows must have equal keys. A first pass over the keys tells among how many tasks to share
-    a folder. Only a row with more copies than fit a task is thinned out before that shuffle; such
-    rows are found by 22-bit hashes, which bounds their broadcast.
+    Equal rows must have equal keys. A first pass over the keys tells how many tasks it takes to
+    keep each under ``task_rows``, and into how many shares to cut a folder. A task gets a range of
+    neighbouring shares, so tasks are even and a folder has few files.
+
+    Only a row with more copies than fit a task is thinned out before that shuffle; such rows are
+    found by 22-bit hashes, which bounds their broadcast.
     """
     copies = rows.groupBy(folder.alias("_folder"), key).agg(F.count("*").alias("_copies"))
     sizes = copies.groupBy("_folder").agg(
         F.sum("_copies").alias("all"), F.max("_copies").alias("one")
     )
-    fullest, most_copies = (each or 1 for each in sizes.agg(F.max("all"), F.max("one")).first())
+    counts = sizes.agg(F.sum("all"), F.max("all"), F.max("one")).first()
+    total, fullest, most_copies = (each or 1 for each in counts)
     if most_copies > task_rows:
         bucket = F.pmod(F.hash(key), F.lit(_REPEAT_BUCKETS))
         crowded = copies.where(F.col("_copies") > task_rows).select(bucket.alias("_crowded"))
         hot = F.broadcast(crowded.distinct()), bucket == F.col("_crowded")
         rows = rows.join(*hot, "left_anti").union(rows.join(*hot, "left_semi").distinct())
-    share = F.pmod(F.xxhash64(key), F.lit(math.ceil(fullest / task_rows)))
-    placed = rows.withColumns({"_folder": folder, "_share": share}).repartition("_folder", "_share")
-    return placed.distinct().drop("_folder", "_share")
+    # Tasks are planned half full, since their bounds are estimated and cannot divide a share.
+    tasks = max(math.ceil(2 * total / task_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    shares = math.ceil(fullest * _SHARES_PER_TASK / task_rows)
+    place = {"_folder": folder, "_share": F.pmod(F.xxhash64(key), F.lit(shares))}
+    return rows.withColumns(place).repartitionByRange(tasks, *place).distinct().drop(*place)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:

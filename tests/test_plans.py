@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
@@ -116,3 +117,12 @@ def test_repeats_of_most_rows_cost_no_second_shuffle_and_those_of_one_no_large_t
     while node.nodeName() != "Exchange":
         node = node.children().head()
     assert node.metrics().apply("shuffleRecordsWritten").value() < 300
+
+
+@pytest.mark.parametrize("folder", ["0", "id % 30", "id % 700", "IF(id < 15000, NULL, id % 50)"])
+def test_more_rows_to_write_make_more_tasks_and_not_larger_ones(spark, folder):
+    rows = spark.range(20_000).union(spark.range(0, 20_000, 10))
+    distinct = distinct_by_folder(rows, "id", F.expr(folder).cast("string"), task_rows=1_000)
+    placed = distinct.select("id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.id for row in placed) == [*range(20_000)]
+    assert max(Counter(row.task for row in placed).values()) <= 1_000
