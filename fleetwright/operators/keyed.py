@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 _REPEAT_BUCKETS = 1 << 22
 _TASK_ROWS = 500_000
 _SHARES_PER_TASK = 8
+_FOLDER_GROUPS = 4_096
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -48,29 +50,31 @@ def distinct_by_folder(
 ) -> DataFrame:
     """``rows.distinct()``, gathered for writing by ``folder``, in one shuffle of the wide rows.
 
-    Equal rows must have equal keys. A first pass over the keys tells how many tasks it takes to
-    keep each under ``task_rows``, and into how many shares to cut a folder. A task gets a range of
-    neighbouring shares, so tasks are even and a folder has few files.
+    Equal rows must have equal keys. A first pass over the keys counts the folders' rows, in a fixed
+    number of groups. That tells how many tasks it takes to keep each under ``task_rows``, and where
+    to cut between them. So tasks are even and a folder has few files, without the further pass
+    in which ``repartitionByRange`` would sample the wide rows.
 
     Only a row with more copies than fit a task is thinned out before that shuffle; such rows are
     found by 22-bit hashes, which bounds their broadcast.
     """
-    copies = rows.groupBy(folder.alias("_folder"), key).agg(F.count("*").alias("_copies"))
-    sizes = copies.groupBy("_folder").agg(
-        F.sum("_copies").alias("all"), F.max("_copies").alias("one")
-    )
-    counts = sizes.agg(F.sum("all"), F.max("all"), F.max("one")).first()
-    total, fullest, most_copies = (each or 1 for each in counts)
-    if most_copies > task_rows:
+    group = F.pmod(F.hash(folder), F.lit(_FOLDER_GROUPS))
+    copies = rows.groupBy(group.alias("_group"), key).agg(F.count("*").alias("_copies"))
+    is_crowded = F.col("_copies") > task_rows
+    thinned = F.when(is_crowded, 1).otherwise(F.col("_copies"))
+    counts = copies.groupBy("_group").agg(F.sum("_copies"), F.sum(thinned)).collect()
+    sizes = {number: size for number, _, size in counts}
+    total, kept = sum(size for _, size, _ in counts), sum(sizes.values())
+    if kept < total:
         bucket = F.pmod(F.hash(key), F.lit(_REPEAT_BUCKETS))
-        crowded = copies.where(F.col("_copies") > task_rows).select(bucket.alias("_crowded"))
+        crowded = copies.where(is_crowded).select(bucket.alias("_crowded"))
         hot = F.broadcast(crowded.distinct()), bucket == F.col("_crowded")
         rows = rows.join(*hot, "left_anti").union(rows.join(*hot, "left_semi").distinct())
-    # Tasks are planned half full, since their bounds are estimated and cannot divide a share.
+    # Tasks are planned half full, since their bounds cannot divide a share or a row's copies.
     tasks = max(math.ceil(2 * total / task_rows), rows.sparkSession.sparkContext.defaultParallelism)
-    shares = math.ceil(fullest * _SHARES_PER_TASK / task_rows)
-    place = {"_folder": folder, "_share": F.pmod(F.xxhash64(key), F.lit(shares))}
-    return rows.withColumns(place).repartitionByRange(tasks, *place).distinct().drop(*place)
+    position = _position(group, key, sizes, math.ceil(task_rows / _SHARES_PER_TASK))
+    task = (position / (kept // tasks + 1)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task").distinct().drop("_task")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
@@ -83,6 +87,19 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> Data
     return best.select(*keys, "_best.*").select(*rows.columns)
 
 
+def _position(group: Column, key: str, sizes: Mapping[int, int], share_rows: int) -> Column:
+    """Where a row's share begins, if all rows are lined up by group and then by a hash of the key.
+
+    A group of up to ``share_rows`` rows is a single share, so its folders stay in one piece.
+    """
+    totals = accumulate((sizes.get(number, 0) for number in range(_FOLDER_GROUPS)), initial=0)
+    starts = F.expr(f"array({', '.join(map(str, totals))})")
+    # A live source may gain rows in a group that was empty when it was counted.
+    size = F.greatest(starts[group + 1] - starts[group], F.lit(1))
+    share = F.floor(F.pmod(F.xxhash64(key), size) / share_rows)
+    return starts[group] + share * share_rows
+
+
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from fleetwright.operators.keyed import distinct_by_folder
 from fleetwright.registry import ready_made
 from fleetwright.sources.formats import FileFormat
-from tests.support import plan_of, sample_data, values_of, without_adaptive_plans
+from fleetwright.sources.landing import literal_table
+from tests.support import (
+    plan_of,
+    rows_of,
+    rows_scanned,
+    sample_data,
+    values_of,
+    without_adaptive_plans,
+)
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +134,25 @@ def test_more_rows_to_write_make_more_tasks_and_not_larger_ones(spark, folder):
     placed = distinct.select("id", F.spark_partition_id().alias("task")).collect()
     assert sorted(row.id for row in placed) == [*range(20_000)]
     assert max(Counter(row.task for row in placed).values()) <= 1_000
+
+
+def test_counted_rows_are_read_only_once_more(spark):
+    rows = without_adaptive_plans(spark).range(1_000)
+    assert rows_scanned(distinct_by_folder(rows, "id", F.col("id") % 7, task_rows=100)) == 1_000
+
+
+def test_a_full_folder_is_divided_without_scattering_the_others(spark):
+    folder = F.expr("IF(id < 10000, -1, id % 100)")
+    distinct = distinct_by_folder(spark.range(20_000), "id", folder, task_rows=1_000)
+    files = distinct.select(folder, F.spark_partition_id()).distinct().collect()
+    counts = Counter(name for name, _ in files)
+    assert counts.pop(-1) >= 10 and max(counts.values()) <= 2
+
+
+@pytest.mark.parametrize("task_rows", [1, 100])
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_only_wholly_equal_rows_are_repeats_even_with_nulls(spark, copies, task_rows):
+    odd = [(None, None, None), (None, "a", ""), (1, None, "x"), (1, "a", "x"), (1, "a", "y")]
+    rows = literal_table(spark, odd * copies, "id bigint, folder string, note string")
+    distinct = distinct_by_folder(rows, "id", F.col("folder"), task_rows)
+    assert rows_of(distinct) == (odd if copies else [])
