widen_key_columns: rewrite stored files without a shuffle

Symptom: Widening a key sent every stored row through a shuffle, only to write it back to the folder it came from.
Evidence: On 0.04 GB of input the query wrote 522 MB of shuffle and read 548 MB; 141 MB of each was the rebalance before the widened rewrite.
Fix: SnapshotTable.cast_column rewrites a partitioned table one file per task, so files stay sorted and no task sorts more rows than the one that wrote its file. The setting for this lives in a session of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 803 -> 693 s, shuffle 5.26 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.03 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3154 -> 2956 s, shuffle 30.06 -> 20.31 GB, spill 4.11 -> 3.69 GB, read 6.38 -> 5.93 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 712 -> 746 s, shuffle 5.24 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.03 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -34,3 +34,13 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             **(settings or {}),
         }
     )
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for these settings, which its other jobs then do not see."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

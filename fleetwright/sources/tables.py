@@ -18,9 +18,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from fleetwright.operators.keyed import conformed, without_keys
+from fleetwright.session import with_settings
 from fleetwright.sources.formats import PARQUET, TEXT, FileFormat
 from fleetwright.sources.landing import literal_table
 from fleetwright.sources.locations import Location
@@ -229,16 +230,21 @@ class SnapshotTable(_Table):
             self.replace(rows)
         return missing
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
         """Create the table from ``rows``, or replace it wholly. They may be read from it."""
-        self.replace_partitions(rows, self.partitions())
+        self.replace_partitions(rows, self.partitions(), gathered)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty the other listed ones."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str] = (), gathered: bool = False
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty the other listed ones.
+
+        Rows that come ``gathered`` by folder are not shuffled again.
+        """
         number = self._latest_number() + 1
         contents = (self._stored() or self._blank).with_columns_of(rows)
         version = f"v{number}-{secrets.token_hex(4)}"
-        _write(rows, self._root / version, contents)
+        _write(rows, self._root / version, contents, gathered)
         kept = {name: contents.folders[name] for name in contents.folders.keys() - set(partitions)}
         written = _partition_folders(self._root / version, contents.partitioning)
         folders = kept | {name: f"{version}/{folder}" for name, folder in written.items()}
@@ -253,6 +259,18 @@ class SnapshotTable(_Table):
         wider = StructType([*contents.schema, *columns]).toNullable()
         replace(contents, schema=wider).save(self._contents_file(self._latest_number() + 1))
 
+    def cast_column(self, name: str, data_type: DataType) -> None:
+        """Rewrite the table with another type for one column, without a shuffle.
+
+        The rows are in their folders already. A task takes a single file, so it sorts no more rows
+        than the task that wrote that file.
+        """
+        # Spark packs no files together if opening one costs as much as a whole task may read.
+        task_bytes = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
+        session = with_settings(self.spark, {"spark.sql.files.openCostInBytes": task_bytes})
+        by_file = SnapshotTable(session, self.path) if self._existing().partitioning else self
+        self.replace(by_file.read().withColumn(name, F.col(name).cast(data_type)), gathered=True)
+
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
     ) -> None:
@@ -316,13 +334,13 @@ def append_by_day(
     return history
 
 
-def _write(rows: DataFrame, folder: Location, contents: _Contents) -> None:
+def _write(rows: DataFrame, folder: Location, contents: _Contents, gathered: bool = False) -> None:
     partitioning = contents.partitioning
     if partitioning is None:
         writer = contents.file_format.writer(rows)
     else:
         placed = rows.withColumn(partitioning.name, F.expr(partitioning.expression))
-        if partitioning.share is not None:
+        if partitioning.share is not None and not gathered:
             # Rebalancing gathers small partitions into few files, and splits large ones over tasks.
             shared = placed.withColumn("_share", F.expr(partitioning.share))
             placed = shared.hint("rebalance", partitioning.name, "_share").drop("_share")

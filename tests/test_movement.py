@@ -8,15 +8,17 @@ from datetime import date
 from pathlib import Path
 from statistics import mean
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetwright.functions.times import DAY, HOUR, WEEK
 from fleetwright.plans.movement import copies, exports, ledger, queries, traffic
+from fleetwright.sources.formats import FileFormat
 from fleetwright.sources.landing import literal_table, read_table
 from fleetwright.sources.named_tables import NamedTable
-from fleetwright.sources.tables import AppendTable, SnapshotTable, by_day
-from tests.support import at, landed, rows_of, sample_data, stopping, values_of
+from fleetwright.sources.tables import AppendTable, SnapshotTable, by_day, by_key_range
+from tests.support import at, landed, plan_of, rows_of, sample_data, stopping, values_of
 
 
 @pytest.fixture
@@ -126,6 +128,42 @@ def test_widening_needs_keys_and_happens_once(spark, tmp_path):
     assert copies.widen_keys([good]) == []
 
 
+def test_widening_rewrites_each_file_in_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path), by_key_range("id", 10))
+    table.create(spark.range(200).selectExpr("CAST(id AS INT) AS id"))
+    files, settings = table.read().inputFiles(), spark.conf.getAll
+    written, writer = [], FileFormat.writer
+    monkeypatch.setattr(
+        FileFormat, "writer", lambda own, rows: written.append(rows) or writer(own, rows)
+    )
+
+    copies.widen_keys([table])
+
+    (rows,) = written
+    assert "Exchange" not in plan_of(rows)
+    assert rows.rdd.getNumPartitions() == len(files) == len(table.read().inputFiles())
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("copies_of_each", [0, 1, 2])
+def test_widening_keeps_rows_folders_and_order(spark, tmp_path, copies_of_each):
+    odd = [(2**31 - 1, None), (7, ""), (7, "again"), (3, "a"), (-(2**31), None)] * copies_of_each
+    table = SnapshotTable(spark, str(tmp_path), by_key_range("id", 10))
+    table.create(literal_table(spark, odd, "id int, note string"))
+    before = rows_of(table.read()), table.partitions()
+
+    with stopping(FileFormat, "writer"):
+        copies.widen_keys([table])
+    assert (rows_of(table.read()), table.partitions()) == before
+    assert copies.widen_keys([table]) == [table]
+
+    assert (rows_of(table.read()), table.partitions()) == before
+    assert dict(table.read().dtypes)["id"] == "bigint"
+    for file in (file for folder in table.paths() for file in Path(folder).glob("*.parquet")):
+        keys = pq.ParquetFile(file).read()["id"]
+        assert keys.type == "int64" and keys.to_pylist() == sorted(keys.to_pylist())
+
+
 def test_the_payment_table_is_replaced_and_its_lineage_recorded_once(spark, tmp_path):
     rows = [
         {"id": key, "trn_date": at(clock)} for key, clock in enumerate(["10:00", "11:00", "11:00"])
