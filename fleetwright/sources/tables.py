widen_key_columns: find an upsert's folders from the keys alone

Symptom: To list the folders that a batch touches, an upsert shuffled all columns of a deduplicated batch.
Evidence: That lookup wrote and read 25 MB of shuffle for 24 folder names. The nullif in the folder name left a projection between two aggregates, so Spark could not drop the wide one.
Fix: The folder name is a plain CASE with the same values for null and empty text. Spark now reads only the key and shuffles only the names.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 803 -> 693 s, shuffle 5.26 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.03 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3154 -> 2956 s, shuffle 30.06 -> 20.31 GB, spill 4.11 -> 3.69 GB, read 6.38 -> 5.93 GB, longest task 44 -> 47 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 712 -> 746 s, shuffle 5.24 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.03 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -172,8 +172,9 @@ class _Table(ABC):
         partitioning = (self._stored() or self._blank).partitioning
         if partitioning is None:
             return F.lit(_ONLY_PARTITION)
-        value = F.nullif(F.expr(partitioning.expression).cast("string"), F.lit(""))
-        return F.coalesce(value, F.lit(_NULL_PARTITION))
+        # With ``nullif``, Spark could not merge a grouping by this with an earlier ``distinct``.
+        value = F.expr(partitioning.expression).cast("string")
+        return F.when(value != "", value).otherwise(_NULL_PARTITION)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong; there are no more of these than folders."""

@@ -17,8 +17,8 @@ from fleetwright.sources.inventory import list_entries, take_inventory, usage_by
 from fleetwright.sources.landing import literal_table
 from fleetwright.sources.locations import Location
 from fleetwright.sources.staging import CHECKPOINT_SETTING, shared_folder, stage
-from fleetwright.sources.tables import AppendTable, SnapshotTable, by_key_range
-from tests.support import at, rows_of
+from fleetwright.sources.tables import AppendTable, Partitioning, SnapshotTable, by_key_range
+from tests.support import at, plan_of, rows_of
 
 # Made up for this test: text that delimited formats tend to damage.
 AWKWARD_TEXT = [
@@ -56,6 +56,21 @@ def test_an_upsert_can_remove_keys_and_empty_a_partition(table, pairs):
     assert table.partitions() == {"0", "2"}
 
 
+def test_finding_the_partitions_of_distinct_rows_shuffles_only_their_names(spark, table):
+    rows = spark.range(100).withColumn("value", F.col("id").cast("string")).distinct()
+    names = rows.select(table.partition()).distinct()
+    assert plan_of(names).partition("\n\n")[0].count("Exchange") == 1
+
+
+def test_null_and_empty_values_share_the_folder_that_spark_gives_them(spark, tmp_path, pairs):
+    rows = pairs((1, None), (2, ""), (3, "a"), (3, "a"), (None, "0"))
+    stored = SnapshotTable(spark, str(tmp_path), Partitioning("folder", "value"))
+    stored.create(rows)
+    assert stored.partitions_of(rows.distinct()) == stored.partitions()
+    assert len(stored.partitions()) == 3
+    assert stored.partitions_of(pairs()) == set()
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
     before = rows_of(table.read())
     failing = F.when(F.col("id") == 21, F.raise_error("lost executor")).otherwise("x")
